@@ -15,6 +15,7 @@ HOUSEHOLDS_FAILED = 3
 # An entry point gets the options for the parameters that it has.
 _OPTIONS = {
     "output_dir": {"help": "folder for the job's outputs", "required": True},
+    "drop_dir": {"help": "folder with a household_id=<n> folder per household", "required": True},
     "as_of": {"type": date.fromisoformat, "help": "the date of the run"},
     "start": {"type": date.fromisoformat, "help": "the first day of price history"},
     "loaded_as_of": {"type": date.fromisoformat, "help": "the snapshot date of the loaded exports"},

@@ -35,7 +35,8 @@ def split_records(text: Column) -> Column:
 
 def split_cells(record: Column | str) -> Column:
     """The array of a record's cells, still in their quotes. Read them with `cell_at`."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+    return F.when(F.contains(record, F.lit('"')), minding_quotes).otherwise(F.split(record, ","))
 
 
 def _unquote(cell: Column) -> Column:

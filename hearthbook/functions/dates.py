@@ -14,11 +14,14 @@ _PERIOD_IN_NAME = r"(\d{4})-\d{2}-\d{2}_thru_\d{4}-\d{2}-\d{2}"
 _A_MONDAY = date(1970, 1, 5)
 
 
-def parse_day(text: Column | str) -> Column:
+def parse_day(text: Column) -> Column:
     """The day written as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or M/d/yyyy; null if it is no real date."""
-    written = strip(text)
-    year_first = F.when(written.rlike(_YEAR_FIRST), written).when(
-        written.rlike(_MONTH_FIRST), F.regexp_replace(written, _MONTH_FIRST, "$3-$1-$2")
+    stripped = strip(text)
+    year_first = (
+        # Most dates are year-first and unpadded, and stripping costs more than matching.
+        F.when(text.rlike(_YEAR_FIRST), text)
+        .when(stripped.rlike(_MONTH_FIRST), F.regexp_replace(stripped, _MONTH_FIRST, "$3-$1-$2"))
+        .when(stripped.rlike(_YEAR_FIRST), stripped)
     )
     return year_first.try_cast("date")
 

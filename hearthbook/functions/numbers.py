@@ -4,6 +4,8 @@ Money is summed as decimals, so that totals do not depend on partitioning; ratio
 is too large for its column becomes null instead of failing the run for every other household.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,16 @@ def total(amount: Column | str, dtype: str = MONEY) -> Column:
     return or_zero(F.sum(amount), dtype)
 
 
+def to_cents(amount: Column | str) -> Column:
+    """Money as whole cents, 0 for null. Where a row feeds many sums, integers add several times faster."""
+    return (F.coalesce(amount, F.lit(0)) * 100).cast("bigint")
+
+
+def total_of_cents(cents: Column | str) -> Column:
+    """Aggregate: the money that a column of `to_cents` adds up to."""
+    return as_money(F.try_sum(cents) * Decimal("0.01"))
+
+
 def guarded_ratio(part: Column, whole: Column, otherwise: float | None = None) -> Column:
     """`part / whole` where `whole` is positive, else `otherwise`."""
     return F.when(whole > 0, F.try_divide(part.cast("double"), whole.cast("double"))).otherwise(otherwise)

@@ -90,11 +90,12 @@ def close_budget_year(
         table("category_types"),
         own_types=own_lookup(files, TYPES, "category", "txn_type"),
         known_exports=checked.where(F.col("status") == inbox.OK).withColumnsRenamed(as_export).select(*EXPORT),
-    ).stored()
+    )
     own_aliases = own_lookup(files, ALIASES, "category", "budget_line")
     book = Budgets(spending, Sheets(table("budget_sheets")), table("budget_aliases"), own_aliases, outlier_rules)
-    ledger = materialize(book.updated_ledger)
+    ledger = materialize(book.stored().updated_ledger)
 
+    # A household that fails now keeps the ledger that an earlier run wrote for it.
     closed_earlier = _without_households_of(outputs.LEDGER.read(spark, root), spending.years)
     run_together(
         spark,
@@ -136,6 +137,6 @@ def cash_flow_dashboard(
 ) -> DataFrame:
     """Update the ledgers and alert logs from the loaded transactions, then publish the cash-flow page."""
     root = output_folder(spark, output_dir)
-    book = Budgets.load(spark, data_dir, Spending.load(spark, data_dir).stored())
+    book = Budgets.load(spark, data_dir).stored()
     run_together(spark, partial(reports.write_logs, root, book.alerts, as_of), partial(_backfill, root, book))
     return publish_cash_flow_page(root, book.sheets)

@@ -12,7 +12,7 @@ from hearthbook.jobs import outputs
 from hearthbook.operators import prices, transactions
 from hearthbook.operators.transactions import EXPORT, HOUSEHOLD_YEAR
 from hearthbook.rules import DEFAULT_AS_OF, SECONDARY
-from hearthbook.sources import broker_files, inbox, transaction_files
+from hearthbook.sources import broker_files, inbox, transaction_files, workbooks
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import first_per_key, run_together, stack
 from hearthbook.toolkit.joins import join_lookup
@@ -22,6 +22,21 @@ STORED = "stored"
 INBOX = "inbox"
 
 
+def import_drop_folders(spark: SparkSession, data_dir: str, drop_dir: str) -> DataFrame:
+    """Make the `inbox_files` and `budget_sheets` of a new data folder from `<drop_dir>/household_id=<n>/`.
+
+    Returns the newest download of each kind that was found.
+    """
+    files = inbox.scan_drop_folders(spark, drop_dir)
+    texts = inbox.as_text_files(files.where(~F.col("file_name").endswith(".xlsx")))
+    run_together(
+        spark,
+        partial(texts.write.parquet, f"{data_dir}/inbox_files.parquet"),
+        partial(workbooks.read_budget_workbooks(files).write.parquet, f"{data_dir}/budget_sheets.parquet"),
+    )
+    return inbox.latest_snapshot(read_table(spark, data_dir, "inbox_files"))
+
+
 def quarantine(root: str, files: DataFrame, checked: DataFrame) -> None:
     """Keep a copy of each checked file that failed, with its status, and release those that pass now."""
     failed = checked.where(~F.col("status").isin(inbox.OK, inbox.IGNORED)).select("file_id", "kind", "status")
@@ -109,24 +124,21 @@ def merge_transaction_exports(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def merge_downloads(root: str, downloads: DataFrame) -> None:
-    """Merge price downloads into the price table, rewriting only the symbols' days that they mention.
+    """Merge price downloads into the price table, rewriting only the days of which they bring a new version.
 
-    The closes are recomputed from all versions before the new versions are recorded. So merging a download
-    again, or after a stop between the two writes, gives the same table.
+    The closes are written before the new versions are recorded as seen. So merging a download again, also
+    after a stop between the two writes, gives the same table.
     """
     spark, day = downloads.sparkSession, ["symbol", "price_date"]
-    versions = unseen = prices.usable_prices(downloads)
-    if outputs.PRICE_VERSIONS.exists(spark, root):
-        mentioned = versions.select(*day).distinct()
-        earlier = materialize(join_lookup(outputs.PRICE_VERSIONS.read(spark, root), mentioned, day, "left_semi"))
-        unseen = join_lookup(versions, earlier.drop("close"), [*day, "fetched_at"], "left_anti")
-        versions = versions.unionByName(earlier)
+    seen = outputs.PRICE_VERSIONS.read(spark, root)
+    unseen = materialize(prices.usable_prices(downloads).distinct().join(seen, [*day, "fetched_at"], "left_anti"))
+    versions = unseen.unionByName(join_lookup(seen, unseen.select(*day).distinct(), day, "left_semi"))
     run_together(
         spark,
         partial(outputs.PRICES.merge, root, prices.merge_price_updates(versions)),
         partial(outputs.UNUSABLE_PRICES.merge, root, downloads.where(~is_finite("close")).distinct()),
     )
-    outputs.PRICE_VERSIONS.merge(root, unseen.distinct())
+    outputs.PRICE_VERSIONS.merge(root, unseen)
 
 
 def merge_price_updates(
@@ -134,13 +146,14 @@ def merge_price_updates(
 ) -> DataFrame:
     """Keep one close per symbol and day, taking in late rows and corrections. Returns the price table.
 
-    The first run builds the table from the downloads fetched before `as_of`. Every run then merges those
-    fetched since, so a nightly run reads only the night's rows.
+    Without a table, one is first built from the downloads fetched before `as_of`, and the later ones are
+    merged into it.
     """
     root = output_folder(spark, output_dir)
     downloads = read_table(spark, data_dir, "daily_prices")
-    is_recent = F.col("fetched_at") >= F.lit(as_of).cast("timestamp_ntz")
     if not outputs.PRICE_VERSIONS.exists(spark, root):
-        merge_downloads(root, downloads.where(~is_recent))
-    merge_downloads(root, downloads.where(is_recent))
+        is_history = F.col("fetched_at") < F.lit(as_of).cast("timestamp_ntz")
+        merge_downloads(root, downloads.where(is_history))
+        downloads = downloads.where(~is_history)
+    merge_downloads(root, downloads)
     return outputs.PRICES.read(spark, root)

@@ -73,7 +73,7 @@ def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def write_transaction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four datasets of every household's yearly report, and return the register as read back."""
     root = output_folder(spark, output_dir)
-    book = Budgets.load(spark, data_dir, Spending.load(spark, data_dir).stored())
+    book = Budgets.load(spark, data_dir).stored()
     run_together(spark, *report_writers(root, book.spending), partial(write_alerts, root, book))
     return outputs.REGISTER.read(spark, root)
 

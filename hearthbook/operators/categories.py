@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions import formats
-from hearthbook.functions.numbers import as_money, total
+from hearthbook.functions.numbers import as_money, to_cents, total_of_cents
 from hearthbook.operators.transactions import HOUSEHOLD_YEAR, type_lookup
 from hearthbook.rules import EXPENSE, INCOME, NO_CATEGORY, TRANSFER, UNMAPPED
 from hearthbook.toolkit.frames import first_per_key
@@ -25,27 +25,29 @@ def monthly_pivot(tagged: DataFrame) -> DataFrame:
     The months, their `total` and `in_year_count` cover the transactions dated in the year. `txn_count` and
     `net` cover all lines of the export, so a category seen only in other years is a row of zeros.
     """
-    amount = F.col("amount")
-    month = F.when(F.col("in_year"), F.month("txn_date"))
-    return (
-        tagged.withColumn("month", month)
-        .groupBy(*HOUSEHOLD_YEAR, "txn_type", "category")
-        .agg(
-            *[total(F.when(F.col("month") == number, amount)).alias(name) for number, name in enumerate(MONTHS, 1)],
-            total(F.when(F.col("in_year"), amount)).alias("total"),
-            F.count_if("in_year").alias("in_year_count"),
-            F.count("*").alias("txn_count"),
-            total(amount).alias("net"),
-        )
+    months = tagged.withColumns({"month": F.when(F.col("in_year"), F.month("txn_date")), "cents": to_cents("amount")})
+
+    def sum_where(condition: Column) -> Column:
+        return total_of_cents(F.when(condition, F.col("cents")).otherwise(0))
+
+    return months.groupBy(*HOUSEHOLD_YEAR, "txn_type", "category").agg(
+        *[sum_where(F.col("month") == number).alias(name) for number, name in enumerate(MONTHS, 1)],
+        sum_where(F.col("in_year")).alias("total"),
+        F.count_if("in_year").alias("in_year_count"),
+        F.count("*").alias("txn_count"),
+        total_of_cents("cents").alias("net"),
     )
 
 
 def monthly_subtotals(pivot: DataFrame) -> DataFrame:
     """Add a row per type and a grand total over all types; `level` is `category`, `type` or `total`."""
     keys = [*HOUSEHOLD_YEAR, "txn_type", "category"]
+    figures = (*MONTHS, "total", "net")
     level = F.when(F.grouping("txn_type") == 1, "total").when(F.grouping("category") == 1, "type")
-    return pivot.groupingSets([keys, keys[:-1], keys[:-2]], *keys).agg(
-        level.otherwise("category").alias("level"), *[total(name).alias(name) for name in (*MONTHS, "total", "net")]
+    return (
+        pivot.withColumns({name: to_cents(name) for name in figures})
+        .groupingSets([keys, keys[:-1], keys[:-2]], *keys)
+        .agg(level.otherwise("category").alias("level"), *[total_of_cents(name).alias(name) for name in figures])
     )
 
 

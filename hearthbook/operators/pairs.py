@@ -4,6 +4,8 @@ A household's matrix has a cell for each pair on its list, so those pairs are th
 is ever formed, and each is computed once, in one triangle, however many households list it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,12 @@ def mirror(triangle: DataFrame) -> DataFrame:
     return sided.withColumns({"symbol_a": F.col("_first"), "symbol_b": second}).drop("_first")
 
 
+def as_matrix(pair_rows: DataFrame, symbols: Sequence[str], statistic: str) -> DataFrame:
+    """One statistic of `mirror`ed pairs as a square table, with a row and a column for each given symbol."""
+    chosen = pair_rows.where(F.col("symbol_a").isin(*symbols) & F.col("symbol_b").isin(*symbols))
+    return chosen.groupBy("symbol_a").pivot("symbol_b", list(symbols)).max(statistic)
+
+
 def _varies(name: str) -> Column:
     return F.min(name) < F.max(name)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.numbers import QUANTITY, as_money, clean_money, or_zero, total
+from hearthbook.functions.numbers import MONEY, QUANTITY, as_money, clean_money, or_zero, total
 from hearthbook.functions.text import contains_any, strip
 from hearthbook.rules import CASH, PORTFOLIO_RULES, PRIMARY, SECONDARY, PortfolioRules
 from hearthbook.toolkit.joins import join_lookup
@@ -71,14 +71,14 @@ def clean_labels(lines: DataFrame) -> DataFrame:
 
 
 def parse_amounts(lines: DataFrame) -> DataFrame:
-    """Type the three numbers. An unknown quantity or value becomes 0, while an unknown cost stays null."""
-    return lines.withColumns(
-        {
-            "quantity": or_zero(clean_money("quantity", QUANTITY), QUANTITY),
-            "market_value": or_zero(clean_money("market_value")),
-            "cost_basis": clean_money("cost_basis"),
-        }
-    )
+    """Type the three numbers, with null for those that are unknown."""
+    types = {"quantity": QUANTITY, "market_value": MONEY, "cost_basis": MONEY}
+    return lines.withColumns({name: clean_money(name, dtype) for name, dtype in types.items()})
+
+
+def zero_unknown_amounts(positions: DataFrame) -> DataFrame:
+    """Count an unknown quantity or value as 0."""
+    return positions.withColumns({"quantity": or_zero("quantity", QUANTITY), "market_value": or_zero("market_value")})
 
 
 def backfill_cost_basis(positions: DataFrame) -> DataFrame:
@@ -102,13 +102,14 @@ def conform_positions(
         .transform(canonicalize_cash, rules)
         .transform(clean_labels)
         .transform(parse_amounts)
+        .transform(zero_unknown_amounts)
         .transform(backfill_cost_basis)
     )
 
 
 def reconcile_position_totals(lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
     """Compare each primary account's lines with the total that the broker printed below them."""
-    valued = from_broker(lines, PRIMARY).dropna(subset="account_name").transform(parse_amounts)
+    valued = zero_unknown_amounts(parse_amounts(from_broker(lines, PRIMARY).dropna(subset="account_name")))
     is_total = F.col("symbol") == rules.total_symbol
     accounts = valued.groupBy("household_id", "exported_at", "account_name").agg(
         as_money(F.sum(F.when(is_total, F.col("market_value")))).alias("reported"),

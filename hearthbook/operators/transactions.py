@@ -21,7 +21,7 @@ TRANSACTION_DETAILS = ("account", "description", "category", "txn_type", "amount
 
 def parse_lines(bank_transactions: DataFrame) -> DataFrame:
     """Type the date and clean the category. `bad_date` marks a date that is given but unreadable."""
-    day = parse_day("txn_date")
+    day = parse_day(F.col("txn_date"))
     return bank_transactions.withColumns(
         {
             "txn_date": day,

@@ -39,7 +39,7 @@ from hearthbook.rules import (
 from hearthbook.sources import budget_sheets
 from hearthbook.sources.inbox import INCOME_REPORT
 from hearthbook.sources.tables import read_table
-from hearthbook.toolkit.frames import stack
+from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.scratch import materialize
 
 
@@ -79,8 +79,8 @@ class Portfolios:
     @cached_property
     def current_positions(self) -> DataFrame:
         """Both brokers' newest positions, of the households that have positions and income from the primary."""
-        lines = [self.conform(self.newest_lines(broker, complete_only=True)) for broker in (PRIMARY, SECONDARY)]
-        return materialize(positions.union_positions(*lines))
+        lines = [self.newest_lines(broker, complete_only=True) for broker in (PRIMARY, SECONDARY)]
+        return materialize(self.conform(positions.union_positions(*lines)))
 
     @cached_property
     def account_income(self) -> DataFrame:
@@ -134,12 +134,11 @@ class Spending:
     def pivot(self) -> DataFrame:
         return categories.monthly_pivot(self.tagged)
 
-    def stored(self) -> Self:
-        """Materialize the tagged transactions and their pivot, for a job that makes several outputs of them."""
+    def store(self) -> None:
+        """Materialize the tagged transactions and their pivot, so that the lines are joined only once."""
         self.years = materialize(self.years)
         self.tagged = materialize(self.tagged)
         self.pivot = materialize(self.pivot)
-        return self
 
 
 @dataclass
@@ -176,13 +175,14 @@ class Budgets:
     outlier_rules: OutlierRules = OUTLIER_RULES
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, spending: Spending | None = None) -> Self:
+    def load(cls, spark: SparkSession, data_dir: str) -> Self:
         aliases = read_table(spark, data_dir, "budget_aliases")
-        return cls(spending or Spending.load(spark, data_dir), Sheets.load(spark, data_dir), aliases)
+        return cls(Spending.load(spark, data_dir), Sheets.load(spark, data_dir), aliases)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return budget.resolve_budget_lines(self.spending.pivot, self.sheets.lines, self.budget_aliases, self.own_aliases)
+        pivot, lines = run_together(self.sheets.rows.sparkSession, lambda: self.spending.pivot, lambda: self.sheets.lines)
+        return budget.resolve_budget_lines(pivot, lines, self.budget_aliases, self.own_aliases)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -194,12 +194,16 @@ class Budgets:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return alerts.alert_feed(
-            self.spending.years,
-            categories.unmapped_categories(self.spending.pivot),
-            budget.unbudgeted_categories(self.resolved),
-            outliers.abnormal_transactions(self.spending.tagged, self.outlier_rules),
-        )
+        unbudgeted = budget.unbudgeted_categories(self.resolved)
+        unmapped = categories.unmapped_categories(self.spending.pivot)
+        abnormal = outliers.abnormal_transactions(self.spending.tagged, self.outlier_rules)
+        return alerts.alert_feed(self.spending.years, unmapped, unbudgeted, abnormal)
+
+    def stored(self) -> Self:
+        """Materialize the steps that ledger, report and alerts share, for a job that writes several of them."""
+        run_together(self.sheets.rows.sparkSession, self.spending.store, lambda: self.sheets.lines)
+        self.resolved = materialize(self.resolved)
+        return self
 
 
 @dataclass

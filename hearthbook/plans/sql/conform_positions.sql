@@ -1,6 +1,6 @@
 WITH kept AS (
     SELECT * REPLACE (if(symbol = 'Cash & Cash Investments', 'CASH', symbol) AS symbol)
-    FROM position_numbers
+    FROM clean_money
     WHERE broker = 'primary' AND account_name IS NOT NULL AND symbol <> 'Positions Total'
     UNION ALL
     SELECT * REPLACE (
@@ -8,7 +8,7 @@ WITH kept AS (
         if(symbol IS NULL OR trim(symbol, $white_space) IN ('', '**')
            OR regexp_matches(lower(symbol), 'cash|core|vteb|xx'), 'CASH', trim(symbol, $white_space)) AS symbol,
         trim(description, $white_space) AS description)
-    FROM position_numbers p
+    FROM clean_money p
     WHERE broker = 'secondary'
       AND NOT regexp_matches(lower(account_name), 'total|notes|\*')
       AND NOT contains(lower(coalesce(symbol, '')), 'pending')

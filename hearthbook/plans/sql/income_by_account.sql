@@ -1,7 +1,4 @@
-SELECT household_id, translate(lower(trim(account_name, $white_space)), ' _', '') AS account_key,
-       if(symbol IN ('NO NUMBER', 'NO NUMB'), 'CASH', symbol) AS symbol, count(*) AS payments,
-       coalesce(sum(try_cast(regexp_extract(trim(translate(amount, '$,', ''), $white_space), $plain_number)
-                             AS DECIMAL(18, 2))), 0)::DECIMAL(18, 2) AS annual_income
-FROM (SELECT * FROM income_lines QUALIFY exported_at = max(exported_at) OVER (PARTITION BY household_id))
-WHERE account_name IS NOT NULL AND symbol IS NOT NULL
-GROUP BY 1, 2, 3
+SELECT household_id, account_key, symbol, count(*) AS payments, sum(amount)::DECIMAL(18, 2) AS annual_income
+FROM clean_income_amounts c
+WHERE exported_at = (SELECT max(exported_at) FROM income_lines i WHERE i.household_id = c.household_id)
+GROUP BY ALL

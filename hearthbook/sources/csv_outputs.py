@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.numbers import QUANTITY, finite, or_zero, plain_number
 from hearthbook.operators.holdings import HOLDING_COLUMNS
-from hearthbook.operators.positions import backfill_cost_basis
+from hearthbook.operators.positions import backfill_cost_basis, zero_unknown_amounts
 from hearthbook.sources.versions import live_versions, new_version
 from hearthbook.toolkit.files import Location
 from hearthbook.toolkit.frames import run_together
@@ -59,13 +59,13 @@ def read_holdings(spark: SparkSession, root: str, as_of: date | None = None) ->
     written = spark.read.options(**CSV_OPTIONS).schema(schema).csv(_newest_snapshot(spark, root, as_of))
     typed = written.fillna("", _TEXT_COLUMNS).withColumns(
         {
-            "quantity": or_zero(plain_number("quantity", QUANTITY), QUANTITY),
-            "market_value": or_zero(plain_number("market_value")),
+            "quantity": plain_number("quantity", QUANTITY),
+            "market_value": plain_number("market_value"),
             "cost_basis": plain_number("cost_basis"),
             "annual_income": or_zero(finite(F.col("annual_income").try_cast("double")), "double"),
         }
     )
-    return backfill_cost_basis(typed)
+    return backfill_cost_basis(zero_unknown_amounts(typed))
 
 
 def write_market_stats(spark: SparkSession, results: Mapping[str, DataFrame], root: str) -> None:

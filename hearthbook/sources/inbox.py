@@ -43,9 +43,9 @@ def scan_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read real drop folders into the layout of the `inbox_files` table."""
-    return scan_drop_folders(spark, root).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+def as_text_files(files: DataFrame) -> DataFrame:
+    """The files of `scan_drop_folders` in the layout of `inbox_files`. Bytes that are no UTF-8 are replaced."""
+    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def is_of_kind(*kinds: str) -> Column:

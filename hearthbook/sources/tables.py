@@ -1,7 +1,12 @@
 """The input tables. Each is a Parquet file or folder named `<table>.parquet` in the data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthbook.toolkit.files import Location
+from hearthbook.toolkit.frames import local_frame
+
 SCHEMAS = {
     # One row per line of a download. A download restates its whole period and is never a delta.
     "bank_transactions": (
@@ -31,11 +36,18 @@ SCHEMAS = {
     "daily_prices": "symbol string, price_date date, close double, fetched_at timestamp_ntz",
     "dividend_payments": "symbol string, ex_date date, amount decimal(18,6)",
 }
+OPTIONAL_TABLES = ("budget_sheets", "budget_aliases", "account_filters", "category_types", "allocation_map")
+
+_log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema. An optional table that does not exist is empty."""
+    path = f"{data_dir}/{name}.parquet"
+    if name in OPTIONAL_TABLES and not Location(spark, path).exists() and Location(spark, data_dir).exists():
+        _log.warning("There is no %s; going on without it.", path)
+        return local_frame(spark, [], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

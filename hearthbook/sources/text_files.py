@@ -1,0 +1,67 @@
+"""Writing one small text file per key.
+
+Spark's own writer makes a folder per key, and then moves every file into place one after another in a single
+process. With a file per household that takes far longer than computing them. Here the tasks write the files
+themselves, which is safe in a folder that is published only afterwards.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthbook.toolkit.files import Location
+from hearthbook.toolkit.frames import spread
+from hearthbook.toolkit.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_BUFFER_BYTES = 1 << 16
+
+
+def _arrow_can_reach(uri: str) -> bool:
+    try:
+        FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _write_partition(batches: Iterator[pa.RecordBatch], uri: str, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Stream sorted rows into their files. A repeated attempt writes the same files again, each in one move."""
+    task = TaskContext.get()
+    store, base = FileSystem.from_uri(uri)
+    folder = f"{base}/part-{task.partitionId():05}"
+    draft = f"{folder}/_attempt-{task.taskAttemptId()}"
+    store.create_dir(folder)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for values, lines in groupby(rows, key=lambda row: row[:-1]):
+        with store.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as file:
+            for *_, line in lines:
+                file.write(f"{line}\n".encode())
+        name = ",".join(f"{key}={value}" for key, value in zip(keys, values))
+        store.move(draft, f"{folder}/{name}.txt")
+    return iter(())
+
+
+def write_text_files(lines: DataFrame, keys: Sequence[str], folder: str) -> None:
+    """Write each key's `line` values in the order of `line_no`, as UTF-8. The keys must be integers.
+
+    Every file's path holds `<key>=<value>` for each key. A store that only Hadoop can reach gets Spark's writer.
+    """
+    ordered = spread(lines, *keys).sortWithinPartitions(*keys, "line_no").select(*keys, "line")
+    uri = Location(lines.sparkSession, folder).uri()
+    if _arrow_can_reach(uri):
+        ordered.mapInArrow(partial(_write_partition, uri=uri, keys=keys), "unused int").collect()
+    else:
+        ordered.write.partitionBy(*keys).text(folder)
+
+
+def key_in_path(key: str) -> Column:
+    """In a scan of such files, the value of one key as text."""
+    return F.regexp_extract("_metadata.file_path", rf".*[/,]{key}=(-?\d+)", 1)

@@ -42,7 +42,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     written = records.withColumn("cells", F.when(F.col("line_no") > 0, csv.split_cells("record"))).withColumns(
         {name: csv.cell_at("cells", F.get("positions", index)) for index, name in enumerate(TRANSACTION_HEADERS)}
     )
-    typed = written.withColumns({"day": parse_day("txn_date"), "number": plain_number("amount")})
+    typed = written.withColumns({"day": parse_day(F.col("txn_date")), "number": plain_number("amount")})
     return typed.select(
         *FILE_COLUMNS,
         "line_no",

@@ -1,0 +1,78 @@
+"""Budget workbooks in the drop folders, read into the layout of the `budget_sheets` table.
+
+An .xlsx file is a zip of XML parts (ECMA-376). Only cell values are needed; a formula gives its saved result.
+"""
+
+import zlib
+from collections.abc import Iterator
+from functools import reduce
+from io import BytesIO
+from xml.etree import ElementTree
+from zipfile import BadZipFile, ZipFile
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from hearthbook.functions.dates import newest_first
+from hearthbook.functions.text import matches_glob
+from hearthbook.rules import BUDGET_TYPES
+from hearthbook.sources.inbox import FILE_COLUMNS
+from hearthbook.sources.tables import SCHEMAS
+from hearthbook.toolkit.frames import first_per_key
+from hearthbook.toolkit.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+WORKBOOK_PATTERN = "*budget*.xlsx"
+
+
+def _text(element: ElementTree.Element) -> str:
+    runs = element.findall("{*}t") + element.findall("{*}r/{*}t")
+    return "".join(run.text or "" for run in runs)
+
+
+def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None]:
+    cells = []
+    for cell in row.iterfind("{*}c"):
+        letters = cell.get("r", "").rstrip("0123456789")
+        column_no = reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
+        cells += [None] * (column_no - 1 - len(cells))
+        inline, value = cell.find("{*}is"), cell.findtext("{*}v")
+        cells.append(shared_texts[int(value)] if cell.get("t") == "s" and value else value if inline is None else _text(inline))
+    return cells
+
+
+def _sheet_rows(workbook: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
+    with ZipFile(BytesIO(workbook)) as archive:
+
+        def part(target: str) -> ElementTree.Element:
+            return ElementTree.fromstring(archive.read(target[1:] if target.startswith("/") else f"xl/{target}"))
+
+        targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
+        has_shared_texts = "xl/sharedStrings.xml" in archive.namelist()
+        shared_texts = [_text(item) for item in part("sharedStrings.xml")] if has_shared_texts else []
+        for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
+            [link] = [value for name, value in sheet.items() if name.endswith("}id")]
+            for place, row in enumerate(part(targets[link]).iterfind("{*}sheetData/{*}row"), 1):
+                yield sheet.get("name"), int(row.get("r", place)), _cells(row, shared_texts)
+
+
+def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for household_id, content in zip(batch["household_id"], batch["content"]):
+            try:
+                rows = list(_sheet_rows(content))
+            except (BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError):
+                rows = [(sheet, 0, None) for sheet in BUDGET_TYPES]
+            yield pd.DataFrame(rows, columns=["sheet", "row_no", "cells"]).assign(household_id=household_id)
+
+
+def read_budget_workbooks(files: DataFrame) -> DataFrame:
+    """The rows of each household's newest workbook among the files of `scan_drop_folders`.
+
+    A damaged workbook gives two sheets without a header, which the budget jobs then report as rejected.
+    """
+    workbooks = files.where(matches_glob("file_name", WORKBOOK_PATTERN))
+    newest = first_per_key(workbooks.select(*FILE_COLUMNS), ["household_id"], newest_first("modified_at", "file_name"))
+    chosen = workbooks.join(newest, "file_id", "left_semi").select("household_id", "content")
+    return chosen.mapInPandas(_read_batches, SCHEMAS["budget_sheets"])

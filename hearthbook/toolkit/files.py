@@ -11,6 +11,10 @@ class Location:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme that the cluster assumes for a plain path."""
+        return self._store.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 

@@ -1,6 +1,9 @@
-"""Exact row numbers, ranks and medians for groups that are too large for one task."""
+"""Exact row numbers, ranks and medians, also for groups that are too large for one task.
 
-from collections.abc import Sequence
+Group sizes are measured first, so pass a frame that is cheap to read again. Keys must not be null.
+"""
+
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,49 +34,59 @@ def number_all_rows(frame: DataFrame, order: Sequence[Column | str], name: str)
     return shifted.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def _by_group_size(
+    frame: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    crowded: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply one method to the keys with up to `MAX_WINDOW_ROWS` rows, and another to any with more."""
+    crowded_keys = frame.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).drop("count")
+    if crowded_keys.isEmpty():
+        return ordinary(frame)
+    crowded_keys = materialize(crowded_keys)
+    few, many = (join_lookup(frame, crowded_keys, keys, how) for how in ("left_anti", "left_semi"))
+    return ordinary(few).unionByName(crowded(many))
+
+
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each key's rows from 1 in an order without ties. Keys must not be null.
+    """Number each key's rows from 1 in an order without ties. A crowded key is sorted across many tasks."""
 
-    Keys with up to `MAX_WINDOW_ROWS` rows take an ordinary window; larger ones are sorted across many tasks.
-    The frame is read more than once, so materialize one that is expensive.
-    """
-    in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-    crowded = frame.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).drop("count")
-    if crowded.isEmpty():
-        return frame.withColumn(name, in_window)
+    def in_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        numbered = number_all_rows(rows, [*keys, *order], name)
+        starts = materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_start")))
+        return join_lookup(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
-    crowded = materialize(crowded)
-    ordinary = join_lookup(frame, crowded, keys, "left_anti").withColumn(name, in_window)
-    numbered = number_all_rows(join_lookup(frame, crowded, keys, "left_semi"), [*keys, *order], name)
-    starts = materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_start")))
-    restarted = join_lookup(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1)
-    return ordinary.unionByName(restarted.drop("_start"))
+    return _by_group_size(frame, keys, in_window, in_ranges)
+
+
+def _cumulated(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = F.sum("frequency")
+    return histogram.withColumns({"below": summed.over(ascending) - F.col("frequency"), "population": summed.over(whole)})
 
 
 def cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank a histogram that has one row per key and distinct value, with the value's `frequency`.
 
     Adds `below`, the summed frequency of the key's smaller values, and `population`, that of all its values.
-    Values are grouped into narrow logarithmic bands, so one window sees a key's bands and the other the
-    distinct values in one band.
+    A crowded key's values are ranked within narrow logarithmic bands, and the bands among each other.
     """
-    size = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    banded = histogram.withColumn("_band", F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BANDS_PER_LOG_UNIT))
-    band_keys = [*keys, "_band"]
-    across_bands = Window.partitionBy(*keys).orderBy("_band")
-    all_bands = across_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        banded.groupBy(*band_keys)
-        .agg(F.sum("frequency").alias("_in_band"))
-        .select(
-            *band_keys,
-            (F.sum("_in_band").over(across_bands) - F.col("_in_band")).alias("_below_band"),
-            F.sum("_in_band").over(all_bands).alias("population"),
-        )
-    )
-    within_band = F.sum("frequency").over(Window.partitionBy(*band_keys).orderBy(value)) - F.col("frequency")
-    ranked = banded.join(bands, band_keys).withColumn("below", F.col("_below_band") + within_band)
-    return ranked.drop("_band", "_below_band")
+
+    def in_bands(rows: DataFrame) -> DataFrame:
+        size = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+        banded = rows.withColumn("_band", F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BANDS_PER_LOG_UNIT))
+        band = [*keys, "_band"]
+        bands = _cumulated(banded.groupBy(*band).agg(F.sum("frequency").alias("frequency")), keys, "_band")
+        placed = banded.join(bands.drop("frequency").toDF(*band, "_below_band", "_population"), band)
+        below = (F.col("_below_band") + F.col("below")).alias("below")
+        return _cumulated(placed, band, value).select(*rows.columns, below, F.col("_population").alias("population"))
+
+    return _by_group_size(histogram, keys, lambda rows: _cumulated(rows, keys, value), in_bands)
 
 
 def exact_median(value: str) -> Column:
