@@ -2,9 +2,11 @@
 
 import math
 import re
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 
 from hearthbook import definitions
 from hearthbook.sources.tables import SCHEMAS
+from hearthbook.sources.versions import Table
 
 _TYPES = {
     "bigint": (pa.int64(), int),
@@ -99,3 +102,45 @@ def assert_same_rows(result, expected):
     for got, want in zip(found, sorted(wanted, key=_order)):
         assert all(map(_alike, got, want)), f"{got} != {want}"
     assert len(found) == len(wanted)
+
+
+@contextmanager
+def settings(spark, changed):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def _stopping(table, finished_writes, stop_at_once):
+    merge, done = Table.merge, []
+
+    def merge_or_stop(self, *args, **kwargs):
+        if self == table and len(done) == finished_writes:
+            raise Stopped
+        merge(self, *args, **kwargs)
+        if self == table:
+            done.append(self)
+            if stop_at_once and len(done) == finished_writes:
+                raise Stopped
+
+    return patch.object(Table, "merge", merge_or_stop)
+
+
+def stopped_before(table, after_writes=0):
+    """Within the block, a job stops when it is about to merge into the table once more."""
+    return _stopping(table, after_writes, stop_at_once=False)
+
+
+def stopped_after(table, writes=1):
+    """Within the block, a job stops as soon as it has merged into the table this often."""
+    return _stopping(table, writes, stop_at_once=True)
