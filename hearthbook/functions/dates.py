@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthbook.functions.text import strip
+from hearthbook.functions.text import ends_within, strip
 
 _YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
@@ -14,14 +14,20 @@ _PERIOD_IN_NAME = r"(\d{4})-\d{2}-\d{2}_thru_\d{4}-\d{2}-\d{2}"
 _A_MONDAY = date(1970, 1, 5)
 
 
+def _has_plain_shape(text: Column) -> Column:
+    """True for text shaped like yyyy-MM-dd so closely that a cast succeeds only if it is that and a real date."""
+    dashes = (F.instr(text, "-") == 5) & (F.locate("-", text, 6) == 8)
+    return (F.octet_length(text) == 10) & text.between("1000", "9999") & dashes & ends_within(text, b"0", b"9")
+
+
 def parse_day(text: Column) -> Column:
     """The day written as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or M/d/yyyy; null if it is no real date."""
     stripped = strip(text)
     year_first = (
-        # Most dates are year-first and unpadded, and stripping costs more than matching.
-        F.when(text.rlike(_YEAR_FIRST), text)
-        .when(stripped.rlike(_MONTH_FIRST), F.regexp_replace(stripped, _MONTH_FIRST, "$3-$1-$2"))
+        # Most dates take the first branch, which costs a fraction of stripping and matching.
+        F.when(_has_plain_shape(text), text)
         .when(stripped.rlike(_YEAR_FIRST), stripped)
+        .when(stripped.rlike(_MONTH_FIRST), F.regexp_replace(stripped, _MONTH_FIRST, "$3-$1-$2"))
     )
     return year_first.try_cast("date")
 

@@ -15,25 +15,34 @@ MONEY = "decimal(18,2)"
 QUANTITY = "decimal(24,6)"
 PER_SHARE = "decimal(18,6)"
 
-_PLAIN_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
+_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_PADDED_DIGITS = rf"\A\p{{IsWhite_Space}}*+({_DIGITS})\p{{IsWhite_Space}}*+\z"
+
+
+def _digits(text: Column | str) -> Column:
+    return F.nullif(F.regexp_extract(text, _PADDED_DIGITS, 1), F.lit(""))
+
+
+def _without_currency_marks(text: Column | str) -> Column:
+    return F.replace(F.replace(text, F.lit("$")), F.lit(","))
 
 
 def plain_number(text: Column | str, dtype: str = MONEY) -> Column:
     """Read an optional sign and digits with at most one point. Anything else, even `1e3`, is null."""
-    digits = strip(text)
-    return F.when(digits.rlike(_PLAIN_NUMBER), digits.try_cast(dtype))
+    return _digits(text).try_cast(dtype)
 
 
 def clean_money(text: Column | str, dtype: str = MONEY) -> Column:
     """Read a broker's number such as `$1,234.50` or `($7.00)`. A lone dash is 0; `--` and `N/A` are null."""
-    signed = F.regexp_replace(strip(text), r"(?s)\A\((.*)\)\z", "-$1")
-    bare = F.translate(signed, "$,", "")
-    return plain_number(F.regexp_replace(bare, r"\A-?\z", "0"), dtype)
+    usual = _without_currency_marks(text)
+    signed = _without_currency_marks(F.regexp_replace(strip(text), r"(?s)\A\((.*)\)\z", "-$1"))
+    digits = F.when(usual.rlike(rf"\A{_DIGITS}\z"), usual).when(signed.isin("", "-"), "0").otherwise(_digits(signed))
+    return digits.try_cast(dtype)
 
 
 def clean_income_amount(text: Column | str) -> Column:
     """Read a projected payment. Unlike in positions, brackets are no sign, and what is unreadable is 0."""
-    return or_zero(plain_number(F.translate(text, "$,", "")))
+    return or_zero(plain_number(_without_currency_marks(text)))
 
 
 def as_money(amount: Column) -> Column:

@@ -22,6 +22,17 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def ends_within(text: Column, first: bytes, last: bytes) -> Column:
+    """True if the text's final byte lies in a range. Unlike a substring of text, this need not scan it."""
+    return F.substring(text.cast("binary"), -1, 1).between(first, last)
+
+
+def _strip_if_padded(column: Column | str) -> Column:
+    """`strip` for the columns of the largest tables. It skips values with visible ASCII at both ends."""
+    text = F.col(column) if isinstance(column, str) else column
+    return F.when(text.between("!", "~") & ends_within(text, b"!", b"~"), text).otherwise(strip(text))
+
+
 def strip_to_null(text: Column | str) -> Column:
     """Strip the text, giving null where nothing is left."""
     return F.nullif(strip(text), F.lit(""))
@@ -53,12 +64,12 @@ def title_case(text: Column | str) -> Column:
 
 def account_key(account_name: Column | str) -> Column:
     """One key for the spellings of an account: `Roth IRA` and `roth_ira` both give `rothira`."""
-    return F.translate(F.lower(strip(account_name)), " _", "")
+    return F.translate(F.lower(_strip_if_padded(account_name)), " _", "")
 
 
 def clean_category(category: Column | str) -> Column:
     """Strip a category and give uncategorised transactions a name, so that they show up in reports."""
-    return F.coalesce(strip(category), F.lit(NO_CATEGORY))
+    return F.coalesce(_strip_if_padded(category), F.lit(NO_CATEGORY))
 
 
 def payee(description: Column | str) -> Column:

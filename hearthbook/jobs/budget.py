@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs import outputs, reports
-from hearthbook.jobs.loading import load_transaction_files
+from hearthbook.jobs.loading import load_transaction_files, quarantine
 from hearthbook.jobs.status import household_status, write_status
 from hearthbook.operators import cash_flow
 from hearthbook.operators.transactions import EXPORT
 from hearthbook.plans.books import Budgets, Sheets, Spending
 from hearthbook.rules import DEFAULT_AS_OF, OUTLIER_RULES, OutlierRules
 from hearthbook.sources import alert_logs, inbox, transaction_files
-from hearthbook.sources.mapping_files import ALIASES, TYPES, own_lookup
+from hearthbook.sources.mapping_files import ALIASES, TYPES, own_lookups
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, output_folder
+from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope
 
 
 def _without_households_of(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -67,6 +67,29 @@ def backfill_budget_years(spark: SparkSession, data_dir: str, output_dir: str |
     return _backfill(output_folder(spark, output_dir), Budgets.load(spark, data_dir))
 
 
+def _downloaded_spending(
+    records: DataFrame, checked: DataFrame, category_types: DataFrame, own_types: DataFrame
+) -> Spending:
+    """The valid transactions files as exports. One without records counts too, and books a year of zeros."""
+    as_export = {"modified_at": "exported_at"}
+    lines = transaction_files.accepted_records(records, checked).withColumnsRenamed(as_export)
+    valid = checked.where(F.col("status") == inbox.OK).withColumnsRenamed(as_export)
+    return Spending(lines, category_types, own_types, known_exports=valid.select(*EXPORT))
+
+
+def _close_ledgers(root: str, book: Budgets) -> DataFrame:
+    """Write the updated ledgers. A household without a year to book keeps what an earlier run wrote for it."""
+    ledger = materialize(book.updated_ledger)
+    closed_earlier = _without_households_of(outputs.LEDGER.read(ledger.sparkSession, root), book.spending.years)
+    write_budget_ledger(root, _without_households_of(ledger, closed_earlier))
+    return ledger
+
+
+def _publish_alerts(root: str, alerts: DataFrame, as_of: date) -> None:
+    writes = (partial(outputs.ALERTS.merge, root, alerts), partial(reports.write_logs, root, alerts, as_of))
+    run_together(alerts.sparkSession, *writes)
+
+
 def close_budget_year(
     spark: SparkSession,
     data_dir: str,
@@ -83,26 +106,20 @@ def close_budget_year(
     root = output_folder(spark, output_dir)
     table = partial(read_table, spark, data_dir)
     files = table("inbox_files")
-    records, checked = load_transaction_files(root, inbox.newest_files(files, [inbox.TRANSACTIONS]))
-    as_export = {"modified_at": "exported_at"}
-    spending = Spending(
-        transaction_files.accepted_records(records, checked).withColumnsRenamed(as_export),
-        table("category_types"),
-        own_types=own_lookup(files, TYPES, "category", "txn_type"),
-        known_exports=checked.where(F.col("status") == inbox.OK).withColumnsRenamed(as_export).select(*EXPORT),
+    (records, checked), (own_types, own_aliases) = run_together(
+        spark,
+        partial(load_transaction_files, inbox.newest_files(files, [inbox.TRANSACTIONS])),
+        partial(own_lookups, files, TYPES, ALIASES),
     )
-    own_aliases = own_lookup(files, ALIASES, "category", "budget_line")
-    book = Budgets(spending, Sheets(table("budget_sheets")), table("budget_aliases"), own_aliases, outlier_rules)
-    ledger = materialize(book.stored().updated_ledger)
-
-    # A household that fails now keeps the ledger that an earlier run wrote for it.
-    closed_earlier = _without_households_of(outputs.LEDGER.read(spark, root), spending.years)
-    run_together(
+    spending = _downloaded_spending(records, checked, table("category_types"), own_types)
+    book = Budgets(spending, Sheets.load(spark, data_dir), table("budget_aliases"), own_aliases, outlier_rules).stored()
+    ledger, *_ = run_together(
         spark,
+        partial(_close_ledgers, root, book),
+        lambda: _publish_alerts(root, book.alerts, as_of),
         *reports.report_writers(root, spending),
-        lambda: reports.write_logs(root, reports.write_alerts(root, book), as_of),
-        partial(write_budget_ledger, root, _without_households_of(ledger, closed_earlier)),
         partial(set_aside_sheets, root, book.sheets),
+        partial(quarantine, root, files, checked),
     )
     status = household_status(files, checked, required=[inbox.TRANSACTIONS])
     write_status(root, "budget", status, ledger.where("updated"), run_id)
@@ -132,11 +149,12 @@ def publish_cash_flow_page(root: str, sheets: Sheets) -> DataFrame:
     return outputs.CASH_FLOW_PAGE.read(spark, root)
 
 
+@scratch_scope()
 def cash_flow_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Update the ledgers and alert logs from the loaded transactions, then publish the cash-flow page."""
     root = output_folder(spark, output_dir)
-    book = Budgets.load(spark, data_dir).stored()
+    book = Budgets.load(spark, data_dir)
     run_together(spark, partial(reports.write_logs, root, book.alerts, as_of), partial(_backfill, root, book))
     return publish_cash_flow_page(root, book.sheets)

@@ -16,7 +16,7 @@ from hearthbook.sources import broker_files, inbox, transaction_files, workbooks
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import first_per_key, run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, output_folder
+from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope
 
 STORED = "stored"
 INBOX = "inbox"
@@ -40,7 +40,7 @@ def import_drop_folders(spark: SparkSession, data_dir: str, drop_dir: str) -> Da
 def quarantine(root: str, files: DataFrame, checked: DataFrame) -> None:
     """Keep a copy of each checked file that failed, with its status, and release those that pass now."""
     failed = checked.where(~F.col("status").isin(inbox.OK, inbox.IGNORED)).select("file_id", "kind", "status")
-    outputs.QUARANTINED_FILES.merge(root, files.drop("kind").join(failed, "file_id"), scope=checked)
+    outputs.QUARANTINED_FILES.merge(root, files.join(failed, "file_id"), scope=checked)
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -69,18 +69,18 @@ def read_flat_positions(spark: SparkSession, data_dir: str, output_dir: str | No
     return broker_files.read_flat_positions(files)
 
 
-def load_transaction_files(root: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the transactions files once and quarantine the invalid. Returns all records and the checked files."""
+def load_transaction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the transactions files once. Returns all their records, and each file's status."""
     records = materialize(transaction_files.parse_records(files))
-    checked = materialize(transaction_files.check_records(records))
-    quarantine(root, files, checked)
-    return records, checked
+    return records, materialize(transaction_files.check_records(records))
 
 
 def read_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed transactions of every valid download in the drop folders."""
+    """The typed transactions of every valid download in the drop folders. The invalid are quarantined."""
     files = read_table(spark, data_dir, "inbox_files")
-    accepted = transaction_files.accepted_records(*load_transaction_files(output_folder(spark, output_dir), files))
+    records, checked = load_transaction_files(files)
+    quarantine(output_folder(spark, output_dir), files, checked)
+    accepted = transaction_files.accepted_records(records, checked)
     return accepted.select("file_id", "line_no", "household_id", *transaction_files.TRANSACTION_HEADERS)
 
 
@@ -100,6 +100,7 @@ def merge_exports(root: str, lines: DataFrame, origin: str) -> None:
     table.merge(root, transactions.current_lines(lines, winners))
 
 
+@scratch_scope()
 def merge_transaction_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the current-transactions table up to date with the loaded exports and the drop folders.
 
@@ -107,15 +108,14 @@ def merge_transaction_exports(spark: SparkSession, data_dir: str, output_dir: st
     """
     root = output_folder(spark, output_dir)
     loaded = transactions.parse_lines(read_table(spark, data_dir, "bank_transactions"))
+    files = read_table(spark, data_dir, "inbox_files")
     _, (records, checked) = run_together(
-        spark,
-        partial(merge_exports, root, loaded, STORED),
-        partial(load_transaction_files, root, read_table(spark, data_dir, "inbox_files")),
+        spark, partial(merge_exports, root, loaded, STORED), partial(load_transaction_files, files)
     )
     # Files that agree in name and time are the same download.
     downloads = first_per_key(checked, ["household_id", "file_name", "modified_at", "status"], F.col("file_id"))
     dropped = transaction_files.accepted_records(records, downloads).withColumnRenamed("modified_at", "exported_at")
-    merge_exports(root, dropped, INBOX)
+    run_together(spark, partial(merge_exports, root, dropped, INBOX), partial(quarantine, root, files, checked))
     return (
         outputs.CURRENT_TRANSACTIONS.read(spark, root)
         .groupBy(*HOUSEHOLD_YEAR, "origin", "file_name", "exported_at")
@@ -123,6 +123,7 @@ def merge_transaction_exports(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+@scratch_scope()
 def merge_downloads(root: str, downloads: DataFrame) -> None:
     """Merge price downloads into the price table, rewriting only the days of which they bring a new version.
 

@@ -43,14 +43,13 @@ def market_statistics(
     then handed to the households that list its symbols.
     """
     market = Market.load(spark, data_dir, start, as_of)
-    market.monthly = materialize(market.monthly)
-    symbols, pair_stats, growth = run_together(
+    market.store()
+    symbols, matrices, growth = run_together(
         spark,
         lambda: materialize(_per_symbol(market)),
-        lambda: materialize(market.pair_stats),
+        lambda: pairs.mirror(materialize(join_lookup(market.listed_pairs, market.pair_stats, pairs.PAIR))),
         lambda: returns.growth_endpoints(returns.cumulative_growth(market.monthly), market.universe),
     )
-    matrices = pairs.mirror(join_lookup(pairs.watchlist_pairs(market.watchlists), pair_stats, pairs.PAIR))
     files = {
         **{name: symbols.select("household_id", "symbol", column) for name, column in _PER_SYMBOL.items()},
         **{name: matrices.select("household_id", *pairs.PAIR, column) for name, column in _PER_PAIR.items()},

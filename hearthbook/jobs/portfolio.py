@@ -14,11 +14,11 @@ from hearthbook.plans.books import Portfolios
 from hearthbook.rules import DEFAULT_AS_OF, PORTFOLIO_RULES, PRIMARY, SECONDARY, PortfolioRules
 from hearthbook.sources import broker_files, inbox
 from hearthbook.sources.csv_outputs import read_holdings, write_holdings
-from hearthbook.sources.mapping_files import ALLOCATIONS, own_lookup
+from hearthbook.sources.mapping_files import ALLOCATIONS, own_lookups
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import run_together
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, output_folder
+from hearthbook.toolkit.scratch import materialize, materialize_all, output_folder, scratch_scope
 
 
 class Sync(NamedTuple):
@@ -33,19 +33,23 @@ def sync_files(
     files: DataFrame, account_filters: DataFrame, allocation_map: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
 ) -> Sync:
     """Build holdings from each household's newest broker files. An older file never stands in for a bad one."""
-    picked = materialize(inbox.newest_files(files, inbox.BROKER_KINDS))
-    checked = broker_files.check_broker_files(picked)
-    status = materialize(household_status(files, checked, required=[PRIMARY, inbox.INCOME_REPORT], optional=[SECONDARY]))
-    ready = picked.join(status.where(F.col("status") == DONE), "household_id", "left_semi")
-
+    picked, [own_allocations] = run_together(
+        files.sparkSession,
+        lambda: materialize(inbox.newest_files(files, inbox.BROKER_KINDS)),
+        partial(own_lookups, files, ALLOCATIONS),
+    )
     lines = positions.union_positions(
-        broker_files.read_sectioned_positions(ready).withColumn("broker", F.lit(PRIMARY)),
-        broker_files.read_flat_positions(ready).withColumn("broker", F.lit(SECONDARY)),
+        broker_files.read_sectioned_positions(picked).withColumn("broker", F.lit(PRIMARY)),
+        broker_files.read_flat_positions(picked).withColumn("broker", F.lit(SECONDARY)),
+    )
+    status, conformed, account_income = materialize_all(
+        household_status(files, broker_files.check_broker_files(picked), [PRIMARY, inbox.INCOME_REPORT], [SECONDARY]),
+        positions.conform_positions(lines, account_filters, rules),
+        income.income_by_account(broker_files.read_income_report(picked), rules),
     )
-    conformed = materialize(positions.conform_positions(lines, account_filters, rules))
-    account_income = income.income_by_account(broker_files.read_income_report(ready), rules)
-    own_allocations = own_lookup(files, ALLOCATIONS, "symbol", "allocation")
-    return Sync(picked, status, holdings.build_holdings(conformed, account_income, allocation_map, own_allocations, rules))
+    built = holdings.build_holdings(conformed, account_income, allocation_map, own_allocations, rules)
+    done = status.where(F.col("status") == DONE)
+    return Sync(picked, status, join_lookup(built, done, ["household_id"], "left_semi"))
 
 
 def _sync_inbox(spark: SparkSession, data_dir: str, rules: PortfolioRules) -> Sync:
@@ -53,6 +57,7 @@ def _sync_inbox(spark: SparkSession, data_dir: str, rules: PortfolioRules) -> Sy
     return sync_files(*[read_table(spark, data_dir, name) for name in tables], rules)
 
 
+@scratch_scope()
 def portfolio_sync(
     spark: SparkSession,
     data_dir: str,
@@ -73,6 +78,7 @@ def portfolio_sync(
     return snapshot
 
 
+@scratch_scope()
 def build_holdings(
     spark: SparkSession,
     data_dir: str,
@@ -106,6 +112,7 @@ def merge_holdings(root: str, rows: DataFrame, downloads: DataFrame, snapshot_da
     outputs.HOLDINGS.merge(root, join_lookup(rows, accepted, ["household_id"], "inner"))
 
 
+@scratch_scope()
 def merge_holdings_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +144,7 @@ def merge_holdings_snapshot(
     return outputs.HOLDINGS.read(spark, root).drop("downloaded_at")
 
 
+@scratch_scope()
 def publish_portfolio_page(spark: SparkSession, root: str) -> DataFrame:
     """Publish the figures and the chart data of the newest snapshot in `root`. Returns the figures."""
     totals = materialize(allocation.class_totals(read_holdings(spark, root)))

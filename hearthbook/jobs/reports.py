@@ -14,7 +14,7 @@ from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.sources import alert_logs
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, output_folder
+from hearthbook.toolkit.scratch import output_folder, scratch_scope
 
 SHARED = "shared"
 
@@ -36,15 +36,9 @@ def write_lookup(root: str, spending: Spending) -> None:
     outputs.CATEGORY_LOOKUP.merge(root, entries.repartition("year", "owner"), scope=owners)
 
 
-def write_alerts(root: str, book: Budgets) -> DataFrame:
-    """Replace the stored alerts of the book's households and years. Returns those alerts."""
-    outputs.ALERTS.merge(root, book.alerts)
-    return book.alerts
-
-
 def write_logs(root: str, alerts: DataFrame, as_of: date) -> DataFrame:
     """Write the text log of every household and year among the alerts. Returns the logs' lines."""
-    lines = materialize(alert_logs.render_alert_log(alerts, as_of))
+    lines = alert_logs.render_alert_log(alerts, as_of)
     alert_logs.write_log_lines(lines, root)
     return lines
 
@@ -67,14 +61,17 @@ def tag_transactions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the unmapped categories, unbudgeted categories and abnormal transactions of every year."""
-    return write_alerts(output_folder(spark, output_dir), Budgets.load(spark, data_dir))
+    alerts = Budgets.load(spark, data_dir).alerts
+    outputs.ALERTS.merge(output_folder(spark, output_dir), alerts)
+    return alerts
 
 
+@scratch_scope()
 def write_transaction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four datasets of every household's yearly report, and return the register as read back."""
     root = output_folder(spark, output_dir)
     book = Budgets.load(spark, data_dir).stored()
-    run_together(spark, *report_writers(root, book.spending), partial(write_alerts, root, book))
+    run_together(spark, *report_writers(root, book.spending), lambda: outputs.ALERTS.merge(root, book.alerts))
     return outputs.REGISTER.read(spark, root)
 
 

@@ -34,7 +34,8 @@ def watchlist_pairs(watchlists: DataFrame) -> DataFrame:
     tile = ["household_id", "tile_row", "tile_column"]
     rows = placed.toDF("household_id", "symbol_a", "tile_row", "tile_column")
     columns = placed.toDF("household_id", "symbol_b", "tile_column", "tile_row")
-    cells = spread(rows, *tile).join(spread(columns, *tile), tile)
+    # Spark's size estimate misses the repeats, so rule out a broadcast.
+    cells = spread(rows, *tile).join(spread(columns, *tile).hint("merge"), tile)
     return cells.where(F.col("symbol_a") <= F.col("symbol_b")).select("household_id", *PAIR)
 
 

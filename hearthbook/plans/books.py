@@ -6,7 +6,7 @@ scanned more often than it has to be.
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,11 +134,16 @@ class Spending:
     def pivot(self) -> DataFrame:
         return categories.monthly_pivot(self.tagged)
 
+    @cached_property
+    def category_totals(self) -> DataFrame:
+        """The pivot without its months, which is all that budgets and alerts need."""
+        return materialize(self.pivot.drop(*categories.MONTHS))
+
     def store(self) -> None:
         """Materialize the tagged transactions and their pivot, so that the lines are joined only once."""
         self.years = materialize(self.years)
         self.tagged = materialize(self.tagged)
-        self.pivot = materialize(self.pivot)
+        self.pivot = self.category_totals = materialize(self.pivot)
 
 
 @dataclass
@@ -179,10 +184,14 @@ class Budgets:
         aliases = read_table(spark, data_dir, "budget_aliases")
         return cls(Spending.load(spark, data_dir), Sheets.load(spark, data_dir), aliases)
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.budget_aliases.sparkSession
+
     @cached_property
     def resolved(self) -> DataFrame:
-        pivot, lines = run_together(self.sheets.rows.sparkSession, lambda: self.spending.pivot, lambda: self.sheets.lines)
-        return budget.resolve_budget_lines(pivot, lines, self.budget_aliases, self.own_aliases)
+        totals, lines = run_together(self._spark, lambda: self.spending.category_totals, lambda: self.sheets.lines)
+        return budget.resolve_budget_lines(totals, lines, self.budget_aliases, self.own_aliases)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -194,14 +203,17 @@ class Budgets:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        unbudgeted = budget.unbudgeted_categories(self.resolved)
-        unmapped = categories.unmapped_categories(self.spending.pivot)
-        abnormal = outliers.abnormal_transactions(self.spending.tagged, self.outlier_rules)
-        return alerts.alert_feed(self.spending.years, unmapped, unbudgeted, abnormal)
+        unbudgeted, abnormal = run_together(
+            self._spark,
+            lambda: budget.unbudgeted_categories(self.resolved),
+            partial(outliers.abnormal_transactions, self.spending.tagged, self.outlier_rules),
+        )
+        unmapped = categories.unmapped_categories(self.spending.category_totals)
+        return materialize(alerts.alert_feed(self.spending.years, unmapped, unbudgeted, abnormal))
 
     def stored(self) -> Self:
         """Materialize the steps that ledger, report and alerts share, for a job that writes several of them."""
-        run_together(self.sheets.rows.sparkSession, self.spending.store, lambda: self.sheets.lines)
+        run_together(self._spark, self.spending.store, lambda: self.sheets.lines)
         self.resolved = materialize(self.resolved)
         return self
 
@@ -241,8 +253,17 @@ class Market:
     def recent_returns(self) -> DataFrame:
         return returns.recent_returns(self.monthly)
 
+    @cached_property
+    def listed_pairs(self) -> DataFrame:
+        return pairs.watchlist_pairs(self.watchlists)
+
     @cached_property
     def pair_stats(self) -> DataFrame:
         """One triangle of the statistics of all pairs that share a watchlist."""
-        series = materialize(returns.return_series(self.monthly))
-        return pairs.pair_statistics(pairs.watchlist_pairs(self.watchlists), series)
+        return pairs.pair_statistics(self.listed_pairs, materialize(returns.return_series(self.monthly)))
+
+    def store(self) -> None:
+        """Materialize the monthly returns and the households' pairs, for a job that makes several outputs of them."""
+        self.monthly, self.listed_pairs = run_together(
+            self.downloads.sparkSession, lambda: materialize(self.monthly), lambda: materialize(self.listed_pairs)
+        )

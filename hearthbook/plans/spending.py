@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.models import anomalies
 from hearthbook.operators import cash_flow, categories, charges, outliers, peers, transactions
 from hearthbook.plans.books import Spending
-from hearthbook.sources.mapping_files import TYPES, own_lookup
+from hearthbook.sources.mapping_files import TYPES, own_lookups
 from hearthbook.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def suggest_category_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that would change type under a household's own category file."""
-    own_types = own_lookup(read_table(spark, data_dir, "inbox_files"), TYPES, "category", "txn_type")
+    [own_types] = own_lookups(read_table(spark, data_dir, "inbox_files"), TYPES)
     return categories.mapping_change_impact(Spending.load(spark, data_dir).pivot, own_types)
 
 

@@ -1,6 +1,6 @@
 """The households' drop folders: which file is what, and which is the newest."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +58,13 @@ def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where(is_of_kind(kind))
 
 
-def with_kinds(files: DataFrame, kinds: Iterable[str] = tuple(FILE_PATTERNS)) -> DataFrame:
+def with_kinds(files: DataFrame, kinds: Sequence[str] = tuple(FILE_PATTERNS)) -> DataFrame:
     """One row per file and `kind` that its name matches. A file that matches none has kind `other`."""
     matches = [F.when(is_of_kind(kind), kind) for kind in kinds]
     return files.withColumn("kind", F.explode_outer(F.array_compact(F.array(*matches)))).fillna({"kind": OTHER})
 
 
-def latest_snapshot(files: DataFrame, kinds: Iterable[str] = tuple(FILE_PATTERNS)) -> DataFrame:
+def latest_snapshot(files: DataFrame, kinds: Sequence[str] = tuple(FILE_PATTERNS)) -> DataFrame:
     """Each household's most recently modified file of each kind, ties going to the smallest name.
 
     `candidates` counts the files it was chosen from. Content is not read, so an empty file can win.
@@ -74,6 +74,6 @@ def latest_snapshot(files: DataFrame, kinds: Iterable[str] = tuple(FILE_PATTERNS
     return first_per_key(named, ["household_id", "kind"], order, candidates=F.count("*"))
 
 
-def newest_files(files: DataFrame, kinds: Iterable[str]) -> DataFrame:
+def newest_files(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The files that `latest_snapshot` picks, with their `kind` and content."""
-    return files.join(latest_snapshot(files, kinds).select("file_id", "kind"), "file_id")
+    return files.where(is_of_kind(*kinds)).join(latest_snapshot(files, kinds).select("file_id", "kind"), "file_id")

@@ -1,6 +1,6 @@
 """The two-column lookup files that households edit by hand."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import csv
 from hearthbook.functions.text import strip, strip_to_null
+from hearthbook.toolkit.scratch import materialize
 
 TYPES = "types"
 ALIASES = "aliases"
@@ -26,6 +27,11 @@ MAPPING_FILES = {
     ALIASES: MappingFile("budget_category_aliases.csv", "Category", "BudgetRow"),
     ALLOCATIONS: MappingFile("asset_allocation_mapping.csv", "Symbol", "Allocation"),
 }
+_TABLE_COLUMNS = {
+    TYPES: ("category", "txn_type"),
+    ALIASES: ("category", "budget_line"),
+    ALLOCATIONS: ("symbol", "allocation"),
+}
 
 
 def _layout(lookup: str) -> Column:
@@ -35,12 +41,11 @@ def _layout(lookup: str) -> Column:
     return F.when(F.col("file_name") == file_name, layout)
 
 
-def read_mapping(files: DataFrame, lookups: Iterable[str] = tuple(MAPPING_FILES)) -> DataFrame:
+def read_mapping(files: DataFrame, lookups: Sequence[str] = tuple(MAPPING_FILES)) -> DataFrame:
     """One row per household, lookup and key, with the value of the key's last record and its `occurrences`.
 
     Keys and values are stripped, and an empty value is null. A file that lacks a column gives no rows.
     """
-    lookups = list(lookups)
     headed = (
         files.where(F.col("file_name").isin([MAPPING_FILES[lookup].file_name for lookup in lookups]))
         .withColumn("records", csv.split_records(csv.file_text(F.col("content"))))
@@ -67,7 +72,12 @@ def read_mapping(files: DataFrame, lookups: Iterable[str] = tuple(MAPPING_FILES)
     )
 
 
-def own_lookup(files: DataFrame, lookup: str, key: str, value: str) -> DataFrame:
-    """The households' own entries of one lookup, as `household_id` and the two named columns."""
-    entries = read_mapping(files, [lookup])
-    return entries.select("household_id", F.col("entry_key").alias(key), F.col("entry_value").alias(value))
+def own_lookups(files: DataFrame, *lookups: str) -> list[DataFrame]:
+    """For each lookup, the households' own entries under the column names of the table that they replace."""
+    entries = materialize(read_mapping(files, lookups))
+    return [
+        entries.where(F.col("lookup") == lookup)
+        .select("household_id", "entry_key", "entry_value")
+        .toDF("household_id", *_TABLE_COLUMNS[lookup])
+        for lookup in lookups
+    ]

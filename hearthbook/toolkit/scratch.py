@@ -4,11 +4,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.toolkit.files import Location
+from hearthbook.toolkit.frames import run_together
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
@@ -46,9 +48,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent frames side by side."""
+    return run_together(frames[0].sparkSession, *[partial(materialize, frame) for frame in frames])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the copies that `materialize` makes inside the block when it ends. For long-lived sessions."""
+    """Remove the copies that `materialize` makes in a block, or in a decorated job, as soon as it ends.
+
+    Whatever is returned from inside must therefore be read from the job's outputs.
+    """
     made: list[Location] = []
     token = _made_in_scope.set(made)
     try:
