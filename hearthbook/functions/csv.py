@@ -7,7 +7,7 @@ position. The quantifiers are possessive, which keeps matching linear however lo
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.text import is_blank
@@ -33,8 +33,8 @@ def split_records(text: Column) -> Column:
     return F.filter(records, lambda record: ~is_blank(record))
 
 
-def split_cells(record: Column | str) -> Column:
-    """The array of a record's cells, still in their quotes. Read them with `cell_at`."""
+def _split_cells(record: Column | str) -> Column:
+    """The array of a record's cells, still in their quotes."""
     minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
     return F.when(F.contains(record, F.lit('"')), minding_quotes).otherwise(F.split(record, ","))
 
@@ -44,14 +44,9 @@ def _unquote(cell: Column) -> Column:
     return F.when(~cell.isin("", '""'), unquoted)
 
 
-def cell_at(cells: Column | str, position: Column) -> Column:
-    """The text of the cell at a position counted from 1; null if it is empty, absent or at position 0."""
-    return _unquote(F.get(cells, position - 1))
-
-
 def header_names(record: Column | str) -> Column:
     """The array of column names in a header record."""
-    return F.transform(split_cells(record), _unquote)
+    return F.transform(_split_cells(record), _unquote)
 
 
 def column_positions(names: Column | str, wanted: Iterable[str]) -> Column:
@@ -62,3 +57,15 @@ def column_positions(names: Column | str, wanted: Iterable[str]) -> Column:
 def all_found(positions: Column | str) -> Column:
     """True if `column_positions` found every column; false also where there was no header."""
     return F.coalesce(F.array_min(positions) > 0, F.lit(False))
+
+
+def with_cells(rows: DataFrame, record: Column | str, positions: str, names: Iterable[str]) -> DataFrame:
+    """Add the record's cells at its file's `column_positions` under the given names; null if empty or absent.
+
+    The cells come out of a one-row generator. Catalyst pushes no filter below that, whereas it would give
+    every later condition on a projected cell its own copy of the splitting.
+    """
+    picked = F.transform(positions, lambda position: _unquote(F.get("_cells", position - 1)))
+    split = rows.withColumn("_cells", _split_cells(record)).withColumn("_picked", F.explode(F.array(picked)))
+    named = {name: F.get("_picked", index) for index, name in enumerate(names)}
+    return split.withColumns(named).drop("_cells", "_picked")

@@ -28,8 +28,7 @@ def signed_dollars(amount: Column) -> Column:
 
 def accounting_dollars(amount: Column) -> Column:
     """`$1,234` or `($1,234)`."""
-    size = dollars(F.abs(amount))
-    return F.when(_rounded(amount, 0) < 0, F.concat(F.lit("("), size, F.lit(")"))).otherwise(size)
+    return F.call_function("format_number", _rounded(amount, 0), F.lit("$#,##0;($#,##0)"))
 
 
 def with_cents(amount: Column) -> Column:

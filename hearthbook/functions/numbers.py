@@ -9,18 +9,16 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthbook.functions.text import strip
+from hearthbook.functions.text import ends_within
 
 MONEY = "decimal(18,2)"
 QUANTITY = "decimal(24,6)"
 PER_SHARE = "decimal(18,6)"
 
-_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PADDED_DIGITS = rf"\A\p{{IsWhite_Space}}*+({_DIGITS})\p{{IsWhite_Space}}*+\z"
-
-
-def _digits(text: Column | str) -> Column:
-    return F.nullif(F.regexp_extract(text, _PADDED_DIGITS, 1), F.lit(""))
+_PADDED = r"\A\p{IsWhite_Space}*+(%s)\p{IsWhite_Space}*+\z"
+_DIGITS = _PADDED % r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_IN_BRACKETS = _PADDED % r"\([^()]*+\)"
+_ONLY_MARKS = _PADDED % r"[$,]*+-?[$,]*+|\([$,]*+\)"
 
 
 def _without_currency_marks(text: Column | str) -> Column:
@@ -29,15 +27,19 @@ def _without_currency_marks(text: Column | str) -> Column:
 
 def plain_number(text: Column | str, dtype: str = MONEY) -> Column:
     """Read an optional sign and digits with at most one point. Anything else, even `1e3`, is null."""
-    return _digits(text).try_cast(dtype)
+    return F.nullif(F.regexp_extract(text, _DIGITS, 1), F.lit("")).try_cast(dtype)
 
 
-def clean_money(text: Column | str, dtype: str = MONEY) -> Column:
+def clean_money(text: Column, dtype: str = MONEY) -> Column:
     """Read a broker's number such as `$1,234.50` or `($7.00)`. A lone dash is 0; `--` and `N/A` are null."""
-    usual = _without_currency_marks(text)
-    signed = _without_currency_marks(F.regexp_replace(strip(text), r"(?s)\A\((.*)\)\z", "-$1"))
-    digits = F.when(usual.rlike(rf"\A{_DIGITS}\z"), usual).when(signed.isin("", "-"), "0").otherwise(_digits(signed))
-    return digits.try_cast(dtype)
+    signed = (
+        # Most numbers end in a digit and need neither of the two patterns.
+        F.when(ends_within(text, b"0", b"9"), text)
+        .when(text.rlike(_ONLY_MARKS), "0")
+        .when(text.rlike(_IN_BRACKETS), F.translate(text, "()", "-"))
+        .otherwise(text)
+    )
+    return plain_number(_without_currency_marks(signed), dtype)
 
 
 def clean_income_amount(text: Column | str) -> Column:

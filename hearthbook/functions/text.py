@@ -40,7 +40,7 @@ def strip_to_null(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null and for text that is only white space."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) == "", F.lit(True))
+    return F.coalesce(~F.rlike(text, F.lit(r"\P{IsWhite_Space}")), F.lit(True))
 
 
 def contains_any(text: Column | str, fragments: Iterable[str]) -> Column:

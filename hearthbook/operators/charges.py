@@ -36,9 +36,9 @@ def recurring_charges(
     """
     days = (
         charges(tagged)
+        .where(F.col("description").rlike(r"\p{L}"))
         .groupBy("household_id", payee("description").alias("payee"), "txn_date")
         .agg(total(-F.col("amount")).alias("spend"))
-        .where(F.col("payee") != "")
     )
     previous_day = F.lag("txn_date").over(Window.partitionBy("household_id", "payee").orderBy("txn_date"))
     payees = (

@@ -73,7 +73,7 @@ def clean_labels(lines: DataFrame) -> DataFrame:
 def parse_amounts(lines: DataFrame) -> DataFrame:
     """Type the three numbers, with null for those that are unknown."""
     types = {"quantity": QUANTITY, "market_value": MONEY, "cost_basis": MONEY}
-    return lines.withColumns({name: clean_money(name, dtype) for name, dtype in types.items()})
+    return lines.withColumns({name: clean_money(F.col(name), dtype) for name, dtype in types.items()})
 
 
 def zero_unknown_amounts(positions: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that show no gain because their cost is unknown and was set to their value."""
     book = Portfolios.load(spark, data_dir)
-    return book.conform(book.position_lines.where(numbers.clean_money("cost_basis").isNull()))
+    return book.conform(book.position_lines.where(numbers.clean_money(F.col("cost_basis")).isNull()))
 
 
 def clean_income_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

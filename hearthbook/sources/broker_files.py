@@ -47,9 +47,7 @@ def _numbered(lines: Column | str) -> Column:
 
 def _named_cells(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add `line_no`, and one column per name from the cells of `line` that `positions` points at."""
-    cells = {name: csv.cell_at("cells", F.get("positions", index)) for index, name in enumerate(names)}
-    split = rows.withColumn("cells", csv.split_cells("line"))
-    return split.withColumns({"line_no": F.col("line_index").cast("bigint") + 1, **cells})
+    return csv.with_cells(rows.withColumn("line_no", F.col("line_index").cast("bigint") + 1), "line", "positions", names)
 
 
 def _is_banner(line: Column) -> Column:

@@ -56,12 +56,8 @@ def read_mapping(files: DataFrame, lookups: Sequence[str] = tuple(MAPPING_FILES)
     records = headed.select(
         "household_id", "modified_at", "file_id", "layout.*", F.posexplode_outer(body).alias("at", "record")
     ).where(F.col("at") > 0)
-    entries = records.withColumn("cells", csv.split_cells("record")).withColumns(
-        {
-            "entry_key": strip_to_null(csv.cell_at("cells", F.get("positions", 0))),
-            "entry_value": strip_to_null(csv.cell_at("cells", F.get("positions", 1))),
-        }
-    )
+    names = ("entry_key", "entry_value")
+    entries = csv.with_cells(records, "record", "positions", names).withColumns({n: strip_to_null(n) for n in names})
     return (
         entries.dropna(subset="entry_key")
         .groupBy("household_id", "lookup", "entry_key")

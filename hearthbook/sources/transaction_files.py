@@ -39,9 +39,7 @@ def parse_records(files: DataFrame) -> DataFrame:
         .withColumn("line_no", F.coalesce("at", F.lit(0)).cast("bigint"))
         .repartition("file_id", F.floor(F.col("line_no") / LINES_PER_RUN))
     )
-    written = records.withColumn("cells", F.when(F.col("line_no") > 0, csv.split_cells("record"))).withColumns(
-        {name: csv.cell_at("cells", F.get("positions", index)) for index, name in enumerate(TRANSACTION_HEADERS)}
-    )
+    written = csv.with_cells(records, F.when(F.col("line_no") > 0, F.col("record")), "positions", TRANSACTION_HEADERS)
     typed = written.withColumns({"day": parse_day(F.col("txn_date")), "number": plain_number("amount")})
     return typed.select(
         *FILE_COLUMNS,
