@@ -93,7 +93,8 @@ def merge_exports(root: str, lines: DataFrame, origin: str) -> None:
     offered = transactions.current_exports(transactions.infer_target_year(transactions.count_lines(lines)))
     holding = table.read(spark, root).select(*EXPORT, "year", "origin").distinct()
     rivals = stack(
-        holding.withColumn("is_new", F.lit(False)), offered.withColumns({"origin": F.lit(origin), "is_new": F.lit(True)})
+        holding.withColumn("is_new", F.lit(False)),
+        offered.withColumns({"origin": F.lit(origin), "is_new": F.lit(True)}),
     )
     order = newest_first("exported_at", "file_name", F.col("origin") != STORED, "is_new")
     winners = materialize(first_per_key(rivals, HOUSEHOLD_YEAR, order).where("is_new"))

@@ -140,7 +140,9 @@ def merge_holdings_snapshot(
         .join(loaded, "household_id", "left")
         .where(F.isnull("downloaded_at") | (F.col("modified_at") >= F.col("downloaded_at")))
     )
-    merge_holdings(root, sync.holdings, fresh.select("household_id", F.col("modified_at").alias("downloaded_at")), as_of)
+    merge_holdings(
+        root, sync.holdings, fresh.select("household_id", F.col("modified_at").alias("downloaded_at")), as_of
+    )
     return outputs.HOLDINGS.read(spark, root).drop("downloaded_at")
 
 

@@ -30,9 +30,10 @@ def household_status(
     missing = F.coalesce(*[F.when(F.isnull(kind), kind) for kind in required])
     invalid = F.coalesce(*[F.when(F.col(kind) != OK, kind) for kind in kinds])
     fault = F.coalesce(*[F.nullif(kind, F.lit(OK)) for kind in kinds])
+    status = F.when(missing.isNotNull(), MISSING_INPUT).when(invalid.isNotNull(), INVALID_INPUT).otherwise(DONE)
     return households.select(
         "household_id",
-        F.when(missing.isNotNull(), MISSING_INPUT).when(invalid.isNull(), DONE).otherwise(INVALID_INPUT).alias("status"),
+        status.alias("status"),
         F.coalesce(missing, invalid).alias("failed_kind"),
         F.when(missing.isNotNull(), "no_file").otherwise(fault).alias("reason"),
     )

@@ -51,5 +51,7 @@ def correlation_clusters(
     links = pair_stats.where((F.col("months") >= min_months) & (F.col("correlation") >= min_correlation))
     members = connected_components(links.select("symbol_a", "symbol_b")).toDF("symbol", "cluster_symbol")
     sizes = members.groupBy("cluster_symbol").agg((F.count("*") + 1).alias("cluster_size"))
-    named = universe.join(members, "symbol", "left").withColumn("cluster_symbol", F.coalesce("cluster_symbol", "symbol"))
+    named = universe.join(members, "symbol", "left").withColumn(
+        "cluster_symbol", F.coalesce("cluster_symbol", "symbol")
+    )
     return join_lookup(named, sizes, ["cluster_symbol"]).fillna({"cluster_size": 1})

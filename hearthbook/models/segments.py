@@ -1,5 +1,6 @@
 """Peer groups of households with a similar spending mix, by k-means on their category shares."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.transactions import charges
-from hearthbook.toolkit.frames import local_frame
+from hearthbook.toolkit.frames import local_frame, run_together
 from hearthbook.toolkit.scratch import materialize
 
 MAX_CATEGORIES = 10_000
@@ -68,7 +69,8 @@ def _means(assigned: DataFrame) -> tuple[np.ndarray, list[int]]:
 def _fitted_centres(profiles: DataFrame, segments: int) -> np.ndarray:
     """Centres that each attract a household. Where k-means leaves too few, the worst-fitted profile is added."""
     points = profiles.select(array_to_vector("shares").alias("features"))
-    models = [KMeans(k=segments, maxIter=30, tol=1e-3, seed=seed).fit(points) for seed in _SEEDS]
+    fits = [partial(KMeans(k=segments, maxIter=30, tol=1e-3, seed=seed).fit, points) for seed in _SEEDS]
+    models = run_together(profiles.sparkSession, *fits)
     centres = np.stack(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
     while True:
         worst = F.max(F.struct(F.array_min("distances").alias("distance"), "shares"))

@@ -38,7 +38,9 @@ def learn_symbol_allocations(daily: DataFrame, monthly: DataFrame, allocation_ma
     symbols = materialize(_labelled_symbols(monthly, allocation_map))
     training = symbols.where(F.col("split") == TRAIN)
     move = F.greatest(F.least("daily_return", F.lit(_LARGEST_MOVE)), F.lit(-_LARGEST_MOVE)).alias("move")
-    moves = materialize(daily.where(~F.col("carried") & F.isnotnull("daily_return")).select("symbol", "price_date", move))
+    moves = materialize(
+        daily.where(~F.col("carried") & F.isnotnull("daily_return")).select("symbol", "price_date", move)
+    )
     indices = (
         moves.join(training, "symbol")
         .groupBy(F.col("allocation").alias("predicted_allocation"), "price_date")

@@ -102,7 +102,9 @@ def match_transfers(tagged: DataFrame, max_days: int = 3) -> DataFrame:
     )
     outgoing = transfers.where(F.col("amount") < 0).join(matches, ["household_id", "txn_date", "line_no"], "left")
     match_year = F.year("arrival_date").alias("match_year")
-    return outgoing.select(*HOUSEHOLD_YEAR, "line_no", "txn_date", "amount", match_year, "match_line_no", "days_between")
+    return outgoing.select(
+        *HOUSEHOLD_YEAR, "line_no", "txn_date", "amount", match_year, "match_line_no", "days_between"
+    )
 
 
 def year_to_date_comparison(tagged: DataFrame) -> DataFrame:

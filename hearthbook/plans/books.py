@@ -88,7 +88,9 @@ class Portfolios:
 
     @cached_property
     def holdings(self) -> DataFrame:
-        return holdings.build_holdings(self.current_positions, self.account_income, self.allocation_map, rules=self.rules)
+        return holdings.build_holdings(
+            self.current_positions, self.account_income, self.allocation_map, rules=self.rules
+        )
 
     @cached_property
     def incomplete_households(self) -> DataFrame:

@@ -9,6 +9,7 @@ from hearthbook.operators import cash_flow as flows
 from hearthbook.plans.books import Budgets, Portfolios, Sheets
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.sources import budget_sheets
+from hearthbook.toolkit.scratch import materialize
 
 
 def validate_budget_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def budget_update_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.budget_update_review(book.sheets.ledger, book.rollup)
 
 
+def updated_budget_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of `budget_sheets` with every loaded year filled in, to replace the working copy after review."""
+    book = Budgets.load(spark, data_dir)
+    rollup = materialize(book.rollup)
+    return budget_sheets.fill_in_sheets(book.sheets.rows, book.sheets.layouts, rollup)
+
+
 def latest_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's cash flow in the latest year of its updated ledger."""
     return flows.latest_year_review(flows.cash_flow(Budgets.load(spark, data_dir).updated_ledger))

@@ -47,7 +47,8 @@ def _numbered(lines: Column | str) -> Column:
 
 def _named_cells(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add `line_no`, and one column per name from the cells of `line` that `positions` points at."""
-    return csv.with_cells(rows.withColumn("line_no", F.col("line_index").cast("bigint") + 1), "line", "positions", names)
+    numbered = rows.withColumn("line_no", F.col("line_index").cast("bigint") + 1)
+    return csv.with_cells(numbered, "line", "positions", names)
 
 
 def _is_banner(line: Column) -> Column:

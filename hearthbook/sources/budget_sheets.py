@@ -3,13 +3,14 @@
 The sheet's own total is never used, and whatever stands below it is not part of the budget.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.numbers import or_zero, plain_number
+from hearthbook.functions.numbers import or_zero, plain_number, total
 from hearthbook.functions.text import is_blank, strip, strip_to_null
 from hearthbook.rules import BUDGET_TYPES, CATCH_ALL_LINE
 from hearthbook.sources.inbox import OK
+from hearthbook.toolkit.frames import stack
 from hearthbook.toolkit.joins import join_lookup
 
 SHEET = ("household_id", "txn_type")
@@ -30,7 +31,7 @@ def _above_total(row_no: str) -> Column:
 
 
 def sheet_layouts(sheets: DataFrame) -> DataFrame:
-    """One row per sheet: its `status`, its `year_columns` and its first `total_row`.
+    """One row per sheet: its `status`, its `year_columns`, its `last_column` with a heading and its first `total_row`.
 
     A sheet is rejected if it has no header row, repeats a year, or holds something other than a number
     where a budget line meets a year.
@@ -44,7 +45,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
         "cells",
     )
     is_year = (row_no == _HEADER_ROW) & (F.col("column_no") > 0) & strip(cell).rlike(r"\A\d{4}\z")
-    is_unreadable = F.col("is_labelled") & ~is_blank(cell) & plain_number(cell).isNull()
+    is_unreadable = F.col("is_labelled") & plain_number(cell).isNull() & ~is_blank(cell)
     columns = (
         cells.select("*", F.posexplode_outer("cells").alias("column_no", "cell"))
         .groupBy(*SHEET, "column_no")
@@ -53,6 +54,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
             F.min(F.when(is_unreadable, row_no)).alias("unreadable_row"),
             F.min(F.when(F.col("is_total"), row_no)).alias("total_row"),
             F.bool_or(row_no == _HEADER_ROW).alias("has_header"),
+            F.bool_or((row_no == _HEADER_ROW) & ~is_blank(cell)).alias("is_headed"),
         )
     )
     has_year = F.isnotnull("year")
@@ -61,6 +63,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
         F.min(F.when(has_year, F.col("unreadable_row"))).alias("unreadable_row"),
         F.min("total_row").alias("total_row"),
         F.bool_or("has_header").alias("has_header"),
+        F.max(F.when(F.col("is_headed"), F.col("column_no")).otherwise(0)).alias("last_column"),
     )
     status = (
         F.when(~F.col("has_header"), "no_header")
@@ -68,7 +71,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
         .when(_above_total("unreadable_row"), "bad_amount")
         .otherwise(OK)
     )
-    return layouts.select(*SHEET, status.alias("status"), "year_columns", "total_row")
+    return layouts.select(*SHEET, status.alias("status"), "year_columns", "last_column", "total_row")
 
 
 def _rows_of_valid_sheets(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -128,3 +131,38 @@ def validate_budget_sheets(sheets: DataFrame, layouts: DataFrame, catch_all: str
     }
     if_valid = [F.when(F.col("status") == OK, finding).alias(name) for name, finding in findings.items()]
     return found.select(*SHEET, "status", *if_valid)
+
+
+def fill_in_sheets(sheets: DataFrame, layouts: DataFrame, rollup: DataFrame) -> DataFrame:
+    """A copy of the sheets with the amounts of `rollup` written into their years' columns, totals included.
+
+    New years get columns after the last heading. Every other cell, such as a note, stays as it is.
+    """
+    existing = F.get(F.filter("year_columns", lambda column: column["year"] == F.col("year")), 0)["column_no"]
+    new_years_so_far = F.count_if(F.isnull("column_no")).over(Window.partitionBy(*SHEET).orderBy("year"))
+    years = (
+        rollup.groupBy(*SHEET, "year")
+        .agg(total("amount").alias("total"))
+        .join(layouts, list(SHEET))
+        .withColumn("column_no", existing)
+        .withColumn("column_no", F.coalesce("column_no", (F.col("last_column") + new_years_so_far).cast("int")))
+    )
+
+    def edits(rows: DataFrame, row_no: Column, text: str) -> DataFrame:
+        return rows.select(*SHEET, row_no.alias("row_no"), "column_no", F.col(text).cast("string").alias("text"))
+
+    amounts = join_lookup(rollup, years.select(*SHEET, "year", "column_no"), [*SHEET, "year"], "inner")
+    edited_rows = (
+        stack(
+            edits(amounts, F.col("row_no"), "amount"),
+            edits(years, F.lit(_HEADER_ROW), "year"),
+            edits(years, F.col("total_row"), "total"),
+        )
+        .groupBy("household_id", F.col("txn_type").alias("sheet"), "row_no")
+        .agg(F.map_from_entries(F.collect_list(F.struct("column_no", "text"))).alias("edits"))
+    )
+    columns = F.sequence(F.lit(0), F.greatest(F.size("cells") - 1, F.array_max(F.map_keys("edits"))))
+    cells = F.transform(columns, lambda column_no: F.coalesce(F.col("edits")[column_no], F.get("cells", column_no)))
+    return sheets.join(edited_rows, ["household_id", "sheet", "row_no"], "left").select(
+        "household_id", "sheet", "row_no", F.when(F.isnull("edits"), F.col("cells")).otherwise(cells).alias("cells")
+    )

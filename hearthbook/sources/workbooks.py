@@ -31,14 +31,21 @@ def _text(element: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in runs)
 
 
+def _value(cell: ElementTree.Element, shared_texts: list[str]) -> str | None:
+    if (inline := cell.find("{*}is")) is not None:
+        return _text(inline)
+    value = cell.findtext("{*}v")
+    return shared_texts[int(value)] if value and cell.get("t") == "s" else value
+
+
 def _cells(row: ElementTree.Element, shared_texts: list[str]) -> list[str | None]:
+    """A row's values. Empty cells are left out of the file, so each is placed by its address, such as `C7`."""
     cells = []
     for cell in row.iterfind("{*}c"):
         letters = cell.get("r", "").rstrip("0123456789")
         column_no = reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
         cells += [None] * (column_no - 1 - len(cells))
-        inline, value = cell.find("{*}is"), cell.findtext("{*}v")
-        cells.append(shared_texts[int(value)] if cell.get("t") == "s" and value else value if inline is None else _text(inline))
+        cells.append(_value(cell, shared_texts))
     return cells
 
 

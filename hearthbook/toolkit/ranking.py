@@ -67,7 +67,9 @@ def _cumulated(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFra
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summed = F.sum("frequency")
-    return histogram.withColumns({"below": summed.over(ascending) - F.col("frequency"), "population": summed.over(whole)})
+    return histogram.withColumns(
+        {"below": summed.over(ascending) - F.col("frequency"), "population": summed.over(whole)}
+    )
 
 
 def cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

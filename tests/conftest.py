@@ -3,8 +3,8 @@ import os
 import pytest
 
 from hearthbook.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.rough_data import rough_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,12 @@ def large_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory):
+    """Tables full of nulls, repeats, ties and malformed values."""
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables(seed=1))
+
+
 @pytest.fixture
 def out(tmp_path):
     """An output folder that does not exist yet."""

@@ -67,7 +67,13 @@ ALIASES = {"Restaurants": "Dining", "Paychecks": "Salary"}
 def drop_folder(household, day=1, only=tuple(DOWNLOADS), **contents):
     """The household's downloads of a day in April 2026 as `inbox_files` rows, some with other contents."""
     return [
-        (household * 1000 + day * 10 + n, household, name.replace("1", str(day)), f"2026-04-{day:02}", contents.get(kind, text))
+        (
+            household * 1000 + day * 10 + n,
+            household,
+            name.replace("1", str(day)),
+            f"2026-04-{day:02}",
+            contents.get(kind, text),
+        )
         for n, (kind, (name, text)) in enumerate(DOWNLOADS.items())
         if kind in only
     ]
@@ -81,7 +87,9 @@ def kept_tables(*households):
         "allocation_map": [(*entry, n) for n, entry in enumerate(ALLOCATIONS.items())],
         "account_filters": [(household, "pension") for household in households],
         "budget_aliases": [(h, n, *entry) for h in households for n, entry in enumerate(ALIASES.items())],
-        "budget_sheets": [(h, sheet, n, row) for h in households for sheet in rows for n, row in enumerate(rows[sheet], 1)],
+        "budget_sheets": [
+            (h, sheet, n, row) for h in households for sheet in rows for n, row in enumerate(rows[sheet], 1)
+        ],
     }
 
 

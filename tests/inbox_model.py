@@ -247,18 +247,24 @@ def close_budget_year(folder):
     for _, status, _, picked in _outcomes(folder, ["transactions"]):
         if status == "done":
             # An undated line is booked nowhere, and makes a file without rows count as an export.
-            lines += _as_export(picked["transactions"], [(0, *[None] * 5), *_read(picked["transactions"], "transactions")[1]])
+            lines += _as_export(
+                picked["transactions"], [(0, *[None] * 5), *_read(picked["transactions"], "transactions")[1]]
+            )
     own = _own(folder, "aliases")
     aliases = [row for row in table_rows(folder, "budget_aliases") if row[0] not in own]
     aliases += [(household, n, *entry) for household, entries in own.items() for n, entry in enumerate(entries.items())]
-    replaced = {"bank_transactions": lines, "budget_aliases": aliases, "budget_sheets": table_rows(folder, "budget_sheets")}
+    replaced = {
+        "bank_transactions": lines, "budget_aliases": aliases, "budget_sheets": table_rows(folder, "budget_sheets")
+    }
     return _with_own_lookups(folder, "backfill_budget_years", "category_types", "types", **replaced)
 
 
 def refresh_households(folder):
     jobs = {
         "portfolio": (_portfolio_outcomes(folder), Counter(row[0] for row in portfolio_sync(folder))),
-        "budget": (_outcomes(folder, ["transactions"]), Counter(row[0] for row in close_budget_year(folder) if row[-1])),
+        "budget": (
+            _outcomes(folder, ["transactions"]), Counter(row[0] for row in close_budget_year(folder) if row[-1])
+        ),
     }
     return [
         (household, job, status, kind, counts[household])
@@ -268,7 +274,9 @@ def refresh_households(folder):
 
 
 def merge_holdings_snapshot(folder):
-    loaded = {household: at for household, broker, at in sorted(sql_rows(folder, "position_exports")) if broker == "primary"}
+    loaded = {
+        household: at for household, broker, at in sorted(sql_rows(folder, "position_exports")) if broker == "primary"
+    }
     fresh = {
         household
         for household, status, _, picked in _portfolio_outcomes(folder)
@@ -291,7 +299,8 @@ def merge_transaction_exports(folder):
         totals = defaultdict(Decimal)
         for line in lines:
             totals[line[:3]] += line[-1] or 0
-        for household, name, at, year, _, count, _, usable in sql_rows(folder, "infer_target_year", bank_transactions=lines):
+        exports = sql_rows(folder, "infer_target_year", bank_transactions=lines)
+        for household, name, at, year, _, count, _, usable in exports:
             if usable:
                 row = (household, year, origin, name, at, count, totals[household, name, at])
                 candidates[household, year].append((datetime.max - at, name, origin != "stored", row))

@@ -6,6 +6,8 @@ Values are drawn from short lists, so that ties, repeats and near misses are the
 import random
 from datetime import date, datetime, timedelta
 
+from hearthbook.sources.tables import SCHEMAS
+
 HOUSEHOLDS = range(1, 25)
 TIMES = [
     "2025-03-01 09:00:00",
@@ -34,10 +36,15 @@ PRICED = ["AAA", "BBB", "CCC", "DDD", "SOXX", "SWVXX", "FLAT", "LATE", "GONE", "
 
 
 def _date_text(rng, year, bad_rate):
-    day = date(year, rng.choice([1, 1, 2, 3, 4, 5, 12]), rng.choice([1, 2, 3, 28])) + timedelta(rng.choice([0, 0, 0, -2, 3]))
+    day = date(year, rng.choice([1, 1, 2, 3, 4, 5, 12]), rng.choice([1, 2, 3, 28]))
+    day += timedelta(rng.choice([0, 0, 0, -2, 3]))
     if rng.random() < bad_rate:
-        return rng.choice(["2025-02-30", "soon", " ", "2025-1-5", "13/1/2025", "2025-01-05 24:00:00", "2025-01-05T10:00:00"])
-    layouts = [f"{day}", f"{day}", f"\xa0{day} ", f"{day} 23:59:59", f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"]
+        return rng.choice(
+            ["2025-02-30", "soon", " ", "2025-1-5", "13/1/2025", "2025-01-05 24:00:00", "2025-01-05T10:00:00"]
+        )
+    layouts = [
+        f"{day}", f"{day}", f"\xa0{day} ", f"{day} 23:59:59", f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"
+    ]
     return None if rng.random() < 0.04 else rng.choice(layouts)
 
 
@@ -50,7 +57,10 @@ def _export(rng):
         + [rng.choice(values) for values in (PAYEES, CATEGORIES, AMOUNTS)]
         for _ in range(rng.choice([0, 1, 2, 30, 150, 150]))
     ]
-    bills = [[f"{year}-{month:02}-0{rng.choice([1, 4, 6])}", "Card", f"Club {month}", "Café", "-9.99"] for month in range(1, 7)]
+    bills = [
+        [f"{year}-{month:02}-0{rng.choice([1, 4, 6])}", "Card", f"Club {month}", "Café", "-9.99"]
+        for month in range(1, 7)
+    ]
     return name, lines + lines[:5] + (bills if len(lines) > 2 else [])
 
 
@@ -60,10 +70,14 @@ def _position(rng):
 
 def _sheet(rng):
     years = rng.sample(range(2018, 2027), rng.choice([0, 1, 3, 7]))
-    header = [rng.choice(["Line", "Total", "2020", None]), *[rng.choice(["{}", " {}\t"]).format(year) for year in years]]
+    header = [
+        rng.choice(["Line", "Total", "2020", None]), *[rng.choice(["{}", " {}\t"]).format(year) for year in years]
+    ]
     header.insert(rng.randint(1, len(header)), rng.choice(["Notes", None, "20251", "2025 plan", "2025"]))
     rows = [header]
-    for label in [*rng.choices(LABELS, k=rng.choice([0, 6, 6])), rng.choice([" TOTAL", "Total", "Sum"]), rng.choice(LABELS)]:
+    for label in [
+        *rng.choices(LABELS, k=rng.choice([0, 6, 6])), rng.choice([" TOTAL", "Total", "Sum"]), rng.choice(LABELS)
+    ]:
         amounts = ["100", " 2500.555 ", "-40.5", "0", "", None, "7."] * 20 + ["tbd", "1,000"]
         cells = ["=SUM(B2:B9)"] * 3 if label == "Total" else rng.choices(amounts, k=rng.randint(0, len(header)))
         rows.append(rng.choice([[label, *cells]] * 12 + [[], None]))
@@ -101,12 +115,16 @@ def _drop_folder(rng):
         for account in rng.choices(ACCOUNTS[:-1], k=3):
             header = ["Symbol", "Description", "Qty (Quantity)", "Mkt Val (Market Value)", "Cost Basis"]
             block = _records(rng, header, [_position(rng) for _ in range(8)], quote_all=True)
-            lines += [f" {account} ...12...3", *block[rng.random() < 0.1 :]][rng.random() < 0.1 :] + rng.choice([[""], []])
+            section = [f" {account} ...12...3", *block[rng.random() < 0.1 :]]
+            lines += section[rng.random() < 0.1 :] + rng.choice([[""], []])
         yield f"All-Accounts-Positions-2026-09-{copy}.csv", lines
     for copy in range(rng.choice([0, 1, 1, 1, 2, 2])):
-        payments = [[rng.choice(values) for values in (ACCOUNTS, SYMBOLS, NUMBERS)] for _ in range(rng.choice([0, 60, 60]))]
+        payments = [
+            [rng.choice(values) for values in (ACCOUNTS, SYMBOLS, NUMBERS)] for _ in range(rng.choice([0, 60, 60]))
+        ]
         title = rng.choice([['"Income"'], [""], ["Income", " "]])
-        yield f"XXXX_InvestmentIncome_{copy}-.CSV", title + _records(rng, ["Account Name", "Symbol", "Transaction Amount"], payments)
+        header = ["Account Name", "Symbol", "Transaction Amount"]
+        yield f"XXXX_InvestmentIncome_{copy}-.CSV", title + _records(rng, header, payments)
     for name in rng.sample(["Portfolio_Positions", "Portfolio_Positions_transactions.csv", "portfolio_positions"], 1):
         header = [" Account Name", "'SYMBOL'", rng.choice(["Description", "Name"]), "Quantity", "Current Value"]
         header += [rng.choice(['Cost "Basis" Total', "Face Value"])]
@@ -122,7 +140,9 @@ def _drop_folder(rng):
     }
     for name, (header, keys, values) in lookups.items():
         if rng.random() < 0.3:
-            yield name, _records(rng, header, [[rng.choice(keys), rng.choice(values)] for _ in range(rng.choice([0, 12, 12]))])
+            yield name, _records(
+                rng, header, [[rng.choice(keys), rng.choice(values)] for _ in range(rng.choice([0, 12, 12]))]
+            )
 
 
 def _prices(rng):
@@ -137,16 +157,18 @@ def _prices(rng):
             odd = [None, float("nan"), float("inf")] + ([0.0, -1.0, close + 1.0] if symbol in ("DDD", "GONE") else [])
             versions = [close] * (rng.random() < 0.97) + [rng.choice(odd)] * (rng.random() < 0.3)
             for fetch, value in enumerate(versions, 1):
-                yield from [(symbol, day, value, datetime(day.year, day.month, day.day) + timedelta(fetch**9))] * rng.choice([1, 2])
+                fetched_at = datetime(day.year, day.month, day.day) + timedelta(fetch**9)
+                yield from [(symbol, day, value, fetched_at)] * rng.choice([1, 2])
 
 
 def rough_tables(seed):
     """Rows for every input table."""
     rng = random.Random(seed)
-    names = "bank_transactions position_lines income_lines inbox_files budget_sheets budget_aliases account_filters watchlists"
-    tables = {name: [] for name in names.split()}
+    tables = {name: [] for name in SCHEMAS}
     for household in HOUSEHOLDS:
-        exports = {(name, rng.choice(TIMES[:3])): lines for name, lines in (_export(rng) for _ in range(rng.randint(0, 7)))}
+        exports = {
+            (name, rng.choice(TIMES[:3])): lines for name, lines in (_export(rng) for _ in range(rng.randint(0, 7)))
+        }
         for (name, at), lines in exports.items():
             step = rng.choice([1, 3, 5_000])
             tables["bank_transactions"] += [(household, name, at, n * step, *line) for n, line in enumerate(lines, 1)]
@@ -162,24 +184,47 @@ def rough_tables(seed):
                 for n in range(rng.choice([1, 80, 80]))
             ]
         for name, lines in _drop_folder(rng):
-            tables["inbox_files"].append((len(tables["inbox_files"]), household, name, rng.choice(TIMES), _content(rng, lines)))
+            tables["inbox_files"].append(
+                (len(tables["inbox_files"]), household, name, rng.choice(TIMES), _content(rng, lines))
+            )
         for sheet in rng.sample(["Expense", "Income", "expense"], rng.choice([0, 2, 3, 3, 3])):
             tables["budget_sheets"] += [(household, sheet, *row) for row in _sheet(rng)]
-        tables["budget_aliases"] += [(household, n, rng.choice(CATEGORIES), rng.choice([*LABELS, "Nowhere"])) for n in range(5)]
+        tables["budget_aliases"] += [
+            (household, n, rng.choice(CATEGORIES), rng.choice([*LABELS, "Nowhere"])) for n in range(5)
+        ]
         fragments = ["IRA", "ira", "pension", "r.th", "%", "(old)", "ÉPARGNE", " saver", "", None]
         tables["account_filters"] += [(household, fragment) for fragment in rng.choices(fragments, k=rng.randint(0, 4))]
         watched = rng.choices([*PRICED[:-1], "aaa", "NOPRICE", "", None], k=rng.choice([0, 1, 8]))
         tables["watchlists"] += [(household, symbol) for symbol in watched]
 
-    types = [("Groceries", "Income"), (" Groceries", " Expense\xa0"), ("Pay", "Income"), ("Moves", "Transfer"), ("Café", "Expense")]
-    types += [("Odd", "expense"), ("Lapsed", "Expense"), ("Lapsed", None), (None, "Income"), ("NA", ""), ("Total", "Expense")]
+    types = [
+        ("Groceries", "Income"),
+        (" Groceries", " Expense\xa0"),
+        ("Pay", "Income"),
+        ("Moves", "Transfer"),
+        ("Café", "Expense"),
+    ]
+    types += [
+        ("Odd", "expense"), ("Lapsed", "Expense"), ("Lapsed", None), (None, "Income"), ("NA", ""), ("Total", "Expense")
+    ]
     types += [("A very long category name indeed", "Expense"), ("Y", "Asset")]
     tables["category_types"] = [(*entry, line_no) for line_no, entry in enumerate(types)]
-    classes = [("AAA", "bond"), ("AAA\t", " us/intl LARGE-cap 3x"), ("BBB", "bond"), ("BBB", None), ("ccc", "bond"), ("CASH", "cash")]
-    classes += [("DDD", "NAN"), (None, "bond"), ("SWVXX", "BOND"), ("ÉTÉ", "marchés d'été"), ("FLAT", "total portfolio")]
+    classes = [
+        ("AAA", "bond"),
+        ("AAA\t", " us/intl LARGE-cap 3x"),
+        ("BBB", "bond"),
+        ("BBB", None),
+        ("ccc", "bond"),
+        ("CASH", "cash"),
+    ]
+    classes += [
+        ("DDD", "NAN"), (None, "bond"), ("SWVXX", "BOND"), ("ÉTÉ", "marchés d'été"), ("FLAT", "total portfolio")
+    ]
     tables["allocation_map"] = [(*entry, line_no) for line_no, entry in enumerate(classes)]
     tables["daily_prices"] = list(_prices(rng))
-    paydays = ["2024-01-02", "2024-12-31", "2025-01-01", "2025-06-15", "2025-06-15", "2025-12-31", "2026-01-01", "2026-12-01"]
+    paydays = [
+        "2024-01-02", "2024-12-31", "2025-01-01", "2025-06-15", "2025-06-15", "2025-12-31", "2026-01-01", "2026-12-01"
+    ]
     tables["dividend_payments"] = [
         (symbol, day, rng.choice(["0.5", "0.5", "1.234567", "-0.1", None])) for symbol in PRICED[::2] for day in paydays
     ]

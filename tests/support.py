@@ -69,8 +69,10 @@ def sql_rows(folder, name, **replaced):
     statement = definitions.statement(name)
     with duckdb.connect(config={"threads": 2}) as database:
         for table in set(SCHEMAS) & set(re.findall(r"\w+", statement)):
-            rows = arrow_table(table, replaced[table]) if table in replaced else pq.read_table(f"{folder}/{table}.parquet")
-            database.register(table, rows)
+            if table in replaced:
+                database.register(table, arrow_table(table, replaced[table]))
+            else:
+                database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
         return database.sql(statement).fetchall()
 
 
@@ -95,13 +97,16 @@ def assert_same_rows(result, expected):
     """The DataFrame holds exactly the expected rows, in any order. Doubles may differ by rounding noise."""
     doubles = [kind == "double" for _, kind in result.dtypes]
     wanted = [
-        tuple(float(value) if is_double and value is not None else value for value, is_double in zip(row, doubles, strict=True))
+        tuple(
+            float(value) if is_double and value is not None else value
+            for value, is_double in zip(row, doubles, strict=True)
+        )
         for row in expected
     ]
     found = sorted(rows_of(result), key=_order)
     for got, want in zip(found, sorted(wanted, key=_order)):
         assert all(map(_alike, got, want)), f"{got} != {want}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 @contextmanager

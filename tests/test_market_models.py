@@ -73,7 +73,9 @@ def check_factors(result, returns, expected_factors):
     covariance = np.atleast_2d(np.cov([returns[symbol] for symbol in sorted(returns)]))
     eigenvalues = np.linalg.eigvalsh(covariance)[::-1]
     rows = sorted(rows_of(result))
-    assert [row[:2] for row in rows] == [(n, symbol) for n in range(1, expected_factors + 1) for symbol in sorted(returns)]
+    assert [row[:2] for row in rows] == [
+        (n, symbol) for n in range(1, expected_factors + 1) for symbol in sorted(returns)
+    ]
     loadings = np.reshape([row[2] for row in rows], (expected_factors, -1))
     assert loadings @ loadings.T == pytest.approx(np.eye(expected_factors), abs=1e-9)
     assert loadings @ covariance == pytest.approx(eigenvalues[:expected_factors, None] * loadings, abs=1e-9)
@@ -114,7 +116,9 @@ def test_minimum_variance_of_the_sample(spark, sample_dir, sample_returns):
 def test_minimum_variance_of_odd_and_overlong_lists(spark, monkeypatch):
     monkeypatch.setattr(minimum_variance, "MAX_SYMBOLS_PER_TASK", 100)
     returns = random_returns(150)
-    returns |= {"FLAT": np.zeros(24), "TWIN": returns["S0001"], "HEDGE": -returns["S0001"], "WILD": returns["S0002"] * 500}
+    returns |= {
+        "FLAT": np.zeros(24), "TWIN": returns["S0001"], "HEDGE": -returns["S0001"], "WILD": returns["S0002"] * 500
+    }
     lists = [["WILD"], ["FLAT", "S0000", "S0000", None, "NOPRICE"], ["S0001", "TWIN"], ["S0001", "HEDGE", "WILD"]]
     lists += [["NOPRICE"], list(returns)[:60], list(returns)]
     watchlists = [(household, symbol) for household, symbols in enumerate(lists) for symbol in symbols]
@@ -139,7 +143,9 @@ def check_internal_rates(result, panel, payments):
     assert sorted(row[0] for row in rows) == sorted(held)
     for symbol, first_date, last_date, received, factor in rows:
         (bought_on, paid), sale = held[symbol][0], held[symbol][-1]
-        flows = [(day, x) for name, day, x in payments if name == symbol and (x or 0) > 0 and bought_on < day <= sale[0]]
+        flows = [
+            (day, x) for name, day, x in payments if name == symbol and (x or 0) > 0 and bought_on < day <= sale[0]
+        ]
         assert (first_date, last_date, received) == (bought_on, sale[0], sum(amount for _, amount in flows))
         worth = sum(float(amount) / factor ** ((day - bought_on).days / 365) for day, amount in [*flows, sale])
         assert worth == pytest.approx(paid, rel=1e-11)
@@ -155,9 +161,12 @@ def test_money_weighted_return_of_extreme_histories(spark):
     histories = {"BUST": (100.0, 1e-9), "BOOM": (0.001, 5e4), "PAID_OUT": (10.0, 0.01), "ZERO": (0.0, 5.0)}
     panel = [(symbol, day, close) for symbol, closes in histories.items() for day, close in zip((start, end), closes)]
     panel += [("SHORT", start, 1.0), ("SHORT", date(2004, 12, 30), 2.0)]
-    payments = [("PAID_OUT", day, amount) for day, amount in [(start, 5), (next_day, 4), (next_day, 4), (end, 1), (end, None)]]
+    payments = [
+        ("PAID_OUT", day, amount) for day, amount in [(start, 5), (next_day, 4), (next_day, 4), (end, 1), (end, None)]
+    ]
     payments += [("BUST", date(2005, 1, 1), 1), ("BUST", date(2006, 1, 1), -1)]
     result = dividends.money_weighted_return(
-        local_frame(spark, panel, "symbol string, price_date date, close double"), frame(spark, "dividend_payments", payments)
+        local_frame(spark, panel, "symbol string, price_date date, close double"),
+        frame(spark, "dividend_payments", payments),
     )
     check_internal_rates(result, panel, payments)

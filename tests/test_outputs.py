@@ -15,7 +15,9 @@ from hearthbook.toolkit.frames import local_frame
 from tests.support import assert_same_rows, rows_of, settings
 
 NOTES = versions.Table("notes", "owner bigint, year int, note string", key=("owner",), partition_by=("year",))
-AWKWARD_TEXTS = ["", " padded\t", 'a "quote", a comma', "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn"]
+AWKWARD_TEXTS = [
+    "", " padded\t", 'a "quote", a comma', "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn"
+]
 AWKWARD_TEXTS += ["#comment", "null", "Zürich 😀", '""', "\ufeffmarked", "ends\r", "nul\0byte"]
 
 
@@ -80,7 +82,9 @@ def test_a_rerun_replaces_its_own_snapshot_and_a_stopped_run_leaves_none(spark,
 def test_unreadable_numbers_in_an_edited_snapshot(spark, out):
     with versions.new_version(spark, f"{out}/holdings_snapshots/snapshot_date=2026-01-01") as folder:
         Path(folder).mkdir(parents=True)
-        Path(folder, "edited.csv").write_text("a,b,c,d,e,f,g,h,i,j\n1,A,,Bond,J,IRA,1,n/a,5,NaN\n1,B,,Bond,J,IRA,1,7,?,2.5\n")
+        Path(folder, "edited.csv").write_text(
+            "a,b,c,d,e,f,g,h,i,j\n1,A,,Bond,J,IRA,1,n/a,5,NaN\n1,B,,Bond,J,IRA,1,7,?,2.5\n"
+        )
     reloaded = read_holdings(spark, out).select("market_value", "cost_basis", "annual_income")
     assert_same_rows(reloaded, [(0, 5, 0), (7, 7, 2.5)])
 
@@ -100,7 +104,11 @@ def test_long_logs_are_read_in_blocks_and_a_rerun_replaces_its_own(spark, out, m
     write({(2, 2026): ["X CATEGORIES ROLLED INTO 'OTHERS'", "\t- new "]})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         parsed = alert_logs.parse_log_lines(alert_logs.scan_log_lines(spark, out))
-    expected = [(-1, 2026, start + n, kind, f"é {n}") for start, kind in [(3, "unmapped"), (304, "abnormal")] for n in range(300)]
+    expected = [
+        (-1, 2026, start + n, kind, f"é {n}")
+        for start, kind in [(3, "unmapped"), (304, "abnormal")]
+        for n in range(300)
+    ]
     assert_same_rows(parsed, [*expected, (2, 2026, 2, "others", "new")])
 
 

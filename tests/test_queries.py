@@ -1,28 +1,42 @@
 """Every query with an exact result against its SQL definition, or against the brute-force model of the inbox."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hearthbook import definitions
 from hearthbook.catalog import entry_points
 from tests import inbox_model
-from tests.rough_data import rough_tables
-from tests.support import assert_same_rows, sql_rows, write_tables
+from tests.support import assert_same_rows, sql_rows
 
 QUERIES = entry_points()
 EXACT = sorted(name for name in QUERIES if name in definitions.names() or hasattr(inbox_model, name))
+# Between them these pass through every reader and every core rule.
+WHOLE_JOBS = ["portfolio_sync", "close_budget_year", "market_statistics", "portfolio_dashboard", "cash_flow_dashboard"]
+CASES = [("sample", name) for name in WHOLE_JOBS] + [("rough", name) for name in EXACT]
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
 
 
-def expected_rows(folder, name):
-    return getattr(inbox_model, name)(folder) if hasattr(inbox_model, name) else sql_rows(folder, name)
+def check_query(spark, folder, name):
+    """Compare one query with its expected rows, and return their number."""
+    expected = getattr(inbox_model, name)(folder) if hasattr(inbox_model, name) else sql_rows(folder, name)
+    result = QUERIES[name](spark, folder)
+    assert_same_rows(result, expected)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan] == []
+    return len(expected)
 
 
 @pytest.fixture(scope="module")
-def rough_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables(seed=1))
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_rough_data(spark, rough_dir, name):
-    expected = expected_rows(rough_dir, name)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, rough_dir), expected)
+def checks(request, spark, sample_dir, rough_dir):
+    """The selected cases, started a few at a time: one small query alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "rough": rough_dir}
+    selected = [test.callspec.params["case"] for test in request.session.items if "checks" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(data, name): pool.submit(check_query, spark, folders[data], name) for data, name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_gives_the_expected_rows(checks, case):
+    assert checks[case].result() > 0

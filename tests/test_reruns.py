@@ -52,7 +52,9 @@ def test_closing_another_year_keeps_other_years_and_the_ledger_of_a_failing_hous
 
 def test_a_backfill_for_some_households_keeps_the_others(spark, tmp_path, out):
     unusable = household.loaded_export(2, text=household.TRANSACTIONS + "soon,Card,Shop,Groceries,-1\n")
-    both = write_tables(tmp_path / "both", bank_transactions=household.loaded_export(1) + unusable, **household.kept_tables(1, 2))
+    both = write_tables(
+        tmp_path / "both", bank_transactions=household.loaded_export(1) + unusable, **household.kept_tables(1, 2)
+    )
     budget.backfill_budget_years(spark, both, out)
     assert rows_of(outputs.UNUSABLE_EXPORTS.read(spark, out), "household_id", "reason") == [(2, "bad_date")]
 
@@ -69,7 +71,9 @@ def test_merging_holdings_after_a_stop_and_once_more_gives_the_same_table(spark,
     loaded_at = {1: "2026-03-01", 2: "2026-04-01", 3: "2026-05-01", 4: "2026-03-01"}
     data = write_tables(
         tmp_path,
-        position_lines=[(number, "primary", at, 1, "Joint", "SOLD", None, "1", "5", "5") for number, at in loaded_at.items()],
+        position_lines=[
+            (number, "primary", at, 1, "Joint", "SOLD", None, "1", "5", "5") for number, at in loaded_at.items()
+        ],
         income_lines=[(number, at, 1, "Joint", "SOLD", "1") for number, at in loaded_at.items()],
         inbox_files=[file for number in (1, 2, 3, 5) for file in household.drop_folder(number)],
     )
@@ -97,7 +101,9 @@ def test_price_downloads_merge_alike_out_of_order_and_after_a_stop(spark, out):
     with stopped_before(outputs.PRICE_VERSIONS), pytest.raises(Stopped):
         loading.merge_downloads(out, frame(spark, "daily_prices", first))
     loading.merge_downloads(out, frame(spark, "daily_prices", first + second))
-    expected = [("AAA", date(2026, 1, 2), 9, datetime(2026, 1, 6), 1), ("AAA", date(2026, 1, 5), 11, datetime(2026, 1, 7), 2)]
+    expected = [
+        ("AAA", date(2026, 1, 2), 9, datetime(2026, 1, 6), 1), ("AAA", date(2026, 1, 5), 11, datetime(2026, 1, 7), 2)
+    ]
     assert_same_rows(outputs.PRICES.read(spark, out), expected)
     assert rows_of(outputs.UNUSABLE_PRICES.read(spark, out), "price_date") == [(date(2026, 1, 2),)]
 

@@ -1,7 +1,7 @@
 """The learnt models by their held-out quality, and the sketches against exact answers."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, namedtuple
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -18,6 +18,7 @@ TAGGED = (
     "household_id bigint, year int, line_no bigint, txn_date date, in_year boolean, account string, "
     "description string, category string, txn_type string, amount decimal(18,2)"
 )
+Line = namedtuple("Line", [field.split()[0] for field in TAGGED.split(", ")])
 
 
 def tagged_frame(spark, rows):
@@ -30,8 +31,18 @@ def tagged_frame(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def sample_rows(sample_dir):
-    return sql_rows(sample_dir, "tag_transactions")
+def tagged(sample_dir):
+    return [Line(*row) for row in sql_rows(sample_dir, "tag_transactions")]
+
+
+@pytest.fixture(scope="module")
+def dated(tagged):
+    return [line for line in tagged if line.in_year]
+
+
+@pytest.fixture(scope="module")
+def charged(dated):
+    return [line for line in dated if line.txn_type == "Expense" and (line.amount or 0) < 0]
 
 
 def reported_quality(spark, out):
@@ -42,17 +53,23 @@ def accuracies(training_labels, held_out):
     """The accuracy of the (label, prediction) pairs, and that of guessing the commonest training label."""
     guess = Counter(training_labels).most_common(1)[0][0]
     assert {prediction for _, prediction in held_out} <= set(training_labels)
-    return np.mean([label == prediction for label, prediction in held_out]), np.mean([label == guess for label, _ in held_out])
+    return tuple(np.mean([(label == prediction, label == guess) for label, prediction in held_out], axis=0))
+
+
+def accuracies_by_split(rows):
+    """`accuracies` of rows that end in label, split and prediction."""
+    training_labels = [label for *_, label, split, _ in rows if split == "train"]
+    return accuracies(training_labels, [(label, guess) for *_, label, split, guess in rows if split == "test"])
 
 
-def test_transaction_categories_beat_the_commonest_label(spark, sample_dir, sample_rows, out):
-    predicted = {row[:2]: row[2:] for row in rows_of(learning.learn_transaction_categories(spark, sample_dir, out))}
-    dated = [(row[0], row[1], row[2], row[7], row[8] != "UNMAPPED") for row in sample_rows if row[4]]
-    assert {line: row[0] for line, row in predicted.items()} == {(h, n): c for h, year, n, c, _ in dated if year == 2026}
-    assert all(0 <= confidence <= 1 for *_, confidence in predicted.values())
+def test_transaction_categories_beat_the_commonest_label(spark, sample_dir, dated, out):
+    rows = rows_of(learning.learn_transaction_categories(spark, sample_dir, out))
+    new = {(line.household_id, line.line_no, line.category): line for line in dated if line.year == 2026}
+    assert sorted(row[:3] for row in rows) == sorted(new)
+    assert all(0 <= confidence <= 1 for *_, confidence in rows)
     score, baseline = accuracies(
-        [category for _, year, _, category, mapped in dated if mapped and year < 2026],
-        [predicted[household, line_no][:2] for household, year, line_no, _, mapped in dated if mapped and year == 2026],
+        [line.category for line in dated if line.year < 2026 and line.txn_type != "UNMAPPED"],
+        [row[2:4] for row in rows if new[row[:3]].txn_type != "UNMAPPED"],
     )
     assert score >= baseline + 0.3
     assert reported_quality(spark, out) == pytest.approx((score, baseline))
@@ -60,7 +77,8 @@ def test_transaction_categories_beat_the_commonest_label(spark, sample_dir, samp
 
 def test_transaction_categories_never_learn_from_the_year_they_predict(spark):
     past, now = date(2025, 5, 1), date(2026, 5, 1)
-    history = [(1, past, "Corner Bakery 12", "Food", "Expense", "-5")] * 3 + [(1, past, "Gym", "Sport", "Expense", "-900")]
+    history = [(1, past, "Corner Bakery 12", "Food", "Expense", "-5")] * 3
+    history += [(1, past, "Gym", "Sport", "Expense", "-900")]
     news = [(2, now, "GYM #7", "Food", "Expense", "-40")] * 9 + [(3, now, None, "nan", "UNMAPPED", None)]
     fitted = transaction_categories.learn_transaction_categories(tagged_frame(spark, history + news), 2026)
     assert set(rows_of(fitted.predictions, "household_id", "predicted_category")) == {(2, "Sport"), (3, "Food")}
@@ -69,14 +87,15 @@ def test_transaction_categories_never_learn_from_the_year_they_predict(spark):
     assert set(rows_of(untrained.predictions, "predicted_category", "confidence")) == {(None, None)}
 
 
-def test_category_types_halve_the_errors_of_the_commonest_type(spark, sample_dir, sample_rows, out):
+def test_category_types_halve_the_errors_of_the_commonest_type(spark, sample_dir, dated, out):
     rows = rows_of(learning.learn_category_types(spark, sample_dir, out))
     types = ("Expense", "Income", "Transfer", "UNMAPPED")
-    assert sorted(row[:3] for row in rows) == sorted({(r[0], r[7], r[8]) for r in sample_rows if r[4] and r[8] in types})
+    expected = {(line.household_id, line.category, line.txn_type) for line in dated if line.txn_type in types}
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     for household, _, txn_type, split, predicted in rows:
         assert split == ("suggest" if txn_type == "UNMAPPED" else "train" if household % 5 else "test")
         assert predicted in types[:3]
-    score, baseline = accuracies([r[2] for r in rows if r[3] == "train"], [(r[2], r[4]) for r in rows if r[3] == "test"])
+    score, baseline = accuracies_by_split(rows)
     assert 1 - score <= (1 - baseline) / 2
     assert reported_quality(spark, out) == pytest.approx((score, baseline))
 
@@ -93,7 +112,7 @@ def test_symbol_allocations_beat_the_commonest_class(spark, large_sample_dir, ou
     long_enough = [symbol for symbol, months, *_ in sql_rows(large_sample_dir, "return_statistics") if months >= 12]
     assert sorted(row[0] for row in rows) == sorted(long_enough)
     assert all((label == "Other/Unmapped") == (split == "suggest") and predicted for _, label, split, predicted in rows)
-    score, baseline = accuracies([r[1] for r in rows if r[2] == "train"], [(r[1], r[3]) for r in rows if r[2] == "test"])
+    score, baseline = accuracies_by_split(rows)
     assert score >= baseline + 0.15
     assert reported_quality(spark, out) == pytest.approx((score, baseline))
 
@@ -101,21 +120,34 @@ def test_symbol_allocations_beat_the_commonest_class(spark, large_sample_dir, ou
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_forecast_beats_repeating_december(spark, request, folder, out):
     data_dir = request.getfixturevalue(folder)
-    spent = {(household, month): expense for household, month, _, expense, *_ in sql_rows(data_dir, "monthly_cash_flow")}
+    spent = {
+        (household, month): expense for household, month, _, expense, *_ in sql_rows(data_dir, "monthly_cash_flow")
+    }
     steady = {h for h, _ in spent if all(spent.get((h, date(2025, month, 1)), 0) > 0 for month in range(1, 13))}
     rows = rows_of(learning.forecast_monthly_spending(spark, data_dir, out))
-    assert sorted(row[:2] for row in rows) == [(h, date(2026, month, 1)) for h in sorted(steady) for month in range(1, 7)]
+    assert sorted(row[:2] for row in rows) == [
+        (h, date(2026, month, 1)) for h in sorted(steady) for month in range(1, 7)
+    ]
     assert all(0 <= guess < math.inf and actual == spent.get((h, month)) for h, month, guess, actual in rows)
-    errors = [(abs(guess - float(x)), float(abs(spent[h, date(2025, 12, 1)] - x))) for h, _, guess, x in rows if x is not None]
+    errors = [
+        (abs(guess - float(x)), float(abs(spent[h, date(2025, 12, 1)] - x))) for h, _, guess, x in rows if x is not None
+    ]
     score, baseline = np.median(errors, axis=0)
     assert score <= baseline
     assert reported_quality(spark, out) == pytest.approx((score, baseline), rel=0.05)
 
 
 def test_forecast_ignores_the_year_it_predicts(spark):
-    history = [(household, date(2025, month, 1), Decimal(100)) for household in (1, 2) for month in range(household, 13)]
-    flow = local_frame(spark, [*history, (1, date(2026, 1, 1), Decimal(9_999))], "household_id bigint, month date, expense decimal(18,2)")
-    assert set(rows_of(forecast.forecast_monthly_spending(flow, 2026).predictions, "household_id", "forecast")) == {(1, 100)}
+    history = [
+        (household, date(2025, month, 1), Decimal(100)) for household in (1, 2) for month in range(household, 13)
+    ]
+    flow = local_frame(
+        spark,
+        [*history, (1, date(2026, 1, 1), Decimal(9_999))],
+        "household_id bigint, month date, expense decimal(18,2)",
+    )
+    predictions = forecast.forecast_monthly_spending(flow, 2026).predictions
+    assert set(rows_of(predictions, "household_id", "forecast")) == {(1, 100)}
 
 
 def check_segments(members, charges):
@@ -127,7 +159,8 @@ def check_segments(members, charges):
     profiles = np.array([[float(spent[household, category]) for category in categories] for household in households])
     profiles /= profiles.sum(axis=1, keepdims=True)
     found, top_categories, labels, distances = map(np.array, zip(*sorted(rows_of(members))))
-    assert list(found) == households and list(top_categories) == [categories[index] for index in profiles.argmax(axis=1)]
+    assert list(found) == households
+    assert list(top_categories) == [categories[index] for index in profiles.argmax(axis=1)]
     assert set(labels) == set(range(1, min(6, len(np.unique(profiles, axis=0))) + 1))
     centres = np.array([profiles[labels == label].mean(axis=0) for label in sorted(set(labels))])
     to_centres = np.linalg.norm(profiles[:, None] - centres, axis=2)
@@ -136,10 +169,9 @@ def check_segments(members, charges):
     return np.square(distances).sum() / np.square(profiles - profiles.mean(axis=0)).sum()
 
 
-def test_segments_of_the_sample(spark, sample_dir, sample_rows, out):
+def test_segments_of_the_sample(spark, sample_dir, charged, out):
     members = learning.spending_segments(spark, sample_dir, out)
-    charges = [(row[0], row[7], row[9]) for row in sample_rows if row[4] and row[8] == "Expense" and (row[9] or 0) < 0]
-    assert check_segments(members, charges) <= 0.6
+    assert check_segments(members, [(line.household_id, line.category, line.amount) for line in charged]) <= 0.6
     centres = outputs.SEGMENT_CENTRES.read(spark, out).groupBy("segment", "households").sum("share")
     sizes = Counter(segment for segment, in rows_of(members, "segment"))
     assert sorted(rows_of(centres)) == [(segment, sizes[segment], pytest.approx(1)) for segment in range(1, 7)]
@@ -162,8 +194,12 @@ def test_anomaly_scores_put_planted_oddities_first(spark):
         "payee": (date(2025, 6, 3), "Stranger", "Food", "-60"),
         "timing": (date(2025, 6, 20), "Landlord", "Rent", "-900"),
     }
-    rows = [(1, day, text, category, "Expense", amount) for day, text, category, amount in [*planted.values(), *rent, *food]]
-    rows += [(2, date(2025, 1, 1), None, "nan", "UNMAPPED", None), (3, date(2025, 1, 1), "Only", "Food", "Expense", "0")]
+    rows = [
+        (1, day, text, category, "Expense", amount) for day, text, category, amount in [*planted.values(), *rent, *food]
+    ]
+    rows += [
+        (2, date(2025, 1, 1), None, "nan", "UNMAPPED", None), (3, date(2025, 1, 1), "Only", "Food", "Expense", "0")
+    ]
     scored = rows_of(anomalies.learn_anomaly_scores(tagged_frame(spark, rows)), "score", "line_no", "main_reason")
     assert len(scored) == len(rows) and all(0 <= score < math.inf for score, *_ in scored)
     assert sorted(row[1:] for row in sorted(scored)[-3:]) == list(enumerate(planted, 1))
@@ -175,11 +211,11 @@ def within_ranks(value, ordered, quantile, slack):
     return ordered[low - 1] <= value <= ordered[high - 1]
 
 
-def test_approximate_outlier_bounds(spark, sample_dir, sample_rows):
+def test_approximate_outlier_bounds(spark, sample_dir, tagged):
     groups = defaultdict(list)
-    for household, year, *_, category, txn_type, amount in sample_rows:
-        if txn_type in ("Expense", "Income"):
-            groups[household, year, category].append(amount)
+    for line in tagged:
+        if line.txn_type in ("Expense", "Income"):
+            groups[line.household_id, line.year, line.category].append(line.amount)
     rows = rows_of(spending.approx_outlier_bounds(spark, sample_dir))
     assert sorted(row[:4] for row in rows) == sorted((*key, len(amounts)) for key, amounts in groups.items())
     for *key, count, median, bound in rows:
@@ -188,11 +224,10 @@ def test_approximate_outlier_bounds(spark, sample_dir, sample_rows):
         assert bound == (max(2000, 8 * median) if count >= 5 and sizes else 2000)
 
 
-def test_approximate_spending_percentiles(spark, sample_dir, sample_rows):
+def test_approximate_spending_percentiles(spark, sample_dir, charged):
     groups = defaultdict(list)
-    for _, year, _, _, in_year, _, _, category, txn_type, amount in sample_rows:
-        if in_year and txn_type == "Expense" and (amount or 0) < 0:
-            groups[year, category].append(float(-amount))
+    for line in charged:
+        groups[line.year, line.category].append(float(-line.amount))
     rows = rows_of(spending.approx_spending_percentiles(spark, sample_dir))
     assert sorted(row[:3] for row in rows) == sorted((*key, len(sizes)) for key, sizes in groups.items())
     for year, category, _, *estimates in rows:
@@ -200,11 +235,11 @@ def test_approximate_spending_percentiles(spark, sample_dir, sample_rows):
             assert within_ranks(estimate, sorted(groups[year, category]), quantile, 0.002)
 
 
-def test_approximate_category_reach(spark, sample_dir, sample_rows):
+def test_approximate_category_reach(spark, sample_dir, dated):
     groups = defaultdict(list)
-    for household, year, _, _, in_year, _, description, category, txn_type, _ in sample_rows:
-        for period in (str(year), "all") if in_year else ():
-            groups[category, period, txn_type].append((household, description))
+    for line in dated:
+        for period in (str(line.year), "all"):
+            groups[line.category, period, line.txn_type].append((line.household_id, line.description))
     rows = rows_of(spending.approx_category_reach(spark, sample_dir))
     assert sorted(row[:4] for row in rows) == sorted((*key, len(seen)) for key, seen in groups.items())
     for *key, _, households, descriptions in rows:

@@ -29,12 +29,16 @@ def largest_share(rows):
 def test_rows_of_crowded_and_ordinary_keys_are_numbered_alike(spark, monkeypatch):
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 50)
     rng = random.Random(0)
-    rows = [(rng.choice([0, 0, 1, rng.randrange(2, 99)]), rng.choice([7, 7, rng.randrange(99)]), n) for n in range(2_000)]
+    rows = [
+        (rng.choice([0, 0, 1, rng.randrange(2, 99)]), rng.choice([7, 7, rng.randrange(99)]), n) for n in range(2_000)
+    ]
     seen, expected = Counter(), []
     for key, size, n in sorted(rows, key=lambda row: (-row[1], row[2])):
         seen[key] += 1
         expected.append((key, size, n, seen[key]))
-    numbered = ranking.number_rows(local_frame(spark, rows, "key int, size int, n int"), ["key"], [F.desc("size"), "n"], "no")
+    numbered = ranking.number_rows(
+        local_frame(spark, rows, "key int, size int, n int"), ["key"], [F.desc("size"), "n"], "no"
+    )
     assert_same_rows(numbered, expected)
 
 
@@ -43,8 +47,12 @@ def test_ranks_and_medians_of_crowded_and_ordinary_keys_are_exact(spark, monkeyp
     rng = random.Random(0)
     values = {size: [Decimal(rng.randrange(-300, 900)) / 100 for _ in range(size)] for size in (1, 2, 5, 200, 1_001)}
     histogram = [(key, value, count) for key in values for value, count in Counter(values[key]).items()]
-    ranked = ranking.cumulative_counts(local_frame(spark, histogram, "key int, x decimal(18,2), frequency bigint"), ["key"], "x")
-    assert_same_rows(ranked, [(key, x, count, sum(other < x for other in values[key]), key) for key, x, count in histogram])
+    ranked = ranking.cumulative_counts(
+        local_frame(spark, histogram, "key int, x decimal(18,2), frequency bigint"), ["key"], "x"
+    )
+    assert_same_rows(
+        ranked, [(key, x, count, sum(other < x for other in values[key]), key) for key, x, count in histogram]
+    )
     medians = ranked.groupBy("key").agg(ranking.exact_median("x"))
     assert_same_rows(medians, [(key, statistics.median(values[key])) for key in values])
 
@@ -60,7 +68,9 @@ def test_a_huge_export_is_joined_in_many_tasks_and_no_line_is_lost(spark):
 
 
 def test_a_hot_key_of_a_lookup_join_is_split_even_between_two_aggregations(spark, capsys):
-    facts = spark.range(0, 200_000, numPartitions=8).select(F.when(F.col("id") % 3 == 0, F.col("id") % 99).otherwise(0).alias("key"), "id")
+    facts = spark.range(0, 200_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, F.col("id") % 99).otherwise(0).alias("key"), "id"
+    )
     small_scale = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -27,7 +27,9 @@ def write_workbook(path, sheets):
     labels = sorted({label for lines in sheets.values() for label in lines})
     with zipfile.ZipFile(path, "w") as workbook:
         listed = "".join(f'<sheet name="{name}" r:id="r{name}"/>' for name in sheets)
-        workbook.writestr("xl/workbook.xml", f'<workbook xmlns="main" xmlns:r="links"><sheets>{listed}</sheets></workbook>')
+        workbook.writestr(
+            "xl/workbook.xml", f'<workbook xmlns="main" xmlns:r="links"><sheets>{listed}</sheets></workbook>'
+        )
         links = "".join(f'<Relationship Id="r{name}" Target="worksheets/{name}.xml"/>' for name in sheets)
         workbook.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="links">{links}</Relationships>')
         texts = "".join(f"<si><r><t>{label[0]}</t></r><r><t>{label[1:]}</t></r></si>" for label in labels)
@@ -37,8 +39,12 @@ def write_workbook(path, sheets):
             for n, (label, amount) in enumerate(lines.items(), 2):
                 value = f'<c r="C{n}"><v>{amount}</v></c>' if amount else f'<c r="C{n}"/>'
                 rows.append(f'<row r="{n}"><c r="A{n}" t="s"><v>{labels.index(label)}</v></c>{value}</row>')
-            rows.append('<row r="20"><c t="inlineStr"><is><t>Total</t></is></c><c/><c><f>SUM(C2:C19)</f><v>1</v></c></row>')
-            workbook.writestr(f"xl/worksheets/{name}.xml", f'<ws xmlns="main"><sheetData>{"".join(rows)}</sheetData></ws>')
+            rows.append(
+                '<row r="20"><c t="inlineStr"><is><t>Total</t></is></c><c/><c><f>SUM(C2:C19)</f><v>1</v></c></row>'
+            )
+            workbook.writestr(
+                f"xl/worksheets/{name}.xml", f'<ws xmlns="main"><sheetData>{"".join(rows)}</sheetData></ws>'
+            )
 
 
 @pytest.fixture(scope="module")
@@ -130,7 +136,8 @@ def test_monthly_summary(spark, run):
 
 
 def test_lookup_and_register(spark, run):
-    assert rows_of(outputs.CATEGORY_LOOKUP.read(spark, run.out), "category", "txn_type") == sorted(household.TYPES.items())
+    lookup = outputs.CATEGORY_LOOKUP.read(spark, run.out)
+    assert rows_of(lookup, "category", "txn_type") == sorted(household.TYPES.items())
     register = sorted(rows_of(outputs.REGISTER.read(spark, run.out), "register_no", "line_no"))
     assert register == list(enumerate([1, 6, 7, 10, 12, 2, 8, 3, 4, 9, 5, 13, 11], 1))
 
@@ -162,7 +169,8 @@ def test_alert_log(run):
 def test_ledger(spark, run):
     booked = outputs.LEDGER.read(spark, run.out).where("year = 2026").select("txn_type", "budget_line", "amount")
     expenses = {"Groceries": Decimal("5700.01"), "Dining": 60, "Utilities": 150, "Travel": 0, "Others": 2000}
-    expected = [("Expense", *line) for line in expenses.items()] + [("Income", "Salary", 10000), ("Income", "Others", 25)]
+    expected = [("Expense", *line) for line in expenses.items()]
+    expected += [("Income", "Salary", 10000), ("Income", "Others", 25)]
     assert_same_rows(booked, expected)
 
 
@@ -189,14 +197,17 @@ def test_market_statistics(spark, tmp_path, out):
         watchlists=[(1, symbol) for symbol in closes],
     )
     result = market_statistics(spark, data, out, as_of=date(2025, 6, 1))
-    singles = result.where("symbol_b = ''").groupBy("symbol_a").pivot("statistic", ["mean", "std", "income"]).max("value")
+    by_symbol = result.where("symbol_b = ''").groupBy("symbol_a")
+    singles = by_symbol.pivot("statistic", ["mean", "std", "income"]).max("value")
     assert_same_rows(singles, [("AAA", 0.025, (0.0275 / 3) ** 0.5, 1.05), ("BBB", 0, 0.2, 0), ("FLAT", 0, 0, 0)])
     correlations = as_matrix(result.where("statistic = 'corr'"), list(closes), "value")
     assert_same_rows(correlations, [("AAA", 1, -1, None), ("BBB", -1, 1, None), ("FLAT", None, None, None)])
 
     [folder] = live_versions(spark, f"{out}/market_statistics")
     files = {
-        name: [row for part in Path(folder, name).glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+        name: [
+            row for part in Path(folder, name).glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())
+        ]
         for name in ("mean", "std", "income", "corr", "cov", "growth")
     }
     assert [len(rows) for rows in files.values()] == [3, 3, 3, 9, 9, 12]
