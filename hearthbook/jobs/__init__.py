@@ -1,5 +1,6 @@
 """Jobs that write outputs.
 
 Each public job takes a session, the data folder and an `output_dir`, and returns its main result. Without an
-`output_dir` it writes to a new folder under `spark.checkpoint.dir`. Every job can be rerun, also after a stop.
+`output_dir` it writes to a new folder under `spark.checkpoint.dir`. It can be rerun on the same
+`output_dir`, also after a stop.
 """

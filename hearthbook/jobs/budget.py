@@ -64,7 +64,9 @@ def _backfill(root: str, book: Budgets) -> DataFrame:
 
 def backfill_budget_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book every loaded year of transactions into the ledgers, write them, and return them."""
-    return _backfill(output_folder(spark, output_dir), Budgets.load(spark, data_dir))
+    book = Budgets.load(spark, data_dir)
+    book.spending.store_exports()
+    return _backfill(output_folder(spark, output_dir), book)
 
 
 def _downloaded_spending(
@@ -156,5 +158,6 @@ def cash_flow_dashboard(
     """Update the ledgers and alert logs from the loaded transactions, then publish the cash-flow page."""
     root = output_folder(spark, output_dir)
     book = Budgets.load(spark, data_dir)
+    book.spending.store_exports()
     run_together(spark, partial(reports.write_logs, root, book.alerts, as_of), partial(_backfill, root, book))
     return publish_cash_flow_page(root, book.sheets)

@@ -55,8 +55,9 @@ def report_writers(root: str, spending: Spending) -> list[Callable[[], None]]:
 def tag_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each household's current transactions per year with their type. Unusable exports are set aside."""
     spending = Spending.load(spark, data_dir)
-    set_aside_exports(output_folder(spark, output_dir), spending)
-    return spending.tagged
+    spending.store_exports()
+    set_aside = partial(set_aside_exports, output_folder(spark, output_dir), spending)
+    return run_together(spark, lambda: spending.tagged, set_aside)[0]
 
 
 def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

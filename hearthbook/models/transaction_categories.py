@@ -5,7 +5,9 @@ in it, is a rule for the category that most often came with that clue, and the m
 rules are a table like any other, so the model can grow with the number of payees.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.text import payee
@@ -14,62 +16,72 @@ from hearthbook.operators.transactions import in_year
 from hearthbook.rules import UNMAPPED
 from hearthbook.toolkit.frames import first_per_key
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize
+from hearthbook.toolkit.scratch import materialize, materialize_all
 
 # Imagined counter-examples per rule, so that a clue seen once does not count as certain.
 _SCEPTICISM = 1.0
-_NO_CLUE = 0
+_OWN_PAYEE = ["household_id", "payee"]
+_PAYEE = ["payee", "direction"]
+_SIZE = ["direction", "size"]
 
 
 def _with_traits(transactions: DataFrame) -> DataFrame:
     """Add the `payee`, the `direction` of the money and its `size` in steps of about 40%."""
-    amount = F.col("amount").cast("double")
+    amount = F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
     return transactions.withColumns(
         {
             "payee": F.coalesce(payee("description"), F.lit("")),
-            "direction": F.signum(amount),
+            "direction": F.signum(amount).cast("int"),
             "size": F.floor(F.log1p(F.abs(amount)) * 3),
         }
     )
 
 
-def _clues() -> Column:
-    """The array of a transaction's clues, each hashed to a number."""
-    whole = F.array(
-        F.xxhash64(F.lit("payee"), "payee"),
-        F.xxhash64(F.lit("household's payee"), "household_id", "payee"),
-        F.xxhash64(F.lit("household's size"), "household_id", "direction", "size"),
-    )
-    words = F.array_distinct(F.split("payee", " "))
-    return F.concat(whole, F.transform(words, lambda word: F.xxhash64(F.lit("word"), word, "direction")))
+def _with_phrases(payees: DataFrame) -> DataFrame:
+    """Repeat each row for every `phrase` of its payee: the whole name, and each word in it."""
+    return payees.withColumn("phrase", F.explode(F.array_union(F.array("payee"), F.split("payee", " "))))
 
 
-def learn_rules(examples: DataFrame) -> DataFrame:
-    """One row per `clue` with its likeliest `predicted_category` and the `confidence` in it."""
-    alike = _with_traits(examples).groupBy("household_id", "payee", "direction", "size", "category").count()
-    votes = (
-        alike.select(F.explode(F.array_append(_clues(), _NO_CLUE)).alias("clue"), "category", "count")
-        .groupBy("clue", F.col("category").alias("predicted_category"))
-        .agg(F.sum("count").alias("votes"))
-    )
-    winners = first_per_key(votes, ["clue"], F.struct(-F.col("votes"), "predicted_category"), cast=F.sum("votes"))
-    confidence = F.col("votes") / (F.col("cast") + _SCEPTICISM)
-    return winners.select("clue", "predicted_category", confidence.alias("confidence"))
+def _rules(counts: DataFrame, clue: Sequence[str]) -> DataFrame:
+    """For each value of the clue a `rule`: the confidence in its likeliest category, and that category."""
+    votes = counts.groupBy(*clue, "category").agg(F.sum("count").alias("votes"))
+    winners = first_per_key(votes, clue, F.struct(-F.col("votes"), "category"), cast=F.sum("votes"))
+    confidence = (F.col("votes") / (F.col("cast") + _SCEPTICISM)).alias("confidence")
+    return winners.select(*clue, F.struct(confidence, "category").alias("rule"))
 
 
 def learn_transaction_categories(tagged: DataFrame, year: int) -> Fitted:
-    """Learn from the mapped transactions before `year`, and predict a category for each one of that year."""
-    dated = in_year(tagged).withColumn("is_mapped", F.col("txn_type") != UNMAPPED)
-    rules = materialize(learn_rules(dated.where((F.col("year") < year) & F.col("is_mapped"))))
-    fallback = rules.where(F.col("clue") == _NO_CLUE).drop("clue").first()
+    """Learn from the mapped transactions before `year`, and predict a category for each one of that year.
 
-    line = ["household_id", "line_no"]
-    clues = _with_traits(dated.where(F.col("year") == year)).select(
-        *line, "category", "is_mapped", F.explode(_clues()).alias("clue")
+    Phrases are weighed once per distinct payee, so transactions are never repeated per word.
+    """
+    dated = _with_traits(in_year(tagged)).withColumn("is_mapped", F.col("txn_type") != UNMAPPED)
+    examples = dated.where((F.col("year") < year) & F.col("is_mapped"))
+    traits = ["household_id", "payee", "direction", "size", "category"]
+    counts, new = materialize_all(
+        examples.groupingSets([["household_id", *_PAYEE, "category"], [*_SIZE, "category"]], *traits).count(),
+        dated.where(F.col("year") == year).select(*traits, "line_no", "is_mapped"),
+    )
+    by_payee, by_size = counts.dropna(subset="payee"), counts.dropna(subset="size")
+    phrase = ["phrase", "direction"]
+    phrase_rules = _rules(_with_phrases(by_payee), phrase)
+    phrases = join_lookup(_with_phrases(new.select(*_PAYEE).distinct()), phrase_rules, phrase)
+    matched = (
+        new.transform(join_lookup, _rules(by_payee, _OWN_PAYEE).withColumnRenamed("rule", "own"), _OWN_PAYEE)
+        .transform(join_lookup, phrases.groupBy(*_PAYEE).agg(F.max("rule").alias("shared")), _PAYEE)
+        .transform(join_lookup, _rules(by_size, _SIZE).withColumnRenamed("rule", "sized"), _SIZE)
+        .withColumn("rule", F.greatest("own", "shared", "sized"))
+    )
+    prior, naive_guess = _rules(by_size, []).first().rule
+    predictions = materialize(
+        matched.select(
+            "household_id",
+            "line_no",
+            "category",
+            F.coalesce("rule.category", F.lit(naive_guess)).alias("predicted_category"),
+            F.coalesce("rule.confidence", F.lit(prior)).alias("confidence"),
+            "is_mapped",
+        )
     )
-    strongest = F.struct(-F.coalesce("confidence", F.lit(0.0)), "predicted_category")
-    decided = first_per_key(join_lookup(clues, rules, ["clue"]).drop("clue"), line, strongest)
-    predictions = materialize(decided.fillna(fallback.asDict()) if fallback else decided)
-    naive_guess = fallback.predicted_category if fallback else None
     quality = accuracy(predictions.where("is_mapped"), "category", "predicted_category", naive_guess)
     return Fitted(predictions.drop("is_mapped"), quality)

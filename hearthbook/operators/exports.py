@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.toolkit.frames import stack
-from hearthbook.toolkit.joins import join_exports, line_span
+from hearthbook.toolkit.joins import join_exports
 from hearthbook.toolkit.ranking import number_rows
 
 
@@ -15,12 +15,13 @@ def newest_exports(**sources: DataFrame) -> DataFrame:
     stamps = [
         lines.select("household_id", "line_no", F.col("exported_at").alias(name)) for name, lines in sources.items()
     ]
-    return stack(*stamps).groupBy("household_id").agg(*[F.max(name).alias(name) for name in sources], *line_span())
+    newest = [F.max(name).alias(name) for name in sources]
+    return stack(*stamps).groupBy("household_id").agg(*newest, F.count("*").alias("line_count"))
 
 
 def lines_of_newest(lines: DataFrame, newest: DataFrame, source: str) -> DataFrame:
     """The lines of the exports that `newest_exports` found in one source."""
-    exports = newest.select("household_id", F.col(source).alias("exported_at"), "first_line", "last_line")
+    exports = newest.select("household_id", F.col(source).alias("exported_at"), "line_count")
     return join_exports(lines, exports, ["household_id", "exported_at"])
 
 

@@ -12,7 +12,7 @@ from hearthbook.operators.exports import in_sequence, on_both_sides
 from hearthbook.operators.positions import POSITION_EXPORT, from_broker
 from hearthbook.rules import CASH, PRIMARY, SECONDARY
 from hearthbook.toolkit.frames import spread, stack
-from hearthbook.toolkit.joins import join_exports, join_lookup, joint_line_span, line_span
+from hearthbook.toolkit.joins import join_exports, join_lookup
 from hearthbook.toolkit.scratch import materialize
 
 _WEEKDAYS_PER_BLOCK = 20
@@ -20,13 +20,13 @@ _WEEKDAYS_PER_BLOCK = 20
 
 def position_exports(lines: DataFrame) -> DataFrame:
     """One row per export in `position_lines`, whether or not any of its lines is a holding."""
-    return from_broker(lines, PRIMARY, SECONDARY).groupBy(*POSITION_EXPORT).agg(*line_span())
+    return from_broker(lines, PRIMARY, SECONDARY).groupBy(*POSITION_EXPORT).agg(F.count("*").alias("line_count"))
 
 
 def _last_export_per_day(exports: DataFrame) -> DataFrame:
     return exports.groupBy("household_id", "broker", F.to_date("exported_at").alias("day")).agg(
         F.max("exported_at").alias("exported_at"),
-        *joint_line_span(),
+        F.max_by("line_count", "exported_at").alias("line_count"),
     )
 
 
@@ -110,7 +110,7 @@ def daily_portfolio_value(positions: DataFrame, exports: DataFrame, closes: Data
     """
     end = weekday_number(F.lit(as_of))
     effective = _last_export_per_day(exports).withColumn("since", weekday_number("day"))
-    spells = _until_next(effective, ["household_id", "broker"], end)
+    spells = materialize(_until_next(effective, ["household_id", "broker"], end))
     can_be_priced = (F.col("symbol") != CASH) & (F.col("quantity") != 0)
     held = materialize(
         join_exports(positions, spells, POSITION_EXPORT)

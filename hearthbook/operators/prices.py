@@ -22,11 +22,14 @@ def usable_prices(downloads: DataFrame) -> DataFrame:
 
 
 def merge_price_updates(downloads: DataFrame) -> DataFrame:
-    """One row per symbol and day: its latest fetched usable close, and in how many `versions` it came."""
+    """One row per symbol and day with its latest fetched usable close.
+
+    `versions` counts the day's usable rows, so remove repeated rows first where that number matters.
+    """
     return usable_prices(downloads).groupBy("symbol", "price_date").agg(
         F.max_by("close", "fetched_at").alias("close"),
         F.max("fetched_at").alias("fetched_at"),
-        F.count_distinct("fetched_at").alias("versions"),
+        F.count("*").alias("versions"),
     )
 
 

@@ -1,6 +1,6 @@
 """Monthly returns and their statistics per symbol. Nothing is annualised."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthbook.functions.numbers import finite, simple_return
@@ -8,7 +8,7 @@ from hearthbook.functions.numbers import finite, simple_return
 RECENT_MONTHS = 24
 
 
-def _by_month() -> Window:
+def _by_month() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("month_end")
 
 

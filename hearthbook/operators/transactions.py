@@ -10,7 +10,7 @@ from hearthbook.operators.exports import in_sequence, on_both_sides
 from hearthbook.operators.lookups import latest_entries, look_up
 from hearthbook.rules import EXPENSE, UNMAPPED
 from hearthbook.toolkit.frames import first_per_key
-from hearthbook.toolkit.joins import join_exports, joint_line_span, line_span
+from hearthbook.toolkit.joins import join_exports
 from hearthbook.toolkit.ranking import number_rows
 from hearthbook.toolkit.scratch import materialize
 
@@ -34,7 +34,7 @@ def parse_lines(bank_transactions: DataFrame) -> DataFrame:
 def count_lines(lines: DataFrame) -> DataFrame:
     """Count parsed lines by export and by the year in which they are dated."""
     return lines.groupBy(*EXPORT, F.year("txn_date").alias("line_year")).agg(
-        F.count("*").alias("txn_count"), F.count_if("bad_date").alias("bad_dates"), *line_span()
+        F.count("*").alias("txn_count"), F.count_if("bad_date").alias("bad_dates")
     )
 
 
@@ -49,7 +49,6 @@ def infer_target_year(line_counts: DataFrame) -> DataFrame:
         F.min_by("line_year", frequency_order).alias("commonest_year"),
         F.sum("txn_count").alias("txn_count"),
         F.sum("bad_dates").alias("bad_dates"),
-        *joint_line_span(),
     )
     named_year = year_in_name("file_name")
     year = F.coalesce(named_year, "commonest_year")
@@ -60,15 +59,16 @@ def infer_target_year(line_counts: DataFrame) -> DataFrame:
         "txn_count",
         "bad_dates",
         (year.isNotNull() & (F.col("bad_dates") == 0)).alias("usable"),
-        "first_line",
-        "last_line",
     )
 
 
+def _usable(exports: DataFrame) -> DataFrame:
+    return exports.where("usable").select(*EXPORT, "year", F.col("txn_count").alias("line_count"))
+
+
 def current_exports(exports: DataFrame) -> DataFrame:
     """The newest usable export of each household and year, ties going to the smallest file name."""
-    usable = exports.where("usable").select(*EXPORT, "year", "first_line", "last_line")
-    return first_per_key(usable, HOUSEHOLD_YEAR, newest_first("exported_at", "file_name"))
+    return first_per_key(_usable(exports), HOUSEHOLD_YEAR, newest_first("exported_at", "file_name"))
 
 
 def unusable_exports(exports: DataFrame) -> DataFrame:
@@ -127,8 +127,7 @@ def export_revisions(lines: DataFrame, exports: DataFrame) -> DataFrame:
     Transactions have no id, so they are compared by day, account, description and amount, counting repeats.
     `late` counts the added ones that are dated before the day of the earlier download.
     """
-    usable = exports.where("usable").select(*EXPORT, "year", "first_line", "last_line")
-    sequence = materialize(in_sequence(usable, HOUSEHOLD_YEAR, ["exported_at", F.desc("file_name")]))
+    sequence = materialize(in_sequence(_usable(exports), HOUSEHOLD_YEAR, ["exported_at", F.desc("file_name")]))
     comparison = [*HOUSEHOLD_YEAR, "export_no"]
     is_later = F.col("is_later")
     copies = (

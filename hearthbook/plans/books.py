@@ -121,12 +121,12 @@ class Spending:
         line_counts = transactions.count_lines(self.lines)
         if self.known_exports is not None:
             line_counts = stack(line_counts, self.known_exports).fillna({"txn_count": 0, "bad_dates": 0})
-        return materialize(transactions.infer_target_year(line_counts))
+        return transactions.infer_target_year(line_counts)
 
     @cached_property
     def years(self) -> DataFrame:
         """The current export of each household and year."""
-        return transactions.current_exports(self.exports)
+        return materialize(transactions.current_exports(self.exports))
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -141,9 +141,12 @@ class Spending:
         """The pivot without its months, which is all that budgets and alerts need."""
         return materialize(self.pivot.drop(*categories.MONTHS))
 
+    def store_exports(self) -> None:
+        """Materialize the list of all exports, for a job that also reports on those that are not current."""
+        self.exports = materialize(self.exports)
+
     def store(self) -> None:
         """Materialize the tagged transactions and their pivot, so that the lines are joined only once."""
-        self.years = materialize(self.years)
         self.tagged = materialize(self.tagged)
         self.pivot = self.category_totals = materialize(self.pivot)
 

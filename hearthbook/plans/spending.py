@@ -7,18 +7,18 @@ from hearthbook.operators import cash_flow, categories, charges, outliers, peers
 from hearthbook.plans.books import Spending
 from hearthbook.sources.mapping_files import TYPES, own_lookups
 from hearthbook.sources.tables import read_table
+from hearthbook.toolkit.scratch import materialize
 
 
 def infer_target_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget year of every loaded export, and whether it can be used."""
-    line_counts = transactions.count_lines(Spending.load(spark, data_dir).lines)
-    return transactions.infer_target_year(line_counts).drop("first_line", "last_line")
+    return Spending.load(spark, data_dir).exports
 
 
 def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each download added to and removed from the one that it replaced."""
     book = Spending.load(spark, data_dir)
-    return transactions.export_revisions(book.lines, book.exports)
+    return transactions.export_revisions(book.lines, materialize(book.exports))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

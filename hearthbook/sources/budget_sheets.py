@@ -6,7 +6,7 @@ The sheet's own total is never used, and whatever stands below it is not part of
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.numbers import or_zero, plain_number, total
+from hearthbook.functions.numbers import MONEY, or_zero, plain_number, total
 from hearthbook.functions.text import is_blank, strip, strip_to_null
 from hearthbook.rules import BUDGET_TYPES, CATCH_ALL_LINE
 from hearthbook.sources.inbox import OK
@@ -48,6 +48,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
     is_unreadable = F.col("is_labelled") & plain_number(cell).isNull() & ~is_blank(cell)
     columns = (
         cells.select("*", F.posexplode_outer("cells").alias("column_no", "cell"))
+        .where((row_no == _HEADER_ROW) | (F.coalesce("column_no", F.lit(0)) == 0) | is_unreadable)
         .groupBy(*SHEET, "column_no")
         .agg(
             F.max(F.when(is_year, strip(cell).try_cast("int"))).alias("year"),
@@ -81,14 +82,15 @@ def _rows_of_valid_sheets(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def budget_lines(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
     """The labelled rows above the total of each valid sheet, with their `amounts` as (year, amount) pairs."""
-    amounts = F.transform(
-        "year_columns",
-        lambda column: F.struct(
-            column["year"].alias("year"), or_zero(plain_number(F.get("cells", column["column_no"]))).alias("amount")
-        ),
-    )
+
+    def entry(column: Column) -> Column:
+        # In a valid sheet the cell is either blank or a plain number.
+        amount = or_zero(strip(F.get("cells", column["column_no"])).try_cast(MONEY))
+        return F.struct(column["year"].alias("year"), amount.alias("amount"))
+
     lines = _rows_of_valid_sheets(sheets, layouts).where(_above_total("row_no"))
-    return lines.select(*SHEET, "row_no", F.col("label").alias("budget_line"), amounts.alias("amounts"))
+    amounts = F.transform("year_columns", entry).alias("amounts")
+    return lines.select(*SHEET, "row_no", F.col("label").alias("budget_line"), amounts)
 
 
 def ledger_rows(lines: DataFrame) -> DataFrame:

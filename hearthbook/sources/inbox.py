@@ -31,7 +31,10 @@ MISSING_COLUMN = "missing_column"
 
 
 def scan_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `<root>/household_id=<n>/` with their bytes. A file's id is the hash of its path."""
+    """The files under `<root>/household_id=<n>/` with their bytes, and the hash of their path as id.
+
+    Spark lists neither files of zero bytes nor names that start with a dot or an underscore.
+    """
     files = spark.read.format("binaryFile").load(root)
     utc_time = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return files.select(

@@ -49,12 +49,12 @@ def _write_partition(batches: Iterator[pa.RecordBatch], uri: str, keys: Sequence
     return iter(())
 
 
-def write_text_files(lines: DataFrame, keys: Sequence[str], folder: str) -> None:
-    """Write each key's `line` values in the order of `line_no`, as UTF-8. The keys must be integers.
+def write_text_files(lines: DataFrame, keys: Sequence[str], order: Sequence[str], folder: str) -> None:
+    """Write each key's `line` values in the given order, as UTF-8. The keys must be integers.
 
     Every file's path holds `<key>=<value>` for each key. A store that only Hadoop can reach gets Spark's writer.
     """
-    ordered = spread(lines, *keys).sortWithinPartitions(*keys, "line_no").select(*keys, "line")
+    ordered = spread(lines, *keys).sortWithinPartitions(*keys, *order).select(*keys, "line")
     uri = Location(lines.sparkSession, folder).uri()
     if _arrow_can_reach(uri):
         ordered.mapInArrow(partial(_write_partition, uri=uri, keys=keys), "unused int").collect()

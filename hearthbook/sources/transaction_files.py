@@ -8,7 +8,7 @@ from hearthbook.functions.dates import parse_day, year_in_name
 from hearthbook.functions.numbers import plain_number
 from hearthbook.functions.text import clean_category
 from hearthbook.sources.inbox import EMPTY, FILE_COLUMNS, MISSING_COLUMN, OK, TRANSACTIONS, files_of_kind
-from hearthbook.toolkit.joins import LINES_PER_RUN, join_exports, line_span
+from hearthbook.toolkit.joins import join_exports
 
 # Our column names and the bank's headers for them.
 TRANSACTION_HEADERS = {
@@ -18,6 +18,7 @@ TRANSACTION_HEADERS = {
     "category": "Category",
     "amount": "Amount",
 }
+_RECORDS_PER_RUN = 16_384
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     records = (
         headed.select(*FILE_COLUMNS, "header_fault", "positions", F.posexplode_outer("records").alias("at", "record"))
         .withColumn("line_no", F.coalesce("at", F.lit(0)).cast("bigint"))
-        .repartition("file_id", F.floor(F.col("line_no") / LINES_PER_RUN))
+        .repartition("file_id", F.floor(F.col("line_no") / _RECORDS_PER_RUN))
     )
     written = csv.with_cells(records, F.when(F.col("line_no") > 0, F.col("record")), "positions", TRANSACTION_HEADERS)
     typed = written.withColumns({"day": parse_day(F.col("txn_date")), "number": plain_number("amount")})
@@ -61,7 +62,7 @@ def check_records(records: DataFrame) -> DataFrame:
         F.bool_or("bad_date").alias("bad_date"),
         F.bool_or("bad_amount").alias("bad_amount"),
         F.count("txn_date").alias("dated"),
-        *line_span(),
+        F.count("*").alias("line_count"),
     )
     content_status = (
         F.when(F.col("bad_date"), "bad_date")
@@ -70,13 +71,11 @@ def check_records(records: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     status = F.coalesce("header_fault", content_status)
-    return findings.select(
-        *FILE_COLUMNS, F.lit(TRANSACTIONS).alias("kind"), status.alias("status"), "first_line", "last_line"
-    )
+    return findings.select(*FILE_COLUMNS, F.lit(TRANSACTIONS).alias("kind"), status.alias("status"), "line_count")
 
 
 def accepted_records(records: DataFrame, checked: DataFrame) -> DataFrame:
     """The transactions of the files that `check_records` found in order."""
-    accepted = checked.where(F.col("status") == OK).select("file_id", "first_line", "last_line")
+    accepted = checked.where(F.col("status") == OK).select("file_id", "line_count")
     rows = join_exports(records.where(F.col("line_no") > 0), accepted, ["file_id"])
     return rows.select(*FILE_COLUMNS, "line_no", *TRANSACTION_HEADERS, "bad_date")

@@ -10,13 +10,13 @@ from hearthbook.rules import OUTLIER_RULES, OutlierRules
 from hearthbook.sources.tables import read_table, stream_table
 from hearthbook.sources.versions import Table
 from hearthbook.streaming.batches import append_once, process_available
-from hearthbook.toolkit.joins import join_lookup, joint_line_span, line_span
+from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, output_folder
 
 EXPORT_SUMS = Table(
     "export_sums",
     "household_id bigint, file_name string, exported_at timestamp_ntz, month date, category string, txn_count bigint, "
-    "bad_dates bigint, total decimal(18,2), first_line bigint, last_line bigint, batch_id bigint",
+    "bad_dates bigint, total decimal(18,2), batch_id bigint",
     sort_by=("household_id",),
 )
 MONTHLY_TOTALS = Table(
@@ -35,14 +35,13 @@ def _sum_by_export(lines: DataFrame) -> DataFrame:
         F.count("*").alias("txn_count"),
         F.count_if("bad_date").alias("bad_dates"),
         total("amount").alias("total"),
-        *line_span(),
     )
 
 
 def _current_totals(export_sums: DataFrame, category_types: DataFrame) -> DataFrame:
     """Judge every export anew on all that has arrived of it, and total the months of the current ones."""
     line_counts = export_sums.groupBy(*EXPORT, F.year("month").alias("line_year")).agg(
-        F.sum("txn_count").alias("txn_count"), F.sum("bad_dates").alias("bad_dates"), *joint_line_span()
+        F.sum("txn_count").alias("txn_count"), F.sum("bad_dates").alias("bad_dates")
     )
     current = materialize(transactions.current_exports(transactions.infer_target_year(line_counts)))
     totals = (

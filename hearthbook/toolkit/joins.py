@@ -1,7 +1,7 @@
 """Joins from many rows to one, where a single key may hold a large share of the rows.
 
-Neither join forces a broadcast. Spark broadcasts the one-row side while its size is under the session's
-threshold; beyond that the joins shuffle in a way that spreads a hot key over many tasks.
+Spark broadcasts the one-row side only while it finds its size under the session's threshold. Beyond that, these
+joins shuffle in a way that spreads a hot key over many tasks.
 """
 
 from collections.abc import Sequence
@@ -9,39 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_RUN = 16_384
+LINES_PER_SALT = 50_000
 MAX_SALTS = 4_096
-
-
-def line_span() -> list[Column]:
-    """Aggregates: the `first_line` and `last_line` that `join_exports` needs."""
-    return [F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")]
-
-
-def joint_line_span() -> list[Column]:
-    """Aggregates: the span that covers several results of `line_span`."""
-    return [F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")]
-
-
-def _run_of(line_no: str) -> Column:
-    return F.expr(f"{line_no} div {LINES_PER_RUN}")
+MAX_SALTED_EXPORTS = 1_000
 
 
 def join_exports(lines: DataFrame, exports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the lines of the given exports and add the exports' columns to them.
+    """Keep the lines of the given exports and add the exports' columns to them, apart from `line_count`.
 
-    The join is salted by runs of line numbers. An export's row is repeated once per run between its
-    `first_line` and `last_line`, so an ordinary export is not repeated at all and a huge one is split.
+    The largest exports are salted in proportion to that count: their lines are dealt out by number, and their
+    row is repeated once per salt. Any export that is left unsalted holds under a thousandth of the lines.
+    `exports` is read twice.
     """
-    first_run = _run_of("first_line")
-    runs = F.sequence(first_run, F.least(_run_of("last_line"), first_run + (MAX_SALTS - 1)))
-    salted_exports = (
-        exports.withColumn("_run", F.explode(runs))
-        .withColumn("_salt", F.pmod("_run", MAX_SALTS))
-        .drop("_run", "first_line", "last_line")
-    )
-    salted_lines = lines.withColumn("_salt", F.pmod(_run_of("line_no"), MAX_SALTS))
-    return salted_lines.join(salted_exports, [*keys, "_salt"]).drop("_salt")
+    salts = F.least(F.ceil(F.col("line_count") / LINES_PER_SALT), F.lit(MAX_SALTS))
+    large = exports.where(salts > 1).select(*keys, "line_count")
+    largest = large.orderBy(F.desc("line_count")).limit(MAX_SALTED_EXPORTS + 1).toArrow()
+    if not largest.num_rows:
+        return lines.join(exports.drop("line_count"), list(keys))
+
+    cutoff = largest["line_count"][-1].as_py() if largest.num_rows > MAX_SALTED_EXPORTS else 0
+    salts = F.when(F.col("line_count") > cutoff, salts).otherwise(1)
+    hot = lines.sparkSession.createDataFrame(largest, large.schema).select(*keys, salts.alias("_salts"))
+    dealt = F.coalesce(F.pmod(F.xxhash64("line_no"), F.col("_salts")), F.lit(0))
+    salted_lines = lines.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", dealt)
+    salted_exports = exports.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_lines.join(salted_exports, [*keys, "_salt"]).drop("_salt", "_salts", "line_count")
 
 
 def join_lookup(

@@ -89,9 +89,10 @@ def test_unreadable_numbers_in_an_edited_snapshot(spark, out):
     assert_same_rows(reloaded, [(0, 5, 0), (7, 7, 2.5)])
 
 
-@pytest.mark.parametrize("tasks_write_directly", [True, False])
-def test_long_logs_are_read_in_blocks_and_a_rerun_replaces_its_own(spark, out, monkeypatch, tasks_write_directly):
-    monkeypatch.setattr(text_files, "_arrow_can_reach", lambda _: tasks_write_directly)
+@pytest.mark.parametrize(("written_by_tasks", "live_runs"), [(True, 6), (True, 2), (False, 6)])
+def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out, monkeypatch, written_by_tasks, live_runs):
+    monkeypatch.setattr(text_files, "_arrow_can_reach", lambda _: written_by_tasks)
+    monkeypatch.setattr(alert_logs, "MAX_LIVE_RUNS", live_runs)
 
     def write(logs):
         lines = [(*key, n, line) for key, log in logs.items() for n, line in enumerate(log, 1)]

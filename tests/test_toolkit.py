@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -57,13 +58,16 @@ def test_ranks_and_medians_of_crowded_and_ordinary_keys_are_exact(spark, monkeyp
     assert_same_rows(medians, [(key, statistics.median(values[key])) for key in values])
 
 
-def test_a_huge_export_is_joined_in_many_tasks_and_no_line_is_lost(spark):
-    huge = spark.range(0, 40 * joins.LINES_PER_RUN, 100).select(F.lit(1).alias("export"), F.col("id").alias("line_no"))
-    sparse = [(2, line_no) for line_no in (-(2**63), -1, 0, joins.LINES_PER_RUN * joins.MAX_SALTS, 2**63 - 1)]
-    lines = huge.union(local_frame(spark, sparse, "export int, line_no bigint"))
-    with settings(spark, NO_BROADCAST):
-        joined = joins.join_exports(lines, lines.groupBy("export").agg(*joins.line_span()), ["export"])
-        assert_same_rows(joined, rows_of(lines))
+@pytest.mark.parametrize("salted_exports", [2, 1_000])
+def test_a_huge_export_is_joined_in_many_tasks_and_no_line_is_lost(spark, monkeypatch, salted_exports):
+    monkeypatch.setattr(joins, "LINES_PER_SALT", 50)
+    monkeypatch.setattr(joins, "MAX_SALTED_EXPORTS", salted_exports)
+    sizes = {datetime(2026, 3, 8, hour, 30): size for hour, size in enumerate([1, 50, 5_000, 200, 200, 51])}
+    rows = [(at, line * 2**40) for at, size in sizes.items() for line in range(size)]
+    lines = local_frame(spark, rows, "export timestamp_ntz, line_no bigint")
+    with settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "America/New_York"}):
+        joined = joins.join_exports(lines, lines.groupBy("export").agg(F.count("*").alias("line_count")), ["export"])
+        assert_same_rows(joined, rows)
         assert largest_share(joined) < 0.3
 
 
