@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs import outputs, reports
-from hearthbook.jobs.loading import load_transaction_files, quarantine
+from hearthbook.jobs.loading import quarantine
 from hearthbook.jobs.status import household_status, write_status
 from hearthbook.operators import cash_flow
-from hearthbook.operators.transactions import EXPORT
-from hearthbook.plans.books import Budgets, Sheets, Spending
+from hearthbook.plans.books import Budgets, DownloadedBudgets, Sheets
 from hearthbook.rules import DEFAULT_AS_OF, OUTLIER_RULES, OutlierRules
-from hearthbook.sources import alert_logs, inbox, transaction_files
-from hearthbook.sources.mapping_files import ALIASES, TYPES, own_lookups
-from hearthbook.sources.tables import read_table
+from hearthbook.sources import alert_logs, inbox
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope
@@ -42,10 +39,10 @@ def write_budget_ledger(root: str, ledger: DataFrame) -> None:
 def read_budget_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The budget sheets as one row per line and year. Also writes the list of lines and the rejected sheets."""
     root = output_folder(spark, output_dir)
-    sheets = Sheets.load(spark, data_dir)
+    sheets = Sheets(spark, data_dir)
     run_together(
         spark,
-        partial(outputs.BUDGET_LINES.merge, root, sheets.lines, scope=sheets.layouts),
+        partial(outputs.BUDGET_LINES.merge, root, sheets.budget_lines, scope=sheets.layouts),
         partial(set_aside_sheets, root, sheets),
     )
     return sheets.ledger
@@ -56,33 +53,22 @@ def _backfill(root: str, book: Budgets) -> DataFrame:
     run_together(
         ledger.sparkSession,
         partial(write_budget_ledger, root, ledger),
-        partial(reports.set_aside_exports, root, book.spending),
-        partial(set_aside_sheets, root, book.sheets),
+        partial(reports.set_aside_exports, root, book),
+        partial(set_aside_sheets, root, book),
     )
     return ledger
 
 
 def backfill_budget_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book every loaded year of transactions into the ledgers, write them, and return them."""
-    book = Budgets.load(spark, data_dir)
-    book.spending.store_exports()
+    book = Budgets(spark, data_dir, reused=["exports"])
     return _backfill(output_folder(spark, output_dir), book)
 
 
-def _downloaded_spending(
-    records: DataFrame, checked: DataFrame, category_types: DataFrame, own_types: DataFrame
-) -> Spending:
-    """The valid transactions files as exports. One without records counts too, and books a year of zeros."""
-    as_export = {"modified_at": "exported_at"}
-    lines = transaction_files.accepted_records(records, checked).withColumnsRenamed(as_export)
-    valid = checked.where(F.col("status") == inbox.OK).withColumnsRenamed(as_export)
-    return Spending(lines, category_types, own_types, known_exports=valid.select(*EXPORT))
-
-
 def _close_ledgers(root: str, book: Budgets) -> DataFrame:
     """Write the updated ledgers. A household without a year to book keeps what an earlier run wrote for it."""
     ledger = materialize(book.updated_ledger)
-    closed_earlier = _without_households_of(outputs.LEDGER.read(ledger.sparkSession, root), book.spending.years)
+    closed_earlier = _without_households_of(outputs.LEDGER.read(ledger.sparkSession, root), book.years)
     write_budget_ledger(root, _without_households_of(ledger, closed_earlier))
     return ledger
 
@@ -106,24 +92,16 @@ def close_budget_year(
     keeps its ledger as it is, and the job's status table says why.
     """
     root = output_folder(spark, output_dir)
-    table = partial(read_table, spark, data_dir)
-    files = table("inbox_files")
-    (records, checked), (own_types, own_aliases) = run_together(
-        spark,
-        partial(load_transaction_files, inbox.newest_files(files, [inbox.TRANSACTIONS])),
-        partial(own_lookups, files, TYPES, ALIASES),
-    )
-    spending = _downloaded_spending(records, checked, table("category_types"), own_types)
-    book = Budgets(spending, Sheets.load(spark, data_dir), table("budget_aliases"), own_aliases, outlier_rules).stored()
+    book = DownloadedBudgets(spark, data_dir, outlier_rules, reused=["tagged", "pivot", "resolved"])
     ledger, *_ = run_together(
         spark,
         partial(_close_ledgers, root, book),
         lambda: _publish_alerts(root, book.alerts, as_of),
-        *reports.report_writers(root, spending),
-        partial(set_aside_sheets, root, book.sheets),
-        partial(quarantine, root, files, checked),
+        *reports.report_writers(root, book),
+        partial(set_aside_sheets, root, book),
+        partial(quarantine, root, book.files, book.checked),
     )
-    status = household_status(files, checked, required=[inbox.TRANSACTIONS])
+    status = household_status(book.files, book.checked, required=[inbox.TRANSACTIONS])
     write_status(root, "budget", status, ledger.where("updated"), run_id)
     return ledger
 
@@ -133,7 +111,7 @@ def publish_cash_flow_page(root: str, sheets: Sheets) -> DataFrame:
 
     A household for which no ledger was written is shown from its own sheets.
     """
-    spark = sheets.rows.sparkSession
+    spark = sheets.spark
     written = outputs.LEDGER.read(spark, root)
     ledger = stack(written, _without_households_of(sheets.ledger, written))
     flow, items = run_together(
@@ -157,7 +135,6 @@ def cash_flow_dashboard(
 ) -> DataFrame:
     """Update the ledgers and alert logs from the loaded transactions, then publish the cash-flow page."""
     root = output_folder(spark, output_dir)
-    book = Budgets.load(spark, data_dir)
-    book.spending.store_exports()
-    run_together(spark, partial(reports.write_logs, root, book.alerts, as_of), partial(_backfill, root, book))
-    return publish_cash_flow_page(root, book.sheets)
+    book = Budgets(spark, data_dir, reused=["exports"])
+    run_together(spark, lambda: reports.write_logs(root, book.alerts, as_of), partial(_backfill, root, book))
+    return publish_cash_flow_page(root, book)

@@ -30,13 +30,13 @@ def learn_transaction_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Propose a category for every transaction of the current year, learnt from the years before."""
-    fitted = transaction_categories.learn_transaction_categories(Spending.load(spark, data_dir).tagged, as_of.year)
+    fitted = transaction_categories.learn_transaction_categories(Spending(spark, data_dir).tagged, as_of.year)
     return _reported("transaction_categories", fitted, output_dir)
 
 
 def learn_category_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Propose Expense, Income or Transfer for each household's categories, above all the unmapped ones."""
-    fitted = category_types.learn_category_types(Spending.load(spark, data_dir).tagged)
+    fitted = category_types.learn_category_types(Spending(spark, data_dir).tagged)
     return _reported("category_types", fitted, output_dir)
 
 
@@ -44,7 +44,7 @@ def learn_symbol_allocations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Propose an asset class for each watched symbol, above all the unmapped ones."""
-    market = Market.load(spark, data_dir, as_of=as_of)
+    market = Market(spark, data_dir, as_of=as_of)
     fitted = symbol_allocations.learn_symbol_allocations(
         prices.daily_returns(market.panel, as_of), market.monthly, read_table(spark, data_dir, "allocation_map")
     )
@@ -55,12 +55,12 @@ def forecast_monthly_spending(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Forecast each household's spending in the first half of the current year, beside what it did spend."""
-    flow = cash_flow.monthly_cash_flow(Spending.load(spark, data_dir).tagged)
+    flow = cash_flow.monthly_cash_flow(Spending(spark, data_dir).tagged)
     return _reported("monthly_spending", forecast.forecast_monthly_spending(flow, as_of.year), output_dir)
 
 
 def spending_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group households by their spending mix. Writes each segment's centre and size, and returns the members."""
-    segmentation = segments.spending_segments(Spending.load(spark, data_dir).tagged)
+    segmentation = segments.spending_segments(Spending(spark, data_dir).tagged)
     SEGMENT_CENTRES.replace(output_folder(spark, output_dir), segmentation.centres)
     return segmentation.members

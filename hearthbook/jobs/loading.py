@@ -69,7 +69,7 @@ def read_flat_positions(spark: SparkSession, data_dir: str, output_dir: str | No
     return broker_files.read_flat_positions(files)
 
 
-def load_transaction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _load_transaction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse the transactions files once. Returns all their records, and each file's status."""
     records = materialize(transaction_files.parse_records(files))
     return records, materialize(transaction_files.check_records(records))
@@ -78,7 +78,7 @@ def load_transaction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed transactions of every valid download in the drop folders. The invalid are quarantined."""
     files = read_table(spark, data_dir, "inbox_files")
-    records, checked = load_transaction_files(files)
+    records, checked = _load_transaction_files(files)
     quarantine(output_folder(spark, output_dir), files, checked)
     accepted = transaction_files.accepted_records(records, checked)
     return accepted.select("file_id", "line_no", "household_id", *transaction_files.TRANSACTION_HEADERS)
@@ -111,11 +111,11 @@ def merge_transaction_exports(spark: SparkSession, data_dir: str, output_dir: st
     loaded = transactions.parse_lines(read_table(spark, data_dir, "bank_transactions"))
     files = read_table(spark, data_dir, "inbox_files")
     _, (records, checked) = run_together(
-        spark, partial(merge_exports, root, loaded, STORED), partial(load_transaction_files, files)
+        spark, partial(merge_exports, root, loaded, STORED), partial(_load_transaction_files, files)
     )
     # Files that agree in name and time are the same download.
     downloads = first_per_key(checked, ["household_id", "file_name", "modified_at", "status"], F.col("file_id"))
-    dropped = transaction_files.accepted_records(records, downloads).withColumnRenamed("modified_at", "exported_at")
+    dropped = inbox.as_exports(transaction_files.accepted_records(records, downloads))
     run_together(spark, partial(merge_exports, root, dropped, INBOX), partial(quarantine, root, files, checked))
     return (
         outputs.CURRENT_TRANSACTIONS.read(spark, root)

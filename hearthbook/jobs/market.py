@@ -42,8 +42,7 @@ def market_statistics(
     A sixth file reports growth in the first two and last two months. Every statistic is computed once and
     then handed to the households that list its symbols.
     """
-    market = Market.load(spark, data_dir, start, as_of)
-    market.store()
+    market = Market(spark, data_dir, start, as_of, reused=["monthly", "listed_pairs"])
     symbols, matrices, growth = run_together(
         spark,
         lambda: materialize(_per_symbol(market)),

@@ -14,7 +14,7 @@ from hearthbook.plans.books import Portfolios
 from hearthbook.rules import DEFAULT_AS_OF, PORTFOLIO_RULES, PRIMARY, SECONDARY, PortfolioRules
 from hearthbook.sources import broker_files, inbox
 from hearthbook.sources.csv_outputs import read_holdings, write_holdings
-from hearthbook.sources.mapping_files import ALLOCATIONS, own_lookups
+from hearthbook.sources.mapping_files import ALLOCATIONS, own_lookup, read_mapping
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import run_together
 from hearthbook.toolkit.joins import join_lookup
@@ -33,11 +33,7 @@ def sync_files(
     files: DataFrame, account_filters: DataFrame, allocation_map: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
 ) -> Sync:
     """Build holdings from each household's newest broker files. An older file never stands in for a bad one."""
-    picked, [own_allocations] = run_together(
-        files.sparkSession,
-        lambda: materialize(inbox.newest_files(files, inbox.BROKER_KINDS)),
-        partial(own_lookups, files, ALLOCATIONS),
-    )
+    picked, entries = materialize_all(inbox.newest_files(files, inbox.BROKER_KINDS), read_mapping(files, [ALLOCATIONS]))
     lines = positions.union_positions(
         broker_files.read_sectioned_positions(picked).withColumn("broker", F.lit(PRIMARY)),
         broker_files.read_flat_positions(picked).withColumn("broker", F.lit(SECONDARY)),
@@ -47,7 +43,7 @@ def sync_files(
         positions.conform_positions(lines, account_filters, rules),
         income.income_by_account(broker_files.read_income_report(picked), rules),
     )
-    built = holdings.build_holdings(conformed, account_income, allocation_map, own_allocations, rules)
+    built = holdings.build_holdings(conformed, account_income, allocation_map, own_lookup(entries, ALLOCATIONS), rules)
     done = status.where(F.col("status") == DONE)
     return Sync(picked, status, join_lookup(built, done, ["household_id"], "left_semi"))
 
@@ -91,7 +87,7 @@ def build_holdings(
     Households that lack the primary broker's positions or income get no rows and are reported.
     """
     root = output_folder(spark, output_dir)
-    book = Portfolios.load(spark, data_dir, rules)
+    book = Portfolios(spark, data_dir, rules)
     run_together(
         spark,
         partial(write_holdings, book.holdings, root, as_of),
@@ -127,7 +123,7 @@ def merge_holdings_snapshot(
     others keep their rows, which are dated `loaded_as_of`: by default the first day of the previous month.
     """
     root = output_folder(spark, output_dir)
-    book = Portfolios.load(spark, data_dir, rules)
+    book = Portfolios(spark, data_dir, rules)
     loaded = book.newest.select("household_id", F.col(PRIMARY).alias("downloaded_at"))
     loaded_date = loaded_as_of or (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
     _, sync = run_together(

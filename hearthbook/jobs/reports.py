@@ -12,6 +12,7 @@ from hearthbook.operators import categories, transactions
 from hearthbook.plans.books import Budgets, Spending
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.sources import alert_logs
+from hearthbook.sources.mapping_files import TYPES
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import output_folder, scratch_scope
@@ -29,10 +30,10 @@ def write_lookup(root: str, spending: Spending) -> None:
     # At most one value per four-digit year.
     years = [row.year for row in spending.years.select("year").distinct().collect()]
     shared = {"owner": F.lit(SHARED), "year": F.explode(F.lit(years).cast("array<int>"))}
-    entries = transactions.type_lookup(spending.category_types).withColumns(shared)
+    entries = transactions.type_lookup(spending.table("category_types")).withColumns(shared)
     owners = spending.years.select("household_id", "year", F.col("household_id").cast("string").alias("owner"))
-    if spending.own_types is not None:
-        entries = stack(entries, join_lookup(spending.own_types, owners, ["household_id"], "inner"))
+    if (own_types := spending.own_lookup(TYPES)) is not None:
+        entries = stack(entries, join_lookup(own_types, owners, ["household_id"], "inner"))
     outputs.CATEGORY_LOOKUP.merge(root, entries.repartition("year", "owner"), scope=owners)
 
 
@@ -54,15 +55,14 @@ def report_writers(root: str, spending: Spending) -> list[Callable[[], None]]:
 
 def tag_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each household's current transactions per year with their type. Unusable exports are set aside."""
-    spending = Spending.load(spark, data_dir)
-    spending.store_exports()
+    spending = Spending(spark, data_dir, reused=["exports"])
     set_aside = partial(set_aside_exports, output_folder(spark, output_dir), spending)
     return run_together(spark, lambda: spending.tagged, set_aside)[0]
 
 
 def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the unmapped categories, unbudgeted categories and abnormal transactions of every year."""
-    alerts = Budgets.load(spark, data_dir).alerts
+    alerts = Budgets(spark, data_dir).alerts
     outputs.ALERTS.merge(output_folder(spark, output_dir), alerts)
     return alerts
 
@@ -71,8 +71,8 @@ def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def write_transaction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four datasets of every household's yearly report, and return the register as read back."""
     root = output_folder(spark, output_dir)
-    book = Budgets.load(spark, data_dir).stored()
-    run_together(spark, *report_writers(root, book.spending), lambda: outputs.ALERTS.merge(root, book.alerts))
+    book = Budgets(spark, data_dir, reused=["tagged", "pivot"])
+    run_together(spark, *report_writers(root, book), lambda: outputs.ALERTS.merge(root, book.alerts))
     return outputs.REGISTER.read(spark, root)
 
 
@@ -80,7 +80,7 @@ def write_alert_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write each household's yearly alerts as a text file stamped with `as_of`, and return the lines."""
-    return write_logs(output_folder(spark, output_dir), Budgets.load(spark, data_dir).alerts, as_of)
+    return write_logs(output_folder(spark, output_dir), Budgets(spark, data_dir).alerts, as_of)
 
 
 def read_alert_logs(

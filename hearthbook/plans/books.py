@@ -1,13 +1,14 @@
-"""The intermediate results that queries and jobs share, one class per subject.
+"""The steps that queries and jobs share, one book per subject.
 
-Each is built when first asked for. Those that several steps read are materialized, so that no input table is
-scanned more often than it has to be.
+A step is built when it is first asked for, so a query touches only the tables that it needs. Steps that are always
+read several times are materialized; a job names any others that it will read again in `reused`.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property, partial
-from typing import Self
+from functools import wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,239 +37,256 @@ from hearthbook.rules import (
     OutlierRules,
     PortfolioRules,
 )
-from hearthbook.sources import budget_sheets
+from hearthbook.sources import budget_sheets, inbox, mapping_files, transaction_files
 from hearthbook.sources.inbox import INCOME_REPORT
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.scratch import materialize
 
 
-@dataclass
-class Portfolios:
-    """The loaded broker exports of all households."""
+@dataclass(frozen=True)
+class Book:
+    """The input tables of one data folder, and the steps built from them so far."""
+
+    spark: SparkSession
+    data_dir: str
+    reused: Collection[str] = field(default=(), kw_only=True)
+    _built: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _locks: dict[str, Lock] = field(default_factory=dict, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.reused if not hasattr(type(self), name)]:
+            raise ValueError(f"{type(self).__name__} has no steps {unknown}.")
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
 
-    position_lines: DataFrame
-    income_lines: DataFrame
-    account_filters: DataFrame
-    allocation_map: DataFrame
-    rules: PortfolioRules = PORTFOLIO_RULES
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, rules: PortfolioRules = PORTFOLIO_RULES) -> Self:
-        tables = ("position_lines", "income_lines", "account_filters", "allocation_map")
-        return cls(*[read_table(spark, data_dir, name) for name in tables], rules)
+def step(build: Callable[..., DataFrame]) -> property:
+    """A property of a book that is built only once, even if several threads ask for it."""
+    name = build.__name__
 
-    @cached_property
-    def _sources(self) -> dict[str, DataFrame]:
-        by_broker = {broker: positions.from_broker(self.position_lines, broker) for broker in (PRIMARY, SECONDARY)}
-        return {**by_broker, INCOME_REPORT: self.income_lines}
+    @wraps(build)
+    def built_once(book: Book) -> DataFrame:
+        with book._locks.setdefault(name, Lock()):
+            if name not in book._built:
+                book._built[name] = materialize(build(book)) if name in book.reused else build(book)
+            return book._built[name]
 
-    @cached_property
+    return property(built_once)
+
+
+@dataclass(frozen=True)
+class Portfolios(Book):
+    """The loaded broker exports. `sources` are the kinds of export whose newest will be asked for."""
+
+    rules: PortfolioRules = PORTFOLIO_RULES
+    sources: Collection[str] = inbox.BROKER_KINDS
+
+    def lines(self, source: str) -> DataFrame:
+        if source == INCOME_REPORT:
+            return self.table("income_lines")
+        return positions.from_broker(self.table("position_lines"), source)
+
+    @step
     def newest(self) -> DataFrame:
-        """Per household, the time of its newest `primary`, `secondary` and `income` export."""
-        return materialize(exports.newest_exports(**self._sources))
+        """Per household, the time of its newest export of each source."""
+        return materialize(exports.newest_exports(**{source: self.lines(source) for source in self.sources}))
 
-    def newest_lines(self, source: str, complete_only: bool = False) -> DataFrame:
-        """The newest export of one source; optionally only of households with both required exports."""
-        households = self.newest.dropna(subset=[PRIMARY, INCOME_REPORT]) if complete_only else self.newest
-        return exports.lines_of_newest(self._sources[source], households, source)
+    def newest_lines(self, source: str) -> DataFrame:
+        return exports.lines_of_newest(self.lines(source), self.newest, source)
 
     def conform(self, lines: DataFrame) -> DataFrame:
-        return positions.conform_positions(lines, self.account_filters, self.rules).select(*positions.POSITION_COLUMNS)
+        conformed = positions.conform_positions(lines, self.table("account_filters"), self.rules)
+        return conformed.select(*positions.POSITION_COLUMNS)
 
-    @cached_property
+    @step
     def current_positions(self) -> DataFrame:
         """Both brokers' newest positions, of the households that have positions and income from the primary."""
-        lines = [self.newest_lines(broker, complete_only=True) for broker in (PRIMARY, SECONDARY)]
+        complete = self.newest.dropna(subset=[PRIMARY, INCOME_REPORT])
+        lines = [exports.lines_of_newest(self.lines(broker), complete, broker) for broker in (PRIMARY, SECONDARY)]
         return materialize(self.conform(positions.union_positions(*lines)))
 
-    @cached_property
+    @step
     def account_income(self) -> DataFrame:
         return income.income_by_account(self.newest_lines(INCOME_REPORT), self.rules)
 
-    @cached_property
+    @step
     def holdings(self) -> DataFrame:
-        return holdings.build_holdings(
-            self.current_positions, self.account_income, self.allocation_map, rules=self.rules
-        )
+        inputs = run_together(self.spark, lambda: self.current_positions, lambda: self.account_income)
+        return holdings.build_holdings(*inputs, self.table("allocation_map"), rules=self.rules)
 
-    @cached_property
+    @step
     def incomplete_households(self) -> DataFrame:
         """The households that get no holdings, with the first required export that is `missing`."""
         missing = F.when(F.isnull(PRIMARY), PRIMARY).when(F.isnull(INCOME_REPORT), INCOME_REPORT)
         return self.newest.select("household_id", missing.alias("missing")).dropna()
 
 
-@dataclass
-class Spending:
-    """Parsed transaction lines of any number of exports, and the lookups that type them.
+class Spending(Book):
+    """The loaded bank transactions."""
 
-    `known_exports` names exports that count even if they have no lines.
-    """
+    def own_lookup(self, lookup: str) -> DataFrame | None:
+        """The households' own entries that replace a lookup table. Loaded transactions use none."""
+        return None
 
-    lines: DataFrame
-    category_types: DataFrame
-    own_types: DataFrame | None = None
-    known_exports: DataFrame | None = None
+    @step
+    def lines(self) -> DataFrame:
+        return transactions.parse_lines(self.table("bank_transactions"))
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Self:
-        lines = transactions.parse_lines(read_table(spark, data_dir, "bank_transactions"))
-        return cls(lines, read_table(spark, data_dir, "category_types"))
+    @step
+    def line_counts(self) -> DataFrame:
+        return transactions.count_lines(self.lines)
 
-    @cached_property
+    @step
     def exports(self) -> DataFrame:
-        line_counts = transactions.count_lines(self.lines)
-        if self.known_exports is not None:
-            line_counts = stack(line_counts, self.known_exports).fillna({"txn_count": 0, "bad_dates": 0})
-        return transactions.infer_target_year(line_counts)
+        return transactions.infer_target_year(self.line_counts)
 
-    @cached_property
+    @step
     def years(self) -> DataFrame:
         """The current export of each household and year."""
         return materialize(transactions.current_exports(self.exports))
 
-    @cached_property
+    @step
     def tagged(self) -> DataFrame:
-        return transactions.tag_transactions(self.lines, self.years, self.category_types, self.own_types)
+        years, own_types = run_together(self.spark, lambda: self.years, lambda: self.own_lookup(mapping_files.TYPES))
+        return transactions.tag_transactions(self.lines, years, self.table("category_types"), own_types)
 
-    @cached_property
+    @step
     def pivot(self) -> DataFrame:
         return categories.monthly_pivot(self.tagged)
 
-    @cached_property
+    @step
     def category_totals(self) -> DataFrame:
         """The pivot without its months, which is all that budgets and alerts need."""
-        return materialize(self.pivot.drop(*categories.MONTHS))
+        totals = self.pivot.drop(*categories.MONTHS)
+        return totals if "pivot" in self.reused else materialize(totals)
 
-    def store_exports(self) -> None:
-        """Materialize the list of all exports, for a job that also reports on those that are not current."""
-        self.exports = materialize(self.exports)
 
-    def store(self) -> None:
-        """Materialize the tagged transactions and their pivot, so that the lines are joined only once."""
-        self.tagged = materialize(self.tagged)
-        self.pivot = self.category_totals = materialize(self.pivot)
-
-
-@dataclass
-class Sheets:
+class Sheets(Book):
     """The households' budget sheets."""
 
-    rows: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Self:
-        return cls(read_table(spark, data_dir, "budget_sheets"))
+    @step
+    def sheets(self) -> DataFrame:
+        return self.table("budget_sheets")
 
-    @cached_property
+    @step
     def layouts(self) -> DataFrame:
-        return materialize(budget_sheets.sheet_layouts(self.rows))
+        return materialize(budget_sheets.sheet_layouts(self.sheets))
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        return materialize(budget_sheets.budget_lines(self.rows, self.layouts))
+    @step
+    def budget_lines(self) -> DataFrame:
+        return materialize(budget_sheets.budget_lines(self.sheets, self.layouts))
 
-    @cached_property
+    @step
     def ledger(self) -> DataFrame:
-        return budget_sheets.ledger_rows(self.lines)
+        return budget_sheets.ledger_rows(self.budget_lines)
 
 
-@dataclass
-class Budgets:
-    """Transactions booked against the budget sheets."""
+@dataclass(frozen=True)
+class Budgets(Spending, Sheets):
+    """The loaded transactions booked against the budget sheets."""
 
-    spending: Spending
-    sheets: Sheets
-    budget_aliases: DataFrame
-    own_aliases: DataFrame | None = None
     outlier_rules: OutlierRules = OUTLIER_RULES
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Self:
-        aliases = read_table(spark, data_dir, "budget_aliases")
-        return cls(Spending.load(spark, data_dir), Sheets.load(spark, data_dir), aliases)
-
-    @property
-    def _spark(self) -> SparkSession:
-        return self.budget_aliases.sparkSession
-
-    @cached_property
+    @step
     def resolved(self) -> DataFrame:
-        totals, lines = run_together(self._spark, lambda: self.spending.category_totals, lambda: self.sheets.lines)
-        return budget.resolve_budget_lines(totals, lines, self.budget_aliases, self.own_aliases)
+        totals, lines = run_together(self.spark, lambda: self.category_totals, lambda: self.budget_lines)
+        own_aliases = self.own_lookup(mapping_files.ALIASES)
+        return budget.resolve_budget_lines(totals, lines, self.table("budget_aliases"), own_aliases)
 
-    @cached_property
+    @step
     def rollup(self) -> DataFrame:
-        return budget.budget_rollup(self.resolved, self.sheets.lines, self.spending.years)
+        return budget.budget_rollup(self.resolved, self.budget_lines, self.years)
 
-    @cached_property
+    @step
     def updated_ledger(self) -> DataFrame:
-        return budget.upsert_budget_year(self.sheets.ledger, self.rollup)
+        return budget.upsert_budget_year(*run_together(self.spark, lambda: self.ledger, lambda: self.rollup))
 
-    @cached_property
+    @step
     def alerts(self) -> DataFrame:
         unbudgeted, abnormal = run_together(
-            self._spark,
+            self.spark,
             lambda: budget.unbudgeted_categories(self.resolved),
-            partial(outliers.abnormal_transactions, self.spending.tagged, self.outlier_rules),
+            lambda: outliers.abnormal_transactions(self.tagged, self.outlier_rules),
         )
-        unmapped = categories.unmapped_categories(self.spending.category_totals)
-        return materialize(alerts.alert_feed(self.spending.years, unmapped, unbudgeted, abnormal))
+        unmapped = categories.unmapped_categories(self.category_totals)
+        return materialize(alerts.alert_feed(self.years, unmapped, unbudgeted, abnormal))
+
 
-    def stored(self) -> Self:
-        """Materialize the steps that ledger, report and alerts share, for a job that writes several of them."""
-        run_together(self._spark, self.spending.store, lambda: self.sheets.lines)
-        self.resolved = materialize(self.resolved)
-        return self
+class DownloadedBudgets(Budgets):
+    """`Budgets` of each household's newest transactions download and its own lookup files."""
 
+    @step
+    def files(self) -> DataFrame:
+        return self.table("inbox_files")
+
+    @step
+    def records(self) -> DataFrame:
+        return materialize(transaction_files.parse_records(inbox.newest_files(self.files, [inbox.TRANSACTIONS])))
+
+    @step
+    def checked(self) -> DataFrame:
+        return materialize(transaction_files.check_records(self.records))
+
+    @step
+    def lines(self) -> DataFrame:
+        return inbox.as_exports(transaction_files.accepted_records(self.records, self.checked))
 
-@dataclass
-class Market:
-    """Prices and dividends of the watched symbols, from `start` up to but excluding `as_of`."""
+    @step
+    def line_counts(self) -> DataFrame:
+        """A valid file without records is an export too, and books a year of zeros."""
+        valid = inbox.as_exports(self.checked.where(F.col("status") == inbox.OK)).select(*transactions.EXPORT)
+        return stack(transactions.count_lines(self.lines), valid).fillna({"txn_count": 0, "bad_dates": 0})
+
+    @step
+    def own_entries(self) -> DataFrame:
+        return materialize(mapping_files.read_mapping(self.files, [mapping_files.TYPES, mapping_files.ALIASES]))
+
+    def own_lookup(self, lookup: str) -> DataFrame:
+        return mapping_files.own_lookup(self.own_entries, lookup)
+
+
+@dataclass(frozen=True)
+class Market(Book):
+    """Prices of the watched symbols, from `start` up to but excluding `as_of`."""
 
-    downloads: DataFrame
-    watchlists: DataFrame
-    dividend_payments: DataFrame
     start: date = HISTORY_START
     as_of: date = DEFAULT_AS_OF
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF) -> Self:
-        tables = ("daily_prices", "watchlists", "dividend_payments")
-        return cls(*[read_table(spark, data_dir, name) for name in tables], start, as_of)
+    @step
+    def watchlists(self) -> DataFrame:
+        return self.table("watchlists")
 
-    @cached_property
+    @step
+    def dividend_payments(self) -> DataFrame:
+        return self.table("dividend_payments")
+
+    @step
     def universe(self) -> DataFrame:
         return prices.watched_symbols(self.watchlists)
 
-    @cached_property
+    @step
     def panel(self) -> DataFrame:
-        return prices.scan_prices(self.downloads, self.universe, self.start, self.as_of)
+        return prices.scan_prices(self.table("daily_prices"), self.universe, self.start, self.as_of)
 
-    @cached_property
+    @step
     def month_ends(self) -> DataFrame:
-        return prices.month_end_prices(self.downloads, self.universe, self.start, self.as_of)
+        return prices.month_end_prices(self.table("daily_prices"), self.universe, self.start, self.as_of)
 
-    @cached_property
+    @step
     def monthly(self) -> DataFrame:
         return returns.monthly_returns(self.month_ends)
 
-    @cached_property
+    @step
     def recent_returns(self) -> DataFrame:
         return returns.recent_returns(self.monthly)
 
-    @cached_property
+    @step
     def listed_pairs(self) -> DataFrame:
         return pairs.watchlist_pairs(self.watchlists)
 
-    @cached_property
+    @step
     def pair_stats(self) -> DataFrame:
         """One triangle of the statistics of all pairs that share a watchlist."""
         return pairs.pair_statistics(self.listed_pairs, materialize(returns.return_series(self.monthly)))
-
-    def store(self) -> None:
-        """Materialize the monthly returns and the households' pairs, for a job that makes several outputs of them."""
-        self.monthly, self.listed_pairs = run_together(
-            self.downloads.sparkSession, lambda: materialize(self.monthly), lambda: materialize(self.listed_pairs)
-        )

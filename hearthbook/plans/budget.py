@@ -9,54 +9,54 @@ from hearthbook.operators import cash_flow as flows
 from hearthbook.plans.books import Budgets, Portfolios, Sheets
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.sources import budget_sheets
-from hearthbook.toolkit.scratch import materialize
+from hearthbook.toolkit.frames import run_together
 
 
 def validate_budget_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What in each budget sheet would block an update or misplace money."""
-    sheets = Sheets.load(spark, data_dir)
-    return budget_sheets.validate_budget_sheets(sheets.rows, sheets.layouts)
+    book = Sheets(spark, data_dir)
+    return budget_sheets.validate_budget_sheets(book.sheets, book.layouts)
 
 
 def cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense, net and savings rate in the latest five years of the sheets."""
-    return flows.cash_flow(Sheets.load(spark, data_dir).ledger)
+    return flows.cash_flow(Sheets(spark, data_dir).ledger)
 
 
 def ledger_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each budget line with its latest five years side by side."""
-    return flows.ledger_by_year(Sheets.load(spark, data_dir).ledger)
+    return flows.ledger_by_year(Sheets(spark, data_dir).ledger)
 
 
 def resolve_budget_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget line that each category is booked to, and why."""
-    return Budgets.load(spark, data_dir).resolved
+    return Budgets(spark, data_dir).resolved
 
 
 def budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount that each year's transactions give to every budget line."""
-    return Budgets.load(spark, data_dir).rollup
+    return Budgets(spark, data_dir).rollup
 
 
 def budget_update_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger cells that an update would change, to review before the sheets are replaced."""
-    book = Budgets.load(spark, data_dir)
-    return budget.budget_update_review(book.sheets.ledger, book.rollup)
+    book = Budgets(spark, data_dir)
+    return budget.budget_update_review(*run_together(spark, lambda: book.ledger, lambda: book.rollup))
 
 
 def updated_budget_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of `budget_sheets` with every loaded year filled in, to replace the working copy after review."""
-    book = Budgets.load(spark, data_dir)
-    rollup = materialize(book.rollup)
-    return budget_sheets.fill_in_sheets(book.sheets.rows, book.sheets.layouts, rollup)
+    book = Budgets(spark, data_dir, reused=["rollup"])
+    return budget_sheets.fill_in_sheets(book.sheets, book.layouts, book.rollup)
 
 
 def latest_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's cash flow in the latest year of its updated ledger."""
-    return flows.latest_year_review(flows.cash_flow(Budgets.load(spark, data_dir).updated_ledger))
+    return flows.latest_year_review(flows.cash_flow(Budgets(spark, data_dir).updated_ledger))
 
 
 def household_overview(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How far each household's portfolio and its income cover the last full year's spending."""
-    kpis = allocation.portfolio_kpis(Portfolios.load(spark, data_dir).holdings)
-    return flows.household_overview(kpis, Budgets.load(spark, data_dir).updated_ledger, as_of.year - 1)
+    portfolios, budgets = Portfolios(spark, data_dir), Budgets(spark, data_dir)
+    holdings, ledger = run_together(spark, lambda: portfolios.holdings, lambda: budgets.updated_ledger)
+    return flows.household_overview(allocation.portfolio_kpis(holdings), ledger, as_of.year - 1)

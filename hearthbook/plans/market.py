@@ -14,49 +14,49 @@ def scan_prices(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The price panel: one close per watched symbol and trading day."""
-    return Market.load(spark, data_dir, start, as_of).panel
+    return Market(spark, data_dir, start, as_of).panel
 
 
 def daily_returns(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Day-on-day returns on the panel's shared calendar."""
-    return prices.daily_returns(Market.load(spark, data_dir, start, as_of).panel, as_of)
+    return prices.daily_returns(Market(spark, data_dir, start, as_of).panel, as_of)
 
 
 def price_gaps(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The stretches without a price, in which carried closes flatten a symbol's returns."""
-    return prices.price_gaps(Market.load(spark, data_dir, start, as_of).panel, as_of)
+    return prices.price_gaps(Market(spark, data_dir, start, as_of).panel, as_of)
 
 
 def max_drawdown(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each symbol's worst fall from an earlier peak, and when it recovered."""
-    return prices.max_drawdown(Market.load(spark, data_dir, start, as_of).panel)
+    return prices.max_drawdown(Market(spark, data_dir, start, as_of).panel)
 
 
 def month_end_prices(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each symbol's price at every month end, on the shared calendar and on its own."""
-    return Market.load(spark, data_dir, start, as_of).month_ends
+    return Market(spark, data_dir, start, as_of).month_ends
 
 
 def monthly_returns(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Month-on-month returns and cumulative growth."""
-    return returns.cumulative_growth(Market.load(spark, data_dir, start, as_of).monthly)
+    return returns.cumulative_growth(Market(spark, data_dir, start, as_of).monthly)
 
 
 def growth_endpoints(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every symbol's growth in the panel's first two and last two months."""
-    market = Market.load(spark, data_dir, start, as_of)
+    market = Market(spark, data_dir, start, as_of)
     return returns.growth_endpoints(returns.cumulative_growth(market.monthly), market.universe)
 
 
@@ -64,7 +64,7 @@ def return_statistics(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The mean and volatility of each symbol's monthly returns."""
-    market = Market.load(spark, data_dir, start, as_of)
+    market = Market(spark, data_dir, start, as_of)
     return returns.return_statistics(market.monthly, market.universe)
 
 
@@ -72,21 +72,21 @@ def rolling_volatility(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each symbol's mean return and volatility over trailing twelve-month windows."""
-    return returns.rolling_volatility(Market.load(spark, data_dir, start, as_of).monthly)
+    return returns.rolling_volatility(Market(spark, data_dir, start, as_of).monthly)
 
 
 def return_pair_stats(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Correlation and covariance of every two symbols that share a watchlist."""
-    return pairs.mirror(Market.load(spark, data_dir, start, as_of).pair_stats)
+    return pairs.mirror(Market(spark, data_dir, start, as_of).pair_stats)
 
 
 def correlation_clusters(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The groups of symbols that move almost as one, and so do not diversify each other."""
-    market = Market.load(spark, data_dir, start, as_of)
+    market = Market(spark, data_dir, start, as_of)
     return clusters.correlation_clusters(market.pair_stats, market.universe)
 
 
@@ -94,14 +94,14 @@ def approx_correlated_peers(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each symbol's five closest substitutes among all watched symbols."""
-    return substitutes.approx_correlated_peers(Market.load(spark, data_dir, start, as_of).recent_returns)
+    return substitutes.approx_correlated_peers(Market(spark, data_dir, start, as_of).recent_returns)
 
 
 def minimum_variance_weights(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The least volatile long-only mix of each watchlist."""
-    market = Market.load(spark, data_dir, start, as_of)
+    market = Market(spark, data_dir, start, as_of)
     return minimum_variance.minimum_variance_weights(market.watchlists, market.recent_returns)
 
 
@@ -109,18 +109,18 @@ def return_factors(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The three main common movements of returns, and each symbol's exposure to them."""
-    return factors.return_factors(Market.load(spark, data_dir, start, as_of).recent_returns)
+    return factors.return_factors(Market(spark, data_dir, start, as_of).recent_returns)
 
 
 def money_weighted_return(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The yearly internal rate of return of holding one share, dividends included."""
-    market = Market.load(spark, data_dir, start, as_of)
+    market = Market(spark, data_dir, start, as_of)
     return dividends.money_weighted_return(market.panel, market.dividend_payments)
 
 
 def prior_year_dividends(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The dividends per share that each watched symbol paid in the previous calendar year."""
-    market = Market.load(spark, data_dir)
+    market = Market(spark, data_dir)
     return dividends.prior_year_dividends(market.dividend_payments, market.universe, as_of)

@@ -16,7 +16,9 @@ from hearthbook.operators import (
 )
 from hearthbook.plans.books import Market, Portfolios
 from hearthbook.rules import DEFAULT_AS_OF, PRIMARY, SECONDARY
+from hearthbook.sources.inbox import INCOME_REPORT
 from hearthbook.sources.tables import read_table
+from hearthbook.toolkit.frames import run_together
 from hearthbook.toolkit.scratch import materialize
 
 
@@ -30,8 +32,8 @@ def _all_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position lines of every export, cleaned and typed."""
-    book = Portfolios.load(spark, data_dir)
-    return book.conform(book.position_lines)
+    book = Portfolios(spark, data_dir)
+    return book.conform(book.table("position_lines"))
 
 
 def reconcile_position_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,52 +43,53 @@ def reconcile_position_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest income report of each household, totalled by account and symbol."""
-    return Portfolios.load(spark, data_dir).account_income
+    return Portfolios(spark, data_dir, sources=[INCOME_REPORT]).account_income
 
 
 def implied_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's yield per symbol at the primary broker."""
-    book = Portfolios.load(spark, data_dir)
+    book = Portfolios(spark, data_dir, sources=[PRIMARY, INCOME_REPORT])
     return income.implied_yields(income.match_income(book.conform(book.newest_lines(PRIMARY)), book.account_income))
 
 
 def estimate_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current position line with its reported or borrowed annual income."""
-    book = Portfolios.load(spark, data_dir)
+    book = Portfolios(spark, data_dir)
     return income.estimate_income(book.current_positions, book.account_income)
 
 
 def unmatched_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projected income that the holdings leave out because no position matches it."""
-    book = Portfolios.load(spark, data_dir)
+    book = Portfolios(spark, data_dir, sources=[PRIMARY, INCOME_REPORT])
     return income.unmatched_income(book.conform(book.newest_lines(PRIMARY)), book.account_income)
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's portfolio value, unrealised gain and projected income."""
-    return allocation.portfolio_kpis(Portfolios.load(spark, data_dir).holdings)
+    return allocation.portfolio_kpis(Portfolios(spark, data_dir).holdings)
 
 
 def allocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each portfolio is allocated and what each asset class yields, with a total row."""
-    return allocation.allocation_summary(Portfolios.load(spark, data_dir).holdings)
+    return allocation.allocation_summary(Portfolios(spark, data_dir).holdings)
 
 
 def account_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio by account type and asset class."""
-    return allocation.account_type_summary(Portfolios.load(spark, data_dir).holdings)
+    return allocation.account_type_summary(Portfolios(spark, data_dir).holdings)
 
 
 def unmapped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held symbols that the allocation map should list next, the most valuable first."""
-    book = Portfolios.load(spark, data_dir)
-    return holdings.unmapped_symbols(book.holdings, book.allocation_map)
+    book = Portfolios(spark, data_dir)
+    return holdings.unmapped_symbols(book.holdings, book.table("allocation_map"))
 
 
 def audit_cash_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real securities that the secondary broker's loose cash rule counts as cash."""
-    book = Portfolios.load(spark, data_dir)
-    return valuation.audit_cash_rule(book.newest_lines(SECONDARY), book.account_filters, _closes(spark, data_dir))
+    book = Portfolios(spark, data_dir, sources=[SECONDARY])
+    lines = book.newest_lines(SECONDARY)
+    return valuation.audit_cash_rule(lines, book.table("account_filters"), _closes(spark, data_dir))
 
 
 def portfolio_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +112,16 @@ def daily_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = DEFA
 
 def revalue_holdings(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every holding at the latest market close, since an export may be months old."""
-    return valuation.revalue_holdings(Portfolios.load(spark, data_dir).holdings, _closes(spark, data_dir), as_of)
+    return valuation.revalue_holdings(Portfolios(spark, data_dir).holdings, _closes(spark, data_dir), as_of)
 
 
 def dividend_income_check(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each security's estimated income beside what its shares paid last year."""
     paid = dividends.paid_in_prior_year(read_table(spark, data_dir, "dividend_payments"), as_of)
-    return valuation.dividend_income_check(Portfolios.load(spark, data_dir).holdings, paid)
+    return valuation.dividend_income_check(Portfolios(spark, data_dir).holdings, paid)
 
 
 def portfolio_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each portfolio's mean monthly return and volatility over two years, at its current weights."""
-    recent_returns = Market.load(spark, data_dir, as_of=as_of).recent_returns
-    return valuation.portfolio_risk(Portfolios.load(spark, data_dir).holdings, recent_returns)
+    book, market = Portfolios(spark, data_dir), Market(spark, data_dir, as_of=as_of)
+    return valuation.portfolio_risk(*run_together(spark, lambda: book.holdings, lambda: market.recent_returns))

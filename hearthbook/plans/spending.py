@@ -5,94 +5,94 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.models import anomalies
 from hearthbook.operators import cash_flow, categories, charges, outliers, peers, transactions
 from hearthbook.plans.books import Spending
-from hearthbook.sources.mapping_files import TYPES, own_lookups
-from hearthbook.sources.tables import read_table
+from hearthbook.sources.mapping_files import TYPES, own_lookup, read_mapping
 from hearthbook.toolkit.scratch import materialize
 
 
 def infer_target_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget year of every loaded export, and whether it can be used."""
-    return Spending.load(spark, data_dir).exports
+    return Spending(spark, data_dir).exports
 
 
 def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each download added to and removed from the one that it replaced."""
-    book = Spending.load(spark, data_dir)
-    return transactions.export_revisions(book.lines, materialize(book.exports))
+    book = Spending(spark, data_dir, reused=["exports"])
+    return transactions.export_revisions(book.lines, book.exports)
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's year by type, category and month, with subtotals, in report order."""
-    return categories.monthly_summary(Spending.load(spark, data_dir).pivot)
+    return categories.monthly_summary(Spending(spark, data_dir).pivot)
 
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the type lookup misses, with the transactions and money in them."""
-    return categories.unmapped_categories(Spending.load(spark, data_dir).pivot)
+    return categories.unmapped_categories(Spending(spark, data_dir).pivot)
 
 
 def suggest_category_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped category that each unmapped spelling probably means."""
-    book = Spending.load(spark, data_dir)
-    return categories.suggest_category_matches(book.pivot, book.category_types)
+    book = Spending(spark, data_dir)
+    return categories.suggest_category_matches(book.pivot, book.table("category_types"))
 
 
 def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that would change type under a household's own category file."""
-    [own_types] = own_lookups(read_table(spark, data_dir, "inbox_files"), TYPES)
-    return categories.mapping_change_impact(Spending.load(spark, data_dir).pivot, own_types)
+    book = Spending(spark, data_dir)
+    entries = materialize(read_mapping(book.table("inbox_files"), [TYPES]))
+    return categories.mapping_change_impact(book.pivot, own_lookup(entries, TYPES))
 
 
 def abnormal_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses and income that are unusually large for their category, the largest first."""
-    return outliers.rank_outliers(outliers.abnormal_transactions(Spending.load(spark, data_dir).tagged))
+    return outliers.rank_outliers(outliers.abnormal_transactions(Spending(spark, data_dir).tagged))
 
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's outlier bound from a sketched median."""
-    return outliers.approx_outlier_bounds(Spending.load(spark, data_dir).tagged)
+    return outliers.approx_outlier_bounds(Spending(spark, data_dir).tagged)
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense and savings rate by month, with a trailing twelve-month rate."""
-    return cash_flow.monthly_cash_flow(Spending.load(spark, data_dir).tagged)
+    return cash_flow.monthly_cash_flow(Spending(spark, data_dir).tagged)
 
 
 def year_to_date_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's spending so far this year against the same days of last year."""
-    return charges.year_to_date_comparison(Spending.load(spark, data_dir).tagged)
+    return charges.year_to_date_comparison(Spending(spark, data_dir).tagged)
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges that appear more than once on a day."""
-    return charges.duplicate_charges(Spending.load(spark, data_dir).tagged)
+    return charges.duplicate_charges(Spending(spark, data_dir).tagged)
 
 
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's monthly bills and subscriptions."""
-    return charges.recurring_charges(Spending.load(spark, data_dir).tagged)
+    return charges.recurring_charges(Spending(spark, data_dir).tagged)
 
 
 def match_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outgoing transfer with its arrival in another account, if there is one."""
-    return charges.match_transfers(Spending.load(spark, data_dir).tagged)
+    return charges.match_transfers(Spending(spark, data_dir).tagged)
 
 
 def peer_spending_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each household's spending in a category stands among all households."""
-    return peers.peer_spending_ranks(Spending.load(spark, data_dir).tagged)
+    return peers.peer_spending_ranks(Spending(spark, data_dir).tagged)
 
 
 def approx_spending_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme charge sizes per category across all households."""
-    return peers.approx_spending_percentiles(Spending.load(spark, data_dir).tagged)
+    return peers.approx_spending_percentiles(Spending(spark, data_dir).tagged)
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many households and descriptions each category covers."""
-    return peers.approx_category_reach(Spending.load(spark, data_dir).tagged)
+    return peers.approx_category_reach(Spending(spark, data_dir).tagged)
 
 
 def learn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is for its household by payee, timing and amount."""
-    return anomalies.learn_anomaly_scores(Spending.load(spark, data_dir).tagged)
+    return anomalies.learn_anomaly_scores(Spending(spark, data_dir).tagged)

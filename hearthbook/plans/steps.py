@@ -19,15 +19,15 @@ def drop_non_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secondary broker's lines that their household's allow-list lets through."""
-    book = Portfolios.load(spark, data_dir)
-    return positions.filter_accounts(positions.from_broker(book.position_lines, SECONDARY), book.account_filters)
+    book = Portfolios(spark, data_dir)
+    return positions.filter_accounts(book.lines(SECONDARY), book.table("account_filters"))
 
 
 def canonicalize_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols, as each broker wrote them, that are counted as cash, and on how many lines."""
-    book = Portfolios.load(spark, data_dir)
-    lines = positions.kept_lines(book.position_lines, book.account_filters).withColumn("written", F.col("symbol"))
-    cash = positions.canonicalize_cash(lines).where(F.col("symbol") == CASH)
+    book = Portfolios(spark, data_dir)
+    lines = positions.kept_lines(book.table("position_lines"), book.table("account_filters"))
+    cash = positions.canonicalize_cash(lines.withColumn("written", F.col("symbol"))).where(F.col("symbol") == CASH)
     return cash.groupBy("broker", "written").agg(F.count("*").alias("line_count"))
 
 
@@ -38,8 +38,8 @@ def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that show no gain because their cost is unknown and was set to their value."""
-    book = Portfolios.load(spark, data_dir)
-    return book.conform(book.position_lines.where(numbers.clean_money(F.col("cost_basis")).isNull()))
+    book = Portfolios(spark, data_dir)
+    return book.conform(book.table("position_lines").where(numbers.clean_money(F.col("cost_basis")).isNull()))
 
 
 def clean_income_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +49,15 @@ def clean_income_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of an account at the primary broker, with the key that matches income to positions."""
-    book = Portfolios.load(spark, data_dir)
-    lines = stack(positions.from_broker(book.position_lines, PRIMARY), book.income_lines)
+    book = Portfolios(spark, data_dir)
+    lines = stack(book.lines(PRIMARY), book.table("income_lines"))
     spellings = lines.select("household_id", "account_name").dropna().distinct()
     return spellings.withColumn("account_key", account_key("account_name"))
 
 
 def classify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account in the holdings with its type and value."""
-    typed = holdings.classify_accounts(Portfolios.load(spark, data_dir).current_positions)
+    typed = holdings.classify_accounts(Portfolios(spark, data_dir).current_positions)
     value = numbers.total("market_value").alias("market_value")
     return typed.groupBy("household_id", "account_name", "account_type").agg(value)
 
@@ -69,55 +69,55 @@ def normalize_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrealized_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding with its gain."""
-    return allocation.unrealized_gain(Portfolios.load(spark, data_dir).holdings)
+    return allocation.unrealized_gain(Portfolios(spark, data_dir).holdings)
 
 
 def allocation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset class's share of its household's value and income."""
-    return allocation.allocation_shares(Portfolios.load(spark, data_dir).holdings)
+    return allocation.allocation_shares(Portfolios(spark, data_dir).holdings)
 
 
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's categories by month, without subtotals."""
-    return Spending.load(spark, data_dir).pivot.drop("in_year_count", "txn_count", "net")
+    return Spending(spark, data_dir).pivot.drop("in_year_count", "txn_count", "net")
 
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary as display text, in whole dollars with outflows in brackets."""
-    return categories.format_report(categories.monthly_summary(Spending.load(spark, data_dir).pivot))
+    return categories.format_report(categories.monthly_summary(Spending(spark, data_dir).pivot))
 
 
 def budget_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expense and income transactions in the ledger's sign, where spending is positive."""
-    return budget.budget_amounts(Spending.load(spark, data_dir).tagged, "amount")
+    return budget.budget_amounts(Spending(spark, data_dir).tagged, "amount")
 
 
 def unbudgeted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that have neither an alias nor a budget line of their name."""
-    return budget.unbudgeted_categories(Budgets.load(spark, data_dir).resolved)
+    return budget.unbudgeted_categories(Budgets(spark, data_dir).resolved)
 
 
 def ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's total per year, summed from its lines."""
-    return cash_flow.ledger_totals(Sheets.load(spark, data_dir).ledger)
+    return cash_flow.ledger_totals(Sheets(spark, data_dir).ledger)
 
 
 def recent_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger cut to the latest five years of each sheet."""
-    return cash_flow.recent_years(Sheets.load(spark, data_dir).ledger, ["household_id", "txn_type", "row_no"])
+    return cash_flow.recent_years(Sheets(spark, data_dir).ledger, ["household_id", "txn_type", "row_no"])
 
 
 def ledger_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that are among the latest five of either of a household's sheets."""
-    return cash_flow.cash_flow(Sheets.load(spark, data_dir).ledger).select("household_id", "year")
+    return cash_flow.cash_flow(Sheets(spark, data_dir).ledger).select("household_id", "year")
 
 
 def cash_flow_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets' yearly income, expense and net in the long form that charts take."""
-    return cash_flow.cash_flow_series(cash_flow.cash_flow(Sheets.load(spark, data_dir).ledger))
+    return cash_flow.cash_flow_series(cash_flow.cash_flow(Sheets(spark, data_dir).ledger))
 
 
 def scan_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dividend history of the watched symbols."""
-    market = Market.load(spark, data_dir)
+    market = Market(spark, data_dir)
     return dividends.scan_dividends(market.dividend_payments, market.universe)

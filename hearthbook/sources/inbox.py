@@ -80,3 +80,8 @@ def latest_snapshot(files: DataFrame, kinds: Sequence[str] = tuple(FILE_PATTERNS
 def newest_files(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The files that `latest_snapshot` picks, with their `kind` and content."""
     return files.where(is_of_kind(*kinds)).join(latest_snapshot(files, kinds).select("file_id", "kind"), "file_id")
+
+
+def as_exports(rows: DataFrame) -> DataFrame:
+    """Let the rows of dropped files stand for exports, made when the files were last modified."""
+    return rows.withColumnRenamed("modified_at", "exported_at")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import csv
 from hearthbook.functions.text import strip, strip_to_null
-from hearthbook.toolkit.scratch import materialize
 
 TYPES = "types"
 ALIASES = "aliases"
@@ -68,12 +67,7 @@ def read_mapping(files: DataFrame, lookups: Sequence[str] = tuple(MAPPING_FILES)
     )
 
 
-def own_lookups(files: DataFrame, *lookups: str) -> list[DataFrame]:
-    """For each lookup, the households' own entries under the column names of the table that they replace."""
-    entries = materialize(read_mapping(files, lookups))
-    return [
-        entries.where(F.col("lookup") == lookup)
-        .select("household_id", "entry_key", "entry_value")
-        .toDF("household_id", *_TABLE_COLUMNS[lookup])
-        for lookup in lookups
-    ]
+def own_lookup(entries: DataFrame, lookup: str) -> DataFrame:
+    """One lookup of `read_mapping`, under the column names of the table that it replaces."""
+    own = entries.where(F.col("lookup") == lookup).select("household_id", "entry_key", "entry_value")
+    return own.toDF("household_id", *_TABLE_COLUMNS[lookup])

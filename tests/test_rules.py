@@ -126,7 +126,7 @@ def test_a_close_before_the_panels_last_day_counts_only_on_the_symbols_own_calen
         ("AAA", "2025-02-28", 110), ("AAA", "2025-03-31", 99), ("BBB", "2025-02-28", 50), ("BBB", "2025-03-28", 60)
     ]
     data = write_tables(tmp_path, daily_prices=[(*close, DAY) for close in closes], watchlists=[(1, "AAA"), (1, "BBB")])
-    book = Market.load(spark, data)
+    book = Market(spark, data)
     for price, expected in {"close": 0, "own_close": 0.2}.items():
         monthly = returns.monthly_returns(book.month_ends, price).where("symbol = 'BBB'").drop("symbol")
         assert_same_rows(monthly, [(date(2025, 2, 28), None), (date(2025, 3, 31), expected)])
@@ -141,6 +141,6 @@ def test_filters_and_column_choices_reach_the_parquet_scans(spark, rough_dir, ca
 
     assert "GreaterThanOrEqual(price_date,2002-01-01)" in plan(market.scan_prices(spark, rough_dir))
     assert "LessThanOrEqual(ex_date,2025-12-31)" in plan(market.prior_year_dividends(spark, rough_dir))
-    spending = Spending.load(spark, rough_dir)
+    spending = Spending(spark, rough_dir)
     assert "LessThan(amount,-2000.00)" in plan(outliers.above_floor(spending.tagged))
     assert "description" not in plan(spending.pivot)

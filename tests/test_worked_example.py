@@ -175,7 +175,7 @@ def test_ledger(spark, run):
 
 
 def test_cash_flow_page_falls_back_on_the_sheets_where_no_ledger_was_written(spark, run, tmp_path):
-    sheets = Sheets.load(spark, write_tables(tmp_path, **household.kept_tables(1, 3)))
+    sheets = Sheets(spark, write_tables(tmp_path, **household.kept_tables(1, 3)))
     expected = [
         (1, 2025, False, "$10,000", "$8,000", "+$2,000", "20.00%", 0, 0, 0),
         (1, 2026, True, "$10,025", "$7,910", "+$2,115", "21.10%", 1, 2, 2),
