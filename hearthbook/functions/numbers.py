@@ -1,7 +1,8 @@
 """Parsing of and arithmetic on money.
 
 Money is summed as decimals, so that totals do not depend on partitioning; ratios are doubles. A value that
-is too large for its column becomes null instead of failing the run for every other household.
+is too large for its column becomes null instead of failing the run for every other household, and
+further sums skip it like any other null.
 """
 
 from decimal import Decimal

@@ -99,7 +99,7 @@ def close_budget_year(
         lambda: _publish_alerts(root, book.alerts, as_of),
         *reports.report_writers(root, book),
         partial(set_aside_sheets, root, book),
-        partial(quarantine, root, book.files, book.checked),
+        lambda: quarantine(root, book.files, book.checked),
     )
     status = household_status(book.files, book.checked, required=[inbox.TRANSACTIONS])
     write_status(root, "budget", status, ledger.where("updated"), run_id)

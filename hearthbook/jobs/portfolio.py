@@ -29,19 +29,24 @@ class Sync(NamedTuple):
     holdings: DataFrame
 
 
+def _position_lines(files: DataFrame) -> DataFrame:
+    return positions.union_positions(
+        broker_files.read_sectioned_positions(files).withColumn("broker", F.lit(PRIMARY)),
+        broker_files.read_flat_positions(files).withColumn("broker", F.lit(SECONDARY)),
+    )
+
+
 def sync_files(
     files: DataFrame, account_filters: DataFrame, allocation_map: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
 ) -> Sync:
     """Build holdings from each household's newest broker files. An older file never stands in for a bad one."""
     picked, entries = materialize_all(inbox.newest_files(files, inbox.BROKER_KINDS), read_mapping(files, [ALLOCATIONS]))
-    lines = positions.union_positions(
-        broker_files.read_sectioned_positions(picked).withColumn("broker", F.lit(PRIMARY)),
-        broker_files.read_flat_positions(picked).withColumn("broker", F.lit(SECONDARY)),
-    )
-    status, conformed, account_income = materialize_all(
-        household_status(files, broker_files.check_broker_files(picked), [PRIMARY, inbox.INCOME_REPORT], [SECONDARY]),
-        positions.conform_positions(lines, account_filters, rules),
-        income.income_by_account(broker_files.read_income_report(picked), rules),
+    required = [PRIMARY, inbox.INCOME_REPORT]
+    status, conformed, account_income = run_together(
+        files.sparkSession,
+        lambda: materialize(household_status(files, broker_files.check_broker_files(picked), required, [SECONDARY])),
+        lambda: materialize(positions.conform_positions(_position_lines(picked), account_filters, rules)),
+        lambda: materialize(income.income_by_account(broker_files.read_income_report(picked), rules)),
     )
     built = holdings.build_holdings(conformed, account_income, allocation_map, own_lookup(entries, ALLOCATIONS), rules)
     done = status.where(F.col("status") == DONE)

@@ -77,17 +77,19 @@ def fill_budget_lines(lines: DataFrame, years: DataFrame, booked: DataFrame) ->
         "txn_type",
         "row_no",
         "budget_line",
-        or_zero("amount").alias("amount"),
+        F.when(F.isnull("categories"), 0).otherwise(F.col("amount")).alias("amount"),
         or_zero("categories", "bigint").alias("categories"),
     )
 
 
 def budget_rollup(resolved: DataFrame, lines: DataFrame, years: DataFrame) -> DataFrame:
     """The year's amount for every budget line, with the number of `categories` behind it."""
+    # A total is null only if it was too large to hold, and must not be booked as if it were 0.
+    amount = F.when(F.every(F.isnotnull("total")), total("total"))
     booked = (
         budget_amounts(resolved.dropna(subset="row_no"), "total")
         .groupBy(*LEDGER_CELL)
-        .agg(total("total").alias("amount"), F.count("*").alias("categories"))
+        .agg(amount.alias("amount"), F.count("*").alias("categories"))
     )
     return fill_budget_lines(lines, years, booked)
 

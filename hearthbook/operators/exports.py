@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.toolkit.frames import stack
-from hearthbook.toolkit.joins import join_exports
+from hearthbook.toolkit.joins import join_salted
 from hearthbook.toolkit.ranking import number_rows
 
 
@@ -22,7 +22,7 @@ def newest_exports(**sources: DataFrame) -> DataFrame:
 def lines_of_newest(lines: DataFrame, newest: DataFrame, source: str) -> DataFrame:
     """The lines of the exports that `newest_exports` found in one source."""
     exports = newest.select("household_id", F.col(source).alias("exported_at"), "line_count")
-    return join_exports(lines, exports, ["household_id", "exported_at"])
+    return join_salted(lines, exports, ["household_id", "exported_at"])
 
 
 def in_sequence(exports: DataFrame, owner: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

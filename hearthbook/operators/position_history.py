@@ -12,7 +12,7 @@ from hearthbook.operators.exports import in_sequence, on_both_sides
 from hearthbook.operators.positions import POSITION_EXPORT, from_broker
 from hearthbook.rules import CASH, PRIMARY, SECONDARY
 from hearthbook.toolkit.frames import spread, stack
-from hearthbook.toolkit.joins import join_exports, join_lookup
+from hearthbook.toolkit.joins import join_lookup, join_salted
 from hearthbook.toolkit.scratch import materialize
 
 _WEEKDAYS_PER_BLOCK = 20
@@ -60,7 +60,7 @@ def position_changes(positions: DataFrame, exports: DataFrame) -> DataFrame:
     securities = positions.where(F.col("symbol") != CASH)
     is_later, quantity = F.col("is_later"), F.col("quantity")
     compared = (
-        on_both_sides(join_exports(securities, sequence, POSITION_EXPORT))
+        on_both_sides(join_salted(securities, sequence, POSITION_EXPORT))
         .groupBy(*owner, "export_no", "account_name", "symbol")
         .agg(F.sum(F.when(~is_later, quantity)).alias("old"), F.sum(F.when(is_later, quantity)).alias("new"))
     )
@@ -113,7 +113,7 @@ def daily_portfolio_value(positions: DataFrame, exports: DataFrame, closes: Data
     spells = materialize(_until_next(effective, ["household_id", "broker"], end))
     can_be_priced = (F.col("symbol") != CASH) & (F.col("quantity") != 0)
     held = materialize(
-        join_exports(positions, spells, POSITION_EXPORT)
+        join_salted(positions, spells, POSITION_EXPORT)
         .groupBy("household_id", "since", "until", F.when(can_be_priced, F.col("symbol")).alias("symbol"))
         .agg(
             F.sum("quantity").cast("double").alias("quantity"),

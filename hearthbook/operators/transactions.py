@@ -10,7 +10,7 @@ from hearthbook.operators.exports import in_sequence, on_both_sides
 from hearthbook.operators.lookups import latest_entries, look_up
 from hearthbook.rules import EXPENSE, UNMAPPED
 from hearthbook.toolkit.frames import first_per_key
-from hearthbook.toolkit.joins import join_exports
+from hearthbook.toolkit.joins import join_salted
 from hearthbook.toolkit.ranking import number_rows
 from hearthbook.toolkit.scratch import materialize
 
@@ -31,6 +31,20 @@ def parse_lines(bank_transactions: DataFrame) -> DataFrame:
     )
 
 
+def calendar_fields(lines: DataFrame) -> DataFrame:
+    """The day of each parsed line with its year and month, beside the year that its file's name claims."""
+    return lines.select(
+        *EXPORT,
+        "line_no",
+        "txn_date",
+        "bad_date",
+        F.year("txn_date").alias("line_year"),
+        F.trunc("txn_date", "month").alias("month_start"),
+        F.last_day("txn_date").alias("month_end"),
+        year_in_name("file_name").alias("named_year"),
+    )
+
+
 def count_lines(lines: DataFrame) -> DataFrame:
     """Count parsed lines by export and by the year in which they are dated."""
     return lines.groupBy(*EXPORT, F.year("txn_date").alias("line_year")).agg(
@@ -79,7 +93,7 @@ def unusable_exports(exports: DataFrame) -> DataFrame:
 
 def current_lines(lines: DataFrame, current: DataFrame) -> DataFrame:
     """The lines of the current exports, with their budget `year` and whether they are dated `in_year`."""
-    return join_exports(lines, current, EXPORT).withColumn("in_year", F.year("txn_date").eqNullSafe(F.col("year")))
+    return join_salted(lines, current, EXPORT).withColumn("in_year", F.year("txn_date").eqNullSafe(F.col("year")))
 
 
 def type_lookup(category_types: DataFrame) -> DataFrame:
@@ -131,7 +145,7 @@ def export_revisions(lines: DataFrame, exports: DataFrame) -> DataFrame:
     comparison = [*HOUSEHOLD_YEAR, "export_no"]
     is_later = F.col("is_later")
     copies = (
-        on_both_sides(join_exports(lines, sequence, EXPORT))
+        on_both_sides(join_salted(lines, sequence, EXPORT))
         .groupBy(*comparison, "txn_date", "account", "description", "amount")
         .agg(
             F.count_if(is_later).alias("later"),

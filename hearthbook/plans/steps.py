@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import numbers
 from hearthbook.functions.text import account_key
-from hearthbook.operators import allocation, budget, cash_flow, categories, dividends, holdings, income, positions
+from hearthbook.operators import (
+    allocation,
+    budget,
+    cash_flow,
+    categories,
+    dividends,
+    holdings,
+    income,
+    positions,
+    transactions,
+)
 from hearthbook.plans.books import Budgets, Market, Portfolios, Sheets, Spending
 from hearthbook.rules import CASH, PRIMARY, SECONDARY
 from hearthbook.sources.tables import read_table
@@ -77,6 +87,11 @@ def allocation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.allocation_shares(Portfolios(spark, data_dir).holdings)
 
 
+def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the date of every loaded transaction was read, which finds the line that spoils an export."""
+    return transactions.calendar_fields(Spending(spark, data_dir).lines)
+
+
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's categories by month, without subtotals."""
     return Spending(spark, data_dir).pivot.drop("in_year_count", "txn_count", "net")

@@ -11,7 +11,7 @@ from hearthbook.functions.text import is_blank, strip, strip_to_null
 from hearthbook.rules import BUDGET_TYPES, CATCH_ALL_LINE
 from hearthbook.sources.inbox import OK
 from hearthbook.toolkit.frames import stack
-from hearthbook.toolkit.joins import join_lookup
+from hearthbook.toolkit.joins import join_lookup, join_salted
 
 SHEET = ("household_id", "txn_type")
 _HEADER_ROW = 1
@@ -48,6 +48,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
     is_unreadable = F.col("is_labelled") & plain_number(cell).isNull() & ~is_blank(cell)
     columns = (
         cells.select("*", F.posexplode_outer("cells").alias("column_no", "cell"))
+        # Readable amounts say nothing about the layout, and each row's first cell speaks for the row.
         .where((row_no == _HEADER_ROW) | (F.coalesce("column_no", F.lit(0)) == 0) | is_unreadable)
         .groupBy(*SHEET, "column_no")
         .agg(
@@ -56,6 +57,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
             F.min(F.when(F.col("is_total"), row_no)).alias("total_row"),
             F.bool_or(row_no == _HEADER_ROW).alias("has_header"),
             F.bool_or((row_no == _HEADER_ROW) & ~is_blank(cell)).alias("is_headed"),
+            F.count("*").alias("line_count"),
         )
     )
     has_year = F.isnotnull("year")
@@ -65,6 +67,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
         F.min("total_row").alias("total_row"),
         F.bool_or("has_header").alias("has_header"),
         F.max(F.when(F.col("is_headed"), F.col("column_no")).otherwise(0)).alias("last_column"),
+        F.max("line_count").alias("line_count"),
     )
     status = (
         F.when(~F.col("has_header"), "no_header")
@@ -72,12 +75,12 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
         .when(_above_total("unreadable_row"), "bad_amount")
         .otherwise(OK)
     )
-    return layouts.select(*SHEET, status.alias("status"), "year_columns", "last_column", "total_row")
+    return layouts.select(*SHEET, status.alias("status"), "year_columns", "last_column", "total_row", "line_count")
 
 
 def _rows_of_valid_sheets(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
     labelled = _labelled_rows(sheets).dropna(subset="label")
-    return join_lookup(labelled, layouts.where(F.col("status") == OK), SHEET, "inner")
+    return join_salted(labelled, layouts.where(F.col("status") == OK), SHEET, line_no="row_no")
 
 
 def budget_lines(sheets: DataFrame, layouts: DataFrame) -> DataFrame:

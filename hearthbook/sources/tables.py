@@ -57,5 +57,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder, while a glob may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    # A plain path must be an existing folder, while a glob may match a single file or nothing yet.
+    return reader.parquet(path if Location(spark, path).is_folder() else f"{data_dir}/{{{name}.parquet}}")

@@ -8,7 +8,7 @@ from hearthbook.functions.dates import parse_day, year_in_name
 from hearthbook.functions.numbers import plain_number
 from hearthbook.functions.text import clean_category
 from hearthbook.sources.inbox import EMPTY, FILE_COLUMNS, MISSING_COLUMN, OK, TRANSACTIONS, files_of_kind
-from hearthbook.toolkit.joins import join_exports
+from hearthbook.toolkit.joins import join_salted
 
 # Our column names and the bank's headers for them.
 TRANSACTION_HEADERS = {
@@ -77,5 +77,5 @@ def check_records(records: DataFrame) -> DataFrame:
 def accepted_records(records: DataFrame, checked: DataFrame) -> DataFrame:
     """The transactions of the files that `check_records` found in order."""
     accepted = checked.where(F.col("status") == OK).select("file_id", "line_count")
-    rows = join_exports(records.where(F.col("line_no") > 0), accepted, ["file_id"])
+    rows = join_salted(records.where(F.col("line_no") > 0), accepted, ["file_id"])
     return rows.select(*FILE_COLUMNS, "line_no", *TRANSACTION_HEADERS, "bad_date")

@@ -18,6 +18,9 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._store.getFileStatus(self._path).isDirectory()
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

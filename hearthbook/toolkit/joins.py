@@ -11,29 +11,29 @@ from pyspark.sql import functions as F
 
 LINES_PER_SALT = 50_000
 MAX_SALTS = 4_096
-MAX_SALTED_EXPORTS = 1_000
+MAX_SALTED_KEYS = 1_000
 
 
-def join_exports(lines: DataFrame, exports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the lines of the given exports and add the exports' columns to them, apart from `line_count`.
+def join_salted(lines: DataFrame, owners: DataFrame, keys: Sequence[str], line_no: str = "line_no") -> DataFrame:
+    """Inner-join lines to the export, file or sheet that owns them, whose `line_count` says how many it has.
 
-    The largest exports are salted in proportion to that count: their lines are dealt out by number, and their
-    row is repeated once per salt. Any export that is left unsalted holds under a thousandth of the lines.
-    `exports` is read twice.
+    The largest owners are salted in proportion to that count: their lines are dealt out by number, and their
+    own row is repeated once per salt. A large one that is left unsalted holds under a thousandth of the lines.
+    `owners` is read twice.
     """
     salts = F.least(F.ceil(F.col("line_count") / LINES_PER_SALT), F.lit(MAX_SALTS))
-    large = exports.where(salts > 1).select(*keys, "line_count")
-    largest = large.orderBy(F.desc("line_count")).limit(MAX_SALTED_EXPORTS + 1).toArrow()
+    large = owners.where(F.col("line_count") > LINES_PER_SALT).select(*keys, "line_count")
+    largest = large.orderBy(F.desc("line_count")).limit(MAX_SALTED_KEYS + 1).toArrow()
     if not largest.num_rows:
-        return lines.join(exports.drop("line_count"), list(keys))
+        return lines.join(owners.drop("line_count"), list(keys))
 
-    cutoff = largest["line_count"][-1].as_py() if largest.num_rows > MAX_SALTED_EXPORTS else 0
+    cutoff = largest["line_count"][-1].as_py() if largest.num_rows > MAX_SALTED_KEYS else 0
     salts = F.when(F.col("line_count") > cutoff, salts).otherwise(1)
     hot = lines.sparkSession.createDataFrame(largest, large.schema).select(*keys, salts.alias("_salts"))
-    dealt = F.coalesce(F.pmod(F.xxhash64("line_no"), F.col("_salts")), F.lit(0))
+    dealt = F.coalesce(F.pmod(F.xxhash64(line_no), F.col("_salts")), F.lit(0))
     salted_lines = lines.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", dealt)
-    salted_exports = exports.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_lines.join(salted_exports, [*keys, "_salt"]).drop("_salt", "_salts", "line_count")
+    salted_owners = owners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_lines.join(salted_owners, [*keys, "_salt"]).drop("_salt", "_salts", "line_count")
 
 
 def join_lookup(

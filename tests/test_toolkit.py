@@ -61,12 +61,12 @@ def test_ranks_and_medians_of_crowded_and_ordinary_keys_are_exact(spark, monkeyp
 @pytest.mark.parametrize("salted_exports", [2, 1_000])
 def test_a_huge_export_is_joined_in_many_tasks_and_no_line_is_lost(spark, monkeypatch, salted_exports):
     monkeypatch.setattr(joins, "LINES_PER_SALT", 50)
-    monkeypatch.setattr(joins, "MAX_SALTED_EXPORTS", salted_exports)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", salted_exports)
     sizes = {datetime(2026, 3, 8, hour, 30): size for hour, size in enumerate([1, 50, 5_000, 200, 200, 51])}
     rows = [(at, line * 2**40) for at, size in sizes.items() for line in range(size)]
     lines = local_frame(spark, rows, "export timestamp_ntz, line_no bigint")
     with settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "America/New_York"}):
-        joined = joins.join_exports(lines, lines.groupBy("export").agg(F.count("*").alias("line_count")), ["export"])
+        joined = joins.join_salted(lines, lines.groupBy("export").agg(F.count("*").alias("line_count")), ["export"])
         assert_same_rows(joined, rows)
         assert largest_share(joined) < 0.3
 
