@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hearthbook.models.evaluation import HOLDOUT_PERIOD, SUGGEST, TEST, TRAIN, Fitted, accuracy, commonest
 from hearthbook.operators.transactions import in_year
 from hearthbook.rules import EXPENSE, INCOME, TRANSFER, UNMAPPED
-from hearthbook.toolkit.frames import spread
 from hearthbook.toolkit.scratch import materialize
 
 _TYPES = [EXPENSE, INCOME, TRANSFER]
@@ -56,7 +55,7 @@ def learn_category_types(tagged: DataFrame) -> Fitted:
     else:
         forest = RandomForestClassifier(numTrees=15, maxDepth=7, featureSubsetStrategy="0.5", seed=1)
         # The forest draws its samples by row position, so put the rows in an order that no name affects.
-        ordered = spread(training, "household_id").sortWithinPartitions("household_id", "behaviour", "label")
+        ordered = training.repartition("household_id").sortWithinPartitions("household_id", "behaviour", "label")
         classified = forest.fit(ordered).transform(categories)
     predicted_type = F.get(F.lit(_TYPES), F.col("prediction").cast("int")).alias("predicted_type")
     predictions = materialize(classified.select("household_id", "category", "txn_type", "split", predicted_type))

@@ -1,18 +1,19 @@
 """A household's year by category and month, and upkeep of the category lookup.
 
-Everything here starts from `monthly_pivot`, so the windows span a household's categories and never its
-transactions.
+Everything here starts from `monthly_pivot`. Categories are free text, so even their number in one household's year is
+not taken to be small.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions import formats
-from hearthbook.functions.numbers import as_money, to_cents, total_of_cents
+from hearthbook.functions.numbers import to_cents, total, total_of_cents
 from hearthbook.operators.transactions import HOUSEHOLD_YEAR, type_lookup
 from hearthbook.rules import EXPENSE, INCOME, NO_CATEGORY, TRANSFER, UNMAPPED
 from hearthbook.toolkit.frames import first_per_key
 from hearthbook.toolkit.joins import join_lookup
+from hearthbook.toolkit.ranking import number_rows
 from hearthbook.toolkit.scratch import materialize
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -58,20 +59,20 @@ def order_summary(subtotals: DataFrame) -> DataFrame:
     type's row precedes its categories, which descend by the size of their net sum.
     """
     leading_place = F.nullif(F.array_position(F.lit(list(_LEADING_TYPES)), F.col("txn_type")), F.lit(0))
-    report_order = Window.partitionBy(*HOUSEHOLD_YEAR).orderBy(
+    report_order = [
         F.col("level") == "total",
         leading_place.asc_nulls_last(),
         "txn_type",
         F.col("level") == "category",
         F.abs("net").desc(),
         "category",
-    )
-    row_no = F.row_number().over(report_order).cast("bigint").alias("row_no")
-    return subtotals.select(*HOUSEHOLD_YEAR, row_no, "level", "txn_type", "category", *MONTHS, "total")
+    ]
+    numbered = number_rows(subtotals, HOUSEHOLD_YEAR, report_order, "row_no")
+    return numbered.select(*HOUSEHOLD_YEAR, "row_no", "level", "txn_type", "category", *MONTHS, "total")
 
 
 def monthly_summary(pivot: DataFrame) -> DataFrame:
-    """The year's report: categories by month, with subtotals, in display order."""
+    """The year's report: categories by month, with subtotals, in display order. Reads the pivot twice."""
     return order_summary(monthly_subtotals(pivot))
 
 
@@ -83,16 +84,18 @@ def format_report(summary: DataFrame) -> DataFrame:
 
 
 def unmapped_categories(pivot: DataFrame) -> DataFrame:
-    """The categories that the lookup misses, each beside the number and sum of all such in its year."""
-    year = Window.partitionBy(*HOUSEHOLD_YEAR)
-    return pivot.where(F.col("txn_type") == UNMAPPED).select(
-        *HOUSEHOLD_YEAR,
-        "category",
-        "txn_count",
-        F.col("net").alias("total"),
-        F.count("*").over(year).alias("category_count"),
-        as_money(F.sum("net").over(year)).alias("overall_total"),
+    """The categories that the lookup misses, with their transactions and money, in the year or not."""
+    unmapped = pivot.where(F.col("txn_type") == UNMAPPED)
+    return unmapped.select(*HOUSEHOLD_YEAR, "category", "txn_count", F.col("net").alias("total"))
+
+
+def with_year_totals(unmapped: DataFrame) -> DataFrame:
+    """Put beside each of the `unmapped_categories` the number and sum of all such in its year."""
+    stored = materialize(unmapped)
+    years = stored.groupBy(*HOUSEHOLD_YEAR).agg(
+        F.count("*").alias("category_count"), total("total").alias("overall_total")
     )
+    return join_lookup(stored, years, HOUSEHOLD_YEAR)
 
 
 def mapping_change_impact(pivot: DataFrame, own_types: DataFrame) -> DataFrame:
@@ -124,7 +127,8 @@ def suggest_category_matches(pivot: DataFrame, category_types: DataFrame, max_di
     without comparing all pairs of names.
     """
     spellings = materialize(
-        pivot.where((F.col("txn_type") == UNMAPPED) & ~F.col("category").isin(NO_CATEGORY, ""))
+        unmapped_categories(pivot)
+        .where(~F.col("category").isin(NO_CATEGORY, ""))
         .groupBy("category")
         .agg(F.sum("txn_count").alias("txn_count"), F.count_distinct("household_id").alias("households"))
     )

@@ -22,12 +22,12 @@ def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's year by type, category and month, with subtotals, in report order."""
-    return categories.monthly_summary(Spending(spark, data_dir).pivot)
+    return categories.monthly_summary(Spending(spark, data_dir, reused=["pivot"]).pivot)
 
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the type lookup misses, with the transactions and money in them."""
-    return categories.unmapped_categories(Spending(spark, data_dir).pivot)
+    return categories.with_year_totals(categories.unmapped_categories(Spending(spark, data_dir).pivot))
 
 
 def suggest_category_matches(spark: SparkSession, data_dir: str) -> DataFrame:
