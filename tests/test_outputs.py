@@ -113,6 +113,15 @@ def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out, monkey
     assert_same_rows(parsed, [*expected, (2, 2026, 2, "others", "new")])
 
 
+def test_tasks_that_are_run_again_leave_the_same_text_files(spark, out):
+    lines = local_frame(spark, [(1, 2, "second"), (1, 1, "first"), (2, 1, "")], "owner int, place int, line string")
+    text_files.write_text_files(lines, ["owner"], ["place"], out)
+    Path(next(Path(out).iterdir()), "_attempt-lost").write_text("half a li")
+    text_files.write_text_files(lines, ["owner"], ["place"], out)
+    files = spark.read.text(out, wholetext=True, recursiveFileLookup=True)
+    assert_same_rows(files.select(text_files.key_in_path("owner"), "value"), [("1", "first\nsecond\n"), ("2", "\n")])
+
+
 def test_only_optional_tables_may_be_missing(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "allocation_map").isEmpty()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
