@@ -31,11 +31,14 @@ class Location:
         """Create an empty file, failing if one is already there."""
         self._store.create(self._path, False).close()
 
-    def delete_on_exit(self) -> None:
-        """Have this folder removed when the application ends."""
+    def create_temporary_folder(self) -> None:
+        """Create this folder, failing if it is already there, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self._store.mkdirs(self._path)
         self._store.deleteOnExit(self._path)
 
     def delete_now(self) -> None:
-        """Bring forward the removal that `delete_on_exit` scheduled. Any other folder is left alone."""
+        """Remove a folder that `create_temporary_folder` made in this application. Any other is left alone."""
         if self._store.cancelDeleteOnExit(self._path):
             self._store.delete(self._path, True)

@@ -1,10 +1,10 @@
 """Intermediate results on the cluster's shared storage, where they survive the loss of an executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.toolkit.files import Location
 from hearthbook.toolkit.frames import run_together
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+P = ParamSpec("P")
+
+# The copies made in the innermost scope, by folder name.
+_made_in_scope: ContextVar[dict[str, Location] | None] = ContextVar("made_in_scope", default=None)
+_local_folder: str | None = None
+
+
+def use_local_folder(path: str) -> None:
+    """Name the folder that local sessions use if they have no `spark.checkpoint.dir`."""
+    global _local_folder
+    _local_folder = path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without that setting. It takes the folder given to `use_local_folder`, or else
+    its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not configured and context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthbook-"))
-    return context.getCheckpointDir()
+    return (configured or _local_folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The caller's output folder, or a new one in the shared folder for a trial run."""
-    return output_dir or f"{shared_folder(spark)}/hearthbook-output-{uuid4().hex}"
+    """The caller's output folder, or for a trial run a new one that is removed when the application ends."""
+    if output_dir:
+        return output_dir
+    trial = f"{shared_folder(spark)}/hearthbook-output-{uuid4().hex}"
+    Location(spark, trial).create_temporary_folder()
+    return trial
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -39,12 +54,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     size whether a join may broadcast it.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/hearthbook-scratch-{uuid4().hex}"
-    frame.write.parquet(path)
+    name = f"hearthbook-scratch-{uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}"
     copy = Location(spark, path)
-    copy.delete_on_exit()
+    copy.create_temporary_folder()
     if (made := _made_in_scope.get()) is not None:
-        made.append(copy)
+        made[name] = copy
+    frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -53,17 +69,40 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *[partial(materialize, frame) for frame in frames])
 
 
+@contextmanager
+def _scope() -> Iterator[dict[str, Location]]:
+    made: dict[str, Location] = {}
+    token = _made_in_scope.set(made)
+    try:
+        yield made
+    finally:
+        _made_in_scope.reset(token)
+        for copy in made.values():
+            copy.delete_now()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the copies that `materialize` makes in a block, or in a decorated job, as soon as it ends.
 
     Whatever is returned from inside must therefore be read from the job's outputs.
     """
-    made: list[Location] = []
-    token = _made_in_scope.set(made)
-    try:
+    with _scope():
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for copy in made:
-            copy.delete_now()
+
+
+def tidy_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorate a job so that, of the copies it makes, only those that its result reads outlive the call."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _made_in_scope.get()
+        with _scope() as made:
+            result = job(*args, **kwargs)
+            read = {file.rsplit("/", 2)[-2] for file in result.inputFiles()}
+            needed = {name: made.pop(name) for name in read & made.keys()}
+        if outer is not None:
+            outer.update(needed)
+        return result
+
+    return run

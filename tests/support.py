@@ -2,7 +2,6 @@
 
 import math
 import re
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -109,19 +108,6 @@ def assert_same_rows(result, expected):
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.jobs import outputs
+from hearthbook.session import changed_settings
 from hearthbook.sources import alert_logs, text_files, versions
 from hearthbook.sources.csv_outputs import read_holdings, write_holdings
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import local_frame
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 NOTES = versions.Table("notes", "owner bigint, year int, note string", key=("owner",), partition_by=("year",))
 AWKWARD_TEXTS = [
@@ -103,7 +104,7 @@ def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out, monkey
     long_log = ["- before any heading", "UNMAPPED CATEGORIES", *items, "  - ABNORMAL TRANSACTIONS", *items]
     write({(-1, 2026): long_log, (2, 2026): long_log, (2, 2025): ["- no heading in this log"]})
     write({(2, 2026): ["X CATEGORIES ROLLED INTO 'OTHERS'", "\t- new "]})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         parsed = alert_logs.parse_log_lines(alert_logs.scan_log_lines(spark, out))
     expected = [
         (-1, 2026, start + n, kind, f"é {n}")

@@ -16,7 +16,7 @@ from hearthbook.operators import pairs
 from hearthbook.toolkit import joins, ranking, scratch
 from hearthbook.toolkit.files import Location
 from hearthbook.toolkit.frames import local_frame
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -65,7 +65,7 @@ def test_a_huge_export_is_joined_in_many_tasks_and_no_line_is_lost(spark, monkey
     sizes = {datetime(2026, 3, 8, hour, 30): size for hour, size in enumerate([1, 50, 5_000, 200, 200, 51])}
     rows = [(at, line * 2**40) for at, size in sizes.items() for line in range(size)]
     lines = local_frame(spark, rows, "export timestamp_ntz, line_no bigint")
-    with settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "America/New_York"}):
+    with changed_settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "America/New_York"}):
         joined = joins.join_salted(lines, lines.groupBy("export").agg(F.count("*").alias("line_count")), ["export"])
         assert_same_rows(joined, rows)
         assert largest_share(joined) < 0.3
@@ -80,7 +80,7 @@ def test_a_hot_key_of_a_lookup_join_is_split_even_between_two_aggregations(spark
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, NO_BROADCAST | small_scale):
+    with changed_settings(spark, NO_BROADCAST | small_scale):
         joined = joins.join_lookup(facts, facts.groupBy("key").agg(F.avg("id").alias("mean")), ["key"])
         spread = joined.groupBy("key").agg(F.max(F.col("id") - F.col("mean")))
         assert len(spread.collect()) == 33
