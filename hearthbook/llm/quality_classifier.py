@@ -163,7 +163,9 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, kernel: Kernel =
     examples = materialize(join_lookup(statistics, averaged, ["doc_id"], "inner").select("statistics", "label"))
     features = FourierMap.draw(kernel, *_moments(examples))
     gram, correlations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(gram + kernel.ridge * np.eye(len(gram)))
+    # Not `inv` or `solve`: OpenBLAS's threaded LU can deadlock in a process that has forked, as starting the JVM does.
+    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    inverse = eigenvectors / (eigenvalues.clip(0) + kernel.ridge) @ eigenvectors.T
     weights = inverse @ correlations
     return QualityModel(features, weights, *_calibration(examples, features, weights, inverse))
 
