@@ -30,7 +30,7 @@ BASE_THRESHOLDS = (
 PROSE_THRESHOLDS = (
     *BASE_THRESHOLDS,
     Threshold("odd_word_length", "mean_word_length", lowest=3, highest=10),
-    Threshold("few_letters", "letter_ratio", lowest=0.5),
+    Threshold("few_letters", "non_letter_ratio", highest=0.5),
     Threshold("shouting", "capital_ratio", highest=0.5),
     Threshold("many_symbols", "symbol_ratio", highest=0.1),
     Threshold("few_stop_words", "stop_word_ratio", lowest=0.02),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hearthbook.llm.tables import or_empty
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
+SPACES = r"\x20\x09-\x0D"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
 # The most frequent function words of English, German, French and Spanish, a line each.
@@ -24,8 +24,8 @@ STOP_WORDS = frozenset(
 # Each ratio with the counts that it divides.
 RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
-    "letter_ratio": ("n_letters", "word_chars"),
-    "capital_ratio": ("n_capitals", "n_letters"),
+    "non_letter_ratio": ("n_non_letters", "word_chars"),
+    "capital_ratio": ("n_capitals", "word_chars"),
     "symbol_ratio": ("n_symbols", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "echo_ratio": ("n_echoes", "n_words"),
@@ -62,36 +62,45 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
+    """Equal windows have equal fingerprints, so only the few texts in which those repeat need the exact count."""
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+
+    def fingerprints(hashes: Column) -> Column:
+        steps = range(0, REPEAT_WINDOW, 2)
+        return F.transform(starts, lambda start: F.xxhash64(*[hashes[start + step] for step in steps]))
 
-    def count(windows: Column) -> Column:
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _words_in_repeats(windows)).otherwise(0)
+    def window_at(start: Column) -> Column:
+        return F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
 
-    all_windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, count)).otherwise(0)
+    distinct = F.size(F.array_distinct(let(F.transform(words, lambda word: F.hash(word)), fingerprints)))
+    return (
+        F.when(F.size(words) <= REPEAT_WINDOW, 0)
+        .when(distinct > F.size(words) - REPEAT_WINDOW, 0)
+        .otherwise(_words_in_repeats(F.transform(starts, window_at)))
+    )
 
 
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of counts over the whole text; all 0 for a null or empty one. Words end at ASCII white space.
 
     - `n_words`, and `word_chars`, the code points in them.
-    - `n_letters`, `n_capitals` and `n_symbols`, the characters of `SYMBOL`.
-    - `n_stop_words`, ignoring case, and `n_echoes`, the words that equal the one before.
+    - `n_non_letters`, `n_capitals` and `n_symbols` among those code points; the symbols are `SYMBOLS`.
+    - `n_stop_words`, in lower, title or upper case, and `n_echoes`, the words that equal the one before.
     - `n_repeat_words`, those in any occurrence of a run of `REPEAT_WINDOW` words that the text has twice or more.
     - `n_lines`, those with a word, and `n_dup_lines`, those of them that equal an earlier one.
     """
     text = or_empty(text)
+    stop_spellings = sorted({spell(word) for word in stop_words for spell in (str.lower, str.title, str.upper)})
 
     def counts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
+            "n_non_letters": F.length(F.regexp_replace(marks, r"[\p{L}\p{M}]+", "")),
+            "n_capitals": F.length(F.regexp_replace(marks, r"\P{Lu}+", "")),
+            "n_symbols": F.length(F.regexp_replace(marks, f"[^{SYMBOLS}]+", "")),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_spellings))),
             "n_echoes": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
@@ -99,9 +108,11 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in named.items()])
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.struct(all_words.alias("words"), filled_lines.alias("lines")), counts)
+    all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
+    # The character classes are counted in the small part of the text that is neither a-z nor space.
+    all_marks = F.regexp_replace(text, f"[a-z{SPACES}]+", "")
+    return let(F.struct(all_words.alias("words"), filled_lines.alias("lines"), all_marks.alias("marks")), counts)
 
 
 def statistic(counts: Column, name: str) -> Column:
