@@ -86,8 +86,8 @@ def _segment_windows(turns: list[dict], first_place: int, encoder: Encoder, budg
 
 def _segments(conversations: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
     """(conv_id, segment, place, role, text). A segment also gets the system turn and the turns just before it."""
-    texts = or_empty("role").alias("role"), or_empty("text").alias("text")
-    turns = conversations.select(F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key"), "turn", *texts)
+    key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key")
+    turns = conversations.select(key, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     order = [F.col("turn").isNull(), F.col("turn"), F.col("role"), F.col("text")]
     placed = number_rows(turns, ["key"], order, "place").withColumn("place", F.col("place") - 1)
     own, helped = (F.floor((F.col("place") + ahead) / segment_turns) for ahead in (0, history_turns))

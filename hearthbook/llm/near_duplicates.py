@@ -183,7 +183,8 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     taken_out = materialize(groups.where(~F.col("kept") | is_repeated).select("doc_id"))
     single = documents.join(taken_out, documents["doc_id"] == taken_out["doc_id"], "left_anti")
 
-    put_back = materialize(groups.where(F.col("kept") & is_repeated).select(F.struct("doc_id", "text_hash").alias("key")))
+    key = F.struct("doc_id", "text_hash").alias("key")
+    put_back = materialize(groups.where(F.col("kept") & is_repeated).select(key))
     if put_back.isEmpty():
         return single
     repeated = documents.join(put_back, document_key(documents) == put_back["key"], "left_semi")
