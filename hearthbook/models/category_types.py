@@ -55,7 +55,8 @@ def learn_category_types(tagged: DataFrame) -> Fitted:
     else:
         forest = RandomForestClassifier(numTrees=15, maxDepth=7, featureSubsetStrategy="0.5", seed=1)
         # The forest draws its samples by row position, so put the rows in an order that no name affects.
-        ordered = training.repartition("household_id").sortWithinPartitions("household_id", "behaviour", "label")
+        order = ("household_id", "behaviour", "label")
+        ordered = training.repartition(*order).sortWithinPartitions(*order)
         classified = forest.fit(ordered).transform(categories)
     predicted_type = F.get(F.lit(_TYPES), F.col("prediction").cast("int")).alias("predicted_type")
     predictions = materialize(classified.select("household_id", "category", "txn_type", "split", predicted_type))

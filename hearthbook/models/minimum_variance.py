@@ -6,31 +6,32 @@ proportional to the slacks max(0, 1 - Xy), where y, one number per month, minimi
     ridge * |y|^2 + |max(0, 1 - Xy)|^2.
 
 Newton's method solves this in a few steps (Mangasarian, "A finite Newton method for classification", 2002).
-A step needs only a months-by-months sum over the symbols, so no pairs of symbols are formed, and a list that
-is too long for one task is summed by Spark instead.
+A step needs only a months-by-months sum over the symbols, so no pairs of symbols are formed. Watchlists are cut
+into blocks that are summed in any task, and all households take their steps together, a dozen or so in all.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions import vectors
 from hearthbook.operators.returns import RECENT_MONTHS
-from hearthbook.toolkit.frames import spread, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize
+from hearthbook.toolkit.scratch import materialize, tidy_scratch
 from hearthbook.toolkit.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_SYMBOLS_PER_TASK = 50_000
-_MAX_NEWTON_STEPS = 500
-_STEP_SIZES = 0.5 ** np.arange(40)
-_WEIGHTS = "household_id bigint, symbol string, weight double, min_variance double"
+SYMBOLS_PER_BLOCK = 1_024
+
+_TOLERANCE = 1e-9
+# A household's best `y` so far with its `objective`, and the `trial` that is to be evaluated next.
+_SEARCH = "household_id bigint, y array<double>, objective double, trial array<double>, settled boolean"
 
 
 def _moments(deviations: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -40,54 +41,49 @@ def _moments(deviations: np.ndarray, y: np.ndarray) -> np.ndarray:
     return extended.T @ extended
 
 
-def _minimise(moments_at: Callable[[np.ndarray], np.ndarray], months: int, ridge: float) -> np.ndarray:
-    """Take Newton steps, halved until they lower the objective, until no step does."""
-
-    def objective(y: np.ndarray, moments: np.ndarray) -> float:
-        to_slack = np.append(-y, 1.0)
-        return ridge * y @ y + to_slack @ moments @ to_slack
-
-    y = np.zeros(months)
-    moments = moments_at(y)
-    for _ in range(_MAX_NEWTON_STEPS):
-        step = np.linalg.solve(moments[:-1, :-1] + ridge * np.eye(months), moments[:-1, -1]) - y
-        if np.linalg.norm(step) <= 1e-10 * np.linalg.norm(y):
-            return y
-        trials = ((y + size * step, moments_at(y + size * step)) for size in _STEP_SIZES)
-        better = next((trial for trial in trials if objective(*trial) < objective(y, moments)), None)
-        if better is None:
-            return y
-        y, moments = better
-    raise ArithmeticError("The minimum-variance weights did not converge.")
-
-
-def _solve_in_task(watchlist: pd.DataFrame, ridge: float) -> pd.DataFrame:
-    ordered = watchlist.sort_values("symbol")
-    deviations = np.stack(ordered.pop("deviations"))
-    y = _minimise(lambda trial: _moments(deviations, trial), deviations.shape[1], ridge)
-    slacks = np.maximum(0, 1 - deviations @ y)
-    weights = slacks / slacks.sum()
-    variance = np.square(weights @ deviations).sum() + ridge * weights @ weights
-    return ordered.assign(weight=weights, min_variance=variance)
-
-
-def _solve_across_tasks(watchlist: DataFrame, months: int, ridge: float) -> DataFrame:
-    def moments_at(y: np.ndarray) -> np.ndarray:
-        def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                terms = _moments(np.stack(batch["deviations"]), y).ravel()
-                yield pd.DataFrame({"cell": range(len(terms)), "term": terms})
-
-        sums = watchlist.mapInPandas(per_batch, "cell int, term double").groupBy("cell").sum("term")
-        return np.reshape([term for _, term in sorted(sums.collect())], (months + 1, months + 1))
-
-    y = _minimise(moments_at, months, ridge)
-    slack = F.greatest(1 - vectors.dot("deviations", F.lit(y.tolist())), F.lit(0.0))
-    all_slack = watchlist.agg(F.sum(slack)).first()[0]
-    variance = F.lit(ridge / all_slack).alias("min_variance")
-    return watchlist.select("household_id", "symbol", (slack / all_slack).alias("weight"), variance)
-
-
+def _block_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for blocks in batches:
+        pairs = zip(blocks.pop("deviations"), blocks["trial"])
+        yield blocks.assign(moments=[_moments(flat.reshape(-1, len(y)), y).ravel() for flat, y in pairs])
+
+
+def _advance(blocks: pa.Table, ridge: float) -> pa.Table:
+    """One household's next trial: the Newton step from this one if it lowered the objective, else half the step."""
+    searches = blocks.drop_columns("moments")
+    (search,) = searches.slice(0, 1).to_pylist()
+    y, trial = np.array(search["y"]), np.array(search["trial"])
+    moments = np.sum(blocks["moments"].to_numpy()).reshape(len(y) + 1, -1)
+    to_slack = np.append(-trial, 1.0)
+    objective = ridge * trial @ trial + to_slack @ moments @ to_slack
+    if objective < search["objective"]:
+        search["objective"], y = objective, trial
+        trial = np.linalg.solve(moments[:-1, :-1] + ridge * np.eye(len(y)), moments[:-1, -1])
+    else:
+        trial = (y + trial) / 2
+    settled = not np.linalg.norm(trial - y) > _TOLERANCE * max(np.linalg.norm(y), 1)
+    return pa.Table.from_pylist([search | {"y": y, "trial": trial, "settled": settled}], searches.schema)
+
+
+def _minimise(rows: DataFrame, months: int, ridge: float) -> DataFrame:
+    """Each household's optimal `y`. A round evaluates one trial for every household that has not settled."""
+    lengths = rows.groupBy("household_id").agg(F.ceil(F.count("*") / SYMBOLS_PER_BLOCK).alias("blocks"))
+    blocks = materialize(
+        join_lookup(rows, lengths, ["household_id"])
+        .groupBy("household_id", F.pmod(F.xxhash64("symbol"), F.col("blocks")).alias("block"))
+        .agg(F.flatten(F.collect_list("deviations")).alias("deviations"))
+    )
+    origin = F.array_repeat(F.lit(0.0), months)
+    start = {"y": origin, "objective": F.lit(math.inf), "trial": origin, "settled": F.lit(False)}
+    searches = blocks.select("household_id").distinct().withColumns(start)
+    while not (open_searches := searches.where(~F.col("settled"))).isEmpty():
+        asked = join_lookup(blocks, open_searches, ["household_id"], "inner").select(*searches.columns, "deviations")
+        summed = asked.mapInPandas(_block_moments, f"{_SEARCH}, moments array<double>").groupBy("household_id")
+        advanced = summed.applyInArrow(lambda household: _advance(household, ridge), _SEARCH)
+        searches = materialize(searches.where("settled").unionByName(advanced))
+    return searches.select("household_id", "y")
+
+
+@tidy_scratch
 def minimum_variance_weights(
     watchlists: DataFrame, recent_returns: DataFrame, ridge: float = 1e-4, months: int = RECENT_MONTHS
 ) -> DataFrame:
@@ -96,16 +92,14 @@ def minimum_variance_weights(
     `ridge` is added to every symbol's variance, which makes the answer unique.
     """
     scaled = F.transform(vectors.centred("returns"), lambda deviation: deviation / math.sqrt(months - 1))
-    series = materialize(recent_returns.select("symbol", scaled.alias("deviations")))
-    listed = watchlists.distinct()
-    lengths = listed.groupBy("household_id").count()
-    too_long = [row.household_id for row in lengths.where(F.col("count") > MAX_SYMBOLS_PER_TASK).collect()]
-
-    rows = join_lookup(listed, series, ["symbol"], "inner")
-    ordinary = spread(rows.where(~F.col("household_id").isin(too_long)), "household_id").groupBy("household_id")
-    solved = [ordinary.applyInPandas(lambda watchlist: _solve_in_task(watchlist, ridge), _WEIGHTS)]
-    for household_id in too_long:
-        watchlist = materialize(spread(rows.where(F.col("household_id") == household_id), "symbol"))
-        if not watchlist.isEmpty():
-            solved.append(_solve_across_tasks(watchlist, months, ridge))
-    return stack(*solved)
+    series = recent_returns.select("symbol", scaled.alias("deviations"))
+    rows = materialize(join_lookup(watchlists.distinct(), series, ["symbol"], "inner"))
+    slack = F.greatest(1 - vectors.dot("deviations", "y"), F.lit(0.0)).alias("slack")
+    slacks = join_lookup(rows, _minimise(rows, months, ridge), ["household_id"]).select("household_id", "symbol", slack)
+    totals = slacks.groupBy("household_id").agg(F.sum("slack").alias("all_slack"))
+    return join_lookup(slacks, totals, ["household_id"]).select(
+        "household_id",
+        "symbol",
+        (F.col("slack") / F.col("all_slack")).alias("weight"),
+        (ridge / F.col("all_slack")).alias("min_variance"),
+    )

@@ -1,108 +1,115 @@
-"""Peer groups of households with a similar spending mix, by k-means on their category shares."""
+"""Peer groups of households with a similar spending mix, by k-means on their category shares.
+
+Profiles and centres are kept as one row per category that they have, so the number of categories is not limited.
+"""
 
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthbook.operators.transactions import charges
 from hearthbook.toolkit.frames import local_frame, run_together
+from hearthbook.toolkit.joins import join_lookup
+from hearthbook.toolkit.ranking import number_all_rows
 from hearthbook.toolkit.scratch import materialize
 
-MAX_CATEGORIES = 10_000
 # k-means finds a local optimum, so it starts several times and the tightest result is kept.
 _SEEDS = (1, 2, 3)
+_SAME_PROFILE = 1e-12
 
 
 class Segmentation(NamedTuple):
-    """Each household's segment, and per segment and category its number of `households` and mean `share`."""
+    """Each household's segment, and per segment and category its number of `households` and mean `share`, if not 0."""
 
     members: DataFrame
     centres: DataFrame
 
 
-def _profiles(spent: DataFrame, categories: list[str]) -> DataFrame:
-    """One row per household with its `shares`, in the order of `categories`."""
-    households = spent.groupBy("household_id").agg(
-        F.min_by("category", F.struct(-F.col("spent"), "category")).alias("top_category"),
-        F.map_from_entries(F.collect_list(F.struct("category", F.col("spent").cast("double")))).alias("spending"),
-        F.sum("spent").cast("double").alias("all_spent"),
-    )
-    shares = F.transform(
-        F.lit(categories).cast("array<string>"),
-        lambda category: F.coalesce(F.col("spending")[category], F.lit(0.0)) / F.col("all_spent"),
-    )
-    return households.select("household_id", "top_category", shares.alias("shares"))
-
-
-def _distances(centres: np.ndarray) -> Column:
-    """The array of a profile's distances to each centre."""
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("shares", centre, lambda share, mean: F.pow(share - mean, 2))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-
-    return F.transform(F.from_json(F.lit(str(centres.tolist())), "array<array<double>>"), distance)
-
-
-def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    measured = profiles.withColumn("distances", _distances(centres))
-    return measured.withColumn("segment", F.array_position("distances", F.array_min("distances")).cast("int"))
+def _sparse_points(shares: DataFrame) -> DataFrame:
+    """Each household's `features`. Reading a sparse vector from JSON is the one way to make it without Python."""
+    places = materialize(number_all_rows(shares.select("category").distinct(), ["category"], "place"))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("place") - 1).alias("index"), "share")))
+    profiles = join_lookup(shares, places, ["category"]).groupBy("household_id").agg(entries.alias("entries"))
+    fields = {"type": 0, "size": places.count(), "indices": F.col("entries.index"), "values": F.col("entries.share")}
+    sparse = F.struct(*[F.lit(value).alias(name) for name, value in fields.items()]).alias("features")
+    parsed = F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))
+    return profiles.select("household_id", parsed["features"].alias("features"))
 
 
-def _means(assigned: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """The mean profile and the size of each segment that has members: segments times categories numbers."""
-    cells = (
-        assigned.select("segment", F.posexplode("shares").alias("place", "share"))
-        .groupBy("segment", "place")
-        .agg(F.avg("share").alias("mean"), F.count("*").alias("households"))
-    )
-    rows = sorted(cells.collect())
-    sizes = [row.households for row in rows if row.place == 0]
-    return np.reshape([row.mean for row in rows], (len(sizes), -1)), sizes
-
-
-def _fitted_centres(profiles: DataFrame, segments: int) -> np.ndarray:
-    """Centres that each attract a household. Where k-means leaves too few, the worst-fitted profile is added."""
-    points = profiles.select(array_to_vector("shares").alias("features"))
+def _clustered(shares: DataFrame, segments: int) -> DataFrame:
+    """(household_id, segment), with the segments that have members numbered from 1."""
+    points = materialize(_sparse_points(shares))
     fits = [partial(KMeans(k=segments, maxIter=30, tol=1e-3, seed=seed).fit, points) for seed in _SEEDS]
-    models = run_together(profiles.sparkSession, *fits)
-    centres = np.stack(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
-    while True:
-        worst = F.max(F.struct(F.array_min("distances").alias("distance"), "shares"))
-        worst_fits = dict(_assigned(profiles, centres).groupBy("segment").agg(worst).collect())
-        centres = centres[[segment - 1 for segment in sorted(worst_fits)]]
-        outcast = max(worst_fits.values())
-        if len(centres) == segments or outcast.distance < 1e-12:
-            return centres
-        centres = np.vstack([centres, outcast.shares])
+    model = min(run_together(shares.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
+    filled = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
+    segment = F.array_position(F.lit(filled), F.col("prediction")).cast("int").alias("segment")
+    return materialize(model.transform(points).select("household_id", segment))
+
+
+def _centres(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """The mean profile of each segment among the members."""
+    sizes = members.groupBy("segment").agg(F.count("*").alias("households"))
+    sums = join_lookup(shares, members, ["household_id"], "inner").groupBy("segment", "category").sum("share")
+    mean = (F.col("sum(share)") / F.col("households")).alias("share")
+    # One row per segment.
+    return materialize(sums.join(F.broadcast(sizes), "segment").select("segment", "households", "category", mean))
+
+
+def _distances(shares: DataFrame, members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each member's `distance` to its segment's centre: over its own categories, and the centre's others."""
+    means = centres.select("segment", "category", F.col("share").alias("mean"))
+    wholes = means.groupBy("segment").agg(F.count("*").alias("categories"), F.sum(F.pow("mean", 2)).alias("whole"))
+    own = (
+        join_lookup(join_lookup(shares, members, ["household_id"]), means, ["segment", "category"])
+        .groupBy("household_id", "segment")
+        .agg(
+            F.sum(F.pow(F.col("share") - F.coalesce("mean", F.lit(0.0)), 2)).alias("apart"),
+            F.coalesce(F.sum(F.pow("mean", 2)), F.lit(0.0)).alias("met"),
+            F.count("mean").alias("categories_met"),
+        )
+    )
+    unmet = F.when(F.col("categories_met") < F.col("categories"), F.col("whole") - F.col("met"))
+    distance = F.sqrt(F.col("apart") + F.greatest(unmet, F.lit(0.0))).alias("distance")
+    # One row per segment.
+    return own.join(F.broadcast(wholes), "segment").select("household_id", "segment", distance)
+
+
+def _split_off(shares: DataFrame, members: DataFrame, founder: int, segment: int) -> DataFrame:
+    """Open a segment for the households that are nearer to the founder's profile than to their own centre."""
+    moved = members.select("household_id", F.lit(segment).alias("segment"))
+    offered = _distances(shares, moved, _centres(shares, moved.where(F.col("household_id") == founder)))
+    return members.union(offered).groupBy("household_id").agg(
+        F.min_by("segment", F.struct("distance", "segment")).alias("segment")
+    )
 
 
 def spending_segments(tagged: DataFrame, segments: int = 6) -> Segmentation:
     """Split the households into `segments`; fewer only if there are fewer different spending profiles."""
     spark = tagged.sparkSession
     spent = materialize(charges(tagged).groupBy("household_id", "category").agg(F.sum(-F.col("amount")).alias("spent")))
-    # Only the categories that the shared lookup calls an expense occur here.
-    categories = sorted(row.category for row in spent.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"Spending profiles hold at most {MAX_CATEGORIES} expense categories.")
-    centre_schema = "segment int, households bigint, category string, share double"
-    if not categories:
-        no_members = local_frame(spark, [], "household_id bigint, top_category string, segment int, distance double")
-        return Segmentation(no_members, local_frame(spark, [], centre_schema))
-
-    profiles = materialize(_profiles(spent, categories))
-    assigned = _assigned(profiles, _fitted_centres(profiles, segments))
-    means, sizes = _means(assigned)
-    distance = F.element_at(_distances(means), F.col("segment")).alias("distance")
-    centre_rows = [
-        (segment, size, category, share)
-        for segment, (size, mean) in enumerate(zip(sizes, means), 1)
-        for category, share in zip(categories, mean)
-    ]
-    members = assigned.select("household_id", "top_category", "segment", distance)
-    return Segmentation(members, local_frame(spark, centre_rows, centre_schema))
+    if spent.isEmpty():
+        return Segmentation(
+            local_frame(spark, [], "household_id bigint, top_category string, segment int, distance double"),
+            local_frame(spark, [], "segment int, households bigint, category string, share double"),
+        )
+    households = spent.groupBy("household_id").agg(
+        F.min_by("category", F.struct(-F.col("spent"), "category")).alias("top_category"),
+        F.sum("spent").cast("double").alias("all_spent"),
+    )
+    share = (F.col("spent") / F.col("all_spent")).alias("share")
+    shares = materialize(join_lookup(spent, households, ["household_id"]).select("household_id", "category", share))
+
+    assigned = _clustered(shares, segments)
+    # Where k-means leaves a segment empty, the worst-fitted household founds another.
+    while True:
+        centres = _centres(shares, assigned)
+        members = materialize(_distances(shares, assigned, centres))
+        filled, worst = members.agg(F.max("segment"), F.max(F.struct("distance", "household_id"))).first()
+        if filled == segments or worst.distance < _SAME_PROFILE:
+            return Segmentation(households.drop("all_spent").join(members, "household_id"), centres)
+        assigned = materialize(_split_off(shares, members, worst.household_id, filled + 1))

@@ -63,6 +63,15 @@ def test_peers_among_many_symbols_of_which_a_third_are_copies(spark, monkeypatch
     check_peers(substitutes.approx_correlated_peers(as_frame(spark, returns)), returns)
 
 
+def test_peers_among_unrelated_series_and_all_true_peers_at_full_reach(spark):
+    matrix = np.random.default_rng(0).normal(0, 0.04, (1_500, 24))
+    returns = {f"S{index:04}": series for index, series in enumerate(matrix)}
+    check_peers(substitutes.approx_correlated_peers(as_frame(spark, returns)), returns)
+    exact = substitutes.approx_correlated_peers(as_frame(spark, returns), reach=1)
+    true_peers = np.argsort(-np.corrcoef(matrix), axis=1)[:, 1:6]
+    assert [int(row[2][1:]) for row in sorted(rows_of(exact))] == true_peers.ravel().tolist()
+
+
 def test_peers_when_there_are_fewer_than_five(spark):
     returns = random_returns(3)
     check_peers(substitutes.approx_correlated_peers(as_frame(spark, returns)), returns)
@@ -114,7 +123,7 @@ def test_minimum_variance_of_the_sample(spark, sample_dir, sample_returns):
 
 
 def test_minimum_variance_of_odd_and_overlong_lists(spark, monkeypatch):
-    monkeypatch.setattr(minimum_variance, "MAX_SYMBOLS_PER_TASK", 100)
+    monkeypatch.setattr(minimum_variance, "SYMBOLS_PER_BLOCK", 16)
     returns = random_returns(150)
     returns |= {
         "FLAT": np.zeros(24), "TWIN": returns["S0001"], "HEDGE": -returns["S0001"], "WILD": returns["S0002"] * 500

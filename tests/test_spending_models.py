@@ -185,6 +185,21 @@ def test_segments_when_most_households_spend_alike(spark, different):
     assert check_segments(segments.spending_segments(tagged_frame(spark, rows)).members, charges) == pytest.approx(0)
 
 
+def test_segments_over_twenty_thousand_categories(spark):
+    charges = [(number % 24, f"Rare {number}", Decimal(-1)) for number in range(20_000)]
+    charges += [(household, f"Main {household % 6}", Decimal(-5_000)) for household in range(24)]
+    rows = [(household, date(2026, 1, 1), None, category, "Expense", amount) for household, category, amount in charges]
+    assert check_segments(segments.spending_segments(tagged_frame(spark, rows)).members, charges) < 0.01
+
+
+def test_segments_that_k_means_leaves_empty_are_founded_afterwards(spark, monkeypatch):
+    all_in_one = spark.range(10).selectExpr("id AS household_id", "1 AS segment")
+    monkeypatch.setattr(segments, "_clustered", lambda *_: all_in_one)
+    charges = [(household, f"Main {household % 3}", Decimal(-5)) for household in range(10)]
+    rows = [(household, date(2026, 1, 1), None, category, "Expense", amount) for household, category, amount in charges]
+    assert check_segments(segments.spending_segments(tagged_frame(spark, rows)).members, charges) == pytest.approx(0)
+
+
 def test_anomaly_scores_put_planted_oddities_first(spark):
     rng = np.random.default_rng(0)
     rent = [(date(2025, month, 2), f"Landlord {month}", "Rent", "-900") for month in range(1, 13)]
