@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from hearthbook.catalog import entry_points
+from hearthbook.jobs.pages import PAGES
 from hearthbook.jobs.refresh import JOBS, HouseholdsFailed
 from hearthbook.session import build_session
 
@@ -16,6 +17,8 @@ HOUSEHOLDS_FAILED = 3
 _OPTIONS = {
     "output_dir": {"help": "folder for the job's outputs", "required": True},
     "drop_dir": {"help": "folder with a household_id=<n> folder per household", "required": True},
+    "page": {"choices": PAGES, "help": "the table to show"},
+    "pages_dir": {"help": "a folder in which to publish all tables of both pages"},
     "as_of": {"type": date.fromisoformat, "help": "the date of the run"},
     "start": {"type": date.fromisoformat, "help": "the first day of price history"},
     "loaded_as_of": {"type": date.fromisoformat, "help": "the snapshot date of the loaded exports"},

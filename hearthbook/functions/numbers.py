@@ -63,6 +63,11 @@ def total(amount: Column | str, dtype: str = MONEY) -> Column:
     return or_zero(F.sum(amount), dtype)
 
 
+def if_all_known(amount: Column | str, summed: Column) -> Column:
+    """Aggregate: `summed`, or null if any amount is null, as an earlier sum is that was too large to hold."""
+    return F.when(F.every(F.isnotnull(amount)), summed)
+
+
 def to_cents(amount: Column | str) -> Column:
     """Money as whole cents, 0 for null. Where a row feeds many sums, integers add several times faster."""
     return (F.coalesce(amount, F.lit(0)) * 100).cast("bigint")

@@ -1,4 +1,4 @@
-"""Updating the multi-year ledgers, and the cash-flow page. The households' own sheets are never changed."""
+"""Updating the multi-year ledgers. The households' own sheets are never changed."""
 
 from datetime import date
 from functools import partial
@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 from hearthbook.jobs import outputs, reports
 from hearthbook.jobs.loading import quarantine
 from hearthbook.jobs.status import household_status, write_status
-from hearthbook.operators import cash_flow
+from hearthbook.operators.budget import keep_booked_years
+from hearthbook.operators.cash_flow import ledger_totals
 from hearthbook.plans.books import Budgets, DownloadedBudgets, Sheets
 from hearthbook.rules import DEFAULT_AS_OF, OUTLIER_RULES, OutlierRules
-from hearthbook.sources import alert_logs, inbox
+from hearthbook.sources import inbox
 from hearthbook.toolkit.frames import run_together, stack
-from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope
-
-
-def _without_households_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return join_lookup(rows, others.select("household_id").distinct(), ["household_id"], "left_anti")
+from hearthbook.toolkit.scratch import materialize, output_folder, tidy_scratch
 
 
 def set_aside_sheets(root: str, sheets: Sheets) -> None:
@@ -27,15 +23,27 @@ def set_aside_sheets(root: str, sheets: Sheets) -> None:
     outputs.REJECTED_SHEETS.merge(root, sheets.layouts.where(F.col("status") != inbox.OK), scope=sheets.layouts)
 
 
-def write_budget_ledger(root: str, ledger: DataFrame) -> None:
-    """Replace the stored ledger, and its totals, of every household in `ledger`."""
+def write_budget_ledger(root: str, book: Budgets) -> DataFrame:
+    """Book the years into the stored ledger and its totals. Returns the sheets with just these years booked.
+
+    The stored ledger also keeps the years that earlier runs booked. It is replaced for every household with a sheet
+    or a year in the book, so a sheet that is missing or rejected now has no rows until it is mended.
+    """
+    ledger = stored = materialize(book.updated_ledger)
+    if outputs.BOOKED_YEARS.exists(book.spark, root):
+        valid_sheets = book.layouts.where(F.col("status") == inbox.OK)
+        stored = materialize(keep_booked_years(ledger, outputs.BOOKED_YEARS.read(book.spark, root), valid_sheets))
+    covered = stack(book.sheets.select("household_id"), book.years.select("household_id"))
     run_together(
-        ledger.sparkSession,
-        partial(outputs.LEDGER.merge, root, ledger),
-        partial(outputs.LEDGER_TOTALS.merge, root, cash_flow.ledger_totals(ledger)),
+        book.spark,
+        partial(outputs.BOOKED_YEARS.merge, root, ledger.where("updated")),
+        partial(outputs.LEDGER.merge, root, stored, covered),
+        partial(outputs.LEDGER_TOTALS.merge, root, ledger_totals(stored), covered),
     )
+    return ledger
 
 
+@tidy_scratch
 def read_budget_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The budget sheets as one row per line and year. Also writes the list of lines and the rejected sheets."""
     root = output_folder(spark, output_dir)
@@ -48,36 +56,19 @@ def read_budget_ledger(spark: SparkSession, data_dir: str, output_dir: str | Non
     return sheets.ledger
 
 
-def _backfill(root: str, book: Budgets) -> DataFrame:
-    ledger = materialize(book.updated_ledger)
-    run_together(
-        ledger.sparkSession,
-        partial(write_budget_ledger, root, ledger),
-        partial(reports.set_aside_exports, root, book),
-        partial(set_aside_sheets, root, book),
-    )
-    return ledger
+def backfill(root: str, book: Budgets) -> DataFrame:
+    """`write_budget_ledger`, with a record of the exports and sheets that could not be used."""
+    writers = (write_budget_ledger, reports.set_aside_exports, set_aside_sheets)
+    return run_together(book.spark, *[partial(write, root, book) for write in writers])[0]
 
 
+@tidy_scratch
 def backfill_budget_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book every loaded year of transactions into the ledgers, write them, and return them."""
-    book = Budgets(spark, data_dir, reused=["exports"])
-    return _backfill(output_folder(spark, output_dir), book)
-
-
-def _close_ledgers(root: str, book: Budgets) -> DataFrame:
-    """Write the updated ledgers. A household without a year to book keeps what an earlier run wrote for it."""
-    ledger = materialize(book.updated_ledger)
-    closed_earlier = _without_households_of(outputs.LEDGER.read(ledger.sparkSession, root), book.years)
-    write_budget_ledger(root, _without_households_of(ledger, closed_earlier))
-    return ledger
-
-
-def _publish_alerts(root: str, alerts: DataFrame, as_of: date) -> None:
-    writes = (partial(outputs.ALERTS.merge, root, alerts), partial(reports.write_logs, root, alerts, as_of))
-    run_together(alerts.sparkSession, *writes)
+    return backfill(outputs.loaded_folder(spark, output_dir), Budgets(spark, data_dir, reused=["exports"]))
 
 
+@tidy_scratch
 def close_budget_year(
     spark: SparkSession,
     data_dir: str,
@@ -92,11 +83,12 @@ def close_budget_year(
     keeps its ledger as it is, and the job's status table says why.
     """
     root = output_folder(spark, output_dir)
-    book = DownloadedBudgets(spark, data_dir, outlier_rules, reused=["tagged", "pivot", "resolved"])
+    book = DownloadedBudgets(spark, data_dir, outlier_rules, reused=["pivot", "resolved"])
     ledger, *_ = run_together(
         spark,
-        partial(_close_ledgers, root, book),
-        lambda: _publish_alerts(root, book.alerts, as_of),
+        partial(write_budget_ledger, root, book),
+        partial(reports.write_logs, root, book, as_of),
+        lambda: outputs.ALERTS.merge(root, book.alerts),
         *reports.report_writers(root, book),
         partial(set_aside_sheets, root, book),
         lambda: quarantine(root, book.files, book.checked),
@@ -104,37 +96,3 @@ def close_budget_year(
     status = household_status(book.files, book.checked, required=[inbox.TRANSACTIONS])
     write_status(root, "budget", status, ledger.where("updated"), run_id)
     return ledger
-
-
-def publish_cash_flow_page(root: str, sheets: Sheets) -> DataFrame:
-    """Publish the page from the ledgers and alert logs in `root`. Returns its yearly figures.
-
-    A household for which no ledger was written is shown from its own sheets.
-    """
-    spark = sheets.spark
-    written = outputs.LEDGER.read(spark, root)
-    ledger = stack(written, _without_households_of(sheets.ledger, written))
-    flow, items = run_together(
-        spark,
-        lambda: materialize(cash_flow.cash_flow(ledger)),
-        lambda: alert_logs.parse_log_lines(alert_logs.scan_log_lines(spark, root)),
-    )
-    run_together(
-        spark,
-        partial(outputs.CASH_FLOW_PAGE.replace, root, cash_flow.cash_flow_page(flow, items)),
-        partial(outputs.CASH_FLOW_SERIES.replace, root, cash_flow.cash_flow_series(flow)),
-        partial(outputs.RECENT_LEDGERS.replace, root, cash_flow.ledger_by_year(ledger)),
-        partial(outputs.ALERT_ITEMS.replace, root, items),
-    )
-    return outputs.CASH_FLOW_PAGE.read(spark, root)
-
-
-@scratch_scope()
-def cash_flow_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Update the ledgers and alert logs from the loaded transactions, then publish the cash-flow page."""
-    root = output_folder(spark, output_dir)
-    book = Budgets(spark, data_dir, reused=["exports"])
-    run_together(spark, lambda: reports.write_logs(root, book.alerts, as_of), partial(_backfill, root, book))
-    return publish_cash_flow_page(root, book)

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import newest_first
@@ -12,29 +12,44 @@ from hearthbook.jobs import outputs
 from hearthbook.operators import prices, transactions
 from hearthbook.operators.transactions import EXPORT, HOUSEHOLD_YEAR
 from hearthbook.rules import DEFAULT_AS_OF, SECONDARY
-from hearthbook.sources import broker_files, inbox, transaction_files, workbooks
-from hearthbook.sources.tables import read_table
-from hearthbook.toolkit.frames import first_per_key, run_together, stack
+from hearthbook.sources import broker_files, drop_folders, inbox, transaction_files
+from hearthbook.sources.tables import IMPORTED_FILES, SCHEMAS, has_table, read_table
+from hearthbook.toolkit.frames import first_per_key, local_frame, run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope
+from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope, tidy_scratch
 
 STORED = "stored"
 INBOX = "inbox"
 
 
+@tidy_scratch
 def import_drop_folders(spark: SparkSession, data_dir: str, drop_dir: str) -> DataFrame:
-    """Make the `inbox_files` and `budget_sheets` of a new data folder from `<drop_dir>/household_id=<n>/`.
+    """Take the new and changed files of `<drop_dir>/household_id=<n>/` into the data folder, however often it is run.
 
-    Returns the newest download of each kind that was found.
+    A file has changed if its time or size has; no other file is opened, and one that was removed stays imported.
+    Returns every imported file with this run's `outcome`, and whether it `is_newest` of any kind of download.
     """
-    files = inbox.scan_drop_folders(spark, drop_dir)
-    texts = inbox.as_text_files(files.where(~F.col("file_name").endswith(".xlsx")))
-    run_together(
-        spark,
-        partial(texts.write.parquet, f"{data_dir}/inbox_files.parquet"),
-        partial(workbooks.read_budget_workbooks(files).write.parquet, f"{data_dir}/budget_sheets.parquet"),
+    if has_table(spark, data_dir, "inbox_files"):
+        raise ValueError(f"{data_dir} already has a table inbox_files, which imported files would hide.")
+    state = F.struct("modified_at", "size_bytes")
+    stored = IMPORTED_FILES.read(spark, data_dir)
+    known = stored.select("file_id", state.alias("was"))
+    listed = drop_folders.list_files(spark, drop_dir).join(known, "file_id", "left")
+    outcome = F.when(F.isnull("was"), "added").when(F.col("was") != state, "changed")
+    arrived = materialize(listed.withColumn("outcome", outcome).dropna(subset="outcome"))
+    if not (arrived.isEmpty() and IMPORTED_FILES.exists(spark, data_dir)):
+        import_no = F.lit((stored.agg(F.max("import_no")).first()[0] or 0) + 1)
+        files = drop_folders.read_files(arrived, drop_dir)
+        IMPORTED_FILES.merge(data_dir, files.withColumns({"digest": F.sha2("content", 256), "import_no": import_no}))
+
+    files = IMPORTED_FILES.read(spark, data_dir)
+    newest = inbox.latest_snapshot(files).select("file_id", F.lit(True).alias("is_newest")).distinct()
+    return (
+        files.join(arrived.select("file_id", "outcome"), "file_id", "left")
+        .join(newest, "file_id", "left")
+        .fillna({"outcome": "kept", "is_newest": False})
+        .select("household_id", "file_name", "modified_at", "size_bytes", "digest", "outcome", "is_newest")
     )
-    return inbox.latest_snapshot(read_table(spark, data_dir, "inbox_files"))
 
 
 def quarantine(root: str, files: DataFrame, checked: DataFrame) -> None:
@@ -128,11 +143,11 @@ def merge_transaction_exports(spark: SparkSession, data_dir: str, output_dir: st
 def merge_downloads(root: str, downloads: DataFrame) -> None:
     """Merge price downloads into the price table, rewriting only the days of which they bring a new version.
 
-    The closes are written before the new versions are recorded as seen. So merging a download again, also
-    after a stop between the two writes, gives the same table.
+    Only the months that the downloads touch are read. The closes are written before the new versions are recorded
+    as seen. So merging a download again, also after a stop between the two writes, gives the same table.
     """
     spark, day = downloads.sparkSession, ["symbol", "price_date"]
-    seen = outputs.PRICE_VERSIONS.read(spark, root)
+    seen = outputs.PRICE_VERSIONS.read_shards_of(root, downloads)
     unseen = materialize(prices.usable_prices(downloads).distinct().join(seen, [*day, "fetched_at"], "left_anti"))
     versions = unseen.unionByName(join_lookup(seen, unseen.select(*day).distinct(), day, "left_semi"))
     run_together(
@@ -143,19 +158,30 @@ def merge_downloads(root: str, downloads: DataFrame) -> None:
     outputs.PRICE_VERSIONS.merge(root, unseen)
 
 
+def _unmerged_price_files(spark: SparkSession, data_dir: str, root: str) -> list[Row]:
+    """The files of `daily_prices` that are new or have changed. Like any scan's plan, this holds a row per file."""
+    listing = spark.read.format("binaryFile").load(f"{data_dir}/daily_prices.parquet")
+    modified = F.unix_micros("modificationTime").alias("modified")
+    files = listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"), modified)
+    return files.join(outputs.MERGED_PRICE_FILES.read(spark, root), files.columns, "left_anti").collect()
+
+
 def merge_price_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep one close per symbol and day, taking in late rows and corrections. Returns the price table.
 
-    Without a table, one is first built from the downloads fetched before `as_of`, and the later ones are
-    merged into it.
+    Only the files of `daily_prices` that no earlier run has merged are read. Without a table, one is first built
+    from the downloads fetched before `as_of`, and the later ones are merged into it.
     """
     root = output_folder(spark, output_dir)
-    downloads = read_table(spark, data_dir, "daily_prices")
-    if not outputs.PRICE_VERSIONS.exists(spark, root):
-        is_history = F.col("fetched_at") < F.lit(as_of).cast("timestamp_ntz")
-        merge_downloads(root, downloads.where(is_history))
-        downloads = downloads.where(~is_history)
-    merge_downloads(root, downloads)
+    if files := _unmerged_price_files(spark, data_dir, root):
+        reader = spark.read.schema(SCHEMAS["daily_prices"]).option("basePath", data_dir)
+        downloads = reader.parquet(*[file.file_path for file in files])
+        if not outputs.PRICE_VERSIONS.exists(spark, root):
+            is_history = F.col("fetched_at") < F.lit(as_of).cast("timestamp_ntz")
+            merge_downloads(root, downloads.where(is_history))
+            downloads = downloads.where(~is_history)
+        merge_downloads(root, downloads)
+        outputs.MERGED_PRICE_FILES.merge(root, local_frame(spark, files, outputs.MERGED_PRICE_FILES.schema))
     return outputs.PRICES.read(spark, root)

@@ -11,7 +11,7 @@ from hearthbook.rules import DEFAULT_AS_OF, HISTORY_START
 from hearthbook.sources.csv_outputs import write_market_stats
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, output_folder
+from hearthbook.toolkit.scratch import materialize, output_folder, tidy_scratch
 
 # The outputs' names and the columns that they hold.
 _PER_SYMBOL = {"mean": "mean_return", "std": "volatility", "income": "amount"}
@@ -30,6 +30,7 @@ def _long_form(rows: DataFrame, statistics: dict[str, str]) -> DataFrame:
     return rows.unpivot(["household_id", *pairs.PAIR], values, "statistic", "value")
 
 
+@tidy_scratch
 def market_statistics(
     spark: SparkSession,
     data_dir: str,

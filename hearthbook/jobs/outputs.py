@@ -1,8 +1,19 @@
 """The Parquet tables that the jobs keep in their output folder. Read one with `<TABLE>.read(spark, folder)`."""
 
+from pyspark.sql import SparkSession
+
 from hearthbook.operators.categories import MONTHS
 from hearthbook.rules import YEARS_SHOWN
-from hearthbook.sources.versions import Table
+from hearthbook.sources.versions import BY_PRICE_MONTH, Table
+from hearthbook.toolkit.scratch import output_folder
+
+LOADED = "loaded"
+
+
+def loaded_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where snapshots, reports and ledgers of the loaded exports go, so that they never replace the drop folders'."""
+    return f"{output_folder(spark, output_dir)}/{LOADED}"
+
 
 _HOUSEHOLD = ("household_id",)
 _HOUSEHOLD_YEAR = ("household_id", "year")
@@ -86,6 +97,8 @@ ALERTS = Table(
     partition_by=_YEAR,
     sort_by=("household_id", "alert_no"),
 )
+# The export behind each text log, by which a household's newest log is known.
+LOGGED_EXPORTS = Table("logged_exports", "household_id bigint, year int, exported_at timestamp_ntz", _HOUSEHOLD_YEAR)
 
 # Budgets.
 BUDGET_LINES = Table(
@@ -101,17 +114,24 @@ LEDGER = Table(
     _HOUSEHOLD,
     partition_by=_YEAR,
 )
+# Every year that a run has booked. The ledger is made from these and the sheets, so a broken sheet loses none.
+BOOKED_YEARS = Table("booked_years", LEDGER.schema, key=("household_id", "txn_type", "year"))
 LEDGER_TOTALS = Table(
     "ledger_totals", "household_id bigint, txn_type string, year int, amount decimal(18,2)", _HOUSEHOLD
 )
 
 # Prices: every distinct usable row ever downloaded, and the close that counts for each symbol and day.
-PRICE_VERSIONS = Table("price_versions", "symbol string, price_date date, close double, fetched_at timestamp_ntz")
+PRICE_VERSIONS = Table(
+    "price_versions", "symbol string, price_date date, close double, fetched_at timestamp_ntz", shard_by=BY_PRICE_MONTH
+)
 PRICES = Table(
     "prices",
     "symbol string, price_date date, close double, fetched_at timestamp_ntz, versions bigint",
     key=("symbol", "price_date"),
+    shard_by=BY_PRICE_MONTH,
 )
+# The files of `daily_prices` whose rows have been merged.
+MERGED_PRICE_FILES = Table("merged_price_files", "file_path string, file_size bigint, modified bigint")
 
 # What the two dashboard pages show.
 PORTFOLIO_PAGE = Table(
@@ -138,6 +158,9 @@ RECENT_LEDGERS = Table(
     sort_by=("household_id", "row_no"),
 )
 ALERT_ITEMS = Table("pages/alert_items", "household_id bigint, year int, line_no bigint, kind string, message string")
+ALERT_PANEL = Table(
+    "pages/alert_panel", "household_id bigint, line_no bigint, run_label string, kind string, message string"
+)
 
 # Models.
 MODEL_QUALITY = Table(

@@ -1,4 +1,4 @@
-"""From broker downloads to dated holdings snapshots, and from the newest snapshot to the portfolio page."""
+"""From broker downloads to dated holdings snapshots."""
 
 from datetime import date, timedelta
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.jobs import outputs
 from hearthbook.jobs.status import DONE, household_status, write_status
-from hearthbook.operators import allocation, holdings, income, positions
+from hearthbook.operators import holdings, income, positions
 from hearthbook.plans.books import Portfolios
 from hearthbook.rules import DEFAULT_AS_OF, PORTFOLIO_RULES, PRIMARY, SECONDARY, PortfolioRules
 from hearthbook.sources import broker_files, inbox
@@ -73,7 +73,7 @@ def portfolio_sync(
     """
     root = output_folder(spark, output_dir)
     sync = _sync_inbox(spark, data_dir, rules)
-    write_holdings(sync.holdings, root, as_of)
+    write_holdings(sync.holdings, root, as_of, sync.status.where(F.col("status") == DONE))
     snapshot = read_holdings(spark, root, as_of)
     write_status(root, "portfolio", sync.status, snapshot, run_id)
     return snapshot
@@ -91,11 +91,11 @@ def build_holdings(
 
     Households that lack the primary broker's positions or income get no rows and are reported.
     """
-    root = output_folder(spark, output_dir)
+    root = outputs.loaded_folder(spark, output_dir)
     book = Portfolios(spark, data_dir, rules)
     run_together(
         spark,
-        partial(write_holdings, book.holdings, root, as_of),
+        partial(write_holdings, book.holdings, root, as_of, book.complete_households),
         partial(outputs.INCOMPLETE_HOUSEHOLDS.merge, root, book.incomplete_households, scope=book.newest),
     )
     return read_holdings(spark, root, as_of)
@@ -145,24 +145,3 @@ def merge_holdings_snapshot(
         root, sync.holdings, fresh.select("household_id", F.col("modified_at").alias("downloaded_at")), as_of
     )
     return outputs.HOLDINGS.read(spark, root).drop("downloaded_at")
-
-
-@scratch_scope()
-def publish_portfolio_page(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the figures and the chart data of the newest snapshot in `root`. Returns the figures."""
-    totals = materialize(allocation.class_totals(read_holdings(spark, root)))
-    run_together(
-        spark,
-        partial(outputs.PORTFOLIO_PAGE.replace, root, allocation.portfolio_page(totals)),
-        partial(outputs.ALLOCATION_SHARES.replace, root, allocation.allocation_shares(totals)),
-    )
-    return outputs.PORTFOLIO_PAGE.read(spark, root)
-
-
-def portfolio_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Save a snapshot of the loaded exports, then publish the portfolio page. Returns its display text."""
-    root = output_folder(spark, output_dir)
-    build_holdings(spark, data_dir, root, as_of)
-    return publish_portfolio_page(spark, root)

@@ -15,7 +15,7 @@ from hearthbook.sources import alert_logs
 from hearthbook.sources.mapping_files import TYPES
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import output_folder, scratch_scope
+from hearthbook.toolkit.scratch import scratch_scope, tidy_scratch
 
 SHARED = "shared"
 
@@ -37,56 +37,64 @@ def write_lookup(root: str, spending: Spending) -> None:
     outputs.CATEGORY_LOOKUP.merge(root, entries.repartition("year", "owner"), scope=owners)
 
 
-def write_logs(root: str, alerts: DataFrame, as_of: date) -> DataFrame:
-    """Write the text log of every household and year among the alerts. Returns the logs' lines."""
-    lines = alert_logs.render_alert_log(alerts, as_of)
+def write_logs(root: str, book: Budgets, as_of: date) -> DataFrame:
+    """Write the text log of each of the book's households and years. Returns the logs' lines."""
+    lines = alert_logs.render_alert_log(book.alerts, as_of)
     alert_logs.write_log_lines(lines, root)
+    outputs.LOGGED_EXPORTS.merge(root, book.years)
     return lines
 
 
-def report_writers(root: str, spending: Spending) -> list[Callable[[], None]]:
+def report_writers(root: str, book: Spending) -> list[Callable[[], None]]:
     """The writes of lookup, register and monthly summary. Each replaces only the given households' years."""
-    return [
-        partial(write_lookup, root, spending),
-        lambda: outputs.REGISTER.merge(root, transactions.transaction_register(spending.tagged), spending.years),
-        lambda: outputs.MONTHLY_SUMMARY.merge(root, categories.monthly_summary(spending.pivot), spending.years),
-    ]
 
+    def write_register() -> None:
+        outputs.REGISTER.merge(root, transactions.transaction_register(book.tagged, book.year_sizes), book.years)
 
+    def write_summary() -> None:
+        outputs.MONTHLY_SUMMARY.merge(root, categories.monthly_summary(book.pivot, book.year_sizes), book.years)
+
+    return [partial(write_lookup, root, book), write_register, write_summary]
+
+
+@tidy_scratch
 def tag_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each household's current transactions per year with their type. Unusable exports are set aside."""
     spending = Spending(spark, data_dir, reused=["exports"])
-    set_aside = partial(set_aside_exports, output_folder(spark, output_dir), spending)
+    set_aside = partial(set_aside_exports, outputs.loaded_folder(spark, output_dir), spending)
     return run_together(spark, lambda: spending.tagged, set_aside)[0]
 
 
+@tidy_scratch
 def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the unmapped categories, unbudgeted categories and abnormal transactions of every year."""
     alerts = Budgets(spark, data_dir).alerts
-    outputs.ALERTS.merge(output_folder(spark, output_dir), alerts)
+    outputs.ALERTS.merge(outputs.loaded_folder(spark, output_dir), alerts)
     return alerts
 
 
 @scratch_scope()
 def write_transaction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four datasets of every household's yearly report, and return the register as read back."""
-    root = output_folder(spark, output_dir)
+    root = outputs.loaded_folder(spark, output_dir)
     book = Budgets(spark, data_dir, reused=["tagged", "pivot"])
     run_together(spark, *report_writers(root, book), lambda: outputs.ALERTS.merge(root, book.alerts))
     return outputs.REGISTER.read(spark, root)
 
 
+@tidy_scratch
 def write_alert_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write each household's yearly alerts as a text file stamped with `as_of`, and return the lines."""
-    return write_logs(output_folder(spark, output_dir), Budgets(spark, data_dir).alerts, as_of)
+    return write_logs(outputs.loaded_folder(spark, output_dir), Budgets(spark, data_dir), as_of)
 
 
+@tidy_scratch
 def read_alert_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Bring the archive of alert logs up to date, then parse all its files back into items by section."""
-    root = output_folder(spark, output_dir)
+    root = outputs.loaded_folder(spark, output_dir)
     write_alert_log(spark, data_dir, root, as_of)
     return alert_logs.parse_log_lines(alert_logs.scan_log_lines(spark, root))

@@ -7,8 +7,8 @@ from hearthbook.operators.outliers import largest_first
 from hearthbook.operators.transactions import HOUSEHOLD_YEAR
 from hearthbook.rules import UNMAPPED
 from hearthbook.toolkit.frames import stack
+from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.ranking import number_rows
-from hearthbook.toolkit.scratch import materialize
 
 _DETAILS = ("txn_type", "category", "txn_count", "amount", "txn_date", "account", "description", "reason")
 
@@ -26,7 +26,20 @@ def alert_feed(years: DataFrame, unmapped: DataFrame, unbudgeted: DataFrame, out
         years.select(*HOUSEHOLD_YEAR, F.lit("none").alias("kind")),
     ]
     stacked = stack(*[rows.withColumn("section", F.lit(place)) for place, rows in enumerate(sections)])
-    alerts = materialize(stacked.select(*HOUSEHOLD_YEAR, "section", "topic", "line_no", "kind", *_DETAILS))
-    numbered = number_rows(alerts, HOUSEHOLD_YEAR, ["section", "topic", *largest_first()], "alert_no")
+    alerts = stacked.select(*HOUSEHOLD_YEAR, "section", "topic", "line_no", "kind", *_DETAILS)
+    order = ["section", "topic", *largest_first()]
+    numbered = number_rows(alerts, HOUSEHOLD_YEAR, order, "alert_no", years.select(*HOUSEHOLD_YEAR, "line_count"))
     feed = numbered.where((F.col("kind") != "none") | (F.col("alert_no") == 1))
     return feed.select(*HOUSEHOLD_YEAR, "alert_no", "kind", *_DETAILS)
+
+
+def alert_panel(households: DataFrame, newest_logs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each household's `items`, with the year of its newest log as `run_label`.
+
+    A household without items gets one row of kind `none`, whose label is null if it has no log either.
+    """
+    labels = newest_logs.select("household_id", F.col("year").cast("string").alias("run_label"))
+    labelled = households.select("household_id").distinct().join(labels, "household_id", "left")
+    clean = labelled.join(items.select("household_id").distinct(), "household_id", "left_anti")
+    panel = stack(join_lookup(items, labelled, ["household_id"], "inner"), clean).fillna({"line_no": 0, "kind": "none"})
+    return panel.select("household_id", "line_no", "run_label", "kind", "message")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.numbers import as_money, or_zero, total
+from hearthbook.functions.numbers import as_money, if_all_known, or_zero, total
 from hearthbook.operators.lookups import latest_entries
 from hearthbook.operators.transactions import HOUSEHOLD_YEAR
 from hearthbook.rules import BUDGET_TYPES, CATCH_ALL_LINE, EXPENSE
@@ -84,8 +84,7 @@ def fill_budget_lines(lines: DataFrame, years: DataFrame, booked: DataFrame) ->
 
 def budget_rollup(resolved: DataFrame, lines: DataFrame, years: DataFrame) -> DataFrame:
     """The year's amount for every budget line, with the number of `categories` behind it."""
-    # A total is null only if it was too large to hold, and must not be booked as if it were 0.
-    amount = F.when(F.every(F.isnotnull("total")), total("total"))
+    amount = if_all_known("total", total("total"))
     booked = (
         budget_amounts(resolved.dropna(subset="row_no"), "total")
         .groupBy(*LEDGER_CELL)
@@ -104,6 +103,18 @@ def upsert_budget_year(ledger: DataFrame, rollup: DataFrame) -> DataFrame:
     return chosen.select(*LEDGER_CELL, "entry.*", "updated")
 
 
+def keep_booked_years(ledger: DataFrame, booked_earlier: DataFrame, valid_sheets: DataFrame) -> DataFrame:
+    """Put the years that earlier runs booked into a ledger, in place of the sheets' own figures for them.
+
+    A year that is `updated` in the ledger stays as it is there, and a missing or rejected sheet gets no rows.
+    """
+    sheet_year = [*_SHEET, "year"]
+    of_valid_sheets = join_lookup(booked_earlier, valid_sheets.select(*_SHEET), _SHEET, "left_semi")
+    booked_now = ledger.where("updated").select(sheet_year).distinct()
+    kept = join_lookup(of_valid_sheets, booked_now, sheet_year, "left_anti")
+    return join_lookup(ledger, kept.select(sheet_year).distinct(), sheet_year, "left_anti").unionByName(kept)
+
+
 def budget_update_review(ledger: DataFrame, rollup: DataFrame) -> DataFrame:
     """The cells that an upsert would add, zero or otherwise change."""
     old, new = F.col("old_amount"), F.col("new_amount")

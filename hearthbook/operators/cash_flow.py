@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import formats
 from hearthbook.functions.dates import month_starts
-from hearthbook.functions.numbers import as_money, guarded_percent, guarded_ratio, or_zero, total
+from hearthbook.functions.numbers import as_money, guarded_percent, guarded_ratio, if_all_known, or_zero, total
 from hearthbook.operators.budget import budget_amounts
 from hearthbook.operators.transactions import HOUSEHOLD_YEAR, in_year
 from hearthbook.rules import EXPENSE, INCOME, YEARS_SHOWN
@@ -33,7 +33,8 @@ def _with_savings(sides: DataFrame) -> DataFrame:
 
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """The `amount` of each sheet and year, always summed from the lines."""
-    return ledger.groupBy("household_id", "txn_type", "year").agg(total("amount").alias("amount"))
+    amount = if_all_known("amount", total("amount")).alias("amount")
+    return ledger.groupBy("household_id", "txn_type", "year").agg(amount)
 
 
 def recent_years(rows: DataFrame, owner: Sequence[str], years: int = YEARS_SHOWN) -> DataFrame:
@@ -48,7 +49,9 @@ def cash_flow(ledger: DataFrame, years: int = YEARS_SHOWN) -> DataFrame:
     The two sheets keep their years separately; a side counts as 0 in a year that only the other shows.
     """
     shown = recent_years(ledger_totals(ledger), ["household_id", "txn_type"], years)
-    return _with_savings(shown.groupBy(*HOUSEHOLD_YEAR).agg(*_sides()))
+    amounts = {side: F.when(F.col("txn_type") == side, F.col("amount")).otherwise(0) for side in (INCOME, EXPENSE)}
+    sides = [if_all_known(amount, total(amount)).alias(side.lower()) for side, amount in amounts.items()]
+    return _with_savings(shown.groupBy(*HOUSEHOLD_YEAR).agg(*sides))
 
 
 def latest_year_review(flow: DataFrame) -> DataFrame:

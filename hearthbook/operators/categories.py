@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions import formats
-from hearthbook.functions.numbers import to_cents, total, total_of_cents
+from hearthbook.functions.numbers import if_all_known, to_cents, total, total_of_cents
 from hearthbook.operators.transactions import HOUSEHOLD_YEAR, type_lookup
 from hearthbook.rules import EXPENSE, INCOME, NO_CATEGORY, TRANSFER, UNMAPPED
 from hearthbook.toolkit.frames import first_per_key
@@ -41,18 +41,22 @@ def monthly_pivot(tagged: DataFrame) -> DataFrame:
 
 
 def monthly_subtotals(pivot: DataFrame) -> DataFrame:
-    """Add a row per type and a grand total over all types; `level` is `category`, `type` or `total`."""
+    """Add a row per type and a grand total over all types; `level` is `category`, `type` or `total`.
+
+    A figure that is too large for the money type is null, and so is every total that contains it.
+    """
     keys = [*HOUSEHOLD_YEAR, "txn_type", "category"]
     figures = (*MONTHS, "total", "net")
     level = F.when(F.grouping("txn_type") == 1, "total").when(F.grouping("category") == 1, "type")
+    sums = [if_all_known(name, total_of_cents(name)).alias(name) for name in figures]
     return (
-        pivot.withColumns({name: to_cents(name) for name in figures})
+        pivot.withColumns({name: F.when(F.isnotnull(name), to_cents(name)) for name in figures})
         .groupingSets([keys, keys[:-1], keys[:-2]], *keys)
-        .agg(level.otherwise("category").alias("level"), *[total_of_cents(name).alias(name) for name in figures])
+        .agg(level.otherwise("category").alias("level"), *sums)
     )
 
 
-def order_summary(subtotals: DataFrame) -> DataFrame:
+def order_summary(subtotals: DataFrame, year_sizes: DataFrame | None = None) -> DataFrame:
     """Number the rows as the report shows them.
 
     Expense, Income and Transfer come first, then the other types alphabetically, then the grand total. Each
@@ -67,13 +71,16 @@ def order_summary(subtotals: DataFrame) -> DataFrame:
         F.abs("net").desc(),
         "category",
     ]
-    numbered = number_rows(subtotals, HOUSEHOLD_YEAR, report_order, "row_no")
+    numbered = number_rows(subtotals, HOUSEHOLD_YEAR, report_order, "row_no", year_sizes)
     return numbered.select(*HOUSEHOLD_YEAR, "row_no", "level", "txn_type", "category", *MONTHS, "total")
 
 
-def monthly_summary(pivot: DataFrame) -> DataFrame:
-    """The year's report: categories by month, with subtotals, in display order. Reads the pivot twice."""
-    return order_summary(monthly_subtotals(pivot))
+def monthly_summary(pivot: DataFrame, year_sizes: DataFrame | None = None) -> DataFrame:
+    """The year's report: categories by month, with subtotals, in display order.
+
+    Without the `line_count` of each household's year, the pivot is read a second time to measure it.
+    """
+    return order_summary(monthly_subtotals(pivot), year_sizes)
 
 
 def format_report(summary: DataFrame) -> DataFrame:

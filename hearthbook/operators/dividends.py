@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.numbers import PER_SHARE, or_zero, total
+from hearthbook.toolkit.frames import stack
 from hearthbook.toolkit.joins import join_lookup
 
 _DAYS_PER_YEAR = 365
@@ -35,6 +36,36 @@ def prior_year_dividends(dividend_payments: DataFrame, universe: DataFrame, as_o
     )
 
 
+def dividend_adjusted_prices(panel: DataFrame, dividend_payments: DataFrame) -> DataFrame:
+    """Scale every close down by the dividends paid after it, so that price ratios become total returns.
+
+    A payment belongs to the symbol's first row on or after its ex-date, unless that is its very first row. Its share
+    of the last positive close before that row comes off all earlier closes; a share of 1 or more is ignored.
+    """
+    positive = dividend_payments.where(F.col("amount") > 0)
+    paid = positive.groupBy("symbol", F.col("ex_date").alias("day")).agg(F.sum("amount").alias("amount"))
+    next_row = F.min("price_date").over(Window.partitionBy("symbol").orderBy(F.desc("day")))
+    rows = (
+        stack(panel.withColumn("day", F.col("price_date")), paid)
+        .withColumn("price_date", next_row)
+        .dropna(subset="price_date")
+        .groupBy("symbol", "price_date")
+        .agg(F.max("close").alias("close"), F.sum("amount").alias("amount"))
+    )
+    earlier, later = (
+        Window.partitionBy("symbol").orderBy(order("price_date")).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc, F.desc)
+    )
+    previous_close = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(earlier)
+    dividend, factor = F.col("dividend"), F.col("factor")
+    return (
+        rows.withColumn("dividend", or_zero(F.when(F.count("*").over(earlier) > 0, F.col("amount")), PER_SHARE))
+        .withColumn("ratio", F.when(dividend < previous_close, 1 - dividend / previous_close))
+        .withColumn("factor", F.coalesce(F.product("ratio").over(later), F.lit(1.0)))
+        .select("symbol", "price_date", "close", dividend, factor, (F.col("close") * factor).alias("adjusted_close"))
+    )
+
+
 def _newton_step(rate: Column) -> Column:
     """The correction to a continuous rate at which the `flows`, as shares of the price paid, should sum to 1.
 

@@ -11,7 +11,6 @@ from hearthbook.operators.transactions import HOUSEHOLD_YEAR, TRANSACTION_DETAIL
 from hearthbook.rules import OUTLIER_RULES, OutlierRules
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.ranking import cumulative_counts, exact_median, number_rows
-from hearthbook.toolkit.scratch import materialize
 
 _GROUP = (*HOUSEHOLD_YEAR, "category")
 # Spark's quantile sketch is off by at most one over this, as a share of the rows.
@@ -32,7 +31,9 @@ def above_floor(tagged: DataFrame, rules: OutlierRules = OUTLIER_RULES) -> DataF
     return _checked(tagged, rules).where((F.col("amount") > rules.floor) | (F.col("amount") < -rules.floor))
 
 
-def outlier_bounds(tagged: DataFrame, rules: OutlierRules = OUTLIER_RULES) -> DataFrame:
+def outlier_bounds(
+    tagged: DataFrame, rules: OutlierRules = OUTLIER_RULES, year_sizes: DataFrame | None = None
+) -> DataFrame:
     """The exact `bound` of every household, year and category.
 
     A median of at most floor / multiplier leaves the bound at the floor, so all sizes up to that share one
@@ -40,23 +41,25 @@ def outlier_bounds(tagged: DataFrame, rules: OutlierRules = OUTLIER_RULES) -> Da
     """
     size = F.abs("amount")
     own_bin = F.when(size * F.lit(rules.multiplier) > rules.floor, size).otherwise(Decimal(0))
-    histogram = materialize(
+    histogram = (
         _checked(tagged, rules)
         .groupBy(*_GROUP, own_bin.alias("bin"))
         .agg(F.max(size).alias("size"), F.count(size).alias("frequency"), F.count("*").alias("txn_count"))
         .drop("bin")
     )
     groups = (
-        cumulative_counts(histogram, _GROUP, "size")
+        cumulative_counts(histogram, _GROUP, "size", year_sizes)
         .groupBy(*_GROUP)
         .agg(exact_median("size").alias("median"), F.sum("txn_count").alias("txn_count"))
     )
     return groups.select(*_GROUP, _bound(F.col("median"), rules).alias("bound"))
 
 
-def abnormal_transactions(tagged: DataFrame, rules: OutlierRules = OUTLIER_RULES) -> DataFrame:
+def abnormal_transactions(
+    tagged: DataFrame, rules: OutlierRules = OUTLIER_RULES, year_sizes: DataFrame | None = None
+) -> DataFrame:
     """The transactions whose size is strictly above their category's `bound`, each with a `reason`."""
-    bounded = join_lookup(above_floor(tagged, rules), outlier_bounds(tagged, rules), _GROUP, "inner")
+    bounded = join_lookup(above_floor(tagged, rules), outlier_bounds(tagged, rules, year_sizes), _GROUP, "inner")
     reason = F.format_string(
         '|Amount| exceeds normal range for "%s" (threshold %s)', "category", formats.dollars(F.col("bound"))
     )
@@ -75,9 +78,9 @@ def largest_first() -> list[Column]:
     return [F.abs("amount").desc(), F.col("line_no")]
 
 
-def rank_outliers(outliers: DataFrame) -> DataFrame:
+def rank_outliers(outliers: DataFrame, year_sizes: DataFrame | None = None) -> DataFrame:
     """Number each household's abnormal transactions of a year as `outlier_no`, the largest first."""
-    ranked = number_rows(materialize(outliers), HOUSEHOLD_YEAR, largest_first(), "outlier_no")
+    ranked = number_rows(outliers, HOUSEHOLD_YEAR, largest_first(), "outlier_no", year_sizes)
     return ranked.select(*HOUSEHOLD_YEAR, "line_no", "outlier_no", "txn_date", *TRANSACTION_DETAILS, "bound", "reason")
 
 

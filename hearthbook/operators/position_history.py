@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import weekday_date, weekday_number
-from hearthbook.functions.numbers import QUANTITY, as_money, or_zero, total
+from hearthbook.functions.numbers import QUANTITY, as_money, guarded_ratio, or_zero, total
 from hearthbook.operators.allocation import unrealized_gain
 from hearthbook.operators.exports import in_sequence, on_both_sides
 from hearthbook.operators.positions import POSITION_EXPORT, from_broker
+from hearthbook.operators.prices import prices_on_days
 from hearthbook.rules import CASH, PRIMARY, SECONDARY
 from hearthbook.toolkit.frames import spread, stack
 from hearthbook.toolkit.joins import join_lookup, join_salted
-from hearthbook.toolkit.scratch import materialize
+from hearthbook.toolkit.scratch import materialize, materialize_all
 
 _WEEKDAYS_PER_BLOCK = 20
 
@@ -79,6 +80,49 @@ def position_changes(positions: DataFrame, exports: DataFrame) -> DataFrame:
     )
 
 
+def _values_if_held(starting: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per export, the `start_value` of the one before, and its `held_value` at the prices of this one's day."""
+    dated = starting.withColumns({"start_day": F.to_date("previous_at"), "end_day": F.to_date("exported_at")})
+    both_days = F.explode(F.array("start_day", "end_day")).alias("day")
+    prices = materialize(prices_on_days(closes, dated.where(F.col("symbol") != CASH).select("symbol", both_days)))
+    for side in ("start", "end"):
+        dated = join_lookup(dated, prices.toDF("symbol", f"{side}_day", f"{side}_price"), ["symbol", f"{side}_day"])
+    held = F.col("value").cast("double") * F.coalesce(F.col("end_price") / F.col("start_price"), F.lit(1.0))
+    return dated.groupBy(*POSITION_EXPORT).agg(F.sum("value").alias("start_value"), F.sum(held).alias("held_value"))
+
+
+def portfolio_performance(positions: DataFrame, exports: DataFrame, closes: DataFrame) -> DataFrame:
+    """Split the change in value from each export to the broker's next into market movement and money moved.
+
+    `held_value` is what the earlier positions would be worth had nobody touched them; cash and symbols without a
+    price keep their value. `net_flow` is the rest of the change, dividends included. `growth` chains the market's
+    part over the periods so far, leaving out those that start without a positive value.
+    """
+    owner = ["household_id", "broker"]
+    periods, by_symbol = materialize_all(
+        in_sequence(exports, owner, ["exported_at"]).select(*POSITION_EXPORT, "previous_at").dropna(),
+        positions.groupBy(*POSITION_EXPORT, "symbol").agg(F.sum("market_value").alias("value")),
+    )
+    earlier = by_symbol.withColumnRenamed("exported_at", "previous_at")
+    starts = _values_if_held(join_lookup(earlier, periods, [*owner, "previous_at"], "inner"), closes)
+    ends = by_symbol.groupBy(*POSITION_EXPORT).agg(F.sum("value").alias("end_value"))
+    start, end, held = or_zero("start_value"), or_zero("end_value"), or_zero("held_value", "double")
+    so_far = Window.partitionBy(*owner).orderBy("exported_at")
+    return (
+        periods.join(starts, list(POSITION_EXPORT), "left")
+        .join(ends, list(POSITION_EXPORT), "left")
+        .select(
+            *POSITION_EXPORT,
+            "previous_at",
+            start.alias("start_value"),
+            end.alias("end_value"),
+            held.alias("held_value"),
+            (end - held).alias("net_flow"),
+            F.product(guarded_ratio(held, start, otherwise=1.0)).over(so_far).alias("growth"),
+        )
+    )
+
+
 def _block_of(weekday: Column) -> Column:
     return F.floor(weekday / _WEEKDAYS_PER_BLOCK).cast("int")
 

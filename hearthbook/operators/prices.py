@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_starts
 from hearthbook.functions.numbers import is_finite, simple_return
-from hearthbook.toolkit.frames import local_frame
+from hearthbook.toolkit.frames import local_frame, stack
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize
 
@@ -50,9 +50,21 @@ def _in_period(downloads: DataFrame, start: date, as_of: date) -> DataFrame:
 
 
 def scan_prices(downloads: DataFrame, universe: DataFrame, start: date, as_of: date) -> DataFrame:
-    """The panel: one close per watched symbol and day, from `start` up to but excluding `as_of`."""
-    closes = merge_price_updates(_in_period(downloads, start, as_of)).select("symbol", "price_date", "close")
-    return join_lookup(closes, universe, ["symbol"], "left_semi")
+    """The panel: one close per watched symbol and day, from `start` up to but excluding `as_of`.
+
+    The watchlists are applied first. If that takes a shuffle, the days and any later window by symbol reuse it.
+    """
+    watched = _in_period(downloads, start, as_of).join(universe, "symbol", "left_semi")
+    return merge_price_updates(watched).select("symbol", "price_date", "close")
+
+
+def prices_on_days(closes: DataFrame, days: DataFrame) -> DataFrame:
+    """For each distinct (symbol, day), the `price`: the latest positive close up to that day, or null."""
+    positive = closes.where(F.col("close") > 0).select("symbol", F.col("price_date").alias("day"), "close")
+    timeline = stack(positive, days.distinct().withColumn("is_asked", F.lit(True)))
+    so_far = Window.partitionBy("symbol").orderBy("day", "is_asked")
+    priced = timeline.withColumn("price", F.last("close", ignorenulls=True).over(so_far))
+    return priced.where("is_asked").select("symbol", "day", "price")
 
 
 def _on_calendar(panel: DataFrame, as_of: date) -> DataFrame:
@@ -62,8 +74,9 @@ def _on_calendar(panel: DataFrame, as_of: date) -> DataFrame:
         {"previous_close": F.lag("close").over(by_date), "next_date": F.lead("close_date").over(by_date)}
     )
     days = F.sequence("close_date", F.date_sub(F.coalesce("next_date", F.lit(as_of)), 1))
-    # At most one row per day of the period.
-    calendar = F.broadcast(panel.select("price_date").distinct())
+    # At most one row per day of the period. Every day has a close, but asking for it gives this branch the same
+    # scan and shuffle as the other, and Spark then runs them only once.
+    calendar = F.broadcast(panel.dropna(subset="close").select("price_date").distinct())
     return closes.withColumn("price_date", F.explode(days)).join(calendar, "price_date", "left_semi")
 
 

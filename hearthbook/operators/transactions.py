@@ -17,6 +17,7 @@ from hearthbook.toolkit.scratch import materialize
 EXPORT = ("household_id", "file_name", "exported_at")
 HOUSEHOLD_YEAR = ("household_id", "year")
 TRANSACTION_DETAILS = ("account", "description", "category", "txn_type", "amount")
+TAGGED_COLUMNS = (*HOUSEHOLD_YEAR, "line_no", "txn_date", "in_year", *TRANSACTION_DETAILS)
 
 
 def parse_lines(bank_transactions: DataFrame) -> DataFrame:
@@ -107,15 +108,12 @@ def attach_types(lines: DataFrame, category_types: DataFrame, own_types: DataFra
     return typed.fillna({"txn_type": UNMAPPED})
 
 
-def tag_transactions(
-    lines: DataFrame, current: DataFrame, category_types: DataFrame, own_types: DataFrame | None = None
-) -> DataFrame:
+def tag_transactions(lines: DataFrame, current: DataFrame, category_types: DataFrame) -> DataFrame:
     """The parsed lines of the current exports, each with its type.
 
     Types are attached first, so that a later filter on the type thins the lines before they are shuffled.
     """
-    tagged = current_lines(attach_types(lines, category_types, own_types), current)
-    return tagged.select(*HOUSEHOLD_YEAR, "line_no", "txn_date", "in_year", *TRANSACTION_DETAILS)
+    return current_lines(attach_types(lines, category_types), current).select(*TAGGED_COLUMNS)
 
 
 def in_year(tagged: DataFrame, *types: str) -> DataFrame:
@@ -129,9 +127,9 @@ def charges(tagged: DataFrame) -> DataFrame:
     return in_year(tagged, EXPENSE).where(F.col("amount") < 0)
 
 
-def transaction_register(tagged: DataFrame) -> DataFrame:
+def transaction_register(tagged: DataFrame, year_sizes: DataFrame | None = None) -> DataFrame:
     """Number each household's year by date, undated lines last, then in file order."""
-    numbered = number_rows(tagged, HOUSEHOLD_YEAR, [F.asc_nulls_last("txn_date"), "line_no"], "register_no")
+    numbered = number_rows(tagged, HOUSEHOLD_YEAR, [F.asc_nulls_last("txn_date"), "line_no"], "register_no", year_sizes)
     return numbered.select(*HOUSEHOLD_YEAR, "register_no", "line_no", "txn_date", *TRANSACTION_DETAILS)
 
 

@@ -39,8 +39,8 @@ from hearthbook.rules import (
 )
 from hearthbook.sources import budget_sheets, inbox, mapping_files, transaction_files
 from hearthbook.sources.inbox import INCOME_REPORT
-from hearthbook.sources.tables import read_table
-from hearthbook.toolkit.frames import run_together, stack
+from hearthbook.sources.tables import IMPORTED_FILES, has_table, read_table
+from hearthbook.toolkit.frames import run_together
 from hearthbook.toolkit.scratch import materialize
 
 
@@ -100,10 +100,15 @@ class Portfolios(Book):
         conformed = positions.conform_positions(lines, self.table("account_filters"), self.rules)
         return conformed.select(*positions.POSITION_COLUMNS)
 
+    @step
+    def complete_households(self) -> DataFrame:
+        """The rows of `newest` that have both positions and income from the primary broker."""
+        return self.newest.dropna(subset=[PRIMARY, INCOME_REPORT])
+
     @step
     def current_positions(self) -> DataFrame:
-        """Both brokers' newest positions, of the households that have positions and income from the primary."""
-        complete = self.newest.dropna(subset=[PRIMARY, INCOME_REPORT])
+        """Both brokers' newest positions, of the complete households."""
+        complete = self.complete_households
         lines = [exports.lines_of_newest(self.lines(broker), complete, broker) for broker in (PRIMARY, SECONDARY)]
         return materialize(self.conform(positions.union_positions(*lines)))
 
@@ -147,10 +152,14 @@ class Spending(Book):
         """The current export of each household and year."""
         return materialize(transactions.current_exports(self.exports))
 
+    @step
+    def year_sizes(self) -> DataFrame:
+        """The lines in each household's year, which spares later rankings from counting their input again."""
+        return self.years.select(*transactions.HOUSEHOLD_YEAR, "line_count")
+
     @step
     def tagged(self) -> DataFrame:
-        years, own_types = run_together(self.spark, lambda: self.years, lambda: self.own_lookup(mapping_files.TYPES))
-        return transactions.tag_transactions(self.lines, years, self.table("category_types"), own_types)
+        return transactions.tag_transactions(self.lines, self.years, self.table("category_types"))
 
     @step
     def pivot(self) -> DataFrame:
@@ -168,6 +177,10 @@ class Sheets(Book):
 
     @step
     def sheets(self) -> DataFrame:
+        """The table of sheets. An imported data folder without one has the sheets that were dropped as CSV."""
+        is_imported = IMPORTED_FILES.exists(self.spark, self.data_dir)
+        if is_imported and not has_table(self.spark, self.data_dir, "budget_sheets"):
+            return budget_sheets.read_sheet_files(self.table("inbox_files"))
         return self.table("budget_sheets")
 
     @step
@@ -208,7 +221,7 @@ class Budgets(Spending, Sheets):
         unbudgeted, abnormal = run_together(
             self.spark,
             lambda: budget.unbudgeted_categories(self.resolved),
-            lambda: outliers.abnormal_transactions(self.tagged, self.outlier_rules),
+            lambda: outliers.abnormal_transactions(self.tagged, self.outlier_rules, self.year_sizes),
         )
         unmapped = categories.unmapped_categories(self.category_totals)
         return materialize(alerts.alert_feed(self.years, unmapped, unbudgeted, abnormal))
@@ -223,7 +236,10 @@ class DownloadedBudgets(Budgets):
 
     @step
     def records(self) -> DataFrame:
-        return materialize(transaction_files.parse_records(inbox.newest_files(self.files, [inbox.TRANSACTIONS])))
+        """The only stored copy of the transactions. It holds their types, so later steps need just one join."""
+        parsed = transaction_files.parse_records(inbox.newest_files(self.files, [inbox.TRANSACTIONS]))
+        own_types = self.own_lookup(mapping_files.TYPES)
+        return materialize(transactions.attach_types(parsed, self.table("category_types"), own_types))
 
     @step
     def checked(self) -> DataFrame:
@@ -231,13 +247,19 @@ class DownloadedBudgets(Budgets):
 
     @step
     def lines(self) -> DataFrame:
-        return inbox.as_exports(transaction_files.accepted_records(self.records, self.checked))
+        """The lines of valid and invalid files alike. Only those of valid ones find their export in `years`."""
+        return inbox.as_exports(self.records.where(F.col("line_no") > 0))
 
     @step
     def line_counts(self) -> DataFrame:
         """A valid file without records is an export too, and books a year of zeros."""
         valid = inbox.as_exports(self.checked.where(F.col("status") == inbox.OK)).select(*transactions.EXPORT)
-        return stack(transactions.count_lines(self.lines), valid).fillna({"txn_count": 0, "bad_dates": 0})
+        counted = valid.join(transactions.count_lines(self.lines), valid.columns, "left")
+        return counted.fillna({"txn_count": 0, "bad_dates": 0})
+
+    @step
+    def tagged(self) -> DataFrame:
+        return transactions.current_lines(self.lines, self.years).select(*transactions.TAGGED_COLUMNS)
 
     @step
     def own_entries(self) -> DataFrame:

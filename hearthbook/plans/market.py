@@ -17,6 +17,14 @@ def scan_prices(
     return Market(spark, data_dir, start, as_of).panel
 
 
+def dividend_adjusted_prices(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The panel's closes adjusted for later dividends, so that the returns of income funds are not understated."""
+    market = Market(spark, data_dir, start, as_of)
+    return dividends.dividend_adjusted_prices(market.panel, market.dividend_payments)
+
+
 def daily_returns(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

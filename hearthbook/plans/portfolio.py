@@ -103,6 +103,12 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_history.position_changes(conform_positions(spark, data_dir), exports)
 
 
+def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change in reported value as market movement and money moved, with the growth free of deposits."""
+    exports = materialize(_all_exports(spark, data_dir))
+    return position_history.portfolio_performance(conform_positions(spark, data_dir), exports, _closes(spark, data_dir))
+
+
 def daily_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each portfolio's value on every weekday, from the positions and prices known at the time."""
     return position_history.daily_portfolio_value(

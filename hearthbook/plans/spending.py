@@ -22,7 +22,8 @@ def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's year by type, category and month, with subtotals, in report order."""
-    return categories.monthly_summary(Spending(spark, data_dir, reused=["pivot"]).pivot)
+    book = Spending(spark, data_dir)
+    return categories.monthly_summary(book.pivot, book.year_sizes)
 
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,9 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abnormal_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses and income that are unusually large for their category, the largest first."""
-    return outliers.rank_outliers(outliers.abnormal_transactions(Spending(spark, data_dir).tagged))
+    book = Spending(spark, data_dir)
+    abnormal = outliers.abnormal_transactions(book.tagged, year_sizes=book.year_sizes)
+    return outliers.rank_outliers(abnormal, book.year_sizes)
 
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,8 @@ def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary as display text, in whole dollars with outflows in brackets."""
-    return categories.format_report(categories.monthly_summary(Spending(spark, data_dir, reused=["pivot"]).pivot))
+    book = Spending(spark, data_dir)
+    return categories.format_report(categories.monthly_summary(book.pivot, book.year_sizes))
 
 
 def budget_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions import csv
 from hearthbook.functions.text import is_blank, strip
 from hearthbook.rules import CASH, PORTFOLIO_RULES, PRIMARY, SECONDARY
-from hearthbook.sources.inbox import EMPTY, INCOME_REPORT, MISSING_COLUMN, OK, files_of_kind
+from hearthbook.sources.inbox import EMPTY, INCOME_REPORT, MISSING_COLUMN, OK, deal_out_lines, files_of_kind
 
 # Our column names and the primary broker's headers for them.
 SECTIONED_HEADERS = {
@@ -48,7 +48,7 @@ def _numbered(lines: Column | str) -> Column:
 def _named_cells(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add `line_no`, and one column per name from the cells of `line` that `positions` points at."""
     numbered = rows.withColumn("line_no", F.col("line_index").cast("bigint") + 1)
-    return csv.with_cells(numbered, "line", "positions", names)
+    return csv.with_cells(deal_out_lines(numbered, "line_no"), "line", "positions", names)
 
 
 def _is_banner(line: Column) -> Column:

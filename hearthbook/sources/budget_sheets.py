@@ -6,7 +6,8 @@ The sheet's own total is never used, and whatever stands below it is not part of
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.numbers import MONEY, or_zero, plain_number, total
+from hearthbook.functions import csv
+from hearthbook.functions.numbers import MONEY, if_all_known, or_zero, plain_number, total
 from hearthbook.functions.text import is_blank, strip, strip_to_null
 from hearthbook.rules import BUDGET_TYPES, CATCH_ALL_LINE
 from hearthbook.sources.inbox import OK
@@ -14,10 +15,22 @@ from hearthbook.toolkit.frames import stack
 from hearthbook.toolkit.joins import join_lookup, join_salted
 
 SHEET = ("household_id", "txn_type")
+# The names under which a household drops its sheets, each saved as CSV.
+SHEET_FILES = {sheet: f"budget_{sheet.lower()}.csv" for sheet in BUDGET_TYPES}
 _HEADER_ROW = 1
 _TOTAL_LABEL = "total"
 
 
+def read_sheet_files(files: DataFrame) -> DataFrame:
+    """The `SHEET_FILES` among dropped files, in the layout of `budget_sheets`."""
+    sheet = F.coalesce(*[F.when(F.col("file_name") == name, sheet) for sheet, name in SHEET_FILES.items()])
+    records = F.posexplode(csv.split_records(csv.file_text(F.col("content")))).alias("at", "record")
+    dropped = files.where(F.col("file_name").isin(*SHEET_FILES.values()))
+    rows = dropped.select("household_id", sheet.alias("sheet"), records)
+    row_no = (F.col("at") + 1).cast("bigint").alias("row_no")
+    return rows.select("household_id", "sheet", row_no, csv.header_names("record").alias("cells"))
+
+
 def _labelled_rows(sheets: DataFrame) -> DataFrame:
     """The rows of the Expense and Income sheets. `label` is null in the header and in unlabelled rows."""
     label = F.when(F.col("row_no") > _HEADER_ROW, strip_to_null(F.get("cells", 0)))
@@ -31,7 +44,7 @@ def _above_total(row_no: str) -> Column:
 
 
 def sheet_layouts(sheets: DataFrame) -> DataFrame:
-    """One row per sheet: its `status`, its `year_columns`, its `last_column` with a heading and its first `total_row`.
+    """One row per sheet: its `status`, its `year_columns` and its first `total_row`.
 
     A sheet is rejected if it has no header row, repeats a year, or holds something other than a number
     where a budget line meets a year.
@@ -56,7 +69,6 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
             F.min(F.when(is_unreadable, row_no)).alias("unreadable_row"),
             F.min(F.when(F.col("is_total"), row_no)).alias("total_row"),
             F.bool_or(row_no == _HEADER_ROW).alias("has_header"),
-            F.bool_or((row_no == _HEADER_ROW) & ~is_blank(cell)).alias("is_headed"),
             F.count("*").alias("line_count"),
         )
     )
@@ -66,7 +78,6 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
         F.min(F.when(has_year, F.col("unreadable_row"))).alias("unreadable_row"),
         F.min("total_row").alias("total_row"),
         F.bool_or("has_header").alias("has_header"),
-        F.max(F.when(F.col("is_headed"), F.col("column_no")).otherwise(0)).alias("last_column"),
         F.max("line_count").alias("line_count"),
     )
     status = (
@@ -75,7 +86,7 @@ def sheet_layouts(sheets: DataFrame) -> DataFrame:
         .when(_above_total("unreadable_row"), "bad_amount")
         .otherwise(OK)
     )
-    return layouts.select(*SHEET, status.alias("status"), "year_columns", "last_column", "total_row", "line_count")
+    return layouts.select(*SHEET, status.alias("status"), "year_columns", "total_row", "line_count")
 
 
 def _rows_of_valid_sheets(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -141,14 +152,19 @@ def validate_budget_sheets(sheets: DataFrame, layouts: DataFrame, catch_all: str
 def fill_in_sheets(sheets: DataFrame, layouts: DataFrame, rollup: DataFrame) -> DataFrame:
     """A copy of the sheets with the amounts of `rollup` written into their years' columns, totals included.
 
-    New years get columns after the last heading. Every other cell, such as a note, stays as it is.
+    New years get columns after the last one that any row uses, with a heading or without. A total that is a formula
+    stays, as does every cell outside the booked years' columns.
     """
+    used = F.transform("cells", lambda cell, column_no: F.when(~is_blank(cell), column_no))
+    last_column = F.coalesce(F.max(F.array_max(used)), F.lit(0)).alias("last_column")
+    widths = _labelled_rows(sheets).groupBy(*SHEET).agg(last_column)
     existing = F.get(F.filter("year_columns", lambda column: column["year"] == F.col("year")), 0)["column_no"]
     new_years_so_far = F.count_if(F.isnull("column_no")).over(Window.partitionBy(*SHEET).orderBy("year"))
     years = (
         rollup.groupBy(*SHEET, "year")
-        .agg(total("amount").alias("total"))
+        .agg(if_all_known("amount", total("amount")).alias("total"))
         .join(layouts, list(SHEET))
+        .join(widths, list(SHEET))
         .withColumn("column_no", existing)
         .withColumn("column_no", F.coalesce("column_no", (F.col("last_column") + new_years_so_far).cast("int")))
     )
@@ -166,8 +182,13 @@ def fill_in_sheets(sheets: DataFrame, layouts: DataFrame, rollup: DataFrame) ->
         .groupBy("household_id", F.col("txn_type").alias("sheet"), "row_no")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_no", "text"))).alias("edits"))
     )
+
+    def filled_in(column_no: Column) -> Column:
+        written = F.get("cells", column_no)
+        return F.when(strip(written).startswith("="), written).otherwise(F.coalesce(F.col("edits")[column_no], written))
+
     columns = F.sequence(F.lit(0), F.greatest(F.size("cells") - 1, F.array_max(F.map_keys("edits"))))
-    cells = F.transform(columns, lambda column_no: F.coalesce(F.col("edits")[column_no], F.get("cells", column_no)))
+    cells = F.transform(columns, filled_in)
     return sheets.join(edited_rows, ["household_id", "sheet", "row_no"], "left").select(
         "household_id", "sheet", "row_no", F.when(F.isnull("edits"), F.col("cells")).otherwise(cells).alias("cells")
     )

@@ -1,7 +1,7 @@
 """The outputs that people open in a spreadsheet: dated holdings snapshots and market statistics."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
 
@@ -13,7 +13,8 @@ from hearthbook.operators.holdings import HOLDING_COLUMNS
 from hearthbook.operators.positions import backfill_cost_basis, zero_unknown_amounts
 from hearthbook.sources.versions import live_versions, new_version
 from hearthbook.toolkit.files import Location
-from hearthbook.toolkit.frames import run_together
+from hearthbook.toolkit.frames import local_frame, run_together, stack
+from hearthbook.toolkit.joins import join_lookup
 
 SNAPSHOTS = "holdings_snapshots"
 MARKET_STATISTICS = "market_statistics"
@@ -28,35 +29,78 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TEXT_COLUMNS = ["symbol", "description", "allocation", "account_name", "account_type"]
+_CELLS = ", ".join(f"{name} {'bigint' if name == 'household_id' else 'string'}" for name in HOLDING_COLUMNS)
+_HOUSEHOLDS = "households"
 
 
 def _write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
-def write_holdings(holdings: DataFrame, root: str, as_of: date) -> None:
-    """Save holdings as the snapshot of a date. A rerun replaces that date's snapshot and no other."""
+def write_holdings(holdings: DataFrame, root: str, as_of: date, households: DataFrame | None = None) -> None:
+    """Save holdings as the snapshot of a date. A rerun replaces that date's snapshot and no other.
+
+    `households` lists those that the snapshot speaks for, which tells an empty portfolio from a missing one.
+    """
     with new_version(holdings.sparkSession, f"{root}/{SNAPSHOTS}/snapshot_date={as_of}") as folder:
-        _write_csv(holdings.select(*HOLDING_COLUMNS), folder)
+        writes = [partial(holdings.select(*HOLDING_COLUMNS).write.options(**CSV_OPTIONS).csv, folder, mode="append")]
+        if households is not None:
+            writes.append(partial(households.select("household_id").write.parquet, f"{folder}/{_HOUSEHOLDS}"))
+        run_together(holdings.sparkSession, *writes)
 
 
-def _newest_snapshot(spark: SparkSession, root: str, as_of: date | None) -> str:
+def _snapshot_folders(spark: SparkSession, root: str) -> Iterator[tuple[date, str]]:
+    """The published snapshots, from the newest to the oldest."""
     for name in sorted(Location(spark, f"{root}/{SNAPSHOTS}").child_names(), reverse=True):
         dated = re.fullmatch(r"snapshot_date=(\d{4}-\d\d-\d\d)", name)
-        if dated and date.fromisoformat(dated[1]) <= (as_of or date.max):
-            if published := live_versions(spark, f"{root}/{SNAPSHOTS}/{name}"):
-                return published[-1]
-    raise FileNotFoundError(f"There is no holdings snapshot in {root}.")
+        if dated and (published := live_versions(spark, f"{root}/{SNAPSHOTS}/{name}")):
+            yield date.fromisoformat(dated[1]), published[-1]
 
 
-def read_holdings(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+def read_holdings(spark: SparkSession, root: str, as_of: date = date.max) -> DataFrame:
     """Reload the newest snapshot, or the newest up to `as_of`.
 
     A snapshot may have been edited by hand, so an unreadable value, quantity or income is 0, and an
     unreadable cost is the value.
     """
-    schema = ", ".join(f"{name} {'bigint' if name == 'household_id' else 'string'}" for name in HOLDING_COLUMNS)
-    written = spark.read.options(**CSV_OPTIONS).schema(schema).csv(_newest_snapshot(spark, root, as_of))
+    for day, folder in _snapshot_folders(spark, root):
+        if day <= as_of:
+            return _typed_holdings(_snapshot_cells(spark, folder))
+    raise FileNotFoundError(f"There is no holdings snapshot in {root}.")
+
+
+def newest_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Per household, the `snapshot_date` of the newest snapshot that speaks for it."""
+
+    def households(folder: str) -> DataFrame:
+        if Location(spark, f"{folder}/{_HOUSEHOLDS}").exists():
+            return spark.read.schema("household_id bigint").parquet(f"{folder}/{_HOUSEHOLDS}")
+        return _snapshot_cells(spark, folder).select("household_id")
+
+    dated = [households(folder).withColumn("day", F.lit(day)) for day, folder in _snapshot_folders(spark, root)]
+    listed = stack(local_frame(spark, [], "household_id bigint, day date"), *dated)
+    return listed.groupBy("household_id").agg(F.max("day").alias("snapshot_date"))
+
+
+def read_dated_holdings(root: str, dates: DataFrame) -> DataFrame:
+    """Reload each household's holdings from the snapshot that `newest_snapshot_dates` names, and open no other."""
+    spark = dates.sparkSession
+    # At most one value per day.
+    needed = {day for (day,) in dates.select("snapshot_date").distinct().collect()}
+    snapshots = [
+        _snapshot_cells(spark, folder).withColumn("snapshot_date", F.lit(day))
+        for day, folder in _snapshot_folders(spark, root)
+        if day in needed
+    ]
+    cells = stack(local_frame(spark, [], f"{_CELLS}, snapshot_date date"), *snapshots)
+    return _typed_holdings(join_lookup(cells, dates, ["household_id", "snapshot_date"], "left_semi"))
+
+
+def _snapshot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.options(**CSV_OPTIONS).schema(_CELLS).csv(folder)
+
+
+def _typed_holdings(written: DataFrame) -> DataFrame:
     typed = written.fillna("", _TEXT_COLUMNS).withColumns(
         {
             "quantity": plain_number("quantity", QUANTITY),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import newest_first
@@ -29,26 +29,7 @@ IGNORED = "ignored"
 EMPTY = "empty"
 MISSING_COLUMN = "missing_column"
 
-
-def scan_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `<root>/household_id=<n>/` with their bytes, and the hash of their path as id.
-
-    Spark lists neither files of zero bytes nor names that start with a dot or an underscore.
-    """
-    files = spark.read.format("binaryFile").load(root)
-    utc_time = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("household_id").cast("bigint"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        utc_time.alias("modified_at"),
-        "content",
-    )
-
-
-def as_text_files(files: DataFrame) -> DataFrame:
-    """The files of `scan_drop_folders` in the layout of `inbox_files`. Bytes that are no UTF-8 are replaced."""
-    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+LINES_PER_RUN = 16_384
 
 
 def is_of_kind(*kinds: str) -> Column:
@@ -85,3 +66,8 @@ def newest_files(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
 def as_exports(rows: DataFrame) -> DataFrame:
     """Let the rows of dropped files stand for exports, made when the files were last modified."""
     return rows.withColumnRenamed("modified_at", "exported_at")
+
+
+def deal_out_lines(lines: DataFrame, line_no: str) -> DataFrame:
+    """Shuffle the lines of files in runs, so that many tasks share the work of reading a very large one's cells."""
+    return lines.repartition("file_id", F.floor(F.col(line_no) / LINES_PER_RUN))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import csv
 from hearthbook.functions.text import strip, strip_to_null
+from hearthbook.sources.inbox import deal_out_lines
 
 TYPES = "types"
 ALIASES = "aliases"
@@ -56,9 +57,10 @@ def read_mapping(files: DataFrame, lookups: Sequence[str] = tuple(MAPPING_FILES)
         "household_id", "modified_at", "file_id", "layout.*", F.posexplode_outer(body).alias("at", "record")
     ).where(F.col("at") > 0)
     names = ("entry_key", "entry_value")
-    entries = csv.with_cells(records, "record", "positions", names).withColumns({n: strip_to_null(n) for n in names})
     return (
-        entries.dropna(subset="entry_key")
+        csv.with_cells(deal_out_lines(records, "at"), "record", "positions", names)
+        .withColumns({name: strip_to_null(name) for name in names})
+        .dropna(subset="entry_key")
         .groupBy("household_id", "lookup", "entry_key")
         .agg(
             F.max_by("entry_value", F.struct("modified_at", "file_id", "at")).alias("entry_value"),

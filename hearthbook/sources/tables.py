@@ -1,9 +1,13 @@
-"""The input tables. Each is a Parquet file or folder named `<table>.parquet` in the data folder."""
+"""The input tables. Each is a Parquet file or folder named `<table>.parquet` in the data folder.
+
+A data folder that `import_drop_folders` feeds has `IMPORTED_FILES` in place of `inbox_files`.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthbook.sources.versions import Table
 from hearthbook.toolkit.files import Location
 from hearthbook.toolkit.frames import local_frame
 
@@ -37,26 +41,39 @@ SCHEMAS = {
     "dividend_payments": "symbol string, ex_date date, amount decimal(18,6)",
 }
 OPTIONAL_TABLES = ("budget_sheets", "budget_aliases", "account_filters", "category_types", "allocation_map")
+IMPORTED_FILES = Table(
+    "imported_files", f"{SCHEMAS['inbox_files']}, size_bytes bigint, digest string, import_no bigint", key=("file_id",)
+)
 
 _log = logging.getLogger(__name__)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. An optional table that does not exist is empty."""
+    if name == "inbox_files" and IMPORTED_FILES.exists(spark, data_dir):
+        return IMPORTED_FILES.read(spark, data_dir).drop("size_bytes", "digest", "import_no")
     path = f"{data_dir}/{name}.parquet"
-    if name in OPTIONAL_TABLES and not Location(spark, path).exists() and Location(spark, data_dir).exists():
+    if name in OPTIONAL_TABLES and not has_table(spark, data_dir, name) and Location(spark, data_dir).exists():
         _log.warning("There is no %s; going on without it.", path)
         return local_frame(spark, [], SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of the files that appear in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read an input table as a stream of the files that appear in it.
+
+    An imported file appears once for each of its states, and the greater `import_no` marks the later one.
+    """
     # By default Spark ignores files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
+    if name == "inbox_files" and IMPORTED_FILES.exists(spark, data_dir):
+        return reader.schema(IMPORTED_FILES.schema).parquet(f"{data_dir}/{IMPORTED_FILES.name}/version=*/rows")
     # A plain path must be an existing folder, while a glob may match a single file or nothing yet.
-    return reader.parquet(path if Location(spark, path).is_folder() else f"{data_dir}/{{{name}.parquet}}")
+    plain, glob = f"{data_dir}/{name}.parquet", f"{data_dir}/{{{name}.parquet}}"
+    return reader.schema(SCHEMAS[name]).parquet(plain if Location(spark, plain).is_folder() else glob)

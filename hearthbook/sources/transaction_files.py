@@ -7,7 +7,15 @@ from hearthbook.functions import csv
 from hearthbook.functions.dates import parse_day, year_in_name
 from hearthbook.functions.numbers import plain_number
 from hearthbook.functions.text import clean_category
-from hearthbook.sources.inbox import EMPTY, FILE_COLUMNS, MISSING_COLUMN, OK, TRANSACTIONS, files_of_kind
+from hearthbook.sources.inbox import (
+    EMPTY,
+    FILE_COLUMNS,
+    MISSING_COLUMN,
+    OK,
+    TRANSACTIONS,
+    deal_out_lines,
+    files_of_kind,
+)
 from hearthbook.toolkit.joins import join_salted
 
 # Our column names and the bank's headers for them.
@@ -18,7 +26,6 @@ TRANSACTION_HEADERS = {
     "category": "Category",
     "amount": "Amount",
 }
-_RECORDS_PER_RUN = 16_384
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -35,11 +42,8 @@ def parse_records(files: DataFrame) -> DataFrame:
         .withColumn("positions", csv.column_positions("names", TRANSACTION_HEADERS.values()))
         .withColumn("header_fault", F.when(F.isnull("names"), EMPTY).when(~csv.all_found("positions"), MISSING_COLUMN))
     )
-    records = (
-        headed.select(*FILE_COLUMNS, "header_fault", "positions", F.posexplode_outer("records").alias("at", "record"))
-        .withColumn("line_no", F.coalesce("at", F.lit(0)).cast("bigint"))
-        .repartition("file_id", F.floor(F.col("line_no") / _RECORDS_PER_RUN))
-    )
+    cut = headed.select(*FILE_COLUMNS, "header_fault", "positions", F.posexplode_outer("records").alias("at", "record"))
+    records = deal_out_lines(cut.withColumn("line_no", F.coalesce("at", F.lit(0)).cast("bigint")), "line_no")
     written = csv.with_cells(records, F.when(F.col("line_no") > 0, F.col("record")), "positions", TRANSACTION_HEADERS)
     typed = written.withColumns({"day": parse_day(F.col("txn_date")), "number": plain_number("amount")})
     return typed.select(

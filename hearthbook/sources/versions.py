@@ -6,7 +6,7 @@ data that somebody may be reading. An output takes one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,35 +18,47 @@ from hearthbook.toolkit.files import Location
 from hearthbook.toolkit.frames import local_frame, stack
 from hearthbook.toolkit.joins import join_lookup
 
-# Marker files: a complete version replaces all before it, a partial one only the keys that it names.
-_COMPLETE = "_COMPLETE"
-_PARTIAL = "_PARTIAL"
+# Marker files. A complete version replaces all before it, and a partial one only the keys that it names. A folded
+# version is a partial one that stands for all partial ones before it.
+COMPLETE = "_COMPLETE"
+PARTIAL = "_PARTIAL"
+FOLDED = "_FOLDED"
 MAX_LIVE_VERSIONS = 16
 
+# Ways to shard a table. Neither may change once a table has been written with it.
+BY_HOUSEHOLD_BUCKET = "pmod(xxhash64(household_id), 64)"
+BY_PRICE_MONTH = "year(price_date) * 100 + month(price_date)"
+
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
     matches = (re.fullmatch(r"version=(\d+)", name) for name in Location(spark, path).child_names())
     return sorted(int(match[1]) for match in matches if match)
 
 
+def _marker(spark: SparkSession, folder: str) -> str | None:
+    return next((name for name in (COMPLETE, PARTIAL, FOLDED) if Location(spark, f"{folder}/{name}").exists()), None)
+
+
 def live_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders that make up an output, oldest first: its last complete version and the partial ones since."""
-    live = []
+    live, is_folded = [], False
     for number in reversed(_version_numbers(spark, path)):
         folder = f"{path}/version={number}"
-        if Location(spark, f"{folder}/{_COMPLETE}").exists():
+        marker = _marker(spark, folder)
+        if marker == COMPLETE:
             return [folder, *live]
-        if Location(spark, f"{folder}/{_PARTIAL}").exists():
+        if marker and not is_folded:
             live.insert(0, folder)
+            is_folded = marker == FOLDED
     return live
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str, partial: bool = False) -> Iterator[str]:
+def new_version(spark: SparkSession, path: str, marker: str = COMPLETE) -> Iterator[str]:
     """Give a new folder to write into, and publish it if the block ends without an error."""
     folder = f"{path}/version={max(_version_numbers(spark, path), default=0) + 1}"
     yield folder
-    Location(spark, f"{folder}/{_PARTIAL if partial else _COMPLETE}").create_marker()
+    Location(spark, f"{folder}/{marker}").create_marker()
 
 
 @dataclass(frozen=True)
@@ -54,6 +66,8 @@ class Table:
     """A Parquet output in the folder `<root>/<name>`.
 
     A merge replaces all rows that share a `key`. Into a table without a key, it only adds rows.
+    `shard_by` is a SQL expression over the key with a bounded number of integer values. The rows are stored in one
+    folder per value, so that an incremental job can read just the shards that it touches.
     """
 
     name: str
@@ -61,6 +75,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    shard_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -71,22 +86,14 @@ class Table:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The table's current rows with its declared schema; none if it was never written."""
-        folders = self._live(spark, root)
-        if not folders:
-            return local_frame(spark, [], self.schema)
-        versions = [spark.read.schema(self.schema).parquet(f"{folder}/rows") for folder in folders]
-        if len(versions) == 1 or not self.key:
-            return stack(*versions).select(*self.columns)
+        return self._current(spark, self._live(spark, root))
 
-        rows = stack(*[version.withColumn("_version", F.lit(n)) for n, version in enumerate(versions)])
-        claims = [rows.where(F.col("_version") > 0).select(*self.key, "_version")]
-        for n, folder in enumerate(folders):
-            if Location(spark, f"{folder}/scope").exists():
-                scope = spark.read.schema(self.schema).parquet(f"{folder}/scope")
-                claims.append(scope.select(*self.key, F.lit(n).alias("_version")))
-        newest = stack(*claims).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        is_current = F.col("_version") == F.coalesce("_newest", F.lit(0))
-        return join_lookup(rows, newest, self.key).where(is_current).select(*self.columns)
+    def read_shards_of(self, root: str, arrivals: DataFrame) -> DataFrame:
+        """The current rows of the shards in which the arrivals would lie. No other shard is listed or opened."""
+        spark = arrivals.sparkSession
+        folders = self._live(spark, root)
+        shards = arrivals.selectExpr(self.shard_by).distinct().collect() if folders else []
+        return self._current(spark, folders, {f"shard={shard}" for (shard,) in shards})
 
     def replace(self, root: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -96,17 +103,55 @@ class Table:
     def merge(self, root: str, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Replace the rows of every key in `rows` or `scope`, and keep all other keys' rows.
 
-        A key that is only in `scope` ends without rows. Only the new rows are written, until the table has
-        `MAX_LIVE_VERSIONS` pieces and is rewritten as one.
+        A key that is only in `scope` ends without rows. Only the new rows are written. At `MAX_LIVE_VERSIONS`
+        pieces the changes are folded into one; the table is rewritten only once they have outgrown it.
         """
         spark = rows.sparkSession
         live = self._live(spark, root)
-        with new_version(spark, f"{root}/{self.name}", partial=bool(live)) as folder:
+        with new_version(spark, f"{root}/{self.name}", PARTIAL if live else COMPLETE) as folder:
             self._write(rows, folder)
             if live and scope is not None:
                 self._typed(scope, self.key).distinct().write.parquet(f"{folder}/scope")
         if len(live) + 1 >= MAX_LIVE_VERSIONS:
+            self._compact(spark, root)
+
+    def _compact(self, spark: SparkSession, root: str) -> None:
+        base, *changes = self._live(spark, root)
+        if sum(Location(spark, folder).size() for folder in changes) >= Location(spark, base).size():
             self.replace(root, self.read(spark, root))
+            return
+        with new_version(spark, f"{root}/{self.name}", FOLDED) as folder:
+            self._write(self._current(spark, changes), folder)
+            if scopes := self._scopes(spark, changes):
+                stack(*scopes).select(*self.key).distinct().write.parquet(f"{folder}/scope")
+
+    def _current(self, spark: SparkSession, folders: list[str], shards: Collection[str] | None = None) -> DataFrame:
+        if not folders:
+            return local_frame(spark, [], self.schema)
+        versions = [self._rows(spark, folder, shards) for folder in folders]
+        if len(versions) == 1 or not self.key:
+            return stack(*versions)
+
+        rows = stack(*[version.withColumn("_version", F.lit(n)) for n, version in enumerate(versions)])
+        claims = [rows.where(F.col("_version") > 0).select(*self.key, "_version"), *self._scopes(spark, folders)]
+        newest = stack(*claims).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        is_current = F.col("_version") == F.coalesce("_newest", F.lit(0))
+        return join_lookup(rows, newest, self.key).where(is_current).select(*self.columns)
+
+    def _rows(self, spark: SparkSession, folder: str, shards: Collection[str] | None) -> DataFrame:
+        paths = [f"{folder}/rows"]
+        if shards is not None:
+            paths = [f"{folder}/rows/{name}" for name in Location(spark, paths[0]).child_names() if name in shards]
+        if not paths:
+            return local_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+
+    def _scopes(self, spark: SparkSession, folders: list[str]) -> list[DataFrame]:
+        return [
+            spark.read.schema(self.schema).parquet(f"{folder}/scope").select(*self.key, F.lit(n).alias("_version"))
+            for n, folder in enumerate(folders)
+            if Location(spark, f"{folder}/scope").exists()
+        ]
 
     def _live(self, spark: SparkSession, root: str) -> list[str]:
         return live_versions(spark, f"{root}/{self.name}")
@@ -116,7 +161,9 @@ class Table:
         return frame.select(*names).to(StructType([declared[name] for name in names]))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        typed = self._typed(rows, self.columns)
+        typed, partitions = self._typed(rows, self.columns), self.partition_by
+        if self.shard_by:
+            typed, partitions = typed.withColumn("shard", F.expr(self.shard_by)).hint("rebalance", "shard"), ("shard",)
         if self.sort_by:
-            typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        typed.write.partitionBy(*self.partition_by).parquet(f"{folder}/rows")
+            typed = typed.sortWithinPartitions(*partitions, *self.sort_by)
+        typed.write.partitionBy(*partitions).parquet(f"{folder}/rows")

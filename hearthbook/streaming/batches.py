@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.sources.versions import Table
-from hearthbook.toolkit.scratch import scratch_scope
+from hearthbook.toolkit.joins import join_lookup
+from hearthbook.toolkit.scratch import materialize, scratch_scope
 
 
 def process_available(stream: DataFrame, root: str, name: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
@@ -23,7 +24,19 @@ def process_available(stream: DataFrame, root: str, name: str, apply_batch: Call
     writer.option("checkpointLocation", f"{root}/checkpoints/{name}").start().awaitTermination()
 
 
-def append_once(table: Table, root: str, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table with a `batch_id` column, unless an earlier attempt has added them."""
-    if table.read(rows.sparkSession, root).where(F.col("batch_id") == batch_id).isEmpty():
-        table.merge(root, rows.withColumn("batch_id", F.lit(batch_id)))
+def append_once(table: Table, root: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's rows to a sharded table with a `batch_id` column, unless an earlier attempt has added them.
+
+    Returns all that the table then holds for the batch's households. Only their shards are read.
+    """
+    arrived = materialize(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    stored = rows_of_households(table, root, arrived)
+    if stored.where(F.col("batch_id") == batch_id).isEmpty():
+        table.merge(root, arrived)
+    return stored.where(F.col("batch_id") != batch_id).unionByName(arrived)
+
+
+def rows_of_households(table: Table, root: str, arrived: DataFrame) -> DataFrame:
+    """The rows that a sharded table holds for the households of a batch."""
+    households = arrived.select("household_id").distinct()
+    return join_lookup(table.read_shards_of(root, arrived), households, ["household_id"], "left_semi")

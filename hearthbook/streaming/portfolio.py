@@ -13,16 +13,19 @@ from hearthbook.rules import PORTFOLIO_RULES, PRIMARY, PortfolioRules
 from hearthbook.sources import inbox
 from hearthbook.sources.mapping_files import ALLOCATIONS, MAPPING_FILES
 from hearthbook.sources.tables import SCHEMAS, read_table, stream_table
-from hearthbook.sources.versions import Table
-from hearthbook.streaming.batches import append_once, process_available
-from hearthbook.toolkit.frames import run_together, stack
-from hearthbook.toolkit.joins import join_lookup
+from hearthbook.sources.versions import BY_HOUSEHOLD_BUCKET, Table
+from hearthbook.streaming.batches import append_once, process_available, rows_of_households
+from hearthbook.toolkit.frames import first_per_key, run_together, stack
 from hearthbook.toolkit.scratch import materialize, output_folder
 
-FILES_IN_FORCE = Table("files_in_force", SCHEMAS["inbox_files"], key=("household_id",), sort_by=("household_id",))
+FILES_IN_FORCE = Table("files_in_force", SCHEMAS["inbox_files"], key=("household_id",), shard_by=BY_HOUSEHOLD_BUCKET)
 LIVE_HOLDINGS = Table("live_holdings", HOLDINGS_SCHEMA, key=("household_id",))
 LIVE_STATUS = Table("live_status", STATUS_SCHEMA, key=("household_id",))
-EXPORT_TIMES = Table("export_times", "household_id bigint, exported_at timestamp_ntz, kind string, batch_id bigint")
+EXPORT_TIMES = Table(
+    "export_times",
+    "household_id bigint, exported_at timestamp_ntz, kind string, batch_id bigint",
+    shard_by=BY_HOUSEHOLD_BUCKET,
+)
 DOWNLOAD_PAIRS = Table(
     "download_pairs",
     "household_id bigint, exported_at timestamp_ntz, income_at timestamp_ntz, paired boolean",
@@ -30,6 +33,13 @@ DOWNLOAD_PAIRS = Table(
 )
 
 
+def _latest_states(files: DataFrame) -> DataFrame:
+    """A batch of imported files may hold several states of one file, of which the last imported counts."""
+    if "import_no" not in files.columns:
+        return files
+    return first_per_key(files, ["file_id"], -F.col("import_no")).select(*FILES_IN_FORCE.columns)
+
+
 def _in_force(files: DataFrame) -> DataFrame:
     """The files that a sync reads: the newest of each broker kind, and the household's allocation list."""
     allocation_lists = files.where(F.col("file_name") == MAPPING_FILES[ALLOCATIONS].file_name)
@@ -53,9 +63,9 @@ def stream_portfolio_sync(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         table = partial(read_table, batch.sparkSession, data_dir)
-        arrived = materialize(batch)
+        arrived = materialize(_latest_states(batch))
         touched = arrived.select("household_id").distinct()
-        kept = FILES_IN_FORCE.read(batch.sparkSession, root).join(touched, "household_id", "left_semi")
+        kept = rows_of_households(FILES_IN_FORCE, root, arrived)
         files = materialize(_in_force(arrived.unionByName(kept.join(arrived, "file_id", "left_anti"))))
         sync = sync_files(files, table("account_filters"), table("allocation_map"), rules)
         run_together(
@@ -82,10 +92,7 @@ def stream_download_pairs(
     root = output_folder(spark, output_dir)
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        append_once(EXPORT_TIMES, root, lines.distinct(), batch_id)
-        times = EXPORT_TIMES.read(spark, root)
-        touched = times.where(F.col("batch_id") == batch_id).select("household_id").distinct()
-        theirs = join_lookup(times.drop("batch_id"), touched, ["household_id"], "left_semi").distinct()
+        theirs = append_once(EXPORT_TIMES, root, lines.distinct(), batch_id).drop("batch_id").distinct()
         sides = [theirs.where(F.col("kind") == kind) for kind in (PRIMARY, inbox.INCOME_REPORT)]
         DOWNLOAD_PAIRS.merge(root, pair_downloads(*sides))
 

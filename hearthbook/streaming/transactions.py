@@ -8,7 +8,7 @@ from hearthbook.operators import outliers, transactions
 from hearthbook.operators.transactions import EXPORT
 from hearthbook.rules import OUTLIER_RULES, OutlierRules
 from hearthbook.sources.tables import read_table, stream_table
-from hearthbook.sources.versions import Table
+from hearthbook.sources.versions import BY_HOUSEHOLD_BUCKET, Table
 from hearthbook.streaming.batches import append_once, process_available
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, output_folder
@@ -18,6 +18,7 @@ EXPORT_SUMS = Table(
     "household_id bigint, file_name string, exported_at timestamp_ntz, month date, category string, txn_count bigint, "
     "bad_dates bigint, total decimal(18,2), batch_id bigint",
     sort_by=("household_id",),
+    shard_by=BY_HOUSEHOLD_BUCKET,
 )
 MONTHLY_TOTALS = Table(
     "monthly_totals",
@@ -26,7 +27,8 @@ MONTHLY_TOTALS = Table(
 )
 LARGE_TRANSACTIONS = Table(
     "large_transactions",
-    "household_id bigint, txn_date date, account string, description string, amount decimal(18,2), batch_id bigint",
+    "household_id bigint, txn_date date, account string, description string, amount decimal(18,2)",
+    shard_by=BY_HOUSEHOLD_BUCKET,
 )
 
 
@@ -64,11 +66,9 @@ def stream_monthly_totals(
     root = output_folder(spark, output_dir)
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        append_once(EXPORT_SUMS, root, _sum_by_export(lines), batch_id)
-        sums = EXPORT_SUMS.read(spark, root)
-        touched = materialize(sums.where(F.col("batch_id") == batch_id).select("household_id").distinct())
-        theirs = join_lookup(sums, touched, ["household_id"], "left_semi")
-        MONTHLY_TOTALS.merge(root, _current_totals(theirs, read_table(spark, data_dir, "category_types")), touched)
+        sums = append_once(EXPORT_SUMS, root, _sum_by_export(lines), batch_id)
+        category_types = read_table(lines.sparkSession, data_dir, "category_types")
+        MONTHLY_TOTALS.merge(root, _current_totals(sums, category_types), scope=sums)
 
     stream = transactions.parse_lines(stream_table(spark, data_dir, "bank_transactions", files_per_batch))
     process_available(stream, root, MONTHLY_TOTALS.name, apply_batch)
@@ -84,23 +84,19 @@ def stream_large_transactions(
 ) -> DataFrame:
     """Append one alert per expense or income above the outlier floor, however many exports repeat it.
 
-    The stream's state remembers in which batch each was first seen. An aggregation does this rather than
-    `dropDuplicates`, because it collapses the copies of a transaction before they are shuffled.
+    The stream has no state of its own. A batch adds those of its transactions that the alert table lacks, which
+    also makes a replayed batch add nothing.
     """
     root = output_folder(spark, output_dir)
-    lines = transactions.parse_lines(stream_table(spark, data_dir, "bank_transactions", files_per_batch))
-    typed = transactions.attach_types(lines, read_table(spark, data_dir, "category_types"))
-    sightings = (
-        outliers.above_floor(typed, rules)
-        .dropna(subset="txn_date")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("household_id", "txn_date", "account", "description", "amount")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-    )
+    columns = LARGE_TRANSACTIONS.columns
 
-    def apply_batch(seen: DataFrame, batch_id: int) -> None:
-        # A replayed batch must be computed in full even if it adds nothing, for its state to be saved.
-        append_once(LARGE_TRANSACTIONS, root, materialize(seen.where("is_first")), batch_id)
+    def apply_batch(lines: DataFrame, _: int) -> None:
+        typed = transactions.attach_types(lines, read_table(lines.sparkSession, data_dir, "category_types"))
+        seen = materialize(outliers.above_floor(typed, rules).dropna(subset="txn_date").select(columns).distinct())
+        known = LARGE_TRANSACTIONS.read_shards_of(root, seen)
+        is_known = [seen[name].eqNullSafe(known[name]) for name in columns]
+        LARGE_TRANSACTIONS.merge(root, seen.join(known, is_known, "left_anti"))
 
-    process_available(sightings, root, LARGE_TRANSACTIONS.name, apply_batch)
-    return LARGE_TRANSACTIONS.read(spark, root).drop("batch_id")
+    stream = transactions.parse_lines(stream_table(spark, data_dir, "bank_transactions", files_per_batch))
+    process_available(stream, root, LARGE_TRANSACTIONS.name, apply_batch)
+    return LARGE_TRANSACTIONS.read(spark, root)

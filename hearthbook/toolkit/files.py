@@ -27,6 +27,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._store.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
     def create_marker(self) -> None:
         """Create an empty file, failing if one is already there."""
         self._store.create(self._path, False).close()

@@ -1,6 +1,7 @@
 """Exact row numbers, ranks and medians, also for groups that are too large for one task.
 
-Group sizes are measured first, so pass a frame that is cheap to read again. Keys must not be null.
+Keys must not be null. Group sizes are measured first, so pass a frame that is cheap to read again, or else `sizes`:
+some or all of the keys with a `line_count` that their groups do not exceed by much. Sizes never change a result.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize
+from hearthbook.toolkit.scratch import materialize, materialize_all
 
 MAX_WINDOW_ROWS = 100_000
 # Bands per factor of e: each is about 3% wide, and the whole range of money needs some 2,400 of them.
@@ -39,17 +40,22 @@ def _by_group_size(
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     crowded: Callable[[DataFrame], DataFrame],
+    sizes: DataFrame | None,
 ) -> DataFrame:
     """Apply one method to the keys with up to `MAX_WINDOW_ROWS` rows, and another to any with more."""
-    crowded_keys = frame.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS).drop("count")
+    if sizes is None:
+        sizes = frame.groupBy(*keys).agg(F.count("*").alias("line_count"))
+    crowded_keys = sizes.where(F.col("line_count") > MAX_WINDOW_ROWS).drop("line_count")
     if crowded_keys.isEmpty():
         return ordinary(frame)
-    crowded_keys = materialize(crowded_keys)
-    few, many = (join_lookup(frame, crowded_keys, keys, how) for how in ("left_anti", "left_semi"))
+    frame, crowded_keys = materialize_all(frame, crowded_keys)
+    few, many = (join_lookup(frame, crowded_keys, crowded_keys.columns, how) for how in ("left_anti", "left_semi"))
     return ordinary(few).unionByName(crowded(many))
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """Number each key's rows from 1 in an order without ties. A crowded key is sorted across many tasks."""
 
     def in_window(rows: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
         starts = materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_start")))
         return join_lookup(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
-    return _by_group_size(frame, keys, in_window, in_ranges)
+    return _by_group_size(frame, keys, in_window, in_ranges, sizes)
 
 
 def _cumulated(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -72,7 +78,9 @@ def _cumulated(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
-def cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(
+    histogram: DataFrame, keys: Sequence[str], value: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """Rank a histogram that has one row per key and distinct value, with the value's `frequency`.
 
     Adds `below`, the summed frequency of the key's smaller values, and `population`, that of all its values.
@@ -88,7 +96,7 @@ def cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) ->
         below = (F.col("_below_band") + F.col("below")).alias("below")
         return _cumulated(placed, band, value).select(*rows.columns, below, F.col("_population").alias("population"))
 
-    return _by_group_size(histogram, keys, lambda rows: _cumulated(rows, keys, value), in_bands)
+    return _by_group_size(histogram, keys, lambda rows: _cumulated(rows, keys, value), in_bands, sizes)
 
 
 def exact_median(value: str) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import re
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hearthbook import definitions
 from hearthbook.sources.tables import SCHEMAS
@@ -108,6 +110,24 @@ def assert_same_rows(result, expected):
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+@contextmanager
+def watching_actions(watch):
+    """Within the block, `watch` is shown every DataFrame that is about to be written or collected."""
+
+    def watched(action):
+        def run(frame, *args, **kwargs):
+            watch(frame)
+            return action(frame, *args, **kwargs)
+
+        return run
+
+    with ExitStack() as patches:
+        patches.enter_context(patch.object(DataFrame, "write", property(watched(DataFrame.write.fget))))
+        for name in ("collect", "count", "isEmpty", "toArrow"):
+            patches.enter_context(patch.object(DataFrame, name, watched(getattr(DataFrame, name))))
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

@@ -15,6 +15,9 @@ MEASURING = [
     "refresh_households",
     "market_statistics",
     "cash_flow_dashboard",
+    "portfolio_dashboard",
+    "open_saved_pages",
+    "merge_price_updates",
     "unmapped_symbols",
     "approx_correlated_peers",
     "correlation_clusters",
@@ -47,3 +50,7 @@ def test_absurd_amounts_and_years_of_one_household_do_not_fail_the_run(spark, tm
     assert_same_rows(read_holdings(spark, out).where("household_id = 1").groupBy().sum("market_value"), [(32_000,)])
     groceries = outputs.LEDGER.read(spark, out).where("updated AND budget_line = 'Groceries'")
     assert_same_rows(groceries.select("year", "amount"), [(2026, Decimal("5700.01")), (202, None)])
+    summary = outputs.MONTHLY_SUMMARY.read(spark, out).where("total IS NULL").select("year", "level", "jan", "feb")
+    assert_same_rows(summary, [(202, level, None, 0) for level in ("category", "type", "total")])
+    totals = outputs.LEDGER_TOTALS.read(spark, out).where("amount IS NULL")
+    assert_same_rows(totals, [(2, "Expense", 202, None)])

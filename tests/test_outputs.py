@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.jobs import outputs
 from hearthbook.session import changed_settings
-from hearthbook.sources import alert_logs, text_files, versions
+from hearthbook.sources import alert_logs, versions
 from hearthbook.sources.csv_outputs import read_holdings, write_holdings
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import local_frame
@@ -54,6 +54,16 @@ def test_a_table_of_many_pieces_is_rewritten_as_one(spark, out, monkeypatch):
     assert_same_rows(NOTES.read(spark, out), [(0, 2026, "3"), (1, 2026, "1"), (2, 2026, "2")])
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, out, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 3)
+    NOTES.merge(out, spark.range(5_000).selectExpr("id AS owner", "2026 AS year", "sha2(string(id), 256) AS note"))
+    for owner in range(3):
+        NOTES.merge(out, notes(spark, (owner, 2026, "new")), scope=notes(spark, (owner + 1, 0, None)))
+    assert [folder.rsplit("=")[-1] for folder in versions.live_versions(spark, f"{out}/notes")] == ["1", "6"]
+    assert_same_rows(NOTES.read(spark, out).where("owner < 4"), [(owner, 2026, "new") for owner in range(3)])
+    assert NOTES.read(spark, out).count() == 4_999
+
+
 def test_a_failed_write_is_never_read(spark, out):
     NOTES.merge(out, notes(spark, (1, 2026, "kept")))
     with pytest.raises(Exception, match="made-up failure"):
@@ -90,9 +100,8 @@ def test_unreadable_numbers_in_an_edited_snapshot(spark, out):
     assert_same_rows(reloaded, [(0, 5, 0), (7, 7, 2.5)])
 
 
-@pytest.mark.parametrize(("written_by_tasks", "live_runs"), [(True, 6), (True, 2), (False, 6)])
-def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out, monkeypatch, written_by_tasks, live_runs):
-    monkeypatch.setattr(text_files, "_arrow_can_reach", lambda _: written_by_tasks)
+@pytest.mark.parametrize("live_runs", [6, 2])
+def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out, monkeypatch, live_runs):
     monkeypatch.setattr(alert_logs, "MAX_LIVE_RUNS", live_runs)
 
     def write(logs):
@@ -114,15 +123,6 @@ def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out, monkey
     assert_same_rows(parsed, [*expected, (2, 2026, 2, "others", "new")])
 
 
-def test_tasks_that_are_run_again_leave_the_same_text_files(spark, out):
-    lines = local_frame(spark, [(1, 2, "second"), (1, 1, "first"), (2, 1, "")], "owner int, place int, line string")
-    text_files.write_text_files(lines, ["owner"], ["place"], out)
-    Path(next(Path(out).iterdir()), "_attempt-lost").write_text("half a li")
-    text_files.write_text_files(lines, ["owner"], ["place"], out)
-    files = spark.read.text(out, wholetext=True, recursiveFileLookup=True)
-    assert_same_rows(files.select(text_files.key_in_path("owner"), "value"), [("1", "first\nsecond\n"), ("2", "\n")])
-
-
 def test_only_optional_tables_may_be_missing(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "allocation_map").isEmpty()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

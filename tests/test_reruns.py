@@ -2,10 +2,11 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from hearthbook.jobs import budget, loading, outputs, portfolio, refresh
+from hearthbook.jobs import budget, loading, outputs, pages, portfolio, refresh
 from hearthbook.operators.transactions import parse_lines
 from hearthbook.sources import alert_logs
 from tests import household, inbox_model
@@ -45,28 +46,50 @@ def test_closing_another_year_keeps_other_years_and_the_ledger_of_a_failing_hous
     items = alert_logs.parse_log_lines(alert_logs.scan_log_lines(spark, out))
     assert_same_rows(items.groupBy("household_id", "year").count(), [(*year, 5) for year in years])
     booked = outputs.LEDGER.read(spark, out).where("updated").select("household_id", "year").distinct()
-    assert_same_rows(booked, [(1, 2025), (2, 2026)])
+    assert_same_rows(booked, years)
     status = outputs.JOB_STATUS["budget"].read(spark, out).select("household_id", "status", "reason")
     assert_same_rows(status, [(1, "done", None), (2, "invalid_input", "empty")])
 
 
 def test_a_backfill_for_some_households_keeps_the_others(spark, tmp_path, out):
+    loaded = outputs.loaded_folder(spark, out)
     unusable = household.loaded_export(2, text=household.TRANSACTIONS + "soon,Card,Shop,Groceries,-1\n")
     both = write_tables(
         tmp_path / "both", bank_transactions=household.loaded_export(1) + unusable, **household.kept_tables(1, 2)
     )
     budget.backfill_budget_years(spark, both, out)
-    assert rows_of(outputs.UNUSABLE_EXPORTS.read(spark, out), "household_id", "reason") == [(2, "bad_date")]
+    assert rows_of(outputs.UNUSABLE_EXPORTS.read(spark, loaded), "household_id", "reason") == [(2, "bad_date")]
 
     mended = write_tables(tmp_path / "mended", bank_transactions=household.loaded_export(2), **household.kept_tables(2))
     budget.backfill_budget_years(spark, mended, out)
-    assert outputs.UNUSABLE_EXPORTS.read(spark, out).isEmpty()
+    assert outputs.UNUSABLE_EXPORTS.read(spark, loaded).isEmpty()
     ledger = [(number, *row[1:]) for number in (1, 2) for row in sql_rows(mended, "backfill_budget_years")]
-    assert_same_rows(outputs.LEDGER.read(spark, out), ledger)
-    totals = outputs.LEDGER_TOTALS.read(spark, out).where("year = 2026 AND txn_type = 'Expense'")
+    assert_same_rows(outputs.LEDGER.read(spark, loaded), ledger)
+    totals = outputs.LEDGER_TOTALS.read(spark, loaded).where("year = 2026 AND txn_type = 'Expense'")
     assert_same_rows(totals.select("household_id", "amount"), [(1, Decimal("7910.01")), (2, Decimal("7910.01"))])
 
 
+def test_rejected_sheets_leave_no_rows_and_mending_them_brings_the_booked_years_back(spark, tmp_path, out):
+    kept, loaded = household.kept_tables(1), outputs.loaded_folder(spark, out)
+    good = write_tables(tmp_path / "good", bank_transactions=household.loaded_export(1), **kept)
+    budget.backfill_budget_years(spark, good, out)
+
+    headless = kept | {"budget_sheets": [row for row in kept["budget_sheets"] if row[2] > 1]}
+    assert pages.cash_flow_dashboard(spark, write_tables(tmp_path / "broken", **headless), out).isEmpty()
+    assert outputs.LEDGER.read(spark, loaded).isEmpty() and outputs.LEDGER_TOTALS.read(spark, loaded).isEmpty()
+
+    budget.backfill_budget_years(spark, write_tables(tmp_path / "mended", **kept), out)
+    assert_same_rows(outputs.LEDGER.read(spark, loaded), sql_rows(good, "backfill_budget_years"))
+
+
+def test_closing_a_year_leaves_only_the_scratch_copy_that_its_result_reads(spark, tmp_path, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    data = write_tables(tmp_path, inbox_files=household.drop_folder(1), **household.kept_tables(1))
+    assert budget.close_budget_year(spark, data, out).count() == 14
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_merging_holdings_after_a_stop_and_once_more_gives_the_same_table(spark, tmp_path, out):
     loaded_at = {1: "2026-03-01", 2: "2026-04-01", 3: "2026-05-01", 4: "2026-03-01"}
     data = write_tables(

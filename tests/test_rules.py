@@ -10,10 +10,11 @@ from hearthbook.operators import holdings, income, outliers, pairs, positions, r
 from hearthbook.plans import budget, market
 from hearthbook.plans.books import Market, Spending
 from hearthbook.rules import OUTLIER_RULES, PORTFOLIO_RULES
+from hearthbook.session import changed_settings
 from hearthbook.sources.broker_files import read_flat_positions, read_sectioned_positions
 from hearthbook.toolkit.frames import local_frame
 from tests import household
-from tests.support import assert_same_rows, frame, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, table_rows, write_tables
 
 DAY = "2026-04-01"
 
@@ -114,6 +115,21 @@ def test_filling_in_a_sheet_books_each_amount_once_and_keeps_the_other_cells(spa
     ]
 
 
+def test_filling_in_changes_no_cell_but_the_amounts_of_booked_years(spark, large_sample_dir):
+    before = {row[:3]: row[3] or [] for row in table_rows(large_sample_dir, "budget_sheets")}
+    after = {row[:3]: row[3] for row in rows_of(budget.updated_budget_sheets(spark, large_sample_dir))}
+    booked = {(row[0], str(row[1])) for row in rows_of(Spending(spark, large_sample_dir).year_sizes)}
+    changed = [
+        (key, column, cell)
+        for key, cells in before.items()
+        for column, cell in enumerate(cells)
+        if (cell or "").strip() and after[key][column] != cell
+    ]
+    assert changed and after.keys() == before.keys()
+    for (household_id, sheet, _), column, cell in changed:
+        assert (household_id, before[household_id, sheet, 1][column].strip()) in booked and not cell.startswith("=")
+
+
 def test_the_filled_in_sheets_read_back_as_the_updated_ledger_and_need_no_further_update(spark, rough_dir):
     filled = rows_of(budget.updated_budget_sheets(spark, rough_dir))
     ledger = [row[:-1] for row in sql_rows(rough_dir, "backfill_budget_years")]
@@ -144,3 +160,14 @@ def test_filters_and_column_choices_reach_the_parquet_scans(spark, rough_dir, ca
     spending = Spending(spark, rough_dir)
     assert "LessThan(amount,-2000.00)" in plan(outliers.above_floor(spending.tagged))
     assert "description" not in plan(spending.pivot)
+
+
+def test_prices_are_scanned_and_shuffled_once_even_without_broadcasts(spark, rough_dir, capsys):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        daily = market.daily_returns(spark, rough_dir)
+        daily.collect()
+        daily.explain()
+    steps = capsys.readouterr().out.split("== Initial Plan ==")[0].splitlines()
+    assert sum("FileScan" in step and "close#" in step for step in steps) == 1
+    # One shuffle by symbol for the watchlists and one for the prices.
+    assert sum("- Exchange hashpartitioning(symbol" in step for step in steps) == 2

@@ -1,7 +1,6 @@
 """From real drop folders to both dashboard pages, for a household whose figures were worked out by hand."""
 
 import csv
-import zipfile
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,42 +10,15 @@ import pytest
 
 from hearthbook import cli
 from hearthbook.jobs import outputs
-from hearthbook.jobs.budget import publish_cash_flow_page
 from hearthbook.jobs.market import market_statistics
-from hearthbook.jobs.portfolio import publish_portfolio_page
+from hearthbook.jobs.pages import SavedPages, publish_cash_flow_page, publish_portfolio_page
 from hearthbook.operators.pairs import as_matrix
-from hearthbook.plans.books import Sheets
 from hearthbook.sources.csv_outputs import read_holdings
 from hearthbook.sources.versions import live_versions
 from tests import household
 from tests.support import add_file, assert_same_rows, rows_of, write_tables
 
 
-def write_workbook(path, sheets):
-    """A minimal .xlsx with labels in column A as shared texts, nothing in B, and the amounts of 2025 in C."""
-    labels = sorted({label for lines in sheets.values() for label in lines})
-    with zipfile.ZipFile(path, "w") as workbook:
-        listed = "".join(f'<sheet name="{name}" r:id="r{name}"/>' for name in sheets)
-        workbook.writestr(
-            "xl/workbook.xml", f'<workbook xmlns="main" xmlns:r="links"><sheets>{listed}</sheets></workbook>'
-        )
-        links = "".join(f'<Relationship Id="r{name}" Target="worksheets/{name}.xml"/>' for name in sheets)
-        workbook.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="links">{links}</Relationships>')
-        texts = "".join(f"<si><r><t>{label[0]}</t></r><r><t>{label[1:]}</t></r></si>" for label in labels)
-        workbook.writestr("xl/sharedStrings.xml", f'<sst xmlns="main">{texts}</sst>')
-        for name, lines in sheets.items():
-            rows = ['<row r="1"><c r="C1"><v>2025</v></c></row>']
-            for n, (label, amount) in enumerate(lines.items(), 2):
-                value = f'<c r="C{n}"><v>{amount}</v></c>' if amount else f'<c r="C{n}"/>'
-                rows.append(f'<row r="{n}"><c r="A{n}" t="s"><v>{labels.index(label)}</v></c>{value}</row>')
-            rows.append(
-                '<row r="20"><c t="inlineStr"><is><t>Total</t></is></c><c/><c><f>SUM(C2:C19)</f><v>1</v></c></row>'
-            )
-            workbook.writestr(
-                f"xl/worksheets/{name}.xml", f'<ws xmlns="main"><sheetData>{"".join(rows)}</sheetData></ws>'
-            )
-
-
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     """Import the folders of household 1 and of household 2, whose files are broken, and refresh both."""
@@ -56,10 +28,13 @@ def run(spark, tmp_path_factory):
         folder.mkdir(parents=True)
     for name, text in household.DOWNLOADS.values():
         (good / name).write_text(text, encoding="utf-8-sig")
-    write_workbook(good / "Yearly_budget.xlsx", household.SHEETS)
+    for sheet, lines in household.SHEETS.items():
+        rows = [",,2025", *[f"{label},,{amount or ''}" for label, amount in lines.items()], "Total,,=SUM(C2:C19)"]
+        (good / f"budget_{sheet.lower()}.csv").write_text("\r\n".join(rows))
     # Deliberately corrupted files, made up for the test.
     (broken / "transactions.csv").write_bytes(household.TRANSACTIONS.encode() + b"so\xffon,Card,Shop,Groceries,-1\n")
-    (broken / "budget.xlsx").write_bytes(b"no workbook")
+    (broken / "budget_expense.csv").write_text("Line,2025\nRent,plenty")
+    (broken / "budget_income.csv").write_text("Line,2025,2025")
 
     data, out = str(base / "data"), str(base / "out")
     for name, rows in household.kept_tables(1).items():
@@ -71,8 +46,8 @@ def run(spark, tmp_path_factory):
 
 
 def test_the_import_finds_every_download_under_its_own_name(spark, run):
-    found = spark.read.parquet(f"{run.base}/found").where("household_id = 1").select("kind", "file_name")
-    assert_same_rows(found, [(kind, name) for kind, (name, _) in household.DOWNLOADS.items()])
+    found = spark.read.parquet(f"{run.base}/found").where("household_id = 1 AND is_newest")
+    assert_same_rows(found.select("file_name"), [(name,) for name, _ in household.DOWNLOADS.values()])
 
 
 def test_the_broken_household_fails_alone_and_is_reported(spark, run):
@@ -81,7 +56,7 @@ def test_the_broken_household_fails_alone_and_is_reported(spark, run):
     outcomes += [(2, "portfolio", "missing_input", "primary", 0), (2, "budget", "invalid_input", "transactions", 0)]
     assert_same_rows(spark.read.parquet(f"{run.base}/outcomes"), outcomes)
     assert rows_of(outputs.QUARANTINED_FILES.read(spark, run.out), "household_id", "status") == [(2, "bad_date")]
-    rejected = [(2, "Expense", "no_header"), (2, "Income", "no_header")]
+    rejected = [(2, "Expense", "bad_amount"), (2, "Income", "repeated_year")]
     assert_same_rows(outputs.REJECTED_SHEETS.read(spark, run.out), rejected)
 
 
@@ -99,8 +74,8 @@ def test_holdings(spark, run):
     assert_same_rows(read_holdings(spark, run.out).drop("household_id", "description"), expected)
 
 
-def test_portfolio_page(spark, run):
-    page = publish_portfolio_page(spark, run.out).where("section <> 'account_type'")
+def test_portfolio_page(spark, run, out):
+    page = publish_portfolio_page(SavedPages(spark, run.data, run.out), out).where("section <> 'account_type'")
     expected = [
         ("kpi", "", "$32,000", "+$12,900", "$885", "+67.54%", "2.77%", None),
         ("allocation", "Bond", "$8,000", "$0", "$285", None, "3.56%", "25.00%"),
@@ -109,7 +84,7 @@ def test_portfolio_page(spark, run):
         ("total", "Total Portfolio", "$32,000", "$12,900", "$885", None, "2.77%", "100.00%"),
     ]
     assert_same_rows(page.drop("household_id", "account_type"), expected)
-    shares = outputs.ALLOCATION_SHARES.read(spark, run.out)
+    shares = outputs.ALLOCATION_SHARES.read(spark, out)
     assert_same_rows(shares.groupBy().sum("weight_pct", "income_pct"), [(100, 100)])
 
 
@@ -145,7 +120,7 @@ def test_lookup_and_register(spark, run):
 def test_alert_log(run):
     [log] = Path(run.out, "alert_logs").rglob("*.txt")
     alias_hint = "(add an alias in budget_category_aliases.csv if one deserves its own row):"
-    assert log.name == "household_id=1,year=2026.txt"
+    assert log.parts[-3:-1] == ("household_id=1", "year=2026")
     assert log.read_text(encoding="utf-8").splitlines() == [
         "Alerts - generated 2026-04-02 00:00",
         "=" * 60,
@@ -174,16 +149,46 @@ def test_ledger(spark, run):
     assert_same_rows(booked, expected)
 
 
-def test_cash_flow_page_falls_back_on_the_sheets_where_no_ledger_was_written(spark, run, tmp_path):
-    sheets = Sheets(spark, write_tables(tmp_path, **household.kept_tables(1, 3)))
+def test_cash_flow_page_falls_back_on_the_sheets_where_no_ledger_was_written(spark, run, tmp_path, out):
+    pages = SavedPages(spark, write_tables(tmp_path, **household.kept_tables(1, 3)), run.out)
     expected = [
         (1, 2025, False, "$10,000", "$8,000", "+$2,000", "20.00%", 0, 0, 0),
         (1, 2026, True, "$10,025", "$7,910", "+$2,115", "21.10%", 1, 2, 2),
         (3, 2025, True, "$10,000", "$8,000", "+$2,000", "20.00%", 0, 0, 0),
     ]
-    assert_same_rows(publish_cash_flow_page(run.out, sheets), expected)
-    published = (outputs.CASH_FLOW_SERIES, outputs.RECENT_LEDGERS, outputs.ALERT_ITEMS)
-    assert [table.read(spark, run.out).count() for table in published] == [9, 14, 5]
+    assert_same_rows(publish_cash_flow_page(pages, out), expected)
+    published = (outputs.CASH_FLOW_SERIES, outputs.RECENT_LEDGERS, outputs.ALERT_ITEMS, outputs.ALERT_PANEL)
+    assert [table.read(spark, out).count() for table in published] == [9, 14, 5, 6]
+
+
+def test_the_saved_pages_open_from_the_command_line_and_no_page_command_changes_them(spark, run, tmp_path):
+    def saved_files():
+        files = (path for path in Path(run.out).rglob("*") if path.is_file() and outputs.LOADED not in path.parts)
+        return {path: path.stat().st_mtime_ns for path in files}
+
+    def command(name, data, *options):
+        result = f"{tmp_path}/{name}{len(options)}"
+        assert cli.main([name, data, "--output-dir", run.out, "--save", result, *options]) == 0
+        return spark.read.parquet(result)
+
+    before = saved_files()
+    old_exports = write_tables(
+        tmp_path / "old",
+        position_lines=[(1, "primary", "2025-01-01", 1, "Joint", "SOLD", None, "1", "5", "5")],
+        income_lines=[(1, "2025-01-01", 1, "Joint", "SOLD", "1")],
+        bank_transactions=household.loaded_export(1, "2025-04-01", household.TRANSACTIONS.replace("2026", "2025")),
+        **household.kept_tables(1),
+    )
+    assert command("portfolio_dashboard", old_exports, "--as-of", "2026-04-02").first().market_value == "$5"
+    assert rows_of(command("cash_flow_dashboard", old_exports), "year") == [(2025,)]
+
+    portfolio = (date(2026, 4, 2), 32_000, 12_900, 885)
+    cash_flow = ("updated", 2026, 10_025, Decimal("7910.01"), Decimal("2114.99"), 211_499 / 10_025)
+    assert_same_rows(command("open_saved_pages", run.data), [(1, *portfolio, *cash_flow)])
+    panel = command("open_saved_pages", run.data, "--page", "alert_panel").select("line_no", "kind", "run_label")
+    kinds = {5: "unmapped", 8: "others", 11: "others", 14: "abnormal", 15: "abnormal"}
+    assert_same_rows(panel, [(*item, "2026") for item in kinds.items()])
+    assert saved_files() == before
 
 
 def test_market_statistics(spark, tmp_path, out):
