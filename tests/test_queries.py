@@ -1,38 +1,63 @@
 """Every query with an exact result against its SQL definition, or against the brute-force model of the inbox."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
 
 from hearthbook import definitions
 from hearthbook.catalog import entry_points
+from hearthbook.toolkit.scratch import materialize
 from tests import inbox_model
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, sql_rows, watching_actions
 
 QUERIES = entry_points()
 EXACT = sorted(name for name in QUERIES if name in definitions.names() or hasattr(inbox_model, name))
 # Between them these pass through every reader and every core rule.
 WHOLE_JOBS = ["portfolio_sync", "close_budget_year", "market_statistics", "portfolio_dashboard", "cash_flow_dashboard"]
 CASES = [("sample", name) for name in WHOLE_JOBS] + [("rough", name) for name in EXACT]
-STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
+# Python in tasks, joins without a key, and a single partition that gets anything but one partial sum per task.
+STEPS_THAT_DO_NOT_SCALE = re.compile(
+    r"EvalPython|InArrow|InPandas|CartesianProduct|BroadcastNestedLoopJoin"
+    r"|- Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+)
+
+_bad_steps = ContextVar("bad_steps")
+
+
+def note_bad_steps(frame):
+    _bad_steps.get([]).extend(STEPS_THAT_DO_NOT_SCALE.findall(frame._jdf.queryExecution().executedPlan().toString()))
+
+
+def bad_steps_of(run):
+    """The steps that do not scale in all plans that `run` executes, while `note_bad_steps` watches."""
+    _bad_steps.set([])
+    run()
+    return _bad_steps.get()
 
 
 def check_query(spark, folder, name):
     """Compare one query with its expected rows, and return their number."""
     expected = getattr(inbox_model, name)(folder) if hasattr(inbox_model, name) else sql_rows(folder, name)
-    result = QUERIES[name](spark, folder)
-    assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan] == []
+    assert bad_steps_of(lambda: assert_same_rows(QUERIES[name](spark, folder), expected)) == []
     return len(expected)
 
 
+def test_the_plan_check_sees_steps_behind_a_stored_copy(spark):
+    numbers = spark.range(9)
+    with watching_actions(note_bad_steps):
+        assert bad_steps_of(lambda: materialize(numbers.crossJoin(numbers.toDF("other"))))
+        assert bad_steps_of(lambda: materialize(numbers.selectExpr("rank() OVER (ORDER BY -id) AS place")))
+        assert not bad_steps_of(lambda: materialize(numbers.selectExpr("sum(id) AS total")))
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark, sample_dir, rough_dir):
     """The selected cases, started a few at a time: one small query alone leaves most cores idle."""
     folders = {"sample": sample_dir, "rough": rough_dir}
     selected = [test.callspec.params["case"] for test in request.session.items if "checks" in test.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with watching_actions(note_bad_steps), ThreadPoolExecutor(4) as pool:
         yield {(data, name): pool.submit(check_query, spark, folders[data], name) for data, name in selected}
         pool.shutdown(cancel_futures=True)
 
