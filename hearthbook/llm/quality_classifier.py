@@ -2,8 +2,9 @@
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel, which turns the fit into one linear
 system of fixed size. Every partition sums its share of that system, so all labelled rows are used and only sums of
-bounded size are collected. Isotonic regression then maps ridge scores to probabilities. It is fitted on
-leave-one-out scores, which ridge regression has in closed form, so no labels need to be set aside for it.
+bounded size are collected. Isotonic regression then maps ridge scores to probabilities. That curve and the
+kernel's bandwidth are chosen on leave-one-out scores, which ridge regression has in closed form, so no labels need
+to be set aside for them.
 """
 
 from collections.abc import Iterator
@@ -27,9 +28,9 @@ _ROWS_PER_STEP = 2_048
 
 @dataclass(frozen=True)
 class Kernel:
-    """A Gaussian kernel over standardised statistics, its approximation by `features` cosines, and the penalty."""
+    """The Gaussian kernel's `bandwidths` to try, in standard deviations, its number of cosines, and the penalty."""
 
-    bandwidth: float = 4.0
+    bandwidths: tuple[float, ...] = (2.0, 4.0, 8.0)
     features: int = 256
     ridge: float = 0.1
     seed: int = 1
@@ -43,10 +44,10 @@ class FourierMap:
     phases: np.ndarray
 
     @classmethod
-    def draw(cls, kernel: Kernel, means: np.ndarray, deviations: np.ndarray) -> "FourierMap":
+    def draw(cls, kernel: Kernel, bandwidth: float, means: np.ndarray, deviations: np.ndarray) -> "FourierMap":
         """Draw the random features, with the standardisation folded into their frequencies and phases."""
         random = np.random.default_rng(kernel.seed)
-        frequencies = random.normal(size=(len(means), kernel.features)) / (kernel.bandwidth * deviations[:, None])
+        frequencies = random.normal(size=(len(means), kernel.features)) / (bandwidth * deviations[:, None])
         return cls(frequencies, random.uniform(0, 2 * np.pi, kernel.features) - means @ frequencies)
 
     def __call__(self, statistics: pa.ListArray) -> np.ndarray:
@@ -57,10 +58,11 @@ class FourierMap:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge `weights` over Fourier features, and the rising curve from ridge scores to probabilities."""
+    """Ridge `weights` over Fourier features, their leave-one-out `error`, and the rising curve to probabilities."""
 
     features: FourierMap
     weights: np.ndarray
+    error: float
     ridge_scores: np.ndarray
     probabilities: np.ndarray
 
@@ -133,10 +135,12 @@ def isotonic_fit(means: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.array([mean for mean, _, members in pools for _ in range(members)])
 
 
-def _calibration(
-    examples: DataFrame, features: FourierMap, weights: np.ndarray, inverse: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending ridge scores, and the share of good examples at each."""
+def _fit(examples: DataFrame, features: FourierMap, ridge: float) -> QualityModel:
+    gram, correlations = _normal_equations(examples, features)
+    # Not `inv` or `solve`: OpenBLAS's threaded LU can deadlock in a process that has forked, as starting the JVM does.
+    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    inverse = eigenvectors / (eigenvalues.clip(0) + ridge) @ eigenvectors.T
+    weights = inverse @ correlations
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _steps(batches):
@@ -146,9 +150,10 @@ def _calibration(
 
     step = F.round(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * CALIBRATION_STEPS) / CALIBRATION_STEPS
     scored = examples.mapInArrow(leave_one_out, "score double, label double")
-    pooled = sorted(scored.groupBy(step).agg(F.avg("label"), F.count("*")).collect())
-    scores, means, counts = np.array(pooled or [(0.5, 0.5, 1)]).T
-    return scores, isotonic_fit(means, counts)
+    squared_error = F.sum(F.pow(F.col("score") - F.col("label"), 2))
+    pooled = sorted(scored.groupBy(step).agg(F.avg("label"), F.count("*"), squared_error).collect())
+    scores, means, counts, errors = np.array(pooled or [(0.5, 0.5, 1, 0)]).T
+    return QualityModel(features, weights, errors.sum() / counts.sum(), scores, isotonic_fit(means, counts))
 
 
 @scratch_scope()
@@ -161,13 +166,9 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, kernel: Kernel =
     marked = labels.where(F.col("quality").isNotNull())
     averaged = marked.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     examples = materialize(join_lookup(statistics, averaged, ["doc_id"], "inner").select("statistics", "label"))
-    features = FourierMap.draw(kernel, *_moments(examples))
-    gram, correlations = _normal_equations(examples, features)
-    # Not `inv` or `solve`: OpenBLAS's threaded LU can deadlock in a process that has forked, as starting the JVM does.
-    eigenvalues, eigenvectors = np.linalg.eigh(gram)
-    inverse = eigenvectors / (eigenvalues.clip(0) + kernel.ridge) @ eigenvectors.T
-    weights = inverse @ correlations
-    return QualityModel(features, weights, *_calibration(examples, features, weights, inverse))
+    means, deviations = _moments(examples)
+    candidates = (FourierMap.draw(kernel, bandwidth, means, deviations) for bandwidth in kernel.bandwidths)
+    return min((_fit(examples, features, kernel.ridge) for features in candidates), key=lambda model: model.error)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, kernel: Kernel = Kernel()) -> DataFrame:

@@ -18,7 +18,7 @@ def labels(spark, rows):
 
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, deviations = np.random.default_rng(1).normal(size=(20, 3)), np.array([1.0, 2.0, 0.5])
-    mapped = FourierMap.draw(Kernel(bandwidth=2, features=20_000), np.ones(3), deviations)(pa.array(points.tolist()))
+    mapped = FourierMap.draw(Kernel(features=20_000), 2, np.ones(3), deviations)(pa.array(points.tolist()))
     distances = np.square((points[:, None] - points) / deviations).sum(axis=2)
     assert mapped @ mapped.T - 1 == pytest.approx(np.exp(-distances / 8), abs=0.04)
 
