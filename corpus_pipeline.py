@@ -2,8 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage before it kept and `sf_dir` is the data
 folder. All but the last return the columns that they were given.
+
+Run it as `spark-submit corpus_pipeline.py <data folder> <new output folder>`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from hearthbook.llm.personal_data import redact_personal_data
 from hearthbook.llm.quality_rules import drop_low_quality
 from hearthbook.llm.queries import default_vocabulary
 from hearthbook.llm.tables import read_table
+from hearthbook.session import build_session
 from hearthbook.toolkit.scratch import materialize, tidy_scratch
 
 
@@ -64,3 +69,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
