@@ -4,19 +4,28 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from hearthbook import jobs, plans, streaming
 
 
+def entry_points_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's own public functions whose first parameters are `spark` and `data_dir`."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of `plans`, `jobs` and `streaming` whose first parameters are `spark` and `data_dir`."""
+    """The entry points of all modules in `plans`, `jobs` and `streaming`."""
     found = {}
     for package in (plans, jobs, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= entry_points_of(import_module(module.name))
     return found

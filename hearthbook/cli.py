@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from hearthbook.catalog import entry_points
@@ -29,10 +29,10 @@ _OPTIONS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hearthbook", description="Household finance analytics on Spark.")
+def _parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hearthbook", description="Run a query or job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in sorted(entry_points().items()):
+    for name, function in sorted(functions.items()):
         doc = inspect.getdoc(function)
         command = commands.add_parser(name, help=doc.splitlines()[0], description=doc)
         command.set_defaults(function=function)
@@ -45,9 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one query or job and return the exit status."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None) -> int:
+    """Run one of the functions, by default one of the household queries and jobs, and return the exit status."""
+    arguments = vars(_parser(functions or entry_points()).parse_args(argv))
     function, save_path = arguments.pop("function"), arguments.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log = logging.getLogger(__package__)

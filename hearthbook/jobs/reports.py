@@ -96,5 +96,5 @@ def read_alert_logs(
 ) -> DataFrame:
     """Bring the archive of alert logs up to date, then parse all its files back into items by section."""
     root = outputs.loaded_folder(spark, output_dir)
-    write_alert_log(spark, data_dir, root, as_of)
+    write_logs(root, Budgets(spark, data_dir), as_of)
     return alert_logs.parse_log_lines(alert_logs.scan_log_lines(spark, root))

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.text import payee
-from hearthbook.operators.transactions import HOUSEHOLD_YEAR, in_year
-from hearthbook.toolkit.joins import join_lookup
+from hearthbook.operators.transactions import EXPORT, HOUSEHOLD_YEAR, in_year
+from hearthbook.toolkit.joins import join_lookup, join_salted
 from hearthbook.toolkit.scratch import materialize
 
+SCORE_THRESHOLDS = (2, 3, 4, 5, 6, 8, 10, 15)
+UNUSUAL = "unusual"
+
 _DAYS_PER_PART = 8
 _PARTS_OF_MONTH = 4
 _PART_COUNTS = [f"part_{part}" for part in range(_PARTS_OF_MONTH)]
@@ -98,3 +101,38 @@ def learn_anomaly_scores(tagged: DataFrame) -> DataFrame:
         sum(scores).alias("score"),
         F.coalesce(*is_largest).alias("main_reason"),
     )
+
+
+def latest_verdicts(reviews: DataFrame, current: DataFrame) -> DataFrame:
+    """Whether each reviewed line of the current exports `is_unusual`, by its last review that has a verdict."""
+    lines = reviews.dropna(subset="verdict").groupBy(*EXPORT, "line_no")
+    verdicts = lines.agg((F.max_by("verdict", "reviewed_at") == UNUSUAL).alias("is_unusual"))
+    return join_salted(verdicts, current, EXPORT).select(*HOUSEHOLD_YEAR, "line_no", "is_unusual")
+
+
+def compare_alert_rules(
+    verdicts: DataFrame, abnormal: DataFrame, scored: DataFrame, thresholds: Sequence[float] = SCORE_THRESHOLDS
+) -> DataFrame:
+    """How the median rule, and the score from each threshold up, agree with the verdicts on the scored lines.
+
+    Of the `reviewed` lines a rule has `flagged` some, and households `confirmed` some of those. People choose what
+    they review, so `precision` and `recall` compare the rules fairly but do not hold for all transactions.
+    """
+    line = [*HOUSEHOLD_YEAR, "line_no"]
+    by_median = abnormal.select(*line, F.lit(True).alias("is_abnormal"))
+    judged = verdicts.join(scored.select(*line, "score"), line).join(by_median, line, "left")
+
+    def rule(method: str, threshold: float | None, flags: Column) -> Column:
+        limit = F.lit(threshold).cast("double")
+        return F.struct(F.lit(method).alias("method"), limit.alias("threshold"), flags.alias("flags"))
+
+    rules = [rule("median", None, F.isnotnull("is_abnormal"))]
+    rules += [rule("score", threshold, F.col("score") >= threshold) for threshold in thresholds]
+    flagged, confirmed = F.count_if("flags"), F.count_if(F.col("flags") & F.col("is_unusual"))
+    return judged.select("is_unusual", F.inline(F.array(*rules))).groupBy("method", "threshold").agg(
+        F.count("*").alias("reviewed"),
+        flagged.alias("flagged"),
+        confirmed.alias("confirmed"),
+        F.try_divide(confirmed, flagged).alias("precision"),
+        F.try_divide(confirmed, F.count_if("is_unusual")).alias("recall"),
+    )

@@ -99,3 +99,11 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is for its household by payee, timing and amount."""
     return anomalies.learn_anomaly_scores(Spending(spark, data_dir).tagged)
+
+
+def compare_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the median rule and of the anomaly score, by the households' own reviews."""
+    book = Spending(spark, data_dir)
+    verdicts = anomalies.latest_verdicts(book.table("transaction_reviews"), book.years)
+    abnormal = outliers.abnormal_transactions(book.tagged, year_sizes=book.year_sizes)
+    return anomalies.compare_alert_rules(verdicts, abnormal, anomalies.learn_anomaly_scores(book.tagged))

@@ -33,6 +33,10 @@ SCHEMAS = {
     "budget_sheets": "household_id bigint, sheet string, row_no bigint, cells array<string>",
     "budget_aliases": "household_id bigint, line_no bigint, category string, budget_line string",
     "account_filters": "household_id bigint, fragment string",
+    "transaction_reviews": (
+        "household_id bigint, file_name string, exported_at timestamp_ntz, line_no bigint, "
+        "reviewed_at timestamp_ntz, verdict string"
+    ),
     "watchlists": "household_id bigint, symbol string",
     # Shared by all households.
     "category_types": "category string, txn_type string, line_no bigint",

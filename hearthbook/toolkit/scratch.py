@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not configured and context.master.split("[")[0] != "local":
+    if not configured and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return (configured or _local_folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 

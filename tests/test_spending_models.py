@@ -12,7 +12,8 @@ from hearthbook.jobs import learning, outputs
 from hearthbook.models import anomalies, category_types, forecast, segments, transaction_categories
 from hearthbook.plans import spending
 from hearthbook.toolkit.frames import local_frame
-from tests.support import rows_of, sql_rows
+from tests import household as worked
+from tests.support import rows_of, sql_rows, write_tables
 
 TAGGED = (
     "household_id bigint, year int, line_no bigint, txn_date date, in_year boolean, account string, "
@@ -220,6 +221,22 @@ def test_anomaly_scores_put_planted_oddities_first(spark):
     assert sorted(row[1:] for row in sorted(scored)[-3:]) == list(enumerate(planted, 1))
 
 
+def test_alert_rules_are_judged_by_the_last_verdict_on_each_current_line(spark, tmp_path):
+    # The median rule flags lines 5 and 10. The last review is of an export that was replaced.
+    reviews = [(5, 2, "fine"), (5, 3, "unusual"), (5, 4, None), (10, 2, "fine"), (13, 2, "unusual"), (99, 2, "fine")]
+    rows = [(1, "transactions.csv", "2026-04-01", line, f"2026-04-0{day}", verdict) for line, day, verdict in reviews]
+    rows += [rows[1], (1, "transactions.csv", "2026-03-01", 10, "2026-04-09", "unusual")]
+    loaded = worked.loaded_export(1) + worked.loaded_export(1, "2026-03-01")
+    data = write_tables(tmp_path, bank_transactions=loaded, transaction_reviews=rows, **worked.kept_tables())
+    by_median, *by_score = sorted(rows_of(spending.compare_alert_rules(spark, data)))
+    assert by_median == ("median", None, 3, 2, 1, 0.5, 0.5)
+    scores = dict(rows_of(spending.learn_anomaly_scores(spark, data), "line_no", "score"))
+    assert [row[3:5] for row in by_score] == [
+        tuple(sum(scores[line] >= threshold for line in lines) for lines in [(5, 10, 13), (5, 13)])
+        for threshold in anomalies.SCORE_THRESHOLDS
+    ]
+
+
 def within_ranks(value, ordered, quantile, slack):
     low = max(1, math.floor((quantile - slack) * len(ordered)))
     high = min(len(ordered), math.ceil((quantile + slack) * len(ordered)) + 1)
