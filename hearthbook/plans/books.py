@@ -41,6 +41,7 @@ from hearthbook.sources import budget_sheets, inbox, mapping_files, transaction_
 from hearthbook.sources.inbox import INCOME_REPORT
 from hearthbook.sources.tables import IMPORTED_FILES, has_table, read_table
 from hearthbook.toolkit.frames import run_together
+from hearthbook.toolkit.ranking import crowded_groups
 from hearthbook.toolkit.scratch import materialize
 
 
@@ -154,8 +155,8 @@ class Spending(Book):
 
     @step
     def year_sizes(self) -> DataFrame:
-        """The lines in each household's year, which spares later rankings from counting their input again."""
-        return self.years.select(*transactions.HOUSEHOLD_YEAR, "line_count")
+        """The years with very many lines, which spares later rankings from counting their input again."""
+        return crowded_groups(self.years.select(*transactions.HOUSEHOLD_YEAR, "line_count"))
 
     @step
     def tagged(self) -> DataFrame:
@@ -251,11 +252,10 @@ class DownloadedBudgets(Budgets):
         return inbox.as_exports(self.records.where(F.col("line_no") > 0))
 
     @step
-    def line_counts(self) -> DataFrame:
-        """A valid file without records is an export too, and books a year of zeros."""
-        valid = inbox.as_exports(self.checked.where(F.col("status") == inbox.OK)).select(*transactions.EXPORT)
-        counted = valid.join(transactions.count_lines(self.lines), valid.columns, "left")
-        return counted.fillna({"txn_count": 0, "bad_dates": 0})
+    def years(self) -> DataFrame:
+        """Each household's download if it is valid. One without records books a year of zeros."""
+        valid = inbox.as_exports(self.checked.where(F.col("status") == inbox.OK))
+        return valid.select(*transactions.EXPORT, "year", "line_count")
 
     @step
     def tagged(self) -> DataFrame:

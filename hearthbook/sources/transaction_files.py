@@ -61,21 +61,24 @@ def parse_records(files: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """One row per file of `parse_records` with its `status`: the first fault that applies, or `ok`."""
+    """One row per file of `parse_records` with its `status`: the first fault that applies, or `ok`.
+
+    Its budget `year` is the one in its name, or else the most frequent among its lines, the earliest on a tie.
+    """
     findings = records.groupBy(*FILE_COLUMNS, "header_fault").agg(
         F.bool_or("bad_date").alias("bad_date"),
         F.bool_or("bad_amount").alias("bad_amount"),
-        F.count("txn_date").alias("dated"),
+        F.coalesce(year_in_name("file_name"), F.mode(F.year("txn_date"), deterministic=True)).alias("year"),
         F.count("*").alias("line_count"),
     )
     content_status = (
         F.when(F.col("bad_date"), "bad_date")
         .when(F.col("bad_amount"), "bad_amount")
-        .when(year_in_name("file_name").isNull() & (F.col("dated") == 0), "no_year")
+        .when(F.isnull("year"), "no_year")
         .otherwise(OK)
     )
-    status = F.coalesce("header_fault", content_status)
-    return findings.select(*FILE_COLUMNS, F.lit(TRANSACTIONS).alias("kind"), status.alias("status"), "line_count")
+    status = F.coalesce("header_fault", content_status).alias("status")
+    return findings.select(*FILE_COLUMNS, F.lit(TRANSACTIONS).alias("kind"), status, "year", "line_count")
 
 
 def accepted_records(records: DataFrame, checked: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize, materialize_all
+from hearthbook.toolkit.scratch import materialize
 
 MAX_WINDOW_ROWS = 100_000
 # Bands per factor of e: each is about 3% wide, and the whole range of money needs some 2,400 of them.
@@ -35,6 +35,12 @@ def number_all_rows(frame: DataFrame, order: Sequence[Column | str], name: str)
     return shifted.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def crowded_groups(sizes: DataFrame) -> DataFrame:
+    """The `sizes` that are too large for a window. If there are none, no later look at the result costs a job."""
+    crowded = sizes.where(F.col("line_count") > MAX_WINDOW_ROWS)
+    return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
+
+
 def _by_group_size(
     frame: DataFrame,
     keys: Sequence[str],
@@ -45,11 +51,11 @@ def _by_group_size(
     """Apply one method to the keys with up to `MAX_WINDOW_ROWS` rows, and another to any with more."""
     if sizes is None:
         sizes = frame.groupBy(*keys).agg(F.count("*").alias("line_count"))
-    crowded_keys = sizes.where(F.col("line_count") > MAX_WINDOW_ROWS).drop("line_count")
+    crowded_keys = crowded_groups(sizes).drop("line_count")
     if crowded_keys.isEmpty():
         return ordinary(frame)
-    frame, crowded_keys = materialize_all(frame, crowded_keys)
-    few, many = (join_lookup(frame, crowded_keys, crowded_keys.columns, how) for how in ("left_anti", "left_semi"))
+    stored = materialize(frame)
+    few, many = (join_lookup(stored, crowded_keys, crowded_keys.columns, how) for how in ("left_anti", "left_semi"))
     return ordinary(few).unionByName(crowded(many))
 
 

@@ -118,7 +118,7 @@ def test_filling_in_a_sheet_books_each_amount_once_and_keeps_the_other_cells(spa
 def test_filling_in_changes_no_cell_but_the_amounts_of_booked_years(spark, large_sample_dir):
     before = {row[:3]: row[3] or [] for row in table_rows(large_sample_dir, "budget_sheets")}
     after = {row[:3]: row[3] for row in rows_of(budget.updated_budget_sheets(spark, large_sample_dir))}
-    booked = {(row[0], str(row[1])) for row in rows_of(Spending(spark, large_sample_dir).year_sizes)}
+    booked = {(row[0], str(row[1])) for row in rows_of(Spending(spark, large_sample_dir).years)}
     changed = [
         (key, column, cell)
         for key, cells in before.items()

@@ -120,7 +120,7 @@ def test_lookup_and_register(spark, run):
 def test_alert_log(run):
     [log] = Path(run.out, "alert_logs").rglob("*.txt")
     alias_hint = "(add an alias in budget_category_aliases.csv if one deserves its own row):"
-    assert log.parts[-3:-1] == ("household_id=1", "year=2026")
+    assert log.parts[-3:-1] == ("year=2026", "household_id=1")
     assert log.read_text(encoding="utf-8").splitlines() == [
         "Alerts - generated 2026-04-02 00:00",
         "=" * 60,
