@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions import csv
 from hearthbook.functions.text import is_blank, strip
 from hearthbook.rules import CASH, PORTFOLIO_RULES, PRIMARY, SECONDARY
+from hearthbook.sources import inbox
 from hearthbook.sources.inbox import EMPTY, INCOME_REPORT, MISSING_COLUMN, OK, deal_out_lines, files_of_kind
 
 # Our column names and the primary broker's headers for them.
@@ -35,6 +36,7 @@ FLAT_KEYWORDS = {
 _ACCOUNT_NUMBER_MARK = "..."
 _INCOME_TITLE_LINES = 1
 _LINE = ("file_id", "line_no", "household_id")
+_CONTEXT = ("account_name", "positions")
 
 
 def _lines() -> Column:
@@ -48,7 +50,7 @@ def _numbered(lines: Column | str) -> Column:
 def _named_cells(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add `line_no`, and one column per name from the cells of `line` that `positions` points at."""
     numbered = rows.withColumn("line_no", F.col("line_index").cast("bigint") + 1)
-    return csv.with_cells(deal_out_lines(numbered, "line_no"), "line", "positions", names)
+    return csv.with_cells(numbered, "line", "positions", names)
 
 
 def _is_banner(line: Column) -> Column:
@@ -59,27 +61,43 @@ def _is_block_header(line: Column) -> Column:
     return line.contains(f'"{SECTIONED_HEADERS["symbol"]}"') & ~_is_banner(line)
 
 
+def _with_context_changes(lines: DataFrame) -> DataFrame:
+    """Strip each line. Add the `account_name` that a banner sets, and the `positions` that a header or blank sets."""
+    line = F.col("line")
+    names = F.when(_is_block_header(line), csv.header_names(line))
+    header = F.when(F.isnotnull("names"), csv.column_positions("names", SECTIONED_HEADERS.values()))
+    changes = {
+        "account_name": F.when(_is_banner(line), strip(F.substring_index(line, _ACCOUNT_NUMBER_MARK, 1))),
+        "positions": header.when(line == "", F.array()),
+    }
+    return lines.withColumn("line", strip(line)).withColumn("names", names).withColumns(changes)
+
+
+def _context_before_runs(files: DataFrame) -> DataFrame:
+    """The account and header that are in force `before` each later run of lines of a long file."""
+    long_files = files.where(F.octet_length("content") >= inbox.LINES_PER_RUN)
+    lines = _with_context_changes(deal_out_lines(long_files.select("file_id", _numbered(_lines())), "line_index"))
+    last_changes = [F.max_by(name, F.when(F.isnotnull(name), F.col("line_index"))).alias(name) for name in _CONTEXT]
+    so_far = Window.partitionBy("file_id").orderBy("run")
+    context = F.struct(*[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in _CONTEXT])
+    runs = lines.groupBy("file_id", "run").agg(*last_changes)
+    return runs.select("file_id", (F.col("run") + 1).alias("run"), context.alias("before"))
+
+
 def read_sectioned_positions(files: DataFrame) -> DataFrame:
     """Read the primary broker's positions: per account a banner, a header of its own and quoted lines.
 
-    A row belongs to the nearest banner and header above it; a blank line ends a header's reach. The window
-    spans the lines of one file, which came from a single cell.
+    A row belongs to the nearest banner and header above it; a blank line ends a header's reach. A long file is
+    read in runs of lines, each of which starts from the context that the runs before it left.
     """
-    line = F.col("line")
-    lines = files_of_kind(files, PRIMARY).select("file_id", "household_id", _numbered(_lines()))
-    marked = lines.withColumn("line", strip(line)).withColumns(
-        {
-            "banner": F.when(_is_banner(line), strip(F.substring_index(line, _ACCOUNT_NUMBER_MARK, 1))),
-            "names": F.when(_is_block_header(line), csv.header_names(line)),
-        }
-    )
-    header = F.when(F.isnotnull("names"), csv.column_positions("names", SECTIONED_HEADERS.values()))
-    above = Window.partitionBy("file_id").orderBy("line_index").rowsBetween(Window.unboundedPreceding, 0)
-    in_context = marked.withColumns(
-        {
-            "account_name": F.last("banner", ignorenulls=True).over(above),
-            "positions": F.last(header.when(line == "", F.array()), ignorenulls=True).over(above),
-        }
+    line, primary = F.col("line"), files_of_kind(files, PRIMARY)
+    lines = deal_out_lines(primary.select("file_id", "household_id", _numbered(_lines())), "line_index")
+    above = Window.partitionBy("file_id", "run").orderBy("line_index").rowsBetween(Window.unboundedPreceding, 0)
+    in_context = (
+        _with_context_changes(lines)
+        .withColumns({name: F.last(name, ignorenulls=True).over(above) for name in _CONTEXT})
+        .join(_context_before_runs(primary), ["file_id", "run"], "left")
+        .withColumns({name: F.coalesce(name, f"before.{name}") for name in _CONTEXT})
     )
     rows = in_context.where(
         line.startswith('"') & ~_is_block_header(line) & F.isnotnull("account_name") & (F.size("positions") > 0)
@@ -108,7 +126,7 @@ def _rows_below_header(
     )
     body = F.when(readable(F.col("positions")), F.col("lines"))
     lines = located.select("file_id", "household_id", "header_index", "positions", _numbered(body))
-    return lines.where((F.col("line_index") > F.col("header_index")) & ~is_blank("line"))
+    return deal_out_lines(lines.where((F.col("line_index") > F.col("header_index")) & ~is_blank("line")), "line_index")
 
 
 def _income_positions(names: Column) -> Column:

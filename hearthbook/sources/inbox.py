@@ -69,5 +69,5 @@ def as_exports(rows: DataFrame) -> DataFrame:
 
 
 def deal_out_lines(lines: DataFrame, line_no: str) -> DataFrame:
-    """Shuffle the lines of files in runs, so that many tasks share the work of reading a very large one's cells."""
-    return lines.repartition("file_id", F.floor(F.col(line_no) / LINES_PER_RUN))
+    """Shuffle the lines of files by `run`, so that many tasks share the work of reading a very large one's cells."""
+    return lines.withColumn("run", F.floor(F.col(line_no) / LINES_PER_RUN)).repartition("file_id", "run")

@@ -8,12 +8,14 @@ import pytest
 
 from hearthbook.operators import holdings, income, outliers, pairs, positions, returns
 from hearthbook.plans import budget, market
+from hearthbook.plans import inbox as inbox_queries
 from hearthbook.plans.books import Market, Spending
 from hearthbook.rules import OUTLIER_RULES, PORTFOLIO_RULES
 from hearthbook.session import changed_settings
+from hearthbook.sources import inbox
 from hearthbook.sources.broker_files import read_flat_positions, read_sectioned_positions
 from hearthbook.toolkit.frames import local_frame
-from tests import household
+from tests import household, inbox_model
 from tests.support import assert_same_rows, frame, rows_of, sql_rows, table_rows, write_tables
 
 DAY = "2026-04-01"
@@ -171,3 +173,9 @@ def test_prices_are_scanned_and_shuffled_once_even_without_broadcasts(spark, rou
     assert sum("FileScan" in step and "close#" in step for step in steps) == 1
     # One shuffle by symbol for the watchlists and one for the prices.
     assert sum("- Exchange hashpartitioning(symbol" in step for step in steps) == 2
+
+
+@pytest.mark.parametrize("name", ["read_sectioned_positions", "read_income_report", "read_mapping"])
+def test_files_that_are_dealt_out_in_many_runs_read_the_same(spark, rough_dir, monkeypatch, name):
+    monkeypatch.setattr(inbox, "LINES_PER_RUN", 2)
+    assert_same_rows(getattr(inbox_queries, name)(spark, rough_dir), getattr(inbox_model, name)(rough_dir))
