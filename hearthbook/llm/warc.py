@@ -74,13 +74,13 @@ def _page_record(page: dict, date: str) -> bytes:
     }
     if not original:
         return format_record(headers, http_head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": _record_id(original, digest, date),
         "WARC-Refers-To-Target-URI": _target_uri(original),
         "WARC-Refers-To-Date": date,
     }
-    return format_record(headers | reference, http_head)
+    return format_record(headers | pointer, http_head)
 
 
 @scratch_scope()
