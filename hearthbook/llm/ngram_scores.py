@@ -5,7 +5,8 @@ n-grams, these are joined to the table shard by shard, and the scores are summed
 
 A corpus has several n-grams per word, so the relations travel in packed form. Documents are gathered in blocks,
 and one row holds a block's distinct n-grams of one shard. However frequent an n-gram is, it therefore reaches its
-shard once per block. The shards are worked through in a few passes, whose shuffle files are released one by one.
+shard once per block. The shards are worked through in a few passes, and each releases its shuffle
+files and its part of the table before the next begins.
 """
 
 import math
@@ -201,6 +202,7 @@ def score_documents(documents: DataFrame, corpus: DataFrame | None = None, model
     per_pass = max(needed, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard_width = -(-_HASH_RANGE // (per_pass * model.passes))
 
+    @tidy_scratch
     def join_pass(shards: range) -> DataFrame:
         # An n-gram that occurs once occurs in no other row, so leaving rows out has no use for it.
         table = _count_table(_explode(corpus_blocks, model.order, shards, shard_width), min_count=1 + leave_out)
