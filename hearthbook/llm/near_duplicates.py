@@ -3,9 +3,11 @@
 No step lists the pairs of a bucket, and no bucket is capped:
 
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
-2. Each member of a bucket is compared with its pivot, the smallest member. That is linear work, and it connects
+2. A set leaves a bucket if too few of its shingles occur anywhere else for it to be like any member. That empties
+   the buckets which form around boilerplate.
+3. Each member of a bucket is compared with its pivot, the smallest member. That is linear work, and it connects
    the bulk of even a huge group.
-3. A bucket that still spans several components is cut into tiles of bounded size, which cover every pair that
+4. A bucket that still spans several components is cut into tiles of bounded size, which cover every pair that
    is not connected yet. A tile returns only the links that join two components.
 
 Every comparison tests the signatures first and then the full sets.
@@ -57,9 +59,11 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """(node, n_shingles, bucket, pivot, bucket_size) for every member of a bucket other than its pivot."""
+    """(node, n_shingles, bucket, pivot, bucket_size, shortest) for every member of a bucket other than its pivot."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("bucket_size"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("pivot"), F.count("*").alias("bucket_size"), F.min("n_shingles").alias("shortest")
+    )
     shared = buckets.where(F.col("bucket_size") > 1)
     return join_lookup(members, shared, ["bucket"], "inner", where=F.col("node") != F.col("pivot"))
 
@@ -77,6 +81,16 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, minhash:
     return map_texts(known.dropDuplicates(["node"]), shingle, "shingles array<bigint>")
 
 
+def _viable(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would be like their bucket's shortest set, if that had all of their shingles that any has."""
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    sole_holders = holders.agg(F.when(F.count("*") == 1, F.min("node")).alias("node")).dropna()
+    n_private = F.coalesce("count", F.lit(0))
+    overlap = F.col("n_shingles") - n_private
+    could_link = 100 * overlap >= minhash.percent * (n_private + F.greatest("shortest", overlap))
+    return members.join(sole_holders.groupBy("node").count(), "node", "left").where(could_link).drop("count")
+
+
 def _links_to_pivots(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         values = sets.select("node", column)
@@ -162,8 +176,9 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     sketches = materialize(_sketches(texts, minhash))
     distinct_sets = first_per_key(sketches.where(F.col("n_shingles") > 0), ["digest"], F.col("doc_id"))
     nodes = materialize(distinct_sets.withColumnRenamed("doc_id", "node"))
-    members = materialize(_bucket_members(nodes))
-    sets = materialize(_full_sets(texts, nodes, members, minhash))
+    colliding = materialize(_bucket_members(nodes))
+    sets = materialize(_full_sets(texts, nodes, colliding, minhash))
+    members = materialize(_viable(colliding, sets, minhash))
 
     around_pivots = connected_components(_links_to_pivots(members, sets, minhash))
     components = connected_components(around_pivots.union(_remaining_links(members, around_pivots, sets, minhash)))

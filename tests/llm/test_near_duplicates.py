@@ -97,6 +97,12 @@ def test_tiles_find_the_links_that_no_pivot_has(spark, monkeypatch):
     assert_same_rows(find_near_duplicates(documents(spark, texts.items()), CLOSE_COPIES).select(*RESULT), expected)
 
 
+def test_documents_that_share_only_boilerplate_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(MinHash, "are_alike", None)
+    rows = [(key, f"{prose(0, 200)} {prose(key, 60)}") for key in range(1, 300)]
+    assert find_near_duplicates(documents(spark, rows)).where("kept").count() == len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 300)
     rows = [(7, text), (3, edited(text, 1, 2)), (3, edited(text, 1, 2)), (9, text), (4, None), (5, None)]
