@@ -14,8 +14,10 @@ from hearthbook.llm.batches import map_rows
 from hearthbook.llm.bpe import Encoder, Vocabulary
 from hearthbook.llm.chat_template import TURN_START, parse_turns, render_turn, unescape
 from hearthbook.llm.tables import or_empty
-from hearthbook.toolkit.frames import first_per_key, spread
+from hearthbook.toolkit.frames import spread, stack
+from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.ranking import number_rows
+from hearthbook.toolkit.scratch import materialize
 
 SYSTEM = "system"
 ASSISTANT = "assistant"
@@ -66,8 +68,9 @@ def _segment_windows(turns: list[dict], first_place: int, encoder: Encoder, budg
     rendered = [render_turn(turn["role"], turn["text"]) for turn in turns]
     contents = (head.removeprefix(TURN_START) + body for head, body, _ in rendered)
     costs = [len(encoder.encode(content, match_specials=False)) + _TEMPLATE_TOKENS for content in contents]
-    has_system = (turns[0]["place"], turns[0]["role"]) == (0, SYSTEM)
-    for repeated, new in choose_windows(costs, sum(turn["place"] < first_place for turn in turns), has_system, budget):
+    places = [index if turn["place"] is None else turn["place"] for index, turn in enumerate(turns)]
+    has_system = (places[0], turns[0]["role"]) == (0, SYSTEM)
+    for repeated, new in choose_windows(costs, bisect_left(places, first_place), has_system, budget):
         shown = [*repeated, *new]
         pieces = [piece for index in shown for piece in rendered[index]]
         ends = list(accumulate(map(len, pieces)))
@@ -75,7 +78,7 @@ def _segment_windows(turns: list[dict], first_place: int, encoder: Encoder, budg
         n_tokens = sum(costs[index] for index in shown)
         yield {
             "conv_id": turns[0]["conv_id"],
-            "first_turn": turns[new.start]["place"],
+            "first_turn": places[new.start],
             "n_repeated": len(repeated),
             "n_tokens": n_tokens,
             "over_budget": n_tokens > budget.tokens,
@@ -85,22 +88,26 @@ def _segment_windows(turns: list[dict], first_place: int, encoder: Encoder, budg
 
 
 def _segments(conversations: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
-    """(conv_id, segment, place, role, text). A segment also gets the system turn and the turns just before it."""
+    """(conv_id, segment, place, role, text), with each segment's turns together and in order.
+
+    Only conversations of several segments have their turns given a `place` first; the others are shuffled just once.
+    A later segment also gets the system turn and the turns just before it.
+    """
     key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key")
     turns = conversations.select(key, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     order = [F.col("turn").isNull(), F.col("turn"), F.col("role"), F.col("text")]
-    placed = number_rows(turns, ["key"], order, "place").withColumn("place", F.col("place") - 1)
-    own, helped = (F.floor((F.col("place") + ahead) / segment_turns) for ahead in (0, history_turns))
-    dealt = placed.withColumn("segment", F.explode(F.sequence(own, helped)))
+    sizes = turns.groupBy("key").agg(F.count("*").alias("line_count"))
+    long_ones = materialize(sizes.where(F.col("line_count") > segment_turns))
+    whole = join_lookup(turns, long_ones, ["key"], "left_anti").withColumn("segment", F.lit(0))
 
-    only_system = turns.withColumn("text", F.when(F.col("role") == SYSTEM, F.col("text")))
-    last_segment = F.floor((F.count("*") - 1) / segment_turns)
-    openers = first_per_key(only_system, ["key"], F.struct(*order), last_segment=last_segment)
-    retained = openers.where((F.col("role") == SYSTEM) & (F.col("last_segment") > 0)).withColumns(
-        {"segment": F.explode(F.sequence(F.lit(1), "last_segment")), "place": F.lit(0)}
-    )
-    columns = "key.conv_id", "segment", "place", "role", "text"
-    return dealt.select(*columns).union(retained.select(*columns))
+    numbered = number_rows(join_lookup(turns, long_ones, ["key"], "inner"), ["key"], order, "number", long_ones)
+    place = F.col("number") - 1
+    is_retained = (place == 0) & (F.col("role") == SYSTEM)
+    needed_until = F.when(is_retained, F.col("line_count") - 1).otherwise(place + history_turns)
+    segments = F.sequence(F.floor(place / segment_turns), F.floor(needed_until / segment_turns))
+    cut = numbered.withColumns({"place": place, "segment": F.explode(segments)})
+    dealt = spread(stack(whole, cut), "key", "segment").sortWithinPartitions("key", "segment", "place", *order)
+    return dealt.select("key.conv_id", "segment", "place", "role", "text")
 
 
 def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budget: Budget = Budget()) -> DataFrame:
@@ -120,9 +127,8 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
         for (_, segment), turns in groupby(rows, itemgetter("conv_id", "segment")):
             yield from _segment_windows(list(turns), segment * segment_turns, encoder, budget)
 
-    segments = spread(_segments(conversations, budget.history_turns, segment_turns), "conv_id", "segment")
-    in_order = segments.sortWithinPartitions("conv_id", "segment", "place")
-    return map_rows(in_order, windows, _WINDOWS, weigh=lambda window: len(window["text"]))
+    segments = _segments(conversations, budget.history_turns, segment_turns)
+    return map_rows(segments, windows, _WINDOWS, weigh=lambda window: len(window["text"]))
 
 
 def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
