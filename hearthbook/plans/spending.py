@@ -22,7 +22,7 @@ def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's year by type, category and month, with subtotals, in report order."""
-    book = Spending(spark, data_dir)
+    book = Spending(spark, data_dir, reused=["pivot"])
     return categories.monthly_summary(book.pivot, book.year_sizes)
 
 
