@@ -2,7 +2,7 @@
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
@@ -28,11 +28,11 @@ SEGMENT_TURNS = 1_024
 _TEMPLATE_TOKENS = 3
 _WINDOWS = (
     "conv_id bigint, first_turn bigint, n_repeated int, n_tokens bigint, over_budget boolean, text string, "
-    "loss_spans array<struct<start: int, end: int>>"
+    "loss_spans array<struct<start: int, end: int>>, n_windows int"
 )
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_windows bigint"
+_DIGEST = (
+    "struct<n_turns: bigint, turns_sha256: binary, loss_chars: bigint, loss_sha256: binary, "
+    "formatted_chars: bigint, n_windows: bigint>"
 )
 
 
@@ -70,7 +70,8 @@ def _segment_windows(turns: list[dict], first_place: int, encoder: Encoder, budg
     costs = [len(encoder.encode(content, match_specials=False)) + _TEMPLATE_TOKENS for content in contents]
     places = [index if turn["place"] is None else turn["place"] for index, turn in enumerate(turns)]
     has_system = (places[0], turns[0]["role"]) == (0, SYSTEM)
-    for repeated, new in choose_windows(costs, bisect_left(places, first_place), has_system, budget):
+    chosen = list(choose_windows(costs, bisect_left(places, first_place), has_system, budget))
+    for repeated, new in chosen:
         shown = [*repeated, *new]
         pieces = [piece for index in shown for piece in rendered[index]]
         ends = list(accumulate(map(len, pieces)))
@@ -84,6 +85,7 @@ def _segment_windows(turns: list[dict], first_place: int, encoder: Encoder, budg
             "over_budget": n_tokens > budget.tokens,
             "text": "".join(pieces),
             "loss_spans": [{"start": ends[3 * nth], "end": ends[3 * nth + 1]} for nth in targets],
+            "n_windows": len(chosen) if turns[0]["place"] is None else None,
         }
 
 
@@ -117,6 +119,7 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
     opening system turn and some history. The others are new, from the conversation's `first_turn` on, counted
     from 0. `loss_spans` give the new assistant texts in code points, so each is trained on exactly once.
     Nothing is truncated: a turn that cannot fit gets a window of its own, which is marked `over_budget`.
+    `n_windows` is how many windows the conversation has, or null if it has more than `SEGMENT_TURNS` turns.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text; a repeated row is another turn. A null
     role or text is empty, and the rows without an id are one conversation.
@@ -131,7 +134,7 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
     return map_rows(segments, windows, _WINDOWS, weigh=lambda window: len(window["text"]))
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:
@@ -144,17 +147,34 @@ def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
             target = unescape(window["text"][span["start"] : span["end"]])
             counts["loss_chars"] += len(target)
             loss.update(target.encode())
-    return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
+    return {"conv_id": conv_id, "digest": {"turns_sha256": turns.digest(), "loss_sha256": loss.digest(), **counts}}
+
+
+def _digest_whole_runs(windows: Iterator[dict]) -> Iterator[dict]:
+    """Replace each run of windows that is a whole conversation by its digest, and let all other windows pass."""
+    for (conv_id, n_windows), run in groupby(windows, itemgetter("conv_id", "n_windows")):
+        if n_windows is None:
+            yield from run
+        elif len(together := sorted(run, key=itemgetter("first_turn"))) == n_windows:
+            yield _digest(conv_id, together)
+        else:
+            yield from together
+
+
+def _digest_the_rest(rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, is_done), run in groupby(rows, lambda row: (row["conv_id"], row["digest"] is not None)):
+        yield from run if is_done else [_digest(conv_id, run)]
 
 
 def digest_windows(windows: DataFrame) -> DataFrame:
     """Read the windows back, to prove per conversation that no turn was lost, changed or trained on twice.
 
     `turns_sha256` covers role, line break, text and line break of each turn, and `loss_sha256` the unescaped text
-    under the mask. A digest is sequential, so a conversation's windows stream through one task, one at a time.
+    under the mask. The windows may come in any order. Where those of a conversation lie together, they are digested
+    in place, and their text is not shuffled. A digest is sequential, so the windows of any other conversation stream
+    through one task, one at a time.
     """
-
-    def digests(rows: Iterator[dict]) -> Iterator[dict]:
-        return (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
-
-    return map_rows(windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), digests, _DIGESTS)
+    combined = map_rows(windows, _digest_whole_runs, f"{_WINDOWS}, digest {_DIGEST}")
+    in_order = combined.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    digests = map_rows(in_order, _digest_the_rest, f"conv_id bigint, digest {_DIGEST}").select("conv_id", "digest.*")
+    return digests.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})

@@ -79,5 +79,15 @@ def test_odd_rows_are_read_back_whole(spark, vocabulary):
     assert_same_rows(digests, [plain_digest(*conversation) for conversation in expected.items()])
 
 
+def test_digests_do_not_depend_on_where_the_windows_lie(spark, vocabulary):
+    talks = {key: [(("user", "assistant")[n % 2], prose(key + n, 6)) for n in range(1 + key)] for key in range(20)}
+    rows = [(key, place, *turn) for key, turns in talks.items() for place, turn in enumerate(turns)]
+    windows = format_conversations(conversations(spark, rows), vocabulary, Budget(80))
+    assert windows.groupBy("conv_id", "n_windows").count().where("NOT n_windows <=> count").isEmpty()
+    for layout in (windows, windows.repartition(5), windows.orderBy("conv_id", "first_turn", ascending=False)):
+        digests = digest_windows(layout).drop("formatted_chars", "n_windows")
+        assert_same_rows(digests, [plain_digest(*talk) for talk in talks.items()])
+
+
 def test_an_empty_table_has_no_windows(spark, vocabulary):
     assert digest_windows(format_conversations(conversations(spark, []), vocabulary)).isEmpty()
