@@ -2,6 +2,7 @@
 
 import heapq
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,11 +20,30 @@ from hearthbook.llm.tables import document_texts
 
 # How byte-level tokenizers cut a text into words, which merges never cross.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that Unicode added after version 16. To the `tokenizers` library they are still punctuation.
+NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 # Scanning the rank array is quadratic in a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 128
 CACHED_WORDS = 400_000
 
 _NO_MERGE = 1 << 30
+_WORDS = regex.compile(WORD_PATTERN)
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
+# The first class lets the search skip over Latin, Greek and Cyrillic text without trying every range.
+_NEWER = re.compile(rf"[^\0-\u052F](?<=[{_NEWER_RANGES}])")
+
+
+def split_into_words(text: str) -> list[str]:
+    """Cut a text by `WORD_PATTERN`, in which `NEWER_CHARACTERS` count as punctuation. The words add up to the text."""
+    if text.isascii() or not _NEWER.search(text):
+        return _WORDS.findall(text, concurrent=False)
+    return [text[word.start() : word.end()] for word in _WORDS.finditer(_NEWER.sub("?", text))]
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -126,7 +146,6 @@ class Encoder(dict[str, bytes]):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self._vocabulary = vocabulary
-        self._words = regex.compile(WORD_PATTERN)
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -146,7 +165,7 @@ class Encoder(dict[str, bytes]):
             if index % 2:
                 ids.append(self._vocabulary.special_ids[piece])
             else:
-                ids.frombytes(b"".join(map(self.__getitem__, self._words.findall(piece, concurrent=False))))
+                ids.frombytes(b"".join(map(self.__getitem__, split_into_words(piece))))
         return ids
 
 

@@ -23,6 +23,19 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, library_tokenizer,
     assert vocabulary.merge_long(text.encode()) == vocabulary.merge_short(text.encode())
 
 
+def test_every_code_point_is_split_off_as_the_library_does(library_tokenizer):
+    for first in range(0, 0x110000, 0x800):
+        if first != 0xD800:
+            text = "".join(f"a{chr(code)}1" for code in range(first, first + 0x800))
+            words = [text[start:end] for _, (start, end) in library_tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+            assert bpe.split_into_words(text) == words
+
+
+def test_a_recent_letter_takes_the_apostrophe_after_it(vocabulary, library_tokenizer):
+    text = "the \U000323b0's sign"
+    assert list(Encoder(vocabulary).encode(text)) == library_tokenizer.encode(text).ids
+
+
 def test_the_cache_is_bounded_and_special_tokens_can_be_plain_text(vocabulary, library_tokenizer, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_WORDS", 10)
     encoder = Encoder(vocabulary)
