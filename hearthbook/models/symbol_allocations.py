@@ -2,9 +2,15 @@
 
 Each class gets an index: the mean daily move of its training symbols. A symbol is given the class whose index
 it follows most closely.
+
+Labels are free text, so there may be very many classes, and a symbol is not compared with all of them. Each stretch
+of days in which it rose and fell exactly as some index did is a vote for that class, and correlations decide among
+the classes that lead the vote. The work per symbol is thus bounded by the calendar, however many classes there are.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.models.evaluation import HOLDOUT_PERIOD, SUGGEST, TEST, TRAIN, Fitted, accuracy, commonest
@@ -19,6 +25,9 @@ _MIN_MONTHS = 12
 _LARGEST_MOVE = 0.1
 # A correlation over this many days counts half, so that a short overlap cannot win by chance.
 _HALF_WEIGHT_DAYS = 20
+# A class leads a symbol's vote if it has at least this share of the winner's votes.
+_LEADING_SHARE = 0.25
+_TRADING_DAYS_PER_WEEK = 5
 
 
 def _labelled_symbols(monthly: DataFrame, allocation_map: DataFrame) -> DataFrame:
@@ -33,6 +42,29 @@ def _labelled_symbols(monthly: DataFrame, allocation_map: DataFrame) -> DataFram
     return labelled.join(entries, "symbol", "left").select("symbol", "allocation", split.alias("split"))
 
 
+def _courses(moves: DataFrame, owner: str, move: str, weeks: int) -> DataFrame:
+    """Per owner and `stretch` of so many weeks, its `course`: a fingerprint of the days on which it rose."""
+    stretch = F.floor(F.unix_date("price_date") / (7 * weeks)).alias("stretch")
+    course = F.bit_xor(F.when(F.col(move) > 0, F.xxhash64("price_date")).otherwise(0))
+    return moves.groupBy(owner, stretch).agg(course.alias("course"))
+
+
+def leading_classes(moves: DataFrame, indices: DataFrame) -> DataFrame:
+    """(symbol, predicted_allocation) for the classes that lead each symbol's vote.
+
+    A stretch is long enough to have more possible courses than there are classes. Where several classes still take
+    the same course, a lot gives it to one of them, so a symbol casts at most one vote per stretch.
+    """
+    classes = indices.select("predicted_allocation").distinct().count()
+    weeks = math.ceil(math.log2(classes + 2) / _TRADING_DAYS_PER_WEEK)
+    course, lot = ["stretch", "course"], F.xxhash64("predicted_allocation", "stretch")
+    holders = first_per_key(_courses(indices, "predicted_allocation", "index_move", weeks), course, lot)
+    ballots = join_lookup(_courses(moves, "symbol", "move", weeks), holders, course, "inner")
+    votes = ballots.groupBy("symbol", "predicted_allocation").count()
+    ranked = votes.withColumn("most", F.max("count").over(Window.partitionBy("symbol")))
+    return ranked.where(F.col("count") >= _LEADING_SHARE * F.col("most")).select("symbol", "predicted_allocation")
+
+
 def learn_symbol_allocations(daily: DataFrame, monthly: DataFrame, allocation_map: DataFrame) -> Fitted:
     """Predict an asset class for every symbol with a year of returns, from `daily_returns`."""
     symbols = materialize(_labelled_symbols(monthly, allocation_map))
@@ -41,15 +73,16 @@ def learn_symbol_allocations(daily: DataFrame, monthly: DataFrame, allocation_ma
     moves = materialize(
         daily.where(~F.col("carried") & F.isnotnull("daily_return")).select("symbol", "price_date", move)
     )
-    indices = (
+    indices = materialize(
         moves.join(training, "symbol")
         .groupBy(F.col("allocation").alias("predicted_allocation"), "price_date")
         .agg(F.avg("move").alias("index_move"))
     )
     correlation = F.try_divide(F.covar_pop("move", "index_move"), F.stddev_pop("move") * F.stddev_pop("index_move"))
     days = F.count("*")
+    compared = moves.join(leading_classes(moves, indices), "symbol")
     likeness = (
-        join_lookup(moves, indices, ["price_date"], "inner")
+        join_lookup(compared, indices, ["predicted_allocation", "price_date"], "inner")
         .groupBy("symbol", "predicted_allocation")
         .agg(F.round(correlation * days / (days + _HALF_WEIGHT_DAYS), 9).alias("likeness"))
         .dropna(subset="likeness")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hearthbook.jobs import learning, outputs
-from hearthbook.models import anomalies, category_types, forecast, segments, transaction_categories
+from hearthbook.models import anomalies, category_types, forecast, segments, symbol_allocations, transaction_categories
 from hearthbook.plans import spending
 from hearthbook.toolkit.frames import local_frame
 from tests import household as worked
@@ -118,6 +118,22 @@ def test_symbol_allocations_beat_the_commonest_class(spark, large_sample_dir, ou
     assert reported_quality(spark, out) == pytest.approx((score, baseline))
 
 
+def test_a_symbol_meets_few_of_very_many_classes_and_its_own_among_them(spark):
+    random, classes = np.random.default_rng(1), 1_000
+    days = np.busday_offset("2025-01-01", np.arange(250)).tolist()
+    index_moves = random.normal(size=(classes, len(days)))
+    own_moves = index_moves[:100] + 0.2 * random.normal(size=(100, len(days)))
+
+    def in_rows(series, schema):
+        cells = [(str(n), day, move) for n, moves in enumerate(series.tolist()) for day, move in zip(days, moves)]
+        return local_frame(spark, cells, schema)
+
+    moves = in_rows(own_moves, "symbol string, price_date date, move double")
+    indices = in_rows(index_moves, "predicted_allocation string, price_date date, index_move double")
+    leading = rows_of(symbol_allocations.leading_classes(moves, indices))
+    assert {(str(n), str(n)) for n in range(100)} <= set(leading) and len(leading) < 500
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_forecast_beats_repeating_december(spark, request, folder, out):
     data_dir = request.getfixturevalue(folder)
