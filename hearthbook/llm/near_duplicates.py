@@ -5,8 +5,8 @@ No step lists the pairs of a bucket, and no bucket is capped:
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. A set leaves a bucket if too few of its shingles occur anywhere else for it to be like any member. That empties
    the buckets which form around boilerplate.
-3. Each member of a bucket is compared with its pivot, the smallest member. That is linear work, and it connects
-   the bulk of even a huge group.
+3. Each member of a bucket is compared with its pivot, the most typical member. That is linear work, and it connects
+   even a huge group whose members are like their original but not like each other.
 4. A bucket that still spans several components is cut into tiles of bounded size, which cover every pair that
    is not connected yet. A tile returns only the links that join two components.
 
@@ -26,7 +26,7 @@ from hearthbook.llm.batches import lists, map_texts, offsets_of
 from hearthbook.llm.components import connected_components
 from hearthbook.llm.minhash import MinHash
 from hearthbook.llm.tables import document_key, keyed_texts
-from hearthbook.toolkit.frames import first_per_key
+from hearthbook.toolkit.frames import first_per_key, stack
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, tidy_scratch
 
@@ -59,13 +59,10 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """(node, n_shingles, bucket, pivot, bucket_size, shortest) for every member of a bucket other than its pivot."""
+    """(node, n_shingles, bucket, bucket_size, shortest) for every member of a bucket that has several."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("pivot"), F.count("*").alias("bucket_size"), F.min("n_shingles").alias("shortest")
-    )
-    shared = buckets.where(F.col("bucket_size") > 1)
-    return join_lookup(members, shared, ["bucket"], "inner", where=F.col("node") != F.col("pivot"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"), F.min("n_shingles").alias("shortest"))
+    return join_lookup(members, buckets.where(F.col("bucket_size") > 1), ["bucket"], "inner")
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -75,20 +72,37 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, minhash:
         sets = minhash.shingle_sets(batch)
         return [lists(offsets_of(list(map(len, sets))), np.concatenate(sets))]
 
-    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    involved = members.select("node").distinct()
     wanted = texts.withColumnRenamed("doc_id", "node").join(materialize(involved), "node", "left_semi")
     known = wanted.join(nodes, ["node", "text_hash"]).select("node", "signature", "buckets", "text")
     return map_texts(known.dropDuplicates(["node"]), shingle, "shingles array<bigint>")
 
 
-def _viable(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that would be like their bucket's shortest set, if that had all of their shingles that any has."""
+def _standings(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per node: `n_private`, its shingles that no other set has, and `company`, the summed sizes of its buckets."""
     holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     sole_holders = holders.agg(F.when(F.count("*") == 1, F.min("node")).alias("node")).dropna()
-    n_private = F.coalesce("count", F.lit(0))
-    overlap = F.col("n_shingles") - n_private
-    could_link = 100 * overlap >= minhash.percent * (n_private + F.greatest("shortest", overlap))
-    return members.join(sole_holders.groupBy("node").count(), "node", "left").where(could_link).drop("count")
+    facts = stack(sole_holders.withColumn("is_private", F.lit(True)), members.select("node", "bucket_size"))
+    return facts.groupBy("node").agg(F.count("is_private").alias("n_private"), F.sum("bucket_size").alias("company"))
+
+
+def _viable(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would be like their bucket's shortest set, if that had all of their shingles that any has."""
+    overlap = F.col("n_shingles") - F.col("n_private")
+    could_link = 100 * overlap >= minhash.percent * (F.col("n_private") + F.greatest("shortest", overlap))
+    return members.join(_standings(members, sets), "node").where(could_link).drop("bucket_size", "shortest")
+
+
+def _with_pivots(viable: DataFrame) -> DataFrame:
+    """(node, n_shingles, bucket, pivot, bucket_size) for every viable member of a bucket other than its pivot.
+
+    The pivot has the least text of its own, and then the most company. Among edited copies that is the original,
+    and among the pages of one template the barest, whatever their ids.
+    """
+    most_typical = F.min_by("node", F.struct("n_private", -F.col("company"), "node"))
+    buckets = viable.groupBy("bucket").agg(most_typical.alias("pivot"), F.count("*").alias("bucket_size"))
+    members = viable.select("node", "n_shingles", "bucket")
+    return join_lookup(members, buckets, ["bucket"], "inner", where=F.col("node") != F.col("pivot"))
 
 
 def _links_to_pivots(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -178,7 +192,7 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     nodes = materialize(distinct_sets.withColumnRenamed("doc_id", "node"))
     colliding = materialize(_bucket_members(nodes))
     sets = materialize(_full_sets(texts, nodes, colliding, minhash))
-    members = materialize(_viable(colliding, sets, minhash))
+    members = materialize(_with_pivots(materialize(_viable(colliding, sets, minhash))))
 
     around_pivots = connected_components(_links_to_pivots(members, sets, minhash))
     components = connected_components(around_pivots.union(_remaining_links(members, around_pivots, sets, minhash)))

@@ -41,6 +41,20 @@ def all_pairs_groups(texts, size=3, percent=85):
     return [(key, len(sets[key]), smallest[key], smallest[key] == key) for key in sets]
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """For each search, how many rows it dealt out to tiles."""
+    counts, deal_out = [], near_duplicates._tiles
+
+    def counted(*frames):
+        tiles = deal_out(*frames)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    return counts
+
+
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
     draw = random.Random(1)
     path = draw.sample(range(-100, 100), 200)
@@ -87,16 +101,36 @@ def test_crowded_buckets_chains_the_threshold_and_odd_texts(spark, monkeypatch):
     assert_same_rows(find_near_duplicates(documents(spark, by_id.items()), CLOSE_COPIES).select(*RESULT), expected)
 
 
-def test_tiles_find_the_links_that_no_pivot_has(spark, monkeypatch):
+def test_a_few_alike_pages_are_found_among_many_of_their_template(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
-    # The last five are alike through the passage that all share. The others have longer tails, so they are like
-    # nothing, and with their smaller ids they are the pivots of all buckets in which those five meet.
+    # The last five are alike through the passage that all share. The others have longer tails, and are like nothing.
     texts = {key: f"{prose(0, 200)} {prose(key, 35 if key <= 60 else 12)}" for key in range(1, 66)}
     expected = all_pairs_groups(texts)
     assert [component for _, _, component, _ in expected] == [*range(1, 61), *[61] * 5]
     assert_same_rows(find_near_duplicates(documents(spark, texts.items()), CLOSE_COPIES).select(*RESULT), expected)
 
 
+def test_tiles_find_the_links_that_no_pivot_has(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    # Each long tail also stands in front of the passage once. With so little text of their own, those pages are the
+    # pivots of all buckets in which the five with short tails meet.
+    texts = {key: f"{prose(0, 200)} {prose(key, 35 if key <= 60 else 12)}" for key in range(1, 66)}
+    texts |= {100 + key: f"{prose(key, 35)} {prose(0, 200)}" for key in range(1, 61)}
+    expected = all_pairs_groups(texts)
+    assert [component for _, _, component, _ in expected] == [*range(1, 61), *[61] * 5, *range(1, 61)]
+    assert_same_rows(find_near_duplicates(documents(spark, texts.items()), CLOSE_COPIES).select(*RESULT), expected)
+    assert tile_rows != [0]
+
+
+def test_families_around_an_original_with_the_largest_id_need_no_tiles(spark, tile_rows):
+    original, template = prose(1, 300), prose(0, 200)
+    edits = [*(edited(original, seed, 6) for seed in range(1_000)), original]
+    pages = [*(f"{template} {prose(seed, 25)}" for seed in range(2, 1_002)), template]
+    groups = find_near_duplicates(documents(spark, enumerate(edits + pages)), CLOSE_COPIES)
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, len(edits)), (len(edits), len(pages))])
+    assert tile_rows == [0]
+
+
 def test_documents_that_share_only_boilerplate_are_never_compared(spark, monkeypatch):
     monkeypatch.setattr(MinHash, "are_alike", None)
     rows = [(key, f"{prose(0, 200)} {prose(key, 60)}") for key in range(1, 300)]
