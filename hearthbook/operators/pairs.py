@@ -15,6 +15,8 @@ from hearthbook.toolkit.joins import join_lookup
 
 PAIR = ("symbol_a", "symbol_b")
 SYMBOLS_PER_TILE = 128
+# The returns of about this many symbols travel as one row: a megabyte or so for 25 years.
+SERIES_PER_BLOCK = 512
 
 
 def watchlist_pairs(watchlists: DataFrame) -> DataFrame:
@@ -57,23 +59,41 @@ def _varies(name: str) -> Column:
     return F.min(name) < F.max(name)
 
 
+def _with_series(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """Each distinct pair with the `block` of its second symbol, and with the returns `a` and `b` of the two.
+
+    No series is shuffled per pair. A first symbol's goes once to each block in which it has partners, and a block
+    brings those of all its symbols. The pairs are listed again only where the two have met.
+    """
+    n_blocks = series.count() // SERIES_PER_BLOCK + 1
+
+    def block_of(symbol: str) -> Column:
+        return F.pmod(F.xxhash64(symbol), F.lit(n_blocks)).alias("block")
+
+    entries = F.collect_list(F.struct("symbol", "returns"))
+    blocks = series.groupBy(block_of("symbol")).agg(F.map_from_entries(entries).alias("returns_of"))
+    distinct = spread(pairs.select(*PAIR, block_of("symbol_b")).distinct(), "symbol_a", "block")
+    partners = distinct.groupBy("symbol_a", "block").agg(F.collect_list("symbol_b").alias("partners"))
+    met = join_lookup(join_lookup(partners, series.toDF("symbol_a", "a"), ["symbol_a"]), blocks, ["block"])
+    listed = met.withColumn("symbol_b", F.explode("partners"))
+    return listed.select(*PAIR, "block", "a", F.try_element_at("returns_of", F.col("symbol_b")).alias("b"))
+
+
 def pair_statistics(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """Correlation and sample covariance of each distinct pair, over the `months` in which both have a return.
 
     Both are null below two months. If either symbol is constant the covariance is 0 and the correlation null.
     Returns travel as one array per symbol and are unrolled only in the task that sums them.
     """
-    distinct = spread(pairs.select(*PAIR).distinct(), *PAIR)
-    with_a = join_lookup(distinct, series.toDF("symbol_a", "a"), ["symbol_a"])
-    with_both = join_lookup(with_a, series.toDF("symbol_b", "b"), ["symbol_b"])
+    with_both = _with_series(pairs, series)
     overlap = F.least(F.array_size("a"), F.array_size("b"))
     unrolled = with_both.withColumns({name: F.slice(name, 1, overlap) for name in "ab"}).select(
-        *PAIR, F.inline_outer(F.arrays_zip("a", "b"))
+        *PAIR, "block", F.inline_outer(F.arrays_zip("a", "b"))
     )
     in_both = F.isnotnull("a") & F.isnotnull("b")
     moments = (
         unrolled.withColumns({name: F.when(in_both, F.col(name)) for name in "ab"})
-        .groupBy(*PAIR)
+        .groupBy(*PAIR, "block")
         .agg(
             F.count("a").alias("months"),
             F.covar_samp("a", "b").alias("covariance"),
