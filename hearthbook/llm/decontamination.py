@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.batches import cut_by_weight, gather_by_weight, lists, map_texts, offsets_of
+from hearthbook.llm.batches import SLICE_BYTES, cut_by_weight, gather_by_weight, lists, map_texts, offsets_of
 from hearthbook.llm.suffix_array import SuffixArray
 from hearthbook.llm.tables import document_key, keyed_texts, or_empty
 from hearthbook.llm.words import SPLIT_AT_PUNCTUATION, Words, owners_and_places, split_words
@@ -99,6 +99,29 @@ def _search_shard(texts: pa.Array, items: _Items, window_words: int) -> list:
     return [np.diff(shard.offsets), lists(match_offsets, matches)]
 
 
+def _search(documents: DataFrame, items: _Items, window_words: int) -> DataFrame:
+    """Per row: its `key`, `n_words` and `matches` with one block of items."""
+    schema = f"n_words bigint, matches {_MATCHES}"
+    return map_texts(keyed_texts(documents), lambda texts: _search_shard(texts, items, window_words), schema)
+
+
+def _is_clean(text: Column, items: _Items, window_words: int) -> Column:
+    """Whether the text has no match with one block of items."""
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        shards = cut_by_weight(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        counts = [_search_shard(texts[rows], items, window_words)[1].value_lengths() for rows in shards]
+        return pc.equal(pa.chunked_array(counts, pa.int32()).combine_chunks(), 0)
+
+    return is_clean(or_empty(text))
+
+
+def _check_window(window_words: int) -> None:
+    if window_words < 1:
+        raise ValueError("A window needs at least one word.")
+
+
 def _words_covered(matches: Column) -> Column:
     """The size of the union of matches that are sorted by their start."""
 
@@ -125,14 +148,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     A null text has no words, and an item without words matches nothing. An item without an id contaminates but is
     not listed in `item_ids`. Repeated items count once; repeated documents and null ids pass through.
     """
-    if window_words < 1:
-        raise ValueError("A window needs at least one word.")
-
-    def search(items: _Items) -> DataFrame:
-        schema = f"n_words bigint, matches {_MATCHES}"
-        return map_texts(keyed_texts(documents), lambda texts: _search_shard(texts, items, window_words), schema)
-
-    passes = [materialize(search(items)) for items in _benchmark_blocks(benchmark)]
+    _check_window(window_words)
+    passes = [materialize(_search(documents, items, window_words)) for items in _benchmark_blocks(benchmark)]
     each_match = stack(*passes).select("key", F.explode("matches").alias("match"))
     merged = materialize(each_match.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches")))
     matches = F.coalesce("matches", F.array().cast(_MATCHES))
@@ -150,6 +167,17 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 
 @tidy_scratch
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` finds no passage."""
-    affected = materialize(find_contamination(documents, benchmark, window_words).where("contaminated").select("key"))
-    return documents.join(affected, document_key(documents) == affected["key"], "left_anti")
+    """The rows, with all their columns, in which `find_contamination` finds no passage.
+
+    The benchmark's first block filters the rows where they lie, so one that has no more costs one scan and no
+    shuffle. Each further block takes a pass that stores only the keys of the rows to remove.
+    """
+    _check_window(window_words)
+    blocks = _benchmark_blocks(benchmark)
+    clean = documents.where(_is_clean(documents["text"], next(blocks), window_words))
+    has_match = F.size("matches") > 0
+    further = [materialize(_search(documents, items, window_words).where(has_match).select("key")) for items in blocks]
+    if not further:
+        return clean
+    affected = stack(*further)
+    return clean.join(affected, document_key(clean) == affected["key"], "left_anti")

@@ -12,6 +12,7 @@ from hearthbook.llm.decontamination import drop_contaminated, find_contamination
 from hearthbook.llm.queries import benchmark_overlap
 from hearthbook.llm.suffix_array import sort_suffixes
 from hearthbook.toolkit.frames import local_frame
+from hearthbook.toolkit.scratch import materialize
 from tests.llm.texts import LOWER_ASCII, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -89,3 +90,17 @@ def test_only_the_quoting_rows_are_removed(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, prose(2)), (None, prose(3)), (4, None)])
     assert drop_contaminated(frame, benchmark(spark, [])).count() == 5
     assert rows_of(drop_contaminated(documents(spark, []), items)) == []
+
+
+def test_removal_shuffles_no_text_and_is_the_same_in_many_blocks(spark, monkeypatch):
+    items = [(f"item {n}", prose(n, 30)) for n in range(3)]
+    benchmark = local_frame(spark, items, "item_id string, text string")
+    quoting = [f"{prose(10 + n)} {text}" for n, (_, text) in enumerate(items)]
+    frame = materialize(documents(spark, enumerate([*ODD_TEXTS, prose(20), *quoting])))
+    expected = list(enumerate([*ODD_TEXTS, prose(20)]))
+    in_place = drop_contaminated(frame, benchmark)
+    assert "Exchange" not in in_place._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 1)
+    for kept in (in_place, drop_contaminated(frame, benchmark)):
+        assert kept.columns == frame.columns
+        assert_same_rows(kept.select("doc_id", "text"), expected)
