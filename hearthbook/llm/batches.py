@@ -47,6 +47,11 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """A list per row."""
+    return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def map_texts(frame: DataFrame, compute: Callable[[pa.Array], list[Any]], schema: str) -> DataFrame:
     """Replace the last column, `text`, by the columns that `compute` makes of it, `SLICE_BYTES` at a time.
 

@@ -1,4 +1,7 @@
-"""Byte-level BPE encoding and decoding with a published vocabulary. Both are a single pass without a shuffle."""
+"""Byte-level BPE encoding and decoding with a published vocabulary. Both are a single pass without a shuffle.
+
+Each distinct word of a batch is merged once, and the rank arrays of all its short words are scanned together.
+"""
 
 import heapq
 import json
@@ -11,39 +14,35 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.batches import SLICE_BYTES, cut_by_weight, lists, map_texts, offsets_of
+from hearthbook.llm.batches import SLICE_BYTES, cut_by_weight, lists, map_texts, matrix_rows, offsets_of
+from hearthbook.llm.bpe_words import character_kinds, split_into_words
 from hearthbook.llm.tables import document_texts
 
-# How byte-level tokenizers cut a text into words, which merges never cross.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The letters and digits that Unicode added after version 16. To the `tokenizers` library they are still punctuation.
-NEWER_CHARACTERS = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
-    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
-    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
-    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
-    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
 # Scanning the rank array is quadratic in a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 128
-CACHED_WORDS = 400_000
 
 _NO_MERGE = 1 << 30
-_WORDS = regex.compile(WORD_PATTERN)
-_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
-# The first class lets the search skip over Latin, Greek and Cyrillic text without trying every range.
-_NEWER = re.compile(rf"[^\0-\u052F](?<=[{_NEWER_RANGES}])")
+# Closes every row of parts, and merges with nothing.
+_END_OF_WORD = -1
+_ID_LISTS = pa.list_(pa.int32())
+
 
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
 
-def split_into_words(text: str) -> list[str]:
-    """Cut a text by `WORD_PATTERN`, in which `NEWER_CHARACTERS` count as punctuation. The words add up to the text."""
-    if text.isascii() or not _NEWER.search(text):
-        return _WORDS.findall(text, concurrent=False)
-    return [text[word.start() : word.end()] for word in _WORDS.finditer(_NEWER.sub("?", text))]
+
+def _join_lists(pieces: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """Join the lists from each offset to the next into one."""
+    return lists(pieces.offsets.to_numpy()[offsets], pieces.values)
+
+
+def _without_cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The matrix with one cell deleted from each row."""
+    height, width = matrix.shape
+    return matrix[np.arange(width) != columns[:, None]].reshape(height, width - 1)
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -71,13 +70,19 @@ def _unsupported_features(definition: dict) -> list[str]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens of a byte-level BPE tokenizer by id, and its merges by rank."""
+    """The tokens of a byte-level BPE tokenizer by id, and its merges by rank.
+
+    `pair_keys` and `key_ranks` hold `pair_ranks` once more, in ascending order, to look up many pairs at a time.
+    """
 
     tokens: pa.BinaryArray
-    byte_ids: list[int]
+    byte_ids: np.ndarray
     pair_ranks: dict[tuple[int, int], int]
-    merged_ids: list[int]
+    pair_keys: np.ndarray
+    key_ranks: np.ndarray
+    merged_ids: np.ndarray
     special_ids: dict[str, int]
+    character_kinds: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -91,31 +96,62 @@ class Vocabulary:
         special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         spellings = {index: bytes(map(byte_of.get, token)) for token, index in ids.items() if token not in special_ids}
         spellings |= {index: token.encode() for token, index in special_ids.items()}
+        pair_ranks = dict(sorted(((ids[left], ids[right]), rank) for rank, (left, right) in enumerate(merges)))
         return cls(
             tokens=pa.array([spellings.get(index, b"") for index in range(max(spellings) + 1)], pa.binary()),
-            byte_ids=[ids[character] for character in byte_of],
-            pair_ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            merged_ids=[ids[left + right] for left, right in merges],
+            byte_ids=np.array([ids[character] for character in byte_of], np.int32),
+            pair_ranks=pair_ranks,
+            pair_keys=_pair_keys(*np.transpose(list(pair_ranks))),
+            key_ranks=np.array(list(pair_ranks.values()), np.int32),
+            merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
             special_ids=special_ids,
+            character_kinds=character_kinds(),
         )
 
-    def merge_short(self, word: bytes) -> list[int]:
-        """The word's tokens. `ranks[i]` is the rank of the merge that would delete the boundary after `parts[i]`."""
-        rank_of, parts = self.pair_ranks.get, [self.byte_ids[byte] for byte in word]
-        ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            parts[at] = self.merged_ids[lowest]
-            del parts[at + 1], ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), _NO_MERGE)
-        return parts
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = _pair_keys(left, right)
+        pairs = pa.array(keys.ravel()).dictionary_encode()
+        distinct = pairs.dictionary.to_numpy()
+        found = self.pair_keys[:-1].searchsorted(distinct)
+        ranks = np.where(self.pair_keys[found] == distinct, self.key_ranks[found], _NO_MERGE)
+        return ranks[pairs.indices.to_numpy()].reshape(keys.shape)
+
+    def _merge_once(self, parts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In each row, delete the leftmost boundary of the lowest rank, and refresh the ranks on both sides of it."""
+        rows, at = np.arange(len(parts)), ranks.argmin(axis=1)
+        merged = self.merged_ids[ranks[rows, at]]
+        parts, ranks = _without_cells(parts, at), _without_cells(ranks, at)
+        parts[rows, at] = merged
+        for left in (at - 1, at):
+            ranks[rows, left] = self._ranks(parts[rows, left], parts[rows, left + 1])
+        return parts, ranks
+
+    def merge_short(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of each word; none may be empty.
+
+        A word is a row of `parts` and a row of `ranks`, those of the merges that would delete the boundary after each
+        part. Every step makes the rows one narrower, so a word joins at its own width and leaves when no merge is left.
+        """
+        lengths = pc.binary_length(words).to_numpy()
+        starts = offsets_of(lengths)
+        byte_ids = self.byte_ids[np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)]
+        widest = lengths.max(initial=1)
+        active, parts, ranks = np.empty(0, int), np.empty((0, widest + 1), np.int32), np.empty((0, widest), np.int32)
+        finished, tokens = [], []
+        for width in range(widest, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = np.insert(byte_ids[starts[joining, None] + np.arange(width)], width, _END_OF_WORD, axis=1)
+            active, parts = np.concatenate([active, joining]), np.concatenate([parts, fresh])
+            ranks = np.concatenate([ranks, self._ranks(fresh[:, :-1], fresh[:, 1:])])
+            goes_on = ranks.min(axis=1) < _NO_MERGE
+            finished.append(active[~goes_on])
+            tokens.append(matrix_rows(parts[~goes_on, :-1]))
+            active, (parts, ranks) = active[goes_on], self._merge_once(parts[goes_on], ranks[goes_on])
+        return pa.concat_arrays(tokens).take(np.argsort(np.concatenate(finished)))
 
     def merge_long(self, word: bytes) -> list[int]:
         """The same merges in the same order as `merge_short`, in n log n steps. A deleted part becomes None."""
-        rank_of, parts = self.pair_ranks.get, [None, *(self.byte_ids[byte] for byte in word), None]
+        rank_of, parts = self.pair_ranks.get, [None, *self.byte_ids[np.frombuffer(word, np.uint8)].tolist(), None]
         before, after = array("q", range(-1, len(parts) - 1)), array("q", range(1, len(parts) + 1))
         heap = [(rank, at) for at, pair in enumerate(pairwise(parts)) if (rank := rank_of(pair)) is not None]
         heapq.heapify(heap)
@@ -123,7 +159,7 @@ class Vocabulary:
             rank, at = heapq.heappop(heap)
             if rank_of((parts[at], parts[after[at]])) != rank:
                 continue
-            parts[at], parts[after[at]] = self.merged_ids[rank], None
+            parts[at], parts[after[at]] = self.merged_ids.item(rank), None
             after[at] = after[after[at]]
             before[after[at]] = at
             for left in (before[at], at):
@@ -131,6 +167,27 @@ class Vocabulary:
                     heapq.heappush(heap, (rank, left))
         return [part for part in parts if part is not None]
 
+    def _encode_plain(self, texts: list[str]) -> pa.ListArray:
+        words = split_into_words(texts, self.character_kinds)
+        coded = words.values.dictionary_encode()
+        is_long = pc.binary_length(coded.dictionary).to_numpy() > SHORT_WORD_BYTES
+        of_short = self.merge_short(coded.dictionary.filter(~is_long))
+        of_long = pa.array(map(self.merge_long, coded.dictionary.filter(is_long).to_pylist()), _ID_LISTS)
+        places = np.where(is_long, len(of_short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        of_each_word = pa.concat_arrays([of_short, of_long]).take(places[coded.indices.to_numpy()])
+        return _join_lists(of_each_word, words.offsets.to_numpy())
+
+    def encode(self, texts: list[str], match_specials: bool = True) -> pa.ListArray:
+        """The token ids of each text. Without `match_specials`, the spelling of a special token is ordinary text."""
+        if not (match_specials and self.special_ids):
+            return self._encode_plain(texts)
+        specials = re.compile(f"({'|'.join(map(re.escape, sorted(self.special_ids, key=len, reverse=True)))})")
+        cut = list(map(specials.split, texts))
+        pieces = [piece for of_text in cut for piece in of_text]
+        as_special = [[self.special_ids[piece]] if piece in self.special_ids else None for piece in pieces]
+        ids = pc.coalesce(pa.array(as_special, _ID_LISTS), self._encode_plain(pieces))
+        return _join_lists(ids, offsets_of(list(map(len, cut))))
+
     def decode(self, token_ids: pa.ListArray) -> list[str]:
         """The text of each list. Null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
         ids = token_ids.flatten().fill_null(-1).to_numpy()
@@ -140,35 +197,6 @@ class Vocabulary:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
-class Encoder(dict[str, bytes]):
-    """Encodes texts, and remembers the packed ids of up to `CACHED_WORDS` short words."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
-        self._vocabulary = vocabulary
-        longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-    def __missing__(self, word: str) -> bytes:
-        spelling = word.encode()
-        if len(spelling) > SHORT_WORD_BYTES:
-            return array("i", self._vocabulary.merge_long(spelling)).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        packed = self[word] = array("i", self._vocabulary.merge_short(spelling)).tobytes()
-        return packed
-
-    def encode(self, text: str, match_specials: bool = True) -> array:
-        """The text's token ids. Without `match_specials`, the spelling of a special token is ordinary text."""
-        ids = array("i")
-        for index, piece in enumerate(self._specials.split(text) if match_specials else [text]):
-            if index % 2:
-                ids.append(self._vocabulary.special_ids[piece])
-            else:
-                ids.frombytes(b"".join(map(self.__getitem__, split_into_words(piece))))
-        return ids
-
-
 def encode_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,
@@ -180,11 +208,9 @@ def encode_documents(
     A null text has no tokens, and null or repeated ids pass through. With `round_trip`, the ids are decoded again
     in the same pass, as the column `decoded`, so that a run can prove that it lost nothing.
     """
-    encoder = Encoder(vocabulary)
 
     def encode(texts: pa.Array) -> list:
-        encoded = [encoder.encode(text, match_specials) for text in texts.to_pylist()]
-        token_ids = lists(offsets_of(list(map(len, encoded))), np.frombuffer(b"".join(encoded), np.int32))
+        token_ids = vocabulary.encode(texts.to_pylist(), match_specials)
         return [token_ids, vocabulary.decode(token_ids)] if round_trip else [token_ids]
 
     schema = "token_ids array<int>, decoded string" if round_trip else "token_ids array<int>"

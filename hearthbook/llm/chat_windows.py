@@ -10,8 +10,8 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.batches import map_rows
-from hearthbook.llm.bpe import Encoder, Vocabulary
+from hearthbook.llm.batches import SLICE_BYTES, gather_by_weight, map_rows
+from hearthbook.llm.bpe import Vocabulary
 from hearthbook.llm.chat_template import TURN_START, parse_turns, render_turn, unescape
 from hearthbook.llm.tables import or_empty
 from hearthbook.toolkit.frames import spread, stack
@@ -26,6 +26,7 @@ SEGMENT_TURNS = 1_024
 
 # The two markers and the closing line break count as one token each.
 _TEMPLATE_TOKENS = 3
+_TURN_OVERHEAD_BYTES = 128
 _WINDOWS = (
     "conv_id bigint, first_turn bigint, n_repeated int, n_tokens bigint, over_budget boolean, text string, "
     "loss_spans array<struct<start: int, end: int>>, n_windows int"
@@ -63,11 +64,19 @@ def choose_windows(costs: list[int], start: int, has_system: bool, budget: Budge
         start = end
 
 
-def _segment_windows(turns: list[dict], first_place: int, encoder: Encoder, budget: Budget) -> Iterator[dict]:
+def _rendered_turns(turns: Iterator[dict], vocabulary: Vocabulary) -> Iterator[dict]:
+    """Give each turn its `rendered` form and its `cost` in tokens. Many turns are encoded at a time."""
+    for gathered in gather_by_weight(turns, lambda turn: len(turn["text"]) + _TURN_OVERHEAD_BYTES, SLICE_BYTES):
+        rendered = [render_turn(turn["role"], turn["text"]) for turn in gathered]
+        contents = [head.removeprefix(TURN_START) + body for head, body, _ in rendered]
+        counts = vocabulary.encode(contents, match_specials=False).value_lengths().to_pylist()
+        for turn, pieces, tokens in zip(gathered, rendered, counts):
+            yield {**turn, "rendered": pieces, "cost": tokens + _TEMPLATE_TOKENS}
+
+
+def _segment_windows(turns: list[dict], first_place: int, budget: Budget) -> Iterator[dict]:
     """The windows of one segment. Its turns before `first_place` belong to earlier segments and are only context."""
-    rendered = [render_turn(turn["role"], turn["text"]) for turn in turns]
-    contents = (head.removeprefix(TURN_START) + body for head, body, _ in rendered)
-    costs = [len(encoder.encode(content, match_specials=False)) + _TEMPLATE_TOKENS for content in contents]
+    rendered, costs = ([turn[name] for turn in turns] for name in ("rendered", "cost"))
     places = [index if turn["place"] is None else turn["place"] for index, turn in enumerate(turns)]
     has_system = (places[0], turns[0]["role"]) == (0, SYSTEM)
     chosen = list(choose_windows(costs, bisect_left(places, first_place), has_system, budget))
@@ -124,11 +133,11 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
     Turns are ordered by `turn`, nulls last, and ties by role and text; a repeated row is another turn. A null
     role or text is empty, and the rows without an id are one conversation.
     """
-    encoder, segment_turns = Encoder(vocabulary), SEGMENT_TURNS
+    segment_turns = SEGMENT_TURNS
 
     def windows(rows: Iterator[dict]) -> Iterator[dict]:
-        for (_, segment), turns in groupby(rows, itemgetter("conv_id", "segment")):
-            yield from _segment_windows(list(turns), segment * segment_turns, encoder, budget)
+        for (_, segment), turns in groupby(_rendered_turns(rows, vocabulary), itemgetter("conv_id", "segment")):
+            yield from _segment_windows(list(turns), segment * segment_turns, budget)
 
     segments = _segments(conversations, budget.history_turns, segment_turns)
     return map_rows(segments, windows, _WINDOWS, weigh=lambda window: len(window["text"]))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.batches import lists, map_texts, offsets_of
+from hearthbook.llm.batches import lists, map_texts, matrix_rows, offsets_of
 from hearthbook.llm.components import connected_components
 from hearthbook.llm.minhash import MinHash
 from hearthbook.llm.tables import document_key, keyed_texts
@@ -37,10 +37,6 @@ BLOCK_SHINGLES = 1 << 20
 _LINKS = pa.schema([("node", pa.int64()), ("other", pa.int64())])
 
 
-def _matrix_rows(matrix: np.ndarray) -> pa.ListArray:
-    return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 def _arrays(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
@@ -52,7 +48,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         sets = minhash.shingle_sets(batch)
         minima = minhash.minima(sets)
         sizes, digests = list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))
-        return [sizes, digests, _matrix_rows(minima.astype(np.int8)), _matrix_rows(minhash.band_keys(minima))]
+        return [sizes, digests, matrix_rows(minima.astype(np.int8)), matrix_rows(minhash.band_keys(minima))]
 
     schema = "n_shingles bigint, digest binary, signature array<tinyint>, buckets array<bigint>"
     return first_per_key(map_texts(texts, sketch, schema), ["doc_id"], F.col("text_hash"), n_rows=F.count("*"))

@@ -1,12 +1,15 @@
 import os
+from dataclasses import replace
 from hashlib import sha256
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthbook.llm import bpe
-from hearthbook.llm.bpe import Encoder, Vocabulary, decode_documents, encode_documents
+from hearthbook.llm.bpe import SHORT_WORD_BYTES, Vocabulary, decode_documents, encode_documents
+from hearthbook.llm.bpe_words import split_into_words
 from hearthbook.llm.queries import token_round_trip
 from hearthbook.toolkit.frames import local_frame
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -14,33 +17,47 @@ from tests.support import assert_same_rows
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'s", "'LL", "aaa", "the", "12", "<|endoftext|>", "<|", "\x1c", "\xa0"])
 ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
+TEXTS = st.lists(FRAGMENTS | ASSIGNED_CHARACTERS, max_size=30).map("".join)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(st.lists(FRAGMENTS | ASSIGNED_CHARACTERS, max_size=30).map("".join))
-def test_any_text_is_encoded_as_the_library_does(vocabulary, library_tokenizer, text):
-    assert list(Encoder(vocabulary).encode(text)) == library_tokenizer.encode(text, add_special_tokens=False).ids
-    assert vocabulary.merge_long(text.encode()) == vocabulary.merge_short(text.encode())
+@given(st.lists(TEXTS, max_size=5))
+def test_any_texts_are_encoded_as_the_library_does(vocabulary, library_tokenizer, texts):
+    expected = [library_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert vocabulary.encode(texts).to_pylist() == expected
+    words = [text.encode() for text in texts if text]
+    assert vocabulary.merge_short(pa.array(words, pa.binary())).to_pylist() == list(map(vocabulary.merge_long, words))
 
 
-def test_every_code_point_is_split_off_as_the_library_does(library_tokenizer):
+def assert_split_as_the_library_does(texts, vocabulary, library_tokenizer):
+    split = library_tokenizer.pre_tokenizer.pre_tokenize_str
+    for text, words in zip(texts, split_into_words(texts, vocabulary.character_kinds).to_pylist(), strict=True):
+        assert words == [text[start:end].encode() for _, (start, end) in split(text)]
+
+
+def test_every_code_point_is_split_off_as_the_library_does(vocabulary, library_tokenizer):
     for first in range(0, 0x110000, 0x800):
         if first != 0xD800:
             text = "".join(f"a{chr(code)}1" for code in range(first, first + 0x800))
-            words = [text[start:end] for _, (start, end) in library_tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-            assert bpe.split_into_words(text) == words
+            assert_split_as_the_library_does([text], vocabulary, library_tokenizer)
+
+
+def test_every_short_mix_of_characters_is_split_as_the_library_does(vocabulary, library_tokenizer):
+    texts = ["".join(mix) for length in range(6) for mix in product(" \n　'slé1?", repeat=length)]
+    assert_split_as_the_library_does(texts, vocabulary, library_tokenizer)
 
 
-def test_a_recent_letter_takes_the_apostrophe_after_it(vocabulary, library_tokenizer):
-    text = "the \U000323b0's sign"
-    assert list(Encoder(vocabulary).encode(text)) == library_tokenizer.encode(text).ids
+def test_contractions_recent_letters_and_words_around_the_length_limit(vocabulary, library_tokenizer):
+    texts = ["it's don't we're I've I'm we'll he'd", "we'r", "e", "the \U000323b0's sign"]
+    texts += [("aab" * 50)[: SHORT_WORD_BYTES + more] for more in (1, -1, 2, 0)]
+    assert vocabulary.encode(texts).to_pylist() == [library_tokenizer.encode(text).ids for text in texts]
 
 
-def test_the_cache_is_bounded_and_special_tokens_can_be_plain_text(vocabulary, library_tokenizer, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_WORDS", 10)
-    encoder = Encoder(vocabulary)
-    assert list(encoder.encode(prose(1))) == library_tokenizer.encode(prose(1)).ids and len(encoder) <= 10
-    assert len(encoder.encode("<|endoftext|>")) == 1 < len(encoder.encode("<|endoftext|>", match_specials=False))
+def test_special_tokens_can_be_plain_text_and_may_hold_spaces(vocabulary, library_tokenizer):
+    as_special, as_text = (vocabulary.encode(["<|endoftext|>"], match_specials)[0] for match_specials in (True, False))
+    assert len(as_special) == 1 < len(as_text)
+    paged = replace(vocabulary, special_ids={"<new page>": 50_256}).encode(["one two<new page>"])
+    assert paged.to_pylist() == [[*library_tokenizer.encode("one two").ids, 50_256]]
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library_tokenizer):
