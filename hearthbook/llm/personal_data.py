@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.llm.batches import map_texts
 from hearthbook.llm.identifiers import KINDS, TELLTALE, find_mentions
-from hearthbook.llm.tables import document_key, keyed_texts
+from hearthbook.llm.tables import document_key, keyed_texts, or_empty
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, materialize_all, tidy_scratch
 
@@ -134,7 +134,8 @@ def _redact(text: str, spans: list[dict]) -> str:
 def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns, with each span of `find_personal_data` in `text` replaced by its kind, as in `[EMAIL]`.
 
-    Overlapping spans become one placeholder. Other texts, null ones included, stay as they are.
+    Overlapping spans become one placeholder. Other texts, null ones included, stay as they are. Only texts with a
+    digit or `@` can hold an identifier, so all others are neither shuffled nor sent to Python.
     """
 
     @F.arrow_udf("string")
@@ -142,8 +143,11 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
         rows = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([_redact(text, found) if found else None for text, found in rows], pa.string())
 
-    found = _spans_by_key(materialize(_scan(documents)), bootstrap)
-    rows = documents.select(document_key(documents).alias("key"), F.struct("*").alias("row")).join(found, "key", "left")
+    is_suspect = or_empty("text").rlike(TELLTALE)
+    suspects = documents.where(is_suspect)
+    found = _spans_by_key(materialize(_scan(suspects)), bootstrap)
+    rows = suspects.select(document_key(suspects).alias("key"), F.struct("*").alias("row")).join(found, "key", "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     text = F.coalesce(redacted(affected, "spans"), "row.text")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    rewritten = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return rewritten.union(documents.where(~is_suspect))

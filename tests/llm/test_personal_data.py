@@ -98,3 +98,8 @@ def test_redaction_replaces_spans_and_keeps_every_row_and_column(spark):
 
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+def test_a_corpus_without_any_digit_or_at_sign_is_left_as_it_is(spark):
+    rows = [*enumerate(ODD_TEXTS), (None, prose(1)), (None, prose(1))]
+    assert_same_rows(redact_personal_data(documents(spark, rows)).select("doc_id", "text"), rows)
