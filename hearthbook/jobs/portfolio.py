@@ -39,18 +39,21 @@ def _position_lines(files: DataFrame) -> DataFrame:
 def sync_files(
     files: DataFrame, account_filters: DataFrame, allocation_map: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
 ) -> Sync:
-    """Build holdings from each household's newest broker files. An older file never stands in for a bad one."""
-    picked, entries = materialize_all(inbox.newest_files(files, inbox.BROKER_KINDS), read_mapping(files, [ALLOCATIONS]))
-    required = [PRIMARY, inbox.INCOME_REPORT]
-    status, conformed, account_income = run_together(
+    """Build holdings from each household's newest broker files. An older file never stands in for a bad one.
+
+    Each file is split into lines once, and the cells of a failed household's files are never read.
+    """
+    checked = broker_files.check_broker_files(inbox.newest_files(files, inbox.BROKER_KINDS))
+    picked, entries = materialize_all(checked, read_mapping(files, [ALLOCATIONS]))
+    status = materialize(household_status(files, picked, [PRIMARY, inbox.INCOME_REPORT], [SECONDARY]))
+    usable = join_lookup(picked, status.where(F.col("status") != DONE), ["household_id"], "left_anti")
+    conformed, account_income = run_together(
         files.sparkSession,
-        lambda: materialize(household_status(files, broker_files.check_broker_files(picked), required, [SECONDARY])),
-        lambda: materialize(positions.conform_positions(_position_lines(picked), account_filters, rules)),
-        lambda: materialize(income.income_by_account(broker_files.read_income_report(picked), rules)),
+        lambda: materialize(positions.conform_positions(_position_lines(usable), account_filters, rules)),
+        lambda: materialize(income.income_by_account(broker_files.read_income_report(usable), rules)),
     )
     built = holdings.build_holdings(conformed, account_income, allocation_map, own_lookup(entries, ALLOCATIONS), rules)
-    done = status.where(F.col("status") == DONE)
-    return Sync(picked, status, join_lookup(built, done, ["household_id"], "left_semi"))
+    return Sync(picked, status, built)
 
 
 def _sync_inbox(spark: SparkSession, data_dir: str, rules: PortfolioRules) -> Sync:

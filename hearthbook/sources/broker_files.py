@@ -39,8 +39,11 @@ _LINE = ("file_id", "line_no", "household_id")
 _CONTEXT = ("account_name", "positions")
 
 
-def _lines() -> Column:
-    return csv.split_lines(csv.file_text(F.col("content")))
+def with_lines(files: DataFrame) -> DataFrame:
+    """Replace the files' `content` by their `lines`. The readers take either, so a job need split a file only once."""
+    if "content" not in files.columns:
+        return files
+    return files.withColumn("lines", csv.split_lines(csv.file_text(F.col("content")))).drop("content")
 
 
 def _numbered(lines: Column | str) -> Column:
@@ -75,8 +78,8 @@ def _with_context_changes(lines: DataFrame) -> DataFrame:
 
 def _context_before_runs(files: DataFrame) -> DataFrame:
     """The account and header that are in force `before` each later run of lines of a long file."""
-    long_files = files.where(F.octet_length("content") >= inbox.LINES_PER_RUN)
-    lines = _with_context_changes(deal_out_lines(long_files.select("file_id", _numbered(_lines())), "line_index"))
+    long_files = files.where(F.size("lines") > inbox.LINES_PER_RUN)
+    lines = _with_context_changes(deal_out_lines(long_files.select("file_id", _numbered("lines")), "line_index"))
     last_changes = [F.max_by(name, F.when(F.isnotnull(name), F.col("line_index"))).alias(name) for name in _CONTEXT]
     so_far = Window.partitionBy("file_id").orderBy("run")
     context = F.struct(*[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in _CONTEXT])
@@ -90,8 +93,8 @@ def read_sectioned_positions(files: DataFrame) -> DataFrame:
     A row belongs to the nearest banner and header above it; a blank line ends a header's reach. A long file is
     read in runs of lines, each of which starts from the context that the runs before it left.
     """
-    line, primary = F.col("line"), files_of_kind(files, PRIMARY)
-    lines = deal_out_lines(primary.select("file_id", "household_id", _numbered(_lines())), "line_index")
+    line, primary = F.col("line"), with_lines(files_of_kind(files, PRIMARY))
+    lines = deal_out_lines(primary.select("file_id", "household_id", _numbered("lines")), "line_index")
     above = Window.partitionBy("file_id", "run").orderBy("line_index").rowsBetween(Window.unboundedPreceding, 0)
     in_context = (
         _with_context_changes(lines)
@@ -119,7 +122,7 @@ def _rows_below_header(
 ) -> DataFrame:
     """The non-blank lines below each file's one header, with the `positions` that `locate` finds in it."""
     located = (
-        files.select("file_id", "household_id", _lines().alias("lines"))
+        with_lines(files)
         .withColumn("header_index", _header_index(F.col("lines"), title_lines))
         .withColumn("names", csv.header_names(F.get("lines", "header_index")))
         .withColumn("positions", locate(F.col("names")))
@@ -187,11 +190,11 @@ def _with_header_names(files: DataFrame) -> DataFrame:
     block_headers = F.filter(F.transform(lines, strip), _is_block_header)
     only_header = F.array(F.get(lines, _header_index(lines, title_lines)))
     headers = F.when(F.col("kind") == PRIMARY, block_headers).otherwise(only_header)
-    return files.withColumn("lines", _lines()).withColumn("names", F.flatten(F.transform(headers, csv.header_names)))
+    return with_lines(files).withColumn("names", F.flatten(F.transform(headers, csv.header_names)))
 
 
 def check_broker_files(files: DataFrame) -> DataFrame:
-    """Replace the content of broker files that have a `kind` with their `status`.
+    """Replace the content of broker files that have a `kind` with their `lines` and `status`.
 
     A secondary file without an account column is no error: the broker exports such a file for a customer
     without positions, and it reads as no rows.
@@ -203,8 +206,8 @@ def check_broker_files(files: DataFrame) -> DataFrame:
         .when(F.col("kind") == INCOME_REPORT, ~csv.all_found(_income_positions(names)))
         .otherwise(_has_flat_column(flat, "account_name") & ~_has_flat_column(flat, "symbol"))
     )
-    status = F.when(is_blank(csv.file_text(F.col("content"))), EMPTY).when(lacks_column, MISSING_COLUMN)
-    return _with_header_names(files).withColumn("status", status.otherwise(OK)).drop("content", "lines", "names")
+    status = F.when(F.forall("lines", is_blank), EMPTY).when(lacks_column, MISSING_COLUMN)
+    return _with_header_names(files).withColumn("status", status.otherwise(OK)).drop("names")
 
 
 def unreadable_flat_files(files: DataFrame) -> DataFrame:

@@ -104,6 +104,13 @@ def test_a_failed_sync_leaves_the_earlier_snapshot_showing_and_an_emptied_portfo
     assert_same_rows(pages.open_saved_pages(spark, data, out), expected)
 
 
+def test_a_sync_splits_the_broker_files_in_one_plan_only(spark, tmp_path, out):
+    data, plans = write_tables(tmp_path, inbox_files=household.drop_folder(1), **household.kept_tables(1)), []
+    with watching_actions(lambda frame: plans.append(frame._jdf.queryExecution().optimizedPlan().toString())):
+        portfolio_sync(spark, data, out)
+    assert sum(r"\r?\n, -1)" in plan for plan in plans) == 1
+
+
 def test_the_alert_panel_shows_only_the_log_that_was_written_last(spark, tmp_path, out):
     def export(year, category):
         return f"Date,Account,Description,Category,Amount\n{year}-01-05,Card,Shop,{category},-1\n"
