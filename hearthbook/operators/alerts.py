@@ -13,7 +13,9 @@ from hearthbook.toolkit.ranking import number_rows
 _DETAILS = ("txn_type", "category", "txn_count", "amount", "txn_date", "account", "description", "reason")
 
 
-def alert_feed(years: DataFrame, unmapped: DataFrame, unbudgeted: DataFrame, outliers: DataFrame) -> DataFrame:
+def alert_feed(
+    years: DataFrame, unmapped: DataFrame, unbudgeted: DataFrame, outliers: DataFrame, year_sizes: DataFrame
+) -> DataFrame:
     """List unmapped categories, then unbudgeted ones, then abnormal transactions, numbered by `alert_no`.
 
     Each of the `years` that has no alert gets one row of kind `none`, to tell a clean year from a missing one.
@@ -28,7 +30,7 @@ def alert_feed(years: DataFrame, unmapped: DataFrame, unbudgeted: DataFrame, out
     stacked = stack(*[rows.withColumn("section", F.lit(place)) for place, rows in enumerate(sections)])
     alerts = stacked.select(*HOUSEHOLD_YEAR, "section", "topic", "line_no", "kind", *_DETAILS)
     order = ["section", "topic", *largest_first()]
-    numbered = number_rows(alerts, HOUSEHOLD_YEAR, order, "alert_no", years.select(*HOUSEHOLD_YEAR, "line_count"))
+    numbered = number_rows(alerts, HOUSEHOLD_YEAR, order, "alert_no", year_sizes)
     feed = numbered.where((F.col("kind") != "none") | (F.col("alert_no") == 1))
     return feed.select(*HOUSEHOLD_YEAR, "alert_no", "kind", *_DETAILS)
 

@@ -92,9 +92,13 @@ def unusable_exports(exports: DataFrame) -> DataFrame:
     return exports.where(~F.col("usable")).select(*EXPORT, "txn_count", "bad_dates", reason.alias("reason"))
 
 
+def _with_in_year(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("in_year", F.year("txn_date").eqNullSafe(F.col("year")))
+
+
 def current_lines(lines: DataFrame, current: DataFrame) -> DataFrame:
     """The lines of the current exports, with their budget `year` and whether they are dated `in_year`."""
-    return join_salted(lines, current, EXPORT).withColumn("in_year", F.year("txn_date").eqNullSafe(F.col("year")))
+    return _with_in_year(join_salted(lines, current, EXPORT))
 
 
 def type_lookup(category_types: DataFrame) -> DataFrame:
@@ -116,6 +120,16 @@ def tag_transactions(lines: DataFrame, current: DataFrame, category_types: DataF
     return current_lines(attach_types(lines, category_types), current).select(*TAGGED_COLUMNS)
 
 
+def tag_merged(merged: DataFrame, category_types: DataFrame) -> DataFrame:
+    """`tag_transactions` for lines that are all current and have their budget `year`, so no export is joined."""
+    return _with_in_year(attach_types(merged, category_types)).select(*TAGGED_COLUMNS)
+
+
+def merged_exports(merged: DataFrame) -> DataFrame:
+    """`current_exports` for such lines."""
+    return merged.groupBy(*HOUSEHOLD_YEAR, "file_name", "exported_at").agg(F.count("*").alias("line_count"))
+
+
 def in_year(tagged: DataFrame, *types: str) -> DataFrame:
     """The transactions dated in their budget year: of the given types, or of all."""
     dated = tagged.where("in_year")

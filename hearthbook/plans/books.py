@@ -13,6 +13,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.jobs.outputs import CURRENT_TRANSACTIONS
 from hearthbook.operators import (
     alerts,
     budget,
@@ -130,7 +131,15 @@ class Portfolios(Book):
 
 
 class Spending(Book):
-    """The loaded bank transactions."""
+    """The loaded bank transactions.
+
+    Where `merge_transaction_exports` keeps its table in the data folder, the current transactions are that table's,
+    as of the last merge. No query then has to pick them from all exports again.
+    """
+
+    def merged_lines(self) -> DataFrame | None:
+        is_merged = CURRENT_TRANSACTIONS.exists(self.spark, self.data_dir)
+        return CURRENT_TRANSACTIONS.read(self.spark, self.data_dir) if is_merged else None
 
     def own_lookup(self, lookup: str) -> DataFrame | None:
         """The households' own entries that replace a lookup table. Loaded transactions use none."""
@@ -151,6 +160,8 @@ class Spending(Book):
     @step
     def years(self) -> DataFrame:
         """The current export of each household and year."""
+        if (merged := self.merged_lines()) is not None:
+            return materialize(transactions.merged_exports(merged))
         return materialize(transactions.current_exports(self.exports))
 
     @step
@@ -160,6 +171,8 @@ class Spending(Book):
 
     @step
     def tagged(self) -> DataFrame:
+        if (merged := self.merged_lines()) is not None:
+            return transactions.tag_merged(merged, self.table("category_types"))
         return transactions.tag_transactions(self.lines, self.years, self.table("category_types"))
 
     @step
@@ -225,7 +238,7 @@ class Budgets(Spending, Sheets):
             lambda: outliers.abnormal_transactions(self.tagged, self.outlier_rules, self.year_sizes),
         )
         unmapped = categories.unmapped_categories(self.category_totals)
-        return materialize(alerts.alert_feed(self.years, unmapped, unbudgeted, abnormal))
+        return materialize(alerts.alert_feed(self.years, unmapped, unbudgeted, abnormal, self.year_sizes))
 
 
 class DownloadedBudgets(Budgets):

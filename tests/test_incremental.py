@@ -10,9 +10,11 @@ import pytest
 
 from hearthbook.jobs import loading, outputs, pages
 from hearthbook.jobs.portfolio import portfolio_sync
+from hearthbook.plans import budget, spending
 from hearthbook.sources.tables import IMPORTED_FILES
 from hearthbook.streaming import portfolio, transactions
 from tests import household
+from tests.rough_data import rough_tables
 from tests.support import (
     Stopped,
     add_file,
@@ -111,6 +113,17 @@ def test_a_sync_splits_the_broker_files_in_one_plan_only(spark, tmp_path, out):
     assert sum(r"\r?\n, -1)" in plan for plan in plans) == 1
 
 
+def test_queries_start_from_merged_transactions_in_the_data_folder(spark, tmp_path):
+    data = write_tables(tmp_path, **rough_tables(seed=1) | {"inbox_files": []})
+    loading.merge_transaction_exports(spark, data, output_dir=data)
+
+    def compare_with_the_loaded_exports():
+        for query in (spending.monthly_summary, spending.abnormal_transactions, budget.budget_rollup):
+            assert_same_rows(query(spark, data), sql_rows(data, query.__name__))
+
+    assert not [file for file in files_read(compare_with_the_loaded_exports) if "bank_transactions" in file]
+
+
 def test_the_alert_panel_shows_only_the_log_that_was_written_last(spark, tmp_path, out):
     def export(year, category):
         return f"Date,Account,Description,Category,Amount\n{year}-01-05,Card,Shop,{category},-1\n"
