@@ -3,31 +3,34 @@
 Each class gets an index: the mean daily move of its training symbols. A symbol is given the class whose index
 it follows most closely.
 
-Labels are free text, so there may be very many classes, and a symbol is not compared with all of them. Each stretch
-of days in which it rose and fell exactly as some index did is a vote for that class, and correlations decide among
-the classes that lead the vote. The work per symbol is thus bounded by the calendar, however many classes there are.
+Every symbol is compared with every index. Labels are free text, so there may be very many classes: the comparison
+is cut into tiles of a block of symbols by a block of indices, and a tile returns only its best class per symbol.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthbook.models.evaluation import HOLDOUT_PERIOD, SUGGEST, TEST, TRAIN, Fitted, accuracy, commonest
 from hearthbook.operators.holdings import allocation_lookup, attach_allocation
 from hearthbook.rules import PORTFOLIO_RULES
-from hearthbook.toolkit.frames import first_per_key
-from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize
+from hearthbook.toolkit.frames import first_per_key, spread
+from hearthbook.toolkit.scratch import materialize, materialize_all
+from hearthbook.toolkit.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
+# A tile holds about this many symbols and as many indices: 13 MB for each side's moves over 25 years.
+SERIES_PER_BLOCK = 256
 _MIN_MONTHS = 12
 # Larger daily moves are mostly splits or bad prices, and would swamp a correlation.
 _LARGEST_MOVE = 0.1
 # A correlation over this many days counts half, so that a short overlap cannot win by chance.
 _HALF_WEIGHT_DAYS = 20
-# A class leads a symbol's vote if it has at least this share of the winner's votes.
-_LEADING_SHARE = 0.25
-_TRADING_DAYS_PER_WEEK = 5
+# A variance below this share of the squares that it is taken from has lost too many digits to rounding.
+_CANCELLATION = 1e-4
+_MATCHES = "symbol string, predicted_allocation string, likeness double"
 
 
 def _labelled_symbols(monthly: DataFrame, allocation_map: DataFrame) -> DataFrame:
@@ -42,27 +45,72 @@ def _labelled_symbols(monthly: DataFrame, allocation_map: DataFrame) -> DataFram
     return labelled.join(entries, "symbol", "left").select("symbol", "allocation", split.alias("split"))
 
 
-def _courses(moves: DataFrame, owner: str, move: str, weeks: int) -> DataFrame:
-    """Per owner and `stretch` of so many weeks, its `course`: a fingerprint of the days on which it rose."""
-    stretch = F.floor(F.unix_date("price_date") / (7 * weeks)).alias("stretch")
-    course = F.bit_xor(F.when(F.col(move) > 0, F.xxhash64("price_date")).otherwise(0))
-    return moves.groupBy(owner, stretch).agg(course.alias("course"))
+def _series(moves: DataFrame, owner: str, move: str) -> DataFrame:
+    """One row per `owner`, with its `days` and its `moves` on them."""
+    entries = F.collect_list(F.struct(F.unix_date("price_date").alias("days"), F.col(move).alias("moves")))
+    gathered = moves.groupBy(F.col(owner).alias("owner")).agg(entries.alias("entries"))
+    return gathered.select("owner", "entries.days", "entries.moves")
+
 
+def _on_days(series: pd.DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices of series by day: the moves less their median, and 1 where there is a move. Gaps are 0 in both."""
+    values, present = np.zeros((2, len(series), len(calendar)))
+    for row, (days, moves) in enumerate(zip(series["days"], series["moves"])):
+        columns = np.searchsorted(calendar, days)
+        values[row, columns], present[row, columns] = moves - np.median(moves), 1
+    return values, present
 
-def leading_classes(moves: DataFrame, indices: DataFrame) -> DataFrame:
-    """(symbol, predicted_allocation) for the classes that lead each symbol's vote.
 
-    A stretch is long enough to have more possible courses than there are classes. Where several classes still take
-    the same course, a lot gives it to one of them, so a symbol casts at most one vote per stretch.
-    """
-    classes = indices.select("predicted_allocation").distinct().count()
-    weeks = math.ceil(math.log2(classes + 2) / _TRADING_DAYS_PER_WEEK)
-    course, lot = ["stretch", "course"], F.xxhash64("predicted_allocation", "stretch")
-    holders = first_per_key(_courses(indices, "predicted_allocation", "index_move", weeks), course, lot)
-    ballots = join_lookup(_courses(moves, "symbol", "move", weeks), holders, course, "inner")
-    votes = ballots.groupBy("symbol", "predicted_allocation").count()
-    ranked = votes.withColumn("most", F.max("count").over(Window.partitionBy("symbol")))
-    return ranked.where(F.col("count") >= _LEADING_SHARE * F.col("most")).select("symbol", "predicted_allocation")
+def _correlations(symbols: pd.DataFrame, indices: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Per symbol and index, the correlation over their shared days (NaN unless both vary), and the number of those."""
+    calendar = np.unique(np.concatenate([*symbols["days"], *indices["days"]]))
+    (x, has_x), (y, has_y) = _on_days(symbols, calendar), _on_days(indices, calendar)
+    days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scatter_x, scatter_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
+        correlations = (x @ y.T - sum_x * sum_y / days) / np.sqrt(scatter_x * scatter_y)
+    precise = (scatter_x > _CANCELLATION * squares_x) & (scatter_y > _CANCELLATION * squares_y)
+    correlations[~precise] = np.nan
+    # The sums cannot tell a constant stretch from a nearly constant one, so those pairs are worked out one by one.
+    for row, column in np.argwhere(~precise & (days > 1) & (squares_x > 0) & (squares_y > 0)):
+        shared = has_x[row] * has_y[column] > 0
+        pair = np.stack([x[row, shared], y[column, shared]])
+        if np.ptp(pair, axis=1).all():
+            correlations[row, column] = np.corrcoef(pair - pair[:, :1])[0, 1]
+    return correlations, days
+
+
+def _best_in_tile(symbols: pd.DataFrame, indices: pd.DataFrame) -> pd.DataFrame:
+    """Each symbol's likest class among the given ones; the smallest label on a tie."""
+    if symbols.empty or indices.empty:
+        return pd.DataFrame(columns=["symbol", "predicted_allocation", "likeness"])
+    indices = indices.sort_values("owner")
+    correlations, days = _correlations(symbols, indices)
+    likeness = np.nan_to_num((correlations * days / (days + _HALF_WEIGHT_DAYS)).round(9), nan=-np.inf)
+    matches = pd.DataFrame(
+        {
+            "symbol": symbols["owner"].to_numpy(),
+            "predicted_allocation": indices["owner"].to_numpy()[likeness.argmax(axis=1)],
+            "likeness": likeness.max(axis=1),
+        }
+    )
+    return matches[np.isfinite(matches["likeness"])]
+
+
+def _closest_classes(moves: DataFrame, indices: DataFrame) -> DataFrame:
+    """(symbol, predicted_allocation, likeness) for each symbol that has a correlation with any index."""
+    sides = materialize_all(_series(moves, "symbol", "move"), _series(indices, "predicted_allocation", "index_move"))
+    tile = ("symbol_block", "index_block")
+    blocks = {name: side.count() // SERIES_PER_BLOCK + 1 for name, side in zip(tile, sides)}
+
+    def tiled(series: DataFrame, own: str, other: str) -> GroupedData:
+        placed = series.withColumn(own, F.pmod(F.xxhash64("owner"), F.lit(blocks[own])).cast("int"))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        return spread(repeated, *tile).groupBy(*tile)
+
+    matches = tiled(sides[0], *tile).cogroup(tiled(sides[1], *reversed(tile))).applyInPandas(_best_in_tile, _MATCHES)
+    return first_per_key(matches, ["symbol"], F.struct(-F.col("likeness"), "predicted_allocation"))
 
 
 def learn_symbol_allocations(daily: DataFrame, monthly: DataFrame, allocation_map: DataFrame) -> Fitted:
@@ -73,21 +121,12 @@ def learn_symbol_allocations(daily: DataFrame, monthly: DataFrame, allocation_ma
     moves = materialize(
         daily.where(~F.col("carried") & F.isnotnull("daily_return")).select("symbol", "price_date", move)
     )
-    indices = materialize(
+    indices = (
         moves.join(training, "symbol")
         .groupBy(F.col("allocation").alias("predicted_allocation"), "price_date")
         .agg(F.avg("move").alias("index_move"))
     )
-    correlation = F.try_divide(F.covar_pop("move", "index_move"), F.stddev_pop("move") * F.stddev_pop("index_move"))
-    days = F.count("*")
-    compared = moves.join(leading_classes(moves, indices), "symbol")
-    likeness = (
-        join_lookup(compared, indices, ["predicted_allocation", "price_date"], "inner")
-        .groupBy("symbol", "predicted_allocation")
-        .agg(F.round(correlation * days / (days + _HALF_WEIGHT_DAYS), 9).alias("likeness"))
-        .dropna(subset="likeness")
-    )
-    closest = first_per_key(likeness, ["symbol"], F.struct(-F.col("likeness"), "predicted_allocation"))
+    closest = _closest_classes(moves, indices)
     naive_guess = commonest(training, "allocation")
     prediction = F.coalesce("predicted_allocation", F.lit(naive_guess)).alias("predicted_allocation")
     predictions = materialize(symbols.join(closest, "symbol", "left").select(*symbols.columns, prediction))

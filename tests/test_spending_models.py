@@ -118,20 +118,59 @@ def test_symbol_allocations_beat_the_commonest_class(spark, large_sample_dir, ou
     assert reported_quality(spark, out) == pytest.approx((score, baseline))
 
 
-def test_a_symbol_meets_few_of_very_many_classes_and_its_own_among_them(spark):
-    random, classes = np.random.default_rng(1), 1_000
-    days = np.busday_offset("2025-01-01", np.arange(250)).tolist()
-    index_moves = random.normal(size=(classes, len(days)))
-    own_moves = index_moves[:100] + 0.2 * random.normal(size=(100, len(days)))
-
-    def in_rows(series, schema):
-        cells = [(str(n), day, move) for n, moves in enumerate(series.tolist()) for day, move in zip(days, moves)]
-        return local_frame(spark, cells, schema)
-
-    moves = in_rows(own_moves, "symbol string, price_date date, move double")
-    indices = in_rows(index_moves, "predicted_allocation string, price_date date, index_move double")
-    leading = rows_of(symbol_allocations.leading_classes(moves, indices))
-    assert {(str(n), str(n)) for n in range(100)} <= set(leading) and len(leading) < 500
+def suggested_classes(spark, index_moves, own_moves):
+    """The number of the class proposed for each row of `own_moves`. A class has one training symbol; NaN is a gap."""
+    days = np.busday_offset("2025-01-01", np.arange(index_moves.shape[1])).tolist()
+    series = {f"T{n:04}": row for n, row in enumerate(index_moves.tolist())}
+    mapped = [(symbol, f"Class {symbol[1:]}", 5 * n + 1) for n, symbol in enumerate(series)]
+    series |= {f"U{n:04}": row for n, row in enumerate(own_moves.tolist())}
+    cells = [(name, day, False, x) for name, row in series.items() for day, x in zip(days, row) if not math.isnan(x)]
+    fitted = symbol_allocations.learn_symbol_allocations(
+        local_frame(spark, cells, "symbol string, price_date date, carried boolean, daily_return double"),
+        local_frame(spark, [(symbol, 0.0) for symbol in series] * 12, "symbol string, monthly_return double"),
+        local_frame(spark, mapped, "symbol string, allocation string, line_no bigint"),
+    )
+    suggested = rows_of(fitted.predictions.where("split = 'suggest'"), "symbol", "predicted_allocation")
+    return [int(label.split()[1]) for _, label in sorted(suggested)]
+
+
+def likest_classes(index_moves, own_moves):
+    """The same by brute force. Without any correlation it is class 0, which is also the commonest on a tie."""
+
+    def likeness(own, index):
+        shared = ~np.isnan(own + index)
+        a, b, days = own[shared], index[shared], shared.sum()
+        if days < 2 or a.min() == a.max() or b.min() == b.max():
+            return -np.inf
+        a, b = a - a.mean(), b - b.mean()
+        return round(a @ b / math.sqrt((a @ a) * (b @ b)) * days / (days + 20), 9)
+
+    return [int(np.argmax([likeness(own, index) for index in index_moves])) for own in own_moves]
+
+
+@pytest.mark.parametrize("classes", [31, 1_023])
+def test_a_symbol_gets_the_likest_of_all_classes(spark, classes):
+    random, true_classes = np.random.default_rng(1), [n % classes for n in range(100)]
+    index_moves = random.normal(0, 0.01, (classes, 250))
+    own_moves = 0.7 * index_moves[true_classes] + math.sqrt(1 - 0.7**2) * random.normal(0, 0.01, (100, 250))
+    assert suggested_classes(spark, index_moves, own_moves) == likest_classes(index_moves, own_moves) == true_classes
+
+
+@pytest.mark.parametrize("block", [2, 256])
+def test_gaps_ties_and_flat_stretches_give_the_same_classes_in_any_tiles(spark, monkeypatch, block):
+    monkeypatch.setattr(symbol_allocations, "SERIES_PER_BLOCK", block)
+    random = np.random.default_rng(2)
+    moves = np.where(random.random((40, 60)) < 0.3, np.nan, random.normal(0, 0.01, (40, 60)))
+    index_moves, own_moves = moves[:12], moves[12:]
+    index_moves[7] = index_moves[9] = own_moves[0] = index_moves[3]
+    index_moves[1], own_moves[1], own_moves[2, 1:], own_moves[3] = 0.03, 0.07, np.nan, np.nan
+    # Two symbols are flat, or all but flat, on just those days on which the indices have moves.
+    index_moves[:, 25:] = np.nan
+    own_moves[4:6, 25:] = random.normal(0, 0.01, (2, 35))
+    own_moves[4, :25], own_moves[5, :25] = 0.07, 0.07 + 1e-8 * index_moves[5, :25]
+    expected = likest_classes(index_moves, own_moves)
+    assert expected[:6] == [3, 0, 0, 0, 0, 5]
+    assert suggested_classes(spark, index_moves, own_moves) == expected
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
