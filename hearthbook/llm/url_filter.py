@@ -22,15 +22,19 @@ _ADDRESS = r"://([^/?#]*)([^?#]*)"
 # The host of an anchor whose target is absolute or starts with two slashes.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SCORES = ("trust", "distrust", "exposure")
 
 
 @dataclass(frozen=True)
 class Propagation:
-    """Every seed host starts with a mass of 1, so the scores do not shrink as the graph grows.
+    """Every seed host starts with a mass of 1.
 
-    A host keeps `1 - damping` of what reaches it, and passes the rest on in proportion to the linking pages. That
-    ends after `max_hops`, or once no host would gain more than `tolerance`. A host is blocked if its distrust
-    reaches `min_distrust` and exceeds its trust.
+    A host keeps `1 - damping` of what reaches it, and passes the rest on in proportion to the linking pages. So the
+    more hosts link to a blocked one, the less distrust each gets. Exposure is not split that way: a host takes it on
+    by the share of its own links that lead there, however many others link there too.
+
+    That ends after `max_hops`, or once no host would gain more than `tolerance`. A host is blocked if its distrust
+    or its exposure reaches `min_distrust`, and its distrust exceeds its trust.
     """
 
     damping: float = 0.85
@@ -58,31 +62,39 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def _transitions(links: DataFrame) -> DataFrame:
-    """(trusted, host, next_host, share): trust follows the links, and distrust runs against them."""
+    """(score, host, next_host, share): trust follows the links, and distrust and exposure run against them."""
+
+    def step(score: str, host: str, next_host: str, share_of: str) -> DataFrame:
+        chosen = links.select(F.lit(score), host, next_host, share_of, "weight")
+        return chosen.toDF("score", "host", "next_host", "share_of", "weight")
+
     steps = stack(
-        links.select(F.lit(True), "source", "target", "weight").toDF("trusted", "host", "next_host", "weight"),
-        links.select(F.lit(False), "target", "source", "weight").toDF("trusted", "host", "next_host", "weight"),
+        step("trust", "source", "target", share_of="source"),
+        step("distrust", "target", "source", share_of="target"),
+        step("exposure", "target", "source", share_of="source"),
     )
-    totals = steps.groupBy("trusted", "host").agg(F.sum("weight").alias("total"))
+    totals = steps.groupBy("score", "share_of").agg(F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total")).alias("share")
-    return join_lookup(steps, totals, ["trusted", "host"]).select("trusted", "host", "next_host", share)
+    return join_lookup(steps, totals, ["score", "share_of"]).select("score", "host", "next_host", share)
 
 
-def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """(host, trust, distrust) of the hosts that `host_links` connect to the seeds (host, trusted).
-
-    Each hop is stored in the shared folder, and holds only the hosts that it reached.
-    """
-    transitions, arrived = materialize_all(_transitions(links), seeds.withColumn("mass", F.lit(1.0)))
+def _host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
+    """(host, trust, distrust, exposure). Each hop is stored in the shared folder, with only the hosts it reached."""
+    seeded = F.when(F.col("trusted"), F.lit(["trust"])).otherwise(F.lit(["distrust", "exposure"]))
+    start = seeds.select("host", F.explode(seeded).alias("score"), F.lit(1.0).alias("mass"))
+    transitions, arrived = materialize_all(_transitions(links), start)
     hops, gain = [arrived], (1 - propagation.damping) * F.col("mass")
     while len(hops) <= propagation.max_hops and not hops[-1].where(gain > propagation.tolerance).isEmpty():
-        moving = join_lookup(transitions, hops[-1], ["trusted", "host"], "inner")
+        moving = join_lookup(transitions, hops[-1], ["score", "host"], "inner")
         passed_on = F.sum(propagation.damping * F.col("mass") * F.col("share")).alias("mass")
-        hops.append(materialize(moving.groupBy("trusted", F.col("next_host").alias("host")).agg(passed_on)))
-    return stack(*hops).groupBy("host").agg(
-        F.sum(F.when(F.col("trusted"), gain).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(~F.col("trusted"), gain).otherwise(0.0)).alias("distrust"),
-    )
+        hops.append(materialize(moving.groupBy("score", F.col("next_host").alias("host")).agg(passed_on)))
+    sums = [F.sum(F.when(F.col("score") == name, gain).otherwise(0.0)).alias(name) for name in _SCORES]
+    return stack(*hops).groupBy("host").agg(*sums)
+
+
+def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+    """(host, trust, distrust) of the hosts that `host_links` connect to the seeds (host, trusted)."""
+    return _host_scores(links, seeds, propagation).drop("exposure")
 
 
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -120,8 +132,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
     """
     addresses = pages.select("page_id", *_host_and_path(F.col("url")))
     ruled, links = materialize_all(_with_rules(addresses, rules), host_links(pages))
-    scored = join_lookup(ruled, materialize(host_reputation(links, _seeds(ruled), propagation)), ["host"])
-    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    by_reputation = F.when((distrust >= propagation.min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
+    scored = join_lookup(ruled, materialize(_host_scores(links, _seeds(ruled), propagation)), ["host"])
+    trust, distrust, exposure = (F.coalesce(name, F.lit(0.0)) for name in _SCORES)
+    suspect = F.greatest(distrust, exposure) >= propagation.min_distrust
+    by_reputation = F.when(suspect & (distrust > trust), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling", by_reputation).alias("verdict")
     return scored.select("page_id", "host", "path", "rule", verdict, trust.alias("trust"), distrust.alias("distrust"))

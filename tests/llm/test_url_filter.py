@@ -81,6 +81,19 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_more(spark):
     assert {host for host, verdict in verdicts if verdict == "block"} == {"spam.net", "farm.test", "feeder.test"}
 
 
+def test_a_link_farm_and_its_feeder_are_blocked_whatever_its_size(spark):
+    blocked = {}
+    for size in (12, 13, 300, 2_000):
+        blocked |= {f"farm{n}.of{size}.test/": [f"spam{size}.net"] for n in range(size)}
+        blocked |= {f"spam{size}.net/": [], f"feeder{size}.test/": [f"farm0.of{size}.test"]}
+    harmless = [f"site{n}.test" for n in range(50)]
+    blocked |= {"lone.net/": [], "sole-backer.test/": ["lone.net", *harmless]}
+    allowed = {"good.org/fr/": ["news.test"], "news.test/": ["spam300.net"], "portal.test/": ["spam300.net", *harmless]}
+    rows = [(key, f"http://{url}", anchors(*targets)) for key, (url, targets) in enumerate((blocked | allowed).items())]
+    verdicts = rows_of(judge_urls(pages(spark, rows), rules(spark)), "host", "path", "verdict")
+    assert {host + path for host, path, verdict in verdicts if verdict == "block"} == set(blocked)
+
+
 def test_the_rules_on_the_sample(spark, sample_dir):
     def expected(key, url):
         _, host, path, *_ = urlsplit(url)
