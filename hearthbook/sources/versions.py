@@ -6,11 +6,11 @@ data that somebody may be reading. An output takes one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,11 +89,12 @@ class Table:
         return self._current(spark, self._live(spark, root))
 
     def read_shards_of(self, root: str, arrivals: DataFrame) -> DataFrame:
-        """The current rows of the shards in which the arrivals would lie. No other shard is listed or opened."""
+        """The current rows of the shards in which the arrivals would lie. No other shard's files are opened."""
         spark = arrivals.sparkSession
         folders = self._live(spark, root)
-        shards = arrivals.selectExpr(self.shard_by).distinct().collect() if folders else []
-        return self._current(spark, folders, {f"shard={shard}" for (shard,) in shards})
+        shards = [shard for (shard,) in arrivals.selectExpr(self.shard_by).distinct().collect()] if folders else []
+        touched = F.col("shard").isin(shards) | (F.isnull("shard") & F.lit(None in shards))
+        return self._current(spark, folders, touched)
 
     def replace(self, root: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -125,10 +126,10 @@ class Table:
             if scopes := self._scopes(spark, changes):
                 stack(*scopes).select(*self.key).distinct().write.parquet(f"{folder}/scope")
 
-    def _current(self, spark: SparkSession, folders: list[str], shards: Collection[str] | None = None) -> DataFrame:
+    def _current(self, spark: SparkSession, folders: list[str], shard_filter: Column | None = None) -> DataFrame:
         if not folders:
             return local_frame(spark, [], self.schema)
-        versions = [self._rows(spark, folder, shards) for folder in folders]
+        versions = [self._rows(spark, folder, shard_filter) for folder in folders]
         if len(versions) == 1 or not self.key:
             return stack(*versions)
 
@@ -138,13 +139,11 @@ class Table:
         is_current = F.col("_version") == F.coalesce("_newest", F.lit(0))
         return join_lookup(rows, newest, self.key).where(is_current).select(*self.columns)
 
-    def _rows(self, spark: SparkSession, folder: str, shards: Collection[str] | None) -> DataFrame:
-        paths = [f"{folder}/rows"]
-        if shards is not None:
-            paths = [f"{folder}/rows/{name}" for name in Location(spark, paths[0]).child_names() if name in shards]
-        if not paths:
-            return local_frame(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+    def _rows(self, spark: SparkSession, folder: str, shard_filter: Column | None) -> DataFrame:
+        # A version without rows has no shard folders from which Spark could infer the column.
+        schema = f"{self.schema}, shard bigint" if self.shard_by else self.schema
+        rows = spark.read.schema(schema).parquet(f"{folder}/rows")
+        return (rows if shard_filter is None else rows.where(shard_filter)).select(*self.columns)
 
     def _scopes(self, spark: SparkSession, folders: list[str]) -> list[DataFrame]:
         return [

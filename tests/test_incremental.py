@@ -36,6 +36,24 @@ def files_read(run):
     return files
 
 
+def files_opened(run):
+    """The files that scans keep after partition pruning. `inputFiles` also names those that they skip."""
+    files = set()
+
+    def items(sequence):
+        return [sequence.apply(n) for n in range(sequence.size())]
+
+    def watch(frame):
+        for scan in items(frame._jdf.queryExecution().sparkPlan().collectLeaves()):
+            if scan.getClass().getSimpleName() == "FileSourceScanExec":
+                kept = scan.relation().location().listFiles(scan.partitionFilters(), scan.dataFilters())
+                files.update(file.getPath().toString() for folder in items(kept) for file in items(folder.files()))
+
+    with watching_actions(watch):
+        run()
+    return files
+
+
 def shards_in(paths):
     return {shard for path in paths for shard in re.findall(r"shard=(\d+)", str(path))}
 
@@ -145,7 +163,7 @@ def test_a_day_of_prices_reads_only_its_own_file_and_month(spark, tmp_path, out)
     data = write_tables(tmp_path / "price feed", daily_prices=history)
     loading.merge_price_updates(spark, data, out)
     add_file(data, "daily_prices", [("AAA", "2026-06-05", 7, "2026-07-02")])
-    files = files_read(lambda: loading.merge_price_updates(spark, data, out))
+    files = files_opened(lambda: loading.merge_price_updates(spark, data, out))
     assert shards_in(files) == {"202606"}
     assert_same_rows(outputs.PRICES.read(spark, out), sql_rows(data, "merge_price_updates"))
 
@@ -164,4 +182,4 @@ def test_a_batch_of_one_household_reads_only_its_own_shard(spark, tmp_path, out,
     data = write_tables(tmp_path / "data", **first, **household.kept_tables())
     stream(spark, data, out)
     add_file(data, table, arrival(1))
-    assert len(shards_in(files_read(lambda: stream(spark, data, out)))) == 1 < len(shards_in(Path(out).rglob("*")))
+    assert len(shards_in(files_opened(lambda: stream(spark, data, out)))) == 1 < len(shards_in(Path(out).rglob("*")))

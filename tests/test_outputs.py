@@ -64,6 +64,17 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, out, mo
     assert NOTES.read(spark, out).count() == 4_999
 
 
+def test_the_touched_shards_are_read_whole_even_that_of_a_null(spark, out):
+    table = versions.Table("notes", NOTES.schema, shard_by="year")
+    table.merge(out, notes(spark, (1, 2025, "a"), (1, 2026, "b"), (1, None, "old"), (2, None, "c")))
+    table.merge(out, notes(spark))
+    table.merge(out, notes(spark, (1, None, "new")))
+    current = [(1, 2025, "a"), (1, 2026, "b"), (1, None, "old"), (2, None, "c"), (1, None, "new")]
+    for years in ([], [1999], [2026], [None], [2025, None]):
+        arrivals = notes(spark, *[(9, year, None) for year in years])
+        assert_same_rows(table.read_shards_of(out, arrivals), [row for row in current if row[1] in years])
+
+
 def test_a_failed_write_is_never_read(spark, out):
     NOTES.merge(out, notes(spark, (1, 2026, "kept")))
     with pytest.raises(Exception, match="made-up failure"):
