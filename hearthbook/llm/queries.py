@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from hearthbook.llm.bpe import Vocabulary, encode_documents
 from hearthbook.llm.decontamination import find_contamination
 from hearthbook.llm.identifiers import KINDS
+from hearthbook.llm.lexical_search import index_documents, search
 from hearthbook.llm.minhash import MinHash
+from hearthbook.llm.mixing import mix_sources, words_taken
 from hearthbook.llm.near_duplicates import find_near_duplicates
 from hearthbook.llm.ngram_scores import score_documents
 from hearthbook.llm.personal_data import find_personal_data
@@ -23,12 +25,14 @@ from hearthbook.llm.url_filter import ALLOW, BLOCK, judge_urls
 from hearthbook.llm.warc import index_captures, read_archives, write_archives
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.toolkit.frames import local_frame
-from hearthbook.toolkit.scratch import output_folder
+from hearthbook.toolkit.scratch import output_folder, tidy_scratch
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CLOSE_COPIES = MinHash(shingle_words=3, percent=85)
 FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
+# Repeated over the sources in order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
 # (host, path, verdict)
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -132,3 +136,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
     judged = judge_documents(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", reasons)
+
+
+@tidy_scratch
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best."""
+    return search(index_documents(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
+
+
+@tidy_scratch
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words go into a mix of the corpus's size with the sources at `SOURCE_WEIGHTS`."""
+    return words_taken(mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS))

@@ -47,6 +47,13 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     return Words(coded.indices.to_numpy(), offsets_of(is_word)[pieces.offsets.to_numpy()], coded.dictionary)
 
 
+def count_words(texts: pa.Array, alphabet: bytes) -> np.ndarray:
+    """How many words `split_words` finds in each text."""
+    outline = bytes(byte if byte == ord(" ") else ord("w") for byte in alphabet)
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(((b" " + text).translate(outline).count(b" w") for text in encoded), np.int64, len(encoded))
+
+
 def owners_and_places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element of some consecutive runs: the number of its run, and its place in that run."""
     owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
