@@ -1,6 +1,20 @@
 """Folder operations through Hadoop's FileSystem, so that they work on any store that Spark can write to."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Options for a reader or writer. On a mounted disk they spare each file the hidden one that holds its checksums.
+WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+_EPOCH = datetime(1970, 1, 1)
+
+
+def value_in_path(key: str) -> Column:
+    """In a scan of files, the value of the innermost folder `<key>=<value>` above each row's file."""
+    return F.regexp_extract("_metadata.file_path", rf".*/{key}=([^/]*)/", 1)
 
 
 class Location:
@@ -8,7 +22,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -27,9 +42,35 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._store.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._store.getContentSummary(self._path).getLength()
+    def folder_names(self) -> Iterator[str]:
+        """The names of the folders in this one, without holding them all at once."""
+        entries = self._store.listStatusIterator(self._path)
+        while entries.hasNext():
+            if (status := entries.next()).isDirectory():
+                yield status.getPath().getName()
+
+    def files(self) -> list[tuple[str, datetime, int]]:
+        """The name, time in UTC and size of every file in this folder, empty and hidden ones included."""
+        return [
+            (status.getPath().getName(), _EPOCH + timedelta(milliseconds=status.getModificationTime()), status.getLen())
+            for status in self._store.listStatus(self._path)
+            if status.isFile()
+        ]
+
+    def matches(self) -> list[str]:
+        """The paths that this one matches as a pattern."""
+        return [status.getPath().toString() for status in self._store.globStatus(self._path) or ()]
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file to a place where there is none yet."""
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._store, self._path, target._store, target._path, False, False, self._store.getConf())
+
+    def name_only_file(self, name: str) -> None:
+        """Give the one file in this folder another name."""
+        (status,) = self._store.listStatus(self._path)
+        if not self._store.rename(status.getPath(), self._path.suffix(f"/{name}")):
+            raise OSError(f"Could not name a file {name} in {self.uri()}.")
 
     def create_marker(self) -> None:
         """Create an empty file, failing if one is already there."""

@@ -1,6 +1,6 @@
 """Intermediate results on the cluster's shared storage, where they survive the loss of an executor."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, wraps
@@ -47,21 +47,32 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return trial
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that is removed with the innermost scope, or else when the application ends."""
+    name = f"hearthbook-scratch-{uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}"
+    folder = Location(spark, path)
+    folder.create_temporary_folder()
+    if (made := _made_in_scope.get()) is not None:
+        made[name] = folder
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from the stored copy, which is removed when the application ends.
 
     The copy is Parquet, so later steps read only the columns they need, and Spark decides from its measured
     size whether a join may broadcast it.
     """
-    spark = frame.sparkSession
-    name = f"hearthbook-scratch-{uuid4().hex}"
-    path = f"{shared_folder(spark)}/{name}"
-    copy = Location(spark, path)
-    copy.create_temporary_folder()
-    if (made := _made_in_scope.get()) is not None:
-        made[name] = copy
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return materialize_batches(frame.sparkSession, [frame])
+
+
+def materialize_batches(spark: SparkSession, batches: Iterable[DataFrame]) -> DataFrame:
+    """`materialize` one or more frames of one schema as a single table, each before the next is asked for."""
+    path = scratch_folder(spark)
+    for batch in batches:
+        batch.write.mode("append").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
