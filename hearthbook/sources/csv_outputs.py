@@ -1,7 +1,7 @@
 """The outputs that people open in a spreadsheet: dated holdings snapshots and market statistics."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hearthbook.functions.numbers import QUANTITY, finite, or_zero, plain_number
 from hearthbook.operators.holdings import HOLDING_COLUMNS
 from hearthbook.operators.positions import backfill_cost_basis, zero_unknown_amounts
-from hearthbook.sources.versions import live_versions, new_version
-from hearthbook.toolkit.files import Location
+from hearthbook.sources.versions import COMPLETE, new_version
+from hearthbook.toolkit.files import Location, value_in_path
 from hearthbook.toolkit.frames import local_frame, run_together, stack
 from hearthbook.toolkit.joins import join_lookup
 
@@ -31,6 +31,7 @@ CSV_OPTIONS = {
 _TEXT_COLUMNS = ["symbol", "description", "allocation", "account_name", "account_type"]
 _CELLS = ", ".join(f"{name} {'bigint' if name == 'household_id' else 'string'}" for name in HOLDING_COLUMNS)
 _HOUSEHOLDS = "households"
+_MARKER = re.compile(rf"(?s)(.*/snapshot_date=(\d{{4}}-\d\d-\d\d)/version=(\d+))/{COMPLETE}")
 
 
 def _write_csv(rows: DataFrame, path: str) -> None:
@@ -49,12 +50,18 @@ def write_holdings(holdings: DataFrame, root: str, as_of: date, households: Data
         run_together(holdings.sparkSession, *writes)
 
 
-def _snapshot_folders(spark: SparkSession, root: str) -> Iterator[tuple[date, str]]:
-    """The published snapshots, from the newest to the oldest."""
-    for name in sorted(Location(spark, f"{root}/{SNAPSHOTS}").child_names(), reverse=True):
-        dated = re.fullmatch(r"snapshot_date=(\d{4}-\d\d-\d\d)", name)
-        if dated and (published := live_versions(spark, f"{root}/{SNAPSHOTS}/{name}")):
-            yield date.fromisoformat(dated[1]), published[-1]
+def _in_every_version(spark: SparkSession, root: str, name: str) -> list[str]:
+    return Location(spark, f"{root}/{SNAPSHOTS}/snapshot_date=*/version=*/{name}").matches()
+
+
+def _snapshot_folders(spark: SparkSession, root: str) -> dict[date, str]:
+    """The folder of each date's published snapshot."""
+    markers = filter(None, map(_MARKER.fullmatch, _in_every_version(spark, root, COMPLETE)))
+    return {date.fromisoformat(marker[2]): marker[1] for marker in sorted(markers, key=lambda marker: int(marker[3]))}
+
+
+def _dated(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("snapshot_date", value_in_path("snapshot_date").cast("date"))
 
 
 def read_holdings(spark: SparkSession, root: str, as_of: date = date.max) -> DataFrame:
@@ -63,23 +70,22 @@ def read_holdings(spark: SparkSession, root: str, as_of: date = date.max) -> Dat
     A snapshot may have been edited by hand, so an unreadable value, quantity or income is 0, and an
     unreadable cost is the value.
     """
-    for day, folder in _snapshot_folders(spark, root):
-        if day <= as_of:
-            return _typed_holdings(_snapshot_cells(spark, folder))
-    raise FileNotFoundError(f"There is no holdings snapshot in {root}.")
+    folders = {day: folder for day, folder in _snapshot_folders(spark, root).items() if day <= as_of}
+    if not folders:
+        raise FileNotFoundError(f"There is no holdings snapshot in {root}.")
+    return _typed_holdings(_snapshot_cells(spark, [folders[max(folders)]]))
 
 
 def newest_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Per household, the `snapshot_date` of the newest snapshot that speaks for it."""
-
-    def households(folder: str) -> DataFrame:
-        if Location(spark, f"{folder}/{_HOUSEHOLDS}").exists():
-            return spark.read.schema("household_id bigint").parquet(f"{folder}/{_HOUSEHOLDS}")
-        return _snapshot_cells(spark, folder).select("household_id")
-
-    dated = [households(folder).withColumn("day", F.lit(day)) for day, folder in _snapshot_folders(spark, root)]
-    listed = stack(local_frame(spark, [], "household_id bigint, day date"), *dated)
-    return listed.groupBy("household_id").agg(F.max("day").alias("snapshot_date"))
+    """Per household, the `snapshot_date` of the newest snapshot that speaks for it. All dates share one scan."""
+    folders, lists = _snapshot_folders(spark, root).values(), set(_in_every_version(spark, root, _HOUSEHOLDS))
+    scans = []
+    if listed := [path for folder in folders if (path := f"{folder}/{_HOUSEHOLDS}") in lists]:
+        scans.append(spark.read.schema("household_id bigint").parquet(*listed))
+    if unlisted := [folder for folder in folders if f"{folder}/{_HOUSEHOLDS}" not in lists]:
+        scans.append(_snapshot_cells(spark, unlisted))
+    dated = stack(local_frame(spark, [], "household_id bigint, snapshot_date date"), *map(_dated, scans))
+    return dated.groupBy("household_id").agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
 def read_dated_holdings(root: str, dates: DataFrame) -> DataFrame:
@@ -87,17 +93,14 @@ def read_dated_holdings(root: str, dates: DataFrame) -> DataFrame:
     spark = dates.sparkSession
     # At most one value per day.
     needed = {day for (day,) in dates.select("snapshot_date").distinct().collect()}
-    snapshots = [
-        _snapshot_cells(spark, folder).withColumn("snapshot_date", F.lit(day))
-        for day, folder in _snapshot_folders(spark, root)
-        if day in needed
-    ]
-    cells = stack(local_frame(spark, [], f"{_CELLS}, snapshot_date date"), *snapshots)
+    folders = [folder for day, folder in _snapshot_folders(spark, root).items() if day in needed]
+    nothing = local_frame(spark, [], f"{_CELLS}, snapshot_date date")
+    cells = _dated(_snapshot_cells(spark, folders)) if folders else nothing
     return _typed_holdings(join_lookup(cells, dates, ["household_id", "snapshot_date"], "left_semi"))
 
 
-def _snapshot_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(_CELLS).csv(folder)
+def _snapshot_cells(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.options(**CSV_OPTIONS).schema(_CELLS).csv(folders)
 
 
 def _typed_holdings(written: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ data that somebody may be reading. An output takes one writer at a time.
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +19,18 @@ from hearthbook.toolkit.files import Location
 from hearthbook.toolkit.frames import local_frame, stack
 from hearthbook.toolkit.joins import join_lookup
 
-# Marker files. A complete version replaces all before it, and a partial one only the keys that it names. A folded
-# version is a partial one that stands for all partial ones before it.
+# Marker files. A complete version replaces all before it, and a partial one only the keys that it names.
 COMPLETE = "_COMPLETE"
 PARTIAL = "_PARTIAL"
-FOLDED = "_FOLDED"
 MAX_LIVE_VERSIONS = 16
 
 # Ways to shard a table. Neither may change once a table has been written with it.
 BY_HOUSEHOLD_BUCKET = "pmod(xxhash64(household_id), 64)"
 BY_PRICE_MONTH = "year(price_date) * 100 + month(price_date)"
+# Parquet skips whole pages. Small ones let a filter on a sorted shard's first column read little else.
+SHARD_PAGE_ROWS = 1_000
+
+_held_back: ContextVar[list[Location] | None] = ContextVar("held_back", default=None)
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
@@ -35,21 +38,15 @@ def _version_numbers(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(match[1]) for match in matches if match)
 
 
-def _marker(spark: SparkSession, folder: str) -> str | None:
-    return next((name for name in (COMPLETE, PARTIAL, FOLDED) if Location(spark, f"{folder}/{name}").exists()), None)
-
-
 def live_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders that make up an output, oldest first: its last complete version and the partial ones since."""
-    live, is_folded = [], False
+    live = []
     for number in reversed(_version_numbers(spark, path)):
         folder = f"{path}/version={number}"
-        marker = _marker(spark, folder)
-        if marker == COMPLETE:
+        if Location(spark, f"{folder}/{COMPLETE}").exists():
             return [folder, *live]
-        if marker and not is_folded:
+        if Location(spark, f"{folder}/{PARTIAL}").exists():
             live.insert(0, folder)
-            is_folded = marker == FOLDED
     return live
 
 
@@ -58,7 +55,26 @@ def new_version(spark: SparkSession, path: str, marker: str = COMPLETE) -> Itera
     """Give a new folder to write into, and publish it if the block ends without an error."""
     folder = f"{path}/version={max(_version_numbers(spark, path), default=0) + 1}"
     yield folder
-    Location(spark, f"{folder}/{marker}").create_marker()
+    if (markers := _held_back.get()) is None:
+        Location(spark, f"{folder}/{marker}").create_marker()
+    else:
+        markers.append(Location(spark, f"{folder}/{marker}"))
+
+
+@contextmanager
+def published_together() -> Iterator[None]:
+    """Hold back all versions that a block writes, and publish them only if it ends without an error.
+
+    Until then even the block itself reads the earlier versions, so it may write each output only once.
+    """
+    markers: list[Location] = []
+    token = _held_back.set(markers)
+    try:
+        yield
+    finally:
+        _held_back.reset(token)
+    for marker in markers:
+        marker.create_marker()
 
 
 @dataclass(frozen=True)
@@ -88,13 +104,16 @@ class Table:
         """The table's current rows with its declared schema; none if it was never written."""
         return self._current(spark, self._live(spark, root))
 
-    def read_shards_of(self, root: str, arrivals: DataFrame) -> DataFrame:
-        """The current rows of the shards in which the arrivals would lie. No other shard's files are opened."""
+    def read_shards_of(self, root: str, arrivals: DataFrame, where: Column | bool = True) -> DataFrame:
+        """The current rows of the shards in which the arrivals would lie. No other shard's files are opened.
+
+        `where` is a further condition on the key, which goes down to the files.
+        """
         spark = arrivals.sparkSession
         folders = self._live(spark, root)
         shards = [shard for (shard,) in arrivals.selectExpr(self.shard_by).distinct().collect()] if folders else []
         touched = F.col("shard").isin(shards) | (F.isnull("shard") & F.lit(None in shards))
-        return self._current(spark, folders, touched)
+        return self._current(spark, folders, touched & where)
 
     def replace(self, root: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -105,26 +124,16 @@ class Table:
         """Replace the rows of every key in `rows` or `scope`, and keep all other keys' rows.
 
         A key that is only in `scope` ends without rows. Only the new rows are written. At `MAX_LIVE_VERSIONS`
-        pieces the changes are folded into one; the table is rewritten only once they have outgrown it.
+        pieces, the table is first rewritten as one.
         """
         spark = rows.sparkSession
         live = self._live(spark, root)
+        if len(live) >= MAX_LIVE_VERSIONS:
+            self.replace(root, self._current(spark, live))
         with new_version(spark, f"{root}/{self.name}", PARTIAL if live else COMPLETE) as folder:
             self._write(rows, folder)
             if live and scope is not None:
                 self._typed(scope, self.key).distinct().write.parquet(f"{folder}/scope")
-        if len(live) + 1 >= MAX_LIVE_VERSIONS:
-            self._compact(spark, root)
-
-    def _compact(self, spark: SparkSession, root: str) -> None:
-        base, *changes = self._live(spark, root)
-        if sum(Location(spark, folder).size() for folder in changes) >= Location(spark, base).size():
-            self.replace(root, self.read(spark, root))
-            return
-        with new_version(spark, f"{root}/{self.name}", FOLDED) as folder:
-            self._write(self._current(spark, changes), folder)
-            if scopes := self._scopes(spark, changes):
-                stack(*scopes).select(*self.key).distinct().write.parquet(f"{folder}/scope")
 
     def _current(self, spark: SparkSession, folders: list[str], shard_filter: Column | None = None) -> DataFrame:
         if not folders:
@@ -135,9 +144,11 @@ class Table:
 
         rows = stack(*[version.withColumn("_version", F.lit(n)) for n, version in enumerate(versions)])
         claims = [rows.where(F.col("_version") > 0).select(*self.key, "_version"), *self._scopes(spark, folders)]
-        newest = stack(*claims).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        # As a struct, a key equals itself even if it holds a null.
+        key = F.struct(*self.key).alias("_key")
+        newest = stack(*claims).groupBy(key).agg(F.max("_version").alias("_newest"))
         is_current = F.col("_version") == F.coalesce("_newest", F.lit(0))
-        return join_lookup(rows, newest, self.key).where(is_current).select(*self.columns)
+        return join_lookup(rows.select("*", key), newest, ["_key"]).where(is_current).select(*self.columns)
 
     def _rows(self, spark: SparkSession, folder: str, shard_filter: Column | None) -> DataFrame:
         # A version without rows has no shard folders from which Spark could infer the column.
@@ -165,4 +176,5 @@ class Table:
             typed, partitions = typed.withColumn("shard", F.expr(self.shard_by)).hint("rebalance", "shard"), ("shard",)
         if self.sort_by:
             typed = typed.sortWithinPartitions(*partitions, *self.sort_by)
-        typed.write.partitionBy(*partitions).parquet(f"{folder}/rows")
+        options = {"parquet.page.row.count.limit": SHARD_PAGE_ROWS} if self.shard_by else {}
+        typed.write.options(**options).partitionBy(*partitions).parquet(f"{folder}/rows")

@@ -9,6 +9,9 @@ from hearthbook.sources.versions import Table
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, scratch_scope
 
+# The ids of up to this many households are handed to the scan. More would touch most of its pages anyway.
+MAX_PUSHED_HOUSEHOLDS = 10_000
+
 
 def process_available(stream: DataFrame, root: str, name: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand every new or changed row of the stream to `apply_batch`, then stop.
@@ -37,6 +40,9 @@ def append_once(table: Table, root: str, rows: DataFrame, batch_id: int) -> Data
 
 
 def rows_of_households(table: Table, root: str, arrived: DataFrame) -> DataFrame:
-    """The rows that a sharded table holds for the households of a batch."""
-    households = arrived.select("household_id").distinct()
+    """The rows that a sharded table holds for a batch's households. If it is sorted by them, few others are read."""
+    households = arrived.select("household_id").dropna().distinct()
+    ids = [str(household_id) for (household_id,) in households.limit(MAX_PUSHED_HOUSEHOLDS + 1).collect()]
+    if 0 < len(ids) <= MAX_PUSHED_HOUSEHOLDS:
+        return table.read_shards_of(root, arrived, where=F.expr(f"household_id IN ({', '.join(ids)})"))
     return join_lookup(table.read_shards_of(root, arrived), households, ["household_id"], "left_semi")

@@ -18,12 +18,19 @@ from hearthbook.streaming.batches import append_once, process_available, rows_of
 from hearthbook.toolkit.frames import first_per_key, run_together, stack
 from hearthbook.toolkit.scratch import materialize, output_folder
 
-FILES_IN_FORCE = Table("files_in_force", SCHEMAS["inbox_files"], key=("household_id",), shard_by=BY_HOUSEHOLD_BUCKET)
+FILES_IN_FORCE = Table(
+    "files_in_force",
+    SCHEMAS["inbox_files"],
+    key=("household_id",),
+    sort_by=("household_id",),
+    shard_by=BY_HOUSEHOLD_BUCKET,
+)
 LIVE_HOLDINGS = Table("live_holdings", HOLDINGS_SCHEMA, key=("household_id",))
 LIVE_STATUS = Table("live_status", STATUS_SCHEMA, key=("household_id",))
 EXPORT_TIMES = Table(
     "export_times",
     "household_id bigint, exported_at timestamp_ntz, kind string, batch_id bigint",
+    sort_by=("household_id",),
     shard_by=BY_HOUSEHOLD_BUCKET,
 )
 DOWNLOAD_PAIRS = Table(

@@ -9,7 +9,7 @@ from hearthbook.operators.transactions import EXPORT
 from hearthbook.rules import OUTLIER_RULES, OutlierRules
 from hearthbook.sources.tables import read_table, stream_table
 from hearthbook.sources.versions import BY_HOUSEHOLD_BUCKET, Table
-from hearthbook.streaming.batches import append_once, process_available
+from hearthbook.streaming.batches import append_once, process_available, rows_of_households
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, output_folder
 
@@ -28,6 +28,7 @@ MONTHLY_TOTALS = Table(
 LARGE_TRANSACTIONS = Table(
     "large_transactions",
     "household_id bigint, txn_date date, account string, description string, amount decimal(18,2)",
+    sort_by=("household_id",),
     shard_by=BY_HOUSEHOLD_BUCKET,
 )
 
@@ -93,7 +94,7 @@ def stream_large_transactions(
     def apply_batch(lines: DataFrame, _: int) -> None:
         typed = transactions.attach_types(lines, read_table(lines.sparkSession, data_dir, "category_types"))
         seen = materialize(outliers.above_floor(typed, rules).dropna(subset="txn_date").select(columns).distinct())
-        known = LARGE_TRANSACTIONS.read_shards_of(root, seen)
+        known = rows_of_households(LARGE_TRANSACTIONS, root, seen)
         is_known = [seen[name].eqNullSafe(known[name]) for name in columns]
         LARGE_TRANSACTIONS.merge(root, seen.join(known, is_known, "left_anti"))
 
