@@ -44,6 +44,11 @@ def _unquote(cell: Column) -> Column:
     return F.when(~cell.isin("", '""'), unquoted)
 
 
+def quoted(text: Column) -> Column:
+    """The text as a cell in quotes."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def header_names(record: Column | str) -> Column:
     """The array of column names in a header record."""
     return F.transform(_split_cells(record), _unquote)

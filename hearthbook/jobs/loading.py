@@ -84,16 +84,24 @@ def read_flat_positions(spark: SparkSession, data_dir: str, output_dir: str | No
     return broker_files.read_flat_positions(files)
 
 
-def _load_transaction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the transactions files once. Returns all their records, and each file's status."""
-    records = materialize(transaction_files.parse_records(files))
-    return records, materialize(transaction_files.check_records(records))
+def _load_transaction_files(
+    spark: SparkSession, data_dir: str, drop_dir: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse the transactions files once. Returns the files, all their records, and each file's status."""
+    files = drop_folders.open_folders(spark, drop_dir) if drop_dir else read_table(spark, data_dir, "inbox_files")
+    records = materialize(transaction_files.parse_records(files, drop_dir))
+    return files, records, materialize(transaction_files.check_records(records))
 
 
-def read_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed transactions of every valid download in the drop folders. The invalid are quarantined."""
-    files = read_table(spark, data_dir, "inbox_files")
-    records, checked = _load_transaction_files(files)
+@tidy_scratch
+def read_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_dir: str | None = None
+) -> DataFrame:
+    """The typed transactions of every valid download in the drop folders. The invalid are quarantined.
+
+    With a `drop_dir` the downloads need not be imported, and may have any size. The quarantine then only names them.
+    """
+    files, records, checked = _load_transaction_files(spark, data_dir, drop_dir)
     quarantine(output_folder(spark, output_dir), files, checked)
     accepted = transaction_files.accepted_records(records, checked)
     return accepted.select("file_id", "line_no", "household_id", *transaction_files.TRANSACTION_HEADERS)
@@ -117,16 +125,18 @@ def merge_exports(root: str, lines: DataFrame, origin: str) -> None:
 
 
 @scratch_scope()
-def merge_transaction_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_transaction_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_dir: str | None = None
+) -> DataFrame:
     """Bring the current-transactions table up to date with the loaded exports and the drop folders.
 
     Returns, per household and year, the export that the table now holds with its line count and total.
+    With a `drop_dir`, the downloads are read from there and need not be imported.
     """
     root = output_folder(spark, output_dir)
     loaded = transactions.parse_lines(read_table(spark, data_dir, "bank_transactions"))
-    files = read_table(spark, data_dir, "inbox_files")
-    _, (records, checked) = run_together(
-        spark, partial(merge_exports, root, loaded, STORED), partial(_load_transaction_files, files)
+    _, (files, records, checked) = run_together(
+        spark, partial(merge_exports, root, loaded, STORED), partial(_load_transaction_files, spark, data_dir, drop_dir)
     )
     # Files that agree in name and time are the same download.
     downloads = first_per_key(checked, ["household_id", "file_name", "modified_at", "status"], F.col("file_id"))

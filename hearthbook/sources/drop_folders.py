@@ -1,60 +1,104 @@
-"""The real files in the households' drop folders, `<drop_dir>/household_id=<n>/`.
+"""The real files in the households' drop folders, `<drop_dir>/household_id=<n>/`, on any store that Spark can open.
 
-Spark's file sources leave out empty files and names that start with a dot or an underscore, yet an empty download
-must count as the newest. So tasks list the folders through Arrow, and then open only the files that are asked for.
+Spark's file sources leave out empty files and names that look hidden, yet an empty download must count as the newest.
+So the folders are listed through Hadoop's file system, and Spark's sources then read only the files that are asked
+for. Names pass through the driver in batches of bounded size, and contents never do.
 """
 
 import re
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, islice
+from typing import TypeVar
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.toolkit.files import Location
-from hearthbook.toolkit.frames import local_frame, spread
-from hearthbook.toolkit.workers import ship_with_tasks
+from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location
+from hearthbook.toolkit.frames import local_frame, stack
+from hearthbook.toolkit.scratch import materialize_batches, scratch_folder
 
-ship_with_tasks(__name__)
+FILES_PER_BATCH = 50_000
 
+_FOLDERS_AT_ONCE = 16
 _FOLDER_NAME = re.compile(r"household_id=(0|-?[1-9][0-9]*)")
+_SKIPPED_BY_SPARK = re.compile(r"^[._]|\._COPYING_$")
 _LISTING = "household_id bigint, file_name string, modified_at timestamp_ntz, size_bytes bigint"
+# The paths are exact names, not patterns, and a file may have been removed since it was listed.
+_READ_OPTIONS = {"__globPaths__": False, "recursiveFileLookup": True, "ignoreMissingFiles": True}
+
+T = TypeVar("T")
+
+
+def _batches(items: Iterable[T], size: int) -> Iterator[list[T]]:
+    """The items in lists of that size. The last list is shorter, if need be empty."""
+    remaining = iter(items)
+    while len(batch := list(islice(remaining, size))) == size:
+        yield batch
+    yield batch
+
+
+def _file_id(household_id: Column | str, file_name: Column | str) -> Column:
+    return F.xxhash64(household_id, file_name)
 
 
 def list_files(spark: SparkSession, drop_dir: str) -> DataFrame:
     """Every file's household, name, time in UTC and size, with the hash of household and name as `file_id`."""
-    store, base = FileSystem.from_uri(Location(spark, drop_dir).uri())
-
-    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for household in (household for batch in batches for household in batch["household_id"]):
-            entries = store.get_file_info(FileSelector(f"{base}/household_id={household}"))
-            files = [entry for entry in entries if entry.is_file]
-            columns = {
-                "household_id": pa.repeat(household, len(files)),
-                "file_name": pa.array([file.base_name for file in files], pa.string()),
-                "modified_at": pa.array([file.mtime_ns // 1_000 for file in files], pa.timestamp("us")),
-                "size_bytes": pa.array([file.size for file in files], pa.int64()),
-            }
-            yield pa.record_batch(columns)
-
-    folders = (entry.base_name for entry in store.get_file_info(FileSelector(base)) if entry.type == FileType.Directory)
-    households = [(int(match[1]),) for match in map(_FOLDER_NAME.fullmatch, folders) if match]
-    listed = spread(local_frame(spark, households, "household_id bigint"), "household_id").mapInArrow(listing, _LISTING)
-    return listed.withColumn("file_id", F.xxhash64("household_id", "file_name"))
+
+    def files_in(folder: re.Match) -> list[tuple]:
+        return [(int(folder[1]), *file) for file in Location(spark, f"{drop_dir}/{folder[0]}").files()]
+
+    folders = filter(None, map(_FOLDER_NAME.fullmatch, Location(spark, drop_dir).folder_names()))
+    with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+        listings = (listing for some in _batches(folders, _FOLDERS_AT_ONCE) for listing in pool.map(files_in, some))
+        batches = _batches(chain.from_iterable(listings), FILES_PER_BATCH)
+        listed = materialize_batches(spark, (local_frame(spark, batch, _LISTING) for batch in batches))
+    return listed.withColumn("file_id", _file_id("household_id", "file_name"))
+
+
+def scan_files(
+    listed: DataFrame, drop_dir: str, reader: DataFrameReader, prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Read some rows of `list_files` with one of Spark's sources, and store what `prepare` makes of the scan.
+
+    The scan has the source's columns and `file_id`. A file that is empty or gone has no rows in it. One whose name
+    Spark would skip is read from a temporary copy.
+    """
+    spark = listed.sparkSession
+    copies = scratch_folder(spark)
+
+    def readable_paths(files: list[Row]) -> Iterator[str]:
+        for file in files:
+            path = f"{drop_dir}/household_id={file.household_id}/{file.file_name}"
+            if (original := Location(spark, path)).exists():
+                if _SKIPPED_BY_SPARK.search(file.file_name):
+                    path = f"{copies}/{file.file_id}"
+                    original.copy_to(Location(spark, path))
+                yield path
+
+    household, name = (F.regexp_extract("_metadata.file_path", r"(?:=(-?\d+))?/([^/]*)\z", group) for group in (1, 2))
+    by_name = _file_id(household.cast("bigint"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+    file_id = F.when(household == "", name.cast("bigint")).otherwise(by_name).alias("file_id")
+    wanted = listed.where(F.col("size_bytes") > 0).select("file_id", "household_id", "file_name")
+    handed_over = wanted.repartition(wanted.count() // FILES_PER_BATCH + 1).toLocalIterator()
+    reader = reader.options(**_READ_OPTIONS, **WITHOUT_CHECKSUM_FILES)
+    scans = (reader.load(list(readable_paths(files))) for files in _batches(handed_over, FILES_PER_BATCH))
+    return materialize_batches(spark, (prepare(scan.select("*", file_id)) for scan in scans))
 
 
 def read_files(listed: DataFrame, drop_dir: str) -> DataFrame:
     """Rows of `list_files` with their `content`, unless they are gone. Bytes that are no UTF-8 are replaced."""
-    store, base = FileSystem.from_uri(Location(listed.sparkSession, drop_dir).uri())
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    reader = listed.sparkSession.read.format("binaryFile")
+    contents = scan_files(listed, drop_dir, reader, lambda scan: scan.select("file_id", text))
+    found = listed.join(contents, "file_id", "left").where(F.isnotnull("content") | (F.col("size_bytes") == 0))
+    return found.fillna({"content": ""})
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            path = f"{base}/household_id={file['household_id'][0]}/{file['file_name'][0]}"
-            with suppress(FileNotFoundError), store.open_input_file(path) as stream:
-                yield file.append_column("content", pa.array([stream.read()], pa.binary()))
 
-    files = spread(listed, "file_id").select("household_id", "file_name", "modified_at", "size_bytes", "file_id")
-    with_bytes = files.mapInArrow(read, f"{_LISTING}, file_id bigint, content binary")
-    return with_bytes.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+def open_folders(spark: SparkSession, drop_dir: str, small_files: Iterable[str] = ()) -> DataFrame:
+    """The folders in the layout of `inbox_files`, without importing them. Only the named files have their content."""
+    listed = list_files(spark, drop_dir)
+    if not (names := list(small_files)):
+        return listed.withColumn("content", F.lit(None).cast("string"))
+    is_small = F.col("file_name").isin(names)
+    return stack(listed.where(~is_small), read_files(listed.where(is_small), drop_dir))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import csv
 from hearthbook.functions.dates import parse_day, year_in_name
-from hearthbook.functions.numbers import plain_number
+from hearthbook.functions.numbers import plain_number, total
 from hearthbook.functions.text import clean_category
+from hearthbook.sources import csv_files, drop_folders
 from hearthbook.sources.inbox import (
     EMPTY,
     FILE_COLUMNS,
@@ -16,7 +17,9 @@ from hearthbook.sources.inbox import (
     deal_out_lines,
     files_of_kind,
 )
+from hearthbook.toolkit.frames import stack
 from hearthbook.toolkit.joins import join_salted
+from hearthbook.toolkit.scratch import materialize
 
 # Our column names and the bank's headers for them.
 TRANSACTION_HEADERS = {
@@ -28,22 +31,42 @@ TRANSACTION_HEADERS = {
 }
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One typed row per record of every transactions file, valid or not, with `line_no` counting from 1.
+def _with_columns_found(files: DataFrame) -> DataFrame:
+    located = files.withColumn("positions", csv.column_positions("names", TRANSACTION_HEADERS.values()))
+    fault = F.when(F.isnull("names"), EMPTY).when(~csv.all_found("positions"), MISSING_COLUMN)
+    return located.withColumn("header_fault", fault).drop("names")
 
-    Each file also gives a row with `line_no` 0 that carries its `header_fault`, so that files without
-    records are still accounted for. Records are dealt out in runs before their cells are read, which
-    spreads a very large file over many tasks.
-    """
+
+def _records_in_cells(files: DataFrame) -> DataFrame:
     headed = (
-        files_of_kind(files, TRANSACTIONS)
-        .withColumn("records", csv.split_records(csv.file_text(F.col("content"))))
+        files.withColumn("records", csv.split_records(csv.file_text(F.col("content"))))
         .withColumn("names", csv.header_names(F.get("records", 0)))
-        .withColumn("positions", csv.column_positions("names", TRANSACTION_HEADERS.values()))
-        .withColumn("header_fault", F.when(F.isnull("names"), EMPTY).when(~csv.all_found("positions"), MISSING_COLUMN))
+        .transform(_with_columns_found)
     )
     cut = headed.select(*FILE_COLUMNS, "header_fault", "positions", F.posexplode_outer("records").alias("at", "record"))
-    records = deal_out_lines(cut.withColumn("line_no", F.coalesce("at", F.lit(0)).cast("bigint")), "line_no")
+    return deal_out_lines(cut.withColumn("line_no", F.coalesce("at", F.lit(0)).cast("bigint")), "line_no")
+
+
+def _records_in_folders(files: DataFrame, drop_dir: str) -> DataFrame:
+    reader, file = csv_files.record_reader(files.sparkSession), ["file_id"]
+    records = drop_folders.scan_files(files, drop_dir, reader, csv_files.placed_records)
+    headers = files.select(*FILE_COLUMNS).join(csv_files.file_headers(records, file), file, "left")
+    headed = materialize(_with_columns_found(headers))
+    without_header = headed.where(F.col("header_fault") == EMPTY).withColumn("line_no", F.lit(0))
+    return stack(csv_files.with_headers(records, headed, file), without_header)
+
+
+def parse_records(files: DataFrame, drop_dir: str | None = None) -> DataFrame:
+    """One typed row per record of every transactions file, valid or not, with `line_no` counting from 1.
+
+    The text is the files' `content`. With a `drop_dir` the files are its listing instead, and are streamed from where
+    they lie, which suits any size. Either way the cells of a very large file are read by many tasks.
+
+    Each file also gives a row with `line_no` 0 that carries its `header_fault`, so that files without
+    records are still accounted for.
+    """
+    downloads = files_of_kind(files, TRANSACTIONS)
+    records = _records_in_folders(downloads, drop_dir) if drop_dir else _records_in_cells(downloads)
     written = csv.with_cells(records, F.when(F.col("line_no") > 0, F.col("record")), "positions", TRANSACTION_HEADERS)
     typed = written.withColumns({"day": parse_day(F.col("txn_date")), "number": plain_number("amount")})
     return typed.select(
@@ -70,6 +93,7 @@ def check_records(records: DataFrame) -> DataFrame:
         F.bool_or("bad_amount").alias("bad_amount"),
         F.coalesce(year_in_name("file_name"), F.mode(F.year("txn_date"), deterministic=True)).alias("year"),
         F.count("*").alias("line_count"),
+        total("amount").alias("amount"),
     )
     content_status = (
         F.when(F.col("bad_date"), "bad_date")
@@ -78,7 +102,7 @@ def check_records(records: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     status = F.coalesce("header_fault", content_status).alias("status")
-    return findings.select(*FILE_COLUMNS, F.lit(TRANSACTIONS).alias("kind"), status, "year", "line_count")
+    return findings.select(*FILE_COLUMNS, F.lit(TRANSACTIONS).alias("kind"), status, "year", "line_count", "amount")
 
 
 def accepted_records(records: DataFrame, checked: DataFrame) -> DataFrame:
