@@ -9,6 +9,7 @@ from hearthbook.operators import (
     dividends,
     holdings,
     income,
+    lots,
     position_history,
     positions,
     prices,
@@ -109,6 +110,26 @@ def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_history.portfolio_performance(conform_positions(spark, data_dir), exports, _closes(spark, data_dir))
 
 
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    exports = materialize(_all_exports(spark, data_dir))
+    return lots.infer_trades(conform_positions(spark, data_dir), exports, _closes(spark, data_dir))
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gains realised between exports, with every sale matched to its oldest lots first."""
+    return lots.realized_gains(_trades(spark, data_dir))
+
+
+def yearly_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's realised gains by year, short-term and long-term apart."""
+    return lots.gains_by_year(realized_gains(spark, data_dir))
+
+
+def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lots that are still held, and so the ones that the next sales will consume."""
+    return lots.open_lots(_trades(spark, data_dir))
+
+
 def daily_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each portfolio's value on every weekday, from the positions and prices known at the time."""
     return position_history.daily_portfolio_value(
