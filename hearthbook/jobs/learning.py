@@ -6,10 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.jobs.outputs import MODEL_QUALITY, SEGMENT_CENTRES
-from hearthbook.models import category_types, forecast, segments, symbol_allocations, transaction_categories
+from hearthbook.models import (
+    budget_aliases,
+    category_types,
+    forecast,
+    segments,
+    symbol_allocations,
+    transaction_categories,
+)
 from hearthbook.models.evaluation import Fitted
 from hearthbook.operators import cash_flow, prices
-from hearthbook.plans.books import Market, Spending
+from hearthbook.plans.books import Budgets, Market, Spending
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import local_frame
@@ -40,6 +47,13 @@ def learn_category_types(spark: SparkSession, data_dir: str, output_dir: str | N
     return _reported("category_types", fitted, output_dir)
 
 
+def suggest_budget_aliases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Propose a budget line for each unbudgeted category, from the aliases that other households have."""
+    book = Budgets(spark, data_dir)
+    fitted = budget_aliases.suggest_budget_aliases(book.resolved, book.budget_lines)
+    return _reported("budget_aliases", fitted, output_dir)
+
+
 def learn_symbol_allocations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -73,17 +73,38 @@ def dividend_income_check(holdings: DataFrame, paid_per_share: DataFrame) -> Dat
     )
 
 
+def _held_returns(holdings: DataFrame, recent_returns: DataFrame) -> DataFrame:
+    """Each held symbol's `value` with its return in each `month`; with one row of nulls if it is not covered."""
+    values = holdings.groupBy("household_id", "symbol").agg(total("market_value").alias("value"))
+    is_long_security = (F.col("value") > 0) & (F.col("symbol") != CASH)
+    series = join_lookup(values, recent_returns, ["symbol"], where=is_long_security)
+    return series.select("household_id", "value", F.posexplode_outer("returns").alias("month", "symbol_return"))
+
+
+def portfolio_returns(holdings: DataFrame, recent_returns: DataFrame) -> DataFrame:
+    """The monthly `returns` behind `portfolio_risk`, of the households with a covered symbol.
+
+    Earnings are summed as decimals, so that not even the last digit depends on the order of the rows.
+    """
+    earned = F.try_sum((F.col("value") * F.col("symbol_return")).try_cast("decimal(38,12)"))
+    months = (
+        _held_returns(holdings, recent_returns)
+        .dropna(subset="month")
+        .groupBy("household_id", "month")
+        .agg((earned.cast("double") / F.sum("value")).alias("earned"))
+    )
+    latest_first = F.sort_array(F.collect_list(F.struct("month", "earned")))
+    return months.groupBy("household_id").agg(latest_first["earned"].alias("returns"))
+
+
 def portfolio_risk(holdings: DataFrame, recent_returns: DataFrame) -> DataFrame:
     """The mean and volatility of each portfolio's monthly return, had it always had today's weights.
 
     Only securities held long and present in `recent_returns` are covered. Weighting the return series gives
     the same volatility as the covariance matrix would, without forming a single pair of symbols.
     """
-    values = holdings.groupBy("household_id", "symbol").agg(total("market_value").alias("value"))
-    is_long_security = (F.col("value") > 0) & (F.col("symbol") != CASH)
-    series = join_lookup(values, recent_returns, ["symbol"], where=is_long_security)
     months = (
-        series.select("household_id", "value", F.posexplode_outer("returns").alias("month", "symbol_return"))
+        _held_returns(holdings, recent_returns)
         .groupBy("household_id", "month")
         .agg(
             F.count("symbol_return").alias("symbols"),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.models import clusters, factors, minimum_variance, substitutes
+from hearthbook.models import clusters, factors, minimum_variance, substitutes, valid_covariance
 from hearthbook.operators import dividends, pairs, prices, returns
 from hearthbook.plans.books import Market
 from hearthbook.rules import DEFAULT_AS_OF, HISTORY_START
@@ -90,6 +90,15 @@ def return_pair_stats(
     return pairs.mirror(Market(spark, data_dir, start, as_of).pair_stats)
 
 
+def repair_covariance(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each watchlist's nearest correlation matrix that implies no negative variance, and its covariances."""
+    market = Market(spark, data_dir, start, as_of, reused=["monthly", "pair_stats"])
+    volatilities = returns.return_statistics(market.monthly, market.universe)
+    return valid_covariance.repair_covariance(market.watchlists, market.pair_stats, volatilities)
+
+
 def correlation_clusters(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
