@@ -7,16 +7,24 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from hearthbook.catalog import entry_points
+from hearthbook.jobs.balance import Unbalanced
 from hearthbook.jobs.pages import PAGES
 from hearthbook.jobs.refresh import JOBS, HouseholdsFailed
 from hearthbook.session import build_session
 
 HOUSEHOLDS_FAILED = 3
+UNBALANCED = 4
 
 # An entry point gets the options for the parameters that it has.
 _OPTIONS = {
     "output_dir": {"help": "folder for the job's outputs", "required": True},
-    "drop_dir": {"help": "folder with a household_id=<n> folder per household", "required": True},
+    "drop_dir": {"help": "folder with a household_id=<n> folder per household"},
+    "store_dir": {"help": "start from the transactions that bucket_transactions stored in this folder"},
+    "merged_dir": {"help": "take the transactions that merge_transaction_exports keeps in this folder"},
+    "household_id": {"type": int, "help": "show only this household"},
+    "by_household": {"action": "store_true", "help": "also record the money in and out for each household"},
+    "follow_renames": {"action": "store_true", "help": "take a line that replaced another for the same line"},
+    "adjust_splits": {"action": "store_true", "help": "find and undo stock splits in the closes first"},
     "page": {"choices": PAGES, "help": "the table to show"},
     "pages_dir": {"help": "a folder in which to publish all tables of both pages"},
     "as_of": {"type": date.fromisoformat, "help": "the date of the run"},
@@ -38,10 +46,10 @@ def _parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
-        for parameter in inspect.signature(function).parameters:
-            if parameter in _OPTIONS:
-                flag = "--" + parameter.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[parameter])
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.name in _OPTIONS:
+                settings = {"required": parameter.default is parameter.empty, **_OPTIONS[parameter.name]}
+                command.add_argument("--" + parameter.name.replace("_", "-"), default=argparse.SUPPRESS, **settings)
     return parser
 
 
@@ -58,6 +66,9 @@ def main(argv: Sequence[str] | None = None, functions: Mapping[str, Callable] |
     except HouseholdsFailed as problem:
         log.error("%s", problem)
         result, status = problem.outcomes, HOUSEHOLDS_FAILED
+    except Unbalanced as problem:
+        log.error("%s", problem)
+        return UNBALANCED
     if save_path:
         result.write.parquet(save_path)
     else:

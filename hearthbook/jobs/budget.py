@@ -1,5 +1,6 @@
 """Updating the multi-year ledgers. The households' own sheets are never changed."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -7,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs import outputs, reports
+from hearthbook.jobs.balance import check_balance
 from hearthbook.jobs.loading import quarantine
 from hearthbook.jobs.status import household_status, write_status
-from hearthbook.operators.budget import keep_booked_years
+from hearthbook.operators import line_identity
 from hearthbook.operators.cash_flow import ledger_totals
+from hearthbook.operators.conservation import Audit, budget_tallies
+from hearthbook.operators.line_identity import SHEET, SHEET_YEAR
 from hearthbook.plans.books import Budgets, DownloadedBudgets, Sheets
 from hearthbook.rules import DEFAULT_AS_OF, OUTLIER_RULES, OutlierRules
 from hearthbook.sources import inbox
+from hearthbook.sources.versions import published_together
 from hearthbook.toolkit.frames import run_together, stack
-from hearthbook.toolkit.scratch import materialize, output_folder, tidy_scratch
+from hearthbook.toolkit.joins import join_lookup
+from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope, tidy_scratch
 
 
 def set_aside_sheets(root: str, sheets: Sheets) -> None:
@@ -23,26 +29,61 @@ def set_aside_sheets(root: str, sheets: Sheets) -> None:
     outputs.REJECTED_SHEETS.merge(root, sheets.layouts.where(F.col("status") != inbox.OK), scope=sheets.layouts)
 
 
+def _booked_years(root: str, sheets: Sheets) -> DataFrame:
+    """What earlier runs booked to the sheets that are valid today."""
+    valid = sheets.layouts.where(F.col("status") == inbox.OK).select(*SHEET)
+    return join_lookup(outputs.BOOKED_YEARS.read(sheets.spark, root), valid, SHEET, "left_semi")
+
+
+def _ledger_writers(root: str, sheets: Sheets, ledger: DataFrame, covered: DataFrame) -> list[Callable[[], None]]:
+    """The writes that replace the `covered` households' ledgers, with the years booked earlier on today's lines."""
+    writers = []
+    if outputs.BOOKED_YEARS.exists(sheets.spark, root):
+        booked_now = ledger.where("updated").select(*SHEET_YEAR).distinct()
+        earlier = materialize(join_lookup(_booked_years(root, sheets), booked_now, SHEET_YEAR, "left_anti"))
+        aligned = materialize(line_identity.align_lines(earlier, sheets.budget_lines))
+        ledger = materialize(line_identity.carry_booked_years(ledger, aligned, sheets.budget_lines))
+        writers.append(partial(outputs.LEFT_OVER_LINES.merge, root, line_identity.left_over_lines(aligned), covered))
+    return [
+        *writers,
+        partial(outputs.LEDGER.merge, root, ledger, covered),
+        partial(outputs.LEDGER_TOTALS.merge, root, ledger_totals(ledger), covered),
+    ]
+
+
 def write_budget_ledger(root: str, book: Budgets) -> DataFrame:
     """Book the years into the stored ledger and its totals. Returns the sheets with just these years booked.
 
     The stored ledger also keeps the years that earlier runs booked. It is replaced for every household with a sheet
     or a year in the book, so a sheet that is missing or rejected now has no rows until it is mended.
     """
-    ledger = stored = materialize(book.updated_ledger)
-    if outputs.BOOKED_YEARS.exists(book.spark, root):
-        valid_sheets = book.layouts.where(F.col("status") == inbox.OK)
-        stored = materialize(keep_booked_years(ledger, outputs.BOOKED_YEARS.read(book.spark, root), valid_sheets))
+    ledger = book.audit.store("updated_ledger", book.updated_ledger)
     covered = stack(book.sheets.select("household_id"), book.years.select("household_id"))
-    run_together(
-        book.spark,
-        partial(outputs.BOOKED_YEARS.merge, root, ledger.where("updated")),
-        partial(outputs.LEDGER.merge, root, stored, covered),
-        partial(outputs.LEDGER_TOTALS.merge, root, ledger_totals(stored), covered),
-    )
+    keep_years = partial(outputs.BOOKED_YEARS.merge, root, ledger.where("updated"))
+    run_together(book.spark, keep_years, *_ledger_writers(root, book, ledger, covered))
     return ledger
 
 
+@scratch_scope()
+def carry_booked_years(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow_renames: bool = False
+) -> DataFrame:
+    """Bring the stored ledgers in line with edited sheets, keeping booked years on their lines, and return them.
+
+    No transaction is read. The money of a deleted line goes to another of its label, else to Others, else to a row 0
+    without a label, and `LEFT_OVER_LINES` says where. It returns if the line does. With `follow_renames`, a line that
+    took a deleted one's place takes over its booked years for good.
+    """
+    root, sheets = output_folder(spark, output_dir), Sheets(spark, data_dir)
+    if follow_renames:
+        booked = materialize(_booked_years(root, sheets))
+        outputs.BOOKED_YEARS.merge(root, line_identity.follow_renamed_lines(booked, sheets.budget_lines))
+    writers = _ledger_writers(root, sheets, sheets.ledger.withColumn("updated", F.lit(False)), sheets.sheets)
+    with published_together():
+        run_together(spark, *writers, partial(set_aside_sheets, root, sheets))
+    return outputs.LEDGER.read(spark, root).withColumnRenamed("updated", "booked")
+
+
 @tidy_scratch
 def read_budget_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The budget sheets as one row per line and year. Also writes the list of lines and the rejected sheets."""
@@ -76,23 +117,29 @@ def close_budget_year(
     as_of: date = DEFAULT_AS_OF,
     outlier_rules: OutlierRules = OUTLIER_RULES,
     run_id: str | None = None,
+    by_household: bool = False,
+    drop_dir: str | None = None,
 ) -> DataFrame:
     """From each household's newest transactions download, write its year's report, alert log and ledger.
 
     Returns all households' sheets with that year booked. A household with a missing or invalid download
-    keeps its ledger as it is, and the job's status table says why.
+    keeps its ledger as it is, and the job's status table says why. Nothing is published unless the money adds up; see
+    `check_balance`. With a `drop_dir` the files are read from there, and a download may have any size.
     """
-    root = output_folder(spark, output_dir)
-    book = DownloadedBudgets(spark, data_dir, outlier_rules, reused=["pivot", "resolved"])
-    ledger, *_ = run_together(
-        spark,
-        partial(write_budget_ledger, root, book),
-        partial(reports.write_logs, root, book, as_of),
-        lambda: outputs.ALERTS.merge(root, book.alerts),
-        *reports.report_writers(root, book),
-        partial(set_aside_sheets, root, book),
-        lambda: quarantine(root, book.files, book.checked),
-    )
+    root, audit = output_folder(spark, output_dir), Audit(budget_tallies())
+    reused = ["pivot", "resolved"]
+    book = DownloadedBudgets(spark, data_dir, outlier_rules, drop_dir=drop_dir, audit=audit, reused=reused)
+    with published_together():
+        ledger, *_ = run_together(
+            spark,
+            partial(write_budget_ledger, root, book),
+            partial(reports.write_logs, root, book, as_of),
+            lambda: outputs.ALERTS.merge(root, book.alerts),
+            *reports.report_writers(root, book),
+            partial(set_aside_sheets, root, book),
+            lambda: quarantine(root, book.files, book.checked),
+        )
+        check_balance(root, "budget", audit, book.years, as_of, run_id, by_household)
     status = household_status(book.files, book.checked, required=[inbox.TRANSACTIONS])
     write_status(root, "budget", status, ledger.where("updated"), run_id)
     return ledger

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators import dividends, pairs, returns
+from hearthbook.jobs.outputs import SPLITS
+from hearthbook.operators import dividends, pairs, returns, splits
 from hearthbook.plans.books import Market
 from hearthbook.rules import DEFAULT_AS_OF, HISTORY_START
 from hearthbook.sources.csv_outputs import write_market_stats
+from hearthbook.sources.matrix_files import read_matrices, write_matrices
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, output_folder, tidy_scratch
@@ -37,13 +39,14 @@ def market_statistics(
     output_dir: str | None = None,
     start: date = HISTORY_START,
     as_of: date = DEFAULT_AS_OF,
+    adjust_splits: bool = False,
 ) -> DataFrame:
     """Write each watchlist's mean, std, corr, cov and income as CSV, and return them in long form.
 
     A sixth file reports growth in the first two and last two months. Every statistic is computed once and
-    then handed to the households that list its symbols.
+    then handed to the households that list its symbols. `adjust_splits` first undoes the splits in the closes.
     """
-    market = Market(spark, data_dir, start, as_of, reused=["monthly", "listed_pairs"])
+    market = Market(spark, data_dir, start, as_of, adjust_splits, reused=["monthly", "listed_pairs"])
     symbols, matrices, growth = run_together(
         spark,
         lambda: materialize(_per_symbol(market)),
@@ -60,3 +63,37 @@ def market_statistics(
     singles = symbols.withColumns({"symbol_a": F.col("symbol"), "symbol_b": F.lit("")})
     long_form = stack(_long_form(singles, _PER_SYMBOL), _long_form(matrices, _PER_PAIR))
     return long_form.select("household_id", "statistic", *pairs.PAIR, "value")
+
+
+@tidy_scratch
+def write_market_matrices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = HISTORY_START,
+    as_of: date = DEFAULT_AS_OF,
+    adjust_splits: bool = False,
+) -> DataFrame:
+    """Write each watchlist's square `corr.csv` and `cov.csv`, and return their cells as read back."""
+    root = output_folder(spark, output_dir)
+    market = Market(spark, data_dir, start, as_of, adjust_splits, reused=["listed_pairs"])
+    write_matrices(pairs.mirror(join_lookup(market.listed_pairs, market.pair_stats, pairs.PAIR)), _PER_PAIR, root)
+    return read_matrices(spark, root)
+
+
+def undo_splits(root: str, panel: DataFrame, rules: splits.SplitRules = splits.SPLIT_RULES) -> DataFrame:
+    """Record the splits in a panel of closes as `SPLITS`, and return the closes with and without them."""
+    adjusted = materialize(splits.adjust_for_splits(panel, rules))
+    SPLITS.replace(root, adjusted.where(F.col("split_ratio") != 1))
+    return adjusted
+
+
+def split_adjusted_prices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = HISTORY_START,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Find and record the watched symbols' splits, and return their closes with the splits undone."""
+    return undo_splits(output_folder(spark, output_dir), Market(spark, data_dir, start, as_of).panel)

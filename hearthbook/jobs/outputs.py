@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from hearthbook.operators.categories import MONTHS
 from hearthbook.rules import YEARS_SHOWN
+from hearthbook.sources.buckets import BucketedTable
 from hearthbook.sources.versions import BY_PRICE_MONTH, Table
 from hearthbook.toolkit.scratch import output_folder
 
@@ -18,6 +19,7 @@ def loaded_folder(spark: SparkSession, output_dir: str | None) -> str:
 _HOUSEHOLD = ("household_id",)
 _HOUSEHOLD_YEAR = ("household_id", "year")
 _YEAR = ("year",)
+_JOBS = ("portfolio", "budget")
 
 HOLDINGS_SCHEMA = (
     "household_id bigint, symbol string, description string, allocation string, account_name string, "
@@ -52,9 +54,27 @@ UNUSABLE_PRICES = Table(
 # The outcome per household of each job that starts from the drop folders.
 JOB_STATUS = {
     job: Table(f"job_status/{job}", f"{STATUS_SCHEMA}, job string, output_rows bigint, run_id string", _HOUSEHOLD)
-    for job in ("portfolio", "budget")
+    for job in _JOBS
 }
 
+# The lines and money that came into each flow of those jobs, were left out and came out: per run, and per household.
+_FLOW = (
+    "as_of date, run_id string, flow string, lines_in bigint, amount_in {0}, lines_left_out bigint, "
+    "amount_left_out {0}, amount_out {0}, balanced boolean"
+)
+_RUN = ("as_of", "run_id")
+RUN_TOTALS = {job: Table(f"run_totals/{job}", _FLOW.format("decimal(38,2)"), _RUN) for job in _JOBS}
+HOUSEHOLD_ACCOUNTS = {
+    job: Table(f"household_accounts/{job}", f"household_id bigint, {_FLOW.format('decimal(18,2)')}", _RUN)
+    for job in _JOBS
+}
+LEFT_OUT_OF_HOLDINGS = Table(
+    "left_out_of_holdings",
+    "household_id bigint, flow string, account string, symbol string, reason string, lines bigint, "
+    "amount decimal(18,2)",
+    _HOUSEHOLD,
+)
+
 # Portfolios.
 HOLDINGS = Table("holdings", f"{HOLDINGS_SCHEMA}, snapshot_date date, downloaded_at timestamp_ntz", _HOUSEHOLD)
 
@@ -66,6 +86,13 @@ CURRENT_TRANSACTIONS = Table(
     _HOUSEHOLD_YEAR,
     partition_by=_YEAR,
 )
+TAGGED_TRANSACTIONS = BucketedTable(
+    "tagged_transactions",
+    "household_id bigint, year int, line_no bigint, txn_date date, in_year boolean, account string, "
+    "description string, category string, txn_type string, amount decimal(18,2), file_name string, "
+    "exported_at timestamp_ntz",
+    sort_by=("year", "line_no"),
+)
 CATEGORY_LOOKUP = Table(
     "category_lookup",
     "year int, owner string, category string, txn_type string",
@@ -97,8 +124,10 @@ ALERTS = Table(
     partition_by=_YEAR,
     sort_by=("household_id", "alert_no"),
 )
-# The export behind each text log, by which a household's newest log is known.
-LOGGED_EXPORTS = Table("logged_exports", "household_id bigint, year int, exported_at timestamp_ntz", _HOUSEHOLD_YEAR)
+# The export behind each current text log, by which a household's newest is known, and the run that wrote the log.
+LOGGED_EXPORTS = Table(
+    "logged_exports", "household_id bigint, year int, exported_at timestamp_ntz, run int", _HOUSEHOLD_YEAR
+)
 
 # Budgets.
 BUDGET_LINES = Table(
@@ -116,6 +145,12 @@ LEDGER = Table(
 )
 # Every year that a run has booked. The ledger is made from these and the sheets, so a broken sheet loses none.
 BOOKED_YEARS = Table("booked_years", LEDGER.schema, key=("household_id", "txn_type", "year"))
+LEFT_OVER_LINES = Table(
+    "left_over_lines",
+    "household_id bigint, txn_type string, year int, old_row_no bigint, old_line string, amount decimal(18,2), "
+    "placed_by string, row_no bigint, budget_line string",
+    _HOUSEHOLD,
+)
 LEDGER_TOTALS = Table(
     "ledger_totals", "household_id bigint, txn_type string, year int, amount decimal(18,2)", _HOUSEHOLD
 )
@@ -130,6 +165,7 @@ PRICES = Table(
     key=("symbol", "price_date"),
     shard_by=BY_PRICE_MONTH,
 )
+SPLITS = Table("splits", "symbol string, price_date date, split_ratio double")
 # The files of `daily_prices` whose rows have been merged.
 MERGED_PRICE_FILES = Table("merged_price_files", "file_path string, file_size bigint, modified bigint")
 

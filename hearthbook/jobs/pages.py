@@ -67,7 +67,8 @@ class SavedPages(Sheets):
 
     @step
     def alert_items(self) -> DataFrame:
-        return alert_logs.parse_log_lines(alert_logs.scan_log_lines(self.spark, self.root))
+        logs = outputs.LOGGED_EXPORTS.read(self.spark, self.root)
+        return alert_logs.parse_log_lines(reports.scan_logs(self.root, logs))
 
     @step
     def cash_flow(self) -> DataFrame:
@@ -79,7 +80,7 @@ class SavedPages(Sheets):
         logs, lines = [], []
         for rank, folder in enumerate([f"{self.root}/{outputs.LOADED}", self.root]):
             logs.append(outputs.LOGGED_EXPORTS.read(self.spark, folder).withColumn("archive", F.lit(rank)))
-            lines.append(alert_logs.scan_log_lines(self.spark, folder).withColumn("archive", F.lit(rank)))
+            lines.append(reports.scan_logs(folder, logs[-1]).withColumn("archive", F.lit(rank)))
         latest = F.max(F.struct("archive", "exported_at", "year")).alias("log")
         newest = materialize(stack(*logs).groupBy("household_id").agg(latest).select("household_id", "log.*"))
         of_newest = join_lookup(stack(*lines), newest, ["household_id", "year", "archive"], "left_semi")

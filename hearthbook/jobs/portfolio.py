@@ -8,25 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs import outputs
+from hearthbook.jobs.balance import check_balance
 from hearthbook.jobs.status import DONE, household_status, write_status
-from hearthbook.operators import holdings, income, positions
+from hearthbook.operators import conservation, holdings, income, positions
+from hearthbook.operators.conservation import Audit
 from hearthbook.plans.books import Portfolios
 from hearthbook.rules import DEFAULT_AS_OF, PORTFOLIO_RULES, PRIMARY, SECONDARY, PortfolioRules
 from hearthbook.sources import broker_files, inbox
 from hearthbook.sources.csv_outputs import read_holdings, write_holdings
 from hearthbook.sources.mapping_files import ALLOCATIONS, own_lookup, read_mapping
 from hearthbook.sources.tables import read_table
+from hearthbook.sources.versions import published_together
 from hearthbook.toolkit.frames import run_together
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, materialize_all, output_folder, scratch_scope
 
 
 class Sync(NamedTuple):
-    """The newest broker files, each household's status, and the holdings of those that are done."""
+    """The newest broker files, each household's status, and for those that are done their holdings and the rest."""
 
     picked: DataFrame
     status: DataFrame
     holdings: DataFrame
+    left_out: DataFrame
 
 
 def _position_lines(files: DataFrame) -> DataFrame:
@@ -36,8 +40,22 @@ def _position_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _left_out(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    value, unreceived = F.lit(conservation.VALUE), F.lit(conservation.INCOME)
+    rows = lines.select("household_id", value, "account_name", "symbol", "reason", F.lit(1), "market_value").union(
+        payments.select(
+            "household_id", unreceived, "account_key", "symbol", F.lit("no_position"), "payments", "annual_income"
+        )
+    )
+    return rows.toDF(*outputs.LEFT_OUT_OF_HOLDINGS.columns)
+
+
 def sync_files(
-    files: DataFrame, account_filters: DataFrame, allocation_map: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
+    files: DataFrame,
+    account_filters: DataFrame,
+    allocation_map: DataFrame,
+    rules: PortfolioRules = PORTFOLIO_RULES,
+    audit: Audit | None = None,
 ) -> Sync:
     """Build holdings from each household's newest broker files. An older file never stands in for a bad one.
 
@@ -47,18 +65,26 @@ def sync_files(
     picked, entries = materialize_all(checked, read_mapping(files, [ALLOCATIONS]))
     status = materialize(household_status(files, picked, [PRIMARY, inbox.INCOME_REPORT], [SECONDARY]))
     usable = join_lookup(picked, status.where(F.col("status") != DONE), ["household_id"], "left_anti")
-    conformed, account_income = run_together(
+    store = (audit or Audit()).store
+    lines, payments = run_together(
         files.sparkSession,
-        lambda: materialize(positions.conform_positions(_position_lines(usable), account_filters, rules)),
-        lambda: materialize(income.income_by_account(broker_files.read_income_report(usable), rules)),
+        lambda: store("position_lines", _position_lines(usable)),
+        lambda: store("payments", income.total_payments(broker_files.read_income_report(usable), rules)),
     )
-    built = holdings.build_holdings(conformed, account_income, allocation_map, own_lookup(entries, ALLOCATIONS), rules)
-    return Sync(picked, status, built)
+    conformed = positions.conform_positions(lines, account_filters, rules)
+    built, left_out = run_together(
+        files.sparkSession,
+        lambda: holdings.build_holdings(conformed, payments, allocation_map, own_lookup(entries, ALLOCATIONS), rules),
+        lambda: _left_out(
+            positions.left_out_lines(lines, account_filters, rules), income.without_position(payments, conformed)
+        ),
+    )
+    return Sync(picked, status, built, left_out)
 
 
-def _sync_inbox(spark: SparkSession, data_dir: str, rules: PortfolioRules) -> Sync:
+def _sync_inbox(spark: SparkSession, data_dir: str, rules: PortfolioRules, audit: Audit | None = None) -> Sync:
     tables = ("inbox_files", "account_filters", "allocation_map")
-    return sync_files(*[read_table(spark, data_dir, name) for name in tables], rules)
+    return sync_files(*[read_table(spark, data_dir, name) for name in tables], rules, audit)
 
 
 @scratch_scope()
@@ -69,14 +95,24 @@ def portfolio_sync(
     as_of: date = DEFAULT_AS_OF,
     rules: PortfolioRules = PORTFOLIO_RULES,
     run_id: str | None = None,
+    by_household: bool = False,
 ) -> DataFrame:
     """Turn the newest downloads in the drop folders into the holdings snapshot of `as_of`, and return it.
 
-    A household with a missing or invalid file gets no rows; the job's status table says why.
+    A household with a missing or invalid file gets no rows; the job's status table says why. The lines that are no
+    part of any holding are listed in `LEFT_OUT_OF_HOLDINGS`. Nothing is published unless the money adds up; see
+    `check_balance`.
     """
-    root = output_folder(spark, output_dir)
-    sync = _sync_inbox(spark, data_dir, rules)
-    write_holdings(sync.holdings, root, as_of, sync.status.where(F.col("status") == DONE))
+    root, audit = output_folder(spark, output_dir), Audit(conservation.portfolio_tallies())
+    sync = _sync_inbox(spark, data_dir, rules, audit)
+    done = sync.status.where(F.col("status") == DONE)
+    with published_together():
+        run_together(
+            spark,
+            lambda: write_holdings(audit.watch("holdings", sync.holdings), root, as_of, done),
+            lambda: outputs.LEFT_OUT_OF_HOLDINGS.merge(root, audit.watch("left_out", sync.left_out), scope=done),
+        )
+        check_balance(root, "portfolio", audit, done, as_of, run_id, by_household)
     snapshot = read_holdings(spark, root, as_of)
     write_status(root, "portfolio", sync.status, snapshot, run_id)
     return snapshot

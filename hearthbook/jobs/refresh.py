@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs.budget import close_budget_year
-from hearthbook.jobs.outputs import JOB_STATUS
+from hearthbook.jobs.outputs import HOUSEHOLD_ACCOUNTS, JOB_STATUS
 from hearthbook.jobs.portfolio import portfolio_sync
 from hearthbook.jobs.status import DONE
+from hearthbook.operators.conservation import FIGURES
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.scratch import output_folder, scratch_scope
@@ -39,12 +40,14 @@ def refresh_households(
     jobs: Sequence[str] = tuple(JOBS),
     run_id: str | None = None,
     strict: bool = False,
+    by_household: bool = False,
 ) -> DataFrame:
     """Run the chosen jobs side by side, and return each household's outcome in each.
 
     If one job breaks, the other still finishes before the error is raised. A restart with the same `run_id`
     runs only the jobs that had not finished. Failed households are logged, or with `strict` raised as
-    `HouseholdsFailed` once all outputs are written.
+    `HouseholdsFailed` once all outputs are written. A job whose money does not add up publishes nothing and raises
+    `Unbalanced`; `by_household` records that account for every household.
     """
     if not jobs or not set(jobs) <= set(JOBS):
         raise ValueError(f"Choose one or more of the jobs {sorted(JOBS)}, not {list(jobs)}.")
@@ -57,7 +60,7 @@ def refresh_households(
     def finish(job: str) -> DataFrame:
         if outcomes_of(job).isEmpty():
             with scratch_scope():
-                JOBS[job](spark, data_dir, root, as_of, run_id=run)
+                JOBS[job](spark, data_dir, root, as_of, run_id=run, by_household=by_household)
         return outcomes_of(job)
 
     finished = run_together(spark, *[partial(finish, job) for job in dict.fromkeys(jobs)])
@@ -68,3 +71,21 @@ def refresh_households(
             raise problem
         _log.warning("%s See %s/job_status.", problem, root)
     return outcomes
+
+
+def reconcile_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Refresh all households, and account for every downloaded line and dollar of those that are done.
+
+    Each has a row per flow: market `value` and reported `income` into the holdings, and transactions into the `report`
+    and the `ledger`. What came in equals what was left out plus what came out, each measured on its own.
+    """
+    root, run = output_folder(spark, output_dir), run_id or uuid4().hex
+    refresh_households(spark, data_dir, root, as_of, run_id=run, by_household=True)
+    accounts = stack(*[table.read(spark, root) for table in HOUSEHOLD_ACCOUNTS.values()])
+    return accounts.where(F.col("run_id") == run).select("household_id", "flow", *FIGURES)

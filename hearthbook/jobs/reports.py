@@ -15,7 +15,7 @@ from hearthbook.sources import alert_logs
 from hearthbook.sources.mapping_files import TYPES
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import scratch_scope, tidy_scratch
+from hearthbook.toolkit.scratch import output_folder, scratch_scope, tidy_scratch
 
 SHARED = "shared"
 
@@ -40,11 +40,18 @@ def write_lookup(root: str, spending: Spending) -> None:
 def write_logs(root: str, book: Budgets, as_of: date) -> DataFrame:
     """Write the text log of each of the book's households and years. Returns the logs' lines."""
     lines = alert_logs.render_alert_log(book.alerts, as_of)
-    alert_logs.write_log_lines(lines, root)
-    outputs.LOGGED_EXPORTS.merge(root, book.years)
+    run = alert_logs.write_log_lines(lines, root)
+    outputs.LOGGED_EXPORTS.merge(root, book.years.withColumn("run", F.lit(run)))
     return lines
 
 
+def scan_logs(root: str, logs: DataFrame) -> DataFrame:
+    """`scan_log_lines` of just the runs that wrote some rows of `LOGGED_EXPORTS`, or of all if one is not known."""
+    # At most one value per run.
+    runs = [run for (run,) in logs.select("run").distinct().collect()]
+    return alert_logs.scan_log_lines(logs.sparkSession, root, None if None in runs else runs)
+
+
 def report_writers(root: str, book: Spending) -> list[Callable[[], None]]:
     """The writes of lookup, register and monthly summary. Each replaces only the given households' years."""
 
@@ -52,7 +59,8 @@ def report_writers(root: str, book: Spending) -> list[Callable[[], None]]:
         outputs.REGISTER.merge(root, transactions.transaction_register(book.tagged, book.year_sizes), book.years)
 
     def write_summary() -> None:
-        outputs.MONTHLY_SUMMARY.merge(root, categories.monthly_summary(book.pivot, book.year_sizes), book.years)
+        summary = categories.monthly_summary(book.pivot, book.year_sizes)
+        outputs.MONTHLY_SUMMARY.merge(root, book.audit.watch("summary", summary), book.years)
 
     return [partial(write_lookup, root, book), write_register, write_summary]
 
@@ -65,6 +73,27 @@ def tag_transactions(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_together(spark, lambda: spending.tagged, set_aside)[0]
 
 
+@scratch_scope()
+def bucket_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, merged_dir: str | None = None
+) -> DataFrame:
+    """Store the current, tagged transactions in buckets by household, and return their pivot, which needs no shuffle.
+
+    They are those of the loaded exports, or with a `merged_dir` those that `merge_transaction_exports` keeps there.
+    A query that is given the `output_dir` as its `store_dir` starts from them as they were stored.
+    """
+    root, loaded = output_folder(spark, output_dir), Spending(spark, data_dir)
+    if merged_dir is None:
+        lines, years = transactions.current_lines(loaded.lines, loaded.years), loaded.years
+    elif outputs.CURRENT_TRANSACTIONS.exists(spark, merged_dir):
+        lines = outputs.CURRENT_TRANSACTIONS.read(spark, merged_dir)
+        years = transactions.merged_exports(lines)
+    else:
+        raise FileNotFoundError(f"No transactions have been merged into {merged_dir}.")
+    outputs.TAGGED_TRANSACTIONS.replace(root, transactions.tag_merged(lines, loaded.table("category_types")), years)
+    return Spending(spark, data_dir, store_dir=root).pivot.drop("in_year_count", "txn_count", "net")
+
+
 @tidy_scratch
 def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the unmapped categories, unbudgeted categories and abnormal transactions of every year."""
@@ -74,10 +103,12 @@ def alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 @scratch_scope()
-def write_transaction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_transaction_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Write the four datasets of every household's yearly report, and return the register as read back."""
     root = outputs.loaded_folder(spark, output_dir)
-    book = Budgets(spark, data_dir, reused=["tagged", "pivot"])
+    book = Budgets(spark, data_dir, store_dir=store_dir, reused=["pivot"] if store_dir else ["tagged", "pivot"])
     run_together(spark, *report_writers(root, book), lambda: outputs.ALERTS.merge(root, book.alerts))
     return outputs.REGISTER.read(spark, root)
 
@@ -97,4 +128,4 @@ def read_alert_logs(
     """Bring the archive of alert logs up to date, then parse all its files back into items by section."""
     root = outputs.loaded_folder(spark, output_dir)
     write_logs(root, Budgets(spark, data_dir), as_of)
-    return alert_logs.parse_log_lines(alert_logs.scan_log_lines(spark, root))
+    return alert_logs.parse_log_lines(scan_logs(root, outputs.LOGGED_EXPORTS.read(spark, root)))

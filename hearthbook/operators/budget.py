@@ -40,7 +40,7 @@ def resolve_budget_lines(
 
     active = pivot.where(F.col("txn_type").isin(*BUDGET_TYPES) & (F.col("in_year_count") > 0))
     candidates = (
-        active.select(*HOUSEHOLD_YEAR, "txn_type", "category", "total")
+        active.select(*HOUSEHOLD_YEAR, "txn_type", "category", "total", "in_year_count")
         .transform(join_lookup, sheets, _SHEET, "inner")
         .transform(join_lookup, alias_labels, ["household_id", "category"])
         .transform(join_lookup, labels.withColumnRenamed("line", "alias"), by_label)
@@ -50,7 +50,7 @@ def resolve_budget_lines(
     preference = ("alias", "name", "others")
     matched_by = F.coalesce(*[F.when(F.isnotnull(way), way) for way in preference], F.lit("unplaced"))
     resolved = candidates.withColumns({"matched_by": matched_by, "line": F.coalesce(*preference)})
-    return resolved.select(*HOUSEHOLD_YEAR, "txn_type", "category", "total", "matched_by", "line.*")
+    return resolved.select(*HOUSEHOLD_YEAR, "txn_type", "category", "total", "matched_by", "line.*", "in_year_count")
 
 
 def unbudgeted_categories(resolved: DataFrame) -> DataFrame:
@@ -103,18 +103,6 @@ def upsert_budget_year(ledger: DataFrame, rollup: DataFrame) -> DataFrame:
     return chosen.select(*LEDGER_CELL, "entry.*", "updated")
 
 
-def keep_booked_years(ledger: DataFrame, booked_earlier: DataFrame, valid_sheets: DataFrame) -> DataFrame:
-    """Put the years that earlier runs booked into a ledger, in place of the sheets' own figures for them.
-
-    A year that is `updated` in the ledger stays as it is there, and a missing or rejected sheet gets no rows.
-    """
-    sheet_year = [*_SHEET, "year"]
-    of_valid_sheets = join_lookup(booked_earlier, valid_sheets.select(*_SHEET), _SHEET, "left_semi")
-    booked_now = ledger.where("updated").select(sheet_year).distinct()
-    kept = join_lookup(of_valid_sheets, booked_now, sheet_year, "left_anti")
-    return join_lookup(ledger, kept.select(sheet_year).distinct(), sheet_year, "left_anti").unionByName(kept)
-
-
 def budget_update_review(ledger: DataFrame, rollup: DataFrame) -> DataFrame:
     """The cells that an upsert would add, zero or otherwise change."""
     old, new = F.col("old_amount"), F.col("new_amount")

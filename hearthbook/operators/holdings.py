@@ -9,7 +9,7 @@ from hearthbook.functions.numbers import QUANTITY, total
 from hearthbook.functions.text import contains_any, strip_to_null, title_case
 from hearthbook.operators.income import estimate_income
 from hearthbook.operators.lookups import latest_entries, look_up
-from hearthbook.rules import CASH, PORTFOLIO_RULES, PortfolioRules
+from hearthbook.rules import CASH, PORTFOLIO_RULES, PRIMARY, PortfolioRules
 from hearthbook.toolkit.ranking import number_all_rows
 
 HOLDING = ("household_id", "symbol", "account_name", "description")
@@ -30,12 +30,13 @@ _NO_LABEL = "Nan"
 
 
 def consolidate_holdings(positions: DataFrame) -> DataFrame:
-    """Sum the lots of both brokers by symbol, account and description."""
+    """Sum the lots of both brokers by symbol, account and description. `reported_income` is the primary's part."""
     return positions.groupBy(*HOLDING).agg(
         total("quantity", QUANTITY).alias("quantity"),
         total("market_value").alias("market_value"),
         total("cost_basis").alias("cost_basis"),
         F.sum("annual_income").alias("annual_income"),
+        F.sum(F.when(F.col("broker") == PRIMARY, F.col("annual_income")).otherwise(0.0)).alias("reported_income"),
     )
 
 
@@ -86,7 +87,7 @@ def build_holdings(
         .transform(consolidate_holdings)
         .transform(classify_accounts, rules)
         .transform(attach_allocation, allocation_map, own_allocations, rules)
-        .select(*HOLDING_COLUMNS)
+        .select(*HOLDING_COLUMNS, "reported_income")
     )
 
 

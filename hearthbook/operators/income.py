@@ -13,10 +13,9 @@ from hearthbook.toolkit.scratch import materialize
 _ACCOUNT_SYMBOL = ["household_id", "account_key", "symbol"]
 
 
-def clean_payments(income_lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
-    """Type the payments that name an account and a symbol, unify cash and add the `account_key`."""
+def _typed_payments(income_lines: DataFrame, rules: PortfolioRules) -> DataFrame:
     is_cash = F.col("symbol").isin(*rules.income_cash_symbols)
-    return income_lines.dropna(subset=["account_name", "symbol"]).withColumns(
+    return income_lines.withColumns(
         {
             "symbol": F.when(is_cash, CASH).otherwise(F.col("symbol")),
             "amount": clean_income_amount("amount"),
@@ -25,15 +24,31 @@ def clean_payments(income_lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RU
     )
 
 
-def income_by_account(income_lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
-    """Total the payments of one export per household by account and symbol."""
+def clean_payments(income_lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
+    """Type the payments that name an account and a symbol, unify cash and add the `account_key`."""
+    return _typed_payments(income_lines.dropna(subset=["account_name", "symbol"]), rules)
+
+
+def total_payments(income_lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
+    """`income_by_account` with the payments that lack an account or a symbol, and so can match no position."""
     return (
-        clean_payments(income_lines, rules)
+        _typed_payments(income_lines, rules)
         .groupBy(*_ACCOUNT_SYMBOL)
         .agg(F.count("*").alias("payments"), total("amount").alias("annual_income"))
     )
 
 
+def income_by_account(income_lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
+    """Total the payments of one export per household by account and symbol."""
+    return total_payments(income_lines.dropna(subset=["account_name", "symbol"]), rules)
+
+
+def without_position(account_income: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows of `total_payments` that no primary position receives."""
+    held = from_broker(positions, PRIMARY).withColumn("account_key", account_key("account_name"))
+    return account_income.join(held.select(*_ACCOUNT_SYMBOL).distinct(), _ACCOUNT_SYMBOL, "left_anti")
+
+
 def match_income(primary: DataFrame, account_income: DataFrame) -> DataFrame:
     """One row per account and symbol held at the primary broker, with its value and reported income.
 

@@ -31,21 +31,28 @@ def _by_broker(primary: Column, secondary: Column) -> Column:
     return F.when(F.col("broker") == PRIMARY, primary).when(F.col("broker") == SECONDARY, secondary)
 
 
-def drop_non_holdings(lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
-    """Drop totals, footnotes, pending activity, and lines without an account or from an unknown broker."""
-    is_holding = _by_broker(
+def _is_holding(rules: PortfolioRules) -> Column:
+    return F.isnotnull("account_name") & _by_broker(
         F.col("symbol") != rules.total_symbol,
         ~contains_any("account_name", rules.footnote_account_fragments)
         & ~contains_any("symbol", rules.pending_symbol_fragments),
     )
-    return lines.where(F.isnotnull("account_name") & is_holding)
 
 
-def filter_accounts(lines: DataFrame, account_filters: DataFrame) -> DataFrame:
-    """Keep the lines whose account contains, ignoring case, a fragment of their household's allow-list."""
+def drop_non_holdings(lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
+    """Drop totals, footnotes, pending activity, and lines without an account or from an unknown broker."""
+    return lines.where(_is_holding(rules))
+
+
+def _join_allow_list(lines: DataFrame, account_filters: DataFrame, how: str) -> DataFrame:
     fragments = account_filters.select("household_id", F.lower("fragment").alias("fragment")).distinct()
     is_allowed = F.lower(strip("account_name")).contains(F.col("fragment"))
-    return join_lookup(lines, fragments, ["household_id"], "left_semi", where=is_allowed)
+    return join_lookup(lines, fragments, ["household_id"], how, where=is_allowed)
+
+
+def filter_accounts(lines: DataFrame, account_filters: DataFrame) -> DataFrame:
+    """Keep the lines whose account contains, ignoring case, a fragment of their household's allow-list."""
+    return _join_allow_list(lines, account_filters, "left_semi")
 
 
 def union_positions(primary: DataFrame, secondary: DataFrame | None = None) -> DataFrame:
@@ -93,6 +100,14 @@ def kept_lines(lines: DataFrame, account_filters: DataFrame, rules: PortfolioRul
     return union_positions(from_broker(holdings, PRIMARY), allowed)
 
 
+def left_out_lines(lines: DataFrame, account_filters: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
+    """The lines that do not count, typed, with the `reason`: `no_holding`, or an account that is `not_listed`."""
+    others = lines.where(~_is_holding(rules).eqNullSafe(True)).withColumn("reason", F.lit("no_holding"))
+    secondary = from_broker(drop_non_holdings(lines, rules), SECONDARY)
+    unlisted = _join_allow_list(secondary, account_filters, "left_anti").withColumn("reason", F.lit("not_listed"))
+    return zero_unknown_amounts(parse_amounts(others.unionByName(unlisted)))
+
+
 def conform_positions(
     lines: DataFrame, account_filters: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
 ) -> DataFrame:

@@ -121,8 +121,8 @@ def tag_transactions(lines: DataFrame, current: DataFrame, category_types: DataF
 
 
 def tag_merged(merged: DataFrame, category_types: DataFrame) -> DataFrame:
-    """`tag_transactions` for lines that are all current and have their budget `year`, so no export is joined."""
-    return _with_in_year(attach_types(merged, category_types)).select(*TAGGED_COLUMNS)
+    """`tag_transactions` for lines that are all current and have their budget `year`. They keep their export's name."""
+    return _with_in_year(attach_types(merged, category_types)).select(*TAGGED_COLUMNS, "file_name", "exported_at")
 
 
 def merged_exports(merged: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.jobs.outputs import CURRENT_TRANSACTIONS
+from hearthbook.jobs.outputs import TAGGED_TRANSACTIONS
 from hearthbook.operators import (
     alerts,
     budget,
@@ -26,8 +26,10 @@ from hearthbook.operators import (
     positions,
     prices,
     returns,
+    splits,
     transactions,
 )
+from hearthbook.operators.conservation import Audit
 from hearthbook.rules import (
     DEFAULT_AS_OF,
     HISTORY_START,
@@ -38,7 +40,7 @@ from hearthbook.rules import (
     OutlierRules,
     PortfolioRules,
 )
-from hearthbook.sources import budget_sheets, inbox, mapping_files, transaction_files
+from hearthbook.sources import budget_sheets, drop_folders, inbox, mapping_files, transaction_files
 from hearthbook.sources.inbox import INCOME_REPORT
 from hearthbook.sources.tables import IMPORTED_FILES, has_table, read_table
 from hearthbook.toolkit.frames import run_together
@@ -48,11 +50,12 @@ from hearthbook.toolkit.scratch import materialize
 
 @dataclass(frozen=True)
 class Book:
-    """The input tables of one data folder, and the steps built from them so far."""
+    """The input tables of one data folder, and the steps built from them so far. `audit` sees those it stores."""
 
     spark: SparkSession
     data_dir: str
     reused: Collection[str] = field(default=(), kw_only=True)
+    audit: Audit = field(default_factory=Audit, kw_only=True)
     _built: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _locks: dict[str, Lock] = field(default_factory=dict, init=False, repr=False)
 
@@ -72,7 +75,7 @@ def step(build: Callable[..., DataFrame]) -> property:
     def built_once(book: Book) -> DataFrame:
         with book._locks.setdefault(name, Lock()):
             if name not in book._built:
-                book._built[name] = materialize(build(book)) if name in book.reused else build(book)
+                book._built[name] = book.audit.store(name, build(book)) if name in book.reused else build(book)
             return book._built[name]
 
     return property(built_once)
@@ -121,7 +124,7 @@ class Portfolios(Book):
     @step
     def holdings(self) -> DataFrame:
         inputs = run_together(self.spark, lambda: self.current_positions, lambda: self.account_income)
-        return holdings.build_holdings(*inputs, self.table("allocation_map"), rules=self.rules)
+        return holdings.build_holdings(*inputs, self.table("allocation_map"), rules=self.rules).drop("reported_income")
 
     @step
     def incomplete_households(self) -> DataFrame:
@@ -130,16 +133,18 @@ class Portfolios(Book):
         return self.newest.select("household_id", missing.alias("missing")).dropna()
 
 
+@dataclass(frozen=True)
 class Spending(Book):
-    """The loaded bank transactions.
+    """The loaded bank transactions, of all households or of the one that `household_id` names.
 
-    Where `merge_transaction_exports` keeps its table in the data folder, the current transactions are that table's,
-    as of the last merge. No query then has to pick them from all exports again.
+    With a `store_dir`, the current and tagged transactions are those that `bucket_transactions` last stored there.
     """
 
-    def merged_lines(self) -> DataFrame | None:
-        is_merged = CURRENT_TRANSACTIONS.exists(self.spark, self.data_dir)
-        return CURRENT_TRANSACTIONS.read(self.spark, self.data_dir) if is_merged else None
+    store_dir: str | None = field(default=None, kw_only=True)
+    household_id: int | None = field(default=None, kw_only=True)
+
+    def in_store(self, within_households: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return TAGGED_TRANSACTIONS.per_household(self.spark, self.store_dir, within_households, self.household_id)
 
     def own_lookup(self, lookup: str) -> DataFrame | None:
         """The households' own entries that replace a lookup table. Loaded transactions use none."""
@@ -147,7 +152,8 @@ class Spending(Book):
 
     @step
     def lines(self) -> DataFrame:
-        return transactions.parse_lines(self.table("bank_transactions"))
+        lines = transactions.parse_lines(self.table("bank_transactions"))
+        return lines if self.household_id is None else lines.where(F.col("household_id") == self.household_id)
 
     @step
     def line_counts(self) -> DataFrame:
@@ -160,8 +166,8 @@ class Spending(Book):
     @step
     def years(self) -> DataFrame:
         """The current export of each household and year."""
-        if (merged := self.merged_lines()) is not None:
-            return materialize(transactions.merged_exports(merged))
+        if self.store_dir:
+            return materialize(self.in_store(transactions.merged_exports))
         return materialize(transactions.current_exports(self.exports))
 
     @step
@@ -171,13 +177,13 @@ class Spending(Book):
 
     @step
     def tagged(self) -> DataFrame:
-        if (merged := self.merged_lines()) is not None:
-            return transactions.tag_merged(merged, self.table("category_types"))
+        if self.store_dir:
+            return self.in_store(lambda stored: stored.select(*transactions.TAGGED_COLUMNS))
         return transactions.tag_transactions(self.lines, self.years, self.table("category_types"))
 
     @step
     def pivot(self) -> DataFrame:
-        return categories.monthly_pivot(self.tagged)
+        return self.in_store(categories.monthly_pivot) if self.store_dir else categories.monthly_pivot(self.tagged)
 
     @step
     def category_totals(self) -> DataFrame:
@@ -189,12 +195,18 @@ class Spending(Book):
 class Sheets(Book):
     """The households' budget sheets."""
 
+    def has_real_folders(self) -> bool:
+        return IMPORTED_FILES.exists(self.spark, self.data_dir)
+
+    @step
+    def files(self) -> DataFrame:
+        return self.table("inbox_files")
+
     @step
     def sheets(self) -> DataFrame:
-        """The table of sheets. An imported data folder without one has the sheets that were dropped as CSV."""
-        is_imported = IMPORTED_FILES.exists(self.spark, self.data_dir)
-        if is_imported and not has_table(self.spark, self.data_dir, "budget_sheets"):
-            return budget_sheets.read_sheet_files(self.table("inbox_files"))
+        """The table of sheets. Without one, real drop folders supply the sheets that were saved there as CSV."""
+        if self.has_real_folders() and not has_table(self.spark, self.data_dir, "budget_sheets"):
+            return budget_sheets.read_sheet_files(self.files)
         return self.table("budget_sheets")
 
     @step
@@ -241,23 +253,35 @@ class Budgets(Spending, Sheets):
         return materialize(alerts.alert_feed(self.years, unmapped, unbudgeted, abnormal, self.year_sizes))
 
 
+@dataclass(frozen=True)
 class DownloadedBudgets(Budgets):
-    """`Budgets` of each household's newest transactions download and its own lookup files."""
+    """`Budgets` of each household's newest transactions download and its own lookup files.
+
+    They are those of the data folder, or with a `drop_dir` the real files there.
+    """
+
+    drop_dir: str | None = field(default=None, kw_only=True)
+
+    def has_real_folders(self) -> bool:
+        return bool(self.drop_dir) or super().has_real_folders()
 
     @step
     def files(self) -> DataFrame:
-        return self.table("inbox_files")
+        if not self.drop_dir:
+            return self.table("inbox_files")
+        lookups = [lookup.file_name for lookup in mapping_files.MAPPING_FILES.values()]
+        return drop_folders.open_folders(self.spark, self.drop_dir, [*lookups, *budget_sheets.SHEET_FILES.values()])
 
     @step
     def records(self) -> DataFrame:
         """The only stored copy of the transactions. It holds their types, so later steps need just one join."""
-        parsed = transaction_files.parse_records(inbox.newest_files(self.files, [inbox.TRANSACTIONS]))
+        parsed = transaction_files.parse_records(inbox.newest_files(self.files, [inbox.TRANSACTIONS]), self.drop_dir)
         own_types = self.own_lookup(mapping_files.TYPES)
         return materialize(transactions.attach_types(parsed, self.table("category_types"), own_types))
 
     @step
     def checked(self) -> DataFrame:
-        return materialize(transaction_files.check_records(self.records))
+        return self.audit.store("checked", transaction_files.check_records(self.records))
 
     @step
     def lines(self) -> DataFrame:
@@ -284,10 +308,11 @@ class DownloadedBudgets(Budgets):
 
 @dataclass(frozen=True)
 class Market(Book):
-    """Prices of the watched symbols, from `start` up to but excluding `as_of`."""
+    """Prices of the watched symbols, from `start` up to but excluding `as_of`, with splits undone if asked."""
 
     start: date = HISTORY_START
     as_of: date = DEFAULT_AS_OF
+    adjust_splits: bool = False
 
     @step
     def watchlists(self) -> DataFrame:
@@ -301,13 +326,21 @@ class Market(Book):
     def universe(self) -> DataFrame:
         return prices.watched_symbols(self.watchlists)
 
+    @step
+    def downloads(self) -> DataFrame:
+        delivered = self.table("daily_prices")
+        if not self.adjust_splits:
+            return delivered
+        panel = prices.scan_prices(delivered, self.universe, self.start, self.as_of)
+        return splits.as_downloads(splits.adjust_for_splits(panel))
+
     @step
     def panel(self) -> DataFrame:
-        return prices.scan_prices(self.table("daily_prices"), self.universe, self.start, self.as_of)
+        return prices.scan_prices(self.downloads, self.universe, self.start, self.as_of)
 
     @step
     def month_ends(self) -> DataFrame:
-        return prices.month_end_prices(self.table("daily_prices"), self.universe, self.start, self.as_of)
+        return prices.month_end_prices(self.downloads, self.universe, self.start, self.as_of)
 
     @step
     def monthly(self) -> DataFrame:

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import allocation, budget
+from hearthbook.models import outlook
+from hearthbook.operators import allocation, budget, valuation
 from hearthbook.operators import cash_flow as flows
-from hearthbook.plans.books import Budgets, Portfolios, Sheets
+from hearthbook.plans.books import Budgets, Market, Portfolios, Sheets
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.sources import budget_sheets
 from hearthbook.toolkit.frames import run_together
@@ -30,12 +31,14 @@ def ledger_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_budget_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget line that each category is booked to, and why."""
-    return Budgets(spark, data_dir).resolved
+    return Budgets(spark, data_dir).resolved.drop("in_year_count")
 
 
-def budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_rollup(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, household_id: int | None = None
+) -> DataFrame:
     """The amount that each year's transactions give to every budget line."""
-    return Budgets(spark, data_dir).rollup
+    return Budgets(spark, data_dir, store_dir=store_dir, household_id=household_id).rollup
 
 
 def budget_update_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,14 @@ def household_overview(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     portfolios, budgets = Portfolios(spark, data_dir), Budgets(spark, data_dir)
     holdings, ledger = run_together(spark, lambda: portfolios.holdings, lambda: budgets.updated_ledger)
     return flows.household_overview(allocation.portfolio_kpis(holdings), ledger, as_of.year - 1)
+
+
+def portfolio_outlook(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How likely each household's portfolio is to cover the last full year's spending for up to ten years."""
+    portfolios, budgets = Portfolios(spark, data_dir, reused=["holdings"]), Budgets(spark, data_dir)
+    market = Market(spark, data_dir, as_of=as_of)
+    holdings, ledger, recent_returns = run_together(
+        spark, lambda: portfolios.holdings, lambda: budgets.updated_ledger, lambda: market.recent_returns
+    )
+    overview = flows.household_overview(allocation.portfolio_kpis(holdings), ledger, as_of.year - 1)
+    return outlook.portfolio_outlook(overview, valuation.portfolio_returns(holdings, recent_returns))

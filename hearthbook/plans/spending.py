@@ -1,4 +1,8 @@
-"""Queries on the loaded bank transactions."""
+"""Queries on the loaded bank transactions.
+
+Those that take a `store_dir` can start from the table that `bucket_transactions` keeps there. With a `household_id`
+they show one household, for which they open one bucket of that table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +24,20 @@ def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.export_revisions(book.lines, book.exports)
 
 
-def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, household_id: int | None = None
+) -> DataFrame:
     """Each household's year by type, category and month, with subtotals, in report order."""
-    book = Spending(spark, data_dir, reused=["pivot"])
+    book = Spending(spark, data_dir, store_dir=store_dir, household_id=household_id, reused=["pivot"])
     return categories.monthly_summary(book.pivot, book.year_sizes)
 
 
-def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_categories(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, household_id: int | None = None
+) -> DataFrame:
     """The categories that the type lookup misses, with the transactions and money in them."""
-    return categories.with_year_totals(categories.unmapped_categories(Spending(spark, data_dir).pivot))
+    book = Spending(spark, data_dir, store_dir=store_dir, household_id=household_id)
+    return categories.with_year_totals(categories.unmapped_categories(book.pivot))
 
 
 def suggest_category_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +53,11 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.mapping_change_impact(book.pivot, own_lookup(entries, TYPES))
 
 
-def abnormal_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_transactions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, household_id: int | None = None
+) -> DataFrame:
     """The expenses and income that are unusually large for their category, the largest first."""
-    book = Spending(spark, data_dir)
+    book = Spending(spark, data_dir, store_dir=store_dir, household_id=household_id)
     abnormal = outliers.abnormal_transactions(book.tagged, year_sizes=book.year_sizes)
     return outliers.rank_outliers(abnormal, book.year_sizes)
 
