@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     # The tests run many short plans once each, for which the JVM's quick compiler is the faster one.
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.hadoop.fs.viewfs.mounttable.store.link./tests": tmp_path_factory.getbasetemp().as_uri(),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -44,3 +46,9 @@ def rough_dir(tmp_path_factory):
 def out(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def remote_path(tmp_path):
+    """The test's `tmp_path` under an address that only Hadoop's file system can open."""
+    return f"viewfs://store/tests/{tmp_path.name}"

@@ -220,7 +220,7 @@ def _portfolio_outcomes(folder):
     return _outcomes(folder, ["primary", "income"], ["secondary"])
 
 
-def portfolio_sync(folder):
+def _broker_tables(folder):
     positions, income = [], []
     for household, status, _, picked in _portfolio_outcomes(folder):
         for kind, file in picked.items() if status == "done" else []:
@@ -230,8 +230,11 @@ def portfolio_sync(folder):
                     income.append((household, file.modified_at, *row))
                 else:
                     positions.append((household, kind, file.modified_at, *row))
-    replaced = {"position_lines": positions, "income_lines": income}
-    return _with_own_lookups(folder, "build_holdings", "allocation_map", "allocations", **replaced)
+    return {"position_lines": positions, "income_lines": income}
+
+
+def portfolio_sync(folder):
+    return _with_own_lookups(folder, "build_holdings", "allocation_map", "allocations", **_broker_tables(folder))
 
 
 def stream_portfolio_sync(folder):
@@ -242,7 +245,7 @@ def _as_export(file, rows):
     return [(file.household_id, file.file_name, file.modified_at, *row) for row in rows]
 
 
-def close_budget_year(folder):
+def _on_downloads(folder, definition):
     lines = []
     for _, status, _, picked in _outcomes(folder, ["transactions"]):
         if status == "done":
@@ -256,7 +259,11 @@ def close_budget_year(folder):
     replaced = {
         "bank_transactions": lines, "budget_aliases": aliases, "budget_sheets": table_rows(folder, "budget_sheets")
     }
-    return _with_own_lookups(folder, "backfill_budget_years", "category_types", "types", **replaced)
+    return _with_own_lookups(folder, definition, "category_types", "types", **replaced)
+
+
+def close_budget_year(folder):
+    return _on_downloads(folder, "backfill_budget_years")
 
 
 def refresh_households(folder):
@@ -273,6 +280,33 @@ def refresh_households(folder):
     ]
 
 
+def reconcile_refresh(folder):
+    """Every line's amount as it is taken in, and again if it is kept."""
+    taken, kept, tables = defaultdict(list), defaultdict(list), _broker_tables(folder)
+    all_held = [(row[0], "primary", *row[2:4], "Any", "ANY", *row[6:]) for row in tables["position_lines"] if row[3]]
+    for row in sql_rows(folder, "conform_positions", position_lines=all_held):
+        taken[row[0], "value"].append(row[8])
+    for row in sql_rows(folder, "conform_positions", **tables):
+        kept[row[0], "value"].append(row[8])
+
+    all_named = [(*row[:3], "Any", "ANY", row[5]) for row in tables["income_lines"] if row[2]]
+    unmatched = {row[:3] for row in sql_rows(folder, "unmatched_income", **tables)}
+    for side, lines in [(taken, all_named), (kept, tables["income_lines"])]:
+        for *key, payments, amount in sql_rows(folder, "income_by_account", income_lines=lines):
+            side[key[0], "income"] += [amount, *[0] * (payments - 1)] if tuple(key) not in unmatched else []
+
+    placed = {(row[0], row[3]) for row in _on_downloads(folder, "resolve_budget_lines") if row[5] != "unplaced"}
+    for household, _, line_no, _, in_year, _, _, category, _, amount in _on_downloads(folder, "tag_transactions"):
+        for flow, is_kept in {"report": in_year, "ledger": in_year and (household, category) in placed}.items():
+            taken[household, flow] += [amount or 0] if line_no else []
+            kept[household, flow] += [amount or 0] if is_kept else []
+
+    jobs = {("value", "income"): _portfolio_outcomes(folder), ("report", "ledger"): _outcomes(folder, ["transactions"])}
+    done = [(row[0], flow) for flows, rows in jobs.items() for row in rows if row[1] == "done" for flow in flows]
+    sums = [(key, len(taken[key]), sum(taken[key]), len(kept[key]), sum(kept[key])) for key in done]
+    return [(*key, lines, amount, lines - staying, amount - out, out) for key, lines, amount, staying, out in sums]
+
+
 def merge_holdings_snapshot(folder):
     loaded = {
         household: at for household, broker, at in sorted(sql_rows(folder, "position_exports")) if broker == "primary"

@@ -26,6 +26,9 @@ MEASURING = [
     "learn_symbol_allocations",
     "forecast_monthly_spending",
     "spending_segments",
+    "bucket_transactions",
+    "write_market_matrices",
+    "carry_booked_years",
 ]
 
 

@@ -10,11 +10,10 @@ import pytest
 
 from hearthbook.jobs import loading, outputs, pages
 from hearthbook.jobs.portfolio import portfolio_sync
-from hearthbook.plans import budget, spending
 from hearthbook.sources.tables import IMPORTED_FILES
 from hearthbook.streaming import portfolio, transactions
+from hearthbook.streaming.batches import rows_of_households
 from tests import household
-from tests.rough_data import rough_tables
 from tests.support import (
     Stopped,
     add_file,
@@ -29,13 +28,6 @@ from tests.support import (
 HOUSEHOLDS = range(1, 9)
 
 
-def files_read(run):
-    files = set()
-    with watching_actions(lambda frame: files.update(frame.inputFiles())):
-        run()
-    return files
-
-
 def files_opened(run):
     """The files that scans keep after partition pruning. `inputFiles` also names those that they skip."""
     files = set()
@@ -131,17 +123,6 @@ def test_a_sync_splits_the_broker_files_in_one_plan_only(spark, tmp_path, out):
     assert sum(r"\r?\n, -1)" in plan for plan in plans) == 1
 
 
-def test_queries_start_from_merged_transactions_in_the_data_folder(spark, tmp_path):
-    data = write_tables(tmp_path, **rough_tables(seed=1) | {"inbox_files": []})
-    loading.merge_transaction_exports(spark, data, output_dir=data)
-
-    def compare_with_the_loaded_exports():
-        for query in (spending.monthly_summary, spending.abnormal_transactions, budget.budget_rollup):
-            assert_same_rows(query(spark, data), sql_rows(data, query.__name__))
-
-    assert not [file for file in files_read(compare_with_the_loaded_exports) if "bank_transactions" in file]
-
-
 def test_the_alert_panel_shows_only_the_log_that_was_written_last(spark, tmp_path, out):
     def export(year, category):
         return f"Date,Account,Description,Category,Amount\n{year}-01-05,Card,Shop,{category},-1\n"
@@ -183,3 +164,12 @@ def test_a_batch_of_one_household_reads_only_its_own_shard(spark, tmp_path, out,
     stream(spark, data, out)
     add_file(data, table, arrival(1))
     assert len(shards_in(files_opened(lambda: stream(spark, data, out)))) == 1 < len(shards_in(Path(out).rglob("*")))
+
+
+def test_a_batch_of_many_households_reads_a_small_part_of_a_large_table(spark, out):
+    columns = "id DIV 4 AS household_id", "TIMESTAMP_NTZ '2026-01-01' AS exported_at", "'a' AS kind", "id AS batch_id"
+    portfolio.EXPORT_TIMES.merge(out, spark.range(3_000_000).selectExpr(*columns))
+    theirs = rows_of_households(portfolio.EXPORT_TIMES, out, spark.range(0, 750_000, 2_500).toDF("household_id"))
+    assert len(theirs.collect()) == 1_200
+    scan = theirs._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1_000_000

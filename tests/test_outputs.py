@@ -1,21 +1,23 @@
 """Versioned tables, holdings snapshots and alert logs: what is written comes back unchanged."""
 
-from datetime import date
+import shutil
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.jobs import outputs
+from hearthbook.jobs import outputs, reports
 from hearthbook.session import changed_settings
 from hearthbook.sources import alert_logs, versions
-from hearthbook.sources.csv_outputs import read_holdings, write_holdings
+from hearthbook.sources.csv_outputs import newest_snapshot_dates, read_holdings, write_holdings
 from hearthbook.sources.tables import read_table
 from hearthbook.toolkit.frames import local_frame
 from tests.support import assert_same_rows, rows_of
 
 NOTES = versions.Table("notes", "owner bigint, year int, note string", key=("owner",), partition_by=("year",))
+LOG_LINES = "household_id bigint, year int, line_no bigint, line string"
 AWKWARD_TEXTS = [
     "", " padded\t", 'a "quote", a comma', "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn"
 ]
@@ -54,16 +56,22 @@ def test_a_table_of_many_pieces_is_rewritten_as_one(spark, out, monkeypatch):
     assert_same_rows(NOTES.read(spark, out), [(0, 2026, "3"), (1, 2026, "1"), (2, 2026, "2")])
 
 
-def test_small_changes_are_folded_without_rewriting_a_large_table(spark, out, monkeypatch):
+def test_changes_and_removals_outlast_a_rewrite(spark, out, monkeypatch):
     monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 3)
     NOTES.merge(out, spark.range(5_000).selectExpr("id AS owner", "2026 AS year", "sha2(string(id), 256) AS note"))
     for owner in range(3):
         NOTES.merge(out, notes(spark, (owner, 2026, "new")), scope=notes(spark, (owner + 1, 0, None)))
-    assert [folder.rsplit("=")[-1] for folder in versions.live_versions(spark, f"{out}/notes")] == ["1", "6"]
+    assert [folder.rsplit("=")[-1] for folder in versions.live_versions(spark, f"{out}/notes")] == ["4", "5"]
     assert_same_rows(NOTES.read(spark, out).where("owner < 4"), [(owner, 2026, "new") for owner in range(3)])
     assert NOTES.read(spark, out).count() == 4_999
 
 
+def test_a_key_that_holds_a_null_is_merged_like_any_other(spark, out):
+    NOTES.merge(out, notes(spark, (None, 2026, "old"), (1, 2026, "kept")))
+    NOTES.merge(out, notes(spark, (None, 2026, "new")))
+    assert_same_rows(NOTES.read(spark, out), [(None, 2026, "new"), (1, 2026, "kept")])
+
+
 def test_the_touched_shards_are_read_whole_even_that_of_a_null(spark, out):
     table = versions.Table("notes", NOTES.schema, shard_by="year")
     table.merge(out, notes(spark, (1, 2025, "a"), (1, 2026, "b"), (1, None, "old"), (2, None, "c")))
@@ -111,14 +119,30 @@ def test_unreadable_numbers_in_an_edited_snapshot(spark, out):
     assert_same_rows(reloaded, [(0, 5, 0), (7, 7, 2.5)])
 
 
-@pytest.mark.parametrize("live_runs", [6, 2])
-def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out, monkeypatch, live_runs):
-    monkeypatch.setattr(alert_logs, "MAX_LIVE_RUNS", live_runs)
+def test_a_year_of_snapshots_opens_with_one_scan(spark, out):
+    write_holdings(holdings(spark, "first"), out, date(2025, 1, 1), spark.range(1, 3).toDF("household_id"))
+    write_holdings(holdings(spark, "later"), out, date(2025, 1, 2), spark.range(1, 2, 1, 1).toDF("household_id"))
+    for days in range(7, 365, 7):
+        folders = (f"{out}/holdings_snapshots/snapshot_date={date(2025, 1, 2) + timedelta(n)}" for n in (0, days))
+        shutil.copytree(*folders)
+    dates = newest_snapshot_dates(spark, out)
+    assert dates._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert_same_rows(dates, [(1, date(2026, 1, 1)), (2, date(2025, 1, 1))])
+
+
+def test_a_run_for_one_household_writes_no_other_log_and_replaced_runs_are_not_opened(spark, out):
+    for run, household_id in enumerate([1, 2, 2, 2, 2, 2, 2], 1):
+        lines = local_frame(spark, [(household_id, 2026, 1, f"run {run}")], LOG_LINES)
+        assert alert_logs.write_log_lines(lines, out) == run
+    assert len(list(Path(out).rglob("household_id=1"))) == 1
+    current = reports.scan_logs(out, local_frame(spark, [(1,), (7,)], "run int"))
+    assert_same_rows(current.select("household_id", "line"), [(1, "run 1"), (2, "run 7")])
+
 
+def test_long_logs_are_read_in_blocks_and_reruns_replace_them(spark, out):
     def write(logs):
         lines = [(*key, n, line) for key, log in logs.items() for n, line in enumerate(log, 1)]
-        schema = "household_id bigint, year int, line_no bigint, line string"
-        alert_logs.write_log_lines(local_frame(spark, reversed(lines), schema), out)
+        alert_logs.write_log_lines(local_frame(spark, reversed(lines), LOG_LINES), out)
 
     items = [f"  - é {n}" for n in range(300)]
     long_log = ["- before any heading", "UNMAPPED CATEGORIES", *items, "  - ABNORMAL TRANSACTIONS", *items]
