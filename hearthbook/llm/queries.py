@@ -24,6 +24,7 @@ from hearthbook.llm.tables import read_table
 from hearthbook.llm.url_filter import ALLOW, BLOCK, judge_urls
 from hearthbook.llm.warc import index_captures, read_archives, write_archives
 from hearthbook.rules import DEFAULT_AS_OF
+from hearthbook.sources.versions import new_version
 from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.scratch import output_folder, tidy_scratch
 
@@ -123,9 +124,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Store the pages as the day's deduplicated web archives, and return the index that reading them gives."""
-    folder = f"{output_folder(spark, output_dir)}/archives/{as_of}"
-    write_archives(read_table(spark, data_dir, "pages"), folder, datetime.combine(as_of, time()))
+    """Store the pages as the day's deduplicated web archives, and return the index that reading them gives.
+
+    A rerun publishes a new version of that day's archives.
+    """
+    with new_version(spark, f"{output_folder(spark, output_dir)}/archives/{as_of}") as folder:
+        write_archives(read_table(spark, data_dir, "pages"), folder, datetime.combine(as_of, time()))
     return index_captures(read_archives(spark, folder))
 
 

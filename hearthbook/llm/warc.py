@@ -30,9 +30,6 @@ RESPONSE = "response"
 REVISIT = "revisit"
 # The records of one written archive hold about this many bytes before compression.
 ARCHIVE_BYTES = 32 << 20
-# Spark hands an archive of up to this size to its task in one piece. The task streams a larger one from the store.
-WHOLE_FILE_BYTES = 64 << 20
-MAX_RECORD_BYTES = 256 << 20
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -90,7 +87,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, min_revis
     Of the pages with equal html of at least `min_revisit_bytes`, the one with the largest id is stored as a response
     and the others as revisits of it. Null html is empty, a null id is the smallest, and rows that repeat the largest
     id are all responses. URLs are percent-encoded, and a missing one becomes `about:blank`. A `captured_at`
-    without a zone is in UTC.
+    without a zone is in UTC. A page of any size is one record, and an empty table gives no records.
 
     The archives go through Spark's text writer, which makes retries and commits safe on any store. It names them
     `part-*.txt`, and ends each with its line separator, for which an empty skippable frame stands in.
@@ -109,7 +106,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, min_revis
 
 
 def _open(file: dict) -> BinaryIO:
-    if file["content"] is not None:
+    if "content" in file:
         return io.BytesIO(file["content"])
     store, path = pyarrow.fs.FileSystem.from_uri(file["archive"].replace("s3a://", "s3://", 1))
     return io.BufferedReader(store.open_input_file(path), buffer_size=1 << 20)
@@ -125,13 +122,18 @@ def _record_columns(frame: bytes | Damaged) -> dict:
     return {"headers": headers, "payload": payload}
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int | None = None, stream_with_arrow: bool = False
+) -> DataFrame:
     """A row per record of the archives at a path or glob: `archive`, `offset`, `headers`, `payload` and `error`.
 
     Header names are lower-cased. Frame checksums, the version line, mandatory headers, the block's length and the
-    stated digests are verified. A record that fails, or exceeds `max_record_bytes`, gives a row with only its
-    place and `error`, and does not affect the others. An empty file has no records. Each archive is read by one
-    task; those over `WHOLE_FILE_BYTES` must lie in a store that pyarrow can open.
+    stated digests are verified. A record that fails gives a row with only its place and `error`, and does not affect
+    the others. Records may have any size, unless `max_record_bytes` guards against untrusted archives. An empty file
+    has no records.
+
+    Spark hands each archive to one task in one piece, from any store. `stream_with_arrow` has the task hold only one
+    record at a time instead, which also takes archives beyond Spark's 2 GB, but needs a store that pyarrow can open.
     """
 
     def records(files: Iterator[dict]) -> Iterator[dict]:
@@ -141,9 +143,8 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RE
                     yield {"archive": file["archive"], "offset": offset, **_record_columns(frame)}
 
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    archive, is_small = F.col("_metadata.file_path").alias("archive"), F.col("length") <= WHOLE_FILE_BYTES
-    small, large = listed.where(is_small).select(archive, "content"), listed.where(~is_small).select(archive)
-    files = small.unionByName(large, allowMissingColumns=True)
+    archive = F.col("_metadata.file_path").alias("archive")
+    files = listed.select(archive) if stream_with_arrow else listed.select(archive, "content")
     return map_rows(files, records, _RECORDS, weigh=lambda record: len(record.get("payload", b"")))
 
 

@@ -125,7 +125,7 @@ def _frame_parts(stream: BinaryIO) -> Iterator[bytes]:
         yield _read(stream, 4)
 
 
-def _decode_frame(stream: BinaryIO, decompressor: zstandard.ZstdDecompressor, limit: int) -> bytes | Damaged:
+def _decode_frame(stream: BinaryIO, decompressor: zstandard.ZstdDecompressor, limit: int | None) -> bytes | Damaged:
     """The frame's content, or what is wrong with it. Either way the stream is left at the frame's end."""
     decoder, content, problem = decompressor.decompressobj(), bytearray(), None
     for part in _frame_parts(stream):
@@ -134,7 +134,7 @@ def _decode_frame(stream: BinaryIO, decompressor: zstandard.ZstdDecompressor, li
                 content += decoder.decompress(part)
             except zstandard.ZstdError as error:
                 problem = Damaged(str(error))
-            if len(content) > limit:
+            if limit is not None and len(content) > limit:
                 problem = Damaged(f"the frame holds more than {limit} bytes")
     return problem or bytes(content)
 
@@ -148,7 +148,7 @@ def _load_dictionary(stream: BinaryIO, size: int) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data))
 
 
-def read_frames(stream: BinaryIO, max_record_bytes: int) -> Iterator[tuple[int, bytes | Damaged]]:
+def read_frames(stream: BinaryIO, max_record_bytes: int | None = None) -> Iterator[tuple[int, bytes | Damaged]]:
     """The offset and content of each record's frame, holding one at a time.
 
     A frame that cannot be decoded gives the reason instead, and reading goes on. Where the frames' boundaries or

@@ -95,6 +95,7 @@ def test_the_sample_makes_the_round_trip_in_standard_zstandard_files(spark, samp
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
     plain = zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True).read()
     assert magic == 0x184D2A5D and plain.count(b"WARC/1.1\r\n") == len(rows)
+    assert archive_pages(spark, sample_dir, out).count() == len(rows)
 
 
 def test_equal_payloads_revisit_the_largest_id_across_archives(spark, out, monkeypatch):
@@ -115,17 +116,26 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, out):
     }
 
 
-def test_streamed_archives_report_errors_by_place_and_fail_the_index(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 10)
+def test_streamed_archives_report_errors_by_place_and_fail_the_index(spark, tmp_path):
     (tmp_path / "a b.warc.zst").write_bytes(frame() + frame(RECORD * 2))
     (tmp_path / "empty.warc.zst").touch()
-    records = read_archives(spark, str(tmp_path))
+    records = read_archives(spark, str(tmp_path), stream_with_arrow=True)
     expected = [(0, b"hello", None), (len(frame()), None, "content-length does not match")]
     assert_same_rows(records.select("offset", "payload", "error"), expected)
     with pytest.raises(Exception, match="content-length does not match at offset"):
         index_captures(records)
 
 
+def test_a_large_archive_is_read_from_a_store_that_only_spark_can_open(spark, tmp_path, remote_path):
+    (tmp_path / "large.warc.zst").write_bytes(frame() + skippable(1, bytes(70 << 20)) + frame())
+    assert rows_of(read_archives(spark, remote_path), "payload") == [(b"hello",)] * 2
+
+
+def test_a_record_has_no_size_limit_unless_one_is_given():
+    ((_, content),) = read_frames(io.BytesIO(frame(bytes(260 << 20))))
+    assert len(content) == 260 << 20
+
+
 def test_an_empty_table_has_no_records(spark, out):
     write_archives(pages(spark, []), out, NOON)
     assert index_captures(read_archives(spark, out)).isEmpty()
