@@ -7,7 +7,7 @@ The rules mark some hosts as trusted and some as blocked. Trust spreads along li
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthbook.llm.tables import or_empty
@@ -33,15 +33,18 @@ class Propagation:
     more hosts link to a blocked one, the less distrust each gets. Exposure is not split that way: a host takes it on
     by the share of its own links that lead there, however many others link there too.
 
-    That ends after `max_hops`, or once no host would gain more than `tolerance`. A host is blocked if its distrust
-    or its exposure reaches `min_distrust`, and its distrust exceeds its trust.
+    That goes on until all further hops together could not add more than `tolerance` to any score. A host is blocked
+    if its distrust or its exposure reaches `min_distrust`, and its distrust exceeds its trust.
     """
 
     damping: float = 0.85
-    max_hops: int = 30
     tolerance: float = 1e-4
     min_distrust: float = 0.01
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping < 1 or not self.tolerance > 0:
+            raise ValueError(f"Out of range: {self}")
+
 
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
@@ -78,16 +81,30 @@ def _transitions(links: DataFrame) -> DataFrame:
     return join_lookup(steps, totals, ["score", "share_of"]).select("score", "host", "next_host", share)
 
 
+def _store_hop(arrivals: DataFrame) -> tuple[DataFrame, float]:
+    """The stored hop, and the most that it can add to one score of one host, together with all hops after it.
+
+    Trust and distrust are split, so all that is under way might still gather in one host. Exposure is averaged, so it
+    can never exceed the greatest that is under way.
+    """
+    bounds = {"trust": F.sum, "distrust": F.sum, "exposure": F.max}
+    measures = [bound(F.when(F.col("score") == name, F.col("mass"))).alias(name) for name, bound in bounds.items()]
+    under_way = Observation()
+    stored = materialize(arrivals.observe(under_way, *measures))
+    return stored, max(mass or 0.0 for mass in under_way.get.values())
+
+
 def _host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
     """(host, trust, distrust, exposure). Each hop is stored in the shared folder, with only the hosts it reached."""
     seeded = F.when(F.col("trusted"), F.lit(["trust"])).otherwise(F.lit(["distrust", "exposure"]))
     start = seeds.select("host", F.explode(seeded).alias("score"), F.lit(1.0).alias("mass"))
-    transitions, arrived = materialize_all(_transitions(links), start)
+    transitions, (arrived, under_way) = materialize(_transitions(links)), _store_hop(start)
     hops, gain = [arrived], (1 - propagation.damping) * F.col("mass")
-    while len(hops) <= propagation.max_hops and not hops[-1].where(gain > propagation.tolerance).isEmpty():
+    while propagation.damping * under_way > propagation.tolerance:
         moving = join_lookup(transitions, hops[-1], ["score", "host"], "inner")
         passed_on = F.sum(propagation.damping * F.col("mass") * F.col("share")).alias("mass")
-        hops.append(materialize(moving.groupBy("score", F.col("next_host").alias("host")).agg(passed_on)))
+        arrived, under_way = _store_hop(moving.groupBy("score", F.col("next_host").alias("host")).agg(passed_on))
+        hops.append(arrived)
     sums = [F.sum(F.when(F.col("score") == name, gain).otherwise(0.0)).alias(name) for name in _SCORES]
     return stack(*hops).groupBy("host").agg(*sums)
 
@@ -128,7 +145,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
     ignored, and one without a path fits every path. Where no rule fits, `rule` is null and the host's scores decide.
 
     A URL that is null or has no `://` has an empty host and path, and is allowed. Null html has no links. Null and
-    repeated ids pass through.
+    repeated ids pass through, a page of any length is searched whole, and an empty table gives no rows.
     """
     addresses = pages.select("page_id", *_host_and_path(F.col("url")))
     ruled, links = materialize_all(_with_rules(addresses, rules), host_links(pages))

@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hearthbook.llm.queries import URL_RULES, url_verdicts
 from hearthbook.llm.url_filter import Propagation, host_links, host_reputation, judge_urls
@@ -67,6 +68,28 @@ def test_scores_equal_the_closed_form_of_personalised_pagerank(spark):
     assert found == pytest.approx(np.column_stack([pagerank(weights, [0, 1]), pagerank(weights.T, [2])]), abs=1e-5)
 
 
+def test_scores_and_verdicts_at_the_default_settings_on_a_wide_fan_and_a_long_ring(spark):
+    fan, ring = [f"fan{n}.test" for n in range(2_000)], [f"ring{n}.test" for n in range(45)]
+    links = {"good.org": [*fan, ring[20]], "hub.test": [], "spam.net": [], **dict.fromkeys(fan, ["hub.test"])}
+    links |= {host: [after] for host, after in zip(ring, ring[1:])} | {ring[-1]: [ring[0], "spam.net"]}
+    number = {host: n for n, host in enumerate(links)}
+    weights = np.zeros((len(links), len(links)))
+    for host, targets in links.items():
+        weights[number[host], [number[target] for target in targets]] = 1
+
+    def closed_form(steps, seed):
+        return 0.15 * np.linalg.solve(np.eye(len(links)) - 0.85 * steps, np.arange(len(links)) == number[seed])
+
+    forward, backward = (matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1) for matrix in (weights, weights.T))
+    trust, distrust = closed_form(forward.T, "good.org"), closed_form(backward.T, "spam.net")
+    is_blocked = (np.maximum(distrust, closed_form(forward, "spam.net")) >= 0.01) & (distrust > trust)
+    rows = [(number[host], f"http://{host}/fr/", anchors(*targets)) for host, targets in links.items()]
+    judged = judge_urls(pages(spark, rows), rules(spark).withColumns({"domain": F.lit(0), "ruling": F.lit(0)}))
+    _, verdicts, *scores = zip(*sorted(rows_of(judged, "page_id", "verdict", "trust", "distrust")))
+    assert np.array(scores) == pytest.approx(np.array([trust, distrust]), abs=1e-4)
+    assert [verdict == "block" for verdict in verdicts] == is_blocked.tolist() and 1 < is_blocked.sum() < len(ring)
+
+
 def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_more(spark):
     links = {
         "spam.net/": [],
