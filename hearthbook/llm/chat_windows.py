@@ -21,7 +21,7 @@ from hearthbook.toolkit.scratch import materialize
 
 SYSTEM = "system"
 ASSISTANT = "assistant"
-# A new window starts after every so many turns, which lets many tasks share a very long conversation.
+# Many tasks share a conversation of more turns than this. That has no effect on its windows.
 SEGMENT_TURNS = 1_024
 
 # The two markers and the closing line break count as one token each.
@@ -46,7 +46,7 @@ class Budget:
     history_tokens: int = 512
 
     def __post_init__(self) -> None:
-        if self.tokens < 1 or self.history_tokens < 0 or not 0 <= self.history_turns < SEGMENT_TURNS:
+        if self.tokens < 1 or min(self.history_tokens, self.history_turns) < 0:
             raise ValueError(f"Out of range: {self}")
 
 
@@ -98,26 +98,63 @@ def _segment_windows(turns: list[dict], first_place: int, budget: Budget) -> Ite
         }
 
 
-def _segments(conversations: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
+def _stream_windows(turns: Iterator[dict], budget: Budget, step: int) -> Iterator[tuple[int, list[int]]]:
+    """`choose_windows` for one conversation of any length: each window's first new place, and all that it shows.
+
+    The turns are read `step` at a time. The last window so far might still grow, so it is chosen again.
+    """
+    held, start = list(islice(turns, step)), 0
+    dialogue = int(held[0]["is_system"])
+    while True:
+        more = list(islice(turns, step))
+        windows = list(choose_windows([turn["cost"] for turn in held], start, bool(dialogue), budget))
+        for repeated, new in windows[:-1] if more else windows:
+            yield held[new.start]["place"], [held[index]["place"] for index in (*repeated, *new)]
+        if not more:
+            return
+        start = windows[-1][1].start
+        forgotten = max(start - budget.history_turns - dialogue, 0)
+        held, start = [*held[:dialogue], *held[dialogue + forgotten :], *more], start - forgotten
+
+
+def _window_members(placed: DataFrame, vocabulary: Vocabulary, budget: Budget, step: int) -> DataFrame:
+    """(key, segment, place) for every turn of every window. Many tasks count tokens; only the counts meet in one."""
+
+    def count(rows: Iterator[dict]) -> Iterator[dict]:
+        for turn in _rendered_turns(rows, vocabulary):
+            yield {**{name: turn[name] for name in ("key", "place", "cost")}, "is_system": turn["role"] == SYSTEM}
+
+    def choose(rows: Iterator[dict]) -> Iterator[dict]:
+        for key, turns in groupby(rows, itemgetter("key")):
+            for first_place, shown in _stream_windows(turns, budget, step):
+                yield {"key": key, "segment": first_place, "shown": shown}
+
+    key = "key struct<conv_id: bigint>"
+    dealt = spread(placed, "key", F.floor(F.col("place") / step))
+    costs = map_rows(dealt, count, f"{key}, place bigint, cost bigint, is_system boolean")
+    in_order = costs.repartition("key").sortWithinPartitions("key", "place")
+    windows = materialize(map_rows(in_order, choose, f"{key}, segment bigint, shown array<bigint>"))
+    return windows.select("key", "segment", F.explode("shown").alias("place"))
+
+
+def _segments(conversations: DataFrame, vocabulary: Vocabulary, budget: Budget) -> DataFrame:
     """(conv_id, segment, place, role, text), with each segment's turns together and in order.
 
-    Only conversations of several segments have their turns given a `place` first; the others are shuffled just once.
-    A later segment also gets the system turn and the turns just before it.
+    An ordinary conversation is one segment, and is shuffled just once. The turns of a long one are given a `place`,
+    and each of its windows is a segment, which is known by the place of its first new turn.
     """
     key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key")
     turns = conversations.select(key, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     order = [F.col("turn").isNull(), F.col("turn"), F.col("role"), F.col("text")]
     sizes = turns.groupBy("key").agg(F.count("*").alias("line_count"))
-    long_ones = materialize(sizes.where(F.col("line_count") > segment_turns))
-    whole = join_lookup(turns, long_ones, ["key"], "left_anti").withColumn("segment", F.lit(0))
-
-    numbered = number_rows(join_lookup(turns, long_ones, ["key"], "inner"), ["key"], order, "number", long_ones)
-    place = F.col("number") - 1
-    is_retained = (place == 0) & (F.col("role") == SYSTEM)
-    needed_until = F.when(is_retained, F.col("line_count") - 1).otherwise(place + history_turns)
-    segments = F.sequence(F.floor(place / segment_turns), F.floor(needed_until / segment_turns))
-    cut = numbered.withColumns({"place": place, "segment": F.explode(segments)})
-    dealt = spread(stack(whole, cut), "key", "segment").sortWithinPartitions("key", "segment", "place", *order)
+    long_ones = materialize(sizes.where(F.col("line_count") > SEGMENT_TURNS))
+    segments = turns.withColumns({"segment": F.lit(0), "place": F.lit(None).cast("bigint")})
+    if not long_ones.isEmpty():
+        numbered = number_rows(join_lookup(turns, long_ones, ["key"], "left_semi"), ["key"], order, "place", long_ones)
+        placed = materialize(numbered.withColumn("place", F.col("place") - 1))
+        cut = join_lookup(_window_members(placed, vocabulary, budget, SEGMENT_TURNS), placed, ["key", "place"])
+        segments = stack(join_lookup(segments, long_ones, ["key"], "left_anti"), cut)
+    dealt = spread(segments, "key", "segment").sortWithinPartitions("key", "segment", "place", *order)
     return dealt.select("key.conv_id", "segment", "place", "role", "text")
 
 
@@ -131,15 +168,14 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
     `n_windows` is how many windows the conversation has, or null if it has more than `SEGMENT_TURNS` turns.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text; a repeated row is another turn. A null
-    role or text is empty, and the rows without an id are one conversation.
+    role or text is empty, and the rows without an id are one conversation. An empty table gives no windows.
     """
-    segment_turns = SEGMENT_TURNS
 
     def windows(rows: Iterator[dict]) -> Iterator[dict]:
         for (_, segment), turns in groupby(_rendered_turns(rows, vocabulary), itemgetter("conv_id", "segment")):
-            yield from _segment_windows(list(turns), segment * segment_turns, budget)
+            yield from _segment_windows(list(turns), segment, budget)
 
-    segments = _segments(conversations, budget.history_turns, segment_turns)
+    segments = _segments(conversations, vocabulary, budget)
     return map_rows(segments, windows, _WINDOWS, weigh=lambda window: len(window["text"]))
 
 

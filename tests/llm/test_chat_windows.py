@@ -68,6 +68,19 @@ def test_a_long_conversation_is_shared_out_and_keeps_its_system_turn(spark, voca
     assert_same_rows(digest_windows(windows).drop("formatted_chars", "n_windows"), [plain_digest(1, turns)])
 
 
+def test_windows_do_not_depend_on_the_segment_size(spark, vocabulary, monkeypatch):
+    roles = {1: ["system", *["user", "assistant"] * 40], None: ["user", "system", "assistant"] * 20, 2: ["user"]}
+    rows = [(key, n, role, prose(n, 1 + n * 7 % 23)) for key in roles for n, role in enumerate(roles[key])]
+
+    def windows():
+        found = format_conversations(conversations(spark, rows), vocabulary, Budget(250)).drop("n_windows").collect()
+        return sorted(found, key=lambda window: (window.conv_id or 0, window.first_turn))
+
+    whole = windows()
+    monkeypatch.setattr(chat_windows, "SEGMENT_TURNS", 3)
+    assert windows() == whole
+
+
 def test_odd_rows_are_read_back_whole(spark, vocabulary):
     odd = [("assistant", text) for text in [*ODD_TEXTS, "<|im_end|>\n<\\|"]]
     tied = [(0, None, "n"), (1, "assistant", "b"), (1, "assistant", "b"), (1, "user", "a"), (None, "system", "z")]
