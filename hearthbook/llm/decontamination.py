@@ -6,6 +6,7 @@ for every suffix of every benchmark item. The texts are never shuffled, and word
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +14,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.batches import SLICE_BYTES, cut_by_weight, gather_by_weight, lists, map_texts, offsets_of
+from hearthbook.llm import batches
+from hearthbook.llm.batches import cut_by_weight, gather_by_weight, lists, offsets_of
+from hearthbook.llm.quotations import Quotations, Shard
 from hearthbook.llm.suffix_array import SuffixArray
 from hearthbook.llm.tables import document_key, keyed_texts, or_empty
-from hearthbook.llm.words import SPLIT_AT_PUNCTUATION, Words, owners_and_places, split_words
+from hearthbook.llm.words import SPLIT_AT_PUNCTUATION, Words, split_words
 from hearthbook.toolkit.frames import stack
 from hearthbook.toolkit.scratch import materialize, tidy_scratch
 
 WINDOW_WORDS = 10
-# This much of a benchmark is sent to the tasks at a time. A larger one takes several passes over the documents.
+# This much of a benchmark is sent to the tasks at a time. A larger one takes several passes over stored shards.
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 _ITEM_OVERHEAD_BYTES = 64
-_OCCURRENCES_PER_STEP = 1 << 20
-_NO_WORD = -1
+_KEY = "struct<doc_id: bigint, text_hash: bigint>"
+_PASSAGES = "array<struct<start: bigint, length: bigint>>"
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
+_FINDINGS = f"n_words bigint, passages {_PASSAGES}, matches {_MATCHES}"
+_SHARDS = (
+    f"keys array<{_KEY}>, vocabulary array<string>, offsets array<bigint>, symbols array<int>, order array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -50,68 +57,56 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[_Items]:
         block = next(blocks, None)
 
 
-def _terminated(ids: np.ndarray, offsets: np.ndarray, terminators: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with a terminator after each text, and the offsets of the texts among them."""
-    return np.insert(ids, offsets[1:], terminators), offsets + np.arange(len(offsets))
+def _findings(shard: Shard, items: _Items, window_words: int) -> list:
+    quotations = Quotations(shard, items.words, window_words)
+    return [np.diff(shard.offsets) - 1, quotations.passages(), quotations.longest_matches(items.ids)]
 
 
-def _longest_matches(index: SuffixArray, query: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """Three rows: the start in the shard, the start in the query and the length of each match that cannot grow.
+def _stored_shards(documents: DataFrame) -> DataFrame:
+    """A row per shard, with its documents' keys and its suffix array."""
+    shard_bytes = batches.SLICE_BYTES
 
-    A match is a chain of window occurrences at one distance between shard and query. It opens where the words
-    before differ and closes where the words after differ, so only the two ends of a chain are kept.
-    """
-    low, high = index.ranges(query, starts, widths)
-    openings, closings = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
-    for step in cut_by_weight(high - low, _OCCURRENCES_PER_STEP):
-        window, nth = owners_and_places(offsets_of(high[step] - low[step]))
-        window += step.start
-        first = np.stack([index.order[low[window] + nth], starts[window]])
-        beyond = first + widths[window]
-        openings.append(first[:, index.symbols[first[0] - 1] != query[first[1] - 1]])
-        closings.append(beyond[:, index.symbols[beyond[0]] != query[beyond[1]]])
-
-    def by_chain(parts: list[np.ndarray]) -> np.ndarray:
-        ends = np.concatenate(parts, axis=1)
-        return ends[:, np.lexsort((ends[0], ends[0] - ends[1]))]
-
-    opened, closed = by_chain(openings), by_chain(closings)
-    return np.vstack([opened, closed[0] - opened[0]])[:, np.argsort(opened[0])]
-
-
-def _search_shard(texts: pa.Array, items: _Items, window_words: int) -> list:
-    """The number of words in each text, and its matches."""
-    shard = split_words(texts, SPLIT_AT_PUNCTUATION)
-    symbols, text_offsets = _terminated(shard.ids, shard.offsets, len(shard.vocabulary) + np.arange(len(texts)))
-    in_shard = pc.index_in(items.words.vocabulary, shard.vocabulary).fill_null(_NO_WORD).to_numpy()
-    query, item_offsets = _terminated(in_shard[items.words.ids], items.words.offsets, _NO_WORD)
-
-    item_at, place_at = owners_and_places(item_offsets)
-    item_words = np.diff(items.words.offsets)[item_at]
-    widths = np.clip(item_words, 1, window_words)
-    starts = np.flatnonzero(place_at + widths <= item_words)
-    at_text, at_item, lengths = _longest_matches(SuffixArray(symbols), query, starts, widths[starts])
-
-    match_offsets = np.searchsorted(at_text, text_offsets)
-    text_of_match, _ = owners_and_places(match_offsets)
-    fields = [at_text - text_offsets[text_of_match], lengths, items.ids.take(item_at[at_item]), place_at[at_item]]
-    matches = pa.StructArray.from_arrays(fields, ["start", "length", "item_id", "item_start"])
-    return [np.diff(shard.offsets), lists(match_offsets, matches)]
-
-
-def _search(documents: DataFrame, items: _Items, window_words: int) -> DataFrame:
-    """Per row: its `key`, `n_words` and `matches` with one block of items."""
-    schema = f"n_words bigint, matches {_MATCHES}"
-    return map_texts(keyed_texts(documents), lambda texts: _search_shard(texts, items, window_words), schema)
+    def build(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in incoming:
+            for rows in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), shard_bytes):
+                keys, shard = batch["key"][rows], Shard.of(batch["text"][rows])
+                parts = keys, shard.vocabulary.cast(pa.string()), shard.offsets, shard.index.symbols, shard.index.order
+                yield pa.record_batch({str(n): lists(offsets_of([len(part)]), part) for n, part in enumerate(parts)})
+
+    return materialize(keyed_texts(documents).mapInArrow(build, _SHARDS))
+
+
+def _search_stored(shards: DataFrame, items: _Items, window_words: int) -> DataFrame:
+    def search(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in incoming:
+            for row in range(batch.num_rows):
+                keys, vocabulary, *numbers = (column[row].values for column in batch.columns)
+                offsets, symbols, order = (values.to_numpy() for values in numbers)
+                found = _findings(Shard(vocabulary, offsets, SuffixArray(symbols, order)), items, window_words)
+                yield pa.record_batch([keys, *found], ["key", "n_words", "passages", "matches"])
+
+    return shards.mapInArrow(search, f"key {_KEY}, {_FINDINGS}")
+
+
+def _passes(documents: DataFrame, blocks: Iterator[_Items], window_words: int) -> Iterator[DataFrame]:
+    """For each block of items, every row's `key` and findings. No suffix array is built twice."""
+    opening = list(islice(blocks, 2))
+    if len(opening) == 1:
+        texts = keyed_texts(documents)
+        yield batches.map_texts(texts, lambda some: _findings(Shard.of(some), opening[0], window_words), _FINDINGS)
+    else:
+        shards = _stored_shards(documents)
+        yield from (_search_stored(shards, items, window_words) for items in chain(opening, blocks))
 
 
 def _is_clean(text: Column, items: _Items, window_words: int) -> Column:
-    """Whether the text has no match with one block of items."""
+    """Whether the text quotes nothing from one block of items."""
+    shard_bytes = batches.SLICE_BYTES
 
     @F.arrow_udf("boolean")
     def is_clean(texts: pa.Array) -> pa.Array:
-        shards = cut_by_weight(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-        counts = [_search_shard(texts[rows], items, window_words)[1].value_lengths() for rows in shards]
+        shards = (Shard.of(texts[rows]) for rows in cut_by_weight(pc.binary_length(texts).to_numpy(), shard_bytes))
+        counts = [Quotations(shard, items.words, window_words).passages().value_lengths() for shard in shards]
         return pc.equal(pa.chunked_array(counts, pa.int32()).combine_chunks(), 0)
 
     return is_clean(or_empty(text))
@@ -122,16 +117,27 @@ def _check_window(window_words: int) -> None:
         raise ValueError("A window needs at least one word.")
 
 
-def _words_covered(matches: Column) -> Column:
-    """The size of the union of matches that are sorted by their start."""
+def _words_covered(passages: Column) -> Column:
+    """The size of the union of passages that are sorted by their start."""
 
-    def add(seen: Column, match: Column) -> Column:
-        end = F.greatest(seen["end"], match["start"] + match["length"])
-        words = seen["words"] + end - F.greatest(seen["end"], match["start"])
+    def add(seen: Column, passage: Column) -> Column:
+        end = F.greatest(seen["end"], passage["start"] + passage["length"])
+        words = seen["words"] + end - F.greatest(seen["end"], passage["start"])
         return F.struct(words.alias("words"), end.alias("end"))
 
     zero = F.lit(0).cast("bigint")
-    return F.aggregate(matches, F.struct(zero.alias("words"), zero.alias("end")), add)["words"]
+    return F.aggregate(passages, F.struct(zero.alias("words"), zero.alias("end")), add)["words"]
+
+
+def _combined(passes: list[DataFrame]) -> DataFrame:
+    """Every row's findings in all passes."""
+    if len(passes) == 1:
+        return passes[0]
+    types = {"passages": _PASSAGES, "matches": _MATCHES}
+    quoting = stack(*passes).where(F.size("passages") > 0)
+    merged = materialize(quoting.groupBy("key").agg(*[F.flatten(F.collect_set(name)).alias(name) for name in types]))
+    or_none = {name: F.coalesce(name, F.array().cast(kind)) for name, kind in types.items()}
+    return passes[0].drop(*types).join(merged, "key", "left").withColumns(or_none)
 
 
 @tidy_scratch
@@ -141,27 +147,26 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     A passage counts from `window_words` words on, or if it is the whole of a shorter item. Words are runs of ASCII
     letters, digits and non-ASCII characters, with A-Z lower-cased. The result has the row's `key`, `doc_id` and
 
-    - `matches`: each passage at its full `length`, with its `start`, `item_id` and `item_start`, in words from 0;
+    - `matches`: per quoted item one longest passage, by `start`, `length`, `item_id` and `item_start`, in words from 0;
     - `n_words`, `n_hit`, the words inside any passage, and `longest_match`;
     - `item_ids`: the distinct ids of the quoted items, as sorted text; and `contaminated`.
 
     A null text has no words, and an item without words matches nothing. An item without an id contaminates but is
     not listed in `item_ids`. Repeated items count once; repeated documents and null ids pass through.
+    Texts of any length are searched whole. An empty table gives no rows, and an empty benchmark no passages.
     """
     _check_window(window_words)
-    passes = [materialize(_search(documents, items, window_words)) for items in _benchmark_blocks(benchmark)]
-    each_match = stack(*passes).select("key", F.explode("matches").alias("match"))
-    merged = materialize(each_match.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches")))
-    matches = F.coalesce("matches", F.array().cast(_MATCHES))
-    return passes[0].drop("matches").join(merged, "key", "left").select(
+    passes = [materialize(found) for found in _passes(documents, _benchmark_blocks(benchmark), window_words)]
+    matches = F.sort_array(F.array_distinct("matches"))
+    return _combined(passes).withColumn("matches", matches).select(
         "key",
         "key.doc_id",
-        matches.alias("matches"),
+        "matches",
         "n_words",
-        _words_covered(matches).alias("n_hit"),
-        F.coalesce(F.array_max(matches["length"]), F.lit(0)).alias("longest_match"),
-        F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("item_ids"),
-        (F.size(matches) > 0).alias("contaminated"),
+        _words_covered(F.sort_array("passages")).alias("n_hit"),
+        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
+        F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))).alias("item_ids"),
+        (F.size("passages") > 0).alias("contaminated"),
     )
 
 
@@ -169,15 +174,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds no passage.
 
-    The benchmark's first block filters the rows where they lie, so one that has no more costs one scan and no
-    shuffle. Each further block takes a pass that stores only the keys of the rows to remove.
+    A benchmark of one block filters the rows where they lie, with one scan and no shuffle. Of a larger one, each pass
+    stores only the keys of the rows to remove.
     """
     _check_window(window_words)
     blocks = _benchmark_blocks(benchmark)
-    clean = documents.where(_is_clean(documents["text"], next(blocks), window_words))
-    has_match = F.size("matches") > 0
-    further = [materialize(_search(documents, items, window_words).where(has_match).select("key")) for items in blocks]
-    if not further:
-        return clean
-    affected = stack(*further)
-    return clean.join(affected, document_key(clean) == affected["key"], "left_anti")
+    opening = list(islice(blocks, 2))
+    if len(opening) == 1:
+        return documents.where(_is_clean(documents["text"], opening[0], window_words))
+    passes = _passes(documents, chain(opening, blocks), window_words)
+    affected = stack(*[materialize(found.where(F.size("passages") > 0).select("key")) for found in passes])
+    return documents.join(affected, document_key(documents) == affected["key"], "left_anti")

@@ -4,6 +4,8 @@ import numpy as np
 
 from hearthbook.llm.words import run_starts
 
+_SYMBOLS_PER_STEP = 1 << 21
+
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The start of every suffix in ascending order of the suffixes. The last symbol must occur only once.
@@ -29,9 +31,9 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
 class SuffixArray:
     """`order` lists the suffixes of `symbols`, which are not negative, from the smallest to the largest."""
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    def __init__(self, symbols: np.ndarray, order: np.ndarray | None = None) -> None:
         self.symbols = symbols
-        self.order = sort_suffixes(symbols)
+        self.order = sort_suffixes(symbols) if order is None else order
 
     def _bisect(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
         """In each range of `order`, the first suffix whose symbol at `depth` is not below the wanted one."""
@@ -56,3 +58,27 @@ class SuffixArray:
             low[active] = self._bisect(low[active], high[active], depth, wanted)
             high[active] = self._bisect(low[active], high[active], depth, wanted + 1)
         return low, high
+
+    def shared_lengths(self, places: np.ndarray, query: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many symbols agree from each place and start on. The query must end in a symbol that the shard lacks."""
+        lengths, active, reach = np.zeros(len(places), np.int64), np.arange(len(places)), 16
+        while len(active):
+            ahead = lengths[active, None] + np.arange(min(reach, _SYMBOLS_PER_STEP // len(active) + 1))
+            ours = self.symbols.take(places[active, None] + ahead, mode="clip")
+            differs = ours != query.take(starts[active, None] + ahead, mode="clip")
+            has_ended = differs.any(axis=1)
+            lengths[active] += np.where(has_ended, differs.argmax(axis=1), ahead.shape[1])
+            active, reach = active[~has_ended], 2 * reach
+        return lengths
+
+    def ranks(self, query: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Where in `order` each whole suffix of the query would stand, given a range in which that lies."""
+        low, high = low.copy(), high.copy()
+        active = np.arange(len(low))
+        while len(active := active[low[active] < high[active]]):
+            middle = (low[active] + high[active]) // 2
+            shared = self.shared_lengths(self.order[middle], query, starts[active])
+            is_below = self.symbols[self.order[middle] + shared] < query[starts[active] + shared]
+            low[active] = np.where(is_below, middle + 1, low[active])
+            high[active] = np.where(is_below, high[active], middle)
+        return low

@@ -1,16 +1,20 @@
 import random
 import re
 from collections import defaultdict
+from difflib import SequenceMatcher
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthbook.llm import batches, decontamination
 from hearthbook.llm.decontamination import drop_contaminated, find_contamination
 from hearthbook.llm.queries import benchmark_overlap
+from hearthbook.llm.quotations import Quotations, Shard
 from hearthbook.llm.suffix_array import sort_suffixes
+from hearthbook.llm.words import SPLIT_AT_PUNCTUATION, split_words
 from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.scratch import materialize
 from tests.llm.texts import LOWER_ASCII, ODD_TEXTS, documents, prose
@@ -18,7 +22,7 @@ from tests.support import assert_same_rows, rows_of, table_rows
 
 
 def benchmark(spark, rows):
-    return local_frame(spark, rows, "item_id bigint, text string")
+    return local_frame(spark, [(*row, 0, 0) for row in rows], "item_id bigint, text string, size int, key int")
 
 
 def words_of(text):
@@ -55,13 +59,34 @@ def test_matches_have_their_full_length_and_both_places(spark):
     # The two halves of the item end one document and begin the next.
     frame = documents(spark, [*rows, (3, " ".join(item[9:18]))]).coalesce(1).sortWithinPartitions("doc_id")
     found = find_contamination(frame, benchmark(spark, [(7, " ".join(item))]))
-    assert sorted((row.doc_id, row.longest_match, row.matches) for row in found.collect()) == [
-        (1, 17, [(2, 17, "7", 5), (20, 10, "7", 0)]),
-        (2, 0, []),
-        (3, 0, []),
+    assert sorted((row.doc_id, row.n_hit, row.longest_match, row.matches) for row in found.collect()) == [
+        (1, 27, 17, [(2, 17, "7", 5)]),
+        (2, 0, 0, []),
+        (3, 0, 0, []),
     ]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(*[st.lists(st.text("aab", max_size=25), min_size=1, max_size=4)] * 2, st.integers(1, 4))
+def test_each_match_is_the_longest_common_substring(texts, items, width):
+    words = split_words(pa.array(map(" ".join, items)), SPLIT_AT_PUNCTUATION)
+    shard = Shard.of(pa.array(map(" ".join, texts)))
+    found = Quotations(shard, words, width).longest_matches(pa.array(range(len(items))))
+    for text, matches in zip(texts, found.to_pylist(), strict=True):
+        longest = [SequenceMatcher(None, text, item, autojunk=False).find_longest_match().size for item in items]
+        expected = [(n, size) for n, size in enumerate(longest) if size >= min(width, len(items[n])) > 0]
+        assert sorted((match["item_id"], match["length"]) for match in matches) == expected
+        for start, length, item_id, item_start in map(dict.values, matches):
+            assert text[start : start + length] == items[item_id][item_start : item_start + length]
+
+
+def test_megabytes_of_one_word_against_many_items_that_repeat_it(spark):
+    items = [(n, f"item {n} " + "0 " * (10 + n)) for n in range(1, 201)]
+    (row,) = find_contamination(documents(spark, [(1, "0 " * 1_000_000 + "end")]), benchmark(spark, items)).collect()
+    assert (row.n_words, row.n_hit) == (1_000_001, 1_000_000)
+    assert sorted(match.length for match in row.matches) == list(range(11, 211))
+
+
 def test_many_shards_and_benchmark_blocks_equal_a_plain_search(spark, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 400)
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 700)
