@@ -1,12 +1,14 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage before it kept and `sf_dir` is the data
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given. Every stage works on whole texts, however long,
+and gives no rows for an empty table.
 
-Run it as `spark-submit corpus_pipeline.py <data folder> <new output folder>`.
+Run it as `spark-submit corpus_pipeline.py <data folder> <new output folder> [stop word ...]`.
 """
 
 import sys
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +20,16 @@ from hearthbook.llm.personal_data import redact_personal_data
 from hearthbook.llm.quality_rules import drop_low_quality
 from hearthbook.llm.queries import default_vocabulary
 from hearthbook.llm.tables import read_table
+from hearthbook.llm.text_statistics import STOP_WORDS
 from hearthbook.session import build_session
 from hearthbook.toolkit.scratch import materialize, tidy_scratch
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, which null and empty texts do."""
-    return drop_low_quality(docs)
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
+    """Drop the documents that fail a quality rule, which null and empty texts do. Repeated rows all stay or all go."""
+    return drop_low_quality(docs, stop_words=stop_words)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +41,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of `benchmark`. Null texts stay."""
+    """Drop the documents that share ten consecutive words with an item of `benchmark`.
+
+    Null texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring `n_chars` up to date. Every row stays."""
+    """Replace personal data by placeholders, and bring `n_chars` up to date.
+
+    Every row stays, repeated ones too, and a null text stays null.
+    """
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -49,7 +60,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `token_ids` and `n_tokens` of every row. A null text has no tokens."""
+    """`doc_id`, `token_ids` and `n_tokens` of every row, repeated ones too. A null text has no tokens."""
     return encode_documents(docs, default_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
@@ -63,15 +74,19 @@ STAGES = [
 
 
 @tidy_scratch
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+    """Apply the stages to `documents`. Each one's result is written as Parquet to the shared folder and read again.
+
+    Prose is known by its `stop_words`, which by default are English, German, French and Spanish ones.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        settings = {"stop_words": stop_words} if stage is filter_quality else {}
+        docs = materialize(stage(spark, docs, sf_dir, **settings))
     return docs
 
 
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
+    if len(sys.argv) < 3:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    run(build_session(), sys.argv[1], sys.argv[3:] or STOP_WORDS).write.parquet(sys.argv[2])
