@@ -206,7 +206,8 @@ def encode_documents(
     """Per row of (doc_id, text): `doc_id` and the `token_ids` of the whole text. No token is added or cut off.
 
     A null text has no tokens, and null or repeated ids pass through. With `round_trip`, the ids are decoded again
-    in the same pass, as the column `decoded`, so that a run can prove that it lost nothing.
+    in the same pass, as the column `decoded`, so that a run can prove that it lost nothing. An empty table gives no
+    rows.
     """
 
     def encode(texts: pa.Array) -> list:

@@ -180,7 +180,7 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     `component_id` is the smallest id that a chain of alike documents leads to, and that document is `kept`.
     Words end at ASCII white space, and A-Z are lower-cased. A null, empty or blank text is like no other.
     Rows that share an id are one document, whose text is the one with the smallest `text_hash`; `n_rows` counts
-    them. Rows without an id take no part.
+    them. Rows without an id take no part. A text of any length is shingled whole, and an empty table gives no rows.
     """
     texts = keyed_texts(documents).select("key.*", "text").where(F.col("doc_id").isNotNull())
     sketches = materialize(_sketches(texts, minhash))

@@ -193,7 +193,7 @@ def score_documents(documents: DataFrame, corpus: DataFrame | None = None, model
 
     Without a `corpus`, each row is scored against all other rows, since in its own counts it would never back off.
     A copy is such another row. A text without words, or null, has `log_score` 0 and a null `perplexity`. Null and
-    repeated ids pass through.
+    repeated ids pass through. A text of any length is scored whole, and an empty table gives no rows.
     """
     leave_out = corpus is None
     blocks, words = _encode_blocks(documents)

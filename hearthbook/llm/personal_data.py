@@ -114,7 +114,7 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     A span has its `start` and exclusive `end` in code points, its `kind`, `is_seed` and `confidence`. Every seed is
     reported, and seeds of different kinds may overlap. A value that is known anywhere is reported wherever it is a
     token. A null text has no spans. Null and repeated ids pass through, and copies add nothing to a pattern's
-    confidence, since each value counts once.
+    confidence, since each value counts once. A text of any length is searched whole, and an empty table gives no rows.
     """
     scanned = materialize(_scan(documents))
     with_spans = scanned.select("key").join(_spans_by_key(scanned, bootstrap), "key", "left")

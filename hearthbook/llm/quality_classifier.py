@@ -175,7 +175,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, kernel: Kernel = Kern
     """Per row of (doc_id, text): `doc_id` and `score`, the probability that the text would be labelled good.
 
     Only the text enters a score, and a null text counts as empty. Null and repeated ids pass through.
-    See `fit_quality_model` for the labels.
+    A text of any length is measured whole, and an empty table gives no rows. See `fit_quality_model` for the labels.
     """
     statistics = materialize(document_statistics(documents))
     return fit_quality_model(statistics, labels, kernel).score(statistics)

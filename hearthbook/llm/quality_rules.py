@@ -62,6 +62,7 @@ def judge_documents(
     """Per row of (doc_id, text): `doc_id`, the counts of `text_counts`, `failed_rules` and `kept`.
 
     Rows are judged one by one, so repeated rows and null ids pass through as they are. A null text has no words.
+    A text of any length is counted whole, and an empty table gives no rows.
     The default stop words cover English, German, French and Spanish; pass others for other languages.
     """
     verdict = compile_rules(F.col("text"), thresholds, stop_words)

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from hearthbook.toolkit.scratch import materialize
-from tests.llm.texts import ODD_TEXTS, documents, edited, prose
+from tests.llm.texts import FUNCTION_WORDS, ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of
 
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_chars", pa.int64())])
@@ -39,5 +39,20 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
     assert filtered[-1].where("n_chars != length(text) or text like '%10.0.0.1'").isEmpty()
 
 
+def test_each_stage_sees_the_end_of_a_text_of_several_megabytes(spark, tmp_path, library_tokenizer):
+    body, other = prose(1, 400_000), prose(2, 400_000)
+    # The address is made up.
+    texts = [f"{body} jo@mail.example.com", f"{body} end", f"{other} {prose(99, 15)}", prose(3) + " echo" * 500_000]
+    ((doc_id, token_ids),) = rows_of(corpus_pipeline.run(spark, data_folder(tmp_path, texts)), "doc_id", "token_ids")
+    assert (doc_id, library_tokenizer.decode(token_ids) == f"{body} [EMAIL]") == (0, True)
+
+
+def test_prose_in_another_language_stays_with_its_own_stop_words(spark):
+    words = ["и" if word in FUNCTION_WORDS else f"я{word}" for word in prose(1).split()]
+    frame = documents(spark, [(1, " ".join(words))])
+    assert corpus_pipeline.filter_quality(spark, frame, "").isEmpty()
+    assert corpus_pipeline.filter_quality(spark, frame, "", stop_words=["и"]).count() == 1
+
+
 def test_an_empty_table_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).isEmpty()

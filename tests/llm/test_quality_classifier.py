@@ -5,7 +5,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hearthbook.llm.quality_classifier import FourierMap, Kernel, isotonic_fit, score_quality
+from hearthbook.llm.quality_classifier import (
+    STATISTICS,
+    FourierMap,
+    Kernel,
+    fit_quality_model,
+    isotonic_fit,
+    score_quality,
+)
 from hearthbook.llm.queries import quality_scores
 from hearthbook.toolkit.frames import local_frame
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -13,7 +20,7 @@ from tests.support import rows_of, table_rows
 
 
 def labels(spark, rows):
-    return local_frame(spark, rows, "doc_id bigint, quality int")
+    return local_frame(spark, [(*row, 7, 7) for row in rows], "doc_id bigint, quality int, label int, statistics int")
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
@@ -28,6 +35,27 @@ def test_violators_are_pooled_by_weight():
     assert fitted == pytest.approx([0.2, 0.4, 0.4, 0.4, 0.9])
 
 
+def test_the_fit_from_partition_sums_equals_a_dense_one_that_really_leaves_each_row_out(spark):
+    draw, kernel = np.random.default_rng(1), Kernel(bandwidths=(3.0,), features=16)
+    points = draw.normal(size=(120, len(STATISTICS)))
+    marks = (points[:, 0] + draw.normal(size=len(points)) > 0).astype(int)
+    statistics = local_frame(spark, enumerate(points.tolist()), "doc_id bigint, statistics array<double>")
+    model = fit_quality_model(statistics.repartition(3), labels(spark, enumerate(marks.tolist())), kernel)
+
+    mapped = FourierMap.draw(kernel, 3.0, points.mean(axis=0), points.std(axis=0))(pa.array(points.tolist()))
+    penalty = np.sqrt(kernel.ridge) * np.eye(mapped.shape[1])
+
+    def ridge(rows):
+        return np.linalg.lstsq(np.vstack([mapped[rows], penalty]), np.append(marks[rows], 0 * penalty[0]))[0]
+
+    everyone = np.arange(len(points))
+    left_out = np.array([mapped[row] @ ridge(everyone != row) for row in everyone])
+    steps, step_of, sizes = np.unique(left_out.clip(0, 1).round(3), return_inverse=True, return_counts=True)
+    expected = np.interp(mapped @ ridge(everyone), steps, isotonic_fit(np.bincount(step_of, marks) / sizes, sizes))
+    assert model.error == pytest.approx(np.mean((left_out - marks) ** 2))
+    assert [score for _, score in sorted(rows_of(model.score(statistics)))] == pytest.approx(expected, abs=1e-6)
+
+
 def test_held_out_documents_are_scored_well_and_their_labels_are_not_used(spark, sample_dir, tmp_path):
     scores = {row[0]: row[1:] for row in rows_of(quality_scores(spark, sample_dir))}
     truth = {key: quality for key, quality, _ in table_rows(sample_dir, "labels")}
@@ -47,7 +75,7 @@ def test_held_out_documents_are_scored_well_and_their_labels_are_not_used(spark,
 def test_a_rule_that_no_line_can_draw_is_learnt_and_odd_rows_are_scored(spark):
     lengths = [(6, 60, 600)[key % 3] + key % 5 for key in range(150)]
     rows = [(key, prose(key, length)) for key, length in enumerate(lengths)]
-    rows += [*enumerate(ODD_TEXTS, 1_000), (None, "no id"), rows[0]]
+    rows += [*enumerate(ODD_TEXTS, 1_000), (None, "no id"), rows[0], (2_000, prose(1, 400_000))]
     marks = [(key, int(key % 3 == 1)) for key in range(120)] + [(0, 0), (5, None), (None, 1), (9_999, 1)]
     scores = rows_of(score_quality(documents(spark, rows), labels(spark, marks)))
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
