@@ -102,8 +102,11 @@ def read_transactions(
     With a `drop_dir` the downloads need not be imported, and may have any size. The quarantine then only names them.
     """
     files, records, checked = _load_transaction_files(spark, data_dir, drop_dir)
-    quarantine(output_folder(spark, output_dir), files, checked)
-    accepted = transaction_files.accepted_records(records, checked)
+    accepted, _ = run_together(
+        spark,
+        partial(transaction_files.accepted_records, records, checked),
+        partial(quarantine, output_folder(spark, output_dir), files, checked),
+    )
     return accepted.select("file_id", "line_no", "household_id", *transaction_files.TRANSACTION_HEADERS)
 
 

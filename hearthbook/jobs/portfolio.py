@@ -14,12 +14,12 @@ from hearthbook.operators import conservation, holdings, income, positions
 from hearthbook.operators.conservation import Audit
 from hearthbook.plans.books import Portfolios
 from hearthbook.rules import DEFAULT_AS_OF, PORTFOLIO_RULES, PRIMARY, SECONDARY, PortfolioRules
-from hearthbook.sources import broker_files, inbox
+from hearthbook.sources import broker_files, drop_folders, inbox
 from hearthbook.sources.csv_outputs import read_holdings, write_holdings
-from hearthbook.sources.mapping_files import ALLOCATIONS, own_lookup, read_mapping
+from hearthbook.sources.mapping_files import ALLOCATIONS, MAPPING_FILES, own_lookup, read_mapping
 from hearthbook.sources.tables import read_table
 from hearthbook.sources.versions import published_together
-from hearthbook.toolkit.frames import run_together
+from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, materialize_all, output_folder, scratch_scope
 
@@ -33,6 +33,13 @@ class Sync(NamedTuple):
     left_out: DataFrame
 
 
+def files_in_force(files: DataFrame) -> DataFrame:
+    """The files that a sync reads: the newest of each broker kind, and the household's allocation list."""
+    allocation_lists = files.where(F.col("file_name") == MAPPING_FILES[ALLOCATIONS].file_name)
+    chosen = stack(inbox.latest_snapshot(files, inbox.BROKER_KINDS), allocation_lists).select("file_id")
+    return files.join(chosen, "file_id", "left_semi")
+
+
 def _position_lines(files: DataFrame) -> DataFrame:
     return positions.union_positions(
         broker_files.read_sectioned_positions(files).withColumn("broker", F.lit(PRIMARY)),
@@ -82,9 +89,12 @@ def sync_files(
     return Sync(picked, status, built, left_out)
 
 
-def _sync_inbox(spark: SparkSession, data_dir: str, rules: PortfolioRules, audit: Audit | None = None) -> Sync:
-    tables = ("inbox_files", "account_filters", "allocation_map")
-    return sync_files(*[read_table(spark, data_dir, name) for name in tables], rules, audit)
+def _sync_inbox(
+    spark: SparkSession, data_dir: str, rules: PortfolioRules, audit: Audit | None = None, drop_dir: str | None = None
+) -> Sync:
+    table = partial(read_table, spark, data_dir)
+    files = drop_folders.open_folders(spark, drop_dir, files_in_force) if drop_dir else table("inbox_files")
+    return sync_files(files, table("account_filters"), table("allocation_map"), rules, audit)
 
 
 @scratch_scope()
@@ -96,15 +106,16 @@ def portfolio_sync(
     rules: PortfolioRules = PORTFOLIO_RULES,
     run_id: str | None = None,
     by_household: bool = False,
+    drop_dir: str | None = None,
 ) -> DataFrame:
     """Turn the newest downloads in the drop folders into the holdings snapshot of `as_of`, and return it.
 
     A household with a missing or invalid file gets no rows; the job's status table says why. The lines that are no
     part of any holding are listed in `LEFT_OUT_OF_HOLDINGS`. Nothing is published unless the money adds up; see
-    `check_balance`.
+    `check_balance`. With a `drop_dir` the files are read from there, and need not be imported.
     """
     root, audit = output_folder(spark, output_dir), Audit(conservation.portfolio_tallies())
-    sync = _sync_inbox(spark, data_dir, rules, audit)
+    sync = _sync_inbox(spark, data_dir, rules, audit, drop_dir)
     done = sync.status.where(F.col("status") == DONE)
     with published_together():
         run_together(

@@ -41,13 +41,15 @@ def refresh_households(
     run_id: str | None = None,
     strict: bool = False,
     by_household: bool = False,
+    drop_dir: str | None = None,
 ) -> DataFrame:
     """Run the chosen jobs side by side, and return each household's outcome in each.
 
     If one job breaks, the other still finishes before the error is raised. A restart with the same `run_id`
     runs only the jobs that had not finished. Failed households are logged, or with `strict` raised as
     `HouseholdsFailed` once all outputs are written. A job whose money does not add up publishes nothing and raises
-    `Unbalanced`; `by_household` records that account for every household.
+    `Unbalanced`; `by_household` records that account for every household. With a `drop_dir` the files are read
+    from there, and need not be imported.
     """
     if not jobs or not set(jobs) <= set(JOBS):
         raise ValueError(f"Choose one or more of the jobs {sorted(JOBS)}, not {list(jobs)}.")
@@ -60,7 +62,7 @@ def refresh_households(
     def finish(job: str) -> DataFrame:
         if outcomes_of(job).isEmpty():
             with scratch_scope():
-                JOBS[job](spark, data_dir, root, as_of, run_id=run, by_household=by_household)
+                JOBS[job](spark, data_dir, root, as_of, run_id=run, by_household=by_household, drop_dir=drop_dir)
         return outcomes_of(job)
 
     finished = run_together(spark, *[partial(finish, job) for job in dict.fromkeys(jobs)])
@@ -79,6 +81,7 @@ def reconcile_refresh(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     run_id: str | None = None,
+    drop_dir: str | None = None,
 ) -> DataFrame:
     """Refresh all households, and account for every downloaded line and dollar of those that are done.
 
@@ -86,6 +89,6 @@ def reconcile_refresh(
     and the `ledger`. What came in equals what was left out plus what came out, each measured on its own.
     """
     root, run = output_folder(spark, output_dir), run_id or uuid4().hex
-    refresh_households(spark, data_dir, root, as_of, run_id=run, by_household=True)
+    refresh_households(spark, data_dir, root, as_of, run_id=run, by_household=True, drop_dir=drop_dir)
     accounts = stack(*[table.read(spark, root) for table in HOUSEHOLD_ACCOUNTS.values()])
     return accounts.where(F.col("run_id") == run).select("household_id", "flow", *FIGURES)

@@ -270,7 +270,8 @@ class DownloadedBudgets(Budgets):
         if not self.drop_dir:
             return self.table("inbox_files")
         lookups = [lookup.file_name for lookup in mapping_files.MAPPING_FILES.values()]
-        return drop_folders.open_folders(self.spark, self.drop_dir, [*lookups, *budget_sheets.SHEET_FILES.values()])
+        is_hand_kept = F.col("file_name").isin(*lookups, *budget_sheets.SHEET_FILES.values())
+        return drop_folders.open_folders(self.spark, self.drop_dir, lambda listed: listed.where(is_hand_kept))
 
     @step
     def records(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location
-from hearthbook.toolkit.frames import local_frame, stack
+from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.scratch import materialize_batches, scratch_folder
 
 FILES_PER_BATCH = 50_000
@@ -95,10 +95,14 @@ def read_files(listed: DataFrame, drop_dir: str) -> DataFrame:
     return found.fillna({"content": ""})
 
 
-def open_folders(spark: SparkSession, drop_dir: str, small_files: Iterable[str] = ()) -> DataFrame:
-    """The folders in the layout of `inbox_files`, without importing them. Only the named files have their content."""
+def open_folders(
+    spark: SparkSession, drop_dir: str, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The folders in the layout of `inbox_files`, without importing them.
+
+    Only the files that `choose` picks from the listing have their content.
+    """
     listed = list_files(spark, drop_dir)
-    if not (names := list(small_files)):
+    if choose is None:
         return listed.withColumn("content", F.lit(None).cast("string"))
-    is_small = F.col("file_name").isin(names)
-    return stack(listed.where(~is_small), read_files(listed.where(is_small), drop_dir))
+    return listed.join(read_files(choose(listed), drop_dir).select("file_id", "content"), "file_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.jobs.outputs import HOLDINGS_SCHEMA, STATUS_SCHEMA
-from hearthbook.jobs.portfolio import sync_files
+from hearthbook.jobs.portfolio import files_in_force, sync_files
 from hearthbook.operators.exports import pair_downloads
 from hearthbook.operators.positions import from_broker
 from hearthbook.rules import PORTFOLIO_RULES, PRIMARY, PortfolioRules
@@ -47,13 +47,6 @@ def _latest_states(files: DataFrame) -> DataFrame:
     return first_per_key(files, ["file_id"], -F.col("import_no")).select(*FILES_IN_FORCE.columns)
 
 
-def _in_force(files: DataFrame) -> DataFrame:
-    """The files that a sync reads: the newest of each broker kind, and the household's allocation list."""
-    allocation_lists = files.where(F.col("file_name") == MAPPING_FILES[ALLOCATIONS].file_name)
-    chosen = stack(inbox.latest_snapshot(files, inbox.BROKER_KINDS), allocation_lists).select("file_id")
-    return files.join(chosen, "file_id", "left_semi")
-
-
 def stream_portfolio_sync(
     spark: SparkSession,
     data_dir: str,
@@ -73,7 +66,7 @@ def stream_portfolio_sync(
         arrived = materialize(_latest_states(batch))
         touched = arrived.select("household_id").distinct()
         kept = rows_of_households(FILES_IN_FORCE, root, arrived)
-        files = materialize(_in_force(arrived.unionByName(kept.join(arrived, "file_id", "left_anti"))))
+        files = materialize(files_in_force(arrived.unionByName(kept.join(arrived, "file_id", "left_anti"))))
         sync = sync_files(files, table("account_filters"), table("allocation_map"), rules)
         run_together(
             spark,

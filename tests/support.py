@@ -67,9 +67,14 @@ def frame(spark, name, rows):
 
 def sql_rows(folder, name, **replaced):
     """The rows of a SQL definition over a data folder, with some tables replaced by the given rows."""
-    statement = definitions.statement(name)
+    return statement_rows(folder, definitions.statement(name), **replaced)
+
+
+def statement_rows(folder, statement, **replaced):
+    """`sql_rows` for any statement."""
+    tables = {*replaced, *(path.stem for path in Path(folder).glob("*.parquet"))}
     with duckdb.connect(config={"threads": 2}) as database:
-        for table in set(SCHEMAS) & set(re.findall(r"\w+", statement)):
+        for table in tables & set(re.findall(r"\w+", statement)):
             if table in replaced:
                 database.register(table, arrow_table(table, replaced[table]))
             else:

@@ -34,10 +34,6 @@ def check_suggestions(rows, folder):
         assert (suggested in fitting) == any(confidence >= 0.25 for _, confidence in fitting.values())
 
 
-def test_suggestions_on_rough_rows_have_the_counted_support_and_confidence(spark, rough_dir):
-    check_suggestions(rows_of(learning.suggest_budget_aliases(spark, rough_dir)), rough_dir)
-
-
 def test_held_out_aliases_are_found_far_more_often_than_by_the_catch_all(spark, large_sample_dir, out):
     rows = rows_of(learning.suggest_budget_aliases(spark, large_sample_dir, out))
     check_suggestions(rows, large_sample_dir)

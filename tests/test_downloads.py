@@ -1,9 +1,11 @@
 """Downloads read from real folders, on a store that only Hadoop's file system can open. All files are made up."""
 
+from decimal import Decimal
 from hashlib import sha256
 
-from hearthbook.jobs import budget, loading, outputs
+from hearthbook.jobs import loading, outputs, refresh
 from hearthbook.sources import drop_folders, transaction_files
+from hearthbook.sources.csv_outputs import read_holdings
 from hearthbook.sources.inbox import TRANSACTIONS
 from hearthbook.toolkit.scratch import materialize
 from tests import household, inbox_model
@@ -57,17 +59,16 @@ def test_a_large_download_is_never_one_cell_and_its_last_line_can_reject_it(spar
     assert not any("binaryFile" in plan for plan in plans)
 
 
-def test_a_year_is_closed_straight_from_the_folders(spark, tmp_path, remote_path, out):
+def test_a_refresh_runs_straight_from_the_folders(spark, tmp_path, remote_path, out):
     own = {
         "category_type_mapping.csv": "Category,Type\nGroceries,Expense\nMystery,Expense\n",
         "budget_expense.csv": "Line\nGroceries\nOthers\n",
     }
     lay_out(tmp_path, [*household.drop_folder(1), *[(0, 1, name, 0, text) for name, text in own.items()]])
-    ledger = budget.close_budget_year(spark, remote_path, out, drop_dir=f"{remote_path}/drop")
-    assert {line: float(amount) for line, amount in rows_of(ledger, "budget_line", "amount")} == {
-        "Groceries": 5_700.01,
-        "Others": 3_000,
-    }
+    refresh.refresh_households(spark, remote_path, out, drop_dir=f"{remote_path}/drop", strict=True)
+    ledger = outputs.LEDGER.read(spark, out).select("budget_line", "amount")
+    assert_same_rows(ledger, [("Groceries", Decimal("5700.01")), ("Others", 3_000)])
+    assert_same_rows(read_holdings(spark, out).groupBy().sum("market_value"), [(25_500,)])
 
 
 def test_an_import_takes_every_file_from_such_a_store(spark, tmp_path, remote_path):
