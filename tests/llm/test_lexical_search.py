@@ -14,7 +14,7 @@ from hearthbook.llm import k2_treap, lexical_search
 from hearthbook.llm.lexical_search import index_documents, search
 from hearthbook.llm.queries import benchmark_neighbours
 from tests.llm.texts import LOWER_ASCII, ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sql_rows
 
 
 def terms_of(text):
@@ -83,7 +83,9 @@ def test_the_descent_finds_the_best_columns(monkeypatch, shape, per_step, open_p
 
 def test_the_supplied_benchmark_against_all_documents(spark, sample_dir, sample_texts):
     items = zip(*pq.read_table(f"{sample_dir}/benchmark.parquet", columns=["item_id", "text"]).to_pydict().values())
-    assert_same_rows(benchmark_neighbours(spark, sample_dir), brute_force(sample_texts.items(), items))
+    expected = sorted(brute_force(sample_texts.items(), items))
+    assert sorted(sql_rows(sample_dir, "benchmark_neighbours")) == expected
+    assert_same_rows(benchmark_neighbours(spark, sample_dir), expected)
 
 
 def test_ties_and_odd_rows_over_many_shards_and_blocks(spark, monkeypatch, tmp_path):
