@@ -7,17 +7,23 @@ A corpus has several n-grams per word, so the relations travel in packed form. D
 and one row holds a block's distinct n-grams of one shard. However frequent an n-gram is, it therefore reaches its
 shard once per block. The shards are worked through in a few passes, and each releases its shuffle
 files and its part of the table before the next begins.
+
+Blocks and shards both grow with the corpus, yet no block is cut into more than about `FAN_OUT` rows. Where there are
+more shards, rows first go to wider ranges of hashes. Those of many blocks are merged there and cut finer, and the
+counts come back the same way. So the rows stay large, and their number grows with the corpus, not with its square.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthbook.llm.batches import SLICE_BYTES, cut_by_weight, lists, offsets_of
@@ -29,9 +35,12 @@ from hearthbook.toolkit.scratch import materialize, tidy_scratch
 
 # The number of shards grows with the corpus, so that a task never holds many more n-grams than this.
 SHARD_NGRAMS = 1 << 20
+FAN_OUT = 256
 
 _HASH_RANGE = 1 << 63
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, words binary, vocabulary binary"
+_GRAMS = "shard bigint, block bigint, grams array<bigint>"
+_JOINED = "shard bigint, block bigint, counts array<bigint>"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backed_off bigint, log_score double"
 
 
@@ -51,6 +60,13 @@ class Backoff:
             raise ValueError(f"Out of range: {self}")
 
 
+class _Level(NamedTuple):
+    """One step on the way to the shards: blocks are merged into `n_blocks`, and cut into ranges of hashes this wide."""
+
+    n_blocks: int
+    width: int
+
+
 def _store(frame: DataFrame) -> DataFrame:
     """`materialize`, and release the shuffle files at once instead of at some later garbage collection."""
     with changed_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
@@ -89,25 +105,43 @@ def _block_ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Iterator[tupl
         yield is_complete, (hashes[is_complete] >> np.uint64(1)).view(np.int64)
 
 
-def _explode(blocks: DataFrame, order: int, shards: range, shard_width: int) -> DataFrame:
-    """(shard, block, grams, counts): each block's distinct n-grams in those shards, ascending, and their counts."""
-    lowest, highest = shards.start * shard_width, min(shards.stop * shard_width, _HASH_RANGE) - 1
+def _cut_into_rows(block: pa.Scalar, grams: np.ndarray, counts: np.ndarray, width: int) -> dict:
+    present, sizes = np.unique(grams.view(np.uint64) // width, return_counts=True)
+    return {
+        "shard": present.astype(np.int64),
+        "block": pa.repeat(block, len(present)),
+        "grams": lists(offsets_of(sizes), grams),
+        "counts": lists(offsets_of(sizes), counts),
+    }
+
+
+def _explode(blocks: DataFrame, order: int, hashes: range, width: int) -> DataFrame:
+    """(shard, block, grams, counts): each block's distinct n-grams among those hashes, ascending, and their counts."""
+    lowest, highest = hashes.start, min(hashes.stop, _HASH_RANGE) - 1
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             in_pass = [grams[(grams >= lowest) & (grams <= highest)] for _, grams in _block_ngrams(block, order)]
             grams, counts = np.unique(np.concatenate(in_pass), return_counts=True)
-            present, sizes = np.unique(grams.view(np.uint64) // shard_width, return_counts=True)
-            rows = {
-                "shard": present.astype(np.int64),
-                "block": pa.repeat(block["block"][0], len(present)),
-                "grams": lists(offsets_of(sizes), grams),
-                "counts": lists(offsets_of(sizes), counts.astype(np.int32)),
-            }
-            yield pa.record_batch(rows)
+            yield pa.record_batch(_cut_into_rows(block["block"][0], grams, counts.astype(np.int32), width))
+
+    return blocks.drop("doc_ids").mapInArrow(explode, f"{_GRAMS}, counts array<int>")
 
-    schema = "shard bigint, block bigint, grams array<bigint>, counts array<int>"
-    return blocks.drop("doc_ids").mapInArrow(explode, schema)
+
+def _by_merged_block(exploded: DataFrame, level: _Level) -> GroupedData:
+    return exploded.withColumn("merged", F.pmod(F.xxhash64("block"), F.lit(level.n_blocks))).groupBy("shard", "merged")
+
+
+def _merge_blocks(exploded: DataFrame, level: _Level) -> DataFrame:
+    """The same n-grams in the fewer blocks and narrower shards of the next level, with their counts summed."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        grams, place = np.unique(pc.list_flatten(rows["grams"]).to_numpy(), return_inverse=True)
+        counts = np.zeros(len(grams), np.int64)
+        np.add.at(counts, place, pc.list_flatten(rows["counts"]).to_numpy().astype(np.int64))
+        return pa.table(_cut_into_rows(rows["merged"][0], grams, counts, level.width))
+
+    return _by_merged_block(exploded, level).applyInArrow(merge, f"{_GRAMS}, counts array<bigint>")
 
 
 def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
@@ -123,17 +157,28 @@ def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
     return exploded.groupBy("shard").applyInArrow(count, "shard bigint, gram bigint, count bigint")
 
 
-def _join_counts(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
+def _answered(asked: pa.Table, counts: pa.ChunkedArray) -> pa.Table:
+    offsets = offsets_of(pc.list_value_length(asked["grams"]).to_numpy())
+    return asked.select(["shard", "block"]).append_column("counts", lists(offsets, counts.combine_chunks()))
+
+
+def _join_counts(exploded: DataFrame, count_table: DataFrame, levels: Sequence[_Level]) -> DataFrame:
     """(shard, block, counts): the left join of the exploded n-grams to the table, with 0 for those it lacks."""
 
     def join(asked: pa.Table, known: pa.Table) -> pa.Table:
         found_at = pc.index_in(pc.list_flatten(asked["grams"]), known["gram"].combine_chunks())
-        counts = known["count"].take(found_at).fill_null(0).combine_chunks()
-        offsets = offsets_of(pc.list_value_length(asked["grams"]).to_numpy())
-        return pa.table({"shard": asked["shard"], "block": asked["block"], "counts": lists(offsets, counts)})
+        return _answered(asked, known["count"].take(found_at).fill_null(0))
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        _, place = np.unique(pc.list_flatten(asked["grams"]).to_numpy(), return_inverse=True)
+        return _answered(asked, pc.list_flatten(answers.sort_by("shard")["counts"]).take(place))
 
-    by_shard = exploded.drop("counts").groupBy("shard").cogroup(count_table.groupBy("shard"))
-    return by_shard.applyInArrow(join, "shard bigint, block bigint, counts array<bigint>")
+    if not levels:
+        by_shard = exploded.drop("counts").groupBy("shard").cogroup(count_table.groupBy("shard"))
+        return by_shard.applyInArrow(join, _JOINED)
+    finer = _store(_join_counts(_merge_blocks(exploded, levels[0]), count_table, levels[1:]))
+    answers = finer.withColumn("wider", F.expr(f"shard DIV {FAN_OUT}")).groupBy("wider", "block")
+    return _by_merged_block(exploded.drop("counts"), levels[0]).cogroup(answers).applyInArrow(hand_back, _JOINED)
 
 
 def _counts_by_word(block: pa.Table, joined: pa.Table, order: int, leave_out: bool) -> Iterator[np.ndarray]:
@@ -201,16 +246,22 @@ def score_documents(documents: DataFrame, corpus: DataFrame | None = None, model
     needed = math.ceil(model.order * max(words, corpus_words) / SHARD_NGRAMS / model.passes)
     per_pass = max(needed, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard_width = -(-_HASH_RANGE // (per_pass * model.passes))
+    # A range that spans so many shards is merged into as many blocks, which keeps a task's n-grams near a shard's.
+    levels, span = [], 1
+    while span * FAN_OUT < per_pass:
+        levels, span = [_Level(span * FAN_OUT, span * shard_width), *levels], span * FAN_OUT
 
     @tidy_scratch
-    def join_pass(shards: range) -> DataFrame:
+    def join_pass(number: int) -> DataFrame:
+        hashes = range(number * per_pass * shard_width, (number + 1) * per_pass * shard_width)
+        counted, asked = (_explode(part, model.order, hashes, span * shard_width) for part in (corpus_blocks, blocks))
         # An n-gram that occurs once occurs in no other row, so leaving rows out has no use for it.
-        table = _count_table(_explode(corpus_blocks, model.order, shards, shard_width), min_count=1 + leave_out)
-        return _store(_join_counts(_explode(blocks, model.order, shards, shard_width), _store(table)))
+        table = _count_table(reduce(_merge_blocks, levels, counted), min_count=1 + leave_out)
+        return _store(_join_counts(asked, _store(table), levels))
 
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
         return _score_block(block, joined, model, corpus_words, leave_out)
 
-    joined = stack(*[join_pass(range(index * per_pass, (index + 1) * per_pass)) for index in range(model.passes)])
+    joined = stack(*map(join_pass, range(model.passes)))
     scores = blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
     return _store(scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words"))))

@@ -48,6 +48,14 @@ def test_many_blocks_and_shards_and_odd_rows_equal_a_plain_count(spark, monkeypa
     assert_same_rows(scores, left_out_scores(rows, 4, 0.5))
 
 
+def test_counts_that_travel_through_several_levels_equal_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "SLICE_BYTES", 100)
+    monkeypatch.setattr(ngram_scores, "FAN_OUT", 2)
+    draw = random.Random(2)
+    rows = [(length, " ".join(draw.choices("abcdef", k=length))) for length in range(60)]
+    assert_same_rows(score_documents(documents(spark, rows), model=Backoff(passes=2)), left_out_scores(rows))
+
+
 def test_the_sample_equals_a_plain_count(spark, sample_dir, sample_texts):
     assert_same_rows(language_model_scores(spark, sample_dir), left_out_scores(sample_texts.items()))
 
