@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.bpe import Vocabulary, encode_documents
+from hearthbook.llm.chat_windows import digest_windows, format_conversations
+from hearthbook.llm.conversation_repair import repair_conversations, summarize_repairs
 from hearthbook.llm.decontamination import find_contamination
 from hearthbook.llm.identifiers import KINDS
 from hearthbook.llm.lexical_search import index_documents, search
@@ -107,6 +109,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def chat_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """What can be read back from each conversation's training windows."""
+    conversations = read_table(spark, data_dir, "conversations")
+    return digest_windows(format_conversations(conversations, default_vocabulary(tokenizer_dir)))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that mend it."""
+    return summarize_repairs(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are quoted from the benchmark, and from how many items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 from hearthbook.llm import chat_windows
 from hearthbook.llm.chat_template import parse_turns, render_turn
 from hearthbook.llm.chat_windows import Budget, choose_windows, digest_windows, format_conversations
+from hearthbook.llm.queries import chat_digests
 from hearthbook.toolkit import ranking
 from hearthbook.toolkit.frames import local_frame
 from tests.llm.texts import ODD_TEXTS, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table_rows
 
 TRICKY = st.lists(st.sampled_from(["<", "|", "\\", "\n", "%0A", "a", "<|im_end|>", "<|im_start|>"])).map("".join)
 
@@ -102,5 +103,13 @@ def test_digests_do_not_depend_on_where_the_windows_lie(spark, vocabulary):
         assert_same_rows(digests, [plain_digest(*talk) for talk in talks.items()])
 
 
+def test_the_supplied_conversations_are_read_back_whole(spark, sample_dir):
+    talks = {}
+    for conv_id, _, *turn in sorted(table_rows(sample_dir, "conversations")):
+        talks.setdefault(conv_id, []).append(turn)
+    digests = chat_digests(spark, sample_dir).drop("formatted_chars", "n_windows")
+    assert_same_rows(digests, [plain_digest(*talk) for talk in talks.items()])
+
+
 def test_an_empty_table_has_no_windows(spark, vocabulary):
     assert digest_windows(format_conversations(conversations(spark, []), vocabulary)).isEmpty()

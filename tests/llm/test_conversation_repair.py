@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hearthbook.llm import conversation_repair
 from hearthbook.llm.conversation_repair import repair_conversations, summarize_repairs
 from hearthbook.llm.derivations import Deduction, finalised_items
+from hearthbook.llm.queries import conversation_repairs
 from hearthbook.llm.turn_edits import EditCosts
 from hearthbook.toolkit.frames import local_frame
 from tests.llm.repair_model import summaries
 from tests.llm.texts import ODD_TEXTS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_rows
 
 ROLES = ["user", "assistant"] * 3 + ["system", "tool", "agent", "User", "", None]
 
@@ -74,6 +75,10 @@ def test_odd_rows_and_conversations_without_any(spark):
     assert summarize_repairs(repair_conversations(conversations(spark, []))).isEmpty()
 
 
+def test_the_supplied_conversations(spark, sample_dir):
+    assert_same_rows(conversation_repairs(spark, sample_dir), summaries(table_rows(sample_dir, "conversations")))
+
+
 def test_costs_decide_between_deleting_and_answering(spark):
     lone = conversations(spark, [(1, 0, "user", "Anyone?")])
     assert rows_of(repair_conversations(lone), "audit") == [("KI",)]

@@ -1,13 +1,16 @@
 """All addresses and numbers in these tests are made up."""
 
+import random
 import re
 import time
+from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthbook.llm.identifiers import find_mentions
+from hearthbook.llm.identifiers import KINDS, find_mentions
 from hearthbook.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from hearthbook.llm.queries import personal_data_spans
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -80,6 +83,44 @@ def test_contexts_discover_a_new_format_which_then_vouches_for_its_shape(spark):
     assert discovered(rounds=3) == by_context | {("phone", "0171/99999")}
 
 
+def plain_rounds(mentions, bootstrap):
+    """The confidence and kind of every known value, by voting on plain sets."""
+    members, ruled_out = defaultdict(set), {mention["value"]: mention["ruled_out"] for mention in mentions}
+    for mention in mentions:
+        for pattern in mention["patterns"]:
+            members[pattern].add(mention["value"])
+    known = {mention["value"]: (1.0, mention["seed_kind"]) for mention in mentions if mention["seed_kind"]}
+    shares = {kind: list(known.values()).count((1.0, kind)) / (len(ruled_out) + 1) for kind in KINDS}
+    for _ in range(bootstrap.rounds):
+        votes = []
+        for values in members.values():
+            for kind, share in shares.items():
+                support = sum(known[value][0] for value in values & known.keys() if known[value][1] == kind)
+                confidence = (support / (len(values) + bootstrap.doubt) - share) / (1 - share)
+                possible = [value for value in values - known.keys() if kind not in ruled_out[value]]
+                votes += [(value, (confidence, kind)) for value in possible if confidence >= bootstrap.min_confidence]
+        known |= dict(sorted(votes))
+    return known
+
+
+def test_the_rounds_equal_plain_voting_on_a_random_corpus(spark):
+    draw, bootstrap = random.Random(1), Bootstrap(min_confidence=0.05)
+    # Made-up identifiers. Each context takes two neighbouring formats, so confidence has to travel along the row.
+    formats = ["u{}@example.com", "u{}@intranet", "ticket-{}", "code:{}", "host/{}", "10.0.1.{}"]
+    texts = []
+    for n in range(250):
+        lead = draw.randrange(5)
+        value = draw.choices(formats[lead : lead + 2], [3, 1] if lead < 3 else [1, 3])[0].format(n)
+        texts.append(f"{'abcde'[lead] * 4} {value}")
+    mentions = [(n, mention) for n, text in enumerate(texts) for mention in find_mentions(text)]
+    known = plain_rounds([mention for _, mention in mentions], bootstrap)
+    expected = {n: known[mention["value"]] for n, mention in mentions if mention["value"] in known}
+    found = find_personal_data(documents(spark, enumerate(texts)), bootstrap).selectExpr("doc_id", "inline(spans)")
+    rows = rows_of(found, "doc_id", "confidence", "kind")
+    assert {n: (pytest.approx(confidence, abs=1e-5), kind) for n, confidence, kind in rows} == expected
+    assert len(set(expected.values())) > 4 and len(expected) < len(texts)
+
+
 def test_redaction_replaces_spans_and_keeps_every_row_and_column(spark):
     cases = [
         (1, "😀 jo@mail.example.com or 10.1.2.3.", "😀 [EMAIL] or [IP]."),
