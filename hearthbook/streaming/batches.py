@@ -5,12 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.session import changed_settings
 from hearthbook.sources.versions import Table
 from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, scratch_scope
 
-# The ids of up to this many households are handed to the scan. More would touch most of its pages anyway.
-MAX_PUSHED_HOUSEHOLDS = 10_000
+# Spark hands a list of values to Parquet one by one only up to this setting's length, and a longer one as its range.
+_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
+_IDS_PER_LIST = 100
+# A batch with more households than fill so many lists would touch most pages anyway.
+MAX_PUSHED_LISTS = 50
 
 
 def process_available(stream: DataFrame, root: str, name: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
@@ -20,7 +24,7 @@ def process_available(stream: DataFrame, root: str, name: str, apply_batch: Call
     """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+        with scratch_scope(), changed_settings(batch.sparkSession, {_LIST_LENGTH: str(_IDS_PER_LIST)}):
             apply_batch(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(availableNow=True)
@@ -42,7 +46,9 @@ def append_once(table: Table, root: str, rows: DataFrame, batch_id: int) -> Data
 def rows_of_households(table: Table, root: str, arrived: DataFrame) -> DataFrame:
     """The rows that a sharded table holds for a batch's households. If it is sorted by them, few others are read."""
     households = arrived.select("household_id").dropna().distinct()
-    ids = [str(household_id) for (household_id,) in households.limit(MAX_PUSHED_HOUSEHOLDS + 1).collect()]
-    if 0 < len(ids) <= MAX_PUSHED_HOUSEHOLDS:
-        return table.read_shards_of(root, arrived, where=F.expr(f"household_id IN ({', '.join(ids)})"))
+    length = int(arrived.sparkSession.conf.get(_LIST_LENGTH))
+    ids = [str(household_id) for (household_id,) in households.limit(length * MAX_PUSHED_LISTS + 1).collect()]
+    if 0 < len(ids) <= length * MAX_PUSHED_LISTS:
+        lists = [f"household_id IN ({', '.join(ids[first : first + length])})" for first in range(0, len(ids), length)]
+        return table.read_shards_of(root, arrived, where=F.expr(" OR ".join(lists)))
     return join_lookup(table.read_shards_of(root, arrived), households, ["household_id"], "left_semi")
