@@ -26,15 +26,18 @@ def nearest_correlation(matrix: np.ndarray, tolerance: float = 1e-9) -> np.ndarr
 
     Each round drops the negative eigenvalues and then restores the diagonal. Dykstra's correction, without which that
     would end at a valid matrix but not at the nearest, leaves only the summed changes of the diagonal to carry along.
+    Those get momentum for as long as they keep their direction, which saves most of the rounds.
     """
     if np.linalg.eigvalsh(matrix)[0] >= -tolerance:
         return matrix
-    shift, shortfall = np.zeros(len(matrix)), np.ones(len(matrix))
+    shift, momentum, shortfall, streak = np.zeros(len(matrix)), 0.0, np.ones(len(matrix)), 0
     while np.abs(shortfall).max() > tolerance:
-        values, vectors = np.linalg.eigh(matrix + np.diag(shift))
+        values, vectors = np.linalg.eigh(matrix + np.diag(shift + momentum))
         factors = vectors * np.sqrt(np.maximum(values, 0))
         shortfall = 1 - (factors * factors).sum(axis=1)
-        shift += shortfall
+        change = momentum + shortfall
+        streak = streak + 1 if change @ shortfall > 0 else 0
+        shift, momentum = shift + change, change * streak / (streak + 3)
     factors /= np.linalg.norm(factors, axis=1, keepdims=True)
     return np.clip(factors @ factors.T, -1, 1)
 
