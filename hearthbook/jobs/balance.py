@@ -17,7 +17,13 @@ class Unbalanced(Exception):
 
 
 def check_balance(
-    root: str, job: str, audit: Audit, done: DataFrame, as_of: date, run_id: str | None, by_household: bool
+    root: str,
+    job: str,
+    audit: Audit,
+    done: DataFrame,
+    as_of: date | None = None,
+    run_id: str | None = None,
+    by_household: bool = False,
 ) -> None:
     """Record a run's totals, and raise `Unbalanced` if the account of any household does not add up.
 

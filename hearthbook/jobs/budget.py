@@ -13,7 +13,7 @@ from hearthbook.jobs.loading import quarantine
 from hearthbook.jobs.status import household_status, write_status
 from hearthbook.operators import line_identity
 from hearthbook.operators.cash_flow import ledger_totals
-from hearthbook.operators.conservation import Audit, budget_tallies
+from hearthbook.operators.conservation import Audit, backfill_tallies, budget_tallies
 from hearthbook.operators.line_identity import SHEET, SHEET_YEAR
 from hearthbook.plans.books import Budgets, DownloadedBudgets, Sheets
 from hearthbook.rules import DEFAULT_AS_OF, OUTLIER_RULES, OutlierRules
@@ -105,8 +105,13 @@ def backfill(root: str, book: Budgets) -> DataFrame:
 
 @tidy_scratch
 def backfill_budget_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Book every loaded year of transactions into the ledgers, write them, and return them."""
-    return backfill(outputs.loaded_folder(spark, output_dir), Budgets(spark, data_dir, reused=["exports"]))
+    """Book every loaded year of transactions into the ledgers, publish them if the money adds up, and return them."""
+    root, audit = outputs.loaded_folder(spark, output_dir), Audit(backfill_tallies())
+    book = Budgets(spark, data_dir, audit=audit, reused=["exports", "pivot", "resolved"])
+    with published_together():
+        ledger = backfill(root, book)
+        check_balance(root, "budget", audit, book.years)
+    return ledger
 
 
 @tidy_scratch

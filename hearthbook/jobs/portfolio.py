@@ -139,15 +139,18 @@ def build_holdings(
 ) -> DataFrame:
     """Turn the newest loaded exports into the holdings snapshot of `as_of`, and return it.
 
-    Households that lack the primary broker's positions or income get no rows and are reported.
+    Households that lack the primary broker's positions or income get no rows and are reported. Nothing is published
+    unless the holdings have all of the positions' value.
     """
-    root = outputs.loaded_folder(spark, output_dir)
-    book = Portfolios(spark, data_dir, rules)
-    run_together(
-        spark,
-        partial(write_holdings, book.holdings, root, as_of, book.complete_households),
-        partial(outputs.INCOMPLETE_HOUSEHOLDS.merge, root, book.incomplete_households, scope=book.newest),
-    )
+    root, audit = outputs.loaded_folder(spark, output_dir), Audit(conservation.loaded_portfolio_tallies())
+    book = Portfolios(spark, data_dir, rules, audit=audit)
+    with published_together():
+        run_together(
+            spark,
+            partial(write_holdings, audit.watch("holdings", book.holdings), root, as_of, book.complete_households),
+            partial(outputs.INCOMPLETE_HOUSEHOLDS.merge, root, book.incomplete_households, scope=book.newest),
+        )
+        check_balance(root, "portfolio", audit, book.complete_households, as_of)
     return read_holdings(spark, root, as_of)
 
 

@@ -15,7 +15,7 @@ from hearthbook.sources import alert_logs
 from hearthbook.sources.mapping_files import TYPES
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import output_folder, scratch_scope, tidy_scratch
+from hearthbook.toolkit.scratch import materialize, output_folder, scratch_scope, tidy_scratch
 
 SHARED = "shared"
 
@@ -80,17 +80,23 @@ def bucket_transactions(
     """Store the current, tagged transactions in buckets by household, and return their pivot, which needs no shuffle.
 
     They are those of the loaded exports, or with a `merged_dir` those that `merge_transaction_exports` keeps there.
-    A query that is given the `output_dir` as its `store_dir` starts from them as they were stored.
+    Other households' years that are already stored stay. A query that is given the `output_dir` as its `store_dir`
+    starts from the transactions as they were stored.
     """
     root, loaded = output_folder(spark, output_dir), Spending(spark, data_dir)
     if merged_dir is None:
         lines, years = transactions.current_lines(loaded.lines, loaded.years), loaded.years
     elif outputs.CURRENT_TRANSACTIONS.exists(spark, merged_dir):
         lines = outputs.CURRENT_TRANSACTIONS.read(spark, merged_dir)
-        years = transactions.merged_exports(lines)
+        years = materialize(transactions.merged_exports(lines))
     else:
         raise FileNotFoundError(f"No transactions have been merged into {merged_dir}.")
-    outputs.TAGGED_TRANSACTIONS.replace(root, transactions.tag_merged(lines, loaded.table("category_types")), years)
+    store, tagged = outputs.TAGGED_TRANSACTIONS, transactions.tag_merged(lines, loaded.table("category_types"))
+    if store.exists(spark, root):
+        others = partial(join_lookup, lookup=years, keys=transactions.HOUSEHOLD_YEAR, how="left_anti")
+        kept = store.per_household(spark, root, others)
+        tagged, years = stack(tagged, kept), stack(years, transactions.merged_exports(kept))
+    store.replace(root, tagged, years)
     return Spending(spark, data_dir, store_dir=root).pivot.drop("in_year_count", "txn_count", "net")
 
 

@@ -1,6 +1,7 @@
 WITH cases AS (
     SELECT DISTINCT household_id, txn_type, category, budget_line,
-           CASE WHEN matched_by <> 'alias' THEN 'suggest' WHEN household_id % 5 = 0 THEN 'test' ELSE 'train' END AS split
+           CASE WHEN matched_by <> 'alias' THEN 'suggest'
+                WHEN household_id % 5 = 0 THEN 'test' ELSE 'train' END AS split
     FROM resolve_budget_lines WHERE matched_by <> 'name'
 ), on_sheet AS (
     SELECT household_id, txn_type, lower(budget_line) AS label, arg_min(budget_line, row_no) AS suggested_line
@@ -16,8 +17,8 @@ WITH cases AS (
     WHERE confidence >= 0.25
     QUALIFY row_number() OVER (
         PARTITION BY household_id, txn_type, category
-        ORDER BY (confidence + slack / 2 - sqrt(slack * (confidence * (1 - confidence) + slack / 4))) / (1 + slack) DESC,
-                 label
+        ORDER BY (confidence + slack / 2 - sqrt(slack * (confidence * (1 - confidence) + slack / 4)))
+                 / (1 + slack) DESC, label
     ) = 1
 )
 SELECT * FROM cases LEFT JOIN surest USING (household_id, txn_type, category)

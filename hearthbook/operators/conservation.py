@@ -61,6 +61,12 @@ def portfolio_tallies() -> dict[str, list[Tally]]:
     }
 
 
+def loaded_portfolio_tallies() -> dict[str, list[Tally]]:
+    """Market `value`, from the current positions among the loaded exports to the snapshot."""
+    value = F.col("market_value")
+    return {"current_positions": [Tally(VALUE, IN, value, 1)], "holdings": [Tally(VALUE, OUT, value)]}
+
+
 def budget_tallies() -> dict[str, list[Tally]]:
     """The transactions' amounts, from the download to the `report`'s grand total and to the `ledger`."""
     lines, in_year, net, year_total, amount = map(F.col, ("txn_count", "in_year_count", "net", "total", "amount"))
@@ -76,6 +82,15 @@ def budget_tallies() -> dict[str, list[Tally]]:
     }
 
 
+def backfill_tallies() -> dict[str, list[Tally]]:
+    """The amounts of the current transactions among the loaded exports, on their way to the `ledger`."""
+    every = budget_tallies()
+    tables = ("pivot", "resolved", "updated_ledger")
+    tallies = {name: [tally for tally in every[name] if tally.flow == LEDGER] for name in tables}
+    tallies["pivot"].append(Tally(LEDGER, IN, F.col("net"), F.col("txn_count")))
+    return tallies
+
+
 @dataclass
 class Audit:
     """The measurements of one run. `tallies` names the tables that count; all others pass through unmeasured."""

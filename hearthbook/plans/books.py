@@ -115,7 +115,7 @@ class Portfolios(Book):
         """Both brokers' newest positions, of the complete households."""
         complete = self.complete_households
         lines = [exports.lines_of_newest(self.lines(broker), complete, broker) for broker in (PRIMARY, SECONDARY)]
-        return materialize(self.conform(positions.union_positions(*lines)))
+        return self.audit.store("current_positions", self.conform(positions.union_positions(*lines)))
 
     @step
     def account_income(self) -> DataFrame:

@@ -33,6 +33,9 @@ class BucketedTable:
     schema: str
     sort_by: tuple[str, ...] = ()
 
+    def exists(self, spark: SparkSession, root: str) -> bool:
+        return bool(live_versions(spark, f"{root}/{self.name}"))
+
     def replace(self, root: str, rows: DataFrame, sizes: DataFrame) -> None:
         """Make `rows` the whole table. The `line_count`s in `sizes` add up to each household's rows.
 

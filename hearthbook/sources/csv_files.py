@@ -18,6 +18,7 @@ _WHOLE_RECORDS = {
     "escape": '"',
     "lineSep": "\n",
     "emptyValue": '""',
+    "maxColumns": 1 << 18,
 }
 
 

@@ -59,11 +59,13 @@ def test_a_household_too_large_for_a_bucket_lies_beside_them(spark, rough_dir, o
     assert list(Path(out).rglob("large_households/household_id=*"))
 
 
-def test_merged_downloads_count_only_where_they_are_asked_for(spark, tmp_path, out):
+def test_merged_downloads_count_only_where_asked_for_and_other_stored_households_stay(spark, tmp_path, out):
     newer = household.drop_folder(1, day=2, transactions=household.TRANSACTIONS.replace("-3000.00", "-1.00"))
     data = write_tables(tmp_path, bank_transactions=household.loaded_export(1), inbox_files=newer)
     loading.merge_transaction_exports(spark, data, output_dir=data)
     assert outputs.CURRENT_TRANSACTIONS.exists(spark, data)
     assert_same_rows(reports.tag_transactions(spark, data), sql_rows(data, "tag_transactions"))
+    both = household.loaded_export(1) + household.loaded_export(2)
+    reports.bucket_transactions(spark, write_tables(tmp_path / "earlier", bank_transactions=both), out)
     merged = reports.bucket_transactions(spark, data, out, merged_dir=data)
-    assert rows_of(merged.where("category = 'Mystery'"), "total") == [(-1,)]
+    assert dict(rows_of(merged.where("category = 'Mystery'"), "household_id", "total")) == {1: -1, 2: -3_000}

@@ -11,7 +11,6 @@ from hearthbook.jobs import outputs, refresh
 from hearthbook.jobs.balance import Unbalanced, check_balance
 from hearthbook.operators import budget, holdings
 from hearthbook.operators.conservation import FIGURES, IN, OUT, Audit, Tally
-from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.toolkit.frames import local_frame, stack
 from tests import household
 from tests.support import assert_same_rows, rows_of, watching_actions, write_tables
@@ -34,7 +33,7 @@ def test_totals_cost_no_action_and_show_money_in_the_wrong_household(spark, out)
         assert audit.totals() == [("cash", 2, 12, 0, 0, 12, False)]
     assert not actions
     with pytest.raises(Unbalanced, match="2 accounts"):
-        check_balance(out, "budget", audit, local_frame(spark, [], "household_id bigint"), DEFAULT_AS_OF, None, False)
+        check_balance(out, "budget", audit, local_frame(spark, [], "household_id bigint"))
 
 
 def test_a_refresh_records_its_money_and_one_that_loses_some_publishes_nothing(spark, tmp_path, out, monkeypatch):
