@@ -107,7 +107,8 @@ class Table:
     def read_shards_of(self, root: str, arrivals: DataFrame, where: Column | bool = True) -> DataFrame:
         """The current rows of the shards in which the arrivals would lie. No other shard's files are opened.
 
-        `where` is a further condition on the key, which goes down to the files.
+        `where` is a further condition on the key, which goes down to the files. Parquet cannot see a folder's name,
+        so the files repeat their shard as the column `in_shard` for it.
         """
         spark = arrivals.sparkSession
         folders = self._live(spark, root)
@@ -152,7 +153,7 @@ class Table:
 
     def _rows(self, spark: SparkSession, folder: str, shard_filter: Column | None) -> DataFrame:
         # A version without rows has no shard folders from which Spark could infer the column.
-        schema = f"{self.schema}, shard bigint" if self.shard_by else self.schema
+        schema = f"{self.schema}, shard bigint, in_shard bigint" if self.shard_by else self.schema
         rows = spark.read.schema(schema).parquet(f"{folder}/rows")
         return (rows if shard_filter is None else rows.where(shard_filter)).select(*self.columns)
 
@@ -173,7 +174,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         typed, partitions = self._typed(rows, self.columns), self.partition_by
         if self.shard_by:
-            typed, partitions = typed.withColumn("shard", F.expr(self.shard_by)).hint("rebalance", "shard"), ("shard",)
+            shard = dict.fromkeys(("shard", "in_shard"), F.expr(self.shard_by).cast("bigint"))
+            typed, partitions = typed.withColumns(shard).hint("rebalance", "shard"), ("shard",)
         if self.sort_by:
             typed = typed.sortWithinPartitions(*partitions, *self.sort_by)
         options = {"parquet.page.row.count.limit": SHARD_PAGE_ROWS} if self.shard_by else {}

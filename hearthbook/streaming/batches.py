@@ -1,6 +1,8 @@
 """Running a stream in micro-batches."""
 
 from collections.abc import Callable
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from hearthbook.toolkit.scratch import materialize, scratch_scope
 # Spark hands a list of values to Parquet one by one only up to this setting's length, and a longer one as its range.
 _LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 _IDS_PER_LIST = 100
-# A batch with more households than fill so many lists would touch most pages anyway.
-MAX_PUSHED_LISTS = 50
+# The ids of up to this many households are handed to the scan.
+MAX_PUSHED_HOUSEHOLDS = 4_000
 
 
 def process_available(stream: DataFrame, root: str, name: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
@@ -46,9 +48,10 @@ def append_once(table: Table, root: str, rows: DataFrame, batch_id: int) -> Data
 def rows_of_households(table: Table, root: str, arrived: DataFrame) -> DataFrame:
     """The rows that a sharded table holds for a batch's households. If it is sorted by them, few others are read."""
     households = arrived.select("household_id").dropna().distinct()
-    length = int(arrived.sparkSession.conf.get(_LIST_LENGTH))
-    ids = [str(household_id) for (household_id,) in households.limit(length * MAX_PUSHED_LISTS + 1).collect()]
-    if 0 < len(ids) <= length * MAX_PUSHED_LISTS:
-        lists = [f"household_id IN ({', '.join(ids[first : first + length])})" for first in range(0, len(ids), length)]
-        return table.read_shards_of(root, arrived, where=F.expr(" OR ".join(lists)))
+    some = households.limit(MAX_PUSHED_HOUSEHOLDS + 1).selectExpr(table.shard_by, "household_id").collect()
+    if 0 < len(some) <= MAX_PUSHED_HOUSEHOLDS:
+        by_shard = groupby(sorted(some), itemgetter(0))
+        lists = {shard: ", ".join(str(row.household_id) for row in rows) for shard, rows in by_shard}
+        wanted = [f"(in_shard = {n} OR in_shard IS NULL) AND household_id IN ({ids})" for n, ids in lists.items()]
+        return table.read_shards_of(root, arrived, where=F.expr(" OR ".join(wanted)))
     return join_lookup(table.read_shards_of(root, arrived), households, ["household_id"], "left_semi")
