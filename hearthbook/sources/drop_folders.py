@@ -6,37 +6,24 @@ for. Names pass through the driver in batches of bounded size, and contents neve
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import chain, islice
-from typing import TypeVar
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location
+from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location, in_batches
 from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.scratch import materialize_batches, scratch_folder
 
 FILES_PER_BATCH = 50_000
 
-_FOLDERS_AT_ONCE = 16
 _FOLDER_NAME = re.compile(r"household_id=(0|-?[1-9][0-9]*)")
 _SKIPPED_BY_SPARK = re.compile(r"^[._]|\._COPYING_$")
 _LISTING = "household_id bigint, file_name string, modified_at timestamp_ntz, size_bytes bigint"
 # The paths are exact names, not patterns, and a file may have been removed since it was listed.
 _READ_OPTIONS = {"__globPaths__": False, "recursiveFileLookup": True, "ignoreMissingFiles": True}
 
-T = TypeVar("T")
-
-
-def _batches(items: Iterable[T], size: int) -> Iterator[list[T]]:
-    """The items in lists of that size. The last list is shorter, if need be empty."""
-    remaining = iter(items)
-    while len(batch := list(islice(remaining, size))) == size:
-        yield batch
-    yield batch
-
 
 def _file_id(household_id: Column | str, file_name: Column | str) -> Column:
     return F.xxhash64(household_id, file_name)
@@ -45,14 +32,12 @@ def _file_id(household_id: Column | str, file_name: Column | str) -> Column:
 def list_files(spark: SparkSession, drop_dir: str) -> DataFrame:
     """Every file's household, name, time in UTC and size, with the hash of household and name as `file_id`."""
 
-    def files_in(folder: re.Match) -> list[tuple]:
-        return [(int(folder[1]), *file) for file in Location(spark, f"{drop_dir}/{folder[0]}").files()]
+    def files_in(folder: str) -> list[tuple]:
+        named = _FOLDER_NAME.fullmatch(folder)
+        return [(int(named[1]), *file) for file in Location(spark, f"{drop_dir}/{folder}").files()] if named else []
 
-    folders = filter(None, map(_FOLDER_NAME.fullmatch, Location(spark, drop_dir).folder_names()))
-    with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
-        listings = (listing for some in _batches(folders, _FOLDERS_AT_ONCE) for listing in pool.map(files_in, some))
-        batches = _batches(chain.from_iterable(listings), FILES_PER_BATCH)
-        listed = materialize_batches(spark, (local_frame(spark, batch, _LISTING) for batch in batches))
+    batches = in_batches(chain.from_iterable(Location(spark, drop_dir).visit_folders(files_in)), FILES_PER_BATCH)
+    listed = materialize_batches(spark, (local_frame(spark, batch, _LISTING) for batch in batches))
     return listed.withColumn("file_id", _file_id("household_id", "file_name"))
 
 
@@ -82,7 +67,7 @@ def scan_files(
     wanted = listed.where(F.col("size_bytes") > 0).select("file_id", "household_id", "file_name")
     handed_over = wanted.repartition(wanted.count() // FILES_PER_BATCH + 1).toLocalIterator()
     reader = reader.options(**_READ_OPTIONS, **WITHOUT_CHECKSUM_FILES)
-    scans = (reader.load(list(readable_paths(files))) for files in _batches(handed_over, FILES_PER_BATCH))
+    scans = (reader.load(list(readable_paths(files))) for files in in_batches(handed_over, FILES_PER_BATCH))
     return materialize_batches(spark, (prepare(scan.select("*", file_id)) for scan in scans))
 
 

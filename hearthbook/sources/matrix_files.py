@@ -47,9 +47,7 @@ def write_matrices(pair_rows: DataFrame, statistics: Mapping[str, str], root: st
         ordered.write.options(maxRecordsPerFile=0, **WITHOUT_CHECKSUM_FILES).partitionBy(*folders).text(version)
         # Spark's writer chooses the files' names, so they get their own before the version is published.
         for name in statistics:
-            matrices = Location(spark, f"{version}/statistic={name}")
-            for household in matrices.folder_names() if matrices.exists() else ():
-                Location(spark, f"{version}/statistic={name}/{household}").name_only_file(f"{name}.csv")
+            Location(spark, f"{version}/statistic={name}").name_lone_files(f"{name}.csv")
 
 
 def read_matrices(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Folder operations through Hadoop's FileSystem, so that they work on any store that Spark can write to."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,17 @@ from pyspark.sql import functions as F
 WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 _EPOCH = datetime(1970, 1, 1)
+_FOLDERS_AT_ONCE = 16
+
+T = TypeVar("T")
+
+
+def in_batches(items: Iterable[T], size: int) -> Iterator[list[T]]:
+    """The items in lists of that size. The last list is shorter, if need be empty."""
+    remaining = iter(items)
+    while len(batch := list(islice(remaining, size))) == size:
+        yield batch
+    yield batch
 
 
 def value_in_path(key: str) -> Column:
@@ -42,8 +56,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._store.listStatus(self._path)]
 
-    def folder_names(self) -> Iterator[str]:
-        """The names of the folders in this one, without holding them all at once."""
+    def visit_folders(self, visit: Callable[[str], T]) -> Iterator[T]:
+        """What `visit` makes of the name of each folder in this one. A few are visited at once, and no more held."""
+        with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+            for names in in_batches(self._folder_names(), _FOLDERS_AT_ONCE):
+                yield from pool.map(visit, names)
+
+    def _folder_names(self) -> Iterator[str]:
         entries = self._store.listStatusIterator(self._path)
         while entries.hasNext():
             if (status := entries.next()).isDirectory():
@@ -66,11 +85,16 @@ class Location:
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(self._store, self._path, target._store, target._path, False, False, self._store.getConf())
 
-    def name_only_file(self, name: str) -> None:
-        """Give the one file in this folder another name."""
-        (status,) = self._store.listStatus(self._path)
-        if not self._store.rename(status.getPath(), self._path.suffix(f"/{name}")):
-            raise OSError(f"Could not name a file {name} in {self.uri()}.")
+    def name_lone_files(self, name: str) -> int:
+        """Give that name to the one file in each folder of this one. Returns how many there are."""
+
+        def rename(folder: str) -> int:
+            (status,) = self._store.listStatus(self._path.suffix(f"/{folder}"))
+            if not self._store.rename(status.getPath(), self._path.suffix(f"/{folder}/{name}")):
+                raise OSError(f"Could not name the file in {self.uri()}/{folder}.")
+            return 1
+
+        return sum(self.visit_folders(rename)) if self.exists() else 0
 
     def create_marker(self) -> None:
         """Create an empty file, failing if one is already there."""
