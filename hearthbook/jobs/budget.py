@@ -144,7 +144,10 @@ def close_budget_year(
             partial(set_aside_sheets, root, book),
             lambda: quarantine(root, book.files, book.checked),
         )
-        check_balance(root, "budget", audit, book.years, as_of, run_id, by_household)
-    status = household_status(book.files, book.checked, required=[inbox.TRANSACTIONS])
-    write_status(root, "budget", status, ledger.where("updated"), run_id)
+        status = household_status(book.files, book.checked, required=[inbox.TRANSACTIONS])
+        run_together(
+            spark,
+            partial(check_balance, root, "budget", audit, book.years, as_of, run_id, by_household),
+            partial(write_status, root, "budget", status, ledger.where("updated"), run_id),
+        )
     return ledger

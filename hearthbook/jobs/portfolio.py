@@ -75,18 +75,12 @@ def sync_files(
     store = (audit or Audit()).store
     lines, payments = run_together(
         files.sparkSession,
-        lambda: store("position_lines", _position_lines(usable)),
+        lambda: store("position_lines", positions.type_all_lines(_position_lines(usable), rules)),
         lambda: store("payments", income.total_payments(broker_files.read_income_report(usable), rules)),
     )
-    conformed = positions.conform_positions(lines, account_filters, rules)
-    built, left_out = run_together(
-        files.sparkSession,
-        lambda: holdings.build_holdings(conformed, payments, allocation_map, own_lookup(entries, ALLOCATIONS), rules),
-        lambda: _left_out(
-            positions.left_out_lines(lines, account_filters, rules), income.without_position(payments, conformed)
-        ),
-    )
-    return Sync(picked, status, built, left_out)
+    conformed, left_out = positions.sort_out(lines, account_filters)
+    built = holdings.build_holdings(conformed, payments, allocation_map, own_lookup(entries, ALLOCATIONS), rules)
+    return Sync(picked, status, built, _left_out(left_out, income.without_position(payments, conformed)))
 
 
 def _sync_inbox(
@@ -118,14 +112,16 @@ def portfolio_sync(
     sync = _sync_inbox(spark, data_dir, rules, audit, drop_dir)
     done = sync.status.where(F.col("status") == DONE)
     with published_together():
-        run_together(
+        snapshot, _ = run_together(
             spark,
             lambda: write_holdings(audit.watch("holdings", sync.holdings), root, as_of, done),
             lambda: outputs.LEFT_OUT_OF_HOLDINGS.merge(root, audit.watch("left_out", sync.left_out), scope=done),
         )
-        check_balance(root, "portfolio", audit, done, as_of, run_id, by_household)
-    snapshot = read_holdings(spark, root, as_of)
-    write_status(root, "portfolio", sync.status, snapshot, run_id)
+        run_together(
+            spark,
+            partial(check_balance, root, "portfolio", audit, done, as_of, run_id, by_household),
+            partial(write_status, root, "portfolio", sync.status, snapshot, run_id),
+        )
     return snapshot
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hearthbook.functions.numbers import as_money, clean_money, if_all_known, or_zero, total
+from hearthbook.functions.numbers import as_money, if_all_known, total
 from hearthbook.rules import EXPENSE
 from hearthbook.sources.inbox import OK
 from hearthbook.toolkit.frames import stack
@@ -51,7 +51,7 @@ def portfolio_tallies() -> dict[str, list[Tally]]:
     """Market `value` and reported `income`, from the broker files to the snapshot."""
     flow, credited = F.col("flow"), F.col("reported_income")
     return {
-        "position_lines": [Tally(VALUE, IN, or_zero(clean_money(F.col("market_value"))), 1)],
+        "position_lines": [Tally(VALUE, IN, F.col("market_value"), 1)],
         "payments": [Tally(INCOME, IN, F.col("annual_income"), F.col("payments"))],
         "left_out": [Tally(name, LEFT_OUT, F.col("amount"), F.col("lines"), flow == name) for name in (VALUE, INCOME)],
         "holdings": [

@@ -100,21 +100,9 @@ def kept_lines(lines: DataFrame, account_filters: DataFrame, rules: PortfolioRul
     return union_positions(from_broker(holdings, PRIMARY), allowed)
 
 
-def left_out_lines(lines: DataFrame, account_filters: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
-    """The lines that do not count, typed, with the `reason`: `no_holding`, or an account that is `not_listed`."""
-    others = lines.where(~_is_holding(rules).eqNullSafe(True)).withColumn("reason", F.lit("no_holding"))
-    secondary = from_broker(drop_non_holdings(lines, rules), SECONDARY)
-    unlisted = _join_allow_list(secondary, account_filters, "left_anti").withColumn("reason", F.lit("not_listed"))
-    return zero_unknown_amounts(parse_amounts(others.unionByName(unlisted)))
-
-
-def conform_positions(
-    lines: DataFrame, account_filters: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
-) -> DataFrame:
-    """Clean and type the `position_lines` that count. Further columns pass through."""
+def _typed(lines: DataFrame, rules: PortfolioRules) -> DataFrame:
     return (
-        kept_lines(lines, account_filters, rules)
-        .transform(canonicalize_cash, rules)
+        lines.transform(canonicalize_cash, rules)
         .transform(clean_labels)
         .transform(parse_amounts)
         .transform(zero_unknown_amounts)
@@ -122,6 +110,29 @@ def conform_positions(
     )
 
 
+def conform_positions(
+    lines: DataFrame, account_filters: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES
+) -> DataFrame:
+    """Clean and type the `position_lines` that count. Further columns pass through."""
+    return _typed(kept_lines(lines, account_filters, rules), rules)
+
+
+def type_all_lines(lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
+    """Clean and type every line, and say whether it `is_holding`."""
+    return _typed(lines.withColumn("is_holding", _is_holding(rules).eqNullSafe(True)), rules)
+
+
+def sort_out(typed: DataFrame, account_filters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part `type_all_lines` into the rows of `conform_positions` and the rest.
+
+    The rest have a `reason`: they are `no_holding`, or their account is `not_listed`.
+    """
+    primary, secondary = (from_broker(typed.where("is_holding"), broker) for broker in (PRIMARY, SECONDARY))
+    others = typed.where(~F.col("is_holding")).withColumn("reason", F.lit("no_holding"))
+    unlisted = _join_allow_list(secondary, account_filters, "left_anti").withColumn("reason", F.lit("not_listed"))
+    return union_positions(primary, filter_accounts(secondary, account_filters)), others.unionByName(unlisted)
+
+
 def reconcile_position_totals(lines: DataFrame, rules: PortfolioRules = PORTFOLIO_RULES) -> DataFrame:
     """Compare each primary account's lines with the total that the broker printed below them."""
     valued = zero_unknown_amounts(parse_amounts(from_broker(lines, PRIMARY).dropna(subset="account_name")))

@@ -38,8 +38,8 @@ def _write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
-def write_holdings(holdings: DataFrame, root: str, as_of: date, households: DataFrame | None = None) -> None:
-    """Save holdings as the snapshot of a date. A rerun replaces that date's snapshot and no other.
+def write_holdings(holdings: DataFrame, root: str, as_of: date, households: DataFrame | None = None) -> DataFrame:
+    """Save holdings as the snapshot of a date, and return them as read back. A rerun replaces only that date's.
 
     `households` lists those that the snapshot speaks for, which tells an empty portfolio from a missing one.
     """
@@ -48,6 +48,7 @@ def write_holdings(holdings: DataFrame, root: str, as_of: date, households: Data
         if households is not None:
             writes.append(partial(households.select("household_id").write.parquet, f"{folder}/{_HOUSEHOLDS}"))
         run_together(holdings.sparkSession, *writes)
+    return _typed_holdings(_snapshot_cells(holdings.sparkSession, [folder]))
 
 
 def _in_every_version(spark: SparkSession, root: str, name: str) -> list[str]:
