@@ -7,10 +7,12 @@ No step lists the pairs of a bucket, and no bucket is capped:
    the buckets which form around boilerplate.
 3. Each member of a bucket is compared with its pivot, the most typical member. That is linear work, and it connects
    even a huge group whose members are like their original but not like each other.
-4. A bucket that still spans several components is cut into tiles of bounded size, which cover every pair that
-   is not connected yet. A tile returns only the links that join two components.
+4. Buckets that still span several components are pooled where they have much the same members, so that a family of
+   near misses is searched once, and not again in every band.
+5. These buckets are cut into tiles of bounded size, which cover every pair that is not connected yet. One matrix
+   product rules out the pairs of a tile that overlap too little, and it returns only links that join two components.
 
-Every comparison tests the signatures first and then the full sets.
+Every link passes the test of the signatures first and then that of the full sets.
 """
 
 from collections.abc import Iterator
@@ -19,12 +21,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.batches import lists, map_texts, matrix_rows, offsets_of
 from hearthbook.llm.components import connected_components
 from hearthbook.llm.minhash import MinHash
+from hearthbook.llm.overlaps import overlap_bounds
 from hearthbook.llm.tables import document_key, keyed_texts
 from hearthbook.toolkit.frames import first_per_key, stack
 from hearthbook.toolkit.joins import join_lookup
@@ -62,7 +65,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
-    """(node, signature, buckets, shingles) for the nodes that share a bucket. No other set is ever stored."""
+    """(node, signature, shingles) for the nodes that share a bucket. No other set is ever stored."""
 
     def shingle(batch: pa.Array) -> list:
         sets = minhash.shingle_sets(batch)
@@ -70,7 +73,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, minhash:
 
     involved = members.select("node").distinct()
     wanted = texts.withColumnRenamed("doc_id", "node").join(materialize(involved), "node", "left_semi")
-    known = wanted.join(nodes, ["node", "text_hash"]).select("node", "signature", "buckets", "text")
+    known = wanted.join(nodes, ["node", "text_hash"]).select("node", "signature", "text")
     return map_texts(known.dropDuplicates(["node"]), shingle, "shingles array<bigint>")
 
 
@@ -121,22 +124,58 @@ def _with_component(frame: DataFrame, components: DataFrame) -> DataFrame:
     return frame.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _layouts(members: DataFrame) -> DataFrame:
+    """Per bucket that spans several components: its `largest`, its blocks, and as `cost` the load of all its tiles."""
+    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    loose_load = F.sum("load") - F.max("load")
+    loose, joined = F.ceil(loose_load / BLOCK_SHINGLES), F.ceil(F.max("load") / BLOCK_SHINGLES)
+    layouts = parts.groupBy("bucket").agg(
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        joined.alias("joined_blocks"),
+        loose.alias("loose_blocks"),
+        (loose.cast("double") * F.sum("load") + joined.cast("double") * loose_load).alias("cost"),
+    )
+    return layouts.where(F.col("loose_blocks") > 0)
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(bucket, node, component, load, cost) for the members of the buckets that span several components."""
+    load = F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_SETS)).alias("load")
+    crowded = members.where(F.col("bucket_size") > 2).select("bucket", "node", load)
+    labelled = _with_component(crowded, components)
+    return join_lookup(labelled, _layouts(labelled).select("bucket", "cost"), ["bucket"], "inner")
+
+
+def _pooled(unsettled: DataFrame) -> DataFrame:
+    """(bucket, node, component, load), with one bucket in place of a family of them wherever that costs less.
+
+    A bucket's family is named after the dearest bucket that shares a member with it. Buckets are only ever united,
+    so two sets that shared one still do.
+    """
+    dearest = unsettled.groupBy("node").agg(F.max(F.struct("cost", "bucket")).alias("dearest"))
+    family = F.xxhash64(F.max("dearest")["bucket"]).alias("family")
+    families = materialize(unsettled.join(dearest, "node").groupBy("bucket", "cost").agg(family))
+    members = join_lookup(unsettled, families.drop("cost"), ["bucket"], "inner")
+
+    def regrouped(rows: DataFrame, bucket: Column) -> DataFrame:
+        return rows.select(bucket.alias("bucket"), "node", "component", "load").distinct()
+
+    together = _layouts(regrouped(members, F.col("family"))).withColumnRenamed("bucket", "family")
+    apart = families.groupBy("family").agg(F.sum("cost").alias("cost_apart"))
+    cheaper = together.join(apart, "family").where(F.col("cost") < F.col("cost_apart"))
+    pools = cheaper.select("family", F.col("family").alias("pool"))
+    return regrouped(join_lookup(members, pools, ["family"]), F.coalesce("pool", "bucket"))
+
+
 def _tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     """Deal the members of the buckets that span several components out to tiles (bucket, low, high).
 
     The members of a bucket's largest component fill its last blocks, and these are not paired with each other.
     """
-    load = F.greatest(F.col("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_SETS))
-    labelled = _with_component(members.where(F.col("bucket_size") > 2), components)
-    parts = labelled.groupBy("bucket", "component").agg(F.sum(load).alias("load"))
-    layouts = parts.groupBy("bucket").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("joined_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("loose_blocks"),
-    )
+    pooled = materialize(_pooled(materialize(_unsettled(members, components))))
     loose, joined = F.col("loose_blocks"), F.col("joined_blocks")
     is_loose, dealt = F.col("component") != F.col("largest"), F.xxhash64("node")
-    paired = join_lookup(labelled, layouts.where(loose > 0), ["bucket"], "inner").select(
+    paired = join_lookup(pooled, _layouts(pooled), ["bucket"], "inner").select(
         "bucket",
         "node",
         "component",
@@ -148,18 +187,19 @@ def _tiles(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _search_tile(tile: pa.Table, minhash: MinHash, min_agreement: int) -> pa.Table:
-    """Links that join the tile's components wherever a set of its low block is like one of its high block.
-
-    A pair that shares several buckets is compared only in the one with the smallest key.
-    """
-    bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+    """Links that join the tile's components wherever a set of its low block is like one of its high block."""
+    low, high = (tile[name][0].as_py() for name in ("low", "high"))
     blocks, labels = tile["block"].to_numpy(), tile["component"].to_numpy().copy()
-    signatures, buckets = np.stack(_arrays(tile["signature"])), np.stack(_arrays(tile["buckets"]))
-    sets, high_rows, links = _arrays(tile["shingles"]), np.flatnonzero(blocks == high), []
-    for row in np.flatnonzero(blocks == low):
-        others = high_rows[high_rows > row] if low == high else high_rows
+    signatures, sets, links = np.stack(_arrays(tile["signature"])), _arrays(tile["shingles"]), []
+    low_rows, high_rows = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    shared = overlap_bounds(sets, low_rows, high_rows)
+    could_link = (100 + minhash.percent) * shared >= minhash.percent * np.add.outer(sizes[low_rows], sizes[high_rows])
+    if low == high:
+        could_link = np.triu(could_link, 1)
+    for at in np.flatnonzero(could_link.any(axis=1)):
+        row, others = low_rows[at], high_rows[could_link[at]]
         others = others[labels[others] != labels[row]]
-        others = others[~((buckets[others] == buckets[row]) & (buckets[row] < bucket)).any(axis=1)]
         for other in others[(signatures[others] == signatures[row]).sum(axis=1) >= min_agreement]:
             if labels[other] != labels[row] and minhash.are_alike(sets[row], sets[other]):
                 links.append({"node": labels[row], "other": labels[other]})

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthbook.llm import near_duplicates
+from hearthbook.llm import near_duplicates, overlaps
 from hearthbook.llm.components import connected_components
 from hearthbook.llm.minhash import MinHash
 from hearthbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -131,6 +131,28 @@ def test_families_around_an_original_with_the_largest_id_need_no_tiles(spark, ti
     assert tile_rows == [0]
 
 
+def test_a_family_of_near_misses_is_searched_once_and_loses_no_link(spark, tile_rows):
+    # The original is missing, so the copies meet in many buckets, and only a few are alike.
+    copies = [edited(prose(1, 300), seed, 6 + seed % 3) for seed in range(600)]
+    texts = dict(enumerate(copies + [edited(text, 1_000 + seed, 1) for seed, text in enumerate(copies[:40])]))
+    expected = all_pairs_groups(texts)
+    assert 300 < sum(kept for *_, kept in expected) <= len(copies)
+    assert_same_rows(find_near_duplicates(documents(spark, texts.items()), CLOSE_COPIES).select(*RESULT), expected)
+    assert 0 < tile_rows[0] < 4 * len(texts)
+
+
+@pytest.mark.parametrize("cells", [0, 500, 100_000])
+def test_overlap_bounds_are_never_too_low_and_exact_where_all_elements_fit(monkeypatch, cells):
+    monkeypatch.setattr(overlaps, "MATRIX_CELLS", cells)
+    draw = np.random.default_rng(1)
+    sets = [np.unique(draw.zipf(1.3, size)) for size in range(1, 51)]
+    left, right = np.arange(0, 50, 2), np.arange(1, 50, 2)
+    exact = np.array([[len(np.intersect1d(sets[one], sets[other])) for other in right] for one in left])
+    bounds = overlaps.overlap_bounds(sets, left, right)
+    assert (bounds >= exact).all()
+    assert (bounds == exact).all() == (cells == 100_000)
+
+
 def test_documents_that_share_only_boilerplate_are_never_compared(spark, monkeypatch):
     monkeypatch.setattr(MinHash, "are_alike", None)
     rows = [(key, f"{prose(0, 200)} {prose(key, 60)}") for key in range(1, 300)]
