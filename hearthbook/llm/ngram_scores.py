@@ -1,47 +1,44 @@
 """Scoring documents with a stupid-backoff language model (Brants et al., 2007) that is counted from a whole corpus.
 
-The model is a table of (gram, count), partitioned into shards by the n-gram's hash. Documents are exploded into
-n-grams, these are joined to the table shard by shard, and the scores are summed per document.
+The model is one count table per n-gram length, partitioned by the n-gram's hash. Documents are exploded into
+n-grams, these are joined to the tables, and the scores are summed per document. Python only hashes and explodes:
+the counts, the joins and the sums are Spark's own.
 
-A corpus has several n-grams per word, so the relations travel in packed form. Documents are gathered in blocks,
-and one row holds a block's distinct n-grams of one shard. However frequent an n-gram is, it therefore reaches its
-shard once per block. The shards are worked through in a few passes, and each releases its shuffle
-files and its part of the table before the next begins.
+Backing off needs no row per word. Every word is first scored as unknown, and each n-gram that the corpus knows adds
+what it gains over its suffix, the n-gram without its first word. The corpus knows that suffix too, so the gains add
+up to the score of the longest known n-gram. A table's row carries the four counts that a gain is made of.
 
-Blocks and shards both grow with the corpus, yet no block is cut into more than about `FAN_OUT` rows. Where there are
-more shards, rows first go to wider ranges of hashes. Those of many blocks are merged there and cut finer, and the
-counts come back the same way. So the rows stay large, and their number grows with the corpus, not with its square.
+However frequent an n-gram is, it is counted once per block of documents and joined once per document. The hashes are
+worked through in a few passes, and each releases its shuffle files before the next begins.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.batches import SLICE_BYTES, cut_by_weight, lists, offsets_of
 from hearthbook.llm.tables import document_texts
-from hearthbook.llm.words import SPLIT_AT_SPACE, ngram_hashes, owners_and_places, run_starts, split_words
+from hearthbook.llm.words import SPLIT_AT_SPACE, extend_hash, ngram_hashes, owners_and_places, split_words
 from hearthbook.session import changed_settings
 from hearthbook.toolkit.frames import stack
+from hearthbook.toolkit.joins import join_lookup
 from hearthbook.toolkit.scratch import materialize, tidy_scratch
 
-# The number of shards grows with the corpus, so that a task never holds many more n-grams than this.
-SHARD_NGRAMS = 1 << 20
-FAN_OUT = 256
-
-_HASH_RANGE = 1 << 63
-_BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, words binary, vocabulary binary"
-_GRAMS = "shard bigint, block bigint, grams array<bigint>"
-_JOINED = "shard bigint, block bigint, counts array<bigint>"
-_SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_backed_off bigint, log_score double"
+_BLOCKS = "rows array<bigint>, doc_ids array<bigint>, lengths array<bigint>, words binary, vocabulary binary"
+# An n-gram without its last word, without its first, and without both.
+_PARTS = ("context", "suffix", "middle")
+_PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -60,29 +57,42 @@ class Backoff:
             raise ValueError(f"Out of range: {self}")
 
 
-class _Level(NamedTuple):
-    """One step on the way to the shards: blocks are merged into `n_blocks`, and cut into ranges of hashes this wide."""
+class _Pass(NamedTuple):
+    """The n-grams of `n` words whose hash leaves this `remainder` when divided by the number of `passes`."""
+
+    n: int
+    remainder: int
+    passes: int
+
 
-    n_blocks: int
-    width: int
+class _Block(NamedTuple):
+    """Some documents, word by word. `hashes[k]` holds the k words that end at each, and `ends` those of a pass."""
+
+    rows: np.ndarray
+    lengths: np.ndarray
+    owners: np.ndarray
+    places: np.ndarray
+    hashes: list[np.ndarray]
+    ends: np.ndarray
 
 
 def _store(frame: DataFrame) -> DataFrame:
-    """`materialize`, and release the shuffle files at once instead of at some later garbage collection."""
-    with changed_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """`materialize`, hashing a table whose measured partitions are small, and release the shuffle files at once."""
+    with changed_settings(frame.sparkSession, _PASS_SETTINGS):
         return materialize(frame)
 
 
 def _encode_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The documents in numbered blocks, as indexes into each block's hashed vocabulary, and the number of words."""
+    """The numbered rows in blocks, as indexes into each block's hashed vocabulary, and the number of words."""
     block_bytes = SLICE_BYTES
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                doc_ids, texts = batch[rows].columns
+            for piece in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
+                doc_ids, texts, rows = batch[piece].columns
                 words, one_row = split_words(texts, SPLIT_AT_SPACE), offsets_of([len(texts)])
                 block = {
+                    "rows": lists(one_row, rows),
                     "doc_ids": lists(one_row, doc_ids),
                     "lengths": lists(one_row, np.diff(words.offsets)),
                     "words": [zstandard.compress(words.ids.tobytes())],
@@ -90,141 +100,128 @@ def _encode_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
                 }
                 yield pa.record_batch(block)
 
-    encoded = document_texts(documents).mapInArrow(encode, _BLOCKS)
-    blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
+    numbered = document_texts(documents).withColumn("row", F.monotonically_increasing_id())
+    blocks = materialize(numbered.mapInArrow(encode, _BLOCKS))
     return blocks, blocks.select(F.explode("lengths").alias("words")).agg(F.sum("words")).first()[0] or 0
 
 
-def _block_ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 1 to `order`: which words of a one-row block end an n-gram, and the 63-bit hashes of those."""
-    ids = np.frombuffer(zstandard.decompress(block["words"][0].as_py()), np.int32)
-    word_hashes = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)[ids]
-    _, places = owners_and_places(offsets_of(block["lengths"][0].values.to_numpy()))
-    for words_before, hashes in enumerate(ngram_hashes(word_hashes, places, order)):
-        is_complete = places >= words_before
-        yield is_complete, (hashes[is_complete] >> np.uint64(1)).view(np.int64)
-
-
-def _cut_into_rows(block: pa.Scalar, grams: np.ndarray, counts: np.ndarray, width: int) -> dict:
-    present, sizes = np.unique(grams.view(np.uint64) // width, return_counts=True)
-    return {
-        "shard": present.astype(np.int64),
-        "block": pa.repeat(block, len(present)),
-        "grams": lists(offsets_of(sizes), grams),
-        "counts": lists(offsets_of(sizes), counts),
-    }
-
-
-def _explode(blocks: DataFrame, order: int, hashes: range, width: int) -> DataFrame:
-    """(shard, block, grams, counts): each block's distinct n-grams among those hashes, ascending, and their counts."""
-    lowest, highest = hashes.start, min(hashes.stop, _HASH_RANGE) - 1
+def _explode(blocks: DataFrame, share: _Pass, to_rows: Callable[[_Block], dict], schema: str) -> DataFrame:
+    def decode(stored: pa.RecordBatch) -> _Block:
+        rows, lengths = (stored[name][0].values.to_numpy() for name in ("rows", "lengths"))
+        ids = np.frombuffer(zstandard.decompress(stored["words"][0].as_py()), np.int32)
+        words = np.frombuffer(stored["vocabulary"][0].as_py(), np.uint64)[ids]
+        owners, places = owners_and_places(offsets_of(lengths))
+        hashes = [grams.view(np.int64) for grams in (np.zeros_like(words), *ngram_hashes(words, places, share.n))]
+        ends = np.flatnonzero((places >= share.n - 1) & (hashes[-1] % share.passes == share.remainder))
+        return _Block(rows, lengths, owners, places, hashes, ends)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            in_pass = [grams[(grams >= lowest) & (grams <= highest)] for _, grams in _block_ngrams(block, order)]
-            grams, counts = np.unique(np.concatenate(in_pass), return_counts=True)
-            yield pa.record_batch(_cut_into_rows(block["block"][0], grams, counts.astype(np.int32), width))
-
-    return blocks.drop("doc_ids").mapInArrow(explode, f"{_GRAMS}, counts array<int>")
-
-
-def _by_merged_block(exploded: DataFrame, level: _Level) -> GroupedData:
-    return exploded.withColumn("merged", F.pmod(F.xxhash64("block"), F.lit(level.n_blocks))).groupBy("shard", "merged")
-
-
-def _merge_blocks(exploded: DataFrame, level: _Level) -> DataFrame:
-    """The same n-grams in the fewer blocks and narrower shards of the next level, with their counts summed."""
-
-    def merge(rows: pa.Table) -> pa.Table:
-        grams, place = np.unique(pc.list_flatten(rows["grams"]).to_numpy(), return_inverse=True)
-        counts = np.zeros(len(grams), np.int64)
-        np.add.at(counts, place, pc.list_flatten(rows["counts"]).to_numpy().astype(np.int64))
-        return pa.table(_cut_into_rows(rows["merged"][0], grams, counts, level.width))
-
-    return _by_merged_block(exploded, level).applyInArrow(merge, f"{_GRAMS}, counts array<bigint>")
-
-
-def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
-    """(shard, gram, count) over all blocks, for the n-grams that occur at least `min_count` times."""
-
-    def count(shard: pa.Table) -> pa.Table:
-        rows = pa.table({"gram": pc.list_flatten(shard["grams"]), "count": pc.list_flatten(shard["counts"])})
-        totals = rows.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-        kept = totals.filter(pc.greater_equal(totals["count_sum"], min_count))
-        shards = pa.repeat(shard["shard"][0], kept.num_rows)
-        return pa.table({"shard": shards, "gram": kept["gram"], "count": kept["count_sum"]})
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield pa.record_batch(to_rows(decode(batch.slice(row, 1))))
 
-    return exploded.groupBy("shard").applyInArrow(count, "shard bigint, gram bigint, count bigint")
+    return blocks.drop("doc_ids").mapInArrow(explode, schema)
 
 
-def _answered(asked: pa.Table, counts: pa.ChunkedArray) -> pa.Table:
-    offsets = offsets_of(pc.list_value_length(asked["grams"]).to_numpy())
-    return asked.select(["shard", "block"]).append_column("counts", lists(offsets, counts.combine_chunks()))
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, how often it occurs in all, and whether this is its first occurrence."""
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    return np.bincount(numbers).astype(np.int32)[numbers], np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
 
-def _join_counts(exploded: DataFrame, count_table: DataFrame, levels: Sequence[_Level]) -> DataFrame:
-    """(shard, block, counts): the left join of the exploded n-grams to the table, with 0 for those it lacks."""
+def _tally_by_document(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _tally(extend_hash(grams.view(np.uint64), owners.view(np.uint64)))
 
-    def join(asked: pa.Table, known: pa.Table) -> pa.Table:
-        found_at = pc.index_in(pc.list_flatten(asked["grams"]), known["gram"].combine_chunks())
-        return _answered(asked, known["count"].take(found_at).fill_null(0))
 
-    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        _, place = np.unique(pc.list_flatten(asked["grams"]).to_numpy(), return_inverse=True)
-        return _answered(asked, pc.list_flatten(answers.sort_by("shard")["counts"]).take(place))
+def _counts(blocks: DataFrame, share: _Pass) -> DataFrame:
+    """(gram, count, context, suffix) over all blocks, for the n-grams of a pass."""
 
-    if not levels:
-        by_shard = exploded.drop("counts").groupBy("shard").cogroup(count_table.groupBy("shard"))
-        return by_shard.applyInArrow(join, _JOINED)
-    finer = _store(_join_counts(_merge_blocks(exploded, levels[0]), count_table, levels[1:]))
-    answers = finer.withColumn("wider", F.expr(f"shard DIV {FAN_OUT}")).groupBy("wider", "block")
-    return _by_merged_block(exploded.drop("counts"), levels[0]).cogroup(answers).applyInArrow(hand_back, _JOINED)
+    def distinct_in_block(block: _Block) -> dict:
+        *_, shorter, grams = block.hashes
+        times, is_first = _tally(grams[block.ends])
+        ends = block.ends[is_first]
+        return {"gram": grams[ends], "times": times[is_first], "context": shorter[ends - 1], "suffix": shorter[ends]}
 
+    exploded = _explode(blocks, share, distinct_in_block, "gram bigint, times int, context bigint, suffix bigint")
+    parts = [F.max(name).alias(name) for name in ("context", "suffix")]
+    return exploded.groupBy("gram").agg(F.sum("times").alias("count"), *parts)
 
-def _counts_by_word(block: pa.Table, joined: pa.Table, order: int, leave_out: bool) -> Iterator[np.ndarray]:
-    """For n from 1 to `order`, the corpus count of the n-gram that ends at each word of a block, or 0 if none does.
 
-    Shards are ranges of hashes, so the joined counts, shard after shard, follow the block's n-grams in ascending order.
+@tidy_scratch
+def _count_table(
+    blocks: DataFrame, shares: list[_Pass], shorter: DataFrame | None, corpus_words: int, min_count: int
+) -> DataFrame:
+    """(gram, count) and the counts of its `_PARTS`, which come from the table of the next `shorter` n-grams."""
+    counts = stack(*[_store(_counts(blocks, share).where(F.col("count") >= min_count)) for share in shares])
+    if shorter is None:
+        # A word backs off to the unknown word, which counts once among all words.
+        all_words = F.lit(max(corpus_words, 1))
+        unknown = {"context_count": all_words, "suffix_count": F.lit(1), "middle_count": all_words}
+        return counts.select("gram", "count").withColumns(unknown)
+    contexts = shorter.select("gram", "count").toDF("context", "context_count")
+    suffixes = shorter.select("gram", "count", "context_count").toDF("suffix", "suffix_count", "middle_count")
+    with_context = join_lookup(counts, contexts, ["context"], "inner").drop("context")
+    return _store(join_lookup(with_context, suffixes, ["suffix"], "inner").drop("suffix"))
+
+
+def _document_ngrams(blocks: DataFrame, share: _Pass) -> DataFrame:
+    """Each row's distinct n-grams: whether one `opens` the text, and how often that has it and each of its `_PARTS`."""
+
+    def distinct_in_document(block: _Block) -> dict:
+        def own_counts(n: int) -> np.ndarray:
+            if n < 1:
+                return block.lengths.astype(np.int32)[block.owners]
+            return _tally_by_document(block.hashes[n], block.owners)[0]
+
+        grams, shorter = block.hashes[-1], own_counts(share.n - 1)
+        times, is_first = _tally_by_document(grams[block.ends], block.owners[block.ends])
+        ends = block.ends[is_first]
+        return {
+            "row": block.rows[block.owners[ends]],
+            "gram": grams[ends],
+            "opens": block.places[ends] == share.n - 1,
+            "times": times[is_first],
+            "own_context": shorter[ends - 1] if share.n > 1 else shorter[ends],
+            "own_suffix": shorter[ends] * (share.n > 1),
+            "own_middle": own_counts(share.n - 2)[ends - (share.n > 1)],
+        }
+
+    schema = "row bigint, gram bigint, opens boolean, times int, own_context int, own_suffix int, own_middle int"
+    return _explode(blocks, share, distinct_in_document, schema)
+
+
+def _gains(blocks: DataFrame, table: DataFrame, share: _Pass, model: Backoff, leave_out: bool) -> DataFrame:
+    """Per row: the `gain` of a pass's known n-grams, how many words they make `known`, and how many `whole`.
+
+    A word is whole if it does not back off at all.
     """
-    owners, _ = owners_and_places(offsets_of(block["lengths"][0].values.to_numpy()))
-    ngrams = list(_block_ngrams(block, order))
-    distinct = np.sort(np.concatenate([grams for _, grams in ngrams]))
-    distinct = distinct[run_starts(distinct)]
-    corpus_counts = pc.list_flatten(joined.sort_by("shard")["counts"]).to_numpy()
-    for is_complete, grams in ngrams:
-        by_gram = np.argsort(grams, kind="stable")
-        grams, words = grams[by_gram], np.flatnonzero(is_complete)[by_gram]
-        found = corpus_counts[np.searchsorted(distinct, grams)]
-        if leave_out:
-            own = np.diff(np.flatnonzero(run_starts(grams, owners[words])), append=len(grams))
-            found = np.maximum(found - np.repeat(own, own), 0)
-        counts = np.zeros(len(owners), np.int64)
-        counts[words] = found
-        yield counts
-
-
-def _score_block(block: pa.Table, joined: pa.Table, model: Backoff, corpus_words: int, leave_out: bool) -> pa.Table:
-    lengths = block["lengths"][0].values.to_numpy()
-    owners, places = owners_and_places(offsets_of(lengths))
-    context_counts = np.maximum(corpus_words - leave_out * lengths[owners], 1)
-    ratios, matched = 1 / context_counts, np.zeros(len(owners), np.int64)
-    for counts in _counts_by_word(block, joined, model.order, leave_out):
-        np.divide(counts, context_counts, out=ratios, where=counts > 0)
-        matched += counts > 0
-        context_counts = np.maximum(np.roll(counts, 1), 1)
-    steps_down = np.minimum(places + 1, model.order) - matched
-
-    def per_document(values: np.ndarray, dtype: type) -> np.ndarray:
-        return np.bincount(owners, values, len(lengths)).astype(dtype)
-
-    scores = {
-        "doc_id": block["doc_ids"][0].values,
-        "n_words": lengths,
-        "n_unknown": per_document(matched == 0, np.int64),
-        "n_backed_off": per_document(steps_down > 0, np.int64),
-        "log_score": per_document(np.log(ratios) + steps_down * math.log(model.factor), np.float64),
-    }
-    return pa.table(scores)
+    in_pass = table.where(F.pmod("gram", F.lit(share.passes)) == share.remainder)
+    owned = {"count": "times", **{f"{part}_count": f"own_{part}" for part in _PARTS}}
+    count, context, suffix, middle = (F.col(name) - (F.col(own) if leave_out else 0) for name, own in owned.items())
+    known = join_lookup(_document_ngrams(blocks, share), in_pass, ["gram"], "inner", where=count > 0)
+    gain = F.col("times") * F.log(count / context / (model.factor * suffix / middle))
+    return known.groupBy("row").agg(
+        F.sum(gain).alias("gain"),
+        F.sum("times" if share.n == 1 else F.lit(0)).alias("known"),
+        F.sum("times" if share.n == model.order else F.col("opens").cast("int")).alias("whole"),
+    )
+
+
+def _scores(blocks: DataFrame, gains: DataFrame, model: Backoff, corpus_words: int, leave_out: bool) -> DataFrame:
+    rows = blocks.select(F.inline(F.arrays_zip("rows", "doc_ids", "lengths"))).toDF("row", "doc_id", "n_words")
+    names, words = ("gain", "known", "whole"), F.col("n_words")
+    sums = gains.groupBy("row").agg(*[F.sum(name).alias(name) for name in names])
+    opening = F.least(words, F.lit(model.order))
+    steps_down = opening * (opening + 1) / 2 + (words - opening) * model.order
+    other_words = F.greatest(F.lit(corpus_words) - (words if leave_out else 0), F.lit(1))
+    all_unknown = steps_down * math.log(model.factor) - words * F.log(other_words)
+    return rows.join(sums, "row", "left").fillna(0, names).select(
+        "doc_id",
+        "n_words",
+        (words - F.col("known")).alias("n_unknown"),
+        (words - F.col("whole")).alias("n_backed_off"),
+        (all_unknown + F.col("gain")).alias("log_score"),
+    )
 
 
 @tidy_scratch
@@ -243,25 +240,13 @@ def score_documents(documents: DataFrame, corpus: DataFrame | None = None, model
     leave_out = corpus is None
     blocks, words = _encode_blocks(documents)
     corpus_blocks, corpus_words = (blocks, words) if leave_out else _encode_blocks(corpus)
-    needed = math.ceil(model.order * max(words, corpus_words) / SHARD_NGRAMS / model.passes)
-    per_pass = max(needed, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shard_width = -(-_HASH_RANGE // (per_pass * model.passes))
-    # A range that spans so many shards is merged into as many blocks, which keeps a task's n-grams near a shard's.
-    levels, span = [], 1
-    while span * FAN_OUT < per_pass:
-        levels, span = [_Level(span * FAN_OUT, span * shard_width), *levels], span * FAN_OUT
-
-    @tidy_scratch
-    def join_pass(number: int) -> DataFrame:
-        hashes = range(number * per_pass * shard_width, (number + 1) * per_pass * shard_width)
-        counted, asked = (_explode(part, model.order, hashes, span * shard_width) for part in (corpus_blocks, blocks))
+    table, gains = None, []
+    for n in range(1, model.order + 1):
+        # Single words repeat so often that they need only one pass.
+        passes = model.passes if n > 1 else 1
+        shares = [_Pass(n, remainder, passes) for remainder in range(passes)]
         # An n-gram that occurs once occurs in no other row, so leaving rows out has no use for it.
-        table = _count_table(reduce(_merge_blocks, levels, counted), min_count=1 + leave_out)
-        return _store(_join_counts(asked, _store(table), levels))
-
-    def score(block: pa.Table, joined: pa.Table) -> pa.Table:
-        return _score_block(block, joined, model, corpus_words, leave_out)
-
-    joined = stack(*map(join_pass, range(model.passes)))
-    scores = blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
+        table = _count_table(corpus_blocks, shares, table, corpus_words, min_count=1 + leave_out)
+        gains += [_store(_gains(blocks, table, share, model, leave_out)) for share in shares]
+    scores = _scores(blocks, stack(*gains), model, corpus_words, leave_out)
     return _store(scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words"))))

@@ -5,6 +5,7 @@ from collections import Counter
 from hearthbook.llm import ngram_scores
 from hearthbook.llm.ngram_scores import Backoff, score_documents
 from hearthbook.llm.queries import language_model_scores
+from hearthbook.session import changed_settings
 from tests.llm.texts import ODD_TEXTS, documents, folded_words
 from tests.support import assert_same_rows
 
@@ -38,9 +39,8 @@ def test_a_hand_worked_score_against_another_corpus(spark):
     assert_same_rows(scores, [(5, 5, 1, 2, total, math.exp(-total / 5))])
 
 
-def test_many_blocks_and_shards_and_odd_rows_equal_a_plain_count(spark, monkeypatch):
+def test_many_blocks_and_passes_and_odd_rows_equal_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(ngram_scores, "SLICE_BYTES", 300)
-    monkeypatch.setattr(ngram_scores, "SHARD_NGRAMS", 2_000)
     draw = random.Random(1)
     texts = [" ".join(draw.choices("abcdefgH", [40, 9, 5, 3, 2, 1, 1, 1], k=length)) for length in range(70)]
     rows = [*enumerate(texts + ODD_TEXTS), (30, texts[30]), (None, "a h a")]
@@ -48,12 +48,12 @@ def test_many_blocks_and_shards_and_odd_rows_equal_a_plain_count(spark, monkeypa
     assert_same_rows(scores, left_out_scores(rows, 4, 0.5))
 
 
-def test_counts_that_travel_through_several_levels_equal_a_plain_count(spark, monkeypatch):
+def test_tables_too_large_to_broadcast_equal_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(ngram_scores, "SLICE_BYTES", 100)
-    monkeypatch.setattr(ngram_scores, "FAN_OUT", 2)
     draw = random.Random(2)
     rows = [(length, " ".join(draw.choices("abcdef", k=length))) for length in range(60)]
-    assert_same_rows(score_documents(documents(spark, rows), model=Backoff(passes=2)), left_out_scores(rows))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(score_documents(documents(spark, rows), model=Backoff(passes=2)), left_out_scores(rows))
 
 
 def test_the_sample_equals_a_plain_count(spark, sample_dir, sample_texts):
