@@ -11,6 +11,9 @@ from hearthbook.rules import EXPENSE, INCOME, TRANSFER, UNMAPPED
 from hearthbook.toolkit.scratch import materialize
 
 _TYPES = [EXPENSE, INCOME, TRANSFER]
+# All types are declared, whichever occur. A forest of two classes carries the session into its tasks, and a session
+# in which any job has observed its rows cannot be serialised.
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": _TYPES}}
 
 
 def _behaviour() -> Column:
@@ -47,7 +50,7 @@ def learn_category_types(tagged: DataFrame) -> Fitted:
         .agg(split.alias("split"), _behaviour().alias("behaviour"))
     ).withColumn("features", array_to_vector("behaviour"))
     label = F.array_position(F.lit(_TYPES), F.col("txn_type")).cast("double") - 1
-    training = categories.where(F.col("split") == TRAIN).withColumn("label", label)
+    training = categories.where(F.col("split") == TRAIN).select("*", label.alias("label", metadata=_LABEL_METADATA))
 
     naive_guess = commonest(training, "txn_type")
     if naive_guess is None:

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from hearthbook.jobs import learning, outputs
 from hearthbook.models import anomalies, category_types, forecast, segments, symbol_allocations, transaction_categories
@@ -108,6 +110,15 @@ def test_category_types_with_one_type_or_none_to_learn_from(spark):
         assert set(rows_of(fitted.predictions, "predicted_type")) == {(expected,)}
 
 
+def test_category_types_are_learnt_from_two_types_after_a_job_has_observed_its_rows(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    day = date(2026, 1, 1)
+    known = [(1, day, "Shop", "Food", "Expense", "-5"), (1, day, "Employer", "Pay", "Income", "900")]
+    fitted = category_types.learn_category_types(tagged_frame(spark, known))
+    predicted = rows_of(fitted.predictions, "predicted_type")
+    assert len(predicted) == 2 and set(predicted) <= {("Expense",), ("Income",)}
+
+
 def test_symbol_allocations_beat_the_commonest_class(spark, large_sample_dir, out):
     rows = rows_of(learning.learn_symbol_allocations(spark, large_sample_dir, out))
     long_enough = [symbol for symbol, months, *_ in sql_rows(large_sample_dir, "return_statistics") if months >= 12]
