@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from hearthbook.functions.numbers import QUANTITY
 from hearthbook.operators.positions import POSITION_EXPORT
 from hearthbook.operators.prices import prices_on_days
+from hearthbook.operators.splits import in_latest_shares
 from hearthbook.rules import CASH
+from hearthbook.toolkit.frames import stack
 from hearthbook.toolkit.joins import join_lookup, join_salted
 from hearthbook.toolkit.ranking import number_rows
 from hearthbook.toolkit.scratch import materialize
 
 POSITION = ("household_id", "broker", "account_name", "symbol")
 LONG_TERM_MONTHS = 12
+WASH_SALE_DAYS = 30
 
 _OWNER = POSITION[:2]
+_HALF_CENT = 0.005
 
 
 def _holdings(positions: DataFrame, exports: DataFrame) -> DataFrame:
@@ -45,15 +49,23 @@ def _holdings(positions: DataFrame, exports: DataFrame) -> DataFrame:
     return dated.select(*POSITION, "exported_at", holding, "figures.cost_basis")
 
 
-def infer_trades(positions: DataFrame, exports: DataFrame, closes: DataFrame) -> DataFrame:
+def infer_trades(
+    positions: DataFrame, exports: DataFrame, closes: DataFrame, splits: DataFrame | None = None
+) -> DataFrame:
     """Every `change` in a holding, with its `price` per share, or null if none is known.
 
     A short or absent position holds nothing. An export in which one of its lines has no quantity says nothing about it.
     A purchase that starts a holding has the cost that the broker reports. Any other trade has the symbol's latest
     positive close up to the day of the export that shows it.
+
+    With `splits`, for which the `closes` must be adjusted, all holdings are counted in the latest shares. A split is
+    then no trade, and a lot keeps its date and its cost through it.
     """
+    holdings = _holdings(positions, exports)
+    if splits is not None:
+        holdings = in_latest_shares(holdings, splits, "holding", F.to_date("exported_at"))
     before = F.lag("holding", default=0).over(Window.partitionBy(*POSITION).orderBy("exported_at"))
-    changes = _holdings(positions, exports).withColumn("change", F.col("holding") - before)
+    changes = holdings.withColumn("change", F.col("holding") - before)
     trades = materialize(changes.where(F.col("change") != 0).withColumn("day", F.to_date("exported_at")))
     priced = join_lookup(trades, prices_on_days(closes, trades.select("symbol", "day")), ["symbol", "day"])
     reported = F.try_divide(F.col("cost_basis").cast("double"), F.col("holding").cast("double"))
@@ -121,3 +133,38 @@ def gains_by_year(gains: DataFrame) -> DataFrame:
         F.count_if(F.isnull("gain")).alias("unpriced"),
         *[F.sum(figure).alias(name) for name, figure in priced.items()],
     )
+
+
+def wash_sales(trades: DataFrame, days: int = WASH_SALE_DAYS) -> DataFrame:
+    """The sales at a loss within `days` of which the household bought the same symbol, in any of its accounts.
+
+    `quantity` and `loss` cover the lots that the sale lost money on; one without a price is none of them. `replaced`
+    counts the shares bought in that time, other than those that this sale sold, up to `quantity`. `loss_at_risk` is
+    their share of the loss. Each sale is judged alone, so one purchase may count against several.
+
+    Purchases are summed by day and then over a sliding range of days, and never paired with sales. `trades` is read
+    more than once.
+    """
+    holder, is_loss = ["household_id", "symbol"], F.col("gain") < -_HALF_CENT
+    is_recent = F.datediff("sold_at", "acquired_at") <= days
+    sales = realized_gains(trades).groupBy(*POSITION, "sold_at").agg(
+        F.sum(F.when(is_loss, F.col("quantity"))).alias("quantity"),
+        F.sum(F.when(is_loss, -F.col("gain"))).alias("loss"),
+        F.sum(F.when(is_recent, F.col("quantity")).otherwise(0)).alias("resold"),
+    )
+    losses = materialize(sales.where(F.isnotnull("loss")).withColumn("day", F.unix_date(F.to_date("sold_at"))))
+    purchases = trades.where(F.col("change") > 0).withColumn("day", F.unix_date(F.to_date("exported_at")))
+    daily = stack(purchases, losses).groupBy(*holder, "day").agg(F.sum("change").alias("bought"))
+    around = Window.partitionBy(*holder).orderBy("day").rangeBetween(-days, days)
+    nearby = daily.withColumn("bought", F.sum("bought").over(around))
+
+    washed = join_lookup(losses, nearby, [*holder, "day"], "inner", where=F.col("bought") > F.col("resold"))
+    replaced = F.least(F.col("bought") - F.col("resold"), F.col("quantity"))
+    return washed.select(
+        *POSITION,
+        "sold_at",
+        F.col("quantity").try_cast(QUANTITY).alias("quantity"),
+        "loss",
+        replaced.try_cast(QUANTITY).alias("replaced"),
+        (F.col("loss") * replaced.cast("double") / F.col("quantity").cast("double")).alias("loss_at_risk"),
+    )

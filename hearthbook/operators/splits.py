@@ -8,9 +8,11 @@ so its window is as long as the calendar at most.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.toolkit.joins import join_lookup
+
 
 @dataclass(frozen=True)
 class SplitRules:
@@ -61,6 +63,19 @@ def adjust_for_splits(panel: DataFrame, rules: SplitRules = SPLIT_RULES) -> Data
     return find_splits(panel, rules).withColumn("adjusted_close", F.try_divide("raw_close", divisor))
 
 
+def in_latest_shares(rows: DataFrame, splits: DataFrame, quantity: str, day: Column) -> DataFrame:
+    """Restate each row's `quantity` of its symbol, counted on a `day`, in the shares left by all later splits.
+
+    `splits` has (symbol, price_date, split_ratio). A count on a split's first day is in the new shares already.
+    """
+    history = F.sort_array(F.collect_list(F.struct("price_date", "split_ratio"))).alias("splits")
+    by_symbol = splits.where(F.col("split_ratio") != 1).groupBy("symbol").agg(history)
+    later = F.filter("splits", lambda split: split["price_date"] > day)
+    shares = F.aggregate(later, F.col(quantity).cast("double"), lambda held, split: held * split["split_ratio"])
+    restated = F.when(F.size(later) > 0, shares.try_cast(rows.schema[quantity].dataType)).otherwise(F.col(quantity))
+    return join_lookup(rows, by_symbol, ["symbol"]).withColumn(quantity, restated).drop("splits")
+
+
 def as_downloads(adjusted: DataFrame) -> DataFrame:
     """The adjusted closes in the layout of `daily_prices`, for any step that starts from that table."""
     fetched_at = F.col("price_date").cast("timestamp_ntz").alias("fetched_at")

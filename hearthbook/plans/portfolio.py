@@ -13,6 +13,7 @@ from hearthbook.operators import (
     position_history,
     positions,
     prices,
+    splits,
     valuation,
 )
 from hearthbook.plans.books import Market, Portfolios
@@ -110,24 +111,32 @@ def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_history.portfolio_performance(conform_positions(spark, data_dir), exports, _closes(spark, data_dir))
 
 
-def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    exports = materialize(_all_exports(spark, data_dir))
-    return lots.infer_trades(conform_positions(spark, data_dir), exports, _closes(spark, data_dir))
+def _trades(spark: SparkSession, data_dir: str, adjust_splits: bool) -> DataFrame:
+    exports, closes, found = materialize(_all_exports(spark, data_dir)), _closes(spark, data_dir), None
+    if adjust_splits:
+        found = materialize(splits.adjust_for_splits(closes))
+        closes = splits.as_downloads(found)
+    return lots.infer_trades(conform_positions(spark, data_dir), exports, closes, found)
 
 
-def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_gains(spark: SparkSession, data_dir: str, adjust_splits: bool = False) -> DataFrame:
     """The gains realised between exports, with every sale matched to its oldest lots first."""
-    return lots.realized_gains(_trades(spark, data_dir))
+    return lots.realized_gains(_trades(spark, data_dir, adjust_splits))
 
 
-def yearly_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_realized_gains(spark: SparkSession, data_dir: str, adjust_splits: bool = False) -> DataFrame:
     """Each household's realised gains by year, short-term and long-term apart."""
-    return lots.gains_by_year(realized_gains(spark, data_dir))
+    return lots.gains_by_year(realized_gains(spark, data_dir, adjust_splits))
 
 
-def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_lots(spark: SparkSession, data_dir: str, adjust_splits: bool = False) -> DataFrame:
     """The lots that are still held, and so the ones that the next sales will consume."""
-    return lots.open_lots(_trades(spark, data_dir))
+    return lots.open_lots(_trades(spark, data_dir, adjust_splits))
+
+
+def wash_sales(spark: SparkSession, data_dir: str, adjust_splits: bool = False) -> DataFrame:
+    """The realised losses that may not be deductible, because the symbol was also bought within thirty days."""
+    return lots.wash_sales(materialize(_trades(spark, data_dir, adjust_splits)))
 
 
 def daily_portfolio_value(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

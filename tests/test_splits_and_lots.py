@@ -4,6 +4,7 @@ import math
 import random
 from collections import deque
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -14,6 +15,10 @@ from hearthbook.toolkit.frames import local_frame
 from tests.support import assert_same_rows, frame, rows_of, write_tables
 
 FIRST_DAY = date(2024, 1, 1)
+TRADES = (
+    "household_id bigint, broker string, account_name string, symbol string, "
+    "exported_at timestamp_ntz, change bigint, price double"
+)
 
 
 def closes(symbol, values):
@@ -63,8 +68,7 @@ def test_sales_consume_lots_as_a_queue_does_also_in_a_very_long_history(spark):
                 if not queue[0][0]:
                     queue.popleft()
         unsold += [(*position, at, shares, shares * cost) for shares, at, cost in queue]
-    keys = "household_id bigint, broker string, account_name string, symbol string"
-    traded = local_frame(spark, trades, f"{keys}, exported_at timestamp_ntz, change bigint, price double")
+    traded = local_frame(spark, trades, TRADES)
     assert_same_rows(lots.realized_gains(traded), matches)
     assert_same_rows(lots.open_lots(traded), unsold)
 
@@ -83,3 +87,44 @@ def test_a_history_worked_by_hand(spark, tmp_path):
         (4, 2, 2, pytest.approx(40)),
         (5, 2, 3, pytest.approx(90)),
     ]
+
+
+def test_a_lot_keeps_its_date_and_cost_through_splits(spark, tmp_path):
+    # 10 shares cost 500. They split 2:1 on the 8th and 1:4 on the 16th, and then 2 of the 5 are sold at 120.
+    held = {1: "10", 7: "10", 8: "20", 17: "5", 20: "3"}
+    lines = [
+        (1, "primary", f"2024-01-{day:02}", line_no, "Joint", symbol, None, quantity, "1", "500")
+        for day, shares in held.items()
+        for line_no, (symbol, quantity) in enumerate([("AAA", shares), ("UNPRICED", "7")])
+    ]
+    data = write_tables(tmp_path, position_lines=lines, daily_prices=closes("AAA", [60] * 7 + [30] * 8 + [120] * 8))
+    gains = portfolio.realized_gains(spark, data, adjust_splits=True)
+    bought_at, sold_at = datetime(2024, 1, 1), datetime(2024, 1, 20)
+    assert_same_rows(gains.drop(*lots.POSITION), [(sold_at, bought_at, 2, 200.0, 240.0, 40.0)])
+    left = portfolio.open_lots(spark, data, adjust_splits=True).select("symbol", "acquired_at", "quantity", "cost")
+    assert_same_rows(left, [("AAA", bought_at, 3, 300.0), ("UNPRICED", bought_at, 7, 500.0)])
+
+
+def test_wash_sales_equal_a_count_share_by_share(spark):
+    draw, trades, shares, sales = random.Random(2), [], [], []
+    for position in product(range(3), ["primary"], ["Joint", "IRA", None], ["AAA", "BBB"]):
+        queue, at = deque(), datetime(2020, 1, 1)
+        for _ in range(60):
+            at += timedelta(days=draw.choice([0, 5, 30, 31, 90, 200]), hours=draw.randint(1, 5))
+            change, price = max(draw.choice([-7, -2, 1, 3, 6]), -len(queue)) or 2, draw.choice([None, 2.0, 3.0, 5.0])
+            trades.append((*position, at, change, price))
+            for _ in range(change):
+                shares.append((len(shares), position, at, price))
+                queue.append(shares[-1])
+            if change < 0:
+                sales.append((position, at, price, [queue.popleft() for _ in range(-change)]))
+    expected = []
+    for position, at, price, sold in sales:
+        losses = [cost - price for *_, cost in sold if cost and price and cost > price]
+        own = [share for share in shares if (share[1][0], share[1][3]) == (position[0], position[3])]
+        nearby = [share for share in own if abs((share[2].date() - at.date()).days) <= 30 and share not in sold]
+        if replaced := min(len(nearby), len(losses)):
+            expected.append((*position, at, len(losses), sum(losses), replaced, sum(losses) * replaced / len(losses)))
+    assert 20 < len(expected) < len(sales)
+    assert_same_rows(lots.wash_sales(local_frame(spark, trades, TRADES)), expected)
+    assert lots.wash_sales(local_frame(spark, [], TRADES)).isEmpty()
