@@ -47,8 +47,10 @@ def _scan(documents: DataFrame) -> DataFrame:
     """Per row: its `key` and its `mentions`, in which values and patterns are replaced by their hashes."""
 
     def scan(texts: pa.Array) -> list:
-        promising = pc.if_else(pc.match_substring_regex(texts, TELLTALE), texts, None)
-        return [[find_mentions(text) if text else [] for text in promising.to_pylist()]]
+        # The texts are a slice of a batch, whose strings Arrow's `if_else` garbles. `filter` respects its offset.
+        is_promising = pc.match_substring_regex(texts, TELLTALE)
+        found = map(find_mentions, texts.filter(is_promising).to_pylist())
+        return [[next(found) if promising else [] for promising in is_promising.to_pylist()]]
 
     def hashed(mention: Column) -> Column:
         patterns = F.transform(mention["patterns"], lambda pattern: F.xxhash64(pattern))

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthbook.llm import batches
 from hearthbook.llm.identifiers import KINDS, find_mentions
 from hearthbook.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from hearthbook.llm.queries import personal_data_spans
@@ -144,3 +145,10 @@ def test_an_empty_table_has_no_spans(spark):
 def test_a_corpus_without_any_digit_or_at_sign_is_left_as_it_is(spark):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1)), (None, prose(1))]
     assert_same_rows(redact_personal_data(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
+def test_every_slice_of_a_batch_is_redacted(spark, monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 500)
+    texts = [f"{'中' * (n % 40)} write to user{n}@example.org" for n in range(200)]
+    redacted = redact_personal_data(documents(spark, enumerate(texts)).coalesce(1)).select("doc_id", "text")
+    assert_same_rows(redacted, [(n, f"{'中' * (n % 40)} write to [EMAIL]") for n in range(200)])
