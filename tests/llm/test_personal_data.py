@@ -152,3 +152,10 @@ def test_every_slice_of_a_batch_is_redacted(spark, monkeypatch):
     texts = [f"{'中' * (n % 40)} write to user{n}@example.org" for n in range(200)]
     redacted = redact_personal_data(documents(spark, enumerate(texts)).coalesce(1)).select("doc_id", "text")
     assert_same_rows(redacted, [(n, f"{'中' * (n % 40)} write to [EMAIL]") for n in range(200)])
+
+
+def test_no_character_is_cut_where_a_batch_is_sliced(spark, monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 500)
+    texts = [f"{'😀' * (10 + n * 37 % 300)} 10.0.0.{n}" for n in range(200)]
+    found = find_personal_data(documents(spark, enumerate(texts)).coalesce(1))
+    assert sorted(rows_of(found.select("doc_id", "spans.end"))) == [(n, [len(text)]) for n, text in enumerate(texts)]
