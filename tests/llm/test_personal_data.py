@@ -159,3 +159,16 @@ def test_no_character_is_cut_where_a_batch_is_sliced(spark, monkeypatch):
     texts = [f"{'😀' * (10 + n * 37 % 300)} 10.0.0.{n}" for n in range(200)]
     found = find_personal_data(documents(spark, enumerate(texts)).coalesce(1))
     assert sorted(rows_of(found.select("doc_id", "spans.end"))) == [(n, [len(text)]) for n, text in enumerate(texts)]
+
+
+def test_counts_and_digests_hold_in_a_batch_of_several_slices(spark, tmp_path):
+    filler = "plain words " * (batches.SLICE_BYTES // 600)
+    texts = [f"u{n}@example.org, 10.0.0.{n}, {CARD}, +1 555 010 {2_000 + n} {filler}" for n in range(120)]
+    documents(spark, enumerate(texts)).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def digest(text):
+        labels = [":".join(map(str, seed)) for seed in plain_seeds(text.removesuffix(filler))]
+        return sha256(",".join(labels).encode()).hexdigest()
+
+    found = personal_data_spans(spark, str(tmp_path)).drop("spans")
+    assert_same_rows(found, [(n, 1, 1, 1, 1, digest(text)) for n, text in enumerate(texts)])
