@@ -1,5 +1,7 @@
 """Arrow batches of bounded size, for the steps that run numpy or Python inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -24,6 +26,25 @@ def cut_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(weights)]))
 
 
+def release_freed_memory() -> None:
+    """Hand the memory that Arrow and numpy have freed back to the system.
+
+    Each keeps it in a pool that the other cannot use, and Spark reuses a worker for later steps. A worker would
+    otherwise hold the largest need of both pools for as long as its executor lives.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """`cut_by_weight` by the texts' bytes. The memory freed by the work on one slice is released before the next."""
+    for rows in cut_by_weight(pc.binary_length(texts).to_numpy(), limit):
+        release_freed_memory()
+        yield rows
+    release_freed_memory()
+
+
 def gather_by_weight(items: Iterable[T], weigh: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """`cut_by_weight` for a stream."""
     gathered, weight = [], 0
@@ -62,7 +83,7 @@ def map_texts(frame: DataFrame, compute: Callable[[pa.Array], list[Any]], schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
+            for rows in text_slices(batch["text"], limit):
                 *passed, texts = batch[rows].columns
                 yield pa.record_batch([*passed, *compute(texts)], schema=arrow_schema)
 

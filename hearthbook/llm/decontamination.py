@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm import batches
-from hearthbook.llm.batches import cut_by_weight, gather_by_weight, lists, offsets_of
+from hearthbook.llm.batches import gather_by_weight, lists, offsets_of, text_slices
 from hearthbook.llm.quotations import Quotations, Shard
 from hearthbook.llm.suffix_array import SuffixArray
 from hearthbook.llm.tables import document_key, keyed_texts, or_empty
@@ -68,7 +68,7 @@ def _stored_shards(documents: DataFrame) -> DataFrame:
 
     def build(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
-            for rows in cut_by_weight(pc.binary_length(batch["text"]).to_numpy(), shard_bytes):
+            for rows in text_slices(batch["text"], shard_bytes):
                 keys, shard = batch["key"][rows], Shard.of(batch["text"][rows])
                 parts = keys, shard.vocabulary.cast(pa.string()), shard.offsets, shard.index.symbols, shard.index.order
                 yield pa.record_batch({str(n): lists(offsets_of([len(part)]), part) for n, part in enumerate(parts)})
@@ -105,7 +105,7 @@ def _is_clean(text: Column, items: _Items, window_words: int) -> Column:
 
     @F.arrow_udf("boolean")
     def is_clean(texts: pa.Array) -> pa.Array:
-        shards = (Shard.of(texts[rows]) for rows in cut_by_weight(pc.binary_length(texts).to_numpy(), shard_bytes))
+        shards = (Shard.of(texts[rows]) for rows in text_slices(texts, shard_bytes))
         counts = [Quotations(shard, items.words, window_words).passages().value_lengths() for shard in shards]
         return pc.equal(pa.chunked_array(counts, pa.int32()).combine_chunks(), 0)
 
