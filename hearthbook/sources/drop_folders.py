@@ -1,8 +1,9 @@
 """The real files in the households' drop folders, `<drop_dir>/household_id=<n>/`, on any store that Spark can open.
 
 Spark's file sources leave out empty files and names that look hidden, yet an empty download must count as the newest.
-So the folders are listed through Hadoop's file system, and Spark's sources then read only the files that are asked
-for. Names pass through the driver in batches of bounded size, and contents never do.
+So the folders are listed first, and only the files that are asked for are read. Tasks do both where the folders are
+mounted. Other stores are listed through Hadoop's file system. For that, and to reach one of Spark's sources, names
+pass through the driver in batches of bounded size. Contents never do.
 """
 
 import re
@@ -12,9 +13,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.toolkit import mounted
 from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location, in_batches
 from hearthbook.toolkit.frames import local_frame
-from hearthbook.toolkit.scratch import materialize_batches, scratch_folder
+from hearthbook.toolkit.scratch import materialize, materialize_batches, scratch_folder
 
 FILES_PER_BATCH = 50_000
 
@@ -29,15 +31,25 @@ def _file_id(household_id: Column | str, file_name: Column | str) -> Column:
     return F.xxhash64(household_id, file_name)
 
 
-def list_files(spark: SparkSession, drop_dir: str) -> DataFrame:
-    """Every file's household, name, time in UTC and size, with the hash of household and name as `file_id`."""
+def _list_in_tasks(spark: SparkSession, on_disk: str) -> DataFrame:
+    household_id = F.substring_index("folder", "=", -1).cast("bigint").alias("household_id")
+    listed = mounted.list_files(spark, [on_disk], _FOLDER_NAME.pattern)
+    return materialize(listed.select(household_id, "file_name", "modified_at", "size_bytes"))
 
+
+def _list_through_hadoop(spark: SparkSession, drop_dir: str) -> DataFrame:
     def files_in(folder: str) -> list[tuple]:
         named = _FOLDER_NAME.fullmatch(folder)
         return [(int(named[1]), *file) for file in Location(spark, f"{drop_dir}/{folder}").files()] if named else []
 
     batches = in_batches(chain.from_iterable(Location(spark, drop_dir).visit_folders(files_in)), FILES_PER_BATCH)
-    listed = materialize_batches(spark, (local_frame(spark, batch, _LISTING) for batch in batches))
+    return materialize_batches(spark, (local_frame(spark, batch, _LISTING) for batch in batches))
+
+
+def list_files(spark: SparkSession, drop_dir: str) -> DataFrame:
+    """Every file's household, name, time in UTC and size, with the hash of household and name as `file_id`."""
+    on_disk = Location(spark, drop_dir).mounted_path()
+    listed = _list_in_tasks(spark, on_disk) if on_disk else _list_through_hadoop(spark, drop_dir)
     return listed.withColumn("file_id", _file_id("household_id", "file_name"))
 
 
@@ -74,8 +86,13 @@ def scan_files(
 def read_files(listed: DataFrame, drop_dir: str) -> DataFrame:
     """Rows of `list_files` with their `content`, unless they are gone. Bytes that are no UTF-8 are replaced."""
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    reader = listed.sparkSession.read.format("binaryFile")
-    contents = scan_files(listed, drop_dir, reader, lambda scan: scan.select("file_id", text))
+    if on_disk := Location(listed.sparkSession, drop_dir).mounted_path():
+        path = F.concat(F.lit(f"{on_disk}/household_id="), "household_id", F.lit("/"), "file_name")
+        wanted = listed.where(F.col("size_bytes") > 0).withColumn("path", path)
+        contents = materialize(mounted.read_contents(wanted).select("file_id", text))
+    else:
+        reader = listed.sparkSession.read.format("binaryFile")
+        contents = scan_files(listed, drop_dir, reader, lambda scan: scan.select("file_id", text))
     found = listed.join(contents, "file_id", "left").where(F.isnotnull("content") | (F.col("size_bytes") == 0))
     return found.fillna({"content": ""})
 
