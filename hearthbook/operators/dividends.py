@@ -36,17 +36,21 @@ def prior_year_dividends(dividend_payments: DataFrame, universe: DataFrame, as_o
     )
 
 
-def dividend_adjusted_prices(panel: DataFrame, dividend_payments: DataFrame) -> DataFrame:
+def dividend_adjusted_prices(
+    panel: DataFrame, dividend_payments: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Scale every close down by the dividends paid after it, so that price ratios become total returns.
 
     A payment belongs to the symbol's first row on or after its ex-date, unless that is its very first row. Its share
     of the last positive close before that row comes off all earlier closes; a share of 1 or more is ignored.
+    The symbols are dealt out to so many `partitions`, or else to as many as the session chooses.
     """
     positive = dividend_payments.where(F.col("amount") > 0)
     paid = positive.groupBy("symbol", F.col("ex_date").alias("day")).agg(F.sum("amount").alias("amount"))
     next_row = F.min("price_date").over(Window.partitionBy("symbol").orderBy(F.desc("day")))
+    days = stack(panel.withColumn("day", F.col("price_date")), paid)
     rows = (
-        stack(panel.withColumn("day", F.col("price_date")), paid)
+        (days.repartition(partitions, "symbol") if partitions else days)
         .withColumn("price_date", next_row)
         .dropna(subset="price_date")
         .groupBy("symbol", "price_date")

@@ -8,6 +8,7 @@ from hearthbook.models import clusters, factors, minimum_variance, substitutes,
 from hearthbook.operators import dividends, pairs, prices, returns
 from hearthbook.plans.books import Market
 from hearthbook.rules import DEFAULT_AS_OF, HISTORY_START
+from hearthbook.toolkit.frames import partitions_for
 
 
 def scan_prices(
@@ -22,7 +23,9 @@ def dividend_adjusted_prices(
 ) -> DataFrame:
     """The panel's closes adjusted for later dividends, so that the returns of income funds are not understated."""
     market = Market(spark, data_dir, start, as_of)
-    return dividends.dividend_adjusted_prices(market.panel, market.dividend_payments)
+    partitions = partitions_for(market.downloads, market.dividend_payments)
+    panel = prices.scan_prices(market.downloads.repartition(partitions, "symbol"), market.universe, start, as_of)
+    return dividends.dividend_adjusted_prices(panel, market.dividend_payments, partitions)
 
 
 def daily_returns(
