@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions import csv
 from hearthbook.sources import csv_files
 from hearthbook.sources.versions import live_versions, new_version
+from hearthbook.toolkit import mounted
 from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location, value_in_path
 from hearthbook.toolkit.frames import spread
 from hearthbook.toolkit.scratch import materialize
@@ -44,18 +45,29 @@ def write_matrices(pair_rows: DataFrame, statistics: Mapping[str, str], root: st
     spark, folders = pair_rows.sparkSession, _FILE[::-1]
     ordered = spread(_records(pair_rows, statistics), *folders).sortWithinPartitions(*folders, "symbol").drop("symbol")
     with new_version(spark, f"{root}/{MARKET_MATRICES}") as version:
-        ordered.write.options(maxRecordsPerFile=0, **WITHOUT_CHECKSUM_FILES).partitionBy(*folders).text(version)
-        # Spark's writer chooses the files' names, so they get their own before the version is published.
-        for name in statistics:
-            Location(spark, f"{version}/statistic={name}").name_lone_files(f"{name}.csv")
+        if on_disk := Location(spark, version).mounted_path():
+            mounted.write_lines(ordered, on_disk, folders, F.concat("statistic", F.lit(".csv")), "record")
+        else:
+            ordered.write.options(maxRecordsPerFile=0, **WITHOUT_CHECKSUM_FILES).partitionBy(*folders).text(version)
+            # Spark's writer chooses the files' names, so they get their own before the version is published.
+            for name in statistics:
+                Location(spark, f"{version}/statistic={name}").name_lone_files(f"{name}.csv")
+
+
+def _scan_records(spark: SparkSession, published: list[str]) -> DataFrame:
+    """Each `record` of the versions' files, in order, with the file's `path`."""
+    if published and all(on_disk := [Location(spark, version).mounted_path() for version in published]):
+        return mounted.read_records(mounted.list_data_files(spark, on_disk, _FILE[::-1])).withColumn("flag", F.lit(None))
+    scanned = csv_files.record_reader(spark).load(published, recursiveFileLookup=True)
+    return scanned.withColumn("path", F.col("_metadata.file_path"))
 
 
 def read_matrices(spark: SparkSession, root: str) -> DataFrame:
     """Every value cell of the published files, with its `row_no` and `column_no` from 1 and both its symbols."""
-    published = live_versions(spark, f"{root}/{MARKET_MATRICES}")
-    scanned = csv_files.record_reader(spark).load(published, recursiveFileLookup=True)
-    file = {"household_id": value_in_path("household_id").cast("bigint"), "statistic": value_in_path("statistic")}
-    records = materialize(csv_files.placed_records(scanned.withColumns(file)))
+    scanned = _scan_records(spark, live_versions(spark, f"{root}/{MARKET_MATRICES}"))
+    household_id, statistic = (value_in_path(key, "path") for key in _FILE)
+    file = {"household_id": household_id.cast("bigint"), "statistic": statistic}
+    records = materialize(csv_files.placed_records(scanned.withColumns(file).drop("path")))
     rows = csv_files.with_headers(records, materialize(csv_files.file_headers(records, _FILE)), _FILE)
     split = rows.where(F.col("line_no") > 0).withColumn("cells", csv.header_names("record"))
     cells = split.withColumn("symbol_a", F.get("cells", 0)).select(
