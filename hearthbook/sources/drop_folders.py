@@ -6,13 +6,16 @@ mounted. Other stores are listed through Hadoop's file system. For that, and to
 pass through the driver in batches of bounded size. Contents never do.
 """
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from itertools import chain
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.session import changed_settings
 from hearthbook.toolkit import mounted
 from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location, in_batches
 from hearthbook.toolkit.frames import local_frame
@@ -25,6 +28,10 @@ _SKIPPED_BY_SPARK = re.compile(r"^[._]|\._COPYING_$")
 _LISTING = "household_id bigint, file_name string, modified_at timestamp_ntz, size_bytes bigint"
 # The paths are exact names, not patterns, and a file may have been removed since it was listed.
 _READ_OPTIONS = {"__globPaths__": False, "recursiveFileLookup": True, "ignoreMissingFiles": True}
+# Spark counts 4 MB for opening a file, and would start a task for every few downloads.
+_OPEN_COST_BYTES = 128 << 10
+# Scans change their session's settings, so those of jobs that run side by side take turns.
+_one_scan_at_a_time = Lock()
 
 
 def _file_id(household_id: Column | str, file_name: Column | str) -> Column:
@@ -62,25 +69,33 @@ def scan_files(
     Spark would skip is read from a temporary copy.
     """
     spark = listed.sparkSession
-    copies = scratch_folder(spark)
+    copies, on_disk = scratch_folder(spark), Location(spark, drop_dir).mounted_path()
 
     def readable_paths(files: list[Row]) -> Iterator[str]:
         for file in files:
-            path = f"{drop_dir}/household_id={file.household_id}/{file.file_name}"
-            if (original := Location(spark, path)).exists():
+            within = f"household_id={file.household_id}/{file.file_name}"
+            path = f"{drop_dir}/{within}"
+            if os.path.exists(f"{on_disk}/{within}".encode()) if on_disk else Location(spark, path).exists():
                 if _SKIPPED_BY_SPARK.search(file.file_name):
-                    path = f"{copies}/{file.file_id}"
+                    original, path = Location(spark, path), f"{copies}/{file.file_id}"
                     original.copy_to(Location(spark, path))
                 yield path
 
-    household, name = (F.regexp_extract("_metadata.file_path", r"(?:=(-?\d+))?/([^/]*)\z", group) for group in (1, 2))
+    folder, name = (F.split_part("_metadata.file_path", F.lit("/"), F.lit(part)) for part in (-2, -1))
+    household = F.split_part(folder, F.lit("="), F.lit(2))
     by_name = _file_id(household.cast("bigint"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
     file_id = F.when(household == "", name.cast("bigint")).otherwise(by_name).alias("file_id")
     wanted = listed.where(F.col("size_bytes") > 0).select("file_id", "household_id", "file_name")
     handed_over = wanted.repartition(wanted.count() // FILES_PER_BATCH + 1).toLocalIterator()
     reader = reader.options(**_READ_OPTIONS, **WITHOUT_CHECKSUM_FILES)
     scans = (reader.load(list(readable_paths(files))) for files in in_batches(handed_over, FILES_PER_BATCH))
-    return materialize_batches(spark, (prepare(scan.select("*", file_id)) for scan in scans))
+    # Left to itself, Spark looks up each path in a task of its own.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+    }
+    with _one_scan_at_a_time, changed_settings(spark, for_small_files):
+        return materialize_batches(spark, (prepare(scan.select("*", file_id)) for scan in scans))
 
 
 def read_files(listed: DataFrame, drop_dir: str) -> DataFrame:

@@ -25,3 +25,17 @@ def test_mounted_folders_are_listed_and_read_by_tasks(spark, tmp_path, remote_pa
 
     (tmp_path / "drop/household_id=1/plain.csv").unlink()
     assert drop_folders.read_files(listed, f"{tmp_path}/drop").count() == len(files) - 1
+
+
+def test_many_downloads_share_a_task(spark, tmp_path, out):
+    households, context, group = range(400), spark.sparkContext, "many downloads"
+    lay_out(tmp_path, [(0, n, "transactions.csv", 0, f"{HEADER}\n2026-01-05,Card,Shop,Food,{n}") for n in households])
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        read = loading.read_transactions(spark, str(tmp_path), out, drop_dir=f"{tmp_path}/drop")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(read.select("household_id", "amount"), [(n, n) for n in households])
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < len(households) / 2
