@@ -1,30 +1,23 @@
-"""Many small files in a folder that every executor has mounted, listed, read and written by tasks.
+"""Many small files in a folder that every executor has mounted, listed and read by tasks.
 
-Spark's file sources keep an entry per file on the driver, and its writers commit folder after folder there. Without
-Hadoop's native library they also start a process for every file and folder. Here the paths are rows like any other,
+Spark's file sources keep an entry per file on the driver. Here the paths are rows like any other,
 so the work is spread over the cluster. Paths are those that `Location.mounted_path` gives.
 """
 
-import codecs
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from itertools import groupby
-from operator import itemgetter
-from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthbook.toolkit.frames import local_frame, spread
 from hearthbook.toolkit.workers import ship_with_tasks
 
-# A task hands on this much at a time, and reads no more than this of a text file but for the end of a line.
+# A task hands on this much at a time.
 BATCH_BYTES = 4 << 20
 
 _SMALL_CELL_BYTES = 256
@@ -83,14 +76,6 @@ def list_files(spark: SparkSession, parents: Sequence[str], folder_names: str) -
     return _expand(spread(folders, "folder"), files_in, listing)
 
 
-def list_data_files(spark: SparkSession, outputs: Sequence[str], keys: tuple[str, str]) -> DataFrame:
-    """`path` and `size_bytes` of the files in the outputs' two levels of `<key>=<value>` folders, but hidden ones."""
-    outer, inner = keys
-    parents = [f"{output}/{name}" for output in outputs for name, _ in _entries(output) if name.startswith(f"{outer}=")]
-    shown = list_files(spark, parents, f"{inner}=.*").where(~F.col("file_name").rlike(r"\A[._]|\._COPYING_\z"))
-    return shown.select(F.concat_ws("/", "folder", "file_name").alias("path"), "size_bytes")
-
-
 def read_contents(files: DataFrame) -> DataFrame:
     """For rows of (file_id, path), `file_id` and the file's bytes as `content`. A file that is gone has no row."""
 
@@ -99,79 +84,3 @@ def read_contents(files: DataFrame) -> DataFrame:
             yield file_id, file.read()
 
     return _expand(spread(files.select("file_id", "path"), "path"), content_of, "file_id bigint, content binary")
-
-
-def _block_bytes(spark: SparkSession) -> int:
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
-    return min(int(number) << 10 * "bkmgtp".index(unit), BATCH_BYTES)
-
-
-def read_lines(files: DataFrame) -> DataFrame:
-    """The `list_data_files` by `path` and `block`, with that block's `lines` as Spark's text source cuts them.
-
-    A long file is shared among tasks. `block` is an offset, and a line belongs to the block in which it starts.
-    """
-    size = _block_bytes(files.sparkSession)
-
-    def text_of(path: str, block: int) -> Iterator[tuple]:
-        with open(path.encode(), "rb") as file:
-            if block:
-                file.seek(block - 1)
-                file.readline(size + 1)
-            if text := file.read(block + size - file.tell()):
-                text += b"" if text.endswith(b"\n") else file.readline()
-                text = text if block else text.removeprefix(codecs.BOM_UTF8)
-                yield path, block, text.replace(b"\r\n", b"\n").replace(b"\r", b"\n").removesuffix(b"\n")
-
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(size))
-    blocks = files.where(F.col("size_bytes") > 0).select("path", F.explode(starts).alias("block"))
-    texts = _expand(spread(blocks, "path", "block"), text_of, "path string, block bigint, text binary")
-    return texts.select("path", "block", F.split(F.col("text").cast("string"), "\n").alias("lines"))
-
-
-def read_records(files: DataFrame) -> DataFrame:
-    """`path` and each `record` of the `list_data_files`, in order. They must be CSV in which all quotes are paired."""
-
-    def records_of(path: str) -> Iterator[tuple]:
-        lines, quotes = [], 0
-        with open(path.encode(), "rb") as file:
-            for line in file:
-                lines.append(line)
-                quotes += line.count(b'"')
-                if quotes % 2 == 0:
-                    yield path, b"".join(lines).removesuffix(b"\n").decode(errors="replace")
-                    lines = []
-        if lines:
-            raise ValueError(f"{path} ends within quotes.")
-
-    return _expand(spread(files.select("path"), "path"), records_of, "path string, record string")
-
-
-def write_lines(ordered: DataFrame, output: str, keys: Sequence[str], file_name: Column, line: str) -> None:
-    """Write one UTF-8 file into each of an output's `<key>=<value>` folders. Its rows must follow each other.
-
-    A file gets its name only once it is whole, so a task that is repeated or runs twice does no harm.
-    """
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            of_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.binary()))
-            yield from zip(runs.values.to_pylist(), pc.binary_join(of_file, b"").to_pylist())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft_name = f".{uuid4().hex}".encode()
-        for path, of_file in groupby(pieces(batches), itemgetter(0)):
-            target = os.path.join(output.encode(), path)
-            draft = os.path.join(os.path.dirname(target), draft_name)
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            with open(draft, "xb") as file:
-                file.writelines(text for _, text in of_file)
-            os.replace(draft, target)
-        return iter(())
-
-    values = [F.coalesce(F.col(key).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) for key in keys]
-    path = F.concat_ws("/", *[F.concat(F.lit(f"{key}="), value) for key, value in zip(keys, values)], file_name)
-    text = F.concat_ws("", line, F.lit("\n"))
-    rows = ordered.select(path.cast("binary").alias("path"), text.cast("binary").alias("text"))
-    rows.mapInArrow(write, "path binary").collect()
