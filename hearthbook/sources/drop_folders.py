@@ -10,16 +10,15 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from itertools import chain
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.session import changed_settings
 from hearthbook.toolkit import mounted
 from hearthbook.toolkit.files import WITHOUT_CHECKSUM_FILES, Location, in_batches
 from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.scratch import materialize, materialize_batches, scratch_folder
+from hearthbook.toolkit.small_files import scanning_small_files
 
 FILES_PER_BATCH = 50_000
 
@@ -28,10 +27,6 @@ _SKIPPED_BY_SPARK = re.compile(r"^[._]|\._COPYING_$")
 _LISTING = "household_id bigint, file_name string, modified_at timestamp_ntz, size_bytes bigint"
 # The paths are exact names, not patterns, and a file may have been removed since it was listed.
 _READ_OPTIONS = {"__globPaths__": False, "recursiveFileLookup": True, "ignoreMissingFiles": True}
-# Spark counts 4 MB for opening a file, and would start a task for every few downloads.
-_OPEN_COST_BYTES = 128 << 10
-# Scans change their session's settings, so those of jobs that run side by side take turns.
-_one_scan_at_a_time = Lock()
 
 
 def _file_id(household_id: Column | str, file_name: Column | str) -> Column:
@@ -89,12 +84,7 @@ def scan_files(
     handed_over = wanted.repartition(wanted.count() // FILES_PER_BATCH + 1).toLocalIterator()
     reader = reader.options(**_READ_OPTIONS, **WITHOUT_CHECKSUM_FILES)
     scans = (reader.load(list(readable_paths(files))) for files in in_batches(handed_over, FILES_PER_BATCH))
-    # Left to itself, Spark looks up each path in a task of its own.
-    for_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
-    }
-    with _one_scan_at_a_time, changed_settings(spark, for_small_files):
+    with scanning_small_files(spark):
         return materialize_batches(spark, (prepare(scan.select("*", file_id)) for scan in scans))
 
 
