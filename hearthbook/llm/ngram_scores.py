@@ -95,11 +95,30 @@ def _encode_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
     return blocks, blocks.select(F.explode("lengths").alias("words")).agg(F.sum("words")).first()[0] or 0
 
 
+def _sort_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the place that each came from. Equal ones keep their order.
+
+    Numbers sort several times faster than places do, so each place rides in the lowest bits of its hash. That leaves
+    only hashes that differ in no other bits out of order, and a stable sort is quick on such input.
+    """
+    low_bits = (1 << len(grams).bit_length()) - 1
+    places = grams & ~low_bits
+    places |= np.arange(len(grams))
+    places.sort()
+    places &= low_bits
+    ascending = grams.take(places)
+    if (ascending[1:] < ascending[:-1]).any():
+        settled = np.argsort(ascending, kind="stable")
+        return ascending.take(settled), places.take(settled)
+    return ascending, places
+
+
 def _block_ngrams(block: pa.RecordBatch | pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n from 1 to `order`: which words of a one-row block end an n-gram, and the 63-bit hashes of those."""
     ids = np.frombuffer(zstandard.decompress(block["words"][0].as_py()), np.int32)
-    word_hashes = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)[ids]
-    _, places = owners_and_places(offsets_of(block["lengths"][0].values.to_numpy()))
+    word_hashes = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64).take(ids)
+    lengths = block["lengths"][0].values.to_numpy()
+    places = np.arange(len(ids)) - np.repeat(offsets_of(lengths)[:-1], lengths)
     for words_before, hashes in enumerate(ngram_hashes(word_hashes, places, order)):
         is_complete = places >= words_before
         yield is_complete, (hashes[is_complete] >> np.uint64(1)).view(np.int64)
@@ -121,7 +140,8 @@ def _explode(blocks: DataFrame, order: int, hashes: range, width: int) -> DataFr
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            in_pass = [grams[(grams >= lowest) & (grams <= highest)] for _, grams in _block_ngrams(block, order)]
+            ngrams = _block_ngrams(block, order)
+            in_pass = [grams.compress((grams >= lowest) & (grams <= highest)) for _, grams in ngrams]
             grams, counts = np.unique(np.concatenate(in_pass), return_counts=True)
             yield pa.record_batch(_cut_into_rows(block["block"][0], grams, counts.astype(np.int32), width))
 
@@ -148,11 +168,12 @@ def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
     """(shard, gram, count) over all blocks, for the n-grams that occur at least `min_count` times."""
 
     def count(shard: pa.Table) -> pa.Table:
-        rows = pa.table({"gram": pc.list_flatten(shard["grams"]), "count": pc.list_flatten(shard["counts"])})
-        totals = rows.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-        kept = totals.filter(pc.greater_equal(totals["count_sum"], min_count))
-        shards = pa.repeat(shard["shard"][0], kept.num_rows)
-        return pa.table({"shard": shards, "gram": kept["gram"], "count": kept["count_sum"]})
+        grams, places = _sort_grams(pc.list_flatten(shard["grams"]).to_numpy())
+        starts = np.flatnonzero(run_starts(grams))
+        totals = np.add.reduceat(pc.list_flatten(shard["counts"]).to_numpy().take(places), starts, dtype=np.int64)
+        kept = np.flatnonzero(totals >= min_count)
+        shards = pa.repeat(shard["shard"][0], len(kept))
+        return pa.table({"shard": shards, "gram": grams[starts[kept]], "count": totals[kept]})
 
     return exploded.groupBy("shard").applyInArrow(count, "shard bigint, gram bigint, count bigint")
 
@@ -186,18 +207,21 @@ def _counts_by_word(block: pa.Table, joined: pa.Table, order: int, leave_out: bo
 
     Shards are ranges of hashes, so the joined counts, shard after shard, follow the block's n-grams in ascending order.
     """
-    owners, _ = owners_and_places(offsets_of(block["lengths"][0].values.to_numpy()))
-    ngrams = list(_block_ngrams(block, order))
-    distinct = np.sort(np.concatenate([grams for _, grams in ngrams]))
+    lengths = block["lengths"][0].values.to_numpy()
+    owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    runs = []
+    for is_complete, unsorted in _block_ngrams(block, order):
+        grams, places = _sort_grams(unsorted)
+        is_first = run_starts(grams)
+        runs.append((grams.compress(is_first), is_first, np.flatnonzero(is_complete).take(places)))
+    distinct = np.sort(np.concatenate([grams for grams, _, _ in runs]))
     distinct = distinct[run_starts(distinct)]
     corpus_counts = pc.list_flatten(joined.sort_by("shard")["counts"]).to_numpy()
-    for is_complete, grams in ngrams:
-        by_gram = np.argsort(grams, kind="stable")
-        grams, words = grams[by_gram], np.flatnonzero(is_complete)[by_gram]
-        found = corpus_counts[np.searchsorted(distinct, grams)]
+    for grams, is_first, words in runs:
+        found = corpus_counts.take(np.searchsorted(distinct, grams)).take(np.cumsum(is_first) - 1)
         if leave_out:
-            own = np.diff(np.flatnonzero(run_starts(grams, owners[words])), append=len(grams))
-            found = np.maximum(found - np.repeat(own, own), 0)
+            in_document = np.cumsum(is_first | run_starts(owners.take(words)))
+            found = np.maximum(found - np.bincount(in_document).take(in_document), 0)
         counts = np.zeros(len(owners), np.int64)
         counts[words] = found
         yield counts

@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+
 from hearthbook.llm import ngram_scores
 from hearthbook.llm.ngram_scores import Backoff, score_documents
 from hearthbook.llm.queries import language_model_scores
@@ -65,3 +67,11 @@ def test_tables_without_rows_or_words(spark):
     assert score_documents(nothing, model=one_pass).isEmpty()
     scores = score_documents(documents(spark, [(1, None), (2, "a")]), nothing, one_pass)
     assert_same_rows(scores, [(1, 0, 0, 0, 0.0, None), (2, 1, 1, 1, math.log(0.4), 2.5)])
+
+
+def test_hashes_sort_stably_even_if_they_differ_only_in_their_lowest_bits():
+    draw = np.random.default_rng(1)
+    far_apart = draw.choice(draw.integers(0, 2**63 - 8, 300), 5_000)
+    for grams in (far_apart, far_apart + draw.integers(0, 8, 5_000), np.array([2**63 - 1, 1, 0]), far_apart[:0]):
+        ascending, places = ngram_scores._sort_grams(grams)
+        assert list(zip(ascending, places)) == sorted((gram, place) for place, gram in enumerate(grams))
