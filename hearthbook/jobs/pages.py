@@ -65,10 +65,13 @@ class SavedPages(Sheets):
     def yearly(self) -> DataFrame:
         return materialize(cash_flow.cash_flow(self.saved_ledger))
 
+    @step
+    def log_lines(self) -> DataFrame:
+        return reports.scan_logs(self.root, outputs.LOGGED_EXPORTS.read(self.spark, self.root))
+
     @step
     def alert_items(self) -> DataFrame:
-        logs = outputs.LOGGED_EXPORTS.read(self.spark, self.root)
-        return alert_logs.parse_log_lines(reports.scan_logs(self.root, logs))
+        return alert_logs.parse_log_lines(self.log_lines)
 
     @step
     def cash_flow(self) -> DataFrame:
@@ -77,13 +80,16 @@ class SavedPages(Sheets):
     @step
     def alert_panel(self) -> DataFrame:
         """The items of each household's newest log. Any log of a dropped file is newer than those of loaded exports."""
-        logs, lines = [], []
-        for rank, folder in enumerate([f"{self.root}/{outputs.LOADED}", self.root]):
-            logs.append(outputs.LOGGED_EXPORTS.read(self.spark, folder).withColumn("archive", F.lit(rank)))
-            lines.append(reports.scan_logs(folder, logs[-1]).withColumn("archive", F.lit(rank)))
+
+        def ranked(archives: list[DataFrame]) -> DataFrame:
+            return stack(*[rows.withColumn("archive", F.lit(rank)) for rank, rows in enumerate(archives)])
+
+        loaded = f"{self.root}/{outputs.LOADED}"
+        logs = [outputs.LOGGED_EXPORTS.read(self.spark, folder) for folder in (loaded, self.root)]
+        lines = run_together(self.spark, partial(reports.scan_logs, loaded, logs[0]), lambda: self.log_lines)
         latest = F.max(F.struct("archive", "exported_at", "year")).alias("log")
-        newest = materialize(stack(*logs).groupBy("household_id").agg(latest).select("household_id", "log.*"))
-        of_newest = join_lookup(stack(*lines), newest, ["household_id", "year", "archive"], "left_semi")
+        newest = materialize(ranked(logs).groupBy("household_id").agg(latest).select("household_id", "log.*"))
+        of_newest = join_lookup(ranked(lines), newest, ["household_id", "year", "archive"], "left_semi")
         return alerts.alert_panel(self.saved_ledger, newest, alert_logs.parse_log_lines(of_newest))
 
     @step
