@@ -50,12 +50,29 @@ class SavedPages(Sheets):
     def account_types(self) -> DataFrame:
         return allocation.account_type_summary(self.class_totals)
 
+    @step
+    def stored_ledger(self) -> DataFrame:
+        return outputs.LEDGER.read(self.spark, self.root, reused=True)
+
+    @step
+    def stored_totals(self) -> DataFrame:
+        return materialize(cash_flow.ledger_totals(self.stored_ledger, F.bool_or("updated").alias("updated")))
+
+    @step
+    def sheets(self) -> DataFrame:
+        """The sheets of the households without a stored ledger. No others are shown, so no others are parsed."""
+        households = materialize(self.stored_totals.select("household_id").distinct())
+        return materialize(join_lookup(self.all_sheets(), households, ["household_id"], "left_anti"))
+
     @step
     def saved_ledger(self) -> DataFrame:
         """The stored ledger; for a household without one, its own sheets."""
-        written = outputs.LEDGER.read(self.spark, self.root)
-        households = written.select("household_id").distinct()
-        return stack(written, join_lookup(self.ledger, households, ["household_id"], "left_anti"))
+        return stack(self.stored_ledger, self.ledger)
+
+    @step
+    def saved_totals(self) -> DataFrame:
+        """`saved_ledger` with one row per sheet and year, for the tables that show no lines."""
+        return stack(self.stored_totals, cash_flow.ledger_totals(self.ledger))
 
     @step
     def ledger_by_year(self) -> DataFrame:
@@ -63,7 +80,7 @@ class SavedPages(Sheets):
 
     @step
     def yearly(self) -> DataFrame:
-        return materialize(cash_flow.cash_flow(self.saved_ledger))
+        return materialize(cash_flow.cash_flow(self.saved_totals))
 
     @step
     def log_lines(self) -> DataFrame:
@@ -71,7 +88,7 @@ class SavedPages(Sheets):
 
     @step
     def alert_items(self) -> DataFrame:
-        return alert_logs.parse_log_lines(self.log_lines)
+        return materialize(alert_logs.parse_log_lines(self.log_lines))
 
     @step
     def cash_flow(self) -> DataFrame:
@@ -86,11 +103,15 @@ class SavedPages(Sheets):
 
         loaded = f"{self.root}/{outputs.LOADED}"
         logs = [outputs.LOGGED_EXPORTS.read(self.spark, folder) for folder in (loaded, self.root)]
-        lines = run_together(self.spark, partial(reports.scan_logs, loaded, logs[0]), lambda: self.log_lines)
+        lines, items = run_together(self.spark, partial(reports.scan_logs, loaded, logs[0]), lambda: self.alert_items)
         latest = F.max(F.struct("archive", "exported_at", "year")).alias("log")
         newest = materialize(ranked(logs).groupBy("household_id").agg(latest).select("household_id", "log.*"))
-        of_newest = join_lookup(ranked(lines), newest, ["household_id", "year", "archive"], "left_semi")
-        return alerts.alert_panel(self.saved_ledger, newest, alert_logs.parse_log_lines(of_newest))
+
+        def of_newest(rows: DataFrame, archive: int) -> DataFrame:
+            return join_lookup(rows, newest.where(F.col("archive") == archive), ["household_id", "year"], "left_semi")
+
+        shown = stack(alert_logs.parse_log_lines(of_newest(lines, 0)), of_newest(items, 1))
+        return alerts.alert_panel(self.saved_totals, newest, shown)
 
     @step
     def overview(self) -> DataFrame:
@@ -100,7 +121,7 @@ class SavedPages(Sheets):
             "household_id", "market_value", "gain", or_zero("annual_income", "double").alias("annual_income")
         )
         source = F.when(F.bool_or("updated"), "updated").otherwise("input").alias("ledger_from")
-        sources = self.saved_ledger.groupBy("household_id").agg(source)
+        sources = self.saved_totals.groupBy("household_id").agg(source)
         budgets = sources.join(cash_flow.latest_year_review(yearly), "household_id")
         return self.snapshot_dates.join(kpis, "household_id").join(budgets, "household_id", "full")
 

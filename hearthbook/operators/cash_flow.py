@@ -31,10 +31,10 @@ def _with_savings(sides: DataFrame) -> DataFrame:
     return sides.withColumns({"net": net, "savings_rate": guarded_percent(net, F.col("income"), 0.0)})
 
 
-def ledger_totals(ledger: DataFrame) -> DataFrame:
-    """The `amount` of each sheet and year, always summed from the lines."""
+def ledger_totals(ledger: DataFrame, *measures: Column) -> DataFrame:
+    """The `amount` of each sheet and year, always summed from the lines, and any further aggregates."""
     amount = if_all_known("amount", total("amount")).alias("amount")
-    return ledger.groupBy("household_id", "txn_type", "year").agg(amount)
+    return ledger.groupBy("household_id", "txn_type", "year").agg(amount, *measures)
 
 
 def recent_years(rows: DataFrame, owner: Sequence[str], years: int = YEARS_SHOWN) -> DataFrame:
@@ -73,7 +73,8 @@ def ledger_by_year(ledger: DataFrame, years: int = YEARS_SHOWN) -> DataFrame:
         for recency in range(1, years + 1)
         for name in ("year", "amount")
     ]
-    return recent_years(ledger, line, years).groupBy(*line, "budget_line").agg(*columns)
+    # Most rows are kept, so sorting them ahead of the shuffle as well would not pay.
+    return recent_years(ledger.repartition(*line), line, years).groupBy(*line, "budget_line").agg(*columns)
 
 
 def cash_flow_page(flow: DataFrame, alert_items: DataFrame) -> DataFrame:
