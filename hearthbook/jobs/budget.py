@@ -41,8 +41,10 @@ def _ledger_writers(root: str, sheets: Sheets, ledger: DataFrame, covered: DataF
     if outputs.BOOKED_YEARS.exists(sheets.spark, root):
         booked_now = ledger.where("updated").select(*SHEET_YEAR).distinct()
         earlier = materialize(join_lookup(_booked_years(root, sheets), booked_now, SHEET_YEAR, "left_anti"))
-        aligned = materialize(line_identity.align_lines(earlier, sheets.budget_lines))
-        ledger = materialize(line_identity.carry_booked_years(ledger, aligned, sheets.budget_lines))
+        affected = earlier.select(*SHEET).distinct()
+        lines = materialize(join_lookup(sheets.budget_lines.drop("amounts"), affected, SHEET, "left_semi"))
+        aligned = materialize(line_identity.align_lines(earlier, lines))
+        ledger = line_identity.carry_booked_years(ledger, aligned, lines)
         writers.append(partial(outputs.LEFT_OVER_LINES.merge, root, line_identity.left_over_lines(aligned), covered))
     return [
         *writers,
@@ -57,9 +59,11 @@ def write_budget_ledger(root: str, book: Budgets) -> DataFrame:
     The stored ledger also keeps the years that earlier runs booked. It is replaced for every household with a sheet
     or a year in the book, so a sheet that is missing or rejected now has no rows until it is mended.
     """
-    ledger = book.audit.store("updated_ledger", book.updated_ledger)
+    # The other cells come straight from the stored budget lines, and need no copy of their own.
+    booked = book.audit.store("updated_ledger", book.updated_ledger.where("updated"))
+    ledger = stack(book.updated_ledger.where(~F.col("updated")), booked)
     covered = stack(book.sheets.select("household_id"), book.years.select("household_id"))
-    keep_years = partial(outputs.BOOKED_YEARS.merge, root, ledger.where("updated"))
+    keep_years = partial(outputs.BOOKED_YEARS.merge, root, booked)
     run_together(book.spark, keep_years, *_ledger_writers(root, book, ledger, covered))
     return ledger
 

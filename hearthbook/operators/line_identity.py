@@ -77,7 +77,7 @@ def carry_booked_years(ledger: DataFrame, aligned: DataFrame, lines: DataFrame)
     Every line gets a row in such a year, with 0 if nothing comes to it. `UNPLACED_ROW` exists only if it is not 0.
     """
     zeros = _in_booked_years(lines, aligned).withColumn("amount", F.lit(0))
-    carried = (
+    carried = materialize(
         stack(zeros, aligned.select(*zeros.columns))
         .groupBy(*LEDGER_CELL, "budget_line")
         .agg(if_all_known("amount", total("amount")).alias("amount"), F.lit(True).alias("updated"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions import csv
-from hearthbook.functions.text import is_blank, strip
+from hearthbook.functions.text import is_blank, strip, strip_if_padded
 from hearthbook.rules import CASH, PORTFOLIO_RULES, PRIMARY, SECONDARY
 from hearthbook.sources import inbox
 from hearthbook.sources.inbox import EMPTY, INCOME_REPORT, MISSING_COLUMN, OK, deal_out_lines, files_of_kind
@@ -73,7 +73,7 @@ def _with_context_changes(lines: DataFrame) -> DataFrame:
         "account_name": F.when(_is_banner(line), strip(F.substring_index(line, _ACCOUNT_NUMBER_MARK, 1))),
         "positions": header.when(line == "", F.array()),
     }
-    return lines.withColumn("line", strip(line)).withColumn("names", names).withColumns(changes)
+    return lines.withColumn("line", strip_if_padded(line)).withColumn("names", names).withColumns(changes)
 
 
 def _context_before_runs(files: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def read_sectioned_positions(files: DataFrame) -> DataFrame:
 def _header_index(lines: Column, title_lines: int) -> Column:
     """The index of the first non-blank line after the title, or -1."""
     candidates = F.transform(lines, lambda line, index: (index >= title_lines) & ~is_blank(line))
-    return F.array_position(candidates, True).cast("int") - 1
+    searched = F.array_position(candidates, True).cast("int") - 1
+    return F.when(is_blank(F.get(lines, title_lines)), searched).otherwise(title_lines)
 
 
 def _rows_below_header(
@@ -141,7 +142,7 @@ def read_income_report(files: DataFrame) -> DataFrame:
     reports = files_of_kind(files, INCOME_REPORT)
     rows = _rows_below_header(reports, _INCOME_TITLE_LINES, _income_positions, csv.all_found)
     payments = _named_cells(rows, INCOME_HEADERS).select(*_LINE, *INCOME_HEADERS)
-    return payments.withColumn("account_name", strip("account_name"))
+    return payments.withColumn("account_name", strip_if_padded("account_name"))
 
 
 def _keyword_positions(names: Column, keywords: Iterable[str]) -> Column:
@@ -187,7 +188,7 @@ def _with_header_names(files: DataFrame) -> DataFrame:
     """Add `names`: the column names in a file's header, or in all of its headers for the sectioned layout."""
     lines = F.col("lines")
     title_lines = F.when(F.col("kind") == INCOME_REPORT, _INCOME_TITLE_LINES).otherwise(0)
-    block_headers = F.filter(F.transform(lines, strip), _is_block_header)
+    block_headers = F.filter(F.transform(lines, strip_if_padded), _is_block_header)
     only_header = F.array(F.get(lines, _header_index(lines, title_lines)))
     headers = F.when(F.col("kind") == PRIMARY, block_headers).otherwise(only_header)
     return with_lines(files).withColumn("names", F.flatten(F.transform(headers, csv.header_names)))

@@ -14,7 +14,7 @@ from hearthbook.sources.inbox import (
     MISSING_COLUMN,
     OK,
     TRANSACTIONS,
-    deal_out_lines,
+    deal_out_records,
     files_of_kind,
 )
 from hearthbook.toolkit.frames import stack
@@ -43,8 +43,7 @@ def _records_in_cells(files: DataFrame) -> DataFrame:
         .withColumn("names", csv.header_names(F.get("records", 0)))
         .transform(_with_columns_found)
     )
-    cut = headed.select(*FILE_COLUMNS, "header_fault", "positions", F.posexplode_outer("records").alias("at", "record"))
-    return deal_out_lines(cut.withColumn("line_no", F.coalesce("at", F.lit(0)).cast("bigint")), "line_no")
+    return deal_out_records(headed.select(*FILE_COLUMNS, "header_fault", "positions", "records"))
 
 
 def _records_in_folders(files: DataFrame, drop_dir: str) -> DataFrame:
