@@ -128,12 +128,14 @@ def close_budget_year(
     run_id: str | None = None,
     by_household: bool = False,
     drop_dir: str | None = None,
+    store_result: bool = True,
 ) -> DataFrame:
     """From each household's newest transactions download, write its year's report, alert log and ledger.
 
     Returns all households' sheets with that year booked. A household with a missing or invalid download
     keeps its ledger as it is, and the job's status table says why. Nothing is published unless the money adds up; see
-    `check_balance`. With a `drop_dir` the files are read from there, and a download may have any size.
+    `check_balance`. With a `drop_dir` the files are read from there, and a download may have any size. A caller
+    that needs only the outputs can turn off `store_result`, which spares a scratch copy of the returned rows.
     """
     root, audit = output_folder(spark, output_dir), Audit(budget_tallies())
     reused = ["pivot", "resolved"]
@@ -154,4 +156,4 @@ def close_budget_year(
             partial(check_balance, root, "budget", audit, book.years, as_of, run_id, by_household),
             partial(write_status, root, "budget", status, ledger.where("updated"), run_id),
         )
-    return ledger
+    return materialize(ledger) if store_result else ledger

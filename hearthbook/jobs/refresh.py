@@ -18,7 +18,7 @@ from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.toolkit.frames import run_together, stack
 from hearthbook.toolkit.scratch import output_folder, scratch_scope
 
-JOBS = {"portfolio": portfolio_sync, "budget": close_budget_year}
+JOBS = {"portfolio": portfolio_sync, "budget": partial(close_budget_year, store_result=False)}
 
 _log = logging.getLogger(__name__)
 
