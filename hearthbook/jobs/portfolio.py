@@ -111,11 +111,13 @@ def portfolio_sync(
     root, audit = output_folder(spark, output_dir), Audit(conservation.portfolio_tallies())
     sync = _sync_inbox(spark, data_dir, rules, audit, drop_dir)
     done = sync.status.where(F.col("status") == DONE)
+    # The households' accounts take another pass over the results, which should not build them again.
+    measure = audit.store if by_household else audit.watch
     with published_together():
         snapshot, _ = run_together(
             spark,
-            lambda: write_holdings(audit.watch("holdings", sync.holdings), root, as_of, done),
-            lambda: outputs.LEFT_OUT_OF_HOLDINGS.merge(root, audit.watch("left_out", sync.left_out), scope=done),
+            lambda: write_holdings(measure("holdings", sync.holdings), root, as_of, done),
+            lambda: outputs.LEFT_OUT_OF_HOLDINGS.merge(root, measure("left_out", sync.left_out), scope=done),
         )
         run_together(
             spark,
