@@ -36,9 +36,14 @@ def _booked_years(root: str, sheets: Sheets) -> DataFrame:
 
 
 def _ledger_writers(root: str, sheets: Sheets, ledger: DataFrame, covered: DataFrame) -> list[Callable[[], None]]:
-    """The writes that replace the `covered` households' ledgers, with the years booked earlier on today's lines."""
+    """The writes that replace the `covered` households' ledgers, with the years booked earlier on today's lines.
+
+    `covered` must have every household of the sheets, and so it has those of all rows that are written.
+    """
     writers = []
     if outputs.BOOKED_YEARS.exists(sheets.spark, root):
+        # After a first run, each of the writes records these households.
+        covered = materialize(covered.select("household_id").distinct())
         booked_now = ledger.where("updated").select(*SHEET_YEAR).distinct()
         earlier = materialize(join_lookup(_booked_years(root, sheets), booked_now, SHEET_YEAR, "left_anti"))
         affected = earlier.select(*SHEET).distinct()
@@ -48,8 +53,8 @@ def _ledger_writers(root: str, sheets: Sheets, ledger: DataFrame, covered: DataF
         writers.append(partial(outputs.LEFT_OVER_LINES.merge, root, line_identity.left_over_lines(aligned), covered))
     return [
         *writers,
-        partial(outputs.LEDGER.merge, root, ledger, covered),
-        partial(outputs.LEDGER_TOTALS.merge, root, ledger_totals(ledger), covered),
+        partial(outputs.LEDGER.merge, root, ledger, covered, rows_in_scope=True),
+        partial(outputs.LEDGER_TOTALS.merge, root, ledger_totals(ledger), covered, rows_in_scope=True),
     ]
 
 

@@ -4,9 +4,12 @@ import os
 from pathlib import Path
 
 from hearthbook.jobs import outputs
+from hearthbook.jobs.budget import write_budget_ledger
 from hearthbook.jobs.pages import SavedPages
+from hearthbook.plans.books import DownloadedBudgets
 from hearthbook.session import changed_settings
 from hearthbook.sources import alert_logs
+from hearthbook.sources.versions import Table
 from hearthbook.toolkit.files import Location
 from hearthbook.toolkit.frames import local_frame
 from tests import household
@@ -34,6 +37,36 @@ def test_the_overview_and_the_alert_panel_do_not_scan_the_ledger_again(spark, tm
     assert not [file for file in read if f"{out}/{outputs.LEDGER.name}/" in file]
 
 
+def test_the_pages_read_a_replaced_ledger_once_and_do_not_search_the_new_one_for_households(spark, tmp_path, out):
+    for name, households in (("both", (1, 2)), ("one", (1,))):
+        data = write_tables(tmp_path / name, inbox_files=household.drop_folder(1), **household.kept_tables(*households))
+        write_budget_ledger(out, DownloadedBudgets(spark, data))
+    pages, read = SavedPages(spark, data, out), []
+    with watching_actions(lambda frame: read.append(" ".join(frame.inputFiles()))):
+        assert_same_rows(pages.yearly.select("household_id", "year"), [(1, 2025), (1, 2026), (2, 2025)])
+        assert len(rows_of(pages.ledger_by_year)) == 14
+    scans = [sum(f"/{outputs.LEDGER.name}/version={n}/rows" in files for files in read) for n in (1, 2)]
+    assert scans == [1, 2]
+
+
+def test_listed_keys_replace_the_same_rows_as_searched_ones_with_nulls_repeats_and_empty_versions(spark, tmp_path):
+    table = Table("cells", "household_id bigint, amount bigint", key=("household_id",))
+    merges = [
+        ([(1, 1), (2, 1), (2, 1), (3, 1), (4, 1), (None, 1)], [1, 2, 3, 4, None]),
+        ([(1, 2), (1, 2), (None, 2), (None, None)], [1, 1, 3, None]),
+        ([], [4]),
+        ([(5, 4)], [5]),
+    ]
+    expected = [(1, 2), (1, 2), (2, 1), (2, 1), (5, 4), (None, 2), (None, None)]
+    for listed in (False, True):
+        root = str(tmp_path / str(listed))
+        for rows, keys in merges:
+            scope = local_frame(spark, [(key,) for key in keys], "household_id bigint")
+            table.merge(root, local_frame(spark, rows, table.schema), scope, rows_in_scope=listed)
+        assert_same_rows(table.read(spark, root), expected)
+        assert_same_rows(table.read(spark, root, reused=True), expected)
+
+
 def test_short_logs_are_read_whole_and_give_the_lines_of_the_text_source(spark, out):
     # Made up for the test: logs as editors might have saved them.
     texts = ["a\n\né\n", "a\r\nb\rc", "\ufeffa\n", "\n\n", "", "a\u2028b\x85\r\r\n"]
