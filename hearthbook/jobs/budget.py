@@ -15,7 +15,7 @@ from hearthbook.operators import line_identity
 from hearthbook.operators.cash_flow import ledger_totals
 from hearthbook.operators.conservation import Audit, backfill_tallies, budget_tallies
 from hearthbook.operators.line_identity import SHEET, SHEET_YEAR
-from hearthbook.plans.books import Budgets, DownloadedBudgets, Sheets
+from hearthbook.plans.books import Budgets, DownloadedBudgets, ParsedSheets, Sheets
 from hearthbook.rules import DEFAULT_AS_OF, OUTLIER_RULES, OutlierRules
 from hearthbook.sources import inbox
 from hearthbook.sources.versions import published_together
@@ -134,17 +134,21 @@ def close_budget_year(
     by_household: bool = False,
     drop_dir: str | None = None,
     store_result: bool = True,
+    parsed_sheets: ParsedSheets | None = None,
 ) -> DataFrame:
     """From each household's newest transactions download, write its year's report, alert log and ledger.
 
     Returns all households' sheets with that year booked. A household with a missing or invalid download
     keeps its ledger as it is, and the job's status table says why. Nothing is published unless the money adds up; see
     `check_balance`. With a `drop_dir` the files are read from there, and a download may have any size. A caller
-    that needs only the outputs can turn off `store_result`, which spares a scratch copy of the returned rows.
+    that needs only the outputs can turn off `store_result`, which spares a scratch copy of the returned rows, and one
+    that has already parsed the same sheets can pass them on.
     """
     root, audit = output_folder(spark, output_dir), Audit(budget_tallies())
     reused = ["pivot", "resolved"]
-    book = DownloadedBudgets(spark, data_dir, outlier_rules, drop_dir=drop_dir, audit=audit, reused=reused)
+    book = DownloadedBudgets(
+        spark, data_dir, outlier_rules, drop_dir=drop_dir, audit=audit, reused=reused, parsed_sheets=parsed_sheets
+    )
     with published_together():
         ledger, *_ = run_together(
             spark,

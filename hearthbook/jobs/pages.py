@@ -12,7 +12,7 @@ from hearthbook.jobs import outputs, reports
 from hearthbook.jobs.budget import backfill, close_budget_year
 from hearthbook.jobs.portfolio import build_holdings
 from hearthbook.operators import alerts, allocation, cash_flow
-from hearthbook.plans.books import Budgets, Sheets, step
+from hearthbook.plans.books import Budgets, ParsedSheets, Sheets, step
 from hearthbook.rules import DEFAULT_AS_OF
 from hearthbook.sources import alert_logs, csv_outputs
 from hearthbook.toolkit.frames import run_together, stack
@@ -201,7 +201,8 @@ def current_alert_panel(
 
     To see the panel without running these jobs, use `open_saved_pages` with the page `alert_panel`.
     """
-    root = output_folder(spark, output_dir)
-    jobs = (reports.write_alert_log, close_budget_year)
-    run_together(spark, *[partial(job, spark, data_dir, root, as_of) for job in jobs])
+    root, sheets = output_folder(spark, output_dir), Sheets(spark, data_dir)
+    parsed = ParsedSheets(sheets.layouts, sheets.budget_lines)
+    jobs = (reports.write_alert_log, partial(close_budget_year, store_result=False))
+    run_together(spark, *[partial(job, spark, data_dir, root, as_of, parsed_sheets=parsed) for job in jobs])
     return open_saved_pages(spark, data_dir, root, "alert_panel")
