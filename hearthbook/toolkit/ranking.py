write_transaction_report: do not reread every household for one large one

Symptom: A single household year of over 100,000 lines made the report copy all tagged transactions a second time and read that copy three times.
Evidence: On the large input, numbering the register read 15.6 million rows for 3.6 million lines, because the range sort of the large year sampled and sorted through everyone's rows. That year's few summary and alert rows also took the route meant for huge groups.
Fix: Rankings use rows that are already stored as they are. They set the large groups' rows apart once, with a filter that lets Parquet skip other households, and use a plain window if those rows turn out to be few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1546 -> 1540 s, shuffle 4.04 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.70 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6686 -> 6924 s, shuffle 41.35 -> 39.79 GB, spill 2.19 -> 2.29 GB, read 46.02 -> 30.91 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 877 -> 885 MB; with hot keys, at 1 GB of input CPU 1629 -> 1561 s, shuffle 4.04 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.70 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,12 +9,14 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hearthbook.toolkit.frames import local_frame
 from hearthbook.toolkit.joins import join_lookup
-from hearthbook.toolkit.scratch import materialize
+from hearthbook.toolkit.scratch import is_materialized, materialize
 
 MAX_WINDOW_ROWS = 100_000
+MAX_KEYS_IN_FILTER = 1_000
 # Bands per factor of e: each is about 3% wide, and the whole range of money needs some 2,400 of them.
 _BANDS_PER_LOG_UNIT = 32
 
@@ -38,7 +40,19 @@ def number_all_rows(frame: DataFrame, order: Sequence[Column | str], name: str)
 def crowded_groups(sizes: DataFrame) -> DataFrame:
     """The `sizes` that are too large for a window. If there are none, no later look at the result costs a job."""
     crowded = sizes.where(F.col("line_count") > MAX_WINDOW_ROWS)
-    return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
+    if crowded.isEmpty():
+        return crowded.limit(0)
+    return crowded if is_materialized(sizes) else materialize(crowded)
+
+
+def _rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join. A few whole-number keys are also named in a filter, by which Parquet skips all others' pages."""
+    leading = keys.schema[0]
+    if isinstance(leading.dataType, IntegralType):
+        values = [value for (value,) in keys.select(leading.name).limit(MAX_KEYS_IN_FILTER + 1).collect()]
+        if len(values) <= MAX_KEYS_IN_FILTER:
+            stored = stored.where(F.col(leading.name).isin(values))
+    return join_lookup(stored, keys, keys.columns, "left_semi")
 
 
 def _by_group_size(
@@ -54,8 +68,13 @@ def _by_group_size(
     crowded_keys = crowded_groups(sizes).drop("line_count")
     if crowded_keys.isEmpty():
         return ordinary(frame)
-    stored = materialize(frame)
-    few, many = (join_lookup(stored, crowded_keys, crowded_keys.columns, how) for how in ("left_anti", "left_semi"))
+    stored = frame if is_materialized(frame) else materialize(frame)
+    # The method for crowded keys reads its rows more than once, so they are set apart from all others first.
+    many = materialize(_rows_of_keys(stored, crowded_keys))
+    # Given sizes are only upper limits: a year of very many lines seldom has very many categories or alerts.
+    if many.count() <= MAX_WINDOW_ROWS:
+        return ordinary(stored)
+    few = join_lookup(stored, crowded_keys, crowded_keys.columns, "left_anti")
     return ordinary(few).unionByName(crowded(many))
 
 

@@ -6,6 +6,7 @@ from contextvars import ContextVar
 from functools import partial, wraps
 from typing import ParamSpec
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ P = ParamSpec("P")
 # The copies made in the innermost scope, by folder name.
 _made_in_scope: ContextVar[dict[str, Location] | None] = ContextVar("made_in_scope", default=None)
 _local_folder: str | None = None
+_copies: WeakSet[DataFrame] = WeakSet()
 
 
 def use_local_folder(path: str) -> None:
@@ -72,7 +74,14 @@ def materialize_batches(spark: SparkSession, batches: Iterable[DataFrame]) -> Da
     path = scratch_folder(spark)
     for batch in batches:
         batch.write.mode("append").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+    copy = spark.read.schema(batch.schema).parquet(path)
+    _copies.add(copy)
+    return copy
+
+
+def is_materialized(frame: DataFrame) -> bool:
+    """True for a frame just as `materialize` returned it, of which a further copy would be no cheaper to read."""
+    return frame in _copies
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
